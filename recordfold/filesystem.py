@@ -20,10 +20,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if there is no such folder."""
-    system, location = _locate(spark, folder)
-    if not system.isDirectory(location):
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder, a file's own name, or none if there is nothing at the path."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 

@@ -86,6 +86,5 @@ _COERCIONS = {
 
 
 def typed(field: str) -> Column:
-    """The text column of that name as the type it has in the flat table."""
-    coerce = _COERCIONS.get(field)
-    return coerce(F.col(field)) if coerce else F.col(field)
+    """The column of that name, read as text, in the type that it has in the flat table."""
+    return _COERCIONS[field](F.col(field).cast("string"))

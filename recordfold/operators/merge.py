@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recordfold.operators.dedupe import keep_last
 from recordfold.operators.joins import lookup
-from recordfold.operators.shape import with_finite_amounts
+from recordfold.operators.shape import flat_columns_of, with_finite_amounts
 from recordfold.schema import FLAT_COLUMNS, STAMP_COLUMNS
 
 INSERT = "insert"
@@ -60,11 +60,12 @@ def upsert(
     as `updated_at`, the new one also as `created_at`. The added column `action` says which of
     the two happened, or 'unchanged'; `changed_only` leaves the unchanged rows out.
     """
-    others = [name for name in stored.columns if name not in ("id", *STAMP_COLUMNS)]
-    supplied = [name for name in incoming.columns if name in others]
+    supplied = flat_columns_of(incoming.drop("id"))
+    if lacking := {*supplied, *STAMP_COLUMNS} - set(stored.columns):
+        raise ValueError(f"the stored table lacks {sorted(lacking)}; migrate its layout first")
     updated = supplied if update_columns is None else update_columns
     if unknown := set(updated) - set(supplied):
-        raise ValueError(f"cannot update {sorted(unknown)}: only {supplied} can be supplied")
+        raise ValueError(f"cannot update {sorted(unknown)}: the rows supply only {supplied}")
 
     now = stamp(load_time)
     old = stored.withColumn("_is_stored", F.lit(True))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from recordfold.functions.expressions import constant
 from recordfold.operators.numbering import batch_of, with_position
-from recordfold.operators.shape import with_finite_amounts
-from recordfold.schema import FLAT_COLUMNS, TEXT_COLUMNS
+from recordfold.operators.shape import flat_columns_of, with_finite_amounts
+from recordfold.schema import TEXT_COLUMNS
 
 BATCH_SIZE = 50
 MAX_REQUEST_BYTES = 5 << 20
@@ -31,7 +31,7 @@ UPLOAD_RULES = (UploadRule(25, RETRY_ROWS), DEFAULT_RULE, UploadRule(1000, SKIP_
 
 def with_payload(staged: DataFrame) -> DataFrame:
     """Add `payload`: the flat columns as strict JSON. Nulls are written, so that they erase."""
-    payload = F.to_json(F.struct(*FLAT_COLUMNS), {"ignoreNullFields": "false"})
+    payload = F.to_json(F.struct(*flat_columns_of(staged)), {"ignoreNullFields": "false"})
     return with_finite_amounts(staged).withColumn("payload", payload)
 
 

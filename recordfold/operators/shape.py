@@ -10,7 +10,19 @@ from recordfold.functions.coerce import finite, typed
 from recordfold.functions.expressions import constant
 from recordfold.functions.lists import join_items
 from recordfold.functions.text import has_text
-from recordfold.schema import AMOUNT_FIELDS, COLUMN_TYPES, CONTENT_FIELDS, DATE_FIELDS, NUMBER_FIELDS
+from recordfold.schema import (
+    AMOUNT_FIELDS,
+    COLUMN_TYPES,
+    CONTENT_FIELDS,
+    DATE_FIELDS,
+    FLAT_COLUMNS,
+    NUMBER_FIELDS,
+)
+
+
+def flat_columns_of(rows: DataFrame) -> list[str]:
+    """The flat columns that the rows have, in the table's order."""
+    return [name for name in FLAT_COLUMNS if name in rows.columns]
 
 
 def with_all_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

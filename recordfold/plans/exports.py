@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from recordfold.operators import payloads
 from recordfold.operators.merge import last_versions
 from recordfold.operators.numbering import batch_of, with_position
-from recordfold.operators.shape import with_finite_amounts
-from recordfold.plans.uploads import LoadSummary
-from recordfold.schema import FLAT_COLUMNS
+from recordfold.operators.shape import flat_columns_of, with_finite_amounts
+from recordfold.plans.uploads import LoadSummary, read_staged
 from recordfold.session import run_together
 from recordfold.sinks.remote import Sender, send_batches
 from recordfold.sinks.table import read_table
@@ -27,8 +26,8 @@ MAX_CONNECTIONS = 16
 
 def export_payloads(spark: SparkSession, staged_location: str, destination: str) -> DataFrame:
     """Write the staged rows as UTF-8 JSON lines, one folder per load; return them with `payload`."""
-    staged = read_table(spark, staged_location)
-    records = with_finite_amounts(staged).select("load_no", *FLAT_COLUMNS)
+    staged = read_staged(spark, staged_location)
+    records = with_finite_amounts(staged).select("load_no", *flat_columns_of(staged))
     records.write.partitionBy("load_no").json(destination, ignoreNullFields=False, encoding="UTF-8")
     return payloads.with_payload(staged)
 
@@ -73,7 +72,7 @@ def upload_remote(
     with each batch's status and the ids that were not delivered.
     """
     workspace = Workspace(spark, work_dir)
-    staged = read_table(spark, staged_location)
+    staged = read_staged(spark, staged_location)
     batches = payloads.to_batches(last_versions(staged), rule.batch_size).coalesce(max_connections)
     receipts = workspace.table("receipts")
     _, n_without_id = run_together(

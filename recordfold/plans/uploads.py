@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.operators import merge
-from recordfold.operators.shape import with_finite_amounts
+from recordfold.operators.shape import conform, with_finite_amounts
 from recordfold.plans.checks import write_quality_report
 from recordfold.schema import FLAT_COLUMNS, STAMP_COLUMNS
 from recordfold.session import run_together
-from recordfold.sinks.table import Table, Version, read_table
+from recordfold.sinks.table import Table, read_table
 from recordfold.sinks.workspace import Workspace
 
 
@@ -50,8 +50,14 @@ class LoadSummary:
         return {name: value for name, value in figures.items() if value is not None}
 
 
-def _ids_changed(version: Version) -> dict[str, int]:
-    return {name: version.facts[name] for name in ("n_inserted", "n_updated")}
+def read_staged(spark: SparkSession, location: str) -> DataFrame:
+    """Staged rows with `row_no` and `load_no`. Fails if there is no table at the location.
+
+    The table that a full load stages is a single run with unique ids, so any fixed order does.
+    """
+    staged = read_table(spark, location)
+    defaults = {"row_no": F.xxhash64("id"), "load_no": F.lit(1).cast("bigint")}
+    return staged.withColumns({c: value for c, value in defaults.items() if c not in staged.columns})
 
 
 def upsert_into(
@@ -76,7 +82,8 @@ def upsert_into(
         F.count_if(F.col("action") == merge.UPDATE).alias("n_updated"),
     ).drop("action")
     write = target.patch if as_patch else target.replace
-    return _ids_changed(write(rows, facts, actions))
+    write(rows, facts, actions)
+    return actions.get
 
 
 def conclude(
@@ -110,7 +117,7 @@ def upsert_staged(
     gets just these and the `insert_only_columns`.
     """
     workspace = Workspace(spark, work_dir)
-    staged = read_table(spark, staged_location)
+    staged = read_staged(spark, staged_location)
     if update_columns is None:
         incoming = merge.last_versions(staged)
     else:
@@ -134,12 +141,12 @@ def insert_staged(
     """
     workspace = Workspace(spark, work_dir)
     stored = target.read()
-    judged = merge.with_insert_outcome(read_table(spark, staged_location), stored)
+    judged = merge.with_insert_outcome(read_staged(spark, staged_location), stored)
     is_inserted = F.col("outcome") == merge.INSERTED
     triaged = workspace.triage("offered", judged, is_inserted)
     if triaged.n_accepted:
         stamps = dict.fromkeys(STAMP_COLUMNS, merge.stamp(load_time))
-        new_rows = with_finite_amounts(triaged.accepted.select(*FLAT_COLUMNS)).withColumns(stamps)
+        new_rows = with_finite_amounts(conform(triaged.accepted, FLAT_COLUMNS)).withColumns(stamps)
         target.add(new_rows)
     summary = LoadSummary(triaged.n_accepted, triaged.n_quarantined, n_inserted=triaged.n_accepted)
     return conclude(summary, target, workspace, check_quality=True), triaged.rows
@@ -178,7 +185,7 @@ def upload_runs(
     stops, a load is either applied and recorded or neither. `max_loads` stops it on purpose.
     """
     workspace = Workspace(spark, work_dir)
-    staged = read_table(spark, staged_location)
+    staged = read_staged(spark, staged_location)
     done = [facts["load_no"] for facts in _completed_loads(target, staged_location)]
     sizes = (
         staged.where(~F.col("load_no").isin(done))

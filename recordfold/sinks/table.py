@@ -32,6 +32,11 @@ MAX_PATCHES = 8
 _VERSION_NAME = re.compile(r"v[0-9]{8}")
 
 
+def _is_plain_data(names: Sequence[str]) -> bool:
+    """Whether a location's names include data that is neither hidden nor a version folder."""
+    return any(not name.startswith(("_", ".")) and not _VERSION_NAME.fullmatch(name) for name in names)
+
+
 @dataclass(frozen=True)
 class Version:
     """One committed write. `facts` are what the writer recorded together with the data."""
@@ -148,7 +153,10 @@ class Table:
         raise FileNotFoundError(f"no table has been committed at {self.path}")
 
     def _version_names(self) -> list[str]:
-        return list(filter(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path)))
+        names = filesystem.list_names(self.spark, self.path)
+        if _is_plain_data(names):
+            raise ValueError(f"{self.path} holds plain files; make it the origin of a new table")
+        return list(filter(_VERSION_NAME.fullmatch, names))
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         schema = StructType.fromJson(versions[-1].schema)
@@ -189,5 +197,6 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     """The rows at a location that holds either a `Table` or plain Parquet data."""
     if not filesystem.exists(spark, location):
         raise FileNotFoundError(f"there is no table at {location}")
-    is_versioned = any(map(_VERSION_NAME.fullmatch, filesystem.list_names(spark, location)))
-    return Table(spark, location).read() if is_versioned else spark.read.parquet(location)
+    if _is_plain_data(filesystem.list_names(spark, location)):
+        return spark.read.parquet(location)
+    return Table(spark, location).read()

@@ -1,5 +1,6 @@
 """The input tables: one Parquet file or folder each, named `<table>.parquet`, in one folder."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ SCHEMAS = {
 
 # Below this many compressed bytes, a task costs more to start than it saves.
 MIN_BYTES_PER_TASK = 1 << 20
+# A stream works through a backlog in batches of this many files, saving its progress after each.
+FILES_PER_BATCH = 1000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,31 +50,37 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table for work that costs much per row, such as unzipping or parsing.
+def _spread(rows: DataFrame, file_uris: Sequence[str]) -> DataFrame:
+    """Deal the rows out to more tasks if their files cannot occupy half the cores.
 
-    A row group is read by one task. A table with too few of them to occupy half the cores is
-    first dealt out by its row number; any other table is read where it lies, with no shuffle.
+    A Parquet row group is read by a single task. Any table with enough of them, as every large
+    one has, is processed where it lies, with no shuffle.
     """
-    rows = read_input(spark, data_dir, name)
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = [unquote(uri) for uri in rows.inputFiles()]
-    if 2 * len(files) > cores:
+    if 2 * len(file_uris) > cores:
         return rows
-    n_bytes = sum(filesystem.file_size(spark, file) for file in files)
-    n_tasks = min(cores, n_bytes // MIN_BYTES_PER_TASK)
+    files = [unquote(uri) for uri in file_uris]
+    n_tasks = min(cores, sum(filesystem.file_size(spark, f) for f in files) // MIN_BYTES_PER_TASK)
     if n_tasks < 2 or 2 * sum(filesystem.count_row_groups(spark, f) for f in files) > n_tasks:
         return rows
     return rows.repartition(n_tasks)
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, spread over the cores for costly work such as unzipping or parsing."""
+    rows = read_input(spark, data_dir, name)
+    return _spread(rows, rows.inputFiles())
+
+
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of the files that are in it or land in it later."""
     path = table_path(data_dir, name)
-    if filesystem.is_file(spark, path):
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        path = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    if not filesystem.is_file(spark, path):
+        return reader.parquet(path)
+    # A file stream refuses the path of a single file, but takes a pattern that matches it.
+    stream = reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return _spread(stream, read_input(spark, data_dir, name).inputFiles())

@@ -4,7 +4,7 @@ The feed repeats deliveries and has no bound on their delay, so these jobs set n
 results depend on neither the order of arrival, nor how the stream is cut, nor restarts.
 """
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,13 +53,14 @@ def start_feed_upsert(
     countries: DataFrame,
     work_dir: str,
     target: Table,
-    load_time: datetime,
+    load_time: datetime | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the target at the latest published version of each project in the feed.
 
     The narrow table `versions` remembers which version of each id has been applied, so a late or
     repeated delivery never undoes a newer one. Rejected deliveries are quarantined, each once.
+    Rows are stamped with `load_time`, or else with the time of their batch.
     """
     spark = feed.sparkSession
     workspace = Workspace(spark, work_dir)
@@ -68,11 +69,12 @@ def start_feed_upsert(
     is_ok = F.col("outcome") == OK
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch_time = load_time or datetime.now(timezone.utc)
         latest = _not_outdated(keep_last(batch.where(is_ok), ["id"], _VERSION_ORDER), versions)
 
         def upsert() -> None:
             with cached(to_flat_rows(latest, countries)) as rows:
-                upsert_into(target, rows, load_time, is_increment=True)
+                upsert_into(target, rows, batch_time, is_increment=True)
 
         run_together(
             spark,

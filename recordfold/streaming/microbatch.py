@@ -73,10 +73,10 @@ def first_sightings(stream: DataFrame, key: str) -> DataFrame:
     key on only while that is the current batch. A repeated batch keeps its time.
     """
     others = stream.drop(key).columns
-    sighting = F.struct(F.current_timestamp().alias("batch_time"), *others)
     return (
-        stream.groupBy(key)
-        .agg(F.min(sighting).alias("first"))
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(key)
+        .agg(F.min(F.struct("batch_time", *others)).alias("first"))
         .where(F.col("first.batch_time") == F.current_timestamp())
         .select(key, *(f"first.{name}" for name in others))
     )

@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from recordfold.sinks.table import project_table
+from recordfold.sinks.workspace import Workspace
+from recordfold.sources.tables import table_path
 from tests.support import odd_data
 from tests.support.tables import write_tables
 
@@ -70,3 +73,14 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def workspace(spark, tmp_path):
+    return Workspace(spark, str(tmp_path / "work"))
+
+
+@pytest.fixture
+def target(spark, odd_dir, tmp_path):
+    """A stored table that starts as a copy of the odd one."""
+    return project_table(spark, str(tmp_path / "target"), table_path(odd_dir, "stored_projects"))
