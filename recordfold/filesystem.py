@@ -65,3 +65,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"could not create {path}")
+
+
+def remove_tree(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run created under a unique name."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

@@ -9,17 +9,19 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordfold.functions.text import trim
 from recordfold.schema import AMOUNT_FIELDS, DATE_FIELDS
 
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = rf"\A{_MANTISSA}\z"
-_NUMBER = rf"\A{_MANTISSA}(?:[eE][+-]?[0-9]++)?\z"
-_CANONICAL_INTEGER = r"\A[1-9][0-9]*+\z"
-_NOT_FINITE = r"(?i)\A[+-]?(?:nan|inf|infinity)\z"
 
-_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_DATE = rf"\A([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:[ T]{_TIME})?\z"
+def _padded(pattern: str) -> str:
+    """The pattern as a whole text, with any white space around it."""
+    return rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z"
+
+
+_CANONICAL_INTEGER = r"\A[1-9][0-9]*+\z"
+_NUMBER = _padded(r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)")
+_SIGN_AND_DIGITS = _padded(r"(?:(-)|\+)?0*+([0-9]++)(?:\.[0-9]*+)?")
+_NOT_FINITE = _padded("[+-]?(?i:nan|inf|infinity)")
+_DAY = _padded("([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T](?:[01][0-9]|2[0-3])(?::[0-5][0-9]){2})?")
 # Days outside this range are placeholders, such as 9999-12-31 for "no end".
 FIRST_DAY, LAST_DAY = "1678-01-01", "2261-12-31"
 
@@ -29,17 +31,21 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def _integer_part(number: Column) -> Column:
-    """The integer part of a number's text, as text. It is exact unless there is an exponent."""
-    digits = F.regexp_extract(number, r"\A[+-]?0*+([0-9]*+)", 1)
-    exact = (
-        F.when(digits == "", "0")
-        .when(number.startswith("-"), F.concat(F.lit("-"), digits))
-        .otherwise(digits)
-    )
-    value = number.try_cast("double")
-    return F.when(number.rlike(_PLAIN_NUMBER), exact).when(
-        F.abs(value) < math.inf, F.format_string("%.0f", value - value % 1)
+def _to_double(text: Column) -> Column:
+    return F.regexp_extract(text, _NUMBER, 1).try_cast("double")
+
+
+def _integer_part(text: Column) -> Column:
+    """The integer part of a number as text, in a `when` chain that callers may extend.
+
+    Without an exponent the digits are taken as they stand, so that none are lost.
+    """
+    value = _to_double(text)
+    through_double = F.when(F.abs(value) < math.inf, F.format_string("%.0f", value - value % 1))
+    return (
+        F.when(text.rlike(_CANONICAL_INTEGER), text)
+        .when(text.rlike(_SIGN_AND_DIGITS), F.regexp_replace(text, _SIGN_AND_DIGITS, "$1$2"))
+        .when(text.rlike(_NUMBER), through_double)
     )
 
 
@@ -48,32 +54,22 @@ def canonical_id(text: Column) -> Column:
 
     'nan' and 'inf' are missing ids. Text that is no number stays as it is, untrimmed.
     """
-    trimmed = trim(text)
-    return (
-        F.when(text.rlike(_CANONICAL_INTEGER), text)
-        .when(trimmed.rlike(_NUMBER), _integer_part(trimmed))
-        .when(~trimmed.rlike(_NOT_FINITE), text)
-    )
+    return _integer_part(text).when(~text.rlike(_NOT_FINITE), text)
 
 
 def to_integer(text: Column) -> Column:
     """A decimal number cut toward zero, if that fits 64 bits."""
-    trimmed = trim(text)
-    digits = F.when(text.rlike(_CANONICAL_INTEGER), text).when(
-        trimmed.rlike(_NUMBER), _integer_part(trimmed)
-    )
-    return digits.try_cast("bigint")
+    return _integer_part(text).try_cast("bigint")
 
 
 def to_amount(text: Column) -> Column:
     """A decimal number as a finite double. Commas make it null, whatever they stand for."""
-    trimmed = trim(text)
-    return finite(F.when(trimmed.rlike(_NUMBER), trimmed).try_cast("double"))
+    return finite(F.when(text.rlike(_NUMBER), _to_double(text)))
 
 
 def to_date(text: Column) -> Column:
     """The day of 'YYYY-MM-DD', with or without a time, whatever the session's time zone."""
-    day = F.regexp_extract(trim(text), _DATE, 1)
+    day = F.regexp_extract(text, _DAY, 1)
     return F.when(day.between(FIRST_DAY, LAST_DAY), day.try_cast("date"))
 
 

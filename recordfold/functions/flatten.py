@@ -40,15 +40,10 @@ def element_names(array: Column) -> Column:
     return tidy_items(F.transform(as_type(array, "array<variant>"), _element_name))
 
 
-def _plain_element(element: Column) -> Column:
-    nested = F.when(is_object(element) | is_array(element), F.to_json(element))
-    return F.coalesce(given_text(element), nested)
-
-
 def _array_text(array: Column) -> Column:
     def joined(elements: Column) -> Column:
         return F.when(F.size(elements) == 0, EMPTY_ARRAY_TEXT).otherwise(
-            join_items(F.transform(elements, _plain_element))
+            join_items(F.transform(elements, given_text))
         )
 
     return F.when(starts_with_object(array), join_items(element_names(array))).otherwise(

@@ -91,15 +91,24 @@ def json_size(value: Column) -> Column:
     )
 
 
+def is_scalar(value: Column, text: Column) -> Column:
+    """Whether a non-null value that reads as `text` is no array or object."""
+    return ~F.substring(text, 1, 1).isin("[", "{") | is_string(value)
+
+
+def is_given(value: Column, text: Column) -> Column:
+    """Whether a non-null value that reads as `text` is none of '', 0 and false.
+
+    Sources write these three for "unknown".
+    """
+    return (text != "") & (~text.isin(*_ZERO_TEXTS) | is_string(value))
+
+
 def scalar_text(value: Column) -> Column:
     """A string, number or boolean as text; null for null, arrays and objects."""
-    return F.when(is_object(value) | is_array(value), None).otherwise(as_type(value, "string"))
+    return using(as_type(value, "string"), lambda text: F.when(is_scalar(value, text), text))
 
 
 def given_text(value: Column) -> Column:
-    """Like `scalar_text`, but also null for '', 0 and false, which sources write for "unknown"."""
-
-    def unless_unknown(text: Column) -> Column:
-        return F.when((text != "") & (~text.isin(*_ZERO_TEXTS) | is_string(value)), text)
-
-    return using(scalar_text(value), unless_unknown)
+    """Any value as text, arrays and objects as JSON; null for null, '', 0 and false."""
+    return using(as_type(value, "string"), lambda text: F.when(is_given(value, text), text))

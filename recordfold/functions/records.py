@@ -1,12 +1,13 @@
 """Project fields and embedded child lists of one JSON project record."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from recordfold.functions.expressions import constant, using
-from recordfold.functions.json_values import as_type, given_text, is_array, scalar_text
+from recordfold.functions.json_values import as_type, is_given, scalar_text
 from recordfold.functions.lists import tidy_items
 from recordfold.functions.text import empty_to_null
 from recordfold.schema import PROJECT_FIELDS, text_ddl
@@ -52,53 +53,58 @@ EMBEDDED_LISTS = {
 _ONE_VALUE_PER_CHILD = ("project_urls",)
 
 
-def _texts_by_key(record: Column, to_text: Callable[[Column], Column]) -> Column:
-    """Parallel arrays `keys` (in lower case) and `texts` of the entries that have a text."""
-    texts = F.map_filter(
-        F.transform_values(record, lambda _, value: to_text(value)),
-        lambda _, text: F.isnotnull(text),
-    )
-    return using(
-        texts,
-        lambda found: F.struct(
-            F.transform(F.map_keys(found), F.lower).alias("keys"),
-            F.map_values(found).alias("texts"),
-        ),
-    )
+def _scalars(record: Column, wanted: Collection[str]) -> Column:
+    """The record's scalars under the wanted keys, as parallel arrays to look keys up in.
 
+    `keys` has each key in lower case, and `given` only those whose value is given. `texts` starts
+    with a null, so that it can be indexed by a key's position, which is 0 for an absent key.
+    """
 
-def _text_of(found: Column, key: Column) -> Column:
-    return F.get(found["texts"], (F.array_position(found["keys"], key) - 1).cast("int"))
+    def described(entry: Column) -> Column:
+        key, value = F.lower(entry["key"]), entry["value"]
+        return using(
+            scalar_text(value),
+            lambda text: F.struct(
+                key.alias("key"), F.when(is_given(value, text), key).alias("given"), text.alias("text")
+            ),
+        )
+
+    def as_arrays(entries: Column) -> Column:
+        texts = F.concat(F.array(F.lit(None)), entries["text"])
+        return F.struct(
+            entries["key"].alias("keys"), entries["given"].alias("given"), texts.alias("texts")
+        )
+
+    found = F.filter(F.map_entries(record), lambda entry: F.lower(entry["key"]).isin(*wanted))
+    return using(F.transform(found, described), as_arrays)
 
 
 def project_fields(record: Column, fields: Sequence[str] = PROJECT_FIELDS) -> Column:
-    """A struct of the record's project fields, as untyped text.
+    """An array of these project fields of the record, as untyped text.
 
     Keys match in any case. A field takes the first of its own key and its aliases whose value
     isn't null, '', 0 or false; failing that, whatever scalar its own key holds.
     """
-    names = constant([(name, *ALIASES.get(name, ())) for name in fields], "array<array<string>>")
-    views = F.struct(
-        _texts_by_key(record, given_text).alias("given"),
-        _texts_by_key(record, scalar_text).alias("any"),
-    )
+    names = [(field, *ALIASES.get(field, ())) for field in fields]
 
-    def pick(view: Column, keys: Column) -> Column:
-        given = F.array_compact(F.transform(keys, lambda key: _text_of(view["given"], key)))
-        return F.coalesce(F.get(given, 0), _text_of(view["any"], keys[0]))
+    def pick(scalars: Column, keys: Column) -> Column:
+        given = F.transform(keys, lambda key: F.array_position(scalars["given"], key))
+        own = F.array_position(scalars["keys"], keys[0])
+        return F.get(scalars["texts"], F.coalesce(F.get(F.array_remove(given, 0), 0), own).cast("int"))
 
-    picked = using(views, lambda view: F.transform(names, lambda keys: pick(view, keys)))
-    return using(
-        picked, lambda texts: F.struct(*(texts[i].alias(name) for i, name in enumerate(fields)))
-    )
+    def pick_all(scalars: Column) -> Column:
+        return F.transform(constant(names, "array<array<string>>"), lambda keys: pick(scalars, keys))
 
+    return F.when(F.isnotnull(record), using(_scalars(record, list(chain(*names))), pick_all))
 
-def _child_objects(value: Column, keys: Collection[str]) -> Column:
-    """An array, or a single object, as an array of structs; null if scalar or empty."""
-    child = f"struct<{text_ddl(keys)}>"
-    has_keys = F.size(as_type(value, "map<string, struct<>>")) > 0
+
+def _child_objects(record: Column, key: str) -> Column:
+    """The array, or single object, under a key as an array of structs; null if scalar or empty."""
+    value = record[key]
+    child = f"struct<{text_ddl(chain(*EMBEDDED_LISTS[key].values()))}>"
     has_elements = F.size(as_type(value, "array<struct<>>")) > 0
-    return F.when(is_array(value), F.when(has_elements, as_type(value, f"array<{child}>"))).when(
+    has_keys = F.size(as_type(value, "map<string, struct<>>")) > 0
+    return F.when(has_elements, as_type(value, f"array<{child}>")).when(
         has_keys, F.array(as_type(value, child))
     )
 
@@ -111,20 +117,24 @@ def _list_values(children: Column, column: str, keys: Sequence[str]) -> Column:
     return F.flatten(F.transform(children, lambda one: F.array(*(one[k] for k in keys))))
 
 
-def embedded_lists(record: Column, key: str) -> Column:
-    """A struct of the lists, as tidy arrays, that the child objects under `key` give.
+def embedded_columns(keys: Sequence[str]) -> list[str]:
+    """The list columns that the child objects under these keys give."""
+    return [column for key in keys for column in EMBEDDED_LISTS[key]]
+
 
-    The lists are null if the key is absent or holds null, a scalar, [] or {}.
+def embedded_lists(record: Column, keys: Sequence[str]) -> Column:
+    """An array with the tidy array of each of the `embedded_columns` of these keys.
+
+    A key's lists are null if it is absent or holds null, a scalar, [] or {}.
     """
-    lists = EMBEDDED_LISTS[key]
-    child_keys = [child_key for keys in lists.values() for child_key in keys]
 
     def gather(children: Column) -> Column:
-        return F.struct(
-            *(
-                tidy_items(_list_values(children, column, keys)).alias(column)
-                for column, keys in lists.items()
-            )
-        )
-
-    return using(_child_objects(record[key], child_keys), gather)
+        values = [
+            _list_values(children[key], column, child_keys)
+            for key in keys
+            for column, child_keys in EMBEDDED_LISTS[key].items()
+        ]
+        return F.transform(F.array(*values), tidy_items)
+
+    children = F.struct(*(_child_objects(record, key).alias(key) for key in keys))
+    return F.when(F.isnotnull(record), using(children, gather))

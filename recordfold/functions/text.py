@@ -14,9 +14,16 @@ MAX_LENGTH = 10_000
 LEGACY_MAX_LENGTH = 50_000
 
 
+def _has_plain_ends(text: Column) -> Column:
+    """Whether the text starts and ends with a visible ASCII character, judged by two bytes."""
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return text.between("!", "~") & last_byte.between(b"!", b"~")
+
+
 def trim(text: Column) -> Column:
     """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming a set of characters decodes the whole text, and most values have no need of it.
+    return F.when(_has_plain_ends(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def has_text(text: Column) -> Column:
@@ -56,6 +63,14 @@ def _to_one_line(text: Column, *breaks: str) -> Column:
     return line
 
 
+def _is_short_line(text: Column, max_length: int, unwanted: str) -> Column:
+    """A quick test for text that needs neither cutting nor any character replaced."""
+    is_fine = F.octet_length(text).between(1, max_length)
+    for character in unwanted:
+        is_fine &= ~text.contains(character)
+    return is_fine
+
+
 def preview(text: Column, length: int) -> Column:
     """The text itself, or its first `length` code points and an ellipsis if it is longer."""
     return _cut(text, length, length)
@@ -63,12 +78,14 @@ def preview(text: Column, length: int) -> Column:
 
 def scrub_text(text: Column) -> Column:
     """Trim, turn blank into null, drop NUL and replace each CR and each LF by a space."""
-    return F.when(has_text(text), _to_one_line(trim(text), "\r", "\n"))
+    return _to_one_line(empty_to_null(F.btrim(text, F.lit(WHITE_SPACE))), "\r", "\n")
 
 
 def clean_text(text: Column, max_length: int = MAX_LENGTH) -> Column:
     """Text as the main load stores it: scrubbed, and at most `max_length` with its ellipsis."""
-    return _cut(scrub_text(text), max_length, max_length - len(ELLIPSIS))
+    is_clean = _has_plain_ends(text) & _is_short_line(text, max_length, "\0\r\n")
+    cleaned = _cut(scrub_text(text), max_length, max_length - len(ELLIPSIS))
+    return F.when(is_clean, text).otherwise(cleaned)
 
 
 def scrub_legacy_text(text: Column) -> Column:
@@ -78,5 +95,6 @@ def scrub_legacy_text(text: Column) -> Column:
 
 def clean_legacy_text(text: Column, max_length: int = LEGACY_MAX_LENGTH) -> Column:
     """Text as the legacy load stores it: scrubbed, null if empty, cut after `max_length`."""
+    is_clean = _is_short_line(text, max_length, "\0\r\n\t")
     line = scrub_legacy_text(text)
-    return F.when(line != "", preview(line, max_length))
+    return F.when(is_clean, text).when(line != "", preview(line, max_length))

@@ -1,18 +1,19 @@
 """The five kinds of child rows of a project, and the columns that they roll up into."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordfold.functions.coerce import canonical_id
-from recordfold.functions.expressions import as_columns
-from recordfold.functions.lists import join_items, tidy_items
+from recordfold.functions.lists import join_items
 from recordfold.functions.text import null_to_empty, trim
 from recordfold.operators.countries import with_country_names
-from recordfold.operators.rollup import roll_up
-from recordfold.operators.shape import with_joined_lists
+from recordfold.operators.rollup import gather_lists, thin_out, thin_out_crowded
+from recordfold.operators.shape import with_costly, with_joined_lists
 
 # Ids are unique only within a programme.
 PROJECT_KEY = ("programme", "id")
@@ -37,22 +38,13 @@ class Child:
         """The input table that holds rows of this kind."""
         return f"raw_{self.role}"
 
-    @property
-    def source_keys(self) -> list[str]:
-        """All keys that the output columns draw on."""
-        return [key for keys in self.columns.values() for key in keys]
-
     def only(self, columns: Collection[str]) -> "Child":
         """The same kind with fewer output columns, which makes its roll-up cheaper."""
         return replace(self, columns={c: keys for c, keys in self.columns.items() if c in columns})
 
-    def values(self) -> list[Column]:
-        """What one row contributes to each output column; '' if it has nothing for it."""
-        values = []
-        for name, keys in self.columns.items():
-            value = null_to_empty(F.coalesce(*(key.lower() for key in keys)))
-            values.append((value if name in FIRST_ROW_COLUMNS else trim(value)).alias(name))
-        return values
+    def values(self, read: Callable[[str], Column]) -> dict[str, Column]:
+        """What one row, whose keys `read` looks up, adds to each column; '' if nothing."""
+        return {name: F.coalesce(*map(read, keys), F.lit("")) for name, keys in self.columns.items()}
 
 
 ORGANIZATIONS = Child(
@@ -84,47 +76,53 @@ CHILDREN = (ORGANIZATIONS, TOPICS, SCIENCE_TERMS, WEB_LINKS, LEGAL_BASES)
 
 
 def with_project_id(rows: DataFrame) -> DataFrame:
-    """The child rows that name a project, with the canonical form of `projectid` as `id`."""
-    keyed = rows.select("*", as_columns(F.struct(canonical_id(F.col("projectid")).alias("id"))))
-    return keyed.where(F.isnotnull("id"))
+    """The child rows that name a project, with its canonical `id` in place of `projectid`."""
+    keyed = with_costly(rows, "id", canonical_id(F.col("projectid")))
+    return keyed.where(F.isnotnull("id")).drop("projectid")
 
 
-def child_values(
-    rows: DataFrame, child: Child, keys: Sequence[str] = PROJECT_KEY, order: str = "row_no"
-) -> DataFrame:
-    """Child rows reduced to their keys, their order and what they add to each output column."""
-    return with_project_id(rows).select(*keys, order, *child.values())
+def child_values(tables: Mapping[Child, DataFrame]) -> DataFrame:
+    """The rows of all child tables, with their project, `row_no` and what they add to each column.
+
+    A row is null in the columns of other kinds.
+    """
+
+    def values(child: Child, rows: DataFrame) -> DataFrame:
+        added = child.values(lambda key: F.col(key.lower()))
+        return rows.select("programme", "projectid", "row_no", *(added[c].alias(c) for c in added))
+
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return with_project_id(reduce(union, starmap(values, tables.items())))
 
 
 def finish_lists(lists: DataFrame, countries: DataFrame | None = None) -> DataFrame:
     """Join the arrays into texts; given `countries`, first add `org_country_names`."""
     if countries is not None:
         names = "org_country_names"
-        lists = with_country_names(lists, countries, "org_countries", names)
-        lists = lists.withColumn(names, tidy_items(F.col(names)))
+        trimmed = countries.withColumn("country_name", trim(F.col("country_name")))
+        lists = with_country_names(lists, trimmed, "org_countries", names)
+        lists = lists.withColumn(names, F.array_remove(names, ""))
     return with_joined_lists(lists)
 
 
 def roll_up_children(
-    tables: Mapping[Child, DataFrame],
-    countries: DataFrame | None = None,
-    keys: Sequence[str] = PROJECT_KEY,
-    order: str = "row_no",
+    tables: Mapping[Child, DataFrame], countries: DataFrame | None = None
 ) -> DataFrame:
     """One row per project that any of the child tables names, with all their output columns.
 
     A list is '' if the project has rows of that kind but no value, and null if it has no rows.
+    The tables share one shuffle, and the caller needs a single join for all of them.
     """
-    sources = [child_values(rows, child, keys, order) for child, rows in tables.items()]
-    return finish_lists(roll_up(sources, keys, order, FIRST_ROW_COLUMNS), countries)
+    rows = thin_out_crowded(child_values(tables), PROJECT_KEY, "row_no")
+    return finish_lists(gather_lists(rows, PROJECT_KEY, "row_no", FIRST_ROW_COLUMNS), countries)
 
 
 def roll_up_coordinators(organizations: DataFrame) -> DataFrame:
     """Per project, the names in its coordinator rows and how many they are, even if none."""
     is_coordinator = F.lower(trim(F.col("role"))) == "coordinator"
-    name = null_to_empty(F.when(is_coordinator, trim(F.col("name"))))
+    name = null_to_empty(F.when(is_coordinator, F.col("name")))
     rows = with_project_id(organizations).select(*PROJECT_KEY, "row_no", name.alias("names"))
-    return roll_up([rows], PROJECT_KEY, "row_no").select(
+    return gather_lists(thin_out(rows, PROJECT_KEY, "row_no"), PROJECT_KEY, "row_no").select(
         *PROJECT_KEY,
         join_items(F.col("names")).alias("coordinator_names"),
         F.size("names").cast("bigint").alias("n_coordinators"),

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordfold.functions.coerce import canonical_id, typed
-from recordfold.functions.expressions import as_columns
 from recordfold.functions.text import can_fill, clean_text, fill_gap
 from recordfold.operators.children import LEGAL_BASES, PROJECT_KEY, Child, roll_up_children
 from recordfold.operators.dedupe import keep_first
 from recordfold.operators.joins import fill_gaps, offered, with_offers
-from recordfold.operators.shape import apply_to, has_content, with_all_columns, with_typed_values
+from recordfold.operators.shape import (
+    apply_to,
+    has_content,
+    with_all_columns,
+    with_costly,
+    with_typed_values,
+)
 from recordfold.schema import FLAT_COLUMNS, LIST_COLUMNS, TEXT_COLUMNS
 
 # The leading programme first, then the order of the file.
@@ -26,13 +31,9 @@ def with_ids(projects: DataFrame, clean: Cleaner = clean_text) -> DataFrame:
     `raw_id` is the id as delivered. `id` becomes its canonical form, by which child rows match.
     `stored_id` is that form cleaned like any text: the key of the flat table, null if blank.
     """
-    canonical = F.struct(canonical_id(F.col("raw_id")).alias("id"))
-    stored = F.struct(clean(F.col("id")).alias("stored_id"))
-    return (
-        projects.withColumnRenamed("id", "raw_id")
-        .select("*", as_columns(canonical))
-        .select("*", as_columns(stored))
-    )
+    renamed = projects.withColumnRenamed("id", "raw_id")
+    canonical = with_costly(renamed, "id", canonical_id(F.col("raw_id")))
+    return with_costly(canonical, "stored_id", clean(F.col("id")))
 
 
 def without_id(projects: DataFrame, clean: Cleaner = clean_text) -> DataFrame:
@@ -51,7 +52,7 @@ def as_flat_rows(
 ) -> DataFrame:
     """The flat columns, typed and cleaned, of text rows with a canonical id and a `programme`."""
     labelled = with_typed_values(projects).withColumn("programmesource", F.col("programme"))
-    cleaned = apply_to(labelled, [c for c in TEXT_COLUMNS if c in labelled.columns], clean)
+    cleaned = apply_to(labelled, TEXT_COLUMNS, clean)
     return with_all_columns(cleaned, LIST_COLUMNS).select(*FLAT_COLUMNS, *extra)
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordfold.functions.expressions import as_columns, constant
-from recordfold.functions.text import clean_legacy_text, null_to_empty, trim
+from recordfold.functions.expressions import constant
+from recordfold.functions.text import clean_legacy_text, null_to_empty
 from recordfold.operators.children import finish_lists, with_project_id
 from recordfold.operators.consolidate import as_flat_rows, with_ids
 from recordfold.operators.dedupe import keep_last
-from recordfold.operators.rollup import roll_up
+from recordfold.operators.rollup import gather_lists, thin_out
+from recordfold.operators.shape import with_costly
 from recordfold.operators.tally import tally_items
 from recordfold.schema import FLAT_COLUMNS, LIST_COLUMNS, PROJECT_FIELDS
 from recordfold.sources import delimited
@@ -50,7 +51,7 @@ def child_lists(records: DataFrame) -> DataFrame:
 
     def value(file_name: str, column: str) -> Column:
         supplies = (F.col("file_name") == file_name) & delimited.has_column(column)
-        return F.when(supplies, trim(null_to_empty(delimited.field(column))))
+        return F.when(supplies, null_to_empty(delimited.field(column)))
 
     values = [
         value(file_name, column).alias(name)
@@ -58,9 +59,9 @@ def child_lists(records: DataFrame) -> DataFrame:
         for name, column in lists.items()
     ]
     children = delimited.kept_records(records).where(F.col("file_name").isin(*CHILD_FILES))
-    keyed = with_project_id(children.withColumn("projectid", delimited.field(CHILD_KEY)))
+    keyed = with_project_id(with_costly(children, "projectid", delimited.field(CHILD_KEY)))
     rows = keyed.select(*_BUNDLE_KEY, F.struct("file_no", "record_no").alias("place"), *values)
-    return finish_lists(roll_up([rows], _BUNDLE_KEY, "place"))
+    return finish_lists(gather_lists(thin_out(rows, _BUNDLE_KEY, "place"), _BUNDLE_KEY, "place"))
 
 
 def consolidate_bundles(records: DataFrame) -> DataFrame:
@@ -84,11 +85,9 @@ def skipped_files(records: DataFrame) -> DataFrame:
 
 def audit_reads(files: DataFrame) -> DataFrame:
     """Per file, the header's width and how many records are full, short and too long."""
-    measured = delimited.with_header(files).select(
-        "file_no",
-        "file_name",
-        F.coalesce(F.array_size("header"), F.lit(0)).alias("n_columns"),
-        as_columns(F.struct(delimited.record_widths(null_to_empty(F.col("file_text"))).alias("widths"))),
+    widths = delimited.record_widths(null_to_empty(F.col("file_text")))
+    measured = with_costly(delimited.with_header(files), "widths", widths).withColumn(
+        "n_columns", F.coalesce(F.array_size("header"), F.lit(0))
     )
 
     def count(name: str, sign: int) -> Column:

@@ -1,39 +1,46 @@
 """From single JSON project records, as the feed delivers them, to fields, lists and flat rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordfold.functions.coerce import typed
-from recordfold.functions.expressions import as_columns
 from recordfold.functions.flatten import element_names, flatten_record, starts_with_object
 from recordfold.functions.lists import join_items
-from recordfold.functions.records import EMBEDDED_LISTS, embedded_lists, project_fields
+from recordfold.functions.records import (
+    EMBEDDED_LISTS,
+    embedded_columns,
+    embedded_lists,
+    project_fields,
+)
 from recordfold.functions.text import has_text
 from recordfold.operators.children import PROJECT_KEY, Child, finish_lists, roll_up_children
 from recordfold.operators.consolidate import as_flat_rows, with_ids
 from recordfold.operators.joins import fill_gaps
-from recordfold.operators.shape import has_content
+from recordfold.operators.shape import has_content, with_elements
 from recordfold.schema import CONTENT_FIELDS, PROJECT_FIELDS
 from recordfold.sources.feed import decode_bodies
 
 OK = "ok"
 
 
+def with_raw_fields(records: DataFrame, fields: Sequence[str] = PROJECT_FIELDS) -> DataFrame:
+    """Add project fields of each `record` as text columns, as they were delivered."""
+    return with_elements(records, project_fields(F.col("record"), fields), fields)
+
+
 def with_fields(records: DataFrame, fields: Sequence[str] = PROJECT_FIELDS) -> DataFrame:
     """Add project fields of each `record` as text columns, with `id` in its canonical form."""
-    picked = records.select("*", as_columns(project_fields(F.col("record"), fields)))
-    return picked.withColumn("id", typed("id"))
+    return with_raw_fields(records, fields).withColumn("id", typed("id"))
 
 
 def with_embedded_lists(
-    records: DataFrame, countries: DataFrame | None, keys: Iterable[str] = tuple(EMBEDDED_LISTS)
+    records: DataFrame, countries: DataFrame | None, keys: Sequence[str] = tuple(EMBEDDED_LISTS)
 ) -> DataFrame:
     """Add the list columns of the children that each `record` embeds. Nothing is shuffled."""
-    for key in keys:
-        records = records.select("*", as_columns(embedded_lists(F.col("record"), key)))
-    return finish_lists(records, countries)
+    lists = with_elements(records, embedded_lists(F.col("record"), keys), embedded_columns(keys))
+    return finish_lists(lists, countries)
 
 
 def validate(deliveries: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +49,7 @@ def validate(deliveries: DataFrame, extra_fields: Sequence[str] = ()) -> DataFra
     The outcome is 'ok', or the first reason why it cannot be loaded: 'no_body', 'bad_json',
     'not_object', 'no_id' or 'no_content'. Bad dates and amounts are no reason.
     """
-    fields = project_fields(F.col("record"), ["id", *CONTENT_FIELDS, *extra_fields])
+    picked = with_raw_fields(decode_bodies(deliveries), ["id", *CONTENT_FIELDS, *extra_fields])
     outcome = (
         F.when(~has_text(F.col("body")), "no_body")
         .when(F.isnull("is_json"), "bad_json")
@@ -51,7 +58,7 @@ def validate(deliveries: DataFrame, extra_fields: Sequence[str] = ()) -> DataFra
         .when(~has_content(), "no_content")
         .otherwise(OK)
     )
-    return with_ids(decode_bodies(deliveries).select("*", as_columns(fields))).select(
+    return with_ids(picked).select(
         *deliveries.columns, F.col("stored_id").alias("id"), *extra_fields, outcome.alias("outcome")
     )
 

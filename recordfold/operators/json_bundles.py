@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordfold.functions.coerce import typed
-from recordfold.functions.expressions import as_columns, constant
-from recordfold.functions.json_values import scalar_text
-from recordfold.functions.records import project_fields
-from recordfold.operators.children import CHILDREN, Child, roll_up_children
+from recordfold.functions.expressions import constant
+from recordfold.functions.json_values import as_type
+from recordfold.operators.children import CHILDREN, FIRST_ROW_COLUMNS, finish_lists, with_project_id
 from recordfold.operators.consolidate import as_flat_rows, winners, with_ids
 from recordfold.operators.dedupe import keep_first
-from recordfold.operators.deliveries import with_embedded_lists
+from recordfold.operators.deliveries import with_embedded_lists, with_raw_fields
 from recordfold.operators.joins import fill_gaps, lookup
+from recordfold.operators.rollup import gather_lists
 from recordfold.operators.shape import with_typed_values
 from recordfold.schema import LIST_COLUMNS, PROJECT_FIELDS
 from recordfold.sources.json_files import count_records, explode_records, parse_files, read_records
@@ -78,24 +78,36 @@ def with_outcome(members: DataFrame) -> DataFrame:
     return lookup(members, bundles, ["bundle_no"]).withColumn("outcome", outcome).drop("has_main")
 
 
+def _child_values(record: Column) -> Column:
+    """A struct of the project that a child record names, and what it adds to each column."""
+
+    def read(key: str) -> Column:
+        return as_type(record[key], "string")
+
+    values = [
+        F.when(F.col("member_role") == child.role, value).alias(name)
+        for child in CHILDREN
+        for name, value in child.values(read).items()
+    ]
+    return F.struct(read(CHILD_KEY).alias("projectid"), *values)
+
+
 def extract_records(files: DataFrame, countries: DataFrame) -> DataFrame:
     """Everything a load needs of the files, in plain columns, from a single parse.
 
     One row per element, and one with a null `record_no` per file without any. Main and generic
-    records have their project fields, main records also their embedded lists, and child records
-    their scalars in the map `child`.
+    records have their project fields and embedded lists, child records the struct `child`.
     """
     elements = explode_records(parse_members(files))
-    record = F.col("record")
-    scalars = F.transform_values(record, lambda _, value: scalar_text(value))
-    extracted = elements.select(
-        *elements.drop("record").columns,
-        F.isnotnull(record).alias("is_record"),
-        F.when(~_plays(MAIN, GENERIC), scalars).alias("child"),
-        F.when(_plays(MAIN), record).alias("record"),
-        as_columns(F.when(_plays(MAIN, GENERIC), project_fields(record))),
+    record, has_fields = F.col("record"), _plays(MAIN, GENERIC)
+    sorted_out = elements.withColumns(
+        {
+            "is_record": F.isnotnull(record),
+            "child": F.when(~has_fields, _child_values(record)),
+            "record": F.when(has_fields, record),
+        }
     )
-    return with_embedded_lists(extracted, countries).drop("record")
+    return with_embedded_lists(with_raw_fields(sorted_out), countries).drop("record")
 
 
 def extracted_members(extracted: DataFrame) -> DataFrame:
@@ -114,14 +126,15 @@ def main_records(extracted: DataFrame) -> DataFrame:
     return _records_of(extracted, MAIN).select(columns)
 
 
-def _child_table(extracted: DataFrame, child: Child) -> DataFrame:
-    values = [F.col("child")[key].alias(key.lower()) for key in (CHILD_KEY, *child.source_keys)]
-    return _records_of(extracted, child.role).select("bundle_no", "file_no", "record_no", *values)
+def _child_offers(extracted: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per file and id, the rolled-up child records. One file bounds how many these can be."""
+    rows = with_project_id(extracted.select("bundle_no", "file_no", "record_no", "child.*"))
+    return finish_lists(gather_lists(rows, _FILE_KEY, "record_no", FIRST_ROW_COLUMNS), countries)
 
 
 def _generic_offers(records: DataFrame) -> DataFrame:
     """Per file and id, the fields of the first record, so that a join multiplies nothing."""
-    keyed = with_ids(records).where(F.isnotnull("id"))
+    keyed = with_project_id(records.withColumnRenamed("id", "projectid"))
     return keep_first(keyed, _FILE_KEY, ["record_no"]).select("bundle_no", "file_no", *PROJECT_FIELDS)
 
 
@@ -143,8 +156,7 @@ def consolidate_bundles(extracted: DataFrame, countries: DataFrame) -> DataFrame
 
     Gaps are filled before the winners are chosen, as a generic file can supply missing content.
     """
-    children = {child: _child_table(extracted, child) for child in CHILDREN}
-    offers = roll_up_children(children, countries, _FILE_KEY, "record_no").unionByName(
+    offers = _child_offers(extracted, countries).unionByName(
         _generic_offers(_records_of(extracted, GENERIC)), allowMissingColumns=True
     )
     projects = with_ids(main_records(extracted))
@@ -154,8 +166,7 @@ def consolidate_bundles(extracted: DataFrame, countries: DataFrame) -> DataFrame
 
 def fill_from_generic_files(files: DataFrame) -> DataFrame:
     """The typed fields of every project record, with `n_filled` gaps filled from generic files."""
-    records = read_records(with_role(files))
-    picked = records.select("*", as_columns(project_fields(F.col("record"))))
+    picked = with_raw_fields(read_records(with_role(files)))
     offers = _earliest_offers(_generic_offers(picked.where(_plays(GENERIC))))
     projects = picked.where(_plays(MAIN)).withColumn("id", typed("id"))
     filled = fill_gaps(projects, offers, _BUNDLE_KEY, count_as="n_filled")

@@ -1,55 +1,101 @@
-"""Rolling child rows up into one row of ordered lists per key."""
+"""Rolling child rows up into one row of ordered lists per key.
+
+All functions take rows with key columns, an `order` column and any number of text columns.
+`gather_lists` brings each key's rows together in one task. Unless something bounds their number,
+thin them out first: that changes no list, and leaves a key only the values that its lists hold.
+"""
 
 from collections.abc import Collection, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordfold.functions.lists import tidy_items
+from recordfold.operators.shape import with_elements
+
+# A key with about this many rows or more is crowded: its rows must not meet in one task.
+CROWDED_ROWS = 10_000
+# Crowded keys are recognised on one row in this many.
+SAMPLING_STEP = 100
+# Bounds what the plan holds. With more crowded keys than this, all keys are treated as crowded.
+MAX_CROWDED_KEYS = 100_000
+
+
+def _value_columns(rows: DataFrame, keys: Sequence[str], order: str) -> list[str]:
+    return [name for name in rows.columns if name not in (*keys, order)]
+
 
-def to_entries(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
-    """The rows in long form: one (slot, value) per cell, the slot being the column's index."""
+def to_entries(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The rows in long form: one (`slot`, `value`) per cell, the slot being the column's index."""
+    cells = F.array(*_value_columns(rows, keys, order))
+    return rows.select(*keys, order, F.posexplode(cells).alias("slot", "value"))
+
+
+def thin_out(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Keep only the first occurrence of each key's values, each in a row of its own.
+
+    The aggregation goes by value as well as by key, which spreads a single key over all tasks.
+    """
+    # Nulls stay in the first slot, so that a key without any value keeps a row.
+    firsts = (
+        to_entries(rows, keys, order)
+        .where(F.isnotnull("value") | (F.col("slot") == 0))
+        .groupBy(*keys, "slot", "value")
+        .agg(F.min(order).alias(order))
+    )
     cells = [
-        F.struct(F.lit(slot).alias("slot"), F.col(name).alias("value"))
-        for slot, name in enumerate(columns)
-        if name in rows.columns
+        F.when(F.col("slot") == slot, F.col("value")).alias(name)
+        for slot, name in enumerate(_value_columns(rows, keys, order))
     ]
-    return rows.select(*keys, order, F.inline(F.array(*cells)))
+    return firsts.select(*keys, order, *cells)
 
 
-def roll_up(
-    sources: Sequence[DataFrame],
-    keys: Sequence[str],
-    order: str,
-    first_only: Collection[str] = (),
-) -> DataFrame:
-    """One row per key, with an array for each other text column of the sources.
+def thin_out_crowded(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Thin out only the crowded keys, found in a pass over a sample of the key columns.
+
+    For all other keys the extra shuffle would cost more than it saves.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    crowded = (
+        hashed.where(F.xxhash64(order) % SAMPLING_STEP == 0)
+        .groupBy("_key")
+        .count()
+        .where(F.col("count") * SAMPLING_STEP >= CROWDED_ROWS)
+        .take(MAX_CROWDED_KEYS + 1)
+    )
+    if not crowded:
+        return rows
+    if len(crowded) > MAX_CROWDED_KEYS:
+        return thin_out(rows, keys, order)
+    is_crowded = F.expr(f"_key IN ({', '.join(str(key) for key, _ in crowded)})")
+    thinned = thin_out(hashed.where(is_crowded).drop("_key"), keys, order)
+    return hashed.where(~is_crowded).drop("_key").unionByName(thinned)
 
-    An array holds the column's non-empty values, each once, in order of their lowest `order`. It
-    is empty if the key has only '' there, and null if it has only nulls or no rows. A column in
-    `first_only` gives its first non-null value, '' included, instead of an array.
 
-    Repeats are removed by an aggregation on key, column and value, which spreads a key with very
-    many rows over all tasks. Only what the result lists is then gathered per key. All sources
-    share these two shuffles, and the caller needs a single join for all of them.
+def gather_lists(
+    rows: DataFrame, keys: Sequence[str], order: str, first_only: Collection[str] = ()
+) -> DataFrame:
+    """One row per key, with an array in place of each text column.
+
+    An array holds the trimmed, non-blank values, each once, in order of their lowest `order`. It
+    is empty if the key has only blank texts there, and null if it has only nulls. A column in
+    `first_only` gives its first non-null text, untrimmed, instead of an array.
     """
-    fixed = {*keys, order}
-    columns = list(dict.fromkeys(c for rows in sources for c in rows.columns if c not in fixed))
-    entries = reduce(DataFrame.union, (to_entries(rows, keys, order, columns) for rows in sources))
-    distinct = entries.groupBy(*keys, "slot", "value").agg(F.min(order).alias("first_seen"))
-
-    def gathered(slot: int, name: str) -> Column:
-        belongs = (F.col("slot") == slot) & F.isnotnull("value")
-        entry = F.when(belongs, F.struct("first_seen", "value"))
-        if name in first_only:
-            return F.min(entry)["value"].alias(name)
-        found = F.collect_list(entry)
-        values = F.array_remove(F.sort_array(found)["value"], "")
-        return F.when(F.size(found) > 0, values).alias(name)
-
-    # The entries are distinct already, so combining them before the shuffle would save nothing.
-    return (
-        distinct.repartition(*keys)
-        .groupBy(*keys)
-        .agg(*(gathered(slot, name) for slot, name in enumerate(columns)))
+    columns = _value_columns(rows, keys, order)
+    lists = [name for name in columns if name not in first_only]
+    # Collecting saves nothing before the shuffle. After it, Spark sorts by the grouping columns,
+    # which is fastest if the most selective of them comes first.
+    gathered = (
+        rows.repartition(*keys)
+        .groupBy(*reversed(keys))
+        .agg(F.sort_array(F.collect_list(F.struct(order, *columns))).alias("_rows"))
     )
+
+    def listed(values: Column) -> Column:
+        return F.when(F.exists(values, F.isnotnull), tidy_items(F.array_distinct(values)))
+
+    firsts = {c: F.get(F.array_compact(f"_rows.{c}"), 0) for c in columns if c in first_only}
+    if lists:
+        arrays = F.transform(F.array(*(f"_rows.{name}" for name in lists)), listed)
+        gathered = with_elements(gathered, arrays, lists)
+    return gathered.withColumns(firsts).select(*keys, *columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from recordfold.functions.coerce import finite, typed
-from recordfold.functions.expressions import constant
+from recordfold.functions.expressions import as_columns, constant
 from recordfold.functions.lists import join_items
 from recordfold.functions.text import has_text
 from recordfold.schema import (
@@ -37,9 +37,25 @@ def conform(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_all_columns(rows, columns).select(*columns)
 
 
+def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is evaluated once per row, however often later steps test it."""
+    return rows.select("*", as_columns(F.struct(value.alias(name))))
+
+
+def with_elements(rows: DataFrame, array: Column, names: Sequence[str]) -> DataFrame:
+    """Add or replace the columns `names` by the elements of an array, evaluated once per row."""
+    elements = {name: F.expr(f"_elements[{index}]") for index, name in enumerate(names)}
+    return with_costly(rows, "_elements", array).withColumns(elements).drop("_elements")
+
+
 def apply_to(rows: DataFrame, columns: Sequence[str], change: Callable[[Column], Column]) -> DataFrame:
-    """Replace each of the columns by `change` of it."""
-    return rows.withColumns({name: change(F.col(name)) for name in columns})
+    """Replace each of the columns that the rows have, all of one type, by `change` of it.
+
+    The change is mapped over an array of the columns. The plan then holds it once instead of once
+    per column, which for a wide table saves seconds of planning and of compiling code.
+    """
+    present = [name for name in columns if name in rows.columns]
+    return with_elements(rows, F.transform(F.array(*present), lambda value: change(value)), present)
 
 
 def with_typed_values(rows: DataFrame) -> DataFrame:
@@ -50,13 +66,13 @@ def with_typed_values(rows: DataFrame) -> DataFrame:
 
 def with_finite_amounts(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinite amounts, which neither JSON nor the store can hold, into null."""
-    return apply_to(rows, [name for name in AMOUNT_FIELDS if name in rows.columns], finite)
+    return rows.withColumns({c: finite(F.col(c)) for c in AMOUNT_FIELDS if c in rows.columns})
 
 
 def with_joined_lists(rows: DataFrame) -> DataFrame:
     """Turn every array column into its stored form, one joined text."""
     arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
-    return apply_to(rows, arrays, join_items)
+    return rows.withColumns({name: join_items(F.col(name)) for name in arrays})
 
 
 def has_content() -> Column:

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordfold.functions.coerce import finite
-from recordfold.functions.expressions import as_columns
 from recordfold.functions.lists import BAR, count_pieces, join_items, split_items
 from recordfold.functions.text import has_text, preview
 from recordfold.operators.countries import with_country_names
 from recordfold.operators.merge import stamp
+from recordfold.operators.shape import with_costly
 
 
 def _lists(stored: DataFrame, carried: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -23,10 +23,8 @@ def _lists(stored: DataFrame, carried: Sequence[str], columns: Sequence[str]) ->
 
 def split_lists(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per id, list column and item, with the item's number and the list's length."""
-    items = F.struct(split_items(F.col("text")).alias("items"))
     return (
-        _lists(stored, ["id"], columns)
-        .select("id", "column_name", as_columns(items))
+        with_costly(_lists(stored, ["id"], columns), "items", split_items(F.col("text")))
         .withColumn("n_items", F.size("items"))
         .select("id", "column_name", "n_items", F.posexplode("items").alias("index", "item"))
         .select("id", "column_name", (F.col("index") + 1).alias("item_no"), "item", "n_items")
@@ -122,7 +120,7 @@ class Search:
 
 
 def _with_named_countries(stored: DataFrame, countries: DataFrame) -> DataFrame:
-    coded = stored.select("*", as_columns(F.struct(split_items(F.col("org_countries")).alias("codes"))))
+    coded = with_costly(stored, "codes", split_items(F.col("org_countries")))
     return with_country_names(coded, countries, "codes", "names")
 
 

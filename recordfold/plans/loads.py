@@ -22,7 +22,7 @@ from recordfold.operators.consolidate import RELEASE_ORDER, consolidate, without
 from recordfold.operators.merge import with_action
 from recordfold.plans.uploads import LoadSummary, conclude, upsert_into
 from recordfold.schema import FLAT_COLUMNS
-from recordfold.scratch import materialize
+from recordfold.scratch import scratch_table
 from recordfold.session import run_together
 from recordfold.sinks.table import Table
 from recordfold.sinks.workspace import Workspace
@@ -122,18 +122,18 @@ def load_json_archives(
     if archives is None:
         archives = read_spread(spark, data_dir, "archives")
     files = unpack_as_files(archives, "json")
-    extracted = materialize(json_bundles.extract_records(files, countries), "json-records")
 
-    def stage() -> Staged:
-        no_id = without_id(json_bundles.main_records(extracted))
-        return _stage(workspace, json_bundles.consolidate_bundles(extracted, countries), no_id)
+    def stage(records: DataFrame) -> Staged:
+        no_id = without_id(json_bundles.main_records(records))
+        return _stage(workspace, json_bundles.consolidate_bundles(records, countries), no_id)
 
-    def report_skipped() -> None:
-        members = json_bundles.with_outcome(json_bundles.extracted_members(extracted))
+    def report_skipped(records: DataFrame) -> None:
+        members = json_bundles.with_outcome(json_bundles.extracted_members(records))
         skipped = members.where(F.col("outcome") != json_bundles.USED)
         workspace.set_aside("members", describe_members(skipped))
 
-    staged, _ = run_together(spark, stage, report_skipped)
+    with scratch_table(json_bundles.extract_records(files, countries), "json-records") as records:
+        staged, _ = run_together(spark, lambda: stage(records), lambda: report_skipped(records))
     if test_mode:
         staged = _first_rows(staged, json_bundles.BUNDLE_ORDER, test_rows)
     return _upload(staged, workspace, target, load_time, is_trial=test_mode)
@@ -160,17 +160,17 @@ def load_csv_archives(
     files = unpack_as_files(archives, "csv").withColumn(
         "file_text", F.when(is_read, F.col("file_text"))
     )
-    records = materialize(delimited.split_records(files), "csv-records")
 
-    def stage() -> Staged:
+    def stage(records: DataFrame) -> Staged:
         no_id = without_id(csv_bundles.project_rows(records), clean_legacy_text)
         return _stage(workspace, csv_bundles.consolidate_bundles(records), no_id)
 
-    def report_skipped() -> None:
+    def report_skipped(records: DataFrame) -> None:
         workspace.set_aside("members", describe_members(csv_bundles.skipped_files(records)))
         workspace.set_aside("records", delimited.overlong_records(records).drop("unpacked"))
 
-    staged, _ = run_together(spark, stage, report_skipped)
+    with scratch_table(delimited.split_records(files), "csv-records") as records:
+        staged, _ = run_together(spark, lambda: stage(records), lambda: report_skipped(records))
     return _upload(staged, workspace, target, load_time)
 
 
@@ -178,7 +178,7 @@ def consolidate_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat rows of the extracted release in `data_dir`, with `priority` and `row_no`."""
     return consolidate(
         read_input(spark, data_dir, "raw_projects"),
-        {child: read_spread(spark, data_dir, child.table) for child in CHILDREN},
+        {child: read_input(spark, data_dir, child.table) for child in CHILDREN},
         read_input(spark, data_dir, "countries"),
     )
 

@@ -121,8 +121,10 @@ def upsert_staged(
     if update_columns is None:
         incoming = merge.last_versions(staged)
     else:
-        supplied = dict.fromkeys(["row_no", "id", *update_columns, *insert_only_columns])
-        incoming = merge.net_changes(staged.select(*supplied), update_columns)
+        supplied = dict.fromkeys([*update_columns, *insert_only_columns])
+        if not supplied or "id" in supplied or not supplied.keys() <= set(FLAT_COLUMNS):
+            raise ValueError(f"cannot update {list(supplied)}: name flat columns other than id")
+        incoming = merge.net_changes(staged.select("row_no", "id", *supplied), update_columns)
     changed, n_failed, n_rows = run_together(
         spark,
         lambda: upsert_into(target, incoming, load_time, update_columns=update_columns),

@@ -6,7 +6,7 @@ from recordfold.operators import children, consolidate, identity, raw_profiles
 from recordfold.plans.loads import stage_release
 from recordfold.schema import FLAT_COLUMNS, LIST_COLUMNS
 from recordfold.scratch import new_folder
-from recordfold.sources.tables import read_input, read_spread
+from recordfold.sources.tables import read_input
 
 
 def _projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def _projects(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rolled_up(
     spark: SparkSession, data_dir: str, child: children.Child, countries: DataFrame | None = None
 ) -> DataFrame:
-    return children.roll_up_children({child: read_spread(spark, data_dir, child.table)}, countries)
+    return children.roll_up_children({child: read_input(spark, data_dir, child.table)}, countries)
 
 
 def organization_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

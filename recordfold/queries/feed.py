@@ -9,7 +9,7 @@ from recordfold.plans import intake
 from recordfold.schema import AMOUNT_FIELDS, DATE_FIELDS, LIST_COLUMNS, PROJECT_FIELDS, SOURCE_SPELLING
 from recordfold.scratch import new_folder
 from recordfold.sources.feed import feed_records
-from recordfold.sources.tables import read_input, read_spread
+from recordfold.sources.tables import read_input
 
 # The lists that a record's child tables may complete.
 FILLED_LISTS = ("org_names", "roles", "org_countries", "cities", "topics_codes", "topics_desc")
@@ -54,7 +54,7 @@ def list_struct_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedded_child_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's organization and topic lists, the empty ones filled from the child tables."""
     children = {
-        child.only(FILLED_LISTS): read_spread(spark, data_dir, child.table)
+        child.only(FILLED_LISTS): read_input(spark, data_dir, child.table)
         for child in (ORGANIZATIONS, TOPICS)
     }
     filled = deliveries.fill_from_children(_records(spark, data_dir), children)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recordfold.functions.coerce import canonical_id
 from recordfold.functions.text import empty_to_null, trim
 from recordfold.operators import completeness, sketches, stored_lists, verification
-from recordfold.operators.shape import apply_to, with_typed_values
+from recordfold.operators.shape import with_typed_values
 from recordfold.plans import checks
 from recordfold.plans.loads import consolidate_release
 from recordfold.queries.sandbox import stored_location
@@ -106,5 +106,5 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_input(spark, data_dir, "raw_organizations").select(
         canonical_id(F.col("projectid")).alias("projectid"), "name", "country"
     )
-    values = apply_to(rows, rows.columns, lambda value: empty_to_null(trim(value)))
+    values = rows.withColumns({name: empty_to_null(trim(F.col(name))) for name in rows.columns})
     return sketches.frequent_values(values, values.columns, FREQUENT_SHARE)

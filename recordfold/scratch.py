@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from recordfold import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,16 +29,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/recordfold-{label}-{uuid.uuid4().hex}"
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows once and read them back, for results that several steps consume.
 
     This cuts the lineage like a checkpoint, but each consumer reads only its own columns and
     Spark knows the size of the result when it plans joins.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block. The folder made for it is then removed."""
+    folder = new_folder(rows.sparkSession, label)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        filesystem.remove_tree(rows.sparkSession, folder)
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:

@@ -35,7 +35,7 @@ SCHEMAS = {
 }
 
 # Below this many compressed bytes, a task costs more to start than it saves.
-MIN_BYTES_PER_TASK = 1 << 20
+MIN_BYTES_PER_TASK = 256 << 10
 # A stream works through a backlog in batches of this many files, saving its progress after each.
 FILES_PER_BATCH = 1000
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from recordfold.scratch import cached
 from recordfold.session import run_together
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources.archives import BAD_ARCHIVE, NOT_UTF8, OK, unpack
@@ -36,11 +37,13 @@ def start_archive_intake(
             F.count_if(outcome == NOT_UTF8).alias("n_bad_members"),
         )
         rows = batch.drop("is_first")
-        run_together(
-            spark,
-            lambda: put_once(members, rows.where(outcome == OK).drop("outcome"), batch_id),
-            lambda: put_once(quarantine, rows.where(outcome.isin(BAD_ARCHIVE, NOT_UTF8)), batch_id),
-            lambda: put_once(totals, with_running_totals(totals, counts), batch_id),
-        )
+        damaged = rows.where(outcome.isin(BAD_ARCHIVE, NOT_UTF8))
+        with cached(batch):
+            run_together(
+                spark,
+                lambda: put_once(members, rows.where(outcome == OK).drop("outcome"), batch_id),
+                lambda: put_once(quarantine, damaged, batch_id),
+                lambda: put_once(totals, with_running_totals(totals, counts), batch_id),
+            )
 
     return start(unpack(archives), apply, workspace, interval)

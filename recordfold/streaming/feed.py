@@ -15,7 +15,7 @@ from recordfold.operators.completeness import percent
 from recordfold.operators.dedupe import keep_last
 from recordfold.operators.deliveries import OK, to_flat_rows, validate
 from recordfold.plans.uploads import upsert_into
-from recordfold.scratch import cached
+from recordfold.scratch import cached, scratch_table
 from recordfold.session import run_together
 from recordfold.sinks.table import Table
 from recordfold.sinks.workspace import Workspace
@@ -68,20 +68,19 @@ def start_feed_upsert(
     quarantine = workspace.quarantine("deliveries", key=("delivery_no",))
     is_ok = F.col("outcome") == OK
 
+    def upsert(deliveries: DataFrame) -> None:
+        with cached(to_flat_rows(deliveries, countries)) as rows:
+            upsert_into(target, rows, load_time or datetime.now(timezone.utc), is_increment=True)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch_time = load_time or datetime.now(timezone.utc)
-        latest = _not_outdated(keep_last(batch.where(is_ok), ["id"], _VERSION_ORDER), versions)
-
-        def upsert() -> None:
-            with cached(to_flat_rows(latest, countries)) as rows:
-                upsert_into(target, rows, batch_time, is_increment=True)
-
-        run_together(
-            spark,
-            upsert,
-            lambda: put_once(versions, latest.select("id", *_VERSION_ORDER), batch_id),
-            lambda: put_once(quarantine, distinct_deliveries(batch.where(~is_ok)), batch_id),
-        )
+        with cached(batch):
+            latest = _not_outdated(keep_last(batch.where(is_ok), ["id"], _VERSION_ORDER), versions)
+            run_together(
+                spark,
+                lambda: upsert(latest),
+                lambda: put_once(versions, latest.select("id", *_VERSION_ORDER), batch_id),
+                lambda: put_once(quarantine, distinct_deliveries(batch.where(~is_ok)), batch_id),
+            )
 
     return start(validate(feed), apply, workspace, interval)
 
@@ -124,7 +123,9 @@ def start_new_projects(
     valid = validate(feed).where(F.col("outcome") == OK).select("id", "delivery_no", "programme")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        known = stored.select("id").join(batch, "id", "left_semi")
-        put_once(new_projects, batch.join(known, "id", "left_anti"), batch_id)
+        with scratch_table(batch, "sightings") as sighted:
+            # A small batch can be broadcast to this join, which spares the stored ids a shuffle.
+            known = stored.select("id").join(sighted, "id", "left_semi")
+            put_once(new_projects, sighted.join(known, "id", "left_anti"), batch_id)
 
     return start(first_sightings(valid, "id"), apply, workspace, interval)

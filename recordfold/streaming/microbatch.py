@@ -5,13 +5,12 @@ the batch that it came from, so a table takes every batch once. A job's saved pr
 tables therefore belong together, and live in the same work folder.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordfold.scratch import cached
 from recordfold.sinks.table import Table
 from recordfold.sinks.workspace import Workspace
 
@@ -24,22 +23,19 @@ def start(
     """Hand each batch of the stream to `handle`, going on from the workspace's saved progress.
 
     With an `interval` such as '5 minutes' the query keeps running; without, it stops once it has
-    processed what is there. The batch is computed once, however often `handle` reads it.
+    processed what is there.
     """
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream. The handler's own joins are
         # batch queries, and need it to split hot keys.
         batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-        with cached(batch):
-            # Reading the batch commits the stream's state, even if the handler has nothing to do.
-            batch.count()
-            handle(batch, batch_id)
+        handle(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle_cached)
+        .foreachBatch(handle_adaptively)
         .option("checkpointLocation", workspace.progress_folder)
         .trigger(**trigger)
         .start()
@@ -51,18 +47,19 @@ def put_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     latest = table.latest()
     if latest is None or latest.facts["batch_id"] < batch_id:
         table.put(rows, {"batch_id": batch_id})
-    elif latest.facts["batch_id"] > batch_id:
+    elif latest.facts["batch_id"] == batch_id:
+        # A stateful stream saves its state only when the batch is read.
+        rows.write.format("noop").mode("append").save()
+    else:
         raise RuntimeError(f"{table.path} is ahead of the stream, whose saved progress is lost")
 
 
 def with_running_totals(table: Table, increments: DataFrame) -> DataFrame:
-    """Add to the counts of a batch, one row per key of the table, the table's totals so far."""
+    """The totals of a small table of counts, with those of a batch added by the table's key."""
     if not table.exists():
         return increments
-    key = list(table.key)
-    counts = increments.drop(*key).columns
-    before = table.read().join(increments, key, "left_semi").select(increments.columns)
-    return increments.union(before).groupBy(key).agg(*(F.sum(name).alias(name) for name in counts))
+    totals = [F.sum(name).alias(name) for name in increments.drop(*table.key).columns]
+    return increments.union(table.read().select(increments.columns)).groupBy(*table.key).agg(*totals)
 
 
 def first_sightings(stream: DataFrame, key: str) -> DataFrame:

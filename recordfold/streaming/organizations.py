@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordfold.functions.lists import join_items
+from recordfold.functions.text import trim
 from recordfold.operators.children import ORGANIZATIONS, PROJECT_KEY, child_values
 from recordfold.operators.rollup import to_entries
 from recordfold.sinks.workspace import Workspace
@@ -17,14 +18,14 @@ LISTS = ("org_names", "roles", "org_countries")
 
 def _fold(entries: DataFrame) -> DataFrame:
     """One row per project from entries (slot, value, first `row_no`, `n_rows`) with repeats."""
-    distinct = entries.groupBy(*PROJECT_KEY, "slot", "value").agg(
+    distinct = entries.groupBy(*PROJECT_KEY, "slot", trim(F.col("value")).alias("value")).agg(
         F.min("row_no").alias("row_no"), F.sum("n_rows").alias("n_rows")
     )
     entry = F.struct("row_no", "slot", "value", "n_rows")
     # Each child row has exactly one entry in each slot, so one slot's counts add up to the rows.
     gathered = (
         distinct.repartition(*PROJECT_KEY)
-        .groupBy(*PROJECT_KEY)
+        .groupBy(*reversed(PROJECT_KEY))
         .agg(
             F.sum(F.when(F.col("slot") == 0, F.col("n_rows"))).alias("n_rows"),
             F.sort_array(F.collect_list(entry)).alias("entries"),
@@ -51,11 +52,12 @@ def start_organization_lists(
     table = workspace.table(LISTS_TABLE, key=PROJECT_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        entries = to_entries(batch, PROJECT_KEY, "row_no", LISTS).withColumn("n_rows", F.lit(1))
+        entries = to_entries(batch, PROJECT_KEY, "row_no").withColumn("n_rows", F.lit(1))
         if table.exists():
             named = batch.select(*PROJECT_KEY).distinct()
             earlier = table.read().join(named, list(PROJECT_KEY), "left_semi")
             entries = entries.unionByName(earlier.select(*PROJECT_KEY, F.inline("entries")))
         put_once(table, _fold(entries), batch_id)
 
-    return start(child_values(organizations, ORGANIZATIONS.only(LISTS)), apply, workspace, interval)
+    values = child_values({ORGANIZATIONS.only(LISTS): organizations})
+    return start(values, apply, workspace, interval)

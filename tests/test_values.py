@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordfold.functions import coerce, lists, text
 from recordfold.functions.flatten import flatten_record
-from recordfold.functions.records import project_fields
+from recordfold.operators.deliveries import with_raw_fields
 from recordfold.sources import delimited
 from recordfold.sources.feed import decode_bodies
 from tests.support.odd_data import CLEF, WIDE_SPACE
@@ -95,26 +95,26 @@ def test_splitting_lists(check):
     check(lists.count_pieces, {None: None, "": 1, "é||b": 3})
 
 
-def of_body(spark, body, function):
-    decoded = decode_bodies(spark.createDataFrame([(body,)], "body string"))
-    return decoded.select(function(F.col("record"))).first()[0]
+def decoded(spark, body):
+    return decode_bodies(spark.createDataFrame([(body,)], "body string"))
 
 
 def test_a_repeated_key_does_not_spoil_a_record(spark):
     body = '{"id": 1, "id": 2, "startDate": null, "startdate": "x", "office": {"a": 1, "a": 1}}'
-    fields = of_body(spark, body, project_fields)
+    fields = with_raw_fields(decoded(spark, body)).first()
     assert (fields.id, fields.startdate) == ("2", "x")
 
 
 def test_zero_in_quotes_is_a_value_and_bare_zero_a_last_resort(spark):
     body = '{"totalCost": "0", "budget": 5, "ecMaxContribution": 0, "id": 0, "projectID": 9}'
-    fields = of_body(spark, body, project_fields)
+    fields = with_raw_fields(decoded(spark, body)).first()
     assert (fields.totalcost, fields.ecmaxcontribution, fields.id) == ("0", "0", "9")
 
 
 def test_flattening_has_no_depth_limit(spark):
     body = '{"K":' * 150 + json.dumps("{deep}") + "}" * 150
-    assert of_body(spark, body, flatten_record) == [("_".join("k" * 150), "{deep}", None)]
+    leaves = decoded(spark, body).select(flatten_record(F.col("record"))).first()[0]
+    assert leaves == [("_".join("k" * 150), "{deep}", None)]
 
 
 def test_delimited_fields_of_any_length_and_a_byte_order_mark(spark):
