@@ -16,8 +16,12 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording the Python call site of every expression slows the planning of wide tables.
+    # The JVM interprets longer methods instead of compiling them, and wide tables produce some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # These cut the fixed cost of planning a wide table, which every small batch pays.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
