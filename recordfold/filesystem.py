@@ -1,5 +1,9 @@
 """Small-file operations on whichever file system Spark reads a path from."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -67,7 +71,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"could not create {path}")
 
 
-def remove_tree(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder that this run created under a unique name."""
+def unique_path(parent: str, prefix: str) -> str:
+    """A path in the parent folder that no other run uses."""
+    return f"{parent}/{prefix}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder of a new, unique name for the length of a block, and then remove it."""
+    folder = unique_path(parent, prefix)
     system, location = _locate(spark, folder)
-    system.delete(location, True)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

@@ -12,13 +12,14 @@ from recordfold.functions.coerce import canonical_id
 from recordfold.functions.lists import join_items
 from recordfold.functions.text import null_to_empty, trim
 from recordfold.operators.countries import with_country_names
-from recordfold.operators.rollup import gather_lists, thin_out, thin_out_crowded
+from recordfold.operators.rollup import Cut, Rollup
 from recordfold.operators.shape import with_costly, with_joined_lists
 
 # Ids are unique only within a programme.
 PROJECT_KEY = ("programme", "id")
 # The legal basis is no list: it is the first row's value, untrimmed.
 FIRST_ROW_COLUMNS = ("legalbasis",)
+PER_PROJECT = Rollup(PROJECT_KEY, "row_no", FIRST_ROW_COLUMNS)
 
 
 @dataclass(frozen=True, eq=False)
@@ -106,15 +107,15 @@ def finish_lists(lists: DataFrame, countries: DataFrame | None = None) -> DataFr
 
 
 def roll_up_children(
-    tables: Mapping[Child, DataFrame], countries: DataFrame | None = None
+    tables: Mapping[Child, DataFrame], countries: DataFrame | None = None, cut: Cut | None = None
 ) -> DataFrame:
     """One row per project that any of the child tables names, with all their output columns.
 
     A list is '' if the project has rows of that kind but no value, and null if it has no rows.
     The tables share one shuffle, and the caller needs a single join for all of them.
     """
-    rows = thin_out_crowded(child_values(tables), PROJECT_KEY, "row_no")
-    return finish_lists(gather_lists(rows, PROJECT_KEY, "row_no", FIRST_ROW_COLUMNS), countries)
+    rows = PER_PROJECT.thin_out_crowded(child_values(tables), cut)
+    return finish_lists(PER_PROJECT.gather(rows), countries)
 
 
 def roll_up_coordinators(organizations: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def roll_up_coordinators(organizations: DataFrame) -> DataFrame:
     is_coordinator = F.lower(trim(F.col("role"))) == "coordinator"
     name = null_to_empty(F.when(is_coordinator, F.col("name")))
     rows = with_project_id(organizations).select(*PROJECT_KEY, "row_no", name.alias("names"))
-    return gather_lists(thin_out(rows, PROJECT_KEY, "row_no"), PROJECT_KEY, "row_no").select(
+    return PER_PROJECT.gather(PER_PROJECT.thin_out(rows)).select(
         *PROJECT_KEY,
         join_items(F.col("names")).alias("coordinator_names"),
         F.size("names").cast("bigint").alias("n_coordinators"),

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordfold.functions.coerce import canonical_id, typed
-from recordfold.functions.text import can_fill, clean_text, fill_gap
+from recordfold.functions.text import MAX_LENGTH, can_fill, clean_text, fill_gap
 from recordfold.operators.children import LEGAL_BASES, PROJECT_KEY, Child, roll_up_children
 from recordfold.operators.dedupe import keep_first
 from recordfold.operators.joins import fill_gaps, offered, with_offers
+from recordfold.operators.rollup import Cut
 from recordfold.operators.shape import (
     apply_to,
     has_content,
@@ -21,6 +22,8 @@ from recordfold.schema import FLAT_COLUMNS, LIST_COLUMNS, TEXT_COLUMNS
 
 # The leading programme first, then the order of the file.
 RELEASE_ORDER = ("priority", "row_no")
+# Cleaning cuts every list. The country codes are needed whole, as the names derive from them.
+_STORED_CUT = Cut(set(TEXT_COLUMNS) - {"org_countries"}, MAX_LENGTH)
 
 Cleaner = Callable[[Column], Column]
 
@@ -65,7 +68,7 @@ def consolidate(
     are joined and cleaned, and the join has one row per key on both sides.
     """
     chosen = with_all_columns(winners(with_ids(projects)), LIST_COLUMNS)
-    filled = fill_gaps(chosen, roll_up_children(children, countries), PROJECT_KEY)
+    filled = fill_gaps(chosen, roll_up_children(children, countries, _STORED_CUT), PROJECT_KEY)
     return as_flat_rows(filled, RELEASE_ORDER)
 
 

@@ -8,7 +8,7 @@ from recordfold.functions.text import clean_legacy_text, null_to_empty
 from recordfold.operators.children import finish_lists, with_project_id
 from recordfold.operators.consolidate import as_flat_rows, with_ids
 from recordfold.operators.dedupe import keep_last
-from recordfold.operators.rollup import gather_lists, thin_out
+from recordfold.operators.rollup import Rollup
 from recordfold.operators.shape import with_costly
 from recordfold.operators.tally import tally_items
 from recordfold.schema import FLAT_COLUMNS, LIST_COLUMNS, PROJECT_FIELDS
@@ -28,26 +28,24 @@ CHILD_LISTS = tuple(name for lists in CHILD_FILES.values() for name in lists)
 SUPPLIED_COLUMNS = tuple(c for c in FLAT_COLUMNS if c not in LIST_COLUMNS or c in CHILD_LISTS)
 UPLOAD_ORDER = ("priority", "bundle_no", "file_no", "record_no")
 
-_BUNDLE_KEY = ["bundle_no", "id"]
+_BUNDLE_KEY = ("bundle_no", "id")
+_PER_PROJECT = Rollup(_BUNDLE_KEY, "place")
 
 
-def _records_of(records: DataFrame, file_name: str) -> DataFrame:
-    return delimited.kept_records(records).where(F.col("file_name") == file_name)
+def project_records(records: DataFrame) -> DataFrame:
+    """The split records of project files that fit their header."""
+    return delimited.kept_records(records).where(F.col("file_name") == MAIN_FILE)
 
 
 def project_rows(records: DataFrame) -> DataFrame:
     """The split records of project files, appended by column name, with the fields as text."""
-    kept = _records_of(records, MAIN_FILE)
+    kept = project_records(records)
     fields = [delimited.field(name).alias(name) for name in PROJECT_FIELDS]
     return kept.select(*kept.drop("header", "fields").columns, *fields)
 
 
-def child_lists(records: DataFrame) -> DataFrame:
-    """One row of lists per bundle and id, from the split records of child files.
-
-    A list is null if the id has no record in a file with that column, and '' if it has records
-    there but no value.
-    """
+def _child_values(records: DataFrame) -> DataFrame:
+    """What each record of a child file adds to each list; null where its file lacks the column."""
 
     def value(file_name: str, column: str) -> Column:
         supplies = (F.col("file_name") == file_name) & delimited.has_column(column)
@@ -60,15 +58,25 @@ def child_lists(records: DataFrame) -> DataFrame:
     ]
     children = delimited.kept_records(records).where(F.col("file_name").isin(*CHILD_FILES))
     keyed = with_project_id(with_costly(children, "projectid", delimited.field(CHILD_KEY)))
-    rows = keyed.select(*_BUNDLE_KEY, F.struct("file_no", "record_no").alias("place"), *values)
-    return finish_lists(gather_lists(thin_out(rows, _BUNDLE_KEY, "place"), _BUNDLE_KEY, "place"))
+    return keyed.select(*_BUNDLE_KEY, F.struct("file_no", "record_no").alias("place"), *values)
+
+
+def child_lists(records: DataFrame) -> DataFrame:
+    """One row of lists per bundle and id, from the split records of any number of child files.
+
+    A list is null if the id has no record in a file with that column, and '' if it has records
+    there but no value.
+    """
+    return finish_lists(_PER_PROJECT.gather(_PER_PROJECT.thin_out(_child_values(records))))
 
 
-def consolidate_bundles(records: DataFrame) -> DataFrame:
+def consolidate_archives(records: DataFrame) -> DataFrame:
     """The supplied columns of the last row of each id, typed and cleaned the legacy way."""
     projects = with_ids(project_rows(records), clean_legacy_text).where(F.isnotnull("stored_id"))
     last_rows = keep_last(projects, ["stored_id"], UPLOAD_ORDER)
-    joined = last_rows.join(child_lists(records), _BUNDLE_KEY, "left")
+    # A bundle is one archive here, which bounds the child records of an id without thinning them.
+    lists = finish_lists(_PER_PROJECT.gather(_child_values(records)))
+    joined = last_rows.join(lists, list(_BUNDLE_KEY), "left")
     return as_flat_rows(joined, clean=clean_legacy_text).select(*SUPPLIED_COLUMNS)
 
 

@@ -6,18 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _keep_top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    # Spark applies a filter on row_number before the shuffle too, so a key that holds a large
-    # share of the rows sends only one of them from each input partition.
+def _keep_top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    # Spark applies a small limit on row_number before the shuffle too, so a key that holds a large
+    # share of the rows sends only its leaders from each input partition.
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that comes first by `order`. Null keys form one group."""
-    return _keep_top(rows, keys, [F.asc(name) for name in order])
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int = 1) -> DataFrame:
+    """Per key, the whole row, or `n` rows, that come first by `order`. Null is a key too."""
+    return _keep_top(rows, keys, [F.asc(name) for name in order], n)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that comes last by `order`. Null keys form one group."""
-    return _keep_top(rows, keys, [F.desc(name) for name in order])
+    """Per key, the whole row that comes last by `order`. Null is a key too."""
+    return _keep_top(rows, keys, [F.desc(name) for name in order], 1)

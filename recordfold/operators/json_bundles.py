@@ -16,9 +16,10 @@ from recordfold.operators.consolidate import as_flat_rows, winners, with_ids
 from recordfold.operators.dedupe import keep_first
 from recordfold.operators.deliveries import with_embedded_lists, with_raw_fields
 from recordfold.operators.joins import fill_gaps, lookup
-from recordfold.operators.rollup import gather_lists
+from recordfold.operators.rollup import Rollup
 from recordfold.operators.shape import with_typed_values
 from recordfold.schema import LIST_COLUMNS, PROJECT_FIELDS
+from recordfold.scratch import materialize
 from recordfold.sources.json_files import count_records, explode_records, parse_files, read_records
 
 MAIN = "main"
@@ -44,7 +45,7 @@ _BUNDLE_KEY = ("bundle_no", "id")
 def with_role(files: DataFrame) -> DataFrame:
     """Add `member_role`, which goes by the exact file name. Unknown names are 'generic'."""
     role = constant(ROLES, "map<string, string>")[F.col("file_name")]
-    return files.withColumn("member_role", F.coalesce(role, F.lit(GENERIC)))
+    return files.withColumn("member_role", F.coalesce(role, F.when(F.isnotnull("file_name"), GENERIC)))
 
 
 def _plays(*roles: str) -> Column:
@@ -78,6 +79,11 @@ def with_outcome(members: DataFrame) -> DataFrame:
     return lookup(members, bundles, ["bundle_no"]).withColumn("outcome", outcome).drop("has_main")
 
 
+def dispatch(files: DataFrame) -> DataFrame:
+    """The files, without their text, with `member_role`, `n_records` and `outcome`."""
+    return with_outcome(materialize(parse_members(files).drop("file_text", "elements"), "members"))
+
+
 def _child_values(record: Column) -> Column:
     """A struct of the project that a child record names, and what it adds to each column."""
 
@@ -129,7 +135,7 @@ def main_records(extracted: DataFrame) -> DataFrame:
 def _child_offers(extracted: DataFrame, countries: DataFrame) -> DataFrame:
     """Per file and id, the rolled-up child records. One file bounds how many these can be."""
     rows = with_project_id(extracted.select("bundle_no", "file_no", "record_no", "child.*"))
-    return finish_lists(gather_lists(rows, _FILE_KEY, "record_no", FIRST_ROW_COLUMNS), countries)
+    return finish_lists(Rollup(_FILE_KEY, "record_no", FIRST_ROW_COLUMNS).gather(rows), countries)
 
 
 def _generic_offers(records: DataFrame) -> DataFrame:

@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordfold.functions.coerce import finite
 from recordfold.functions.expressions import constant
 from recordfold.operators.numbering import batch_of, with_position
 from recordfold.operators.shape import flat_columns_of, with_finite_amounts
-from recordfold.schema import TEXT_COLUMNS
+from recordfold.schema import AMOUNT_FIELDS, TEXT_COLUMNS
 
 BATCH_SIZE = 50
 MAX_REQUEST_BYTES = 5 << 20
+MAX_VALUE_BYTES = 1 << 20
 
 SKIP_BATCH = "skip_batch"
 RETRY_ROWS = "retry_rows"
@@ -35,6 +37,27 @@ def with_payload(staged: DataFrame) -> DataFrame:
     return with_finite_amounts(staged).withColumn("payload", payload)
 
 
+def find_faults(staged: DataFrame) -> DataFrame:
+    """One row per value that cannot be uploaded as it is, with its `column_name` and `fault`.
+
+    A fault is 'missing' for an id, 'nul_character' or 'oversize' for a text, and 'not_finite' for
+    an amount.
+    """
+
+    def fault(name: str) -> Column:
+        value = F.col(name)
+        if name in AMOUNT_FIELDS:
+            return F.when(F.isnotnull(value) & F.isnull(finite(value)), "not_finite")
+        found = F.when(value.contains("\0"), "nul_character").when(
+            F.octet_length(value) > MAX_VALUE_BYTES, "oversize"
+        )
+        return found.when(F.isnull(value), "missing") if name == "id" else found
+
+    place = ["load_no", "row_no"]
+    faults = staged.select(*place, *(fault(c).alias(c) for c in (*TEXT_COLUMNS, *AMOUNT_FIELDS)))
+    return faults.unpivot(place, None, "column_name", "fault").where(F.isnotnull("fault"))
+
+
 def measure_batches(
     staged: DataFrame, batch_size: int = BATCH_SIZE, max_bytes: int = MAX_REQUEST_BYTES
 ) -> DataFrame:

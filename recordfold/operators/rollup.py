@@ -1,16 +1,14 @@
-"""Rolling child rows up into one row of ordered lists per key.
+"""Rolling child rows up into one row of ordered lists per key."""
 
-All functions take rows with key columns, an `order` column and any number of text columns.
-`gather_lists` brings each key's rows together in one task. Unless something bounds their number,
-thin them out first: that changes no list, and leaves a key only the values that its lists hold.
-"""
-
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordfold.functions.lists import tidy_items
+from recordfold.functions.lists import SEPARATOR, tidy_items
+from recordfold.functions.text import trim
+from recordfold.operators.dedupe import keep_first
 from recordfold.operators.shape import with_elements
 
 # A key with about this many rows or more is crowded: its rows must not meet in one task.
@@ -19,83 +17,120 @@ CROWDED_ROWS = 10_000
 SAMPLING_STEP = 100
 # Bounds what the plan holds. With more crowded keys than this, all keys are treated as crowded.
 MAX_CROWDED_KEYS = 100_000
+# The number of parts in which the leading values of one very long list are sought.
+LIST_PARTS = 1024
 
 
-def _value_columns(rows: DataFrame, keys: Sequence[str], order: str) -> list[str]:
-    return [name for name in rows.columns if name not in (*keys, order)]
+@dataclass(frozen=True)
+class Cut:
+    """List columns of which only the first `length` code points will be kept, once joined."""
 
+    columns: Collection[str]
+    length: int
 
-def to_entries(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The rows in long form: one (`slot`, `value`) per cell, the slot being the column's index."""
-    cells = F.array(*_value_columns(rows, keys, order))
-    return rows.select(*keys, order, F.posexplode(cells).alias("slot", "value"))
 
+@dataclass(frozen=True)
+class Rollup:
+    """A roll-up of rows that have the `keys`, an `order` column and any number of text columns.
 
-def thin_out(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Keep only the first occurrence of each key's values, each in a row of its own.
+    Each text column gives an array of its trimmed, non-blank values, each once, in order of their
+    lowest `order`. The array is empty if the key has only blank texts there, and null if it has
+    only nulls. A column in `first_only` gives its first non-null text, untrimmed, instead.
 
-    The aggregation goes by value as well as by key, which spreads a single key over all tasks.
-    """
-    # Nulls stay in the first slot, so that a key without any value keeps a row.
-    firsts = (
-        to_entries(rows, keys, order)
-        .where(F.isnotnull("value") | (F.col("slot") == 0))
-        .groupBy(*keys, "slot", "value")
-        .agg(F.min(order).alias(order))
-    )
-    cells = [
-        F.when(F.col("slot") == slot, F.col("value")).alias(name)
-        for slot, name in enumerate(_value_columns(rows, keys, order))
-    ]
-    return firsts.select(*keys, order, *cells)
-
-
-def thin_out_crowded(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Thin out only the crowded keys, found in a pass over a sample of the key columns.
-
-    For all other keys the extra shuffle would cost more than it saves.
+    `gather` brings each key's rows together in one task. Unless something bounds their number,
+    thin them out first: that changes no result, and leaves a key only the values that it lists.
     """
-    hashed = rows.withColumn("_key", F.xxhash64(*keys))
-    crowded = (
-        hashed.where(F.xxhash64(order) % SAMPLING_STEP == 0)
-        .groupBy("_key")
-        .count()
-        .where(F.col("count") * SAMPLING_STEP >= CROWDED_ROWS)
-        .take(MAX_CROWDED_KEYS + 1)
-    )
-    if not crowded:
-        return rows
-    if len(crowded) > MAX_CROWDED_KEYS:
-        return thin_out(rows, keys, order)
-    is_crowded = F.expr(f"_key IN ({', '.join(str(key) for key, _ in crowded)})")
-    thinned = thin_out(hashed.where(is_crowded).drop("_key"), keys, order)
-    return hashed.where(~is_crowded).drop("_key").unionByName(thinned)
-
-
-def gather_lists(
-    rows: DataFrame, keys: Sequence[str], order: str, first_only: Collection[str] = ()
-) -> DataFrame:
-    """One row per key, with an array in place of each text column.
-
-    An array holds the trimmed, non-blank values, each once, in order of their lowest `order`. It
-    is empty if the key has only blank texts there, and null if it has only nulls. A column in
-    `first_only` gives its first non-null text, untrimmed, instead of an array.
-    """
-    columns = _value_columns(rows, keys, order)
-    lists = [name for name in columns if name not in first_only]
-    # Collecting saves nothing before the shuffle. After it, Spark sorts by the grouping columns,
-    # which is fastest if the most selective of them comes first.
-    gathered = (
-        rows.repartition(*keys)
-        .groupBy(*reversed(keys))
-        .agg(F.sort_array(F.collect_list(F.struct(order, *columns))).alias("_rows"))
-    )
-
-    def listed(values: Column) -> Column:
-        return F.when(F.exists(values, F.isnotnull), tidy_items(F.array_distinct(values)))
-
-    firsts = {c: F.get(F.array_compact(f"_rows.{c}"), 0) for c in columns if c in first_only}
-    if lists:
-        arrays = F.transform(F.array(*(f"_rows.{name}" for name in lists)), listed)
-        gathered = with_elements(gathered, arrays, lists)
-    return gathered.withColumns(firsts).select(*keys, *columns)
+
+    keys: tuple[str, ...]
+    order: str
+    first_only: Collection[str] = ()
+
+    def to_entries(self, rows: DataFrame) -> DataFrame:
+        """The rows in long form: per cell, the `slot` of its column and its `value` as listed."""
+        is_raw = self._in_slot_of(rows, self.first_only)
+        cells = F.posexplode(F.array(*self._text_columns(rows))).alias("slot", "value")
+        value = F.when(is_raw, F.col("value")).otherwise(trim(F.col("value")))
+        return rows.select(*self.keys, self.order, cells).withColumn("value", value)
+
+    def thin_out(self, rows: DataFrame, cut: Cut | None = None) -> DataFrame:
+        """Keep only the first occurrence of each key's values, each in a row of its own.
+
+        The aggregation goes by value as well as by key, so it spreads one key over all tasks.
+
+        A caller that will `cut` the joined lists can say so. Values that would lie beyond the cut
+        on their separators alone are then not gathered. The cut text is the same, and no such
+        list outgrows a task however many values its key has.
+        """
+        # Nulls stay in the first slot, so that a key without any value keeps a row.
+        firsts = (
+            self.to_entries(rows)
+            .where(F.isnotnull("value") | (F.col("slot") == 0))
+            .groupBy(*self.keys, "slot", "value")
+            .agg(F.min(self.order).alias(self.order))
+        )
+        if cut:
+            firsts = self._before_cut(firsts, self._in_slot_of(rows, cut.columns), cut.length)
+        cells = [
+            F.when(F.col("slot") == slot, F.col("value")).alias(name)
+            for slot, name in enumerate(self._text_columns(rows))
+        ]
+        return firsts.select(*self.keys, self.order, *cells)
+
+    def thin_out_crowded(self, rows: DataFrame, cut: Cut | None = None) -> DataFrame:
+        """Thin out only the crowded keys, which a pass over the key columns finds.
+
+        For all other keys the extra shuffle would cost more than it saves.
+        """
+        hashed = rows.withColumn("_key", F.xxhash64(*self.keys))
+        crowded = (
+            hashed.where(F.xxhash64(self.order) % SAMPLING_STEP == 0)
+            .groupBy("_key")
+            .count()
+            .where(F.col("count") * SAMPLING_STEP >= CROWDED_ROWS)
+            .take(MAX_CROWDED_KEYS + 1)
+        )
+        if not crowded:
+            return rows
+        if len(crowded) > MAX_CROWDED_KEYS:
+            return self.thin_out(rows, cut)
+        is_crowded = F.expr(f"_key IN ({', '.join(str(key) for key, _ in crowded)})")
+        thinned = self.thin_out(hashed.where(is_crowded).drop("_key"), cut)
+        return hashed.where(~is_crowded).drop("_key").unionByName(thinned)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """One row per key, with the result of each text column."""
+        columns = self._text_columns(rows)
+        # Collecting saves nothing before the shuffle. After it, Spark sorts by the grouping
+        # columns, which is fastest if the most selective of them comes first.
+        gathered = (
+            rows.repartition(*self.keys)
+            .groupBy(*reversed(self.keys))
+            .agg(F.sort_array(F.collect_list(F.struct(self.order, *columns))).alias("_rows"))
+        )
+
+        def listed(values: Column) -> Column:
+            return F.when(F.exists(values, F.isnotnull), tidy_items(F.array_distinct(values)))
+
+        if lists := [name for name in columns if name not in self.first_only]:
+            arrays = F.transform(F.array(*(f"_rows.{name}" for name in lists)), listed)
+            gathered = with_elements(gathered, arrays, lists)
+        firsts = {c: F.get(F.array_compact(f"_rows.{c}"), 0) for c in columns if c not in lists}
+        return gathered.withColumns(firsts).select(*self.keys, *columns)
+
+    def _text_columns(self, rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name not in (*self.keys, self.order)]
+
+    def _in_slot_of(self, rows: DataFrame, columns: Collection[str]) -> Column:
+        slots = [slot for slot, name in enumerate(self._text_columns(rows)) if name in columns]
+        return F.col("slot").isin(slots)
+
+    def _before_cut(self, entries: DataFrame, is_cut: Column, length: int) -> DataFrame:
+        """The leading entries of each list that is cut, sought in parts and then among those."""
+        # Enough values for their separators to pass the cut, plus '' and null, which aren't listed.
+        n_values = (length // len(SEPARATOR) + 2) + 2
+        lot = F.xxhash64("value")
+        for n_parts in (LIST_PARTS, 1):
+            # In the other lists each value is a part of its own, and so it stays.
+            parts = entries.withColumn("_part", F.when(is_cut, lot % n_parts).otherwise(lot))
+            entries = keep_first(parts, [*self.keys, "slot", "_part"], [self.order], n_values)
+        return entries

@@ -13,7 +13,7 @@ from recordfold.operators.tally import tally_items
 from recordfold.scratch import materialize
 
 EXAMPLE_LENGTH = 50
-# Spark plans wider tables badly. Rarer fields beyond this number share one map column.
+# Spark plans wider tables badly. Rarer fields beyond this number share one column.
 MAX_WIDE_COLUMNS = 500
 OVERFLOW_COLUMN = "other_fields"
 
@@ -97,7 +97,7 @@ def widen(records: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
 
     A field that only ever holds integers becomes bigint, one that only holds numbers double, and
     any other text. Fields beyond the `max_columns` most frequent, and those named like a column
-    that is there already, go to the map `other_fields`, so that nothing is dropped.
+    that is there already, go to `other_fields` as JSON, so that nothing is dropped.
     """
     carried = records.drop("record").columns
     flattened = materialize(
@@ -119,8 +119,9 @@ def widen(records: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
     )
     types = dict(sorted((row.field, row.data_type) for row in fields))
     texts = F.map_from_arrays("_leaves.field", F.transform("_leaves", _leaf_text))
+    others = F.map_filter("_texts", lambda field, _: ~field.isin(list(types)))
     return flattened.select(*carried, texts.alias("_texts")).select(
         *carried,
         *(F.col("_texts")[field].cast(ddl).alias(field) for field, ddl in types.items()),
-        F.map_filter("_texts", lambda field, _: ~field.isin(list(types))).alias(OVERFLOW_COLUMN),
+        F.to_json(others).alias(OVERFLOW_COLUMN),
     )

@@ -42,14 +42,6 @@ def read_json_records(files: DataFrame, work_dir: str) -> DataFrame:
     )
 
 
-def dispatch_json_files(files: DataFrame) -> DataFrame:
-    """Each JSON file's role in its bundle, its number of records, and whether a load uses it."""
-    described = ["file_no", "bundle_no", "file_name", "member_role", "n_records"]
-    parsed = json_bundles.parse_members(json_files.json_files(files))
-    members = materialize(parsed.select(*described, "envelope", "has_key"), "members")
-    return json_bundles.with_outcome(members).select(*described, "outcome")
-
-
 def append_csv_projects(files: DataFrame, work_dir: str) -> DataFrame:
     """The records of all project.csv files by column name, after quarantining overlong ones."""
     records = delimited.split_records(files.where(F.col("file_name") == csv_bundles.MAIN_FILE))

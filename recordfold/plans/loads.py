@@ -8,7 +8,7 @@ and the summary's `passed` is false.
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Any
 
@@ -79,13 +79,7 @@ def _first_rows(staged: Staged, order: Sequence[str], limit: int) -> Staged:
 
 
 def _upload(
-    staged: Staged,
-    workspace: Workspace,
-    target: Table,
-    load_time: datetime,
-    *,
-    is_trial: bool = False,
-    check_quality: bool = False,
+    staged: Staged, workspace: Workspace, target: Table, load_time: datetime, is_trial: bool = False
 ) -> LoadSummary:
     changed = {}
     if staged.n_rows:
@@ -97,8 +91,7 @@ def _upload(
         )
     else:
         log.error("nothing to upload; %s is left as it was", target.path)
-    summary = LoadSummary(staged.n_rows, staged.n_failed, **changed)
-    return conclude(summary, target, workspace, check_quality)
+    return LoadSummary(staged.n_rows, staged.n_failed, **changed)
 
 
 def load_json_archives(
@@ -136,7 +129,8 @@ def load_json_archives(
         staged, _ = run_together(spark, lambda: stage(records), lambda: report_skipped(records))
     if test_mode:
         staged = _first_rows(staged, json_bundles.BUNDLE_ORDER, test_rows)
-    return _upload(staged, workspace, target, load_time, is_trial=test_mode)
+    summary = _upload(staged, workspace, target, load_time, is_trial=test_mode)
+    return conclude(summary, target, workspace)
 
 
 def load_csv_archives(
@@ -163,15 +157,22 @@ def load_csv_archives(
 
     def stage(records: DataFrame) -> Staged:
         no_id = without_id(csv_bundles.project_rows(records), clean_legacy_text)
-        return _stage(workspace, csv_bundles.consolidate_bundles(records), no_id)
+        return _stage(workspace, csv_bundles.consolidate_archives(records), no_id)
 
     def report_skipped(records: DataFrame) -> None:
         workspace.set_aside("members", describe_members(csv_bundles.skipped_files(records)))
         workspace.set_aside("records", delimited.overlong_records(records).drop("unpacked"))
 
     with scratch_table(delimited.split_records(files), "csv-records") as records:
-        staged, _ = run_together(spark, lambda: stage(records), lambda: report_skipped(records))
-    return _upload(staged, workspace, target, load_time)
+        staged, _, n_offered = run_together(
+            spark,
+            lambda: stage(records),
+            lambda: report_skipped(records),
+            lambda: csv_bundles.project_records(records).count(),
+        )
+    # Each row with an id counts as loaded, as it would be if the rows were upserted one by one.
+    summary = _upload(staged, workspace, target, load_time)
+    return conclude(replace(summary, n_loaded=n_offered - summary.n_failed), target, workspace)
 
 
 def consolidate_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,12 +221,6 @@ def load_release(
         staged = _first_rows(staged, RELEASE_ORDER, test_rows)
     columns = ["upload_no", *FLAT_COLUMNS] if test_mode else FLAT_COLUMNS
     uploaded = with_action(staged.rows.select(*columns), target.read())
-    summary = _upload(
-        staged,
-        Workspace(spark, staging_dir),
-        target,
-        load_time,
-        is_trial=test_mode,
-        check_quality=not test_mode,
-    )
-    return summary, uploaded
+    workspace = Workspace(spark, staging_dir)
+    summary = _upload(staged, workspace, target, load_time, is_trial=test_mode)
+    return conclude(summary, target, workspace, check_quality=not test_mode), uploaded

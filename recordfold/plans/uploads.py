@@ -194,12 +194,11 @@ def upload_runs(
         .groupBy("load_no")
         .agg(F.count("*").alias("n_rows"), F.count_if(F.isnull("id")).alias("n_rejected"))
     )
-    pending, n_stored, _ = run_together(
-        spark,
-        sizes.collect,
-        lambda: target.read().count(),
-        lambda: workspace.set_aside("no_id", _rows_without_id(staged)),
-    )
+    pending, n_stored = run_together(spark, sizes.collect, lambda: target.read().count())
+    covered = {"staged_location": staged_location, "loads": sorted(done + [r.load_no for r in pending])}
+    earlier = workspace.quarantine("no_id").latest()
+    if earlier is None or earlier.facts != covered:
+        workspace.set_aside("no_id", _rows_without_id(staged), covered)
     for load in sorted(pending)[:max_loads]:
         incoming = merge.last_versions(staged.where(F.col("load_no") == load.load_no))
         facts = {"staged_location": staged_location, "n_stored_before": n_stored, **load.asDict()}

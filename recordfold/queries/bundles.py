@@ -7,6 +7,7 @@ from recordfold.operators import csv_bundles, json_bundles, structure
 from recordfold.plans import intake
 from recordfold.scratch import new_folder
 from recordfold.sources import delimited
+from recordfold.sources.archives import describe_members, unpack_as_files
 from recordfold.sources.json_files import json_files, read_records
 from recordfold.sources.tables import read_input, read_spread
 
@@ -35,7 +36,14 @@ def json_member_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role of each JSON file in its bundle, and whether the load can use it."""
-    return intake.dispatch_json_files(_member_files(spark, data_dir))
+    files = json_bundles.dispatch(json_files(_member_files(spark, data_dir)))
+    return files.select("file_no", "bundle_no", "file_name", "member_role", "n_records", "outcome")
+
+
+def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the main load would make of each JSON archive's members, without loading anything."""
+    files = unpack_as_files(read_spread(spark, data_dir, "archives"), "json")
+    return describe_members(json_bundles.dispatch(files), "member_role", "n_records")
 
 
 def generic_member_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Full loads and uploads into a copy of the stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordfold.operators import merge, payloads
 from recordfold.plans import exports, loads, uploads
@@ -95,6 +96,11 @@ def payload_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.measure_batches(read_input(spark, data_dir, "staged_projects"))
 
 
+def staged_row_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged values that would make a request fail, by row and column, to debug an upload."""
+    return payloads.find_faults(read_input(spark, data_dir, "staged_projects"))
+
+
 def json_payload_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged row as a strictly valid JSON record, also written to one folder per run."""
     rows = exports.export_payloads(spark, staged_location(data_dir), new_folder(spark, "payloads"))
@@ -109,4 +115,5 @@ def remote_store_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     rule = payloads.UploadRule(payloads.BATCH_SIZE, payloads.RETRY_ROWS)
     work_dir = new_folder(spark, "remote-upload")
     _, receipts = exports.upload_remote(spark, staged_location(data_dir), work_dir, dry_run, rule)
-    return receipts
+    failed = F.col("failed_ids")
+    return receipts.withColumns({"n_failed": F.size(failed), "failed_ids": F.to_json(failed)})

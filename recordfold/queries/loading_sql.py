@@ -2,7 +2,7 @@
 
 from recordfold.queries import sql_terms as sql
 from recordfold.queries.consolidation_sql import FLAT_PROJECT, RANKED_FLAT_ROWS
-from recordfold.schema import FLAT_COLUMNS
+from recordfold.schema import AMOUNT_FIELDS, FLAT_COLUMNS, TEXT_COLUMNS
 
 _LAST_STAGED = f"""
 SELECT * REPLACE ({sql.FINITE_AMOUNTS})
@@ -105,3 +105,20 @@ SELECT load_no, batch_size, policy, count(*) AS n_batches,
 FROM batches
 GROUP BY load_no, batch_size, policy
 """
+
+
+def _faults(column: str) -> str:
+    if column in AMOUNT_FIELDS:
+        fault = f"CASE WHEN NOT isfinite({column}) THEN 'not_finite' END"
+    else:
+        fault = f"""CASE WHEN contains({column}, chr(0)) THEN 'nul_character'
+            WHEN strlen({column}) > 1048576 THEN 'oversize'
+            WHEN '{column}' = 'id' AND id IS NULL THEN 'missing' END"""
+    return f"""
+SELECT load_no, row_no, '{column}' AS column_name, {fault} AS fault
+FROM staged_projects
+WHERE fault IS NOT NULL
+"""
+
+
+STAGED_ROW_FAULTS = sql.stacked((*TEXT_COLUMNS, *AMOUNT_FIELDS), _faults)

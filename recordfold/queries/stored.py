@@ -3,7 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from recordfold.functions.lists import split_items
 from recordfold.operators import stored_lists
 from recordfold.plans import enrichment, exports, maintenance
 from recordfold.queries.sandbox import LOAD_TIME, sandbox, stored_location
@@ -62,6 +64,16 @@ def paged_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("id", "page_no", "line_no", "acronym", "programmesource")
 
 
+def trial_row_listing(
+    spark: SparkSession, data_dir: str, id_pattern: str = maintenance.TRIAL_ID_PATTERN
+) -> DataFrame:
+    """The stored trial rows with the sizes of their lists, to verify a trial before deleting it."""
+    rows = stored_lists.Search(id_like=id_pattern).run(_stored(spark, data_dir))
+    lists = ("org_names", "roles", "organization_urls", "cities")
+    sizes = [F.array_size(split_items(F.col(name))).alias(f"n_{name}") for name in lists]
+    return rows.select("id", "acronym", "title", *sizes, "created_at")
+
+
 def delete_test_rows(
     spark: SparkSession, data_dir: str, id_pattern: str = maintenance.TRIAL_ID_PATTERN
 ) -> DataFrame:

@@ -12,6 +12,10 @@ FROM (SELECT id, {sql.items(column)} AS items FROM stored_projects)
 """
 
 
+def _size(column: str) -> str:
+    return f"CAST(len({sql.items(column)}) AS INTEGER) AS n_{column}"
+
+
 _PROJECT_COUNTRIES = f"""(
     SELECT id, coalesce(c.country_name, upper(item)) AS country_name, min(item_no) AS first_item
     FROM ({_items("org_countries")}) LEFT JOIN countries c ON c.code = upper(item)
@@ -58,6 +62,13 @@ SELECT id, place // 1000 + 1 AS page_no, CAST(place % 1000 + 1 AS INTEGER) AS li
 FROM (SELECT *, row_number() OVER (ORDER BY id) - 1 AS place FROM stored_projects)
 """
 
+TRIAL_ROW_LISTING = f"""
+SELECT id, acronym, title,
+    {sql.each(("org_names", "roles", "organization_urls", "cities"), _size)}, created_at
+FROM stored_projects
+WHERE starts_with(id, 'TEST')
+"""
+
 DELETE_TEST_ROWS = "SELECT * FROM stored_projects WHERE NOT starts_with(id, 'TEST')"
 DELETE_ABSENT_PROJECTS = f"SELECT * FROM stored_projects SEMI JOIN {sql.KEYED_PROJECTS} USING (id)"
 

@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -26,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder, inside the shared one, that no other run uses."""
-    return f"{_shared_folder(spark)}/recordfold-{label}-{uuid.uuid4().hex}"
+    return filesystem.unique_path(_shared_folder(spark), f"recordfold-{label}")
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
@@ -46,11 +45,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def scratch_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `materialize`, for the length of a block. The folder made for it is then removed."""
-    folder = new_folder(rows.sparkSession, label)
-    try:
-        yield _write_and_read(rows, folder)
-    finally:
-        filesystem.remove_tree(rows.sparkSession, folder)
+    spark = rows.sparkSession
+    with filesystem.temporary_folder(spark, _shared_folder(spark), f"recordfold-{label}") as folder:
+        yield _write_and_read(rows, f"{folder}/rows")
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:

@@ -129,7 +129,7 @@ def unpack_as_files(archives: DataFrame, file_format: str) -> DataFrame:
     )
 
 
-def describe_members(files: DataFrame) -> DataFrame:
+def describe_members(files: DataFrame, *details: str) -> DataFrame:
     """Rows of `unpack_as_files` with their `outcome`, or with why they could not be unpacked."""
     outcome = F.when(F.col("unpacked") != OK, F.col("unpacked")).otherwise(F.col("outcome"))
     return files.select(
@@ -137,5 +137,6 @@ def describe_members(files: DataFrame) -> DataFrame:
         F.col("file_no").alias("member_no"),
         "programme",
         F.col("file_name").alias("member_name"),
+        *details,
         outcome.alias("outcome"),
     )

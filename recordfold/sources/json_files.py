@@ -6,25 +6,67 @@ The input has one row per file, with `file_name` and `file_text`; other columns
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordfold.functions.expressions import as_columns
-from recordfold.functions.json_values import RECORD, PathReader, allow_repeated_keys, read_document
+from recordfold.functions.expressions import as_columns, using
+from recordfold.functions.json_values import (
+    RECORD,
+    PathReader,
+    allow_repeated_keys,
+    as_type,
+    read_document,
+)
 
 # The keys under which an object may wrap the array of records, in order of preference.
 ENVELOPE_KEYS = ("projects", "project")
+# A variant holds at most 128 MiB. Files from this size on are parsed element by element instead.
+LARGE_FILE_BYTES = 16 << 20
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _content(envelope: str, elements: Column) -> Column:
+    return F.struct(F.lit(envelope).alias("envelope"), elements.alias("elements"))
 
-def _open_envelope(read: PathReader) -> Column:
-    def content(envelope: str, elements: Column) -> Column:
-        return F.struct(F.lit(envelope).alias("envelope"), elements.alias("elements"))
 
+def _open_envelope(read: PathReader) -> Column:
     records = f"array<{RECORD}>"
-    opened = F.when(F.isnotnull(read("", "array<struct<>>")), content("array", read("", records)))
+    opened = F.when(F.isnotnull(read("", "array<struct<>>")), _content("array", read("", records)))
     for key in ENVELOPE_KEYS:
         has_key = F.map_contains_key(read("", "map<string, struct<>>"), key)
-        opened = opened.when(has_key, content(key, read(f".{key}", records)))
+        opened = opened.when(has_key, _content(key, read(f".{key}", records)))
     return opened.when(
-        F.isnotnull(read("", "struct<>")), content("object", F.array(read("", RECORD)))
-    ).otherwise(content("scalar", F.lit(None)))
+        F.isnotnull(read("", "struct<>")), _content("object", F.array(read("", RECORD)))
+    ).otherwise(_content("scalar", F.lit(None)))
+
+
+def _open_large(text: Column, key: str | None) -> Column:
+    """The content of a file whose array is under `key`, or at the top; null if that fails.
+
+    As in `read_document`, the text is followed by a mark that shows it to be one whole value.
+    """
+    mark = F.xxhash64(text)
+    opening, closing = (f'{{"{key}":[', "]}") if key else ("[", "]")
+    shape = f"struct<{key}: array<variant>>" if key else "array<variant>"
+    framed = F.concat(
+        F.lit('{"pair":['), text, F.lit(f",{opening}"), mark.cast("string"), F.lit(f"{closing}]}}")
+    )
+
+    def checked(parsed: Column) -> Column:
+        arrays = parsed["pair"][key] if key else parsed["pair"]
+        has_mark = as_type(F.get(F.get(arrays, 1), 0), "bigint") == mark
+        records = F.transform(F.get(arrays, 0), lambda element: as_type(element, RECORD))
+        return F.when(F.isnull(parsed["error"]) & has_mark, _content(key or "array", records))
+
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"}
+    return using(F.from_json(framed, f"pair array<{shape}>, error string", options), checked)
+
+
+def _open_file(text: Column) -> Column:
+    """A struct of the file's `envelope` and `elements`; null if it isn't valid JSON."""
+    top_keys = F.json_object_keys(text)
+    large = F.when(F.octet_length(text) < LARGE_FILE_BYTES, None)
+    for key in ENVELOPE_KEYS:
+        large = large.when(F.array_contains(top_keys, key), _open_large(text, key))
+    return F.coalesce(large.otherwise(_open_large(text, None)), read_document(text, _open_envelope))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -34,7 +76,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     null if the text is not exactly one valid JSON value; nothing is salvaged from such a file.
     """
     allow_repeated_keys(files.sparkSession)
-    return files.select("*", as_columns(read_document(F.col("file_text"), _open_envelope)))
+    return files.select("*", as_columns(_open_file(F.col("file_text"))))
 
 
 def json_files(files: DataFrame) -> DataFrame:
@@ -65,4 +107,6 @@ def read_records(files: DataFrame) -> DataFrame:
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The files, unchanged, whose text is missing or is not valid JSON."""
     allow_repeated_keys(files.sparkSession)
-    return files.where(F.isnull(read_document(F.col("file_text"), lambda _: F.lit(True))))
+    text = F.col("file_text")
+    # The first test settles all but the invalid and the very large files, and converts nothing.
+    return files.where(F.isnull(read_document(text, lambda _: F.lit(1))) & F.isnull(_open_file(text)))

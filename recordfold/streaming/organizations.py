@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordfold.functions.lists import join_items
-from recordfold.functions.text import trim
-from recordfold.operators.children import ORGANIZATIONS, PROJECT_KEY, child_values
-from recordfold.operators.rollup import to_entries
+from recordfold.operators.children import ORGANIZATIONS, PER_PROJECT, PROJECT_KEY, child_values
 from recordfold.sinks.workspace import Workspace
 from recordfold.streaming.microbatch import put_once, start
 
@@ -18,7 +16,7 @@ LISTS = ("org_names", "roles", "org_countries")
 
 def _fold(entries: DataFrame) -> DataFrame:
     """One row per project from entries (slot, value, first `row_no`, `n_rows`) with repeats."""
-    distinct = entries.groupBy(*PROJECT_KEY, "slot", trim(F.col("value")).alias("value")).agg(
+    distinct = entries.groupBy(*PROJECT_KEY, "slot", "value").agg(
         F.min("row_no").alias("row_no"), F.sum("n_rows").alias("n_rows")
     )
     entry = F.struct("row_no", "slot", "value", "n_rows")
@@ -52,7 +50,7 @@ def start_organization_lists(
     table = workspace.table(LISTS_TABLE, key=PROJECT_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        entries = to_entries(batch, PROJECT_KEY, "row_no").withColumn("n_rows", F.lit(1))
+        entries = PER_PROJECT.to_entries(batch).withColumn("n_rows", F.lit(1))
         if table.exists():
             named = batch.select(*PROJECT_KEY).distinct()
             earlier = table.read().join(named, list(PROJECT_KEY), "left_semi")

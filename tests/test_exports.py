@@ -100,7 +100,7 @@ def test_dry_run_refuses_exactly_the_rows_with_nul(spark, data_dir):
     with_nul = [i for i, row in last.items() if any("\0" in (row[c] or "") for c in TEXT_COLUMNS)]
     receipts = loading.remote_store_upload(spark, data_dir).collect()
     assert sum(receipt.n_rows for receipt in receipts) == len(last)
-    assert sorted(i for receipt in receipts for i in receipt.failed_ids) == sorted(with_nul)
+    assert sorted(i for row in receipts for i in json.loads(row.failed_ids)) == sorted(with_nul)
 
 
 @pytest.mark.parametrize(

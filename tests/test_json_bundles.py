@@ -4,6 +4,8 @@ import json
 from collections import Counter
 from operator import itemgetter
 
+import pytest
+
 from recordfold.queries import bundles, loading
 from recordfold.schema import SOURCE_SPELLING
 from tests.support import model
@@ -36,9 +38,20 @@ CHILD_LISTS = {
 }
 
 
+@pytest.fixture(params=["small_files", "large_files"])
+def either_parser(request, monkeypatch):
+    if request.param == "large_files":
+        monkeypatch.setattr("recordfold.sources.json_files.LARGE_FILE_BYTES", 0)
+
+
 def parsed(name, text):
     envelope, records = model.json_records(text)
-    return {"role": ROLES.get(name, "generic"), "envelope": envelope, "records": records}
+    return {
+        "role": ROLES.get(name, "generic"),
+        "is_json": model.parse(text) is not model.INVALID,
+        "envelope": envelope,
+        "records": records,
+    }
 
 
 def json_files(data_dir):
@@ -105,7 +118,7 @@ def test_unpacking_lists_members_and_damaged_archives(spark, data_dir):
     assert_same_rows(rows_of(bundles.archive_unpack(spark, data_dir)), expected)
 
 
-def test_records_come_out_of_any_envelope_with_equal_value(spark, data_dir):
+def test_records_come_out_of_any_envelope_with_equal_value(spark, data_dir, either_parser):
     expected = [
         {
             **{name: file[name] for name in ("file_no", "bundle_no", "file_name", "envelope")},
@@ -120,30 +133,47 @@ def test_records_come_out_of_any_envelope_with_equal_value(spark, data_dir):
     assert_same_rows([row | {"record_json": json.loads(row["record_json"])} for row in actual], expected)
 
 
-def test_dispatch_gives_each_file_a_role_and_an_outcome(spark, data_dir):
-    expected = []
-    for files in model.grouped(json_files(data_dir), "bundle_no").values():
-        for file in files:
-            role, records = file["role"], file["records"].values()
-            keys = {"projectID", "id"} if role == "generic" else {"projectID"}
-            reasons = {
-                "excluded": role == "excluded",
-                "unreadable": model.parse(file["file_text"]) is model.INVALID,
-                "empty": not records,
-                "no_main": not main_records(files),
-                "no_key": role != "main" and all(map(keys.isdisjoint, records)),
-            }
-            expected.append(
-                {
-                    **{name: file[name] for name in ("file_no", "bundle_no", "file_name")},
-                    "member_role": role,
-                    "n_records": 0 if role == "excluded" else len(records),
-                    "outcome": next(filter(reasons.get, reasons), "used"),
-                }
-            )
+def dispatched(file, bundle):
+    role, records = file["role"], file["records"].values()
+    keys = {"projectID", "id"} if role == "generic" else {"projectID"}
+    reasons = {
+        "excluded": role == "excluded",
+        "unreadable": not file["is_json"],
+        "empty": not records,
+        "no_main": not main_records(bundle),
+        "no_key": role != "main" and all(map(keys.isdisjoint, records)),
+    }
+    return {
+        "member_role": role,
+        "n_records": 0 if role == "excluded" else len(records),
+        "outcome": next(filter(reasons.get, reasons), "used"),
+    }
+
+
+def test_dispatch_gives_each_file_a_role_and_an_outcome(spark, data_dir, either_parser):
+    expected = [
+        {name: file[name] for name in ("file_no", "bundle_no", "file_name")} | dispatched(file, files)
+        for files in model.grouped(json_files(data_dir), "bundle_no").values()
+        for file in files
+    ]
     assert_same_rows(rows_of(bundles.member_dispatch(spark, data_dir)), expected)
 
 
+def test_inventory_accounts_for_every_archive_and_member(spark, data_dir):
+    expected = []
+    for archive, files in json_archives(data_dir):
+        place = {"archive_no": archive["archive_no"], "programme": archive["programme"]}
+        members = model.archive_members(archive)
+        if not members:
+            nothing = {"member_no": 0, "member_name": None, "member_role": None, "n_records": 0}
+            outcome = "bad_archive" if members is None else "no_data"
+            expected.append({**place, **nothing, "outcome": outcome})
+        for (number, name, _, text), file in zip(members or [], files):
+            row = {**place, "member_no": number, "member_name": name, **dispatched(file, files)}
+            expected.append(row | {"outcome": "not_utf8"} if text is None else row)
+    assert_same_rows(rows_of(bundles.archive_inventory(spark, data_dir)), expected)
+
+
 def test_generic_files_fill_gaps_in_file_order(spark, data_dir):
     expected = []
     by_role = model.grouped(json_files(data_dir), "bundle_no", "role")
@@ -183,7 +213,7 @@ def test_wide_append_keeps_every_leaf_of_every_record(spark, data_dir):
     for file in json_files(data_dir):
         for record_no, record in file["records"].items() if file["role"] == "main" else []:
             row = rows[file["file_no"], record_no]
-            assert (row.pop("programmesource"), row.pop("other_fields")) == (file["programme"], [])
+            assert (row.pop("programmesource"), row.pop("other_fields")) == (file["programme"], "{}")
             for field, (text, number) in model.leaves(record).items():
                 value = row.pop(field)
                 assert value == text if number is None else float(value) == number

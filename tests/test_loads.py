@@ -63,8 +63,8 @@ def test_legacy_load_lets_a_bad_row_fail_alone(spark, tmp_path, workspace, targe
     data_dir = archive_table(tmp_path / "in", "csv", zipped(bundle.items()), None)
     summary = loads.load_csv_archives(spark, data_dir, workspace.folder, target, LOAD_TIME)
 
-    assert read_summary(workspace.folder, "load")["success_pct"] == pytest.approx(200 / 3)
-    assert (summary.n_inserted, summary.n_updated) == (1, 1)
+    assert read_summary(workspace.folder, "load")["success_pct"] == 75
+    assert (summary.n_loaded, summary.n_inserted, summary.n_updated) == (3, 1, 1)
     assert workspace.quarantine("no_id").read().first().title == "nameless"
     assert workspace.quarantine("records").read().first().overlong == "3;too;long"
     assert skipped_members(workspace) == {

@@ -95,12 +95,12 @@ def test_country_names_are_the_same_for_any_size_of_country_table(spark, odd_dir
     assert [row.names for row in named.collect()] == [None, [], three, three, ["EL"]]
 
 
-def test_fields_beyond_the_widest_table_are_kept_in_a_map(spark):
+def test_fields_beyond_the_widest_table_are_kept_as_json(spark):
     bodies = [(1, '{"a.b": 9007199254740993, "c": 1, "n": "x"}'), (2, '{"a.b": 2, "c": 0.5, "d": 7}')]
     records = decode_bodies(spark.createDataFrame(bodies, "n int, body string")).select("n", "record")
     wide = widen(records, max_columns=2)
     assert wide.dtypes[:3] == [("n", "int"), ("a.b", "bigint"), ("c", "double")]
-    assert sorted(wide.collect()) == [(1, 9007199254740993, 1.0, {"n": "x"}), (2, 2, 0.5, {"d": "7"})]
+    assert sorted(wide.collect()) == [(1, 9007199254740993, 1.0, '{"n":"x"}'), (2, 2, 0.5, '{"d":"7"}')]
 
 
 @pytest.mark.parametrize(
