@@ -62,12 +62,12 @@ def _scalars(record: Column, wanted: Collection[str]) -> Column:
 
     def described(entry: Column) -> Column:
         key, value = F.lower(entry["key"]), entry["value"]
-        return using(
-            scalar_text(value),
-            lambda text: F.struct(
-                key.alias("key"), F.when(is_given(value, text), key).alias("given"), text.alias("text")
-            ),
-        )
+
+        def with_keys(text: Column) -> Column:
+            given = F.when(is_given(value, text), key)
+            return F.struct(key.alias("key"), given.alias("given"), text.alias("text"))
+
+        return using(scalar_text(value), with_keys)
 
     def as_arrays(entries: Column) -> Column:
         texts = F.concat(F.array(F.lit(None)), entries["text"])
@@ -90,10 +90,12 @@ def project_fields(record: Column, fields: Sequence[str] = PROJECT_FIELDS) -> Co
     def pick(scalars: Column, keys: Column) -> Column:
         given = F.transform(keys, lambda key: F.array_position(scalars["given"], key))
         own = F.array_position(scalars["keys"], keys[0])
-        return F.get(scalars["texts"], F.coalesce(F.get(F.array_remove(given, 0), 0), own).cast("int"))
+        position = F.coalesce(F.get(F.array_remove(given, 0), 0), own)
+        return F.get(scalars["texts"], position.cast("int"))
 
     def pick_all(scalars: Column) -> Column:
-        return F.transform(constant(names, "array<array<string>>"), lambda keys: pick(scalars, keys))
+        keys_by_field = constant(names, "array<array<string>>")
+        return F.transform(keys_by_field, lambda keys: pick(scalars, keys))
 
     return F.when(F.isnotnull(record), using(_scalars(record, list(chain(*names))), pick_all))
 

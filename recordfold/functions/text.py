@@ -15,7 +15,7 @@ LEGACY_MAX_LENGTH = 50_000
 
 
 def _has_plain_ends(text: Column) -> Column:
-    """Whether the text starts and ends with a visible ASCII character, judged by two bytes."""
+    """Whether the text starts and ends with a visible ASCII character, told by two bytes."""
     last_byte = F.substring(text.cast("binary"), -1, 1)
     return text.between("!", "~") & last_byte.between(b"!", b"~")
 

@@ -45,7 +45,8 @@ class Child:
 
     def values(self, read: Callable[[str], Column]) -> dict[str, Column]:
         """What one row, whose keys `read` looks up, adds to each column; '' if nothing."""
-        return {name: F.coalesce(*map(read, keys), F.lit("")) for name, keys in self.columns.items()}
+        nothing = F.lit("")
+        return {name: F.coalesce(*map(read, keys), nothing) for name, keys in self.columns.items()}
 
 
 ORGANIZATIONS = Child(

@@ -20,7 +20,13 @@ from recordfold.schema import FLAT_COLUMNS
 CATEGORIES = {
     "Core Project Info": ("id", "acronym", "title", "objective", "status"),
     "Dates": ("startdate", "enddate", "contentupdatedate"),
-    "Programme Info": ("frameworkprogramme", "legalbasis", "mastercall", "subcall", "fundingscheme"),
+    "Programme Info": (
+        "frameworkprogramme",
+        "legalbasis",
+        "mastercall",
+        "subcall",
+        "fundingscheme",
+    ),
     "Financial": ("ecmaxcontribution", "totalcost"),
     "Organizations": ("org_names", "roles", "org_countries", "cities"),
     "Contact & URLs": ("organization_urls", "contact_forms", "project_urls"),
@@ -162,7 +168,10 @@ def rate_sources(stored: DataFrame) -> DataFrame:
     scores = (
         _count_by_category(with_source(stored), ["source"])
         .groupBy("source", "category", "n_rows")
-        .agg(percent(filled, cells).alias("score"), CATEGORY_SCALE.rate(filled, cells).alias("rating"))
+        .agg(
+            percent(filled, cells).alias("score"),
+            CATEGORY_SCALE.rate(filled, cells).alias("rating"),
+        )
     )
     source = Window.partitionBy("source")
     return scores.withColumns(

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordfold.operators.joins import lookup
@@ -54,9 +54,11 @@ def _proper_edges(pairs: DataFrame) -> DataFrame:
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the `cluster` that it merges into."""
-    lower_end = F.least(
-        *(F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("end")) for end in "ab")
-    )
+
+    def with_lot(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("end"))
+
+    lower_end = F.least(with_lot("a"), with_lot("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["end"].alias("cluster"))
 

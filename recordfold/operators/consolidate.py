@@ -47,7 +47,8 @@ def without_id(projects: DataFrame, clean: Cleaner = clean_text) -> DataFrame:
 
 def winners(projects: DataFrame, order: Sequence[str] = RELEASE_ORDER) -> DataFrame:
     """Per `stored_id`, the first row that has content. An empty row never beats a full one."""
-    return keep_first(projects.where(has_content() & F.isnotnull("stored_id")), ["stored_id"], order)
+    candidates = projects.where(has_content() & F.isnotnull("stored_id"))
+    return keep_first(candidates, ["stored_id"], order)
 
 
 def as_flat_rows(
@@ -118,7 +119,8 @@ def funnel(projects: DataFrame) -> DataFrame:
     per_id = (
         with_ids(projects)
         .withColumn("has_content", has_content())
-        .groupBy("programme", "has_content", F.when(F.col("has_content"), F.col("stored_id")).alias("key"))
+        .withColumn("key", F.when(F.col("has_content"), F.col("stored_id")))
+        .groupBy("programme", "has_content", "key")
         .agg(F.count("*").alias("n"), F.min(F.struct(*RELEASE_ORDER)).alias("first"))
     )
     # By now an id has one row per programme, so the window is small for the most frequent too.

@@ -26,7 +26,7 @@ def resolve_country(rows: DataFrame, countries: DataFrame, code: Column) -> Data
 
 
 def _join_names(rows: DataFrame, countries: DataFrame, codes: str, names: str) -> DataFrame:
-    items = rows.select(codes).distinct().select(codes, F.posexplode(codes).alias("_index", "_code"))
+    items = rows.select(codes).distinct().select("*", F.posexplode(codes).alias("_index", "_code"))
     in_order = F.sort_array(F.collect_list(F.struct("_index", "country_name")))["country_name"]
     named = (
         resolve_country(items, countries, F.col("_code"))

@@ -63,10 +63,10 @@ def validate(deliveries: DataFrame, extra_fields: Sequence[str] = ()) -> DataFra
     )
 
 
-def to_flat_rows(deliveries: DataFrame, countries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def to_flat_rows(deliveries: DataFrame, countries: DataFrame) -> DataFrame:
     """One flat row, typed and cleaned, for each valid delivery."""
-    records = with_fields(decode_bodies(deliveries.select("programme", "body", *extra)))
-    return as_flat_rows(with_embedded_lists(records, countries), extra)
+    records = with_fields(decode_bodies(deliveries.select("programme", "body")))
+    return as_flat_rows(with_embedded_lists(records, countries))
 
 
 def fill_from_children(records: DataFrame, children: Mapping[Child, DataFrame]) -> DataFrame:

@@ -45,7 +45,8 @@ _BUNDLE_KEY = ("bundle_no", "id")
 def with_role(files: DataFrame) -> DataFrame:
     """Add `member_role`, which goes by the exact file name. Unknown names are 'generic'."""
     role = constant(ROLES, "map<string, string>")[F.col("file_name")]
-    return files.withColumn("member_role", F.coalesce(role, F.when(F.isnotnull("file_name"), GENERIC)))
+    fallback = F.when(F.isnotnull("file_name"), GENERIC)
+    return files.withColumn("member_role", F.coalesce(role, fallback))
 
 
 def _plays(*roles: str) -> Column:
@@ -141,7 +142,8 @@ def _child_offers(extracted: DataFrame, countries: DataFrame) -> DataFrame:
 def _generic_offers(records: DataFrame) -> DataFrame:
     """Per file and id, the fields of the first record, so that a join multiplies nothing."""
     keyed = with_project_id(records.withColumnRenamed("id", "projectid"))
-    return keep_first(keyed, _FILE_KEY, ["record_no"]).select("bundle_no", "file_no", *PROJECT_FIELDS)
+    firsts = keep_first(keyed, _FILE_KEY, ["record_no"])
+    return firsts.select("bundle_no", "file_no", *PROJECT_FIELDS)
 
 
 def _earliest_offers(offers: DataFrame) -> DataFrame:

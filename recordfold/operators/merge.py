@@ -67,28 +67,21 @@ def upsert(
     if unknown := set(updated) - set(supplied):
         raise ValueError(f"cannot update {sorted(unknown)}: the rows supply only {supplied}")
 
-    now = stamp(load_time)
-    old = stored.withColumn("_is_stored", F.lit(True))
-    new = with_finite_amounts(incoming).select("id", *supplied, F.lit(True).alias("_is_offered"))
+    old = stored.withColumn("is_stored", F.lit(True))
+    new = with_finite_amounts(incoming).select("id", *supplied, stamp(load_time).alias("load_time"))
     if changed_only:
         # A small upload can be broadcast to this join, which spares the table a shuffle.
         old = old.join(incoming.select("id"), "id", "left_semi")
     joined = new.alias("new").join(old.alias("old"), "id", "left" if changed_only else "full")
-    is_offered, is_new = F.isnotnull("_is_offered"), F.isnull("_is_stored")
 
-    overwrites = {
-        **{name: (is_offered if name in updated else is_new, F.col(f"new.{name}")) for name in supplied},
-        "created_at": (is_new, now),
-        "updated_at": (is_offered, now),
-    }
-
-    def resolved(name: str) -> Column:
-        if name not in overwrites:
-            return F.col(name)
-        return F.when(*overwrites[name]).otherwise(F.col(f"old.{name}")).alias(name)
-
-    action = F.when(is_new, INSERT).when(is_offered, UPDATE).otherwise(UNCHANGED)
-    return joined.select(*map(resolved, stored.columns), action.alias("action"))
+    is_offered, is_new = "new.load_time IS NOT NULL", "old.is_stored IS NULL"
+    values = {name: f"`{name}`" for name in stored.columns}
+    for name in supplied:
+        values[name] = f"IF({is_offered if name in updated else is_new}, new.{name}, old.{name})"
+    values["created_at"] = f"IF({is_new}, new.load_time, old.created_at)"
+    values["updated_at"] = "coalesce(new.load_time, old.updated_at)"
+    values["action"] = f"IF({is_new}, '{INSERT}', IF({is_offered}, '{UPDATE}', '{UNCHANGED}'))"
+    return joined.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
 
 
 def with_action(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -126,11 +119,12 @@ def preview_changes(staged: DataFrame, stored: DataFrame) -> DataFrame:
         before, after = F.col(f"old.{name}"), F.col(f"new.{name}")
         changed.append(F.when(~F.equal_null(before, after), name))
         erased.append(F.when(F.isnotnull(before) & F.isnull(after), 1))
+    changed_columns = F.when(F.col("is_stored"), F.concat_ws(",", *changed)).otherwise("")
     compared = new.join(old, "id", "left").select(
         "id",
         "row_no",
         "is_stored",
-        F.when(F.col("is_stored"), F.concat_ws(",", *changed)).otherwise("").alias("changed_columns"),
+        changed_columns.alias("changed_columns"),
         F.size(F.array_compact(F.array(*erased))).alias("n_erased"),
     )
     action = (

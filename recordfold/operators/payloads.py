@@ -87,9 +87,8 @@ def measure_batches(
 def account_for_batches(staged: DataFrame, rules: Sequence[UploadRule] = UPLOAD_RULES) -> DataFrame:
     """Per load and rule, the rows delivered and lost when a row without id fails its batch."""
     rows = staged.select("load_no", "row_no", F.isnull("id").alias("is_bad"))
-    each_rule = F.inline(
-        constant([rule._asdict() for rule in rules], "array<struct<batch_size: int, policy: string>>")
-    )
+    rule_type = "array<struct<batch_size: int, policy: string>>"
+    each_rule = F.inline(constant([rule._asdict() for rule in rules], rule_type))
     upload = ["load_no", "batch_size", "policy"]
     batches = (
         with_position(rows, "row_no", ["load_no"])
@@ -98,7 +97,8 @@ def account_for_batches(staged: DataFrame, rules: Sequence[UploadRule] = UPLOAD_
         .agg(F.count("*").alias("n_rows"), F.count_if("is_bad").alias("n_bad"))
     )
     fails = F.col("n_bad") > 0
-    lost = F.when(fails & (F.col("policy") == SKIP_BATCH), F.col("n_rows")).otherwise(F.col("n_bad"))
+    is_skipped = fails & (F.col("policy") == SKIP_BATCH)
+    lost = F.when(is_skipped, F.col("n_rows")).otherwise(F.col("n_bad"))
     n_ok = F.sum("n_rows") - F.sum(lost)
     return batches.groupBy(upload).agg(
         F.count("*").alias("n_batches"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from recordfold.functions.coerce import finite, typed
-from recordfold.functions.expressions import as_columns, constant
+from recordfold.functions.expressions import as_columns
 from recordfold.functions.lists import join_items
 from recordfold.functions.text import has_text
 from recordfold.schema import (
@@ -48,7 +48,9 @@ def with_elements(rows: DataFrame, array: Column, names: Sequence[str]) -> DataF
     return with_costly(rows, "_elements", array).withColumns(elements).drop("_elements")
 
 
-def apply_to(rows: DataFrame, columns: Sequence[str], change: Callable[[Column], Column]) -> DataFrame:
+def apply_to(
+    rows: DataFrame, columns: Sequence[str], change: Callable[[Column], Column]
+) -> DataFrame:
     """Replace each of the columns that the rows have, all of one type, by `change` of it.
 
     The change is mapped over an array of the columns. The plan then holds it once instead of once
@@ -87,13 +89,3 @@ def evolve(rows: DataFrame, renames: Mapping[str, str], additions: Mapping[str,
     present = {name.lower() for name in renamed.columns}
     absent = {name: ddl for name, ddl in additions.items() if name.lower() not in present}
     return renamed.withColumns({name: F.lit(None).cast(ddl) for name, ddl in absent.items()})
-
-
-def list_columns(rows: DataFrame) -> DataFrame:
-    """The table's `column_name`, `data_type` and `ordinal` from 1, one row per column."""
-    listing = [
-        {"column_name": name, "data_type": data_type, "ordinal": ordinal}
-        for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
-    ]
-    ddl = "array<struct<column_name: string, data_type: string, ordinal: int>>"
-    return rows.sparkSession.range(1, numPartitions=1).select(F.inline(constant(listing, ddl)))

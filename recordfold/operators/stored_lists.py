@@ -63,7 +63,9 @@ def profile_sizes(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     return profiles.select(F.inline_outer("profiles"))
 
 
-def first_values(stored: DataFrame, columns: Sequence[str], n_samples: int, length: int) -> DataFrame:
+def first_values(
+    stored: DataFrame, columns: Sequence[str], n_samples: int, length: int
+) -> DataFrame:
     """Per column, previews of the non-null values of the rows with the smallest ids."""
 
     def first_of(name: str) -> DataFrame:

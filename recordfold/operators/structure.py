@@ -24,7 +24,8 @@ def key_frequency(records: DataFrame, by: Sequence[str]) -> DataFrame:
         "n_present": F.count("*"),
         "n_non_null": F.count_if(~F.is_variant_null("item.value")),
     }
-    counted = tally_items(records, by, F.map_entries("record"), {"field": F.col("item.key")}, measures)
+    entries = F.map_entries("record")
+    counted = tally_items(records, by, entries, {"field": F.col("item.key")}, measures)
     return counted.withColumnRenamed("n_group_rows", "n_records")
 
 

@@ -25,7 +25,7 @@ MAX_CONNECTIONS = 16
 
 
 def export_payloads(spark: SparkSession, staged_location: str, destination: str) -> DataFrame:
-    """Write the staged rows as UTF-8 JSON lines, one folder per load; return them with `payload`."""
+    """Write the staged rows as UTF-8 JSON lines, a folder per load; return them with `payload`."""
     staged = read_staged(spark, staged_location)
     records = with_finite_amounts(staged).select("load_no", *flat_columns_of(staged))
     records.write.partitionBy("load_no").json(destination, ignoreNullFields=False, encoding="UTF-8")

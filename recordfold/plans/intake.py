@@ -54,9 +54,9 @@ def append_csv_projects(files: DataFrame, work_dir: str) -> DataFrame:
 
 def validate_feed(feed: DataFrame, work_dir: str) -> Triage:
     """Write each delivery once to `deliveries`; rejects go, with their reason, to quarantine."""
-    judged = deliveries.validate(distinct_deliveries(feed))
+    checked = deliveries.validate(distinct_deliveries(feed))
     workspace = Workspace(feed.sparkSession, work_dir)
-    return workspace.triage("deliveries", judged, F.col("outcome") == deliveries.OK)
+    return workspace.triage("deliveries", checked, F.col("outcome") == deliveries.OK)
 
 
 def discover_field_mapping(archives: DataFrame, work_dir: str) -> DataFrame:

@@ -7,10 +7,9 @@ and the summary's `passed` is false.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from recordfold.plans.uploads import LoadSummary, conclude, upsert_into
 from recordfold.schema import FLAT_COLUMNS
 from recordfold.scratch import scratch_table
 from recordfold.session import run_together
-from recordfold.sinks.table import Table
+from recordfold.sinks.table import Facts, Table
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources import delimited
 from recordfold.sources.archives import describe_members, unpack_as_files
@@ -44,9 +43,7 @@ class Staged:
     n_failed: int
 
 
-def _stage(
-    workspace: Workspace, rows: DataFrame, no_id: DataFrame, run: Mapping[str, Any] | None = None
-) -> Staged:
+def _stage(workspace: Workspace, rows: DataFrame, no_id: DataFrame, run: Facts = None) -> Staged:
     table = workspace.table("staged")
     version, n_failed = run_together(
         workspace.spark,
@@ -56,18 +53,18 @@ def _stage(
     return Staged(table.read(), version.n_rows, n_failed)
 
 
-def _staged_before(workspace: Workspace, run: Mapping[str, Any]) -> Staged | None:
+def _staged_before(workspace: Workspace, run: Facts) -> Staged | None:
     """What an earlier attempt of this same run finished staging, if it got that far."""
     table = workspace.table("staged")
     rows, no_id = table.latest(), workspace.quarantine("no_id").latest()
     if rows and no_id and rows.facts == no_id.facts == run:
-        log.info("uploading from the rows staged in %s", rows.folder)
+        log.info("uploading from the rows staged in %s", table.path)
         return Staged(table.read(), rows.n_rows, no_id.n_rows)
     return None
 
 
 def _first_rows(staged: Staged, order: Sequence[str], limit: int) -> Staged:
-    """The first staged rows, numbered in `upload_no`. They are chosen on the order columns alone."""
+    """The first staged rows, numbered in `upload_no`. Only the order columns are sorted."""
     numbers = (
         staged.rows.select(*order)
         .orderBy(*order)
@@ -79,14 +76,14 @@ def _first_rows(staged: Staged, order: Sequence[str], limit: int) -> Staged:
 
 
 def _upload(
-    staged: Staged, workspace: Workspace, target: Table, load_time: datetime, is_trial: bool = False
+    staged: Staged, workspace: Workspace, target: Table, load_time: datetime
 ) -> LoadSummary:
     changed = {}
     if staged.n_rows:
         per_programme = staged.rows.groupBy("programmesource").agg(F.count("*").alias("n_rows"))
         changed, _ = run_together(
             workspace.spark,
-            lambda: upsert_into(target, staged.rows, load_time, is_increment=is_trial),
+            lambda: upsert_into(target, staged.rows, staged.n_rows, load_time),
             lambda: workspace.write_report("rows_per_programme", per_programme),
         )
     else:
@@ -129,7 +126,7 @@ def load_json_archives(
         staged, _ = run_together(spark, lambda: stage(records), lambda: report_skipped(records))
     if test_mode:
         staged = _first_rows(staged, json_bundles.BUNDLE_ORDER, test_rows)
-    summary = _upload(staged, workspace, target, load_time, is_trial=test_mode)
+    summary = _upload(staged, workspace, target, load_time)
     return conclude(summary, target, workspace)
 
 
@@ -170,8 +167,8 @@ def load_csv_archives(
             lambda: report_skipped(records),
             lambda: csv_bundles.project_records(records).count(),
         )
-    # Each row with an id counts as loaded, as it would be if the rows were upserted one by one.
     summary = _upload(staged, workspace, target, load_time)
+    # Each row with an id counts as loaded, as it would be if the rows were upserted one by one.
     return conclude(replace(summary, n_loaded=n_offered - summary.n_failed), target, workspace)
 
 
@@ -185,7 +182,7 @@ def consolidate_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_release(
-    spark: SparkSession, data_dir: str, staging_dir: str, run: Mapping[str, Any] | None = None
+    spark: SparkSession, data_dir: str, staging_dir: str, run: Facts = None
 ) -> Staged:
     """Consolidate an extracted release and save it, in place of any earlier staged table.
 
@@ -213,7 +210,7 @@ def load_release(
 
     Started again with the same input and load time, it goes on from the staged table. In test
     mode everything is staged, but only the first `test_rows` rows are uploaded, numbered in
-    `upload_no`, and quality is not judged. Also returns the uploaded rows with their `action`.
+    `upload_no`, and quality is not checked. Also returns the uploaded rows with their `action`.
     """
     run = {"data_dir": str(data_dir), "load_time": load_time.isoformat()}
     staged = stage_release(spark, data_dir, staging_dir, run)
@@ -222,5 +219,5 @@ def load_release(
     columns = ["upload_no", *FLAT_COLUMNS] if test_mode else FLAT_COLUMNS
     uploaded = with_action(staged.rows.select(*columns), target.read())
     workspace = Workspace(spark, staging_dir)
-    summary = _upload(staged, workspace, target, load_time, is_trial=test_mode)
+    summary = _upload(staged, workspace, target, load_time)
     return conclude(summary, target, workspace, check_quality=not test_mode), uploaded

@@ -5,7 +5,7 @@ them. Each job takes the staged table's location, the target `Table`, a folder f
 and reports, and the load time that it stamps rows with.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import Any
@@ -19,7 +19,7 @@ from recordfold.operators.shape import conform, with_finite_amounts
 from recordfold.plans.checks import write_quality_report
 from recordfold.schema import FLAT_COLUMNS, STAMP_COLUMNS
 from recordfold.session import run_together
-from recordfold.sinks.table import Table, read_table
+from recordfold.sinks.table import Facts, Table, read_table
 from recordfold.sinks.workspace import Workspace
 
 
@@ -57,23 +57,24 @@ def read_staged(spark: SparkSession, location: str) -> DataFrame:
     """
     staged = read_table(spark, location)
     defaults = {"row_no": F.xxhash64("id"), "load_no": F.lit(1).cast("bigint")}
-    return staged.withColumns({c: value for c, value in defaults.items() if c not in staged.columns})
+    absent = {name: value for name, value in defaults.items() if name not in staged.columns}
+    return staged.withColumns(absent)
 
 
 def upsert_into(
     target: Table,
     incoming: DataFrame,
+    n_rows: int,
     load_time: datetime,
     *,
     update_columns: Sequence[str] | None = None,
-    is_increment: bool = False,
-    facts: Mapping[str, Any] | None = None,
+    facts: Facts = None,
 ) -> dict[str, int]:
-    """Commit an upsert of one row per id, and return `n_inserted` and `n_updated`.
+    """Commit an upsert of at most `n_rows`, one per id; return `n_inserted` and `n_updated`.
 
-    An increment, being small next to the table, is written as a patch where the table takes one.
+    If the rows are few next to the table, only they are written, as a patch.
     """
-    as_patch = is_increment and target.takes_patch()
+    as_patch = target.takes_patch(n_rows)
     merged = merge.upsert(target.read(), incoming, load_time, update_columns, as_patch)
     actions = Observation()
     rows = merged.observe(
@@ -125,11 +126,11 @@ def upsert_staged(
         if not supplied or "id" in supplied or not supplied.keys() <= set(FLAT_COLUMNS):
             raise ValueError(f"cannot update {list(supplied)}: name flat columns other than id")
         incoming = merge.net_changes(staged.select("row_no", "id", *supplied), update_columns)
-    changed, n_failed, n_rows = run_together(
+    n_rows = staged.count()
+    changed, n_failed = run_together(
         spark,
-        lambda: upsert_into(target, incoming, load_time, update_columns=update_columns),
+        lambda: upsert_into(target, incoming, n_rows, load_time, update_columns=update_columns),
         lambda: workspace.set_aside("no_id", _rows_without_id(staged)),
-        staged.count,
     )
     return conclude(LoadSummary(n_rows - n_failed, n_failed, **changed), target, workspace)
 
@@ -143,13 +144,13 @@ def insert_staged(
     """
     workspace = Workspace(spark, work_dir)
     stored = target.read()
-    judged = merge.with_insert_outcome(read_staged(spark, staged_location), stored)
+    checked = merge.with_insert_outcome(read_staged(spark, staged_location), stored)
     is_inserted = F.col("outcome") == merge.INSERTED
-    triaged = workspace.triage("offered", judged, is_inserted)
+    triaged = workspace.triage("offered", checked, is_inserted)
     if triaged.n_accepted:
         stamps = dict.fromkeys(STAMP_COLUMNS, merge.stamp(load_time))
         new_rows = with_finite_amounts(conform(triaged.accepted, FLAT_COLUMNS)).withColumns(stamps)
-        target.add(new_rows)
+        target.put(new_rows, all_new=True)
     summary = LoadSummary(triaged.n_accepted, triaged.n_quarantined, n_inserted=triaged.n_accepted)
     return conclude(summary, target, workspace, check_quality=True), triaged.rows
 
@@ -195,13 +196,14 @@ def upload_runs(
         .agg(F.count("*").alias("n_rows"), F.count_if(F.isnull("id")).alias("n_rejected"))
     )
     pending, n_stored = run_together(spark, sizes.collect, lambda: target.read().count())
-    covered = {"staged_location": staged_location, "loads": sorted(done + [r.load_no for r in pending])}
+    all_loads = sorted(done + [load.load_no for load in pending])
+    covered = {"staged_location": staged_location, "loads": all_loads}
     earlier = workspace.quarantine("no_id").latest()
     if earlier is None or earlier.facts != covered:
         workspace.set_aside("no_id", _rows_without_id(staged), covered)
     for load in sorted(pending)[:max_loads]:
         incoming = merge.last_versions(staged.where(F.col("load_no") == load.load_no))
         facts = {"staged_location": staged_location, "n_stored_before": n_stored, **load.asDict()}
-        changed = upsert_into(target, incoming, load_time, is_increment=True, facts=facts)
+        changed = upsert_into(target, incoming, load.n_rows, load_time, facts=facts)
         n_stored += changed["n_inserted"]
     return upload_progress(target, staged_location)

@@ -20,7 +20,9 @@ def _projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_projects")
 
 
-def _cleaned_content(projects: DataFrame, clean: TextRule, scrub: TextRule, limit: int) -> DataFrame:
+def _cleaned_content(
+    projects: DataFrame, clean: TextRule, scrub: TextRule, limit: int
+) -> DataFrame:
     longest = F.greatest(*(F.length(scrub(F.col(name))) for name in CONTENT_FIELDS), F.lit(0))
     cleaned = [clean(F.col(name)).alias(name) for name in CONTENT_FIELDS]
     return projects.select("row_no", *cleaned, (longest > limit).alias("was_cut"))
@@ -70,7 +72,8 @@ def text_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of each organization's country; an unknown code is passed through."""
     organizations = read_input(spark, data_dir, "raw_organizations")
-    named = resolve_country(organizations, read_input(spark, data_dir, "countries"), F.col("country"))
+    countries = read_input(spark, data_dir, "countries")
+    named = resolve_country(organizations, countries, F.col("country"))
     return named.select("row_no", "country_code", "country_name", "is_known")
 
 

@@ -26,7 +26,9 @@ SELECT programme, '{field}' AS column_name,
     {sql.count_where("given AND lost")} AS n_lost,
     100 * n_lost / nullif(n_given, 0) AS lost_pct,
     arg_min({field}, row_no) FILTER (WHERE given AND lost) AS example
-FROM (SELECT *, {sql.has_text(field)} AS given, {sql.typed(field)} IS NULL AS lost FROM raw_projects)
+FROM (
+    SELECT *, {sql.has_text(field)} AS given, {sql.typed(field)} IS NULL AS lost FROM raw_projects
+)
 GROUP BY programme
 """
 

@@ -6,7 +6,13 @@ from recordfold.operators import deliveries, structure
 from recordfold.operators.children import ORGANIZATIONS, TOPICS
 from recordfold.operators.shape import with_typed_values
 from recordfold.plans import intake
-from recordfold.schema import AMOUNT_FIELDS, DATE_FIELDS, LIST_COLUMNS, PROJECT_FIELDS, SOURCE_SPELLING
+from recordfold.schema import (
+    AMOUNT_FIELDS,
+    DATE_FIELDS,
+    LIST_COLUMNS,
+    PROJECT_FIELDS,
+    SOURCE_SPELLING,
+)
 from recordfold.scratch import new_folder
 from recordfold.sources.feed import feed_records
 from recordfold.sources.tables import read_input
@@ -24,8 +30,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's id and whether it can be loaded, or the reason why not."""
     feed = read_input(spark, data_dir, "project_feed")
-    judged = intake.validate_feed(feed, new_folder(spark, "feed-validation"))
-    return judged.rows.select("delivery_no", "id", "outcome")
+    checked = intake.validate_feed(feed, new_folder(spark, "feed-validation"))
+    return checked.rows.select("delivery_no", "id", "outcome")
 
 
 def project_field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

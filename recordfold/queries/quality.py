@@ -31,7 +31,8 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final quality check: completeness by column and category, sources and overall score."""
-    return checks.check_quality(spark, stored_location(data_dir), new_folder(spark, "quality")).report
+    work_dir = new_folder(spark, "quality")
+    return checks.check_quality(spark, stored_location(data_dir), work_dir).report
 
 
 def production_verification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def production_verification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored columns with types and null counts, beside those the legacy load expects."""
-    return checks.verify_schema(spark, stored_location(data_dir), new_folder(spark, "schema")).report
+    work_dir = new_folder(spark, "schema")
+    return checks.verify_schema(spark, stored_location(data_dir), work_dir).report
 
 
 def completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,7 +147,9 @@ def _sizes(column: str) -> str:
 SELECT '{column}' AS column_name, count(*) AS n_populated, {sql.count_where("size > 1")} AS n_multi,
     CAST(max(size) AS INTEGER) AS max_size, avg(size) AS mean_size
 FROM (
-    SELECT len(string_split({column}, '|')) AS size FROM stored_projects WHERE {sql.has_text(column)}
+    SELECT len(string_split({column}, '|')) AS size
+    FROM stored_projects
+    WHERE {sql.has_text(column)}
 )
 """
 

@@ -8,6 +8,7 @@ LOAD_TIME = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_NOT_FINITE = "[+-]?(nan|inf|infinity)"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
 
@@ -43,7 +44,7 @@ def legacy_scrubbed(text: str) -> str:
 
 def cut(text: str, longer_than: int, keep: int) -> str:
     """The text, shortened with an ellipsis if it is too long."""
-    return f"CASE WHEN length({text}) > {longer_than} THEN left({text}, {keep}) || '...' ELSE {text} END"
+    return f"IF(length({text}) > {longer_than}, left({text}, {keep}) || '...', {text})"
 
 
 def cleaned(text: str) -> str:
@@ -69,7 +70,7 @@ def _whole_number(text: str) -> str:
 def canonical(text: str) -> str:
     """The canonical spelling of an id of up to 38 digits."""
     return f"""CASE WHEN {_is_number(text)} THEN CAST({_whole_number(text)} AS VARCHAR)
-        WHEN NOT regexp_full_match(lower({trimmed(text)}), '[+-]?(nan|inf|infinity)') THEN {text} END"""
+        WHEN NOT regexp_full_match(lower({trimmed(text)}), '{_NOT_FINITE}') THEN {text} END"""
 
 
 def typed(field: str) -> str:

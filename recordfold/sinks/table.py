@@ -2,11 +2,13 @@
 
 Spark's overwrite mode deletes a folder before it fills it again, so a failed write loses the
 table, and a job cannot rewrite the table it reads. Here every write goes to a new numbered
-folder, and counts only once a small commit file lies beside its data:
+folder, and counts only once its small commit file exists:
 
-    projects/v00000001/   the whole table
-    projects/v00000002/   a patch: only the rows that changed
-    projects/v00000003/   no commit file: a failed write, which readers ignore
+    projects/v00000001/               the whole table
+    projects/v00000002/               a patch: only the rows that changed
+    projects/v00000003/               a failed write, which readers ignore
+    projects/_commits/v00000001.json
+    projects/_commits/v00000002.json
 
 Nothing is ever deleted. A table expects one writer at a time.
 """
@@ -14,7 +16,7 @@ Nothing is ever deleted. A table expects one writer at a time.
 import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,28 +27,39 @@ from recordfold import filesystem
 from recordfold.operators.dedupe import keep_last
 from recordfold.schema import STORED_COLUMNS, typed_ddl
 
-COMMIT_FILE = "_commit.json"
-# Every patch costs each reader a little, so after this many a keyed table is written whole.
-MAX_PATCHES = 8
+# Patches cost every reader a join. A keyed table is written whole again once they would exceed
+# this share of its rows, which keeps the rewriting in proportion to the changes, or this number.
+MAX_PATCHED_SHARE = 0.25
+MAX_PATCHES = 500
 
 _VERSION_NAME = re.compile(r"v[0-9]{8}")
 
+Facts = Mapping[str, Any] | None
+
 
 def _is_plain_data(names: Sequence[str]) -> bool:
     """Whether a location's names include data that is neither hidden nor a version folder."""
-    return any(not name.startswith(("_", ".")) and not _VERSION_NAME.fullmatch(name) for name in names)
+    return not all(name.startswith(("_", ".")) or _VERSION_NAME.fullmatch(name) for name in names)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One committed write. `facts` are what the writer recorded together with the data."""
+    """One committed write.
+
+    `parts` has the row count of each folder that makes up the table from then on, oldest first.
+    `facts` are what the writer recorded together with the data.
+    """
 
-    folder: str
-    is_patch: bool
+    name: str
+    parts: dict[str, int]
     key: list[str]
-    n_rows: int
-    schema: dict[str, Any]
     facts: dict[str, Any]
+    schema: dict[str, Any]
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows in this write."""
+        return self.parts[self.name]
 
 
 @dataclass(frozen=True)
@@ -65,13 +78,16 @@ class Table:
     origin: str | None = None
     initial_schema: str | None = None
 
+    def __post_init__(self) -> None:
+        if _is_plain_data(filesystem.list_names(self.spark, self.path)):
+            raise ValueError(f"{self.path} holds plain files; make it the origin of a new table")
+
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
-        for name in reversed(self._version_names()):
-            folder = f"{self.path}/{name}"
-            commit = f"{folder}/{COMMIT_FILE}"
-            if filesystem.exists(self.spark, commit):
-                yield Version(folder, **json.loads(filesystem.read_text(self.spark, commit)))
+        commits = f"{self.path}/_commits"
+        for name in reversed(filesystem.list_names(self.spark, commits)):
+            if name.endswith(".json"):
+                yield Version(**json.loads(filesystem.read_text(self.spark, f"{commits}/{name}")))
 
     def latest(self) -> Version | None:
         """The newest committed version, if there is one."""
@@ -81,70 +97,59 @@ class Table:
         """Whether there is anything to read."""
         return bool(self.origin or self.initial_schema or self.latest())
 
-    def live_versions(self) -> list[Version]:
-        """The newest whole version and the patches on it. Older folders may be cleared away."""
-        live = []
-        for version in self.history():
-            live.insert(0, version)
-            if not version.is_patch:
-                break
-        return live
-
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change what the DataFrame returns."""
-        live = self.live_versions()
-        if not live:
+        version = self.latest()
+        if version is None:
             return self._initial_rows()
-        key = live[-1].key
-        if len(live) == 1 or not key:
-            return self._scan(live)
-        whole, patches = self._scan(live[:1]), self._scan(live[1:])
+        oldest, *newer = version.parts
+        if not (newer and version.key):
+            return self._scan(version, [oldest, *newer])
+        whole, patches = self._scan(version, [oldest]), self._scan(version, newer)
         # Version folders sort by age, and so do the paths of their files.
         dated = patches.withColumn("_file", F.col("_metadata.file_path"))
-        newest = keep_last(dated, key, ["_file"]).drop("_file")
-        return newest.unionByName(whole.join(patches, key, "left_anti"))
+        newest = keep_last(dated, version.key, ["_file"]).drop("_file")
+        return newest.unionByName(whole.join(patches, version.key, "left_anti"))
+
+    def takes_patch(self, n_rows: int = 0) -> bool:
+        """Whether a change of so many rows may be a patch, or must write the table whole."""
+        version = self.latest()
+        if version is None or not self.key:
+            return version is not None
+        n_whole, *patched = version.parts.values()
+        return len(patched) < MAX_PATCHES and sum(patched) + n_rows <= MAX_PATCHED_SHARE * n_whole
 
     def replace(
         self,
         rows: DataFrame,
-        facts: Mapping[str, Any] | None = None,
+        facts: Facts = None,
         observed: Observation | None = None,
         partition_by: Sequence[str] = (),
     ) -> Version:
         """Make `rows` the whole table. Metrics `observed` during the write join the facts."""
-        return self._commit(rows, False, facts, observed, partition_by)
+        return self._commit(rows, {}, facts, observed, partition_by)
 
     def patch(
-        self,
-        rows: DataFrame,
-        facts: Mapping[str, Any] | None = None,
-        observed: Observation | None = None,
+        self, rows: DataFrame, facts: Facts = None, observed: Observation | None = None
     ) -> Version:
         """Write only `rows`, at most one per key, on top of the table."""
-        if not self.takes_patch():
+        version = self.latest()
+        if version is None:
             raise ValueError(f"{self.path} must be written whole before it takes a patch")
-        return self._commit(rows, True, facts, observed, ())
+        return self._commit(rows, version.parts, facts, observed, ())
 
-    def takes_patch(self) -> bool:
-        """Whether the next change may be a patch, or must write the table whole."""
-        if not self.key and self.origin is None:
-            return True
-        return 1 <= len(self.live_versions()) <= MAX_PATCHES
+    def put(self, rows: DataFrame, facts: Facts = None, all_new: bool = False) -> Version:
+        """Add `rows` or replace those with their keys: as a patch where possible, else whole.
 
-    def put(self, rows: DataFrame, facts: Mapping[str, Any] | None = None) -> Version:
-        """Add `rows` or replace those with their keys: as a patch where possible, else whole."""
+        If their keys are known to be `all_new`, writing the table whole needs no join.
+        """
         if self.takes_patch():
             return self.patch(rows, facts)
         if self.exists():
-            rows = rows.unionByName(self.read().join(rows, list(self.key), "left_anti"))
+            kept = self.read() if all_new else self.read().join(rows, list(self.key), "left_anti")
+            rows = kept.unionByName(rows, allowMissingColumns=True)
         return self.replace(rows, facts)
 
-    def add(self, rows: DataFrame, facts: Mapping[str, Any] | None = None) -> Version:
-        """Like `put`, for rows whose keys are known to be new, which needs no join."""
-        if self.takes_patch():
-            return self.patch(rows, facts)
-        return self.replace(self.read().unionByName(rows) if self.exists() else rows, facts)
-
     def _initial_rows(self) -> DataFrame:
         if self.origin:
             return self.spark.read.parquet(self.origin)
@@ -152,40 +157,35 @@ class Table:
             return self.spark.read.schema(self.initial_schema).parquet()
         raise FileNotFoundError(f"no table has been committed at {self.path}")
 
-    def _version_names(self) -> list[str]:
-        names = filesystem.list_names(self.spark, self.path)
-        if _is_plain_data(names):
-            raise ValueError(f"{self.path} holds plain files; make it the origin of a new table")
-        return list(filter(_VERSION_NAME.fullmatch, names))
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = StructType.fromJson(versions[-1].schema)
-        rows = self.spark.read.schema(schema).parquet(*(version.folder for version in versions))
+    def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in parts))
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
     def _commit(
         self,
         rows: DataFrame,
-        is_patch: bool,
-        facts: Mapping[str, Any] | None,
+        earlier_parts: Mapping[str, int],
+        facts: Facts,
         observed: Observation | None,
         partition_by: Sequence[str],
     ) -> Version:
-        last = max((int(name[1:]) for name in self._version_names()), default=0)
-        folder = f"{self.path}/v{last + 1:08d}"
+        taken = filter(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
+        name = f"v{max((int(other[1:]) for other in taken), default=0) + 1:08d}"
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("n_rows"))
-        counted.write.partitionBy(*partition_by).parquet(folder)
-        commit = {
-            "is_patch": is_patch,
-            "key": list(self.key),
-            "n_rows": written.get["n_rows"],
-            "facts": {**(facts or {}), **(observed.get if observed else {})},
-            "schema": rows.schema.jsonValue(),
-        }
-        filesystem.write_text(self.spark, f"{folder}/{COMMIT_FILE}", json.dumps(commit))
-        return Version(folder, **commit)
+        counted.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+        version = Version(
+            name,
+            parts={**earlier_parts, name: written.get["n_rows"]},
+            key=list(self.key),
+            facts={**(facts or {}), **(observed.get if observed else {})},
+            schema=rows.schema.jsonValue(),
+        )
+        commit_file = f"{self.path}/_commits/{name}.json"
+        filesystem.write_text(self.spark, commit_file, json.dumps(asdict(version)))
+        return version
 
 
 def project_table(spark: SparkSession, path: str, origin: str | None = None) -> Table:
@@ -195,8 +195,7 @@ def project_table(spark: SparkSession, path: str, origin: str | None = None) ->
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """The rows at a location that holds either a `Table` or plain Parquet data."""
-    if not filesystem.exists(spark, location):
+    names = filesystem.list_names(spark, location)
+    if not names:
         raise FileNotFoundError(f"there is no table at {location}")
-    if _is_plain_data(filesystem.list_names(spark, location)):
-        return spark.read.parquet(location)
-    return Table(spark, location).read()
+    return spark.read.parquet(location) if _is_plain_data(names) else Table(spark, location).read()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold import filesystem
-from recordfold.sinks.table import Table
+from recordfold.sinks.table import Facts, Table
 
 log = logging.getLogger(__name__)
 
@@ -55,10 +55,11 @@ class Workspace:
         """The table of what the job had to set aside under that name."""
         return self.table(f"quarantine/{name}", key)
 
-    def set_aside(self, name: str, rows: DataFrame, facts: Mapping[str, Any] | None = None) -> int:
+    def set_aside(self, name: str, rows: DataFrame, facts: Facts = None) -> int:
         """Make `rows` the quarantine table of that name, and return how many they are."""
-        version = self.quarantine(name).replace(rows, facts)
-        _warn_of(version.n_rows, version.folder)
+        table = self.quarantine(name)
+        version = table.replace(rows, facts)
+        _warn_of(version.n_rows, table.path)
         return version.n_rows
 
     def triage(self, name: str, rows: DataFrame, is_accepted: Column) -> Triage:
@@ -73,7 +74,7 @@ class Workspace:
         ).observe(counts, *(F.count_if(disposition == d).alias(d) for d in (ACCEPTED, QUARANTINED)))
         table = self.table(name)
         version = table.replace(sorted_out, observed=counts, partition_by=["disposition"])
-        _warn_of(version.facts[QUARANTINED], version.folder)
+        _warn_of(version.facts[QUARANTINED], table.path)
         written = table.read()
         return Triage(
             rows=written.drop("disposition"),

@@ -59,7 +59,8 @@ def with_header(files: DataFrame) -> DataFrame:
     def names(line: Column) -> Column:
         return F.struct(F.when(line != "", F.transform(_fields(line), F.lower)).alias("header"))
 
-    return files.select("*", as_columns(using(F.regexp_extract("file_text", _NEXT_RECORD, 1), names)))
+    first_line = F.regexp_extract("file_text", _NEXT_RECORD, 1)
+    return files.select("*", as_columns(using(first_line, names)))
 
 
 def record_widths(text: Column) -> Column:

@@ -109,4 +109,5 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     allow_repeated_keys(files.sparkSession)
     text = F.col("file_text")
     # The first test settles all but the invalid and the very large files, and converts nothing.
-    return files.where(F.isnull(read_document(text, lambda _: F.lit(1))) & F.isnull(_open_file(text)))
+    is_doubtful = F.isnull(read_document(text, lambda _: F.lit(True)))
+    return files.where(is_doubtful & F.isnull(_open_file(text)))

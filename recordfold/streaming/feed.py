@@ -68,17 +68,21 @@ def start_feed_upsert(
     quarantine = workspace.quarantine("deliveries", key=("delivery_no",))
     is_ok = F.col("outcome") == OK
 
-    def upsert(deliveries: DataFrame) -> None:
-        with cached(to_flat_rows(deliveries, countries)) as rows:
-            upsert_into(target, rows, load_time or datetime.now(timezone.utc), is_increment=True)
+    def upsert(deliveries: DataFrame, batch_id: int) -> None:
+        if n_rows := deliveries.count():
+            rows = to_flat_rows(deliveries, countries)
+            run_together(
+                spark,
+                lambda: upsert_into(target, rows, n_rows, load_time or datetime.now(timezone.utc)),
+                lambda: put_once(versions, deliveries.select("id", *_VERSION_ORDER), batch_id),
+            )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            latest = _not_outdated(keep_last(batch.where(is_ok), ["id"], _VERSION_ORDER), versions)
+        latest = _not_outdated(keep_last(batch.where(is_ok), ["id"], _VERSION_ORDER), versions)
+        with cached(batch), cached(latest):
             run_together(
                 spark,
-                lambda: upsert(latest),
-                lambda: put_once(versions, latest.select("id", *_VERSION_ORDER), batch_id),
+                lambda: upsert(latest, batch_id),
                 lambda: put_once(quarantine, distinct_deliveries(batch.where(~is_ok)), batch_id),
             )
 

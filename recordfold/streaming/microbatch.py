@@ -59,7 +59,8 @@ def with_running_totals(table: Table, increments: DataFrame) -> DataFrame:
     if not table.exists():
         return increments
     totals = [F.sum(name).alias(name) for name in increments.drop(*table.key).columns]
-    return increments.union(table.read().select(increments.columns)).groupBy(*table.key).agg(*totals)
+    earlier = table.read().select(increments.columns)
+    return increments.union(earlier).groupBy(*table.key).agg(*totals)
 
 
 def first_sightings(stream: DataFrame, key: str) -> DataFrame:

@@ -185,7 +185,8 @@ def embedded_lists(record, countries):
         for child in held if isinstance(held, list) else [held]:
             found = list(filter(None, map(child.get, keys))) if isinstance(child, dict) else []
             values += found[:1] if column == "project_urls" else found
-        lists[column] = joined(named(values, countries) if column == "org_country_names" else values)
+        is_named = column == "org_country_names"
+        lists[column] = joined(named(values, countries) if is_named else values)
     return lists
 
 
@@ -225,7 +226,7 @@ def leaves(record):
 def deliveries(folder):
     """Each delivery once, in order, with its parsed `record`, its `id` and its `outcome`."""
     distinct = {row["delivery_no"]: row for row in read_rows(folder, "project_feed")}
-    judged = []
+    checked = []
     for _, row in sorted(distinct.items()):
         record = parse(row["body"])
         fields = picked_fields(record if isinstance(record, dict) else {})
@@ -238,8 +239,8 @@ def deliveries(folder):
             "no_content": not has_content(fields),
         }
         outcome = next(filter(reasons.get, reasons), "ok")
-        judged.append({**row, "record": record, "id": project_id, "outcome": outcome})
-    return judged
+        checked.append({**row, "record": record, "id": project_id, "outcome": outcome})
+    return checked
 
 
 def json_records(text):

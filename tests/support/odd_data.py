@@ -134,7 +134,7 @@ class Maker(random.Random):
         if column in LIST_COLUMNS and self.chance(0.7):
             key = {"org_countries": "country", "roles": "role"}.get(column, column)
             return self.choice(["|", " | "]).join(self.some(lambda: self.text_for(key) or "", 5))
-        named = {"status": ["SIGNED", "SIGNED", "signed"], "programmesource": [*PROGRAMMES, None, ""]}
+        named = {"status": ["SIGNED"] * 2 + ["signed"], "programmesource": [*PROGRAMMES, None, ""]}
         return self.choice(named[column]) if column in named else self.text_for(column)
 
     def flat_row(self, project_id):
@@ -172,7 +172,9 @@ class Maker(random.Random):
                 elif field in (*AMOUNT_FIELDS, "rcn") and self.chance(0.3):
                     record[name] = self.choice([0, 0.0, False, 7, 2**53 + 1, 1234.56, 1e-7])
                 elif field != "id" and self.chance(share):
-                    record[name] = self.choice([["x"], {"y": 1}]) if self.chance(0.05) else self.text_for(field)
+                    nested = [["x"], {"y": 1}]
+                    is_nested = self.chance(0.05)
+                    record[name] = self.choice(nested) if is_nested else self.text_for(field)
         for key, child_keys in EMBEDDED_KEYS.items():
             if self.chance(share):
                 record[key] = self.embedded(child_keys)
@@ -271,7 +273,7 @@ class Maker(random.Random):
             file_format = self.choice(["json", "csv"])
             members = [*self.bundle(file_format), *self.bundle(file_format)[:2]]
             files += [
-                {"bundle_no": bundle_no, "programme": programme, "file_name": name, "file_text": text}
+                dict(bundle_no=bundle_no, programme=programme, file_name=name, file_text=text)
                 for name, text in members
             ]
         self.shuffle(files)
@@ -306,7 +308,11 @@ def make_tables(seed):
     ids = [*map(str, range(2, 90, 2)), "", "GR-1", "TEST_1", "test2", " TEST3", "4_TEST"]
     ids += [CLEF, LAST_OF_BASIC_PLANE]
     stored = [
-        {**maker.flat_row(i), "created_at": maker.choice([None, maker.moment()]), "updated_at": maker.moment()}
+        {
+            **maker.flat_row(i),
+            "created_at": maker.choice([None, maker.moment()]),
+            "updated_at": maker.moment(),
+        }
         for i in maker.sample(ids, len(ids))
     ]
     new_ids = [None, "1", "3", "3 ", "gr-1", *map(str, range(101, 140))]

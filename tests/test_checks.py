@@ -1,4 +1,4 @@
-"""Checks judge the table as it is, and tell their caller."""
+"""Checks take the table as it is, and tell their caller."""
 
 import pytest
 from pyspark.sql import functions as F

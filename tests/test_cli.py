@@ -51,8 +51,9 @@ def test_job_succeeds_and_writes_something(run, tmp_path, line):
 
 
 def test_what_a_load_staged_can_be_uploaded_elsewhere(spark, run, tmp_path):
-    assert run("load-json --input {data} --work {work} --target {target} --load-time 2026-01-01") == 0
-    run("insert --staged {work}/staged --work {work} --target {target}2 --load-time 2026-01-01")
+    options = "--work {work} --load-time 2026-01-01"
+    assert run("load-json --input {data} --target {target} " + options) == 0
+    run("insert --staged {work}/staged --target {target}2 " + options)
     loaded, inserted = (read_table(spark, str(tmp_path / name)) for name in ("target", "target2"))
     assert loaded.count() == inserted.count() > 0 and loaded.exceptAll(inserted).isEmpty()
     assert run("export-payloads --staged {work}/staged --output {out}") == 0

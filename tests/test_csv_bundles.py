@@ -31,7 +31,7 @@ def project_files(data_dir):
 
 
 def project_fields(text):
-    return [{name: record.get(name) for name in PROJECT_FIELDS} for record in model.csv_records(text)]
+    return [{name: row.get(name) for name in PROJECT_FIELDS} for row in model.csv_records(text)]
 
 
 def child_lists(files):
@@ -54,7 +54,7 @@ def child_lists(files):
 
 def test_project_files_are_appended_by_header_name(spark, data_dir):
     expected = [
-        {"file_no": file["file_no"], "record_no": number, "programmesource": file["programme"]} | row
+        dict(row, file_no=file["file_no"], record_no=number, programmesource=file["programme"])
         for file in project_files(data_dir)
         for number, row in enumerate(project_fields(file["file_text"]), start=1)
     ]
@@ -99,17 +99,19 @@ def test_header_drift_names_missing_and_extra_columns(spark, data_dir):
 
 
 def test_child_files_roll_up_per_bundle(spark, data_dir):
+    name_and_text = itemgetter("file_name", "file_text")
     expected = [
         {"bundle_no": bundle_no, "id": project_id, **lists}
         for (bundle_no,), files in model.grouped(csv_files(data_dir), "bundle_no").items()
-        for project_id, lists in child_lists(map(itemgetter("file_name", "file_text"), files)).items()
+        for project_id, lists in child_lists(map(name_and_text, files)).items()
     ]
     assert_same_rows(rows_of(bundles.csv_child_rollup(spark, data_dir)), expected)
 
 
 def test_legacy_load_equals_upserting_every_row_in_turn(spark, data_dir):
     rows = []
-    for archive in sorted(read_rows(data_dir, "archives"), key=itemgetter("priority", "archive_no")):
+    upload_order = itemgetter("priority", "archive_no")
+    for archive in sorted(read_rows(data_dir, "archives"), key=upload_order):
         members = model.archive_members(archive) if archive["file_format"] == "csv" else None
         files = {name: text for _, name, _, text in members or []}
         lists = child_lists(files.items())

@@ -1,4 +1,4 @@
-"""Sketches and samples stay within their error, and models beat their baselines on held-out rows."""
+"""Sketches and samples stay within their error; models beat their baselines on held-out rows."""
 
 import math
 from collections import Counter
@@ -109,7 +109,8 @@ def test_every_row_with_text_gets_a_label_of_the_train_rows(spark, data_dir):
 
 
 def test_every_row_with_a_grant_gets_a_cost(spark, data_dir):
-    rows = [r for r in read_rows(data_dir, "stored_projects") if is_positive(r["ecmaxcontribution"])]
+    table = read_rows(data_dir, "stored_projects")
+    rows = [row for row in table if is_positive(row["ecmaxcontribution"])]
     result = stored.total_cost_imputation(spark, data_dir).collect()
     folds = [(row["id"], fold_of(row, is_positive(row["totalcost"]))) for row in rows]
     assert sorted(row[:2] for row in result) == sorted(folds)

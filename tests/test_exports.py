@@ -50,7 +50,8 @@ def test_payload_files_are_utf8_and_lie_in_one_folder_per_load(spark, odd_dir, t
 
 
 def test_batches_are_measured_in_row_order(spark, data_dir):
-    payload = dict(loading.json_payload_export(spark, data_dir).select("row_no", "payload").collect())
+    exported = loading.json_payload_export(spark, data_dir)
+    payload = dict(exported.select("row_no", "payload").collect())
     staged = sorted(read_rows(data_dir, "staged_projects"), key=itemgetter("row_no"))
     expected = []
     for (load_no,), rows in model.grouped(staged, "load_no").items():
@@ -75,7 +76,8 @@ def test_batches_are_measured_in_row_order(spark, data_dir):
 
 
 def test_one_heavy_row_makes_its_batch_oversize(spark, tmp_path):
-    rows = [{"row_no": n, "load_no": 1, "title": "é" * (3 << 20 if n == 60 else 1)} for n in range(70)]
+    rows = [{"row_no": n, "load_no": 1, "title": "é"} for n in range(70)]
+    rows[60]["title"] *= 3 << 20
     write_rows(tmp_path / "staged_projects.parquet", "staged_projects", rows)
     batches = payloads.measure_batches(read_input(spark, str(tmp_path), "staged_projects"))
     found = batches.select("batch_no", "heaviest_row_no", "oversize").collect()
@@ -135,7 +137,7 @@ def test_a_refused_batch_stops_no_other(spark, tmp_path, workspace, policy, lost
 
 @pytest.fixture
 def post(monkeypatch):
-    """Post once to a service that gives these answers in turn; return the reply and the requests."""
+    """Post to a service that gives these answers in turn; return the reply and the requests."""
 
     def run(*answers):
         requests, pending = [], iter(answers)

@@ -74,7 +74,8 @@ def test_child_tables_fill_only_empty_embedded_lists(spark, data_dir):
     expected = []
     for row in objects(data_dir):
         project_id = model.canonical(model.picked_fields(row["record"])["id"])
-        own, offered = model.embedded_lists(row["record"], {}), children[row["programme"], project_id]
+        own = model.embedded_lists(row["record"], {})
+        offered = children[row["programme"], project_id]
         lists = {name: own[name] or offered.get(name) or own[name] for name in feed.FILLED_LISTS}
         n_filled = sum(lists[name] != own[name] for name in lists)
         expected.append(
@@ -128,7 +129,7 @@ def test_similar_names_are_sought_only_where_a_key_is_lacking(spark, data_dir):
     ):
         lacking = [record for _, record in records(data_dir) if key not in record]
         expected += [
-            {"expected_field": key, "similar_field": name, "n_records": n, "n_lacking": len(lacking)}
+            dict(expected_field=key, similar_field=name, n_records=n, n_lacking=len(lacking))
             for name, n in Counter(name for record in lacking for name in record).items()
             if key.lower() in name.lower().replace("_", "")
         ]

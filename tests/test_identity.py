@@ -27,7 +27,8 @@ def test_organization_names_are_linked_by_case_and_site(spark, data_dir):
         }
         for name, names in model.clusters(links).items()
     ]
-    assert_same_rows(rows_of(consolidation.organization_identity_clusters(spark, data_dir)), expected)
+    actual = consolidation.organization_identity_clusters(spark, data_dir)
+    assert_same_rows(rows_of(actual), expected)
 
 
 def test_project_rows_are_linked_by_id_record_number_and_doi(spark, data_dir):

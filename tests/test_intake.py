@@ -47,7 +47,10 @@ def test_a_folder_of_json_files_is_read_bundle_by_bundle(spark, tmp_path, worksp
 
 
 def test_a_folder_of_delimited_files_is_appended_by_name(spark, tmp_path, workspace):
-    files = {"a/project.csv": b"id;title\n1;x;y\n2;NA\n", "b/project.csv": b"TITLE;extra;id\nshort\n"}
+    files = {
+        "a/project.csv": b"id;title\n1;x;y\n2;NA\n",
+        "b/project.csv": b"TITLE;extra;id\nshort\n",
+    }
     rows = intake.append_csv_projects(
         read_file_folders(spark, folder_of(tmp_path, files)), workspace.folder
     )
@@ -58,14 +61,15 @@ def test_a_folder_of_delimited_files_is_appended_by_name(spark, tmp_path, worksp
 
 def test_rejected_deliveries_keep_their_body(spark, odd_dir, workspace):
     result = intake.validate_feed(read_input(spark, odd_dir, "project_feed"), workspace.folder)
-    judged = model.deliveries(odd_dir)
-    rejected = {row["delivery_no"]: row["body"] for row in judged if row["outcome"] != "ok"}
+    checked = model.deliveries(odd_dir)
+    rejected = {row["delivery_no"]: row["body"] for row in checked if row["outcome"] != "ok"}
     assert dict(result.quarantined.select("delivery_no", "body").collect()) == rejected
-    assert result.accepted.count() == result.n_accepted == len(judged) - len(rejected)
+    assert result.accepted.count() == result.n_accepted == len(checked) - len(rejected)
 
 
 def test_discovered_mapping_is_written_per_programme(spark, tmp_path, workspace):
-    members = [("project.json", '[{"projectID": null}, {"startdate": 1, "rcn": 2}]'), ("x.json", "{")]
+    records = '[{"projectID": null}, {"startdate": 1, "rcn": 2}]'
+    members = [("project.json", records), ("x.json", "{")]
     folders = folder_of(tmp_path, {"a.zip": zipped(members), "b.zip": b"<html>"})
     intake.discover_field_mapping(read_zip_folders(spark, folders, "json"), workspace.folder)
     assert read_report(workspace.folder, "field_mapping") == [

@@ -78,7 +78,8 @@ def offer(file, project_id, countries):
     records = file["records"].values()
     if file["role"] == "generic":
         fields = map(model.picked_fields, records)
-        return next((f | {"id": None} for f in fields if model.canonical(f["id"]) == project_id), {})
+        matching = (found for found in fields if model.canonical(found["id"]) == project_id)
+        return next(matching, {}) | {"id": None}
     own = [r for r in records if model.canonical(model.as_text(r.get("projectID"))) == project_id]
     if own and file["role"] == "legal_bases":
         return {"legalbasis": own[0].get("legalBasis")}
@@ -130,7 +131,8 @@ def test_records_come_out_of_any_envelope_with_equal_value(spark, data_dir, eith
         for number, record in file["records"].items()
     ]
     actual = rows_of(bundles.json_member_records(spark, data_dir))
-    assert_same_rows([row | {"record_json": json.loads(row["record_json"])} for row in actual], expected)
+    decoded = [row | {"record_json": json.loads(row["record_json"])} for row in actual]
+    assert_same_rows(decoded, expected)
 
 
 def dispatched(file, bundle):
@@ -152,7 +154,7 @@ def dispatched(file, bundle):
 
 def test_dispatch_gives_each_file_a_role_and_an_outcome(spark, data_dir, either_parser):
     expected = [
-        {name: file[name] for name in ("file_no", "bundle_no", "file_name")} | dispatched(file, files)
+        {c: file[c] for c in ("file_no", "bundle_no", "file_name")} | dispatched(file, files)
         for files in model.grouped(json_files(data_dir), "bundle_no").values()
         for file in files
     ]
@@ -213,7 +215,8 @@ def test_wide_append_keeps_every_leaf_of_every_record(spark, data_dir):
     for file in json_files(data_dir):
         for record_no, record in file["records"].items() if file["role"] == "main" else []:
             row = rows[file["file_no"], record_no]
-            assert (row.pop("programmesource"), row.pop("other_fields")) == (file["programme"], "{}")
+            assert row.pop("programmesource") == file["programme"]
+            assert row.pop("other_fields") == "{}"
             for field, (text, number) in model.leaves(record).items():
                 value = row.pop(field)
                 assert value == text if number is None else float(value) == number

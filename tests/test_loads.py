@@ -106,7 +106,7 @@ def test_folders_of_zips_load_by_programme_priority(spark, empty_dir, tmp_path,
     assert workspace.table("staged").read().count() == 4
 
 
-def test_a_stopped_rerun_goes_on_from_its_staged_rows(spark, odd_dir, workspace, target, monkeypatch):
+def test_a_stopped_rerun_reuses_its_staged_rows(spark, odd_dir, workspace, target, monkeypatch):
     def crash(*_args, **_options):
         raise OSError("made-up crash")
 

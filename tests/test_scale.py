@@ -56,7 +56,7 @@ def test_lookup_splits_a_hot_key_over_tasks(skewed, configure):
 def test_numbering_spreads_a_group_that_holds_most_rows(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(30_000).select(
-        "id", (F.col("id") * F.col("id") * F.col("id")).alias("row_no"), (F.col("id") < 9).alias("few")
+        "id", F.expr("id * id * id").alias("row_no"), (F.col("id") < 9).alias("few")
     )
     numbered = with_position(rows, "row_no", ["few"])
     assert largest_share(numbered) < 0.3
@@ -96,11 +96,15 @@ def test_country_names_are_the_same_for_any_size_of_country_table(spark, odd_dir
 
 
 def test_fields_beyond_the_widest_table_are_kept_as_json(spark):
-    bodies = [(1, '{"a.b": 9007199254740993, "c": 1, "n": "x"}'), (2, '{"a.b": 2, "c": 0.5, "d": 7}')]
-    records = decode_bodies(spark.createDataFrame(bodies, "n int, body string")).select("n", "record")
+    bodies = ['{"a.b": 9007199254740993, "c": 1, "n": "x"}', '{"a.b": 2, "c": 0.5, "d": 7}']
+    deliveries = spark.createDataFrame(list(enumerate(bodies, start=1)), "n int, body string")
+    records = decode_bodies(deliveries).select("n", "record")
     wide = widen(records, max_columns=2)
     assert wide.dtypes[:3] == [("n", "int"), ("a.b", "bigint"), ("c", "double")]
-    assert sorted(wide.collect()) == [(1, 9007199254740993, 1.0, '{"n":"x"}'), (2, 2, 0.5, '{"d":"7"}')]
+    assert sorted(wide.collect()) == [
+        (1, 9007199254740993, 1.0, '{"n":"x"}'),
+        (2, 2, 0.5, '{"d":"7"}'),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -133,7 +137,8 @@ def test_the_release_is_consolidated_from_one_scan_per_table(spark, odd_dir, con
 def test_scans_read_only_the_columns_and_rows_they_need(spark, odd_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     search = plan_of(stored.project_search(spark, odd_dir))
-    assert re.search(r"PushedFilters:.*EqualTo\(status,SIGNED\).*LessThanOrEqual\(startdate", search)
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", search)[1]
+    assert "EqualTo(status,SIGNED)" in pushed and "LessThanOrEqual(startdate" in pushed
     assert "objective" not in search
     assert "contactform" not in plan_of(consolidation.coordinator_rollup(spark, odd_dir))
 

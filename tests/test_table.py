@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordfold.schema import STORED_COLUMNS
-from recordfold.sinks.table import MAX_PATCHES, Table, project_table, read_table
+from recordfold.sinks.table import Table, project_table, read_table
 
 
 @pytest.fixture
@@ -35,13 +35,19 @@ def test_data_without_its_commit_file_is_invisible(spark, table):
         read_table(spark, table.path)
 
 
-def test_patches_override_by_key_and_are_compacted(spark, table):
-    expected = {}
-    for step in range(MAX_PATCHES + 3):
-        table.put(labelled(spark, step, step + 3, step))
-        expected |= dict.fromkeys(range(step, step + 3), step)
+def test_patches_override_by_key_until_they_outgrow_their_share(spark, table):
+    expected, n_parts = dict.fromkeys(range(20), -1), []
+    table.put(labelled(spark, 0, 20, -1))
+    for step in range(5):
+        n_parts.append(len(table.put(labelled(spark, 17 + step, 20 + step, step)).parts))
+        expected |= dict.fromkeys(range(17 + step, 20 + step), step)
         assert sorted(read_table(spark, table.path).collect()) == sorted(expected.items())
-    assert [version.is_patch for version in table.live_versions()] == [False, True]
+    assert n_parts == [2, 3, 1, 2, 3]
+
+
+def test_a_large_change_is_no_patch(spark, table):
+    table.replace(labelled(spark, 0, 20, 0))
+    assert table.takes_patch(5) and not table.takes_patch(6)
 
 
 def test_a_table_without_key_appends(spark, tmp_path):
@@ -70,7 +76,7 @@ def test_the_first_change_copies_the_origin_and_never_alters_it(spark, tmp_path)
 def test_plain_parquet_is_not_mistaken_for_an_empty_target(spark, table):
     labelled(spark, 0, 2, 0).write.parquet(table.path)
     with pytest.raises(ValueError, match="plain files"):
-        project_table(spark, table.path).read()
+        project_table(spark, table.path)
 
 
 def test_a_new_project_table_starts_empty(spark, table):

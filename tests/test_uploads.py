@@ -69,6 +69,19 @@ def test_upsert_accounts_for_every_row_and_can_be_repeated(odd_dir, workspace, t
     assert workspace.quarantine("no_id").read().count() == ids.count(None) > 0
 
 
+@pytest.mark.parametrize("columns", [None, ["title"]], ids=["whole_rows", "one_column"])
+def test_a_patch_gives_the_same_table_as_a_rewrite(target, job, monkeypatch, columns):
+    before = target.read()
+    rewriting = uploads.upsert_staged(*job, update_columns=columns)
+    rewritten = rows_of(target.read())
+
+    target.replace(before)
+    monkeypatch.setattr("recordfold.sinks.table.MAX_PATCHED_SHARE", 10)
+    assert uploads.upsert_staged(*job, update_columns=columns) == rewriting
+    assert target.latest().n_rows == rewriting.n_inserted + rewriting.n_updated < len(rewritten)
+    assert_same_rows(rows_of(target.read()), rewritten)
+
+
 def test_a_partial_upsert_can_be_repeated(target, job):
     uploads.upsert_staged(*job, update_columns=["totalcost"], insert_only_columns=["title"])
     once = rows_of(target.read())
@@ -117,7 +130,7 @@ def test_a_crash_at_a_commit_loses_and_repeats_nothing(
     write_text = filesystem.write_text
 
     def crash_at_second_load(spark, path, text):
-        is_doomed = path.startswith(f"{target.path}/v00000002")
+        is_doomed = path == f"{target.path}/_commits/v00000002.json"
         if is_committed or not is_doomed:
             write_text(spark, path, text)
         if is_doomed:
