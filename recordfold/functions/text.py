@@ -28,7 +28,8 @@ def trim(text: Column) -> Column:
 
 def has_text(text: Column) -> Column:
     """Whether there is anything but white space; false for null."""
-    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) != "", F.lit(False))
+    # A visible ASCII character at the start settles it without decoding the text.
+    return F.isnotnull(text) & (text.between("!", "~") | text.rlike(r"\P{IsWhite_Space}"))
 
 
 def empty_to_null(text: Column) -> Column:

@@ -45,7 +45,8 @@ def with_position(
     """
     slices = [*within, "_slice"]
     sliced = rows.withColumn("_slice", _slice_of(rows, order))
-    running_total = F.sum("count").over(Window.partitionBy(F.struct(*within)).orderBy("_slice"))
+    # A group has at most MAX_SLICES + 1 sizes, so one task can add them up.
+    running_total = F.sum("count").over(Window.partitionBy(*within).orderBy("_slice"))
     offsets = (
         sliced.groupBy(slices)
         .count()
