@@ -118,12 +118,16 @@ def _upload(spark: SparkSession, args: Namespace) -> tuple[str, Table, datetime]
 def _archives(spark: SparkSession, args: Namespace, file_format: str) -> DataFrame:
     if args.zips:
         return read_zip_folders(spark, dict(args.zips), file_format)
+    if not args.input:
+        raise SystemExit("give --input or --zips")
     return read_spread(spark, args.input, "archives")
 
 
 def _files(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.files:
         return read_file_folders(spark, dict(args.files))
+    if not args.input:
+        raise SystemExit("give --input or --files")
     return read_spread(spark, args.input, "member_files")
 
 
@@ -345,7 +349,9 @@ def build_parser() -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
         for option in options:
-            job.add_argument(option, **_OPTIONS[option])
+            argument = job.add_argument(option, **_OPTIONS[option])
+            if option == "--input" and ("--zips" in options or "--files" in options):
+                argument.required = False
     return parser
 
 

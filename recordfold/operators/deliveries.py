@@ -19,7 +19,7 @@ from recordfold.operators.children import PROJECT_KEY, Child, finish_lists, roll
 from recordfold.operators.consolidate import as_flat_rows, with_ids
 from recordfold.operators.joins import fill_gaps
 from recordfold.operators.shape import has_content, with_elements
-from recordfold.schema import CONTENT_FIELDS, PROJECT_FIELDS
+from recordfold.schema import CONTENT_FIELDS, FLAT_COLUMNS, PROJECT_FIELDS
 from recordfold.sources.feed import decode_bodies
 
 OK = "ok"
@@ -64,9 +64,9 @@ def validate(deliveries: DataFrame, extra_fields: Sequence[str] = ()) -> DataFra
 
 
 def to_flat_rows(deliveries: DataFrame, countries: DataFrame) -> DataFrame:
-    """One flat row, typed and cleaned, for each valid delivery."""
-    records = with_fields(decode_bodies(deliveries.select("programme", "body")))
-    return as_flat_rows(with_embedded_lists(records, countries))
+    """Add to each delivery the flat columns, typed and cleaned, that its body gives."""
+    records = with_embedded_lists(with_fields(decode_bodies(deliveries)), countries)
+    return as_flat_rows(records, extra=deliveries.drop(*FLAT_COLUMNS).columns)
 
 
 def fill_from_children(records: DataFrame, children: Mapping[Child, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordfold.functions.coerce import typed
-from recordfold.functions.expressions import constant
+from recordfold.functions.expressions import constant, using
 from recordfold.functions.json_values import as_type
 from recordfold.operators.children import CHILDREN, FIRST_ROW_COLUMNS, finish_lists, with_project_id
 from recordfold.operators.consolidate import as_flat_rows, winners, with_ids
@@ -110,7 +110,7 @@ def extract_records(files: DataFrame, countries: DataFrame) -> DataFrame:
     sorted_out = elements.withColumns(
         {
             "is_record": F.isnotnull(record),
-            "child": F.when(~has_fields, _child_values(record)),
+            "child": F.when(~has_fields, using(record, _child_values)),
             "record": F.when(has_fields, record),
         }
     )

@@ -16,23 +16,25 @@ def coercion_losses(projects: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per programme and field, how many given values typing turns into null, and the first one."""
 
     def cell(name: str) -> Column:
+        is_given = has_text(F.col(name))
+        lost_text = F.when(is_given & F.isnull(typed(name)), F.col(name))
         return F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).alias("text"),
-            F.isnull(typed(name)).alias("is_lost"),
+            F.lit(name).alias("column_name"), is_given.alias("is_given"), lost_text.alias("lost")
         )
 
-    n_given, n_lost = F.count_if("is_given"), F.count("lost_row_no")
+    n_given = F.sum(F.when(F.col("is_given"), F.col("n")).otherwise(0))
+    n_lost = F.sum(F.when(F.isnotnull("lost"), F.col("n")).otherwise(0))
+    # Picking a text makes Spark sort its input, so the cells are counted first.
     return (
         projects.select("programme", "row_no", F.inline(F.array(*map(cell, fields))))
-        .withColumn("is_given", has_text(F.col("text")))
-        .withColumn("lost_row_no", F.when(F.col("is_given") & F.col("is_lost"), F.col("row_no")))
+        .groupBy("programme", "column_name", "is_given", "lost")
+        .agg(F.count("*").alias("n"), F.min("row_no").alias("row_no"))
         .groupBy("programme", "column_name")
         .agg(
             n_given.alias("n_given"),
             n_lost.alias("n_lost"),
             percent(n_lost, n_given).alias("lost_pct"),
-            F.min_by("text", "lost_row_no").alias("example"),
+            F.min_by("lost", F.when(F.isnotnull("lost"), F.col("row_no"))).alias("example"),
         )
     )
 

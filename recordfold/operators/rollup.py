@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordfold.functions.lists import SEPARATOR, tidy_items
+from recordfold.functions.lists import SEPARATOR
 from recordfold.functions.text import trim
 from recordfold.operators.dedupe import keep_first
-from recordfold.operators.shape import with_elements
 
 # A key with about this many rows or more is crowded: its rows must not meet in one task.
 CROWDED_ROWS = 10_000
@@ -100,23 +99,25 @@ class Rollup:
     def gather(self, rows: DataFrame) -> DataFrame:
         """One row per key, with the result of each text column."""
         columns = self._text_columns(rows)
+        trimmed = {name: trim(F.col(name)) for name in columns if name not in self.first_only}
+
+        def result(name: str) -> Column:
+            values = F.col(f"rows.{name}")
+            if name in self.first_only:
+                return F.get(F.array_compact(values), 0)
+            items = F.array_compact(F.array_remove(F.array_distinct(values), ""))
+            return F.when(F.isnotnull(F.array_max(values)), items)
+
         # Collecting saves nothing before the shuffle. After it, Spark sorts by the grouping
         # columns, which is fastest if the most selective of them comes first.
-        gathered = (
-            rows.repartition(*self.keys)
+        return (
+            rows.withColumns(trimmed)
+            .repartition(*self.keys)
             .groupBy(*reversed(self.keys))
-            .agg(F.sort_array(F.collect_list(F.struct(self.order, *columns))).alias("_rows"))
+            .agg(F.sort_array(F.collect_list(F.struct(self.order, *columns))).alias("rows"))
+            .select(*self.keys, *(result(name).alias(name) for name in columns))
         )
 
-        def listed(values: Column) -> Column:
-            return F.when(F.exists(values, F.isnotnull), tidy_items(F.array_distinct(values)))
-
-        if lists := [name for name in columns if name not in self.first_only]:
-            arrays = F.transform(F.array(*(f"_rows.{name}" for name in lists)), listed)
-            gathered = with_elements(gathered, arrays, lists)
-        firsts = {c: F.get(F.array_compact(f"_rows.{c}"), 0) for c in columns if c not in lists}
-        return gathered.withColumns(firsts).select(*self.keys, *columns)
-
     def _text_columns(self, rows: DataFrame) -> list[str]:
         return [name for name in rows.columns if name not in (*self.keys, self.order)]
 

@@ -27,6 +27,7 @@ from recordfold.sinks.table import Facts, Table
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources import delimited
 from recordfold.sources.archives import describe_members, unpack_as_files
+from recordfold.sources.countries import read_countries
 from recordfold.sources.tables import read_input, read_spread
 
 log = logging.getLogger(__name__)
@@ -93,7 +94,7 @@ def _upload(
 
 def load_json_archives(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None,
     staging_dir: str,
     target: Table,
     load_time: datetime,
@@ -104,11 +105,12 @@ def load_json_archives(
 ) -> LoadSummary:
     """The main load: zipped JSON bundles, where the leading programme's first row of an id wins.
 
-    `archives` replaces the archive table of `data_dir`, for instance by `read_zip_folders`. In
-    test mode everything is staged, but only the first `test_rows` rows are uploaded.
+    `archives` replaces the archive table of `data_dir`, for instance by `read_zip_folders`; the
+    folder is then needed only for country names of your own. In test mode everything is staged,
+    but only the first `test_rows` rows are uploaded.
     """
     workspace = Workspace(spark, staging_dir)
-    countries = read_input(spark, data_dir, "countries")
+    countries = read_countries(spark, data_dir)
     if archives is None:
         archives = read_spread(spark, data_dir, "archives")
     files = unpack_as_files(archives, "json")
@@ -132,7 +134,7 @@ def load_json_archives(
 
 def load_csv_archives(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None,
     staging_dir: str,
     target: Table,
     load_time: datetime,

@@ -23,9 +23,13 @@ def _projects(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cleaned_content(
     projects: DataFrame, clean: TextRule, scrub: TextRule, limit: int
 ) -> DataFrame:
-    longest = F.greatest(*(F.length(scrub(F.col(name))) for name in CONTENT_FIELDS), F.lit(0))
+    def is_cut(raw: Column) -> Column:
+        # Scrubbing only shortens a text, so a short one need not be scrubbed a second time.
+        return (F.octet_length(raw) > limit) & (F.length(scrub(raw)) > limit)
+
+    was_cut = F.greatest(*(is_cut(F.col(name)) for name in CONTENT_FIELDS), F.lit(False))
     cleaned = [clean(F.col(name)).alias(name) for name in CONTENT_FIELDS]
-    return projects.select("row_no", *cleaned, (longest > limit).alias("was_cut"))
+    return projects.select("row_no", *cleaned, was_cut.alias("was_cut"))
 
 
 def id_canonical(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from recordfold.operators.completeness import percent
 from recordfold.operators.dedupe import keep_last
 from recordfold.operators.deliveries import OK, to_flat_rows, validate
 from recordfold.plans.uploads import upsert_into
-from recordfold.scratch import cached, scratch_table
+from recordfold.scratch import scratch_table
 from recordfold.session import run_together
 from recordfold.sinks.table import Table
 from recordfold.sinks.workspace import Workspace
@@ -68,22 +68,25 @@ def start_feed_upsert(
     quarantine = workspace.quarantine("deliveries", key=("delivery_no",))
     is_ok = F.col("outcome") == OK
 
-    def upsert(deliveries: DataFrame, batch_id: int) -> None:
-        if n_rows := deliveries.count():
-            rows = to_flat_rows(deliveries, countries)
+    def upsert(valid: DataFrame, batch_id: int) -> None:
+        if n_rows := valid.count():
+            rows = _not_outdated(valid, versions)
             run_together(
                 spark,
                 lambda: upsert_into(target, rows, n_rows, load_time or datetime.now(timezone.utc)),
-                lambda: put_once(versions, deliveries.select("id", *_VERSION_ORDER), batch_id),
+                lambda: put_once(versions, rows.select("id", *_VERSION_ORDER), batch_id),
             )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = _not_outdated(keep_last(batch.where(is_ok), ["id"], _VERSION_ORDER), versions)
-        with cached(batch), cached(latest):
+        # Valid deliveries compete by id; a rejected one only with its own copies.
+        contenders = batch.withColumn("reject_no", F.when(~is_ok, F.col("delivery_no")))
+        latest = keep_last(contenders, ["id", "reject_no"], _VERSION_ORDER)
+        with scratch_table(to_flat_rows(latest, countries), "deliveries") as rows:
+            rejected = rows.where(~is_ok).select(*feed.columns, "outcome")
             run_together(
                 spark,
-                lambda: upsert(latest, batch_id),
-                lambda: put_once(quarantine, distinct_deliveries(batch.where(~is_ok)), batch_id),
+                lambda: upsert(rows.where(is_ok), batch_id),
+                lambda: put_once(quarantine, rejected, batch_id),
             )
 
     return start(validate(feed), apply, workspace, interval)

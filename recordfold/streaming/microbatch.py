@@ -68,7 +68,8 @@ def first_sightings(stream: DataFrame, key: str) -> DataFrame:
 
     `dropDuplicates` would shuffle every copy of a key to one task. This is an aggregation, which
     merges copies before the shuffle. It keeps the time of the key's first batch, and passes the
-    key on only while that is the current batch. A repeated batch keeps its time.
+    key on only while that is the current batch. Spark saves a batch's time with its progress,
+    so a repeated batch keeps it; the clock must only not be set back behind an earlier batch.
     """
     others = stream.drop(key).columns
     return (

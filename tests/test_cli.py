@@ -1,10 +1,13 @@
 """The command line reaches every job, and its exit status tells the outcome."""
 
+import json
+
 import pytest
 
 from recordfold import cli
 from recordfold.sinks.table import read_table
 from recordfold.sources.tables import table_path
+from tests.support.odd_data import zipped
 
 JOBS = [
     "load-csv --input {data} --work {work} --target {target} --start-from {stored}",
@@ -60,6 +63,18 @@ def test_what_a_load_staged_can_be_uploaded_elsewhere(spark, run, tmp_path):
     assert run("upload-remote --staged {work}/staged --work {work} --dry-run") == 0
 
 
+def test_downloads_alone_are_enough_for_a_load(spark, run, tmp_path):
+    members = [{"country": code} for code in (" de", "NA", "EL")]
+    project = {"id": 1, "title": "t", "organizations": members}
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "a.zip").write_bytes(zipped([("project.json", json.dumps(project))]))
+    assert run("load-json --zips lead={out} --work {work} --target {target}") == 0
+    row = read_table(spark, str(tmp_path / "target")).first()
+    assert (row.programmesource, row.org_country_names) == ("lead", "Germany | Namibia | EL")
+    with pytest.raises(SystemExit, match="--input or --zips"):
+        run("load-json --work {work} --target {target}")
+
+
 def test_a_failed_check_fails_the_process(run, empty_dir):
     empty_table = table_path(empty_dir, "stored_projects")
     assert run(f"check-quality --table {empty_table} --work {{work}}") == 1
