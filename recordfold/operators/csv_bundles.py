@@ -32,6 +32,12 @@ _BUNDLE_KEY = ("bundle_no", "id")
 _PER_PROJECT = Rollup(_BUNDLE_KEY, "place")
 
 
+def split_members(files: DataFrame) -> DataFrame:
+    """The split records of the files that a load reads. Any other file keeps one empty row."""
+    text = F.when(F.col("file_name").isin(MAIN_FILE, *CHILD_FILES), F.col("file_text"))
+    return delimited.split_records(files.withColumn("file_text", text))
+
+
 def project_records(records: DataFrame) -> DataFrame:
     """The split records of project files that fit their header."""
     return delimited.kept_records(records).where(F.col("file_name") == MAIN_FILE)

@@ -99,13 +99,17 @@ def _child_values(record: Column) -> Column:
     return F.struct(read(CHILD_KEY).alias("projectid"), *values)
 
 
-def extract_records(files: DataFrame, countries: DataFrame) -> DataFrame:
-    """Everything a load needs of the files, in plain columns, from a single parse.
+def split_members(files: DataFrame) -> DataFrame:
+    """One row per element of the parsed members, and one for each member without any."""
+    return explode_records(parse_members(files))
 
-    One row per element, and one with a null `record_no` per file without any. Main and generic
-    records have their project fields and embedded lists, child records the struct `child`.
+
+def extract_records(elements: DataFrame, countries: DataFrame) -> DataFrame:
+    """Everything a load needs of the split members, in plain columns, so it parses them once.
+
+    Main and generic records get their project fields and embedded lists, child records the
+    struct `child`.
     """
-    elements = explode_records(parse_members(files))
     record, has_fields = F.col("record"), _plays(MAIN, GENERIC)
     sorted_out = elements.withColumns(
         {

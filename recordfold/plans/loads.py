@@ -26,7 +26,7 @@ from recordfold.session import run_together
 from recordfold.sinks.table import Facts, Table
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources import delimited
-from recordfold.sources.archives import describe_members, unpack_as_files
+from recordfold.sources.archives import describe_members, unpack_records
 from recordfold.sources.countries import read_countries
 from recordfold.sources.tables import read_input, read_spread
 
@@ -113,7 +113,8 @@ def load_json_archives(
     countries = read_countries(spark, data_dir)
     if archives is None:
         archives = read_spread(spark, data_dir, "archives")
-    files = unpack_as_files(archives, "json")
+    elements = unpack_records(archives, "json", json_bundles.split_members)
+    extracted = json_bundles.extract_records(elements, countries)
 
     def stage(records: DataFrame) -> Staged:
         no_id = without_id(json_bundles.main_records(records))
@@ -124,7 +125,7 @@ def load_json_archives(
         skipped = members.where(F.col("outcome") != json_bundles.USED)
         workspace.set_aside("members", describe_members(skipped))
 
-    with scratch_table(json_bundles.extract_records(files, countries), "json-records") as records:
+    with scratch_table(extracted, "json-records") as records:
         staged, _ = run_together(spark, lambda: stage(records), lambda: report_skipped(records))
     if test_mode:
         staged = _first_rows(staged, json_bundles.BUNDLE_ORDER, test_rows)
@@ -149,10 +150,7 @@ def load_csv_archives(
     workspace = Workspace(spark, staging_dir)
     if archives is None:
         archives = read_spread(spark, data_dir, "archives")
-    is_read = F.col("file_name").isin(csv_bundles.MAIN_FILE, *csv_bundles.CHILD_FILES)
-    files = unpack_as_files(archives, "csv").withColumn(
-        "file_text", F.when(is_read, F.col("file_text"))
-    )
+    split = unpack_records(archives, "csv", csv_bundles.split_members)
 
     def stage(records: DataFrame) -> Staged:
         no_id = without_id(csv_bundles.project_rows(records), clean_legacy_text)
@@ -162,7 +160,7 @@ def load_csv_archives(
         workspace.set_aside("members", describe_members(csv_bundles.skipped_files(records)))
         workspace.set_aside("records", delimited.overlong_records(records).drop("unpacked"))
 
-    with scratch_table(delimited.split_records(files), "csv-records") as records:
+    with scratch_table(split, "csv-records") as records:
         staged, _, n_offered = run_together(
             spark,
             lambda: stage(records),

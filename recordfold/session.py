@@ -20,6 +20,7 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # These cut the fixed cost of planning a wide table, which every small batch pays.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
 }

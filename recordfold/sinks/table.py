@@ -154,7 +154,7 @@ class Table:
         if self.origin:
             return self.spark.read.parquet(self.origin)
         if self.initial_schema:
-            return self.spark.createDataFrame([], self.initial_schema)
+            return self.spark.createDataFrame([], self.initial_schema).limit(0)
         raise FileNotFoundError(f"no table has been committed at {self.path}")
 
     def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +24,9 @@ NOT_UTF8 = "not_utf8"
 BAD_ARCHIVE = "bad_archive"
 NO_DATA = "no_data"
 
+# An archive of this size takes one task some tens of seconds to load.
+LARGE_ARCHIVE_BYTES = 16 << 20
+
 _MEMBER_SCHEMA = pa.schema(
     [
         ("member_no", pa.int32()),
@@ -129,6 +132,24 @@ def unpack_as_files(archives: DataFrame, file_format: str) -> DataFrame:
     )
 
 
+def unpack_records(
+    archives: DataFrame, file_format: str, split: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The records that `split` finds in the rows of `unpack_as_files`.
+
+    Ordinary archives are processed where they lie. A large one would hold up its task, so its
+    members, and then its records, are dealt out to others.
+    """
+    archives = archives.where(F.col("file_format") == file_format)
+    is_large = F.coalesce(F.octet_length("zip_bytes"), F.lit(0)) > LARGE_ARCHIVE_BYTES
+    records = split(unpack_as_files(archives.where(~is_large), file_format))
+    if archives.where(is_large).count() == 0:
+        return records
+    file_key = ("bundle_no", "file_no")
+    members = unpack_as_files(archives.where(is_large), file_format).repartition(*file_key)
+    return records.unionByName(split(members).repartition(*file_key, "record_no"))
+
+
 def describe_members(files: DataFrame, *details: str) -> DataFrame:
     """Rows of `unpack_as_files` with their `outcome`, or with why they could not be unpacked."""
     outcome = F.when(F.col("unpacked") != OK, F.col("unpacked")).otherwise(F.col("outcome"))

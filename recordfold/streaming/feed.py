@@ -19,7 +19,6 @@ from recordfold.scratch import scratch_table
 from recordfold.session import run_together
 from recordfold.sinks.table import Table
 from recordfold.sinks.workspace import Workspace
-from recordfold.sources.feed import distinct_deliveries
 from recordfold.streaming.microbatch import first_sightings, put_once, start, with_running_totals
 
 # The tables that these jobs keep in their work folder.

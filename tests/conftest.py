@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         # On tables this small, nearly all the time goes into planning and compiling.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)

@@ -74,11 +74,15 @@ def test_legacy_load_lets_a_bad_row_fail_alone(spark, tmp_path, workspace, targe
     }
 
 
-def test_loading_twice_gives_the_same_table(spark, odd_dir, workspace, target):
-    loads.load_json_archives(spark, odd_dir, workspace.folder, target, LOAD_TIME)
-    once = rows_of(target.read())
-    again = loads.load_json_archives(spark, odd_dir, workspace.folder, target, LOAD_TIME)
-    assert again.n_inserted == 0
+@pytest.mark.parametrize("load", [loads.load_json_archives, loads.load_csv_archives])
+def test_loading_again_gives_the_same_table_even_with_archives_dealt_out(
+    spark, odd_dir, workspace, target, monkeypatch, load
+):
+    load(spark, odd_dir, workspace.folder, target, LOAD_TIME)
+    once, skipped = rows_of(target.read()), skipped_members(workspace)
+    monkeypatch.setattr("recordfold.sources.archives.LARGE_ARCHIVE_BYTES", 1500)
+    again = load(spark, odd_dir, workspace.folder, target, LOAD_TIME)
+    assert (again.n_inserted, skipped_members(workspace)) == (0, skipped)
     assert_same_rows(rows_of(target.read()), once)
 
 
