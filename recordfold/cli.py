@@ -66,7 +66,7 @@ def _positive(text: str) -> int:
 
 _FOLDERS = {"nargs": "+", "type": _labelled_folder, "metavar": "PROGRAMME=FOLDER"}
 _OPTIONS = {
-    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of those below"},
     "--input": {"required": True, "help": "folder of the input tables"},
     "--work": {"required": True, "help": "folder for staged rows, quarantine and reports"},
     "--target": {"required": True, "help": "the stored table to change"},
@@ -340,13 +340,24 @@ def query(spark: SparkSession, args: Namespace) -> None:
     QUERIES[args.name](spark, args.input).write.parquet(args.output)
 
 
+def _describe_queries() -> str:
+    purposes = (f"  {name}\n      {run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
+    return "\n".join(["queries:", *sorted(purposes)])
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser, with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="recordfold", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for run, options in _COMMANDS.items():
         name = run.__name__.replace("_", "-")
-        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+        job = jobs.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=_describe_queries() if run is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         job.set_defaults(run=run)
         for option in options:
             argument = job.add_argument(option, **_OPTIONS[option])

@@ -129,9 +129,9 @@ class Rollup:
         """The leading entries of each list that is cut, sought in parts and then among those."""
         # Enough values for their separators to pass the cut, plus '' and null, which aren't listed.
         n_values = (length // len(SEPARATOR) + 2) + 2
-        lot = F.xxhash64("value")
+        lot, parts = F.xxhash64("value"), [*self.keys, "slot", "_part"]
         for n_parts in (LIST_PARTS, 1):
             # In the other lists each value is a part of its own, and so it stays.
-            parts = entries.withColumn("_part", F.when(is_cut, lot % n_parts).otherwise(lot))
-            entries = keep_first(parts, [*self.keys, "slot", "_part"], [self.order], n_values)
+            part = F.when(is_cut, F.pmod(lot, n_parts)).otherwise(lot)
+            entries = keep_first(entries.withColumn("_part", part), parts, [self.order], n_values)
         return entries

@@ -19,9 +19,11 @@ from recordfold.operators.shape import conform, with_finite_amounts
 from recordfold.plans.checks import write_quality_report
 from recordfold.schema import FLAT_COLUMNS, STAMP_COLUMNS
 from recordfold.session import run_together
-from recordfold.sinks.table import Facts, Table, read_table
+from recordfold.sinks.table import Facts, Table, count_commits, read_table
 from recordfold.sinks.workspace import Workspace
 
+_PROGRESS_COLUMNS = ("load_no", "n_rows", "n_rejected", "n_inserted", "n_updated", "n_stored")
+
 
 @dataclass(frozen=True)
 class LoadSummary:
@@ -53,10 +55,12 @@ class LoadSummary:
 def read_staged(spark: SparkSession, location: str) -> DataFrame:
     """Staged rows with `row_no` and `load_no`. Fails if there is no table at the location.
 
-    The table that a full load stages is a single run with unique ids, so any fixed order does.
+    The table that a full load stages may lack both. Each of its versions is a run of its own, and
+    its ids are unique, so any fixed order does.
     """
     staged = read_table(spark, location)
-    defaults = {"row_no": F.xxhash64("id"), "load_no": F.lit(1).cast("bigint")}
+    run_no = F.lit(count_commits(spark, location)).cast("bigint")
+    defaults = {"row_no": F.xxhash64("id"), "load_no": run_no}
     absent = {name: value for name, value in defaults.items() if name not in staged.columns}
     return staged.withColumns(absent)
 
@@ -155,9 +159,6 @@ def insert_staged(
     return conclude(summary, target, workspace, check_quality=True), triaged.rows
 
 
-_PROGRESS_COLUMNS = ("load_no", "n_rows", "n_rejected", "n_inserted", "n_updated", "n_stored")
-
-
 def _completed_loads(target: Table, staged_location: str) -> list[dict[str, Any]]:
     commits = (version.facts for version in target.history())
     return [facts for facts in commits if facts.get("staged_location") == staged_location]
@@ -196,11 +197,14 @@ def upload_runs(
         .agg(F.count("*").alias("n_rows"), F.count_if(F.isnull("id")).alias("n_rejected"))
     )
     pending, n_stored = run_together(spark, sizes.collect, lambda: target.read().count())
+
+    # The rejects of all loads are set aside at once; a restart finds them there already.
     all_loads = sorted(done + [load.load_no for load in pending])
     covered = {"staged_location": staged_location, "loads": all_loads}
     earlier = workspace.quarantine("no_id").latest()
     if earlier is None or earlier.facts != covered:
         workspace.set_aside("no_id", _rows_without_id(staged), covered)
+
     for load in sorted(pending)[:max_loads]:
         incoming = merge.last_versions(staged.where(F.col("load_no") == load.load_no))
         facts = {"staged_location": staged_location, "n_stored_before": n_stored, **load.asDict()}

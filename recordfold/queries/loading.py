@@ -7,7 +7,7 @@ from recordfold.operators import merge, payloads
 from recordfold.plans import exports, loads, uploads
 from recordfold.queries.sandbox import LOAD_TIME, sandbox, staged_location
 from recordfold.scratch import new_folder
-from recordfold.sinks.remote import dry_run
+from recordfold.sinks.remote import Sender, dry_run
 from recordfold.sources.tables import read_input
 
 
@@ -107,13 +107,13 @@ def json_payload_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_no", "load_no", "id", "payload")
 
 
-def remote_store_upload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts of a dry run of the remote upload: all requests are built, none is sent.
+def remote_store_upload(spark: SparkSession, data_dir: str, send: Sender = dry_run) -> DataFrame:
+    """The receipt of each JSON batch in an upload of the staged rows to the remote service.
 
-    To send them, pass a `RestTable` to `exports.upload_remote`.
+    Unless `send` is a `RestTable`, this is a dry run: all requests are built, but none is sent.
     """
     rule = payloads.UploadRule(payloads.BATCH_SIZE, payloads.RETRY_ROWS)
     work_dir = new_folder(spark, "remote-upload")
-    _, receipts = exports.upload_remote(spark, staged_location(data_dir), work_dir, dry_run, rule)
+    _, receipts = exports.upload_remote(spark, staged_location(data_dir), work_dir, send, rule)
     failed = F.col("failed_ids")
     return receipts.withColumns({"n_failed": F.size(failed), "failed_ids": F.to_json(failed)})

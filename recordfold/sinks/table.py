@@ -193,6 +193,12 @@ def project_table(spark: SparkSession, path: str, origin: str | None = None) ->
     return Table(spark, path, ("id",), origin, typed_ddl(STORED_COLUMNS))
 
 
+def count_commits(spark: SparkSession, location: str) -> int:
+    """How many writes the table at a location has committed; plain Parquet data counts as one."""
+    commits = filesystem.list_names(spark, f"{location}/_commits")
+    return max(1, sum(name.endswith(".json") for name in commits))
+
+
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """The rows at a location that holds either a `Table` or plain Parquet data."""
     names = filesystem.list_names(spark, location)

@@ -25,17 +25,10 @@ def start(
     With an `interval` such as '5 minutes' the query keeps running; without, it stops once it has
     processed what is there.
     """
-
-    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for a stateful stream. The handler's own joins are
-        # batch queries, and need it to split hot keys.
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-        handle(batch, batch_id)
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle_adaptively)
+        .foreachBatch(handle)
         .option("checkpointLocation", workspace.progress_folder)
         .trigger(**trigger)
         .start()

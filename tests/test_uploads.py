@@ -146,3 +146,12 @@ def test_a_crash_at_a_commit_loses_and_repeats_nothing(
     unbroken = model.after_upserts(odd_dir, staged_rows(odd_dir, "load_no", "row_no"))
     assert_same_rows(rows_of(target.read()), unbroken)
     assert workspace.quarantine("no_id").read().count() == sum(r["n_rejected"] for r in record)
+
+
+def test_a_restaged_table_is_a_new_run(spark, workspace, target):
+    staged = workspace.table("staged")
+    for title in ("first", "second"):
+        staged.replace(spark.createDataFrame([("new", title)], "id string, title string"))
+        record = uploads.upload_runs(spark, staged.path, workspace.folder, target, LOAD_TIME)
+    assert record.select("load_no", "n_inserted", "n_updated").collect() == [(1, 1, 0), (2, 0, 1)]
+    assert target.read().where("id = 'new'").first().title == "second"
