@@ -1,4 +1,4 @@
-"""Many-to-one joins that hold up when one key, or null, has a large share of the rows."""
+"""Joins that spare a large table its shuffle, or hold up when one key has most of the rows."""
 
 from collections.abc import Sequence
 
@@ -16,6 +16,16 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The rows that match one of at most `n_keys` keys. If these are few, `rows` isn't shuffled."""
+    return rows.join(broadcast_if_small(keys, n_keys), keys.columns, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The rows that `having_keys` leaves out."""
+    return rows.join(broadcast_if_small(keys, n_keys), keys.columns, "left_anti")
+
+
 def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join `values`, which has one row per key. Null keys match nothing.
 

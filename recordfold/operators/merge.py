@@ -51,14 +51,13 @@ def upsert(
     incoming: DataFrame,
     load_time: datetime,
     update_columns: Sequence[str] | None = None,
-    changed_only: bool = False,
 ) -> DataFrame:
     """The stored table after upserting `incoming`, which has one row per non-null id.
 
     A stored id has its `update_columns` overwritten, nulls included; by default these are all
     columns that `incoming` supplies. A new id gets all supplied columns. Both get the load time
     as `updated_at`, the new one also as `created_at`. The added column `action` says which of
-    the two happened, or 'unchanged'; `changed_only` leaves the unchanged rows out.
+    the two happened, or 'unchanged'.
     """
     supplied = flat_columns_of(incoming.drop("id"))
     if lacking := {*supplied, *STAMP_COLUMNS} - set(stored.columns):
@@ -69,10 +68,7 @@ def upsert(
 
     old = stored.withColumn("is_stored", F.lit(True))
     new = with_finite_amounts(incoming).select("id", *supplied, stamp(load_time).alias("load_time"))
-    if changed_only:
-        # A small upload can be broadcast to this join, which spares the table a shuffle.
-        old = old.join(incoming.select("id"), "id", "left_semi")
-    joined = new.alias("new").join(old.alias("old"), "id", "left" if changed_only else "full")
+    joined = new.alias("new").join(old.alias("old"), "id", "full")
 
     is_offered, is_new = "new.load_time IS NOT NULL", "old.is_stored IS NULL"
     values = {name: f"`{name}`" for name in stored.columns}

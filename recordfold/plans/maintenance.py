@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.operators.consolidate import with_ids
+from recordfold.operators.joins import lacking_keys
 from recordfold.operators.shape import evolve
 from recordfold.operators.stored_lists import fill_country_names
 from recordfold.schema import COLUMN_TYPES, STORED_COLUMNS
@@ -18,38 +19,33 @@ TRIAL_ID_PATTERN = "TEST%"
 ADDED_COLUMNS = ("org_country_names",)
 
 
-def _delete(target: Table, work_dir: str, deleted: DataFrame, remaining: DataFrame) -> int:
-    """Record what goes in the table `deleted`, and only then commit the remaining rows."""
+def _delete(target: Table, work_dir: str, doomed: DataFrame) -> int:
+    """Record the doomed rows in the table `deleted`, then delete exactly the recorded ids."""
     workspace = Workspace(target.spark, work_dir)
-    n_deleted = workspace.table("deleted").replace(deleted).n_rows
+    record = workspace.table("deleted")
+    n_deleted = record.replace(doomed).n_rows
     if n_deleted:
-        target.replace(remaining)
+        target.replace(lacking_keys(target.read(), record.read().select("id"), n_deleted))
     workspace.write_summary("deletion", {"table": target.path, "n_deleted": n_deleted})
     return n_deleted
 
 
 def delete_matching(target: Table, work_dir: str, id_pattern: str = TRIAL_ID_PATTERN) -> int:
     """List and then delete the rows whose id matches a case-sensitive SQL LIKE pattern."""
-    stored = target.read()
-    matches = F.col("id").like(id_pattern)
-    return _delete(target, work_dir, stored.where(matches), stored.where(~matches))
+    return _delete(target, work_dir, target.read().where(F.col("id").like(id_pattern)))
 
 
 def delete_ids(target: Table, work_dir: str, ids: DataFrame) -> int:
     """List and then delete the rows whose id is in the column `id` of `ids`."""
-    stored, keys = target.read(), ids.select("id").distinct()
-    return _delete(
-        target, work_dir, stored.join(keys, "id", "left_semi"), stored.join(keys, "id", "left_anti")
-    )
+    keys = ids.select("id").distinct()
+    return _delete(target, work_dir, target.read().join(keys, "id", "left_semi"))
 
 
 def delete_unlisted(spark: SparkSession, data_dir: str, work_dir: str, target: Table) -> int:
     """Record the ids of, and then delete, the projects that the release no longer lists."""
-    stored = target.read()
     release = with_ids(read_input(spark, data_dir, "raw_projects"))
     listed = release.select(F.col("stored_id").alias("id")).distinct()
-    unlisted = stored.select("id").join(listed, "id", "left_anti")
-    return _delete(target, work_dir, unlisted, stored.join(listed, "id", "left_semi"))
+    return _delete(target, work_dir, target.read().select("id").join(listed, "id", "left_anti"))
 
 
 def migrate_layout(target: Table, work_dir: str) -> list[tuple[str, str]]:

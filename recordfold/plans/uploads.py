@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.operators import merge
+from recordfold.operators.joins import having_keys
 from recordfold.operators.shape import conform, with_finite_amounts
 from recordfold.plans.checks import write_quality_report
 from recordfold.schema import FLAT_COLUMNS, STAMP_COLUMNS
@@ -78,15 +79,16 @@ def upsert_into(
 
     If the rows are few next to the table, only they are written, as a patch.
     """
-    as_patch = target.takes_patch(n_rows)
-    merged = merge.upsert(target.read(), incoming, load_time, update_columns, as_patch)
+    stored, write = target.read(), target.replace
+    if target.takes_patch(n_rows):
+        stored, write = having_keys(stored, incoming.select("id"), n_rows), target.patch
+    merged = merge.upsert(stored, incoming, load_time, update_columns)
     actions = Observation()
     rows = merged.observe(
         actions,
         F.count_if(F.col("action") == merge.INSERT).alias("n_inserted"),
         F.count_if(F.col("action") == merge.UPDATE).alias("n_updated"),
     ).drop("action")
-    write = target.patch if as_patch else target.replace
     write(rows, facts, actions)
     return actions.get
 

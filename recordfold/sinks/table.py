@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from recordfold import filesystem
 from recordfold.operators.dedupe import keep_last
+from recordfold.operators.joins import lacking_keys
 from recordfold.schema import STORED_COLUMNS, typed_ddl
 
 # Patches cost every reader a join. A keyed table is written whole again once they would exceed
@@ -109,7 +110,8 @@ class Table:
         # Version folders sort by age, and so do the paths of their files.
         dated = patches.withColumn("_file", F.col("_metadata.file_path"))
         newest = keep_last(dated, version.key, ["_file"]).drop("_file")
-        return newest.unionByName(whole.join(patches, version.key, "left_anti"))
+        n_patched = sum(version.parts[name] for name in newer)
+        return newest.unionByName(lacking_keys(whole, patches.select(version.key), n_patched))
 
     def takes_patch(self, n_rows: int = 0) -> bool:
         """Whether a change of so many rows may be a patch, or must write the table whole."""

@@ -14,6 +14,7 @@ from recordfold.functions.coerce import typed
 from recordfold.operators.completeness import percent
 from recordfold.operators.dedupe import keep_last
 from recordfold.operators.deliveries import OK, to_flat_rows, validate
+from recordfold.operators.joins import having_keys
 from recordfold.plans.uploads import upsert_into
 from recordfold.scratch import scratch_table
 from recordfold.session import run_together
@@ -30,7 +31,7 @@ _WATCHED_FIELDS = ("startdate", "totalcost")
 _SECONDS_PER_DAY = 86_400
 
 
-def _not_outdated(deliveries: DataFrame, versions: Table) -> DataFrame:
+def _not_outdated(deliveries: DataFrame, n_rows: int, versions: Table) -> DataFrame:
     """The deliveries that are at least as new as the version last applied for their id.
 
     An equal version counts, so a repeated batch upserts its rows again whichever of the two
@@ -38,10 +39,8 @@ def _not_outdated(deliveries: DataFrame, versions: Table) -> DataFrame:
     """
     if not versions.exists():
         return deliveries
-    applied = (
-        versions.read()
-        .join(deliveries, "id", "left_semi")
-        .select("id", F.struct(*_VERSION_ORDER).alias("applied"))
+    applied = having_keys(versions.read(), deliveries.select("id"), n_rows).select(
+        "id", F.struct(*_VERSION_ORDER).alias("applied")
     )
     is_current = F.isnull("applied") | (F.struct(*_VERSION_ORDER) >= F.col("applied"))
     return deliveries.join(applied, "id", "left").where(is_current).drop("applied")
@@ -69,7 +68,7 @@ def start_feed_upsert(
 
     def upsert(valid: DataFrame, batch_id: int) -> None:
         if n_rows := valid.count():
-            rows = _not_outdated(valid, versions)
+            rows = _not_outdated(valid, n_rows, versions)
             run_together(
                 spark,
                 lambda: upsert_into(target, rows, n_rows, load_time or datetime.now(timezone.utc)),
@@ -130,8 +129,7 @@ def start_new_projects(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_table(batch, "sightings") as sighted:
-            # A small batch can be broadcast to this join, which spares the stored ids a shuffle.
-            known = stored.select("id").join(sighted, "id", "left_semi")
+            known = having_keys(stored.select("id"), sighted.select("id"), sighted.count())
             put_once(new_projects, sighted.join(known, "id", "left_anti"), batch_id)
 
     return start(first_sightings(valid, "id"), apply, workspace, interval)

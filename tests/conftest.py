@@ -12,7 +12,7 @@ from recordfold.sources.tables import table_path
 from tests.support import odd_data
 from tests.support.tables import write_tables
 
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
 
 
 @pytest.fixture(scope="session")
@@ -23,11 +23,12 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # On tables this small, nearly all the time goes into planning and compiling.
+        # On tables this small, nearly all the time goes into planning, compiling and allocating.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         # A zone far from UTC exposes any result that depends on it.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

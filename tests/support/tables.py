@@ -55,6 +55,11 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame):
+    """The physical plan of a DataFrame, as text."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _sort_key(value):
     if isinstance(value, datetime):
         return repr(value.astimezone(timezone.utc))

@@ -16,14 +16,11 @@ from recordfold.operators.structure import widen
 from recordfold.queries import bundles, consolidation, feed, quality, stored
 from recordfold.sources import tables
 from recordfold.sources.feed import decode_bodies
+from tests.support.tables import plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def largest_share(rows):
     """The share of the rows that the fullest partition holds."""
     partitions = rows.select("*", F.spark_partition_id().alias("partition")).toArrow()["partition"]

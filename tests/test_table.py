@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recordfold.schema import STORED_COLUMNS
 from recordfold.sinks.table import Table, project_table, read_table
+from tests.support.tables import plan_of
 
 
 @pytest.fixture
@@ -45,6 +46,13 @@ def test_patches_override_by_key_until_they_outgrow_their_share(spark, table):
     assert n_parts == [2, 3, 1, 2, 3]
 
 
+def test_reading_a_patched_table_shuffles_only_the_patches(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table.replace(labelled(spark, 0, 20, 0))
+    table.patch(labelled(spark, 0, 2, 1))
+    assert plan_of(table.read()).count("Exchange hashpartitioning") == 1
+
+
 def test_a_large_change_is_no_patch(spark, table):
     table.replace(labelled(spark, 0, 20, 0))
     assert table.takes_patch(5) and not table.takes_patch(6)
