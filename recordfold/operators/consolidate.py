@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from recordfold.functions.coerce import canonical_id, typed
 from recordfold.functions.text import MAX_LENGTH, can_fill, clean_text, fill_gap
-from recordfold.operators.children import LEGAL_BASES, PROJECT_KEY, Child, roll_up_children
+from recordfold.operators.children import (
+    LEGAL_BASES,
+    PROJECT_KEY,
+    Child,
+    child_values,
+    roll_up_children,
+)
 from recordfold.operators.dedupe import keep_first
 from recordfold.operators.joins import fill_gaps, offered, with_offers
 from recordfold.operators.rollup import Cut
@@ -76,8 +82,9 @@ def consolidate(
 def fill_legal_basis(projects: DataFrame, legal_bases: DataFrame) -> DataFrame:
     """Each project row's legal basis, taken from its first legal-basis row where it has none."""
     rows = projects.select("row_no", "programme", typed("id").alias("id"), "legalbasis")
+    first_rows = keep_first(child_values({LEGAL_BASES: legal_bases}), PROJECT_KEY, ["row_no"])
     own, first = F.col("legalbasis"), offered("legalbasis")
-    return with_offers(rows, roll_up_children({LEGAL_BASES: legal_bases}), PROJECT_KEY).select(
+    return with_offers(rows, first_rows.drop("row_no"), PROJECT_KEY).select(
         "row_no",
         "id",
         first.alias("child_legalbasis"),

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,30 +35,36 @@ def _slice_of(rows: DataFrame, order: str) -> Column:
     return F.aggregate(constant(steps, "array<int>"), F.lit(0), bisect)
 
 
+def _with_offset(rows: DataFrame, sizes: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add `_offset`: the total `count` of the group's slices before the row's own.
+
+    A group has at most MAX_SLICES + 1 sizes. Those of a single group become part of the plan.
+    """
+    if not within:
+        counts = dict(sizes.collect())
+        in_order = (counts.get(number, 0) for number in range(max(counts, default=0)))
+        offsets = constant(list(accumulate(in_order, initial=0)), "array<bigint>")
+        return rows.withColumn("_offset", F.get(offsets, "_slice"))
+    running_total = F.sum("count").over(Window.partitionBy(*within).orderBy("_slice"))
+    per_slice = sizes.select(*within, "_slice", (running_total - F.col("count")).alias("_offset"))
+    return rows.join(per_slice, [*within, "_slice"], "left")
+
+
 def with_position(
     rows: DataFrame, order: str, within: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
     """Add each row's place, from 1, by the unique number or text `order`, per `within` group.
 
-    The order column is cut into slices. Rows are numbered inside their slice, and the sizes of
-    the slices before it are added. The rows are shuffled once; the other passes read only the
-    `order` and `within` columns.
+    None of these columns may be null. The order column is cut into slices. Rows are numbered
+    inside their slice, and the sizes of the slices before it are added. The rows are shuffled
+    once; the other passes read only the `order` and `within` columns.
     """
     slices = [*within, "_slice"]
     sliced = rows.withColumn("_slice", _slice_of(rows, order))
-    # A group has at most MAX_SLICES + 1 sizes, so one task can add them up.
-    running_total = F.sum("count").over(Window.partitionBy(*within).orderBy("_slice"))
-    offsets = (
-        sliced.groupBy(slices)
-        .count()
-        .select(*slices, (running_total - F.col("count")).alias("_offset"))
-    )
     place = F.row_number().over(Window.partitionBy(slices).orderBy(order))
-    return (
-        sliced.withColumn("_place", place)
-        .join(offsets, slices, "left")
-        .select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(name))
-    )
+    sizes = sliced.groupBy(slices).count()
+    placed = _with_offset(sliced.withColumn("_place", place), sizes, within)
+    return placed.select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(name))
 
 
 def batch_of(position: Column, size: Column | int) -> Column:

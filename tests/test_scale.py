@@ -60,6 +60,10 @@ def test_numbering_spreads_a_group_that_holds_most_rows(spark, configure):
     assert numbered.where("position <> id + 1 - IF(few, 0, 9)").isEmpty()
     assert numbered.where(F.isnotnull("position")).count() == 30_000
 
+    as_one_group = with_position(rows, "row_no")
+    assert "SinglePartition" not in plan_of(as_one_group)
+    assert as_one_group.where("position = id + 1").count() == 30_000
+
 
 def test_dedupe_thins_out_each_partition_before_the_shuffle(skewed):
     plan = plan_of(keep_first(skewed, ["key"], ["id"]))
