@@ -1,6 +1,8 @@
 """The shared Spark session and the data sets that every query is checked on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -65,6 +67,27 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def results(spark, sample_dir, odd_dir, empty_dir):
+    """A query's results by data set. They are computed side by side, as each leaves cores idle."""
+
+    @cache
+    def compute(query):
+        def run(folder):
+            return query(spark, folder).toArrow()
+
+        with ThreadPoolExecutor() as pool:
+            return {folder: pool.submit(run, folder) for folder in (sample_dir, odd_dir, empty_dir)}
+
+    return compute
+
+
+@pytest.fixture
+def rows_from(results, data_dir):
+    """The rows, as dicts, that a query gives on the test's data set."""
+    return lambda query: results(query)[data_dir].result().to_pylist()
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -35,8 +35,8 @@ CASES = [
 
 
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, statement)
+def test_query_matches_its_sql(results, data_dir, query, statement):
+    actual, expected = results(query)[data_dir].result(), run_sql(data_dir, statement)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

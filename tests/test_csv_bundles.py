@@ -6,7 +6,7 @@ from operator import itemgetter
 from recordfold.queries import bundles, loading
 from recordfold.schema import PROJECT_FIELDS
 from tests.support import model
-from tests.support.tables import assert_same_rows, read_rows, rows_of
+from tests.support.tables import assert_same_rows, read_rows
 
 # Each list, with the file and column that it comes from.
 LISTS = {
@@ -52,16 +52,16 @@ def child_lists(files):
     }
 
 
-def test_project_files_are_appended_by_header_name(spark, data_dir):
+def test_project_files_are_appended_by_header_name(rows_from, data_dir):
     expected = [
         dict(row, file_no=file["file_no"], record_no=number, programmesource=file["programme"])
         for file in project_files(data_dir)
         for number, row in enumerate(project_fields(file["file_text"]), start=1)
     ]
-    assert_same_rows(rows_of(bundles.csv_project_append(spark, data_dir)), expected)
+    assert_same_rows(rows_from(bundles.csv_project_append), expected)
 
 
-def test_audit_counts_full_short_and_skipped_records(spark, data_dir):
+def test_audit_counts_full_short_and_skipped_records(rows_from, data_dir):
     expected = []
     for file in csv_files(data_dir):
         n_columns, *widths = map(len, model.csv_lines(file["file_text"]) or [[]])
@@ -75,10 +75,10 @@ def test_audit_counts_full_short_and_skipped_records(spark, data_dir):
                 "n_skipped": sum(width > n_columns for width in widths),
             }
         )
-    assert_same_rows(rows_of(bundles.csv_read_audit(spark, data_dir)), expected)
+    assert_same_rows(rows_from(bundles.csv_read_audit), expected)
 
 
-def test_header_drift_names_missing_and_extra_columns(spark, data_dir):
+def test_header_drift_names_missing_and_extra_columns(rows_from, data_dir):
     expected = []
     for (programme,), files in model.grouped(project_files(data_dir), "programme").items():
         headers = [line for file in files for line in model.csv_lines(file["file_text"])[:1]]
@@ -95,20 +95,20 @@ def test_header_drift_names_missing_and_extra_columns(spark, data_dir):
             }
             for name, n_files in drift.items()
         ]
-    assert_same_rows(rows_of(bundles.csv_header_drift(spark, data_dir)), expected)
+    assert_same_rows(rows_from(bundles.csv_header_drift), expected)
 
 
-def test_child_files_roll_up_per_bundle(spark, data_dir):
+def test_child_files_roll_up_per_bundle(rows_from, data_dir):
     name_and_text = itemgetter("file_name", "file_text")
     expected = [
         {"bundle_no": bundle_no, "id": project_id, **lists}
         for (bundle_no,), files in model.grouped(csv_files(data_dir), "bundle_no").items()
         for project_id, lists in child_lists(map(name_and_text, files)).items()
     ]
-    assert_same_rows(rows_of(bundles.csv_child_rollup(spark, data_dir)), expected)
+    assert_same_rows(rows_from(bundles.csv_child_rollup), expected)
 
 
-def test_legacy_load_equals_upserting_every_row_in_turn(spark, data_dir):
+def test_legacy_load_equals_upserting_every_row_in_turn(rows_from, data_dir):
     rows = []
     upload_order = itemgetter("priority", "archive_no")
     for archive in sorted(read_rows(data_dir, "archives"), key=upload_order):
@@ -119,4 +119,4 @@ def test_legacy_load_equals_upserting_every_row_in_turn(spark, data_dir):
             own = lists.get(model.canonical(fields["id"]), dict.fromkeys(LISTS))
             rows.append(model.flat_row(fields | own, archive["programme"], model.legacy_clean))
     expected = model.after_upserts(data_dir, [row for row in rows if row["id"] is not None])
-    assert_same_rows(rows_of(loading.csv_full_load(spark, data_dir)), expected)
+    assert_same_rows(rows_from(loading.csv_full_load), expected)

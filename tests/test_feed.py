@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 from recordfold.queries import consolidation_sql, feed
 from tests.support import model
-from tests.support.tables import assert_same_rows, rows_of, run_sql
+from tests.support.tables import assert_same_rows, run_sql
 
 
 def objects(data_dir):
@@ -15,12 +15,12 @@ def records(data_dir):
     return [(row["delivery_no"], row["record"]) for row in objects(data_dir)]
 
 
-def test_validation_gives_each_delivery_its_first_reason(spark, data_dir):
+def test_validation_gives_each_delivery_its_first_reason(rows_from, data_dir):
     expected = [
         {name: row[name] for name in ("delivery_no", "id", "outcome")}
         for row in model.deliveries(data_dir)
     ]
-    assert_same_rows(rows_of(feed.feed_validation(spark, data_dir)), expected)
+    assert_same_rows(rows_from(feed.feed_validation), expected)
 
 
 def test_odd_feed_has_every_outcome(odd_dir):
@@ -28,33 +28,33 @@ def test_odd_feed_has_every_outcome(odd_dir):
     assert outcomes == {"ok", "no_body", "bad_json", "not_object", "no_id", "no_content"}
 
 
-def test_fields_are_picked_through_aliases_and_typed(spark, data_dir):
+def test_fields_are_picked_through_aliases_and_typed(rows_from, data_dir):
     expected = [
         {"delivery_no": number, **model.typed(model.picked_fields(record))}
         for number, record in records(data_dir)
     ]
-    assert_same_rows(rows_of(feed.project_field_mapping(spark, data_dir)), expected)
+    assert_same_rows(rows_from(feed.project_field_mapping), expected)
 
 
-def test_flattening_names_every_leaf(spark, data_dir):
+def test_flattening_names_every_leaf(rows_from, data_dir):
     expected = [
         {"delivery_no": delivery_no, "field": field, "text_value": text, "number_value": number}
         for delivery_no, record in records(data_dir)
         for field, (text, number) in model.leaves(record).items()
     ]
-    assert_same_rows(rows_of(feed.json_flatten(spark, data_dir)), expected)
+    assert_same_rows(rows_from(feed.json_flatten), expected)
 
 
-def test_embedded_children_become_lists(spark, data_dir):
+def test_embedded_children_become_lists(rows_from, data_dir):
     countries = model.country_names(data_dir)
     expected = [
         {"delivery_no": number, **model.embedded_lists(record, countries)}
         for number, record in records(data_dir)
     ]
-    assert_same_rows(rows_of(feed.embedded_rollup(spark, data_dir)), expected)
+    assert_same_rows(rows_from(feed.embedded_rollup), expected)
 
 
-def test_other_arrays_of_objects_become_lists(spark, data_dir):
+def test_other_arrays_of_objects_become_lists(rows_from, data_dir):
     expected = []
     for number, record in records(data_dir):
         for key in record.keys() - model.EMBEDDING_KEYS:
@@ -63,10 +63,10 @@ def test_other_arrays_of_objects_become_lists(spark, data_dir):
                     names = model.element_names(record[key])
                     row = {"field": key, "joined": " | ".join(names), "n_values": len(names)}
                     expected.append({"delivery_no": number, **row})
-    assert_same_rows(rows_of(feed.list_struct_extract(spark, data_dir)), expected)
+    assert_same_rows(rows_from(feed.list_struct_extract), expected)
 
 
-def test_child_tables_fill_only_empty_embedded_lists(spark, data_dir):
+def test_child_tables_fill_only_empty_embedded_lists(rows_from, data_dir):
     children = defaultdict(dict)
     for statement in (consolidation_sql.ORGANIZATION_ROLLUP, consolidation_sql.TOPICS_ROLLUP):
         for row in run_sql(data_dir, statement).to_pylist():
@@ -81,10 +81,10 @@ def test_child_tables_fill_only_empty_embedded_lists(spark, data_dir):
         expected.append(
             {"delivery_no": row["delivery_no"], "id": project_id, **lists, "n_filled": n_filled}
         )
-    assert_same_rows(rows_of(feed.embedded_child_fill(spark, data_dir)), expected)
+    assert_same_rows(rows_from(feed.embedded_child_fill), expected)
 
 
-def test_type_profile_tells_digits_in_quotes_from_numbers(spark, data_dir):
+def test_type_profile_tells_digits_in_quotes_from_numbers(rows_from, data_dir):
     kinds = {str: "string", list: "array", dict: "object", bool: "boolean", type(None): "null"}
     values = defaultdict(list)
     for _, record in records(data_dir):
@@ -99,10 +99,10 @@ def test_type_profile_tells_digits_in_quotes_from_numbers(spark, data_dir):
         }
         for (key, kind), found in values.items()
     ]
-    assert_same_rows(rows_of(feed.field_type_profile(spark, data_dir)), expected)
+    assert_same_rows(rows_from(feed.field_type_profile), expected)
 
 
-def test_field_report_counts_values_and_shows_the_first_text(spark, data_dir):
+def test_field_report_counts_values_and_shows_the_first_text(rows_from, data_dir):
     expected = []
     for (programme,), rows in model.grouped(objects(data_dir), "programme").items():
         flattened = [model.leaves(row["record"]) for row in rows]
@@ -118,10 +118,10 @@ def test_field_report_counts_values_and_shows_the_first_text(spark, data_dir):
                     "example": f"{text[:50]}..." if text and len(text) > 50 else text,
                 }
             )
-    assert_same_rows(rows_of(feed.extracted_field_report(spark, data_dir)), expected)
+    assert_same_rows(rows_from(feed.extracted_field_report), expected)
 
 
-def test_similar_names_are_sought_only_where_a_key_is_lacking(spark, data_dir):
+def test_similar_names_are_sought_only_where_a_key_is_lacking(rows_from, data_dir):
     expected = []
     for key in (
         *("startDate", "endDate", "contentUpdateDate"),
@@ -133,4 +133,4 @@ def test_similar_names_are_sought_only_where_a_key_is_lacking(spark, data_dir):
             for name, n in Counter(name for record in lacking for name in record).items()
             if key.lower() in name.lower().replace("_", "")
         ]
-    assert_same_rows(rows_of(feed.similar_field_names(spark, data_dir)), expected)
+    assert_same_rows(rows_from(feed.similar_field_names), expected)

@@ -99,7 +99,7 @@ def filled(values, files, countries):
     return values
 
 
-def test_unpacking_lists_members_and_damaged_archives(spark, data_dir):
+def test_unpacking_lists_members_and_damaged_archives(rows_from, data_dir):
     expected = []
     for archive in read_rows(data_dir, "archives"):
         members = model.archive_members(archive)
@@ -116,7 +116,7 @@ def test_unpacking_lists_members_and_damaged_archives(spark, data_dir):
                     "outcome": outcome if number else "bad_archive",
                 }
             )
-    assert_same_rows(rows_of(bundles.archive_unpack(spark, data_dir)), expected)
+    assert_same_rows(rows_from(bundles.archive_unpack), expected)
 
 
 def test_records_come_out_of_any_envelope_with_equal_value(spark, data_dir, either_parser):
@@ -161,7 +161,7 @@ def test_dispatch_gives_each_file_a_role_and_an_outcome(spark, data_dir, either_
     assert_same_rows(rows_of(bundles.member_dispatch(spark, data_dir)), expected)
 
 
-def test_inventory_accounts_for_every_archive_and_member(spark, data_dir):
+def test_inventory_accounts_for_every_archive_and_member(rows_from, data_dir):
     expected = []
     for archive, files in json_archives(data_dir):
         place = {"archive_no": archive["archive_no"], "programme": archive["programme"]}
@@ -173,10 +173,10 @@ def test_inventory_accounts_for_every_archive_and_member(spark, data_dir):
         for (number, name, _, text), file in zip(members or [], files):
             row = {**place, "member_no": number, "member_name": name, **dispatched(file, files)}
             expected.append(row | {"outcome": "not_utf8"} if text is None else row)
-    assert_same_rows(rows_of(bundles.archive_inventory(spark, data_dir)), expected)
+    assert_same_rows(rows_from(bundles.archive_inventory), expected)
 
 
-def test_generic_files_fill_gaps_in_file_order(spark, data_dir):
+def test_generic_files_fill_gaps_in_file_order(rows_from, data_dir):
     expected = []
     by_role = model.grouped(json_files(data_dir), "bundle_no", "role")
     for file in json_files(data_dir):
@@ -186,10 +186,10 @@ def test_generic_files_fill_gaps_in_file_order(spark, data_dir):
             n_filled = sum(own[name] != values[name] for name in own)
             place = {"file_no": file["file_no"], "record_no": number}
             expected.append({**place, **model.typed(values), "n_filled": n_filled})
-    assert_same_rows(rows_of(bundles.generic_member_fill(spark, data_dir)), expected)
+    assert_same_rows(rows_from(bundles.generic_member_fill), expected)
 
 
-def test_field_frequency_counts_exact_keys(spark, data_dir):
+def test_field_frequency_counts_exact_keys(rows_from, data_dir):
     expected = []
     kinds = model.grouped(json_files(data_dir), "programme", "file_name")
     for (programme, name), files in kinds.items():
@@ -205,11 +205,11 @@ def test_field_frequency_counts_exact_keys(spark, data_dir):
             }
             for key, n_present in Counter(key for record in records for key in record).items()
         ]
-    assert_same_rows(rows_of(bundles.field_frequency(spark, data_dir)), expected)
+    assert_same_rows(rows_from(bundles.field_frequency), expected)
 
 
-def test_wide_append_keeps_every_leaf_of_every_record(spark, data_dir):
-    wide = rows_of(bundles.wide_source_append(spark, data_dir))
+def test_wide_append_keeps_every_leaf_of_every_record(rows_from, data_dir):
+    wide = rows_from(bundles.wide_source_append)
     rows = {(row.pop("file_no"), row.pop("record_no")): row for row in wide}
     assert len(rows) == len(wide) == len(main_records(json_files(data_dir)))
     for file in json_files(data_dir):
@@ -223,7 +223,7 @@ def test_wide_append_keeps_every_leaf_of_every_record(spark, data_dir):
             assert set(row.values()) <= {None}
 
 
-def test_mapping_discovery_counts_expected_keys(spark, data_dir):
+def test_mapping_discovery_counts_expected_keys(rows_from, data_dir):
     records = [
         {"programme": archive["programme"], "record": record}
         for archive, files in json_archives(data_dir)
@@ -241,10 +241,10 @@ def test_mapping_discovery_counts_expected_keys(spark, data_dir):
         for (programme,), rows in model.grouped(records, "programme").items()
         for column, key in SOURCE_SPELLING.items()
     ]
-    assert_same_rows(rows_of(bundles.field_mapping_discovery(spark, data_dir)), expected)
+    assert_same_rows(rows_from(bundles.field_mapping_discovery), expected)
 
 
-def test_main_load_upserts_the_first_meaningful_row_of_each_id(spark, data_dir):
+def test_main_load_upserts_the_first_meaningful_row_of_each_id(rows_from, data_dir):
     countries, winners = model.country_names(data_dir), {}
     for archive, files in json_archives(data_dir):
         for record in main_records(files):
@@ -254,4 +254,4 @@ def test_main_load_upserts_the_first_meaningful_row_of_each_id(spark, data_dir):
             if model.has_content(values) and row["id"] is not None:
                 winners.setdefault(row["id"], row)
     expected = model.after_upserts(data_dir, winners.values())
-    assert_same_rows(rows_of(loading.json_full_load(spark, data_dir)), expected)
+    assert_same_rows(rows_from(loading.json_full_load), expected)

@@ -118,8 +118,8 @@ def test_insert_fails_clearly_without_a_staged_table(spark, tmp_path, job):
         uploads.insert_staged(spark, str(tmp_path / "absent"), *job[2:])
 
 
-def test_progress_record_after_a_stop(spark, data_dir):
-    actual = rows_of(loading.resumable_upload(spark, data_dir))
+def test_progress_record_after_a_stop(rows_from, data_dir):
+    actual = rows_from(loading.resumable_upload)
     assert_same_rows(actual, expected_progress(data_dir))
 
 
