@@ -26,10 +26,25 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The size of a file in bytes."""
+def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The URI and size of each file at or below a path that isn't hidden, listed as needed."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        uri = entry.getPath().toString()
+        if uri.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if entry.isDirectory():
+            yield from data_files(spark, uri)
+        else:
+            yield uri, entry.getLen()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI that Spark takes a path to mean."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def count_row_groups(spark: SparkSession, path: str) -> int:

@@ -1,49 +1,16 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node merges into the one with the smallest hash among itself and its
-neighbours. That removes a constant share of the nodes whatever the shape of the graph, so chains
-of any length need only logarithmically many steps. Each step's result is written to the shared
-folder, so a lost executor costs part of one step.
+In each step every node points to the one with the smallest hash among itself and its neighbours,
+and merges into the node two pointers on. That removes a constant share of the nodes whatever the
+shape of the graph, so chains of any length need only logarithmically many steps. Each step's result
+is written to the shared folder, so a lost executor costs part of one step.
 """
 
-import sys
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordfold.operators.joins import lookup
-from recordfold.scratch import materialize, materialize_counted
-
-# Tasks receive this module's code with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Once the counted edges are this few, one task finishes sooner than another step would start.
-MAX_TASK_EDGES = 500_000
-
-
-def _roots(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
-    """For nodes numbered from 0, the smallest node of each one's component."""
-    parent = np.arange(n_nodes)
-    while not np.array_equal(parent[left], parent[right]):
-        ends = np.sort([parent[left], parent[right]], axis=0)
-        np.minimum.at(parent, ends[1], ends[0])
-        while not np.array_equal(parent[parent], parent):
-            parent = parent[parent]
-    return parent
-
-
-def _label_remainder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    edges = list(batches)
-    if edges:
-        ends = [batch["a"] for batch in edges] + [batch["b"] for batch in edges]
-        coded = pa.concat_arrays(ends).dictionary_encode()
-        nodes = coded.dictionary
-        roots = _roots(*np.split(coded.indices.to_numpy(), 2), len(nodes))
-        yield pa.record_batch({"node": nodes, "cluster": nodes.take(roots)})
+from recordfold.scratch import materialize, scratch_space
 
 
 def _proper_edges(pairs: DataFrame) -> DataFrame:
@@ -52,42 +19,49 @@ def _proper_edges(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the `cluster` that it merges into."""
+def _relabel(
+    rows: DataFrame, column: str, labels: DataFrame, n_labels: int | None = None
+) -> DataFrame:
+    """Replace the nodes in a column by their clusters; nodes without one stay."""
+    found = lookup(rows, labels.toDF(column, "_label"), [column], n_labels)
+    return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
+def _choose_merges(edges: DataFrame, n_nodes: int, step: int) -> DataFrame:
+    """For each of at most `n_nodes` nodes, the `cluster` that it merges into."""
 
     def with_lot(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("end"))
+        # The first step goes by the nodes' own order, which collapses a star around its smallest.
+        # Then a seed serves twice: a hub takes on its lowest hash, and next draws in the rest.
+        lot = F.xxhash64(end, F.lit((step + 1) // 2)) if step else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(end).alias("end"))
 
     lower_end = F.least(with_lot("a"), with_lot("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["end"].alias("cluster"))
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their clusters; nodes without one stay."""
-    found = lookup(rows, labels.toDF(column, "_label"), [column])
-    return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    pointers = offers.groupBy("node").agg(F.min("offer")["end"].alias("cluster"))
+    return _relabel(pointers, "cluster", pointers, n_nodes)
 
 
-def connected_components(pairs: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(pairs: DataFrame) -> DataFrame:
     """For each `node` that two columns of `pairs` link to another, the `cluster` it belongs to.
 
     A cluster is named by one of its nodes.
     """
-    edges, n_edges = materialize_counted(_proper_edges(pairs.toDF("a", "b")), "edges")
-    steps = []
-    while n_edges > max_task_edges:
-        # A seed serves twice: a hub takes on its lowest hash first, and then draws in the rest.
-        merges = materialize(_choose_merges(edges, seed=len(steps) // 2), "merges")
-        contracted = _relabel(_relabel(edges, "a", merges), "b", merges)
-        edges, n_edges = materialize_counted(_proper_edges(contracted), "edges")
-        steps.append(merges)
-
-    label_schema = edges.toDF("node", "cluster").schema
-    labels = materialize(edges.coalesce(1).mapInArrow(_label_remainder, label_schema), "labels")
-    for merges in reversed(steps):
-        labels = materialize(_relabel(merges, "cluster", labels), "labels")
-    return labels
+    with scratch_space(pairs.sparkSession, "contraction") as scratch:
+        edges, n_edges = scratch.save(_proper_edges(pairs.toDF("a", "b")))
+        steps = []
+        while n_edges:
+            merges, n_nodes = scratch.save(_choose_merges(edges, 2 * n_edges, len(steps)))
+            steps.append((merges, n_nodes))
+            contracted = _relabel(_relabel(edges, "a", merges, n_nodes), "b", merges, n_nodes)
+            edges, n_edges = scratch.save(_proper_edges(contracted))
+        if not steps:
+            return pairs.toDF("node", "cluster").limit(0)
+
+        labels, n_labels = steps.pop()
+        for merges, n_nodes in reversed(steps):
+            labels, n_labels = _relabel(merges, "cluster", labels, n_labels), n_nodes
+        return materialize(labels, "labels")
 
 
 def with_cluster(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:

@@ -26,15 +26,21 @@ def lacking_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
     return rows.join(broadcast_if_small(keys, n_keys), keys.columns, "left_anti")
 
 
-def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], n_values: int | None = None
+) -> DataFrame:
     """Left-join `values`, which has one row per key. Null keys match nothing.
 
+    Narrow `values` are broadcast if `n_values`, a bound on their number, is given and small.
+
     Adaptive execution splits an oversized join partition over many tasks, but only if both sides
     come straight from a shuffle. `values` is usually an aggregate that is partitioned by the keys
     already, which rules the split out. Joining on the keys packed into a struct gives it a
     shuffle of its own, at one row per key, and so lets Spark split the hot keys of `rows`.
     """
     packed = values.dropna(subset=list(keys)).withColumn("_keys", F.struct(*keys)).drop(*keys)
+    if n_values is not None:
+        packed = broadcast_if_small(packed, n_values)
     return rows.join(packed, F.struct(*keys) == F.col("_keys"), "left").drop("_keys")
 
 

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,19 +43,40 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
-@contextmanager
-def scratch_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `materialize`, for the length of a block. The folder made for it is then removed."""
-    spark = rows.sparkSession
-    with filesystem.temporary_folder(spark, _shared_folder(spark), f"recordfold-{label}") as folder:
-        yield _write_and_read(rows, f"{folder}/rows")
+def _write_and_count(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    written = Observation()
+    saved = _write_and_read(rows.observe(written, F.count("*").alias("n_rows")), folder)
+    return saved, written.get["n_rows"]
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like `materialize`, and also return the number of rows, counted during the write."""
-    written = Observation()
-    saved = materialize(rows.observe(written, F.count("*").alias("n_rows")), label)
-    return saved, written.get["n_rows"]
+    return _write_and_count(rows, new_folder(rows.sparkSession, label))
+
+
+@dataclass(frozen=True)
+class ScratchSpace:
+    """A folder for the tables that a job needs only while it runs."""
+
+    folder: str
+
+    def save(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like `materialize_counted`, into this folder."""
+        return _write_and_count(rows, filesystem.unique_path(self.folder, "rows"))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, label: str) -> Iterator[ScratchSpace]:
+    """Make a folder inside the shared one for the length of a block, and then remove it."""
+    with filesystem.temporary_folder(spark, _shared_folder(spark), f"recordfold-{label}") as folder:
+        yield ScratchSpace(folder)
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block. The folder made for it is then removed."""
+    with scratch_space(rows.sparkSession, label) as scratch:
+        yield _write_and_read(rows, f"{scratch.folder}/rows")
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """The input tables: one Parquet file or folder each, named `<table>.parquet`, in one folder."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,18 +50,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def _spread(rows: DataFrame, file_uris: Sequence[str]) -> DataFrame:
-    """Deal the rows out to more tasks if their files cannot occupy half the cores.
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of the table at `path` out if its files cannot occupy half the cores.
 
     A Parquet row group is read by a single task. Any table with enough of them, as every large
     one has, is processed where it lies, with no shuffle.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if 2 * len(file_uris) > cores:
+    files = dict(islice(filesystem.data_files(spark, path), cores // 2 + 1))
+    if 2 * len(files) > cores:
         return rows
-    files = [unquote(uri) for uri in file_uris]
-    n_tasks = min(cores, sum(filesystem.file_size(spark, f) for f in files) // MIN_BYTES_PER_TASK)
+    n_tasks = min(cores, sum(files.values()) // MIN_BYTES_PER_TASK)
     if n_tasks < 2 or 2 * sum(filesystem.count_row_groups(spark, f) for f in files) > n_tasks:
         return rows
     return rows.repartition(n_tasks)
@@ -69,8 +69,7 @@ def _spread(rows: DataFrame, file_uris: Sequence[str]) -> DataFrame:
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, spread over the cores for costly work such as unzipping or parsing."""
-    rows = read_input(spark, data_dir, name)
-    return _spread(rows, rows.inputFiles())
+    return spread(read_input(spark, data_dir, name), table_path(data_dir, name))
 
 
 def stream_input(
@@ -83,4 +82,4 @@ def stream_input(
         return reader.parquet(path)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     stream = reader.parquet(table_path(data_dir, f"{{{name}}}"))
-    return _spread(stream, read_input(spark, data_dir, name).inputFiles())
+    return spread(stream, path)

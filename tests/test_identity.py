@@ -3,11 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from recordfold.operators.components import connected_components
 from recordfold.queries import consolidation
+from recordfold.scratch import new_folder
 from tests.support import model
 from tests.support.tables import assert_same_rows, read_rows, rows_of
 
@@ -53,10 +56,8 @@ def test_project_rows_are_linked_by_id_record_number_and_doi(spark, data_dir):
     assert_same_rows(rows_of(consolidation.project_identity_clusters(spark, data_dir)), expected)
 
 
-@pytest.mark.parametrize(
-    ("node_type", "max_task_edges"), [("bigint", 0), ("string", 300), ("bigint", 10_000)]
-)
-def test_contraction_finds_long_chains_hubs_and_pairs(spark, node_type, max_task_edges):
+@pytest.mark.parametrize("node_type", ["bigint", "string"])
+def test_contraction_finds_long_chains_hubs_and_pairs(spark, node_type):
     draw = random.Random(0)
     edges = [
         *pairwise(range(600)),
@@ -67,7 +68,7 @@ def test_contraction_finds_long_chains_hubs_and_pairs(spark, node_type, max_task
     pairs = spark.createDataFrame([*edges, (9, 9), (9, None), edges[0]], "a bigint, b bigint")
     typed = pairs.select(pairs.a.cast(node_type), pairs.b.cast(node_type))
     found = defaultdict(list)
-    for node, cluster in connected_components(typed, max_task_edges).collect():
+    for node, cluster in connected_components(typed).collect():
         found[cluster].append(int(node))
 
     links = defaultdict(set)
@@ -76,3 +77,11 @@ def test_contraction_finds_long_chains_hubs_and_pairs(spark, node_type, max_task
             links[node].add(number)
     expected = set(map(frozenset, model.clusters(links).values()))
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+
+
+def test_contraction_leaves_only_its_result_in_the_shared_folder(spark):
+    shared = Path(urlparse(new_folder(spark, "probe")).path).parent
+    before = set(shared.glob("*"))
+    pairs = spark.createDataFrame(pairwise([5, 1, 7, 2, 9, 3]), "a bigint, b bigint")
+    assert connected_components(pairs).select("cluster").distinct().count() == 1
+    assert [path.name.split("-")[1] for path in set(shared.glob("*")) - before] == ["labels"]
