@@ -111,6 +111,9 @@ class PieceModel:
         self._content, self._by_merges = content, kind == _BPE
         self._remembered: dict[str, bytes] = {}
 
+    def __reduce__(self) -> tuple:
+        return type(self), (self._content,)
+
     @classmethod
     def read(cls, path: str) -> "PieceModel":
         """The model in a `.model` file. Executors need no access to the file."""
