@@ -5,23 +5,42 @@ keys, and tells an absent key from a null and 0 from "0".
 """
 
 from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordfold.functions.expressions import using
+from recordfold.functions import json_fallback
+from recordfold.functions.expressions import as_columns, using
 
 RECORD = "map<string, variant>"
 
 # How false and the zeros read once they are cast to text.
 _ZERO_TEXTS = ("0", "0.0", "-0.0", "false")
+# What the text of a value that is no string can start with.
+_NON_STRING_STARTS = "-0123456789[{tf"
+# Finds every number that is too long for a decimal or too large for a double, and little else.
+_LONG_NUMBER = r"[:,\[]\s*+-?(?:[0-9]{39}|[0-9.]++[eE]\+?[0-9]{3})"
 
 PathReader = Callable[[str, str], Column]
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the session parse objects that repeat a key. They are valid JSON; the last wins."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def with_parsed(
+    rows: DataFrame,
+    text: Column,
+    parse: Callable[[Column], Column],
+    convert: Callable[[Any], tuple],
+) -> DataFrame:
+    """Add the fields of the struct that `parse` makes of a JSON text; null if it is not valid.
+
+    Only a text that `parse` gives null for, or whose numbers it would round, leaves the JVM. If the
+    fallback can read it, `convert` makes the same struct of its value.
+    """
+    first_try = F.when(~text.rlike(_LONG_NUMBER), parse(text))
+    tried = rows.select("*", as_columns(F.struct(first_try.alias("_parsed"))))
+    refused = F.when(F.isnull("_parsed"), text)
+    second_try = json_fallback.read_with(convert, refused, tried.schema["_parsed"].dataType)
+    return tried.select("*", as_columns(F.coalesce("_parsed", second_try))).drop("_parsed")
 
 
 def read_document(text: Column, extract: Callable[[PathReader], Column]) -> Column:
@@ -112,3 +131,13 @@ def scalar_text(value: Column) -> Column:
 def given_text(value: Column) -> Column:
     """Any value as text, arrays and objects as JSON; null for null, '', 0 and false."""
     return using(as_type(value, "string"), lambda text: F.when(is_given(value, text), text))
+
+
+def string_text(value: Column) -> Column:
+    """A string as text; null for any other value."""
+
+    def if_string(text: Column) -> Column:
+        is_doubtful = F.lit(_NON_STRING_STARTS).contains(F.substring(text, 1, 1))
+        return F.when(~is_doubtful | is_string(value), text)
+
+    return using(as_type(value, "string"), if_string)

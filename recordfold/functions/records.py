@@ -7,10 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from recordfold.functions.expressions import constant, using
-from recordfold.functions.json_values import as_type, is_given, scalar_text
+from recordfold.functions.json_values import as_type, is_given, scalar_text, string_text
 from recordfold.functions.lists import tidy_items
-from recordfold.functions.text import empty_to_null
-from recordfold.schema import PROJECT_FIELDS, text_ddl
+from recordfold.schema import PROJECT_FIELDS
 
 # Other names of project fields, in lower case and in order of preference.
 ALIASES = {
@@ -103,7 +102,8 @@ def project_fields(record: Column, fields: Sequence[str] = PROJECT_FIELDS) -> Co
 def _child_objects(record: Column, key: str) -> Column:
     """The array, or single object, under a key as an array of structs; null if scalar or empty."""
     value = record[key]
-    child = f"struct<{text_ddl(chain(*EMBEDDED_LISTS[key].values()))}>"
+    fields = (f"{name} variant" for name in chain(*EMBEDDED_LISTS[key].values()))
+    child = f"struct<{', '.join(fields)}>"
     has_elements = F.size(as_type(value, "array<struct<>>")) > 0
     has_keys = F.size(as_type(value, "map<string, struct<>>")) > 0
     return F.when(has_elements, as_type(value, f"array<{child}>")).when(
@@ -112,10 +112,13 @@ def _child_objects(record: Column, key: str) -> Column:
 
 
 def _list_values(children: Column, column: str, keys: Sequence[str]) -> Column:
+    def first_filled(one: Column) -> Column:
+        return F.coalesce(*(F.when(as_type(one[k], "string") != "", one[k]) for k in keys))
+
     if len(keys) == 1:
         return children[keys[0]]
     if column in _ONE_VALUE_PER_CHILD:
-        return F.transform(children, lambda one: F.coalesce(*(empty_to_null(one[k]) for k in keys)))
+        return F.transform(children, first_filled)
     return F.flatten(F.transform(children, lambda one: F.array(*(one[k] for k in keys))))
 
 
@@ -127,7 +130,8 @@ def embedded_columns(keys: Sequence[str]) -> list[str]:
 def embedded_lists(record: Column, keys: Sequence[str]) -> Column:
     """An array with the tidy array of each of the `embedded_columns` of these keys.
 
-    A key's lists are null if it is absent or holds null, a scalar, [] or {}.
+    Only strings are listed. A key's lists are null if it is absent or holds null, a scalar, []
+    or {}.
     """
 
     def gather(children: Column) -> Column:
@@ -136,7 +140,7 @@ def embedded_lists(record: Column, keys: Sequence[str]) -> Column:
             for key in keys
             for column, child_keys in EMBEDDED_LISTS[key].items()
         ]
-        return F.transform(F.array(*values), tidy_items)
+        return F.transform(F.array(*values), lambda raw: tidy_items(F.transform(raw, string_text)))
 
     children = F.struct(*(_child_objects(record, key).alias(key) for key in keys))
     return F.when(F.isnotnull(record), using(children, gather))

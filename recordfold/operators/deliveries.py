@@ -44,7 +44,7 @@ def with_embedded_lists(
 
 
 def validate(deliveries: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
-    """Add each delivery's cleaned `id`, any `extra_fields` as text, and its `outcome`.
+    """Add each delivery's `record`, its cleaned `id`, any `extra_fields` as text and its `outcome`.
 
     The outcome is 'ok', or the first reason why it cannot be loaded: 'no_body', 'bad_json',
     'not_object', 'no_id' or 'no_content'. Bad dates and amounts are no reason.
@@ -58,15 +58,14 @@ def validate(deliveries: DataFrame, extra_fields: Sequence[str] = ()) -> DataFra
         .when(~has_content(), "no_content")
         .otherwise(OK)
     )
-    return with_ids(picked).select(
-        *deliveries.columns, F.col("stored_id").alias("id"), *extra_fields, outcome.alias("outcome")
-    )
+    added = "record", F.col("stored_id").alias("id"), *extra_fields, outcome.alias("outcome")
+    return with_ids(picked).select(*deliveries.columns, *added)
 
 
 def to_flat_rows(deliveries: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add to each delivery the flat columns, typed and cleaned, that its body gives."""
-    records = with_embedded_lists(with_fields(decode_bodies(deliveries)), countries)
-    return as_flat_rows(records, extra=deliveries.drop(*FLAT_COLUMNS).columns)
+    """Add to each delivery the flat columns, typed and cleaned, that its `record` gives."""
+    records = with_embedded_lists(with_fields(deliveries), countries)
+    return as_flat_rows(records, extra=deliveries.drop("record", *FLAT_COLUMNS).columns)
 
 
 def fill_from_children(records: DataFrame, children: Mapping[Child, DataFrame]) -> DataFrame:

@@ -13,9 +13,6 @@ from recordfold.operators.tally import tally_items
 from recordfold.scratch import materialize
 
 EXAMPLE_LENGTH = 50
-# Spark plans wider tables badly. Rarer fields beyond this number share one column.
-MAX_WIDE_COLUMNS = 500
-OVERFLOW_COLUMN = "other_fields"
 
 
 def key_frequency(records: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -93,12 +90,12 @@ def _leaf_text(leaf: Column) -> Column:
     return F.coalesce(leaf["text_value"], leaf["number_text"])
 
 
-def widen(records: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
+def widen(records: DataFrame) -> DataFrame:
     """Replace `record` by one column per flattened field that occurs in any of the records.
 
     A field that only ever holds integers becomes bigint, one that only holds numbers double, and
-    any other text. Fields beyond the `max_columns` most frequent, and those named like a column
-    that is there already, go to `other_fields` as JSON, so that nothing is dropped.
+    any other text. A field without a name, or named like a column that is there already, gets
+    `record_` before its name.
     """
     carried = records.drop("record").columns
     flattened = materialize(
@@ -110,19 +107,16 @@ def widen(records: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
         .when(F.bool_or(is_fraction), "double")
         .otherwise("bigint")
     )
-    fields = (
-        flattened.select(F.inline("_leaves"))
-        .where(~F.col("field").isin("", OVERFLOW_COLUMN, *(name.lower() for name in carried)))
-        .groupBy("field")
-        .agg(F.count("*").alias("n"), data_type.alias("data_type"))
-        .orderBy(F.desc("n"), "field")
-        .take(max_columns)
-    )
-    types = dict(sorted((row.field, row.data_type) for row in fields))
+    leaves = flattened.select(F.inline("_leaves"))
+    types = dict(sorted(leaves.groupBy("field").agg(data_type).collect()))
+    reserved = {"", *(name.lower() for name in carried)}
+
+    def column_name(field: str) -> str:
+        name = field
+        while name in reserved or (name != field and name in types):
+            name = f"record_{name}"
+        return name
+
     texts = F.map_from_arrays("_leaves.field", F.transform("_leaves", _leaf_text))
-    others = F.map_filter("_texts", lambda field, _: ~field.isin(list(types)))
-    return flattened.select(*carried, texts.alias("_texts")).select(
-        *carried,
-        *(F.col("_texts")[field].cast(ddl).alias(field) for field, ddl in types.items()),
-        F.to_json(others).alias(OVERFLOW_COLUMN),
-    )
+    columns = [F.col("_texts")[key].cast(ddl).alias(column_name(key)) for key, ddl in types.items()]
+    return flattened.select(*carried, texts.alias("_texts")).select(*carried, *columns)

@@ -29,22 +29,18 @@ def unpack_archives(archives: DataFrame, work_dir: str) -> Triage:
 
 def read_json_records(files: DataFrame, work_dir: str) -> DataFrame:
     """The numbered records of all JSON files, after quarantining the files that don't parse."""
-    files = json_files.json_files(files)
-    Workspace(files.sparkSession, work_dir).set_aside("files", json_files.unreadable_files(files))
-    return json_files.read_records(files).select(
-        "file_no",
-        "record_no",
-        "bundle_no",
-        "file_name",
-        "envelope",
-        F.size("record").alias("n_fields"),
-        F.to_json("record").alias("record_json"),
+    rows = materialize(json_files.read_record_texts(json_files.json_files(files)), "json-records")
+    unreadable = rows.where(F.isnull("envelope")).select(files.columns)
+    Workspace(files.sparkSession, work_dir).set_aside("files", unreadable)
+    return rows.where(F.isnotnull("envelope")).select(
+        "file_no", "record_no", "bundle_no", "file_name", "envelope", "n_fields", "record_json"
     )
 
 
 def append_csv_projects(files: DataFrame, work_dir: str) -> DataFrame:
     """The records of all project.csv files by column name, after quarantining overlong ones."""
-    records = delimited.split_records(files.where(F.col("file_name") == csv_bundles.MAIN_FILE))
+    project_files = files.where(F.col("file_name") == csv_bundles.MAIN_FILE)
+    records = materialize(delimited.split_records(project_files), "csv-records")
     workspace = Workspace(files.sparkSession, work_dir)
     workspace.set_aside("records", delimited.overlong_records(records))
     return csv_bundles.project_rows(records).select(
@@ -54,7 +50,7 @@ def append_csv_projects(files: DataFrame, work_dir: str) -> DataFrame:
 
 def validate_feed(feed: DataFrame, work_dir: str) -> Triage:
     """Write each delivery once to `deliveries`; rejects go, with their reason, to quarantine."""
-    checked = deliveries.validate(distinct_deliveries(feed))
+    checked = deliveries.validate(distinct_deliveries(feed)).drop("record")
     workspace = Workspace(feed.sparkSession, work_dir)
     return workspace.triage("deliveries", checked, F.col("outcome") == deliveries.OK)
 

@@ -13,10 +13,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # No delivery is ever too late, so streaming state only grows and must live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # An object may repeat a key. Without this, such a text has to be read again in Python.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM interprets longer methods instead of compiling them, and wide tables produce some.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # These cut the fixed cost of planning a wide table, which every small batch pays.

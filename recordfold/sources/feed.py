@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordfold.functions.expressions import as_columns
-from recordfold.functions.json_values import RECORD, PathReader, allow_repeated_keys, read_document
+from recordfold.functions.json_fallback import to_record
+from recordfold.functions.json_values import RECORD, PathReader, read_document, with_parsed
 
 
 def distinct_deliveries(feed: DataFrame) -> DataFrame:
@@ -18,8 +18,12 @@ def decode_bodies(deliveries: DataFrame) -> DataFrame:
     def content(read: PathReader) -> Column:
         return F.struct(F.lit(True).alias("is_json"), read("", RECORD).alias("record"))
 
-    allow_repeated_keys(deliveries.sparkSession)
-    return deliveries.select("*", as_columns(read_document(F.col("body"), content)))
+    return with_parsed(
+        deliveries,
+        F.col("body"),
+        lambda body: read_document(body, content),
+        lambda value: (True, to_record(value)),
+    )
 
 
 def feed_records(feed: DataFrame) -> DataFrame:

@@ -3,17 +3,14 @@
 The input has one row per file, with `file_name` and `file_text`; other columns are carried along.
 """
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordfold.functions.expressions import as_columns, using
-from recordfold.functions.json_values import (
-    RECORD,
-    PathReader,
-    allow_repeated_keys,
-    as_type,
-    read_document,
-)
+from recordfold.functions.expressions import using
+from recordfold.functions.json_fallback import to_record, to_text
+from recordfold.functions.json_values import RECORD, PathReader, as_type, read_document, with_parsed
 
 # The keys under which an object may wrap the array of records, in order of preference.
 ENVELOPE_KEYS = ("projects", "project")
@@ -24,7 +21,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _content(envelope: str, elements: Column) -> Column:
-    return F.struct(F.lit(envelope).alias("envelope"), elements.alias("elements"))
+    texts = F.lit(None).cast("array<string>").alias("exact_texts")
+    return F.struct(F.lit(envelope).alias("envelope"), elements.alias("elements"), texts)
 
 
 def _open_envelope(read: PathReader) -> Column:
@@ -69,14 +67,29 @@ def _open_file(text: Column) -> Column:
     return F.coalesce(large.otherwise(_open_large(text, None)), read_document(text, _open_envelope))
 
 
+def _parse_files(files: DataFrame, keep_texts: bool) -> DataFrame:
+    """`exact_texts` has the elements as JSON where their variants would not give that back."""
+
+    def open_value(value: Any) -> tuple:
+        envelope, elements = "array" if isinstance(value, list) else "scalar", value
+        if isinstance(value, dict):
+            wrapped = ((key, value[key]) for key in ENVELOPE_KEYS if key in value)
+            envelope, elements = next(wrapped, ("object", [value]))
+        if not isinstance(elements, list):
+            return envelope, None, None
+        texts = [to_text(element) for element in elements] if keep_texts else None
+        return envelope, [to_record(element) for element in elements], texts
+
+    return with_parsed(files, F.col("file_text"), _open_file, open_value)
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Add each file's `envelope` and its `elements`, of which those that are no object are null.
 
     The envelope is 'array', 'projects', 'project', 'object' (one bare record) or 'scalar'. It is
     null if the text is not exactly one valid JSON value; nothing is salvaged from such a file.
     """
-    allow_repeated_keys(files.sparkSession)
-    return files.select("*", as_columns(_open_file(F.col("file_text"))))
+    return _parse_files(files, keep_texts=False).drop("exact_texts")
 
 
 def json_files(files: DataFrame) -> DataFrame:
@@ -104,10 +117,24 @@ def read_records(files: DataFrame) -> DataFrame:
     return explode_records(parse_files(files)).where(F.isnotnull("record"))
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The files, unchanged, whose text is missing or is not valid JSON."""
-    allow_repeated_keys(files.sparkSession)
-    text = F.col("file_text")
-    # The first test settles all but the invalid and the very large files, and converts nothing.
-    is_doubtful = F.isnull(read_document(text, lambda _: F.lit(True)))
-    return files.where(is_doubtful & F.isnull(_open_file(text)))
+def read_record_texts(files: DataFrame) -> DataFrame:
+    """One row per record, with `n_fields` and `record_json`, and one per file that isn't valid.
+
+    The latter has a null `envelope`, and is the only kind of row that keeps its `file_text`.
+    """
+    is_unreadable = F.isnull("envelope")
+    carried = files.drop("file_text").columns
+    elements = _parse_files(files, keep_texts=True).select(
+        *carried,
+        "envelope",
+        F.when(is_unreadable, F.col("file_text")).alias("file_text"),
+        F.posexplode_outer(F.arrays_zip("elements", F.coalesce("exact_texts", F.array()))),
+    )
+    record, exact_text = F.col("col.elements"), F.col("col.1")
+    return elements.where(is_unreadable | F.isnotnull(record)).select(
+        *files.columns,
+        "envelope",
+        (F.col("pos") + 1).alias("record_no"),
+        F.size(record).alias("n_fields"),
+        F.coalesce(exact_text, F.to_json(record)).alias("record_json"),
+    )

@@ -216,7 +216,6 @@ def test_wide_append_keeps_every_leaf_of_every_record(rows_from, data_dir):
         for record_no, record in file["records"].items() if file["role"] == "main" else []:
             row = rows[file["file_no"], record_no]
             assert row.pop("programmesource") == file["programme"]
-            assert row.pop("other_fields") == "{}"
             for field, (text, number) in model.leaves(record).items():
                 value = row.pop(field)
                 assert value == text if number is None else float(value) == number

@@ -12,10 +12,8 @@ from recordfold.operators.dedupe import keep_first
 from recordfold.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 from recordfold.operators.numbering import with_position
 from recordfold.operators.sampling import uniform_sample
-from recordfold.operators.structure import widen
 from recordfold.queries import bundles, consolidation, feed, quality, stored
 from recordfold.sources import tables
-from recordfold.sources.feed import decode_bodies
 from tests.support.tables import plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -96,18 +94,6 @@ def test_country_names_are_the_same_for_any_size_of_country_table(spark, odd_dir
     assert [row.names for row in named.collect()] == [None, [], three, three, ["EL"]]
 
 
-def test_fields_beyond_the_widest_table_are_kept_as_json(spark):
-    bodies = ['{"a.b": 9007199254740993, "c": 1, "n": "x"}', '{"a.b": 2, "c": 0.5, "d": 7}']
-    deliveries = spark.createDataFrame(list(enumerate(bodies, start=1)), "n int, body string")
-    records = decode_bodies(deliveries).select("n", "record")
-    wide = widen(records, max_columns=2)
-    assert wide.dtypes[:3] == [("n", "int"), ("a.b", "bigint"), ("c", "double")]
-    assert sorted(wide.collect()) == [
-        (1, 9007199254740993, 1.0, '{"n":"x"}'),
-        (2, 2, 0.5, '{"d":"7"}'),
-    ]
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -122,10 +108,10 @@ def test_fields_beyond_the_widest_table_are_kept_as_json(spark):
         bundles.field_frequency,
     ],
 )
-def test_json_is_parsed_once_and_in_the_jvm(spark, odd_dir, query):
+def test_json_is_parsed_once_and_python_only_stands_by(spark, odd_dir, query):
     plan = plan_of(query(spark, odd_dir))
     assert plan.count("parseJson(") == 1
-    assert not re.search("EvalPython|MapIn", plan)
+    assert re.findall(r"(?:EvalPython|MapIn\w+) \W*(\w+)", plan) == ["read_refused_json"]
 
 
 def test_the_release_is_consolidated_from_one_scan_per_table(spark, odd_dir, configure):
