@@ -113,10 +113,9 @@ def roll_up_children(
     """One row per project that any of the child tables names, with all their output columns.
 
     A list is '' if the project has rows of that kind but no value, and null if it has no rows.
-    The tables share one shuffle, and the caller needs a single join for all of them.
+    The tables share their shuffles, and the caller needs a single join for all of them.
     """
-    rows = PER_PROJECT.thin_out_crowded(child_values(tables), cut)
-    return finish_lists(PER_PROJECT.gather(rows), countries)
+    return finish_lists(PER_PROJECT.gather(child_values(tables), cut), countries)
 
 
 def roll_up_coordinators(organizations: DataFrame) -> DataFrame:
@@ -124,7 +123,7 @@ def roll_up_coordinators(organizations: DataFrame) -> DataFrame:
     is_coordinator = F.lower(trim(F.col("role"))) == "coordinator"
     name = null_to_empty(F.when(is_coordinator, F.col("name")))
     rows = with_project_id(organizations).select(*PROJECT_KEY, "row_no", name.alias("names"))
-    return PER_PROJECT.gather(PER_PROJECT.thin_out(rows)).select(
+    return PER_PROJECT.gather(rows).select(
         *PROJECT_KEY,
         join_items(F.col("names")).alias("coordinator_names"),
         F.size("names").cast("bigint").alias("n_coordinators"),

@@ -29,7 +29,7 @@ from recordfold.schema import FLAT_COLUMNS, LIST_COLUMNS, TEXT_COLUMNS
 # The leading programme first, then the order of the file.
 RELEASE_ORDER = ("priority", "row_no")
 # Cleaning cuts every list. The country codes are needed whole, as the names derive from them.
-_STORED_CUT = Cut(set(TEXT_COLUMNS) - {"org_countries"}, MAX_LENGTH)
+STORED_CUT = Cut(set(TEXT_COLUMNS) - {"org_countries"}, MAX_LENGTH)
 
 Cleaner = Callable[[Column], Column]
 
@@ -75,7 +75,7 @@ def consolidate(
     are joined and cleaned, and the join has one row per key on both sides.
     """
     chosen = with_all_columns(winners(with_ids(projects)), LIST_COLUMNS)
-    filled = fill_gaps(chosen, roll_up_children(children, countries, _STORED_CUT), PROJECT_KEY)
+    filled = fill_gaps(chosen, roll_up_children(children, countries, STORED_CUT), PROJECT_KEY)
     return as_flat_rows(filled, RELEASE_ORDER)
 
 

@@ -73,16 +73,14 @@ def child_lists(records: DataFrame) -> DataFrame:
     A list is null if the id has no record in a file with that column, and '' if it has records
     there but no value.
     """
-    return finish_lists(_PER_PROJECT.gather(_PER_PROJECT.thin_out(_child_values(records))))
+    return finish_lists(_PER_PROJECT.gather(_child_values(records)))
 
 
 def consolidate_archives(records: DataFrame) -> DataFrame:
     """The supplied columns of the last row of each id, typed and cleaned the legacy way."""
     projects = with_ids(project_rows(records), clean_legacy_text).where(F.isnotnull("stored_id"))
     last_rows = keep_last(projects, ["stored_id"], UPLOAD_ORDER)
-    # A bundle is one archive here, which bounds the child records of an id without thinning them.
-    lists = finish_lists(_PER_PROJECT.gather(_child_values(records)))
-    joined = last_rows.join(lists, list(_BUNDLE_KEY), "left")
+    joined = last_rows.join(child_lists(records), list(_BUNDLE_KEY), "left")
     return as_flat_rows(joined, clean=clean_legacy_text).select(*SUPPLIED_COLUMNS)
 
 

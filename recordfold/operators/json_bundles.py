@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from recordfold.functions.coerce import typed
 from recordfold.functions.expressions import constant, using
 from recordfold.functions.json_values import as_type
+from recordfold.functions.records import ALIASES
 from recordfold.operators.children import CHILDREN, FIRST_ROW_COLUMNS, finish_lists, with_project_id
-from recordfold.operators.consolidate import as_flat_rows, winners, with_ids
+from recordfold.operators.consolidate import STORED_CUT, as_flat_rows, winners, with_ids
 from recordfold.operators.dedupe import keep_first
 from recordfold.operators.deliveries import with_embedded_lists, with_raw_fields
 from recordfold.operators.joins import fill_gaps, lookup
@@ -38,6 +39,7 @@ CHILD_KEY = "projectID"
 # The leading programme first, then the order of download, of files and of records.
 BUNDLE_ORDER = ("priority", "bundle_no", "file_no", "record_no")
 
+_ID_KEYS = ("id", *ALIASES["id"])
 _FILE_KEY = ("bundle_no", "file_no", "id")
 _BUNDLE_KEY = ("bundle_no", "id")
 
@@ -53,12 +55,18 @@ def _plays(*roles: str) -> Column:
     return F.col("member_role").isin(*roles)
 
 
-def parse_members(files: DataFrame) -> DataFrame:
-    """Parse all but the excluded files, adding `member_role`, `n_records` and `has_key`."""
+def parse_members(files: DataFrame, usual_keys_only: bool = False) -> DataFrame:
+    """Parse all but the excluded files, adding `member_role`, `n_records` and `has_key`.
+
+    A load finds the id of a generic record under `id` or `projectID` in any case. With
+    `usual_keys_only`, a file counts as keyed only by exactly these spellings.
+    """
 
     def names_a_project(record: Column) -> Column:
-        by_id = _plays(GENERIC) & F.map_contains_key(record, "id")
-        return F.map_contains_key(record, CHILD_KEY) | by_id
+        by_id = F.map_contains_key(record, "id")
+        if not usual_keys_only:
+            by_id = F.exists(F.map_keys(record), lambda key: F.lower(key).isin(*_ID_KEYS))
+        return F.map_contains_key(record, CHILD_KEY) | (_plays(GENERIC) & by_id)
 
     wanted = with_role(files).withColumn("file_text", F.when(~_plays(EXCLUDED), F.col("file_text")))
     has_key = F.coalesce(F.exists("elements", names_a_project), F.lit(False))
@@ -80,9 +88,10 @@ def with_outcome(members: DataFrame) -> DataFrame:
     return lookup(members, bundles, ["bundle_no"]).withColumn("outcome", outcome).drop("has_main")
 
 
-def dispatch(files: DataFrame) -> DataFrame:
+def dispatch(files: DataFrame, usual_keys_only: bool = False) -> DataFrame:
     """The files, without their text, with `member_role`, `n_records` and `outcome`."""
-    return with_outcome(materialize(parse_members(files).drop("file_text", "elements"), "members"))
+    members = parse_members(files, usual_keys_only).drop("file_text", "elements")
+    return with_outcome(materialize(members, "members"))
 
 
 def _child_values(record: Column) -> Column:
@@ -138,9 +147,10 @@ def main_records(extracted: DataFrame) -> DataFrame:
 
 
 def _child_offers(extracted: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per file and id, the rolled-up child records. One file bounds how many these can be."""
+    """Per file and id, the rolled-up child records."""
     rows = with_project_id(extracted.select("bundle_no", "file_no", "record_no", "child.*"))
-    return finish_lists(Rollup(_FILE_KEY, "record_no", FIRST_ROW_COLUMNS).gather(rows), countries)
+    per_file = Rollup(_FILE_KEY, "record_no", FIRST_ROW_COLUMNS)
+    return finish_lists(per_file.gather(rows, STORED_CUT), countries)
 
 
 def _generic_offers(records: DataFrame) -> DataFrame:

@@ -1,23 +1,20 @@
 """Rolling child rows up into one row of ordered lists per key."""
 
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordfold.functions.expressions import using
 from recordfold.functions.lists import SEPARATOR
 from recordfold.functions.text import trim
 from recordfold.operators.dedupe import keep_first
+from recordfold.operators.shape import with_elements
 
-# A key with about this many rows or more is crowded: its rows must not meet in one task.
-CROWDED_ROWS = 10_000
-# Crowded keys are recognised on one row in this many.
-SAMPLING_STEP = 100
-# Bounds what the plan holds. With more crowded keys than this, all keys are treated as crowded.
-MAX_CROWDED_KEYS = 100_000
-# The number of parts in which the leading values of one very long list are sought.
-LIST_PARTS = 1024
+# Spark applies a limit per window before the shuffle only if it is at most this.
+MAX_PARTIAL_LIMIT = 1000
 
 
 @dataclass(frozen=True)
@@ -36,8 +33,8 @@ class Rollup:
     lowest `order`. The array is empty if the key has only blank texts there, and null if it has
     only nulls. A column in `first_only` gives its first non-null text, untrimmed, instead.
 
-    `gather` brings each key's rows together in one task. Unless something bounds their number,
-    thin them out first: that changes no result, and leaves a key only the values that it lists.
+    Repeats are merged first, across all tasks, so that only the values that a key will list meet in
+    one task. The plan is the same however the rows are spread over the keys, and reads them once.
     """
 
     keys: tuple[str, ...]
@@ -45,78 +42,56 @@ class Rollup:
     first_only: Collection[str] = ()
 
     def to_entries(self, rows: DataFrame) -> DataFrame:
-        """The rows in long form: per cell, the `slot` of its column and its `value` as listed."""
+        """The rows in long form: each `cell`, its column's `slot` and its `value` as listed."""
         is_raw = self._in_slot_of(rows, self.first_only)
-        cells = F.posexplode(F.array(*self._text_columns(rows))).alias("slot", "value")
-        value = F.when(is_raw, F.col("value")).otherwise(trim(F.col("value")))
+        cells = F.posexplode(F.array(*self._text_columns(rows))).alias("slot", "cell")
+        value = F.when(is_raw, F.col("cell")).otherwise(trim(F.col("cell")))
         return rows.select(*self.keys, self.order, cells).withColumn("value", value)
 
     def thin_out(self, rows: DataFrame, cut: Cut | None = None) -> DataFrame:
-        """Keep only the first occurrence of each key's values, each in a row of its own.
+        """The entry of the first occurrence of each key's values.
 
         The aggregation goes by value as well as by key, so it spreads one key over all tasks.
 
-        A caller that will `cut` the joined lists can say so. Values that would lie beyond the cut
-        on their separators alone are then not gathered. The cut text is the same, and no such
-        list outgrows a task however many values its key has.
+        A caller that will `cut` the joined lists can say so. Of the values that would lie beyond
+        the cut on their separators alone, only a bounded number then stay. The cut text is the
+        same, and no such list outgrows a task however many values its key has.
         """
         # Nulls stay in the first slot, so that a key without any value keeps a row.
         firsts = (
             self.to_entries(rows)
-            .where(F.isnotnull("value") | (F.col("slot") == 0))
+            .where(F.isnotnull("cell") | (F.col("slot") == 0))
             .groupBy(*self.keys, "slot", "value")
             .agg(F.min(self.order).alias(self.order))
         )
         if cut:
-            firsts = self._before_cut(firsts, self._in_slot_of(rows, cut.columns), cut.length)
-        cells = [
-            F.when(F.col("slot") == slot, F.col("value")).alias(name)
-            for slot, name in enumerate(self._text_columns(rows))
-        ]
-        return firsts.select(*self.keys, self.order, *cells)
+            return self._before_cut(firsts, self._in_slot_of(rows, cut.columns), cut.length)
+        return firsts
 
-    def thin_out_crowded(self, rows: DataFrame, cut: Cut | None = None) -> DataFrame:
-        """Thin out only the crowded keys, which a pass over the key columns finds.
-
-        For all other keys the extra shuffle would cost more than it saves.
-        """
-        hashed = rows.withColumn("_key", F.xxhash64(*self.keys))
-        crowded = (
-            hashed.where(F.xxhash64(self.order) % SAMPLING_STEP == 0)
-            .groupBy("_key")
-            .count()
-            .where(F.col("count") * SAMPLING_STEP >= CROWDED_ROWS)
-            .take(MAX_CROWDED_KEYS + 1)
-        )
-        if not crowded:
-            return rows
-        if len(crowded) > MAX_CROWDED_KEYS:
-            return self.thin_out(rows, cut)
-        is_crowded = F.expr(f"_key IN ({', '.join(str(key) for key, _ in crowded)})")
-        thinned = self.thin_out(hashed.where(is_crowded).drop("_key"), cut)
-        return hashed.where(~is_crowded).drop("_key").unionByName(thinned)
-
-    def gather(self, rows: DataFrame) -> DataFrame:
+    def gather(self, rows: DataFrame, cut: Cut | None = None) -> DataFrame:
         """One row per key, with the result of each text column."""
         columns = self._text_columns(rows)
-        trimmed = {name: trim(F.col(name)) for name in columns if name not in self.first_only}
 
-        def result(name: str) -> Column:
-            values = F.col(f"rows.{name}")
-            if name in self.first_only:
-                return F.get(F.array_compact(values), 0)
-            items = F.array_compact(F.array_remove(F.array_distinct(values), ""))
-            return F.when(F.isnotnull(F.array_max(values)), items)
+        def listed(slot: Column) -> Column:
+            def tidy(values: Column) -> Column:
+                return F.when(F.size(values) > 0, F.array_remove(values, ""))
 
+            own = F.array_compact(F.filter("entries", lambda one: one["slot"] == slot)["value"])
+            is_raw = slot.isin([columns.index(name) for name in firsts])
+            return F.when(is_raw, own).otherwise(using(own, tidy))
+
+        firsts = {name: F.get(name, 0) for name in columns if name in self.first_only}
+        entry = F.struct(self.order, "slot", "value")
         # Collecting saves nothing before the shuffle. After it, Spark sorts by the grouping
         # columns, which is fastest if the most selective of them comes first.
-        return (
-            rows.withColumns(trimmed)
+        gathered = (
+            self.thin_out(rows, cut)
             .repartition(*self.keys)
             .groupBy(*reversed(self.keys))
-            .agg(F.sort_array(F.collect_list(F.struct(self.order, *columns))).alias("rows"))
-            .select(*self.keys, *(result(name).alias(name) for name in columns))
+            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         )
+        lists = with_elements(gathered, F.transform(F.lit([*range(len(columns))]), listed), columns)
+        return lists.withColumns(firsts).select(*self.keys, *columns)
 
     def _text_columns(self, rows: DataFrame) -> list[str]:
         return [name for name in rows.columns if name not in (*self.keys, self.order)]
@@ -126,12 +101,15 @@ class Rollup:
         return F.col("slot").isin(slots)
 
     def _before_cut(self, entries: DataFrame, is_cut: Column, length: int) -> DataFrame:
-        """The leading entries of each list that is cut, sought in parts and then among those."""
+        """The leading entries of each list that is cut, and a bounded number more.
+
+        A hash deals a list's values into parts, each of which expects half the limit of the leading
+        values. Keeping the limit of each leaves a margin of over twenty standard deviations.
+        """
         # Enough values for their separators to pass the cut, plus '' and null, which aren't listed.
         n_values = (length // len(SEPARATOR) + 2) + 2
-        lot, parts = F.xxhash64("value"), [*self.keys, "slot", "_part"]
-        for n_parts in (LIST_PARTS, 1):
-            # In the other lists each value is a part of its own, and so it stays.
-            part = F.when(is_cut, F.pmod(lot, n_parts)).otherwise(lot)
-            entries = keep_first(entries.withColumn("_part", part), parts, [self.order], n_values)
-        return entries
+        lot, n_parts = F.xxhash64("value"), math.ceil(2 * n_values / MAX_PARTIAL_LIMIT)
+        # In the other lists each value is a part of its own, and so it stays.
+        dealt = entries.withColumn("_part", F.when(is_cut, F.pmod(lot, n_parts)).otherwise(lot))
+        parts = [*reversed(self.keys), "slot", "_part"]
+        return keep_first(dealt, parts, [self.order], MAX_PARTIAL_LIMIT).drop("_part")

@@ -36,7 +36,7 @@ def json_member_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role of each JSON file in its bundle, and whether the load can use it."""
-    files = json_bundles.dispatch(json_files(_member_files(spark, data_dir)))
+    files = json_bundles.dispatch(json_files(_member_files(spark, data_dir)), usual_keys_only=True)
     return files.select("file_no", "bundle_no", "file_name", "member_role", "n_records", "outcome")
 
 

@@ -24,8 +24,8 @@ NOT_UTF8 = "not_utf8"
 BAD_ARCHIVE = "bad_archive"
 NO_DATA = "no_data"
 
-# An archive of this size takes one task some tens of seconds to load.
-LARGE_ARCHIVE_BYTES = 16 << 20
+# The longest text that Spark can hold.
+MAX_MEMBER_BYTES = 2**31 - 64
 
 _MEMBER_SCHEMA = pa.schema(
     [
@@ -38,6 +38,7 @@ _MEMBER_SCHEMA = pa.schema(
     ]
 )
 _BYTES_PER_BATCH = 16 << 20
+_BYTES_PER_READ = 1 << 20
 
 # What reading a cut-off, garbled or encrypted archive can raise.
 _DAMAGE = (
@@ -70,18 +71,30 @@ def _decode(member_no: int, name: str, content: bytes) -> Member:
         return Member(member_no, name, len(content), None, NOT_UTF8)
 
 
-def read_members(zip_bytes: bytes | None, file_format: str) -> list[Member]:
-    """The data members of one archive. All entries are read, so that all checksums count."""
-    members = []
+def _open_checked(zip_bytes: bytes | None) -> zipfile.ZipFile | None:
+    """The archive if all of its entries, read in small parts, have the right checksum."""
     try:
-        with zipfile.ZipFile(io.BytesIO(zip_bytes or b"")) as archive:
-            for member_no, entry in enumerate(archive.infolist(), start=1):
-                content = archive.read(entry)
-                if entry.filename.endswith(f".{file_format}"):
-                    members.append(_decode(member_no, entry.filename, content))
+        archive = zipfile.ZipFile(io.BytesIO(zip_bytes or b""))
+        for entry in archive.infolist():
+            with archive.open(entry) as content:
+                while content.read(_BYTES_PER_READ):
+                    pass
     except _DAMAGE:
-        return [Member(0, None, None, None, BAD_ARCHIVE)]
-    return members or [Member(0, None, None, None, NO_DATA)]
+        return None
+    return archive
+
+
+def read_members(zip_bytes: bytes | None, file_format: str) -> Iterator[Member]:
+    """The data members of one archive, unpacked one at a time."""
+    archive = _open_checked(zip_bytes)
+    entries = enumerate(archive.infolist() if archive else (), start=1)
+    wanted = [(n, entry) for n, entry in entries if entry.filename.endswith(f".{file_format}")]
+    if not wanted:
+        yield Member(0, None, None, None, NO_DATA if archive else BAD_ARCHIVE)
+    for member_no, entry in wanted:
+        if entry.file_size > MAX_MEMBER_BYTES:
+            raise ValueError(f"{entry.filename} exceeds 2 GiB; deliver it as several bundles")
+        yield _decode(member_no, entry.filename, archive.read(entry))
 
 
 def _to_batch(archives: pa.RecordBatch, owners: list[int], members: list[tuple]) -> pa.RecordBatch:
@@ -96,12 +109,16 @@ def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         owners, members, n_bytes = [], [], 0
         for row, file_format in enumerate(archives["file_format"].to_pylist()):
             found = read_members(archives["zip_bytes"][row].as_py(), file_format)
-            owners += [row] * len(found)
-            members += [(*member, place == 0) for place, member in enumerate(found)]
-            n_bytes += sum(member.n_bytes or 0 for member in found)
-            if n_bytes >= _BYTES_PER_BATCH or row == archives.num_rows - 1:
-                yield _to_batch(archives, owners, members)
-                owners, members, n_bytes = [], [], 0
+            for place, member in enumerate(found):
+                size = member.n_bytes or 0
+                if members and n_bytes + size > _BYTES_PER_BATCH:
+                    yield _to_batch(archives, owners, members)
+                    owners, members, n_bytes = [], [], 0
+                owners.append(row)
+                members.append((*member, place == 0))
+                n_bytes += size
+        if members:
+            yield _to_batch(archives, owners, members)
 
 
 def unpack(archives: DataFrame) -> DataFrame:
@@ -137,17 +154,11 @@ def unpack_records(
 ) -> DataFrame:
     """The records that `split` finds in the rows of `unpack_as_files`.
 
-    Ordinary archives are processed where they lie. A large one would hold up its task, so its
-    members, and then its records, are dealt out to others.
+    The archives are read once. The records are then dealt out evenly, so that one large archive
+    holds up its task only while it is unpacked and split.
     """
-    archives = archives.where(F.col("file_format") == file_format)
-    is_large = F.coalesce(F.octet_length("zip_bytes"), F.lit(0)) > LARGE_ARCHIVE_BYTES
-    records = split(unpack_as_files(archives.where(~is_large), file_format))
-    if archives.where(is_large).count() == 0:
-        return records
-    file_key = ("bundle_no", "file_no")
-    members = unpack_as_files(archives.where(is_large), file_format).repartition(*file_key)
-    return records.unionByName(split(members).repartition(*file_key, "record_no"))
+    records = split(unpack_as_files(archives, file_format))
+    return records.repartition("bundle_no", "file_no", "record_no")
 
 
 def describe_members(files: DataFrame, *details: str) -> DataFrame:

@@ -1,30 +1,46 @@
 """Plain folders of downloads, read in the layout of the `archives` and `member_files` tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordfold import filesystem
 from recordfold.operators.joins import broadcast_if_small
 from recordfold.operators.numbering import with_position
+from recordfold.sources.tables import empty_input
 
 
-def _whole_files(spark: SparkSession, folders: Mapping[str, str], pattern: str) -> DataFrame:
+def _whole_files(
+    spark: SparkSession, folders: Mapping[str, str], endings: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """The `path` and `content` of the files with these endings, and a bound on their number.
+
+    Spark's reader passes over files of zero bytes, so these are added from a listing.
+    """
     reader = spark.read.format("binaryFile").options(
-        pathGlobFilter=pattern, recursiveFileLookup=True
+        pathGlobFilter=f"*{{{','.join(endings)}}}", recursiveFileLookup=True
     )
-    labelled = (
-        reader.load(folder).withColumns({"programme": F.lit(programme), "priority": F.lit(rank)})
-        for rank, (programme, folder) in enumerate(folders.items(), start=1)
-    )
-    return reduce(DataFrame.unionByName, labelled)
+    labelled, n_files = [], 0
+    for rank, (programme, folder) in enumerate(folders.items(), start=1):
+        files, empty = reader.load(folder).select("path", "content"), []
+        for path, size in filesystem.data_files(spark, folder):
+            n_files += 1
+            if size == 0 and path.endswith(tuple(endings)):
+                empty.append(path)
+        if empty:
+            rows = pa.table({"path": empty, "content": [b""] * len(empty)})
+            files = files.union(spark.createDataFrame(rows))
+        labelled.append(files.withColumns({"programme": F.lit(programme), "priority": F.lit(rank)}))
+    return reduce(DataFrame.union, labelled), n_files
 
 
-def _number_by(files: DataFrame, column: str, name: str) -> DataFrame:
+def _number_by(files: DataFrame, n_files: int, column: str, name: str) -> DataFrame:
     """Number the values of a path column from the listing alone, without reading the files."""
     numbers = with_position(files.select(column).distinct(), column, name=name)
-    return files.join(broadcast_if_small(numbers, len(files.inputFiles())), column)
+    return files.join(broadcast_if_small(numbers, n_files), column)
 
 
 def read_zip_folders(
@@ -34,7 +50,9 @@ def read_zip_folders(
 
     `folders` maps programmes to folders, the leading programme first.
     """
-    return _number_by(_whole_files(spark, folders, "*.zip"), "path", "archive_no").select(
+    if not folders:
+        return empty_input(spark, "archives")
+    return _number_by(*_whole_files(spark, folders, [".zip"]), "path", "archive_no").select(
         "archive_no",
         "programme",
         "priority",
@@ -46,13 +64,12 @@ def read_zip_folders(
 def read_file_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The JSON and delimited files in each programme's folder, numbered by their paths.
 
-    Files that lie side by side form a bundle. A file that isn't UTF-8 has a null text. Spark
-    doesn't list files of zero bytes.
+    Files that lie side by side form a bundle. A file that isn't UTF-8 has a null text.
     """
-    files = _whole_files(spark, folders, "*.{json,csv}").withColumn(
-        "folder", F.regexp_replace("path", "/[^/]*$", "")
-    )
-    return _number_by(_number_by(files, "path", "file_no"), "folder", "bundle_no").select(
+    files, n_files = _whole_files(spark, folders, [".json", ".csv"])
+    files = files.withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
+    numbered = _number_by(files, n_files, "path", "file_no")
+    return _number_by(numbered, n_files, "folder", "bundle_no").select(
         "file_no",
         "bundle_no",
         "programme",

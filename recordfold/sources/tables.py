@@ -1,6 +1,5 @@
 """The input tables: one Parquet file or folder each, named `<table>.parquet`, in one folder."""
 
-from collections.abc import Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +49,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def empty_input(spark: SparkSession, name: str) -> DataFrame:
+    """An input table without rows."""
+    return spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
+
 def spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows of the table at `path` out if its files cannot occupy half the cores.
 

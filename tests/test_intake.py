@@ -21,18 +21,19 @@ def test_a_folder_of_zips_is_unpacked_and_damage_anywhere_counts(spark, tmp_path
     good = zipped([("notes.txt", "n" * 500), ("project.json", "[]"), ("bad.json", b"\xff")])
     start_of_notes = good.index(b"notes.txt") + len(b"notes.txt")
     garbled = good[:start_of_notes] + b"\xff\xff" + good[start_of_notes + 2 :]
-    folders = folder_of(tmp_path, {"a.zip": good, "b.zip": garbled, "readme.txt": b"hello"})
+    folders = folder_of(tmp_path, {"a.zip": good, "b.zip": garbled, "c.zip": b"", "notes.txt": b""})
     result = intake.unpack_archives(read_zip_folders(spark, folders, "json"), workspace.folder)
     place = ("archive_no", "member_no", "outcome")
     assert result.accepted.select(*place).collect() == [(1, 2, "ok")]
     quarantined = sorted(result.quarantined.select(*place).collect())
-    assert quarantined == [(1, 3, "not_utf8"), (2, 0, "bad_archive")]
+    assert quarantined == [(1, 3, "not_utf8"), (2, 0, "bad_archive"), (3, 0, "bad_archive")]
 
 
 def test_a_folder_of_json_files_is_read_bundle_by_bundle(spark, tmp_path, workspace):
     files = {
         "one/project.json": b'{"projects": [1, {"id": 7}]}',
         "one/topics.json": b'[{"projectID": 7}, {"proj',
+        "two/empty.json": b"",
         "two/latin.json": b'{"id": "\xe9"}',
         "two/project.json": b'{"id": 8}',
     }
@@ -43,7 +44,8 @@ def test_a_folder_of_json_files_is_read_bundle_by_bundle(spark, tmp_path, worksp
     assert found == [(1, 2, "projects", '{"id":7}'), (2, 1, "object", '{"id":8}')]
     quarantined = workspace.quarantine("files").read().select("file_name", "file_text")
     cut_off = files["one/topics.json"].decode()
-    assert dict(quarantined.collect()) == {"topics.json": cut_off, "latin.json": None}
+    expected = {"topics.json": cut_off, "empty.json": "", "latin.json": None}
+    assert dict(quarantined.collect()) == expected
 
 
 def test_a_folder_of_delimited_files_is_appended_by_name(spark, tmp_path, workspace):
