@@ -9,11 +9,15 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from dataclasses import fields
+from datetime import date, datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordfold.operators import payloads
+from recordfold.operators.stored_lists import Search
 from recordfold.plans import checks, enrichment, exports, intake, loads, maintenance, uploads
 from recordfold.queries import (
     bundles,
@@ -28,6 +32,7 @@ from recordfold.queries import (
 from recordfold.session import build_session
 from recordfold.sinks import remote
 from recordfold.sinks.table import Table, project_table, read_table
+from recordfold.sources.countries import read_countries
 from recordfold.sources.folders import read_file_folders, read_zip_folders
 from recordfold.sources.tables import read_input, read_spread, stream_input
 from recordfold.streaming.archives import start_archive_intake
@@ -77,6 +82,9 @@ _OPTIONS = {
     "--load-time": {"type": _instant, "help": "ISO time, UTC unless it says; default: now"},
     "--zips": {**_FOLDERS, "help": "folders of zip files to read, leading programme first"},
     "--files": {**_FOLDERS, "help": "folders of unpacked files to read"},
+    "--sources": {**_FOLDERS, "required": True, "help": "folders of zip files, leading one first"},
+    "--skip-absent": {"action": "store_true", "help": "carry on if a source's folder is absent"},
+    "--countries": {"help": "Parquet table or .csv file with the columns code and country_name"},
     "--format": {"choices": ("json", "csv"), "default": "json", "help": "format of --zips"},
     "--test": {"action": "store_true", "help": "process everything, upload only the first rows"},
     "--test-rows": {"type": _positive, "default": loads.TEST_ROWS, "help": "default: %(default)s"},
@@ -86,11 +94,29 @@ _OPTIONS = {
     "--pattern": {"default": maintenance.TRIAL_ID_PATTERN, "help": "SQL LIKE pattern for ids"},
     "--page-size": {"type": _positive, "default": exports.PAGE_SIZE, "help": "rows per page"},
     "--url": {"help": f"address of the remote table; its key is read from {API_KEY_VARIABLE}"},
-    "--dry-run": {"action": "store_true", "help": "build and check the requests, send none"},
+    "--dry-run": {"action": "store_true", "help": "write the request bodies, send none"},
     "--batch-size": {"type": _positive, "default": payloads.BATCH_SIZE, "help": "rows per request"},
     "--retry-rows": {"action": "store_true", "help": "send a failed batch again row by row"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, as in '5 minutes'; default: once"},
+    "--save": {"metavar": "FOLDER", "help": "write the rows as Parquet; default: print JSON lines"},
+    "--ids": {"nargs": "+", "default": (), "metavar": "ID", "help": "project ids"},
+    "--ids-from": {"metavar": "TABLE", "help": "table whose column id lists the projects"},
+    "--id-like": {"metavar": "PATTERN", "help": "SQL LIKE pattern for ids"},
+    "--acronym": {"help": "exact acronym"},
+    "--status": {"help": "exact status"},
+    "--framework": {"dest": "frameworkprogramme", "help": "exact framework programme"},
+    "--source": {"dest": "programmesource", "help": "exact source programme"},
+    "--first-start": {"type": date.fromisoformat, "help": "earliest start date"},
+    "--last-start": {"type": date.fromisoformat, "help": "latest start date"},
+    "--country": {"dest": "countries", "nargs": "+", "default": (), "help": "any of these codes"},
+    "--role": {"dest": "roles", "nargs": "+", "default": (), "help": "any of these roles"},
+    "--export": {"required": True, "help": "folder that export-pages wrote"},
+    "--page": {"type": _positive, "required": True, "help": "number of the page, from 1"},
 }
+_CONDITIONS = (
+    *("--ids", "--id-like", "--acronym", "--status", "--framework", "--source"),
+    *("--first-start", "--last-start", "--country", "--role"),
+)
 _TARGET = ("--target", "--start-from")
 _UPLOAD = ("--work", *_TARGET, "--load-time")
 
@@ -131,7 +157,24 @@ def _files(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_spread(spark, args.input, "member_files")
 
 
-@_command("--input", *_UPLOAD, "--zips", "--test", "--test-rows")
+def _ids(spark: SparkSession, args: Namespace) -> DataFrame:
+    if bool(args.ids) == bool(args.ids_from):
+        raise SystemExit("give either --ids or --ids-from")
+    if args.ids_from:
+        return read_table(spark, args.ids_from)
+    return spark.createDataFrame(pa.table({"id": args.ids}))
+
+
+def _hand_out(rows: DataFrame, args: Namespace) -> None:
+    if args.save:
+        rows.write.parquet(args.save)
+        return
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    for (line,) in rows.select(as_json).toLocalIterator():
+        print(line)
+
+
+@_command("--input", *_UPLOAD, "--zips", "--countries", "--test", "--test-rows")
 def load_json(spark: SparkSession, args: Namespace) -> bool:
     """Load zipped JSON bundles into the stored table."""
     return loads.load_json_archives(
@@ -139,11 +182,23 @@ def load_json(spark: SparkSession, args: Namespace) -> bool:
         args.input,
         *_upload(spark, args),
         archives=_archives(spark, args, "json"),
+        countries=read_countries(spark, args.input, args.countries),
         test_mode=args.test,
         test_rows=args.test_rows,
     ).passed
 
 
+@_command("--sources", "--skip-absent", "--countries", *_UPLOAD)
+def load_sources(spark: SparkSession, args: Namespace) -> bool:
+    """Load folders of zipped JSON bundles, check quality, and report what each source gave."""
+    countries = read_countries(spark, None, args.countries)
+    summary, report = loads.load_source_folders(
+        spark, dict(args.sources), countries, *_upload(spark, args), skip_absent=args.skip_absent
+    )
+    report.show(len(args.sources), truncate=False)
+    return summary.passed
+
+
 @_command("--input", *_UPLOAD, "--zips")
 def load_csv(spark: SparkSession, args: Namespace) -> bool:
     """Load zipped semicolon-separated bundles into the stored table."""
@@ -153,7 +208,8 @@ def load_csv(spark: SparkSession, args: Namespace) -> bool:
 
 @_command("--input", *_UPLOAD, "--test", "--test-rows")
 def load_release(spark: SparkSession, args: Namespace) -> bool:
-    """Load the extracted raw tables and check quality; repeat --load-time to resume a run."""
+    """Load the extracted raw tables and check quality. A run that stopped is resumed."""
+    args.load_time = args.load_time or loads.unfinished_load_time(spark, args.input, args.work)
     summary, _ = loads.load_release(
         spark, args.input, *_upload(spark, args), test_mode=args.test, test_rows=args.test_rows
     )
@@ -188,10 +244,13 @@ def upload_runs(spark: SparkSession, args: Namespace) -> None:
 @_command("--staged", "--work", "--url", "--dry-run", "--batch-size", "--retry-rows")
 def upload_remote(spark: SparkSession, args: Namespace) -> bool:
     """Upsert staged rows into a REST table service."""
+    if args.dry_run:
+        exports.write_requests(spark, args.staged, args.work, args.batch_size).show()
+        return True
     api_key = os.environ.get(API_KEY_VARIABLE)
-    if not args.dry_run and not (args.url and api_key):
+    if not (args.url and api_key):
         raise SystemExit(f"give --url and set {API_KEY_VARIABLE}, or ask for a --dry-run")
-    send = remote.dry_run if args.dry_run else remote.RestTable(args.url, api_key)
+    send = remote.RestTable(args.url, api_key)
     policy = payloads.RETRY_ROWS if args.retry_rows else payloads.SKIP_BATCH
     rule = payloads.UploadRule(args.batch_size, policy)
     summary, _ = exports.upload_remote(spark, args.staged, args.work, send, rule)
@@ -216,6 +275,25 @@ def verify_schema(spark: SparkSession, args: Namespace) -> bool:
     return checks.verify_schema(spark, args.table, args.work).passed
 
 
+@_command("--table", *_CONDITIONS, "--save")
+def search(spark: SparkSession, args: Namespace) -> None:
+    """Find the stored projects that meet all of the given conditions."""
+    conditions = Search(**{field.name: getattr(args, field.name) for field in fields(Search)})
+    _hand_out(conditions.run(read_table(spark, args.table)), args)
+
+
+@_command("--table", "--ids", "--ids-from", "--save")
+def look_up(spark: SparkSession, args: Namespace) -> None:
+    """Fetch stored projects by id, and name the ids that are not found."""
+    _hand_out(maintenance.look_up_ids(read_table(spark, args.table), _ids(spark, args)), args)
+
+
+@_command(*_TARGET, "--work", "--ids", "--ids-from")
+def delete_ids(spark: SparkSession, args: Namespace) -> None:
+    """Delete stored projects by id."""
+    maintenance.delete_ids(_target(spark, args), args.work, _ids(spark, args))
+
+
 @_command(*_TARGET, "--work", "--pattern")
 def delete_matching(spark: SparkSession, args: Namespace) -> None:
     """Delete the stored rows whose id matches a pattern; by default the trial rows."""
@@ -228,6 +306,12 @@ def delete_unlisted(spark: SparkSession, args: Namespace) -> None:
     maintenance.delete_unlisted(spark, args.input, args.work, _target(spark, args))
 
 
+@_command(*_TARGET)
+def lay_out(spark: SparkSession, args: Namespace) -> None:
+    """Keep the stored table sorted, so that searches by source or start date read little of it."""
+    maintenance.lay_out(_target(spark, args))
+
+
 @_command(*_TARGET, "--work")
 def migrate(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored table of the old layout to the current one."""
@@ -253,6 +337,12 @@ def export_pages(spark: SparkSession, args: Namespace) -> None:
     exports.export_pages(spark, args.table, args.output, args.page_size)
 
 
+@_command("--export", "--page", "--save")
+def fetch_page(spark: SparkSession, args: Namespace) -> None:
+    """Fetch one page of an export."""
+    _hand_out(exports.fetch_page(spark, args.export, args.page), args)
+
+
 @_command("--input", "--work", "--zips", "--format")
 def unpack(spark: SparkSession, args: Namespace) -> None:
     """Unpack archives into a table of members."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordfold.operators.dedupe import keep_last
-from recordfold.operators.joins import lookup
+from recordfold.operators.joins import having_keys, lookup
 from recordfold.operators.shape import flat_columns_of, with_finite_amounts
 from recordfold.schema import FLAT_COLUMNS, STAMP_COLUMNS
 
@@ -46,18 +46,19 @@ def net_changes(staged: DataFrame, update_columns: Sequence[str]) -> DataFrame:
     return staged.where(F.isnotnull("id")).groupBy("id").agg(*values)
 
 
-def upsert(
+def upserted_rows(
     stored: DataFrame,
     incoming: DataFrame,
+    n_rows: int,
     load_time: datetime,
     update_columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The stored table after upserting `incoming`, which has one row per non-null id.
+    """The rows that an upsert of `incoming`, at most `n_rows` with one per non-null id, stores.
 
     A stored id has its `update_columns` overwritten, nulls included; by default these are all
     columns that `incoming` supplies. A new id gets all supplied columns. Both get the load time
     as `updated_at`, the new one also as `created_at`. The added column `action` says which of
-    the two happened, or 'unchanged'.
+    the two happened. Of the stored table, only the columns that survive are read.
     """
     supplied = flat_columns_of(incoming.drop("id"))
     if lacking := {*supplied, *STAMP_COLUMNS} - set(stored.columns):
@@ -66,17 +67,17 @@ def upsert(
     if unknown := set(updated) - set(supplied):
         raise ValueError(f"cannot update {sorted(unknown)}: the rows supply only {supplied}")
 
-    old = stored.withColumn("is_stored", F.lit(True))
+    old = having_keys(stored.drop(*updated, "updated_at"), incoming.select("id"), n_rows)
     new = with_finite_amounts(incoming).select("id", *supplied, stamp(load_time).alias("load_time"))
-    joined = new.alias("new").join(old.alias("old"), "id", "full")
+    joined = new.alias("new").join(old.withColumn("is_stored", F.lit(1)).alias("old"), "id", "left")
 
-    is_offered, is_new = "new.load_time IS NOT NULL", "old.is_stored IS NULL"
+    is_new = "old.is_stored IS NULL"
     values = {name: f"`{name}`" for name in stored.columns}
-    for name in supplied:
-        values[name] = f"IF({is_offered if name in updated else is_new}, new.{name}, old.{name})"
+    for name in set(supplied) - set(updated):
+        values[name] = f"IF({is_new}, new.{name}, old.{name})"
     values["created_at"] = f"IF({is_new}, new.load_time, old.created_at)"
-    values["updated_at"] = "coalesce(new.load_time, old.updated_at)"
-    values["action"] = f"IF({is_new}, '{INSERT}', IF({is_offered}, '{UPDATE}', '{UNCHANGED}'))"
+    values["updated_at"] = "new.load_time"
+    values["action"] = f"IF({is_new}, '{INSERT}', '{UPDATE}')"
     return joined.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
 
 

@@ -20,6 +20,14 @@ from recordfold.schema import (
 )
 
 
+def with_lower_case_names(rows: DataFrame) -> DataFrame:
+    """The rows with all column names in lower case. Fails if two would then be the same."""
+    names = [name.lower() for name in rows.columns]
+    if clashing := [name for name in rows.columns if names.count(name.lower()) > 1]:
+        raise ValueError(f"the column names {clashing} differ only in case")
+    return rows.toDF(*names)
+
+
 def flat_columns_of(rows: DataFrame) -> list[str]:
     """The flat columns that the rows have, in the table's order."""
     return [name for name in FLAT_COLUMNS if name in rows.columns]

@@ -96,20 +96,24 @@ class Search:
 
     ids: Collection[str] = ()
     id_like: str | None = None
+    acronym: str | None = None
     status: str | None = None
+    frameworkprogramme: str | None = None
+    programmesource: str | None = None
     first_start: date | None = None
     last_start: date | None = None
     countries: Collection[str] = ()
     roles: Collection[str] = ()
 
     def run(self, stored: DataFrame) -> DataFrame:
-        """The matching rows. Conditions on ids, status and dates reach the Parquet scan."""
+        """The matching rows. All conditions but those on lists reach the Parquet scan."""
         if self.ids:
             stored = stored.where(F.col("id").isin(*self.ids))
         if self.id_like is not None:
             stored = stored.where(F.col("id").like(self.id_like))
-        if self.status is not None:
-            stored = stored.where(F.col("status") == self.status)
+        for name in ("acronym", "status", "frameworkprogramme", "programmesource"):
+            if (wanted := getattr(self, name)) is not None:
+                stored = stored.where(F.col(name) == wanted)
         if self.first_start is not None:
             stored = stored.where(F.col("startdate") >= self.first_start)
         if self.last_start is not None:
@@ -121,6 +125,15 @@ class Search:
         return stored
 
 
+def catalogue(stored: DataFrame) -> DataFrame:
+    """Per source and start year: the number of projects, and their first and last start."""
+    return stored.groupBy("programmesource", F.year("startdate").alias("start_year")).agg(
+        F.count("*").alias("n_projects"),
+        F.min("startdate").alias("first_startdate"),
+        F.max("startdate").alias("last_startdate"),
+    )
+
+
 def _with_named_countries(stored: DataFrame, countries: DataFrame) -> DataFrame:
     coded = with_costly(stored, "codes", split_items(F.col("org_countries")))
     return with_country_names(coded, countries, "codes", "names")

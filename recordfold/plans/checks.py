@@ -6,10 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from recordfold.functions.text import has_text, preview
 from recordfold.operators import completeness, verification
+from recordfold.operators.shape import conform
+from recordfold.session import run_together
 from recordfold.sinks.table import read_table
 from recordfold.sinks.workspace import Workspace
 
+# The columns of which a quality report shows a value, for a check by eye.
+SAMPLED_COLUMNS = ("frameworkprogramme", "ecmaxcontribution", "roles", "topics_codes")
+SAMPLE_LENGTH = 50
+
 
 @dataclass(frozen=True)
 class CheckResult:
@@ -19,6 +26,16 @@ class CheckResult:
     report: DataFrame
 
 
+def _sample_values(stored: DataFrame) -> dict[str, str | None]:
+    """For each sampled column, a preview of its value in the row of lowest id that has one."""
+    texts = {name: F.col(name).cast("string") for name in SAMPLED_COLUMNS}
+    samples = [
+        preview(F.min_by(text, F.when(has_text(text), F.col("id"))), SAMPLE_LENGTH).alias(name)
+        for name, text in texts.items()
+    ]
+    return conform(stored, ["id", *SAMPLED_COLUMNS]).agg(*samples).first().asDict()
+
+
 def write_quality_report(stored: DataFrame, workspace: Workspace) -> CheckResult:
     """Score the rows' completeness and write the report. It passes from an overall score of 70."""
     overall = Observation()
@@ -27,7 +44,11 @@ def write_quality_report(stored: DataFrame, workspace: Workspace) -> CheckResult
         F.max(F.when(F.col("section") == "overall", F.col("score"))).alias("overall_score"),
         F.bool_and("passed").alias("passed"),
     )
-    written = workspace.write_report("quality", report)
+    written, _ = run_together(
+        workspace.spark,
+        lambda: workspace.write_report("quality", report),
+        lambda: workspace.write_summary("quality_samples", _sample_values(stored)),
+    )
     workspace.write_summary("quality_verdict", overall.get)
     return CheckResult(overall.get["passed"], written)
 

@@ -57,6 +57,44 @@ def fetch_page(spark: SparkSession, export_location: str, page_no: int) -> DataF
     return pages.where(F.col("page_no") == page_no).drop("volume_no").orderBy("line_no")
 
 
+def _write_batches(
+    staged: DataFrame, workspace: Workspace, batch_size: int
+) -> tuple[DataFrame, int]:
+    """Save the batches to send, and return them with the number of rows quarantined without id."""
+    batches = workspace.table("batches")
+    _, n_without_id = run_together(
+        workspace.spark,
+        lambda: batches.replace(payloads.to_batches(last_versions(staged), batch_size)),
+        lambda: workspace.set_aside("no_id", staged.where(F.isnull("id"))),
+    )
+    return batches.read(), n_without_id
+
+
+def write_requests(
+    spark: SparkSession, staged_location: str, work_dir: str, batch_size: int = payloads.BATCH_SIZE
+) -> DataFrame:
+    """Write the bodies that `upload_remote` would post to the table `requests`, and send nothing.
+
+    Returns their manifest: per batch, its rows, its first and last id, and its size and SHA-256.
+    """
+    workspace = Workspace(spark, work_dir)
+    batches, _ = _write_batches(read_staged(spark, staged_location), workspace, batch_size)
+    body = F.concat(F.lit("["), F.array_join("records.payload", ","), F.lit("]"))
+    requests = workspace.table("requests")
+    requests.replace(
+        batches.withColumn("body", body).select(
+            "batch_no",
+            F.size("records").alias("n_rows"),
+            F.element_at("records.id", 1).alias("first_id"),
+            F.element_at("records.id", -1).alias("last_id"),
+            F.octet_length("body").alias("n_bytes"),
+            F.sha2("body", 256).alias("sha256"),
+            "body",
+        )
+    )
+    return requests.read().drop("body")
+
+
 def upload_remote(
     spark: SparkSession,
     staged_location: str,
@@ -67,19 +105,17 @@ def upload_remote(
 ) -> tuple[LoadSummary, DataFrame]:
     """Upsert the staged rows into the remote service, in JSON batches sent from the executors.
 
-    Only the last row of each id is sent, so batches may arrive in any order, or twice. Rows
-    without id are quarantined instead of failing their batch. Also returns the table `receipts`,
-    with each batch's status and the ids that were not delivered.
+    All tasks build and save the batches; then `max_connections` of them send. Only the last row of
+    each id is sent, so batches may arrive in any order, or twice. Rows without id are quarantined
+    instead of failing their batch. Also returns the table `receipts`, with each batch's status and
+    the ids that were not delivered.
     """
     workspace = Workspace(spark, work_dir)
     staged = read_staged(spark, staged_location)
-    batches = payloads.to_batches(last_versions(staged), rule.batch_size).coalesce(max_connections)
+    batches, n_without_id = _write_batches(staged, workspace, rule.batch_size)
     receipts = workspace.table("receipts")
-    _, n_without_id = run_together(
-        spark,
-        lambda: receipts.replace(send_batches(batches, send, rule.policy == payloads.RETRY_ROWS)),
-        lambda: workspace.set_aside("no_id", staged.where(F.isnull("id"))),
-    )
+    retry_rows = rule.policy == payloads.RETRY_ROWS
+    receipts.replace(send_batches(batches.coalesce(max_connections), send, retry_rows))
     totals = receipts.read().agg(F.sum("n_rows"), F.sum(F.size("failed_ids")))
     n_sent, n_refused = totals.fillna(0).first()
     summary = LoadSummary(n_loaded=n_sent - n_refused, n_failed=n_refused + n_without_id)

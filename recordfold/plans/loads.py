@@ -7,18 +7,20 @@ and the summary's `passed` is false.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordfold import filesystem
 from recordfold.functions.text import clean_legacy_text
 from recordfold.operators import csv_bundles, json_bundles
 from recordfold.operators.children import CHILDREN
 from recordfold.operators.consolidate import RELEASE_ORDER, consolidate, without_id
-from recordfold.operators.merge import with_action
+from recordfold.operators.merge import INSERT, UPDATE, with_action
 from recordfold.plans.uploads import LoadSummary, conclude, upsert_into
 from recordfold.schema import FLAT_COLUMNS
 from recordfold.scratch import scratch_table
@@ -26,8 +28,9 @@ from recordfold.session import run_together
 from recordfold.sinks.table import Facts, Table
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources import delimited
-from recordfold.sources.archives import describe_members, unpack_records
+from recordfold.sources.archives import BAD_ARCHIVE, describe_members, unpack_records
 from recordfold.sources.countries import read_countries
+from recordfold.sources.folders import read_zip_folders
 from recordfold.sources.tables import read_input, read_spread
 
 log = logging.getLogger(__name__)
@@ -92,6 +95,25 @@ def _upload(
     return LoadSummary(staged.n_rows, staged.n_failed, **changed)
 
 
+def _stage_json(archives: DataFrame, countries: DataFrame, workspace: Workspace) -> Staged:
+    """Stage the archives' projects, quarantine what is skipped, and list all `members`."""
+    elements = unpack_records(archives, "json", json_bundles.split_members)
+    extracted = json_bundles.extract_records(elements, countries)
+
+    def stage(records: DataFrame) -> Staged:
+        no_id = without_id(json_bundles.main_records(records))
+        return _stage(workspace, json_bundles.consolidate_bundles(records, countries), no_id)
+
+    def list_members(records: DataFrame) -> None:
+        members = json_bundles.with_outcome(json_bundles.extracted_members(records))
+        listing = workspace.table("members")
+        listing.replace(describe_members(members, "member_role", "n_records"))
+        workspace.set_aside("members", listing.read().where(F.col("outcome") != json_bundles.USED))
+
+    with scratch_table(extracted, "json-records") as rows:
+        return run_together(workspace.spark, lambda: stage(rows), lambda: list_members(rows))[0]
+
+
 def load_json_archives(
     spark: SparkSession,
     data_dir: str | None,
@@ -100,39 +122,90 @@ def load_json_archives(
     load_time: datetime,
     *,
     archives: DataFrame | None = None,
+    countries: DataFrame | None = None,
     test_mode: bool = False,
     test_rows: int = TEST_ROWS,
 ) -> LoadSummary:
     """The main load: zipped JSON bundles, where the leading programme's first row of an id wins.
 
-    `archives` replaces the archive table of `data_dir`, for instance by `read_zip_folders`; the
-    folder is then needed only for country names of your own. In test mode everything is staged,
-    but only the first `test_rows` rows are uploaded.
+    `archives`, for instance from `read_zip_folders`, and `countries` replace those tables of
+    `data_dir`. In test mode everything is staged, but only the first `test_rows` rows are uploaded.
     """
     workspace = Workspace(spark, staging_dir)
-    countries = read_countries(spark, data_dir)
-    if archives is None:
-        archives = read_spread(spark, data_dir, "archives")
-    elements = unpack_records(archives, "json", json_bundles.split_members)
-    extracted = json_bundles.extract_records(elements, countries)
-
-    def stage(records: DataFrame) -> Staged:
-        no_id = without_id(json_bundles.main_records(records))
-        return _stage(workspace, json_bundles.consolidate_bundles(records, countries), no_id)
-
-    def report_skipped(records: DataFrame) -> None:
-        members = json_bundles.with_outcome(json_bundles.extracted_members(records))
-        skipped = members.where(F.col("outcome") != json_bundles.USED)
-        workspace.set_aside("members", describe_members(skipped))
-
-    with scratch_table(extracted, "json-records") as records:
-        staged, _ = run_together(spark, lambda: stage(records), lambda: report_skipped(records))
+    archives = archives or read_spread(spark, data_dir, "archives")
+    staged = _stage_json(archives, countries or read_countries(spark, data_dir), workspace)
     if test_mode:
         staged = _first_rows(staged, json_bundles.BUNDLE_ORDER, test_rows)
     summary = _upload(staged, workspace, target, load_time)
     return conclude(summary, target, workspace)
 
 
+def _source_report(
+    is_present: Mapping[str, bool], members: DataFrame, uploaded: DataFrame
+) -> DataFrame:
+    is_main = F.col("member_role") == json_bundles.MAIN
+    read = members.groupBy(F.col("programme").alias("source")).agg(
+        F.count_distinct("archive_no").alias("n_archives"),
+        F.count_if(F.col("outcome") == BAD_ARCHIVE).alias("n_bad_archives"),
+        F.sum(F.when(is_main, F.col("n_records"))).alias("n_records"),
+    )
+    won = uploaded.groupBy("priority").agg(
+        F.count_if(F.col("action") == INSERT).alias("n_inserted"),
+        F.count_if(F.col("action") == UPDATE).alias("n_updated"),
+    )
+    ranks = count(1)
+    sources = [(source, next(ranks) if found else None) for source, found in is_present.items()]
+    counts = [*read.columns[1:], *won.columns[1:]]
+    outcome = (
+        F.when(F.isnull("priority"), "absent")
+        .when(F.col("n_records") == 0, "no_data")
+        .otherwise("processed")
+    )
+    return (
+        members.sparkSession.createDataFrame(sources, "source string, priority int")
+        .join(read, "source", "left")
+        .join(won, "priority", "left")
+        .fillna(0, counts)
+        .select("source", outcome.alias("outcome"), *counts)
+    )
+
+
+def load_source_folders(
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    countries: DataFrame,
+    staging_dir: str,
+    target: Table,
+    load_time: datetime,
+    *,
+    skip_absent: bool = False,
+) -> tuple[LoadSummary, DataFrame]:
+    """The production run: the main load of labelled folders of zip files, then the quality check.
+
+    `folders` lists the leading source first. A folder that doesn't exist stops the run before
+    anything is written, as later sources would overwrite its projects; with `skip_absent` the run
+    carries on. Also returns the report `sources`, which tells what each source gave.
+    """
+    is_present = {source: filesystem.exists(spark, folder) for source, folder in folders.items()}
+    if absent := [source for source, found in is_present.items() if not found]:
+        if not skip_absent:
+            raise FileNotFoundError(f"the folders of the sources {absent} don't exist")
+        log.warning("carrying on without the sources %s", absent)
+
+    workspace, stored = Workspace(spark, staging_dir), target.read()
+    present = {source: folder for source, folder in folders.items() if is_present[source]}
+    staged = _stage_json(read_zip_folders(spark, present, "json"), countries, workspace)
+    uploaded = with_action(staged.rows.select("id", "priority"), stored)
+    report = _source_report(is_present, workspace.table("members").read(), uploaded)
+    summary = _upload(staged, workspace, target, load_time)
+    summary, report = run_together(
+        spark,
+        lambda: conclude(summary, target, workspace, check_quality=True),
+        lambda: workspace.write_report("sources", report),
+    )
+    return summary, report
+
+
 def load_csv_archives(
     spark: SparkSession,
     data_dir: str | None,
@@ -196,6 +269,20 @@ def stage_release(
     return _stage(workspace, consolidate_release(spark, data_dir), no_id, run)
 
 
+def unfinished_load_time(spark: SparkSession, data_dir: str, staging_dir: str) -> datetime | None:
+    """The load time of a run of `load_release` on this input that staged its rows and stopped."""
+    workspace = Workspace(spark, staging_dir)
+    staged = workspace.table("staged").latest()
+    if not staged or staged.facts.get("data_dir") != str(data_dir):
+        return None
+    is_finished = filesystem.exists(spark, _finished_mark(workspace))
+    return None if is_finished else datetime.fromisoformat(staged.facts["load_time"])
+
+
+def _finished_mark(workspace: Workspace) -> str:
+    return f"{workspace.folder}/finished/{workspace.table('staged').latest().name}"
+
+
 def load_release(
     spark: SparkSession,
     data_dir: str,
@@ -220,4 +307,7 @@ def load_release(
     uploaded = with_action(staged.rows.select(*columns), target.read())
     workspace = Workspace(spark, staging_dir)
     summary = _upload(staged, workspace, target, load_time)
-    return conclude(summary, target, workspace, check_quality=not test_mode), uploaded
+    summary = conclude(summary, target, workspace, check_quality=not test_mode)
+    if not filesystem.exists(spark, mark := _finished_mark(workspace)):
+        filesystem.write_text(spark, mark, "")
+    return summary, uploaded

@@ -1,4 +1,4 @@
-"""Upkeep of the stored table: deleting rows, migrating its layout and backfilling a column."""
+"""Upkeep of the stored table: finding and deleting rows, its layout, and backfilling a column."""
 
 from datetime import datetime
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.operators.consolidate import with_ids
-from recordfold.operators.joins import lacking_keys
+from recordfold.operators.joins import having_keys, lacking_keys
 from recordfold.operators.shape import evolve
 from recordfold.operators.stored_lists import fill_country_names
 from recordfold.schema import COLUMN_TYPES, STORED_COLUMNS
+from recordfold.scratch import materialize, materialize_counted
 from recordfold.sinks.table import Table
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources.tables import read_input
@@ -17,12 +18,17 @@ from recordfold.sources.tables import read_input
 TRIAL_ID_PATTERN = "TEST%"
 # Columns that tables of the old layout lack.
 ADDED_COLUMNS = ("org_country_names",)
+# The columns that look-ups mostly go by, apart from the id.
+LOOKUP_ORDER = ("programmesource", "startdate")
+# The tables in which a deletion records what it did.
+DELETED_TABLE = "deleted"
+NOT_FOUND_TABLE = "not_found"
 
 
 def _delete(target: Table, work_dir: str, doomed: DataFrame) -> int:
     """Record the doomed rows in the table `deleted`, then delete exactly the recorded ids."""
     workspace = Workspace(target.spark, work_dir)
-    record = workspace.table("deleted")
+    record = workspace.table(DELETED_TABLE)
     n_deleted = record.replace(doomed).n_rows
     if n_deleted:
         target.replace(lacking_keys(target.read(), record.read().select("id"), n_deleted))
@@ -35,10 +41,22 @@ def delete_matching(target: Table, work_dir: str, id_pattern: str = TRIAL_ID_PAT
     return _delete(target, work_dir, target.read().where(F.col("id").like(id_pattern)))
 
 
+def look_up_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row per distinct non-null `id` of `ids`: the stored values, and whether it `is_found`."""
+    listed, n_listed = materialize_counted(ids.select("id").dropna().distinct(), "ids")
+    found = having_keys(stored, listed, n_listed).withColumn("is_found", F.lit(True))
+    return listed.join(found, "id", "left").fillna(False, ["is_found"])
+
+
 def delete_ids(target: Table, work_dir: str, ids: DataFrame) -> int:
-    """List and then delete the rows whose id is in the column `id` of `ids`."""
-    keys = ids.select("id").distinct()
-    return _delete(target, work_dir, target.read().join(keys, "id", "left_semi"))
+    """List and then delete the rows whose id is in the column `id` of `ids`.
+
+    The ids that are not stored stop nothing, and are listed in the table `not_found`.
+    """
+    looked_up = materialize(look_up_ids(target.read(), ids), "look-up")
+    absent = looked_up.where(~F.col("is_found")).select("id")
+    Workspace(target.spark, work_dir).table(NOT_FOUND_TABLE).replace(absent)
+    return _delete(target, work_dir, looked_up.where("is_found").drop("is_found"))
 
 
 def delete_unlisted(spark: SparkSession, data_dir: str, work_dir: str, target: Table) -> int:
@@ -48,6 +66,15 @@ def delete_unlisted(spark: SparkSession, data_dir: str, work_dir: str, target: T
     return _delete(target, work_dir, target.read().select("id").join(listed, "id", "left_anti"))
 
 
+def lay_out(target: Table) -> None:
+    """Sort the table by source and start date, now and in all later writes.
+
+    Each row group then covers a narrow range of both, and Parquet's statistics let a search by
+    either pass over the others. A source of any size is spread over as many files as it needs.
+    """
+    target.sort_by(*LOOKUP_ORDER)
+
+
 def migrate_layout(target: Table, work_dir: str) -> list[tuple[str, str]]:
     """Lower-case the table's known column names and add the newer columns as nulls.
 
@@ -67,8 +94,13 @@ def migrate_layout(target: Table, work_dir: str) -> list[tuple[str, str]]:
 def backfill_country_names(
     spark: SparkSession, data_dir: str, target: Table, load_time: datetime
 ) -> DataFrame:
-    """Derive blank `org_country_names` from the codes; return all rows with `was_filled`."""
-    countries = read_input(spark, data_dir, "countries")
-    rows = fill_country_names(target.read(), countries, load_time)
-    target.replace(rows.drop("was_filled"))
-    return rows
+    """Derive blank `org_country_names` from the codes; return all rows with `was_filled`.
+
+    Only the filled rows are put into the table, and nothing is written if there are none.
+    """
+    rows = fill_country_names(target.read(), read_input(spark, data_dir, "countries"), load_time)
+    filled, n_filled = materialize_counted(rows.where("was_filled"), "filled")
+    if n_filled:
+        target.put(filled.drop("was_filled"), n_filled)
+    others = lacking_keys(target.read(), filled.select("id"), n_filled)
+    return filled.unionByName(others.withColumn("was_filled", F.lit(False)))

@@ -11,12 +11,12 @@ from datetime import datetime
 from typing import Any
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.operators import merge
-from recordfold.operators.joins import having_keys
-from recordfold.operators.shape import conform, with_finite_amounts
+from recordfold.operators.shape import conform, with_finite_amounts, with_lower_case_names
 from recordfold.plans.checks import write_quality_report
 from recordfold.schema import FLAT_COLUMNS, STAMP_COLUMNS
 from recordfold.session import run_together
@@ -57,9 +57,15 @@ def read_staged(spark: SparkSession, location: str) -> DataFrame:
     """Staged rows with `row_no` and `load_no`. Fails if there is no table at the location.
 
     The table that a full load stages may lack both. Each of its versions is a run of its own, and
-    its ids are unique, so any fixed order does.
+    its ids are unique, so any fixed order does. Column names may be in any case, but no two may
+    differ only in that.
     """
-    staged = read_table(spark, location)
+    try:
+        staged = with_lower_case_names(read_table(spark, location))
+    except AnalysisException as refusal:
+        if refusal.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+        raise ValueError(f"two column names of {location} differ only in case") from refusal
     run_no = F.lit(count_commits(spark, location)).cast("bigint")
     defaults = {"row_no": F.xxhash64("id"), "load_no": run_no}
     absent = {name: value for name, value in defaults.items() if name not in staged.columns}
@@ -77,19 +83,17 @@ def upsert_into(
 ) -> dict[str, int]:
     """Commit an upsert of at most `n_rows`, one per id; return `n_inserted` and `n_updated`.
 
-    If the rows are few next to the table, only they are written, as a patch.
+    If the rows are few next to the table, only they are written, as a patch. Else the other rows
+    are copied beside them, and are shuffled only if the ids are too many to broadcast.
     """
-    stored, write = target.read(), target.replace
-    if target.takes_patch(n_rows):
-        stored, write = having_keys(stored, incoming.select("id"), n_rows), target.patch
-    merged = merge.upsert(stored, incoming, load_time, update_columns)
+    merged = merge.upserted_rows(target.read(), incoming, n_rows, load_time, update_columns)
     actions = Observation()
     rows = merged.observe(
         actions,
         F.count_if(F.col("action") == merge.INSERT).alias("n_inserted"),
         F.count_if(F.col("action") == merge.UPDATE).alias("n_updated"),
     ).drop("action")
-    write(rows, facts, actions)
+    target.put(rows, n_rows, facts, actions, keys=incoming)
     return actions.get
 
 
@@ -156,7 +160,7 @@ def insert_staged(
     if triaged.n_accepted:
         stamps = dict.fromkeys(STAMP_COLUMNS, merge.stamp(load_time))
         new_rows = with_finite_amounts(conform(triaged.accepted, FLAT_COLUMNS)).withColumns(stamps)
-        target.put(new_rows, all_new=True)
+        target.put(new_rows, triaged.n_accepted, keys=new_rows.limit(0))
     summary = LoadSummary(triaged.n_accepted, triaged.n_quarantined, n_inserted=triaged.n_accepted)
     return conclude(summary, target, workspace, check_quality=True), triaged.rows
 

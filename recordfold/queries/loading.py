@@ -1,14 +1,13 @@
 """Full loads and uploads into a copy of the stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordfold.operators import merge, payloads
-from recordfold.plans import exports, loads, uploads
+from recordfold.plans import comparison, exports, loads, uploads
 from recordfold.queries.sandbox import LOAD_TIME, sandbox, staged_location
 from recordfold.scratch import new_folder
-from recordfold.sinks.remote import Sender, dry_run
-from recordfold.sources.tables import read_input
+from recordfold.sinks.remote import Sender
+from recordfold.sources.tables import read_input, read_spread
 
 
 def json_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,13 +106,22 @@ def json_payload_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_no", "load_no", "id", "payload")
 
 
-def remote_store_upload(spark: SparkSession, data_dir: str, send: Sender = dry_run) -> DataFrame:
-    """The receipt of each JSON batch in an upload of the staged rows to the remote service.
+def remote_store_upload(
+    spark: SparkSession, data_dir: str, send: Sender | None = None
+) -> DataFrame:
+    """The manifest of the requests that upload the staged rows to the remote service.
 
-    Unless `send` is a `RestTable`, this is a dry run: all requests are built, but none is sent.
+    Their bodies are written to the shared folder and nothing counts as loaded. Given a sender such
+    as a `RestTable`, they are sent instead, and the result is the receipt of each.
     """
+    staged, work_dir = staged_location(data_dir), new_folder(spark, "remote-upload")
+    if send is None:
+        return exports.write_requests(spark, staged, work_dir)
     rule = payloads.UploadRule(payloads.BATCH_SIZE, payloads.RETRY_ROWS)
-    work_dir = new_folder(spark, "remote-upload")
-    _, receipts = exports.upload_remote(spark, staged_location(data_dir), work_dir, send, rule)
-    failed = F.col("failed_ids")
-    return receipts.withColumns({"n_failed": F.size(failed), "failed_ids": F.to_json(failed)})
+    return exports.upload_remote(spark, staged, work_dir, send, rule)[1]
+
+
+def loader_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how many values the main and the legacy load supply, and where they disagree."""
+    archives = read_spread(spark, data_dir, "archives")
+    return comparison.compare_loaders(archives, read_input(spark, data_dir, "countries"))

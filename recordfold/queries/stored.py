@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from recordfold.functions.lists import split_items
 from recordfold.operators import stored_lists
-from recordfold.plans import enrichment, exports, maintenance
-from recordfold.queries.sandbox import LOAD_TIME, sandbox, stored_location
+from recordfold.plans import enrichment, exports, maintenance, uploads
+from recordfold.queries.sandbox import LOAD_TIME, sandbox, staged_location, stored_location
 from recordfold.schema import LIST_COLUMNS
 from recordfold.scratch import new_folder
+from recordfold.sinks.workspace import Workspace
 from recordfold.sources.tables import read_input
 
 EXAMPLE_SEARCH = stored_lists.Search(
@@ -41,6 +42,32 @@ def project_search(
     )
 
 
+def stored_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue of the stored table after sorting it for look-ups and upserting into it."""
+    work_dir, target = sandbox(spark, data_dir, "layout")
+    maintenance.lay_out(target)
+    uploads.upsert_staged(spark, staged_location(data_dir), work_dir, target, LOAD_TIME)
+    return stored_lists.catalogue(target.read())
+
+
+def lookup_and_delete_by_id(
+    spark: SparkSession, data_dir: str, ids: DataFrame | None = None
+) -> DataFrame:
+    """The fate of each stored or listed id once the listed, by default the staged, are deleted."""
+    work_dir, target = sandbox(spark, data_dir, "delete-ids")
+    maintenance.delete_ids(target, work_dir, ids or read_input(spark, data_dir, "staged_projects"))
+    workspace = Workspace(spark, work_dir)
+    deleted, not_found, kept = (
+        table.read().withColumn("outcome", F.lit(outcome))
+        for outcome, table in {
+            "deleted": workspace.table(maintenance.DELETED_TABLE),
+            "not_found": workspace.table(maintenance.NOT_FOUND_TABLE),
+            "kept": target,
+        }.items()
+    )
+    return kept.unionByName(deleted).unionByName(not_found, allowMissingColumns=True)
+
+
 def list_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists split back into one row per item, for joins and counts."""
     return stored_lists.split_lists(_stored(spark, data_dir), LIST_COLUMNS)

@@ -48,4 +48,4 @@ def stream_organization_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     work_dir = new_folder(spark, "organization-lists")
     rows = stream_input(spark, data_dir, "raw_organizations")
     organizations.start_organization_lists(rows, work_dir).awaitTermination()
-    return Workspace(spark, work_dir).table(organizations.LISTS_TABLE).read().drop("entries")
+    return Workspace(spark, work_dir).table(organizations.LISTS_TABLE).read()

@@ -1,7 +1,6 @@
 """Sending batches of JSON records from the executors to a REST table service."""
 
 import http.client
-import json
 import sys
 import time
 import urllib.error
@@ -98,20 +97,12 @@ class RestTable:
                     return Reply(HTTPStatus.FOUND, f"redirected to {response.url}")
                 return Reply(response.status)
         except urllib.error.HTTPError as refusal:
-            return Reply(refusal.code, refusal.read(_ERROR_LENGTH).decode(errors="replace"))
+            error = refusal.read(_ERROR_LENGTH).decode(errors="replace")
+            return Reply(refusal.code, f"{error}..." if refusal.read(1) else error)
         except (OSError, http.client.HTTPException) as failure:
             return Reply(NO_ANSWER, repr(failure))
 
 
-def dry_run(body: bytes) -> Reply:
-    """Send nothing, but refuse what the service's text columns cannot hold: NUL characters."""
-    for record in json.loads(body):
-        for column, value in record.items():
-            if isinstance(value, str) and "\0" in value:
-                return Reply(HTTPStatus.BAD_REQUEST, f"dry run: {column} holds a NUL character")
-    return Reply(HTTPStatus.NO_CONTENT)
-
-
 def _deliver(batch: dict[str, Any], send: Sender, retry_rows: bool) -> dict[str, Any]:
     def post(records: list[dict[str, str]]) -> Reply:
         return send(f"[{','.join(record['payload'] for record in records)}]".encode())

@@ -16,7 +16,8 @@ Nothing is ever deleted. A table expects one writer at a time.
 import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from contextlib import nullcontext
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,6 +28,7 @@ from recordfold import filesystem
 from recordfold.operators.dedupe import keep_last
 from recordfold.operators.joins import lacking_keys
 from recordfold.schema import STORED_COLUMNS, typed_ddl
+from recordfold.scratch import scratch_table
 
 # Patches cost every reader a join. A keyed table is written whole again once they would exceed
 # this share of its rows, which keeps the rewriting in proportion to the changes, or this number.
@@ -48,7 +50,8 @@ class Version:
     """One committed write.
 
     `parts` has the row count of each folder that makes up the table from then on, oldest first.
-    `facts` are what the writer recorded together with the data.
+    `facts` are what the writer recorded together with the data. `order` has the columns, if any,
+    by which the rows of each folder are sorted over its files.
     """
 
     name: str
@@ -56,6 +59,7 @@ class Version:
     key: list[str]
     facts: dict[str, Any]
     schema: dict[str, Any]
+    order: list[str] = field(default_factory=list)
 
     @property
     def n_rows(self) -> int:
@@ -113,7 +117,7 @@ class Table:
         n_patched = sum(version.parts[name] for name in newer)
         return newest.unionByName(lacking_keys(whole, patches.select(version.key), n_patched))
 
-    def takes_patch(self, n_rows: int = 0) -> bool:
+    def takes_patch(self, n_rows: int) -> bool:
         """Whether a change of so many rows may be a patch, or must write the table whole."""
         version = self.latest()
         if version is None or not self.key:
@@ -140,17 +144,32 @@ class Table:
             raise ValueError(f"{self.path} must be written whole before it takes a patch")
         return self._commit(rows, version.parts, facts, observed, ())
 
-    def put(self, rows: DataFrame, facts: Facts = None, all_new: bool = False) -> Version:
-        """Add `rows` or replace those with their keys: as a patch where possible, else whole.
+    def put(
+        self,
+        rows: DataFrame,
+        n_rows: int,
+        facts: Facts = None,
+        observed: Observation | None = None,
+        keys: DataFrame | None = None,
+    ) -> Version:
+        """Add at most `n_rows` rows, or replace those with their keys; as a patch where possible.
 
-        If their keys are known to be `all_new`, writing the table whole needs no join.
+        Else the other rows are copied, without a shuffle if the keys are few. `keys` may name the
+        keys to replace, where that is cheaper than computing `rows` for them.
         """
-        if self.takes_patch():
-            return self.patch(rows, facts)
+        if self.takes_patch(n_rows):
+            return self.patch(rows, facts, observed)
         if self.exists():
-            kept = self.read() if all_new else self.read().join(rows, list(self.key), "left_anti")
-            rows = kept.unionByName(rows, allowMissingColumns=True)
-        return self.replace(rows, facts)
+            kept = lacking_keys(self.read(), (keys or rows).select(*self.key), n_rows)
+            # An observation reports only to its own session, and a stream's batch has another
+            # than the table. So the write has to start from the observed rows.
+            both = rows.unionByName(kept, allowMissingColumns=True)
+            rows = both.select([f"`{c}`" for c in dict.fromkeys(kept.columns + both.columns)])
+        return self.replace(rows, facts, observed)
+
+    def sort_by(self, *columns: str) -> Version:
+        """Write the table again, sorted by these columns over its files. Later writes follow."""
+        return self._commit(self.read(), {}, None, None, (), [*columns, *self.key])
 
     def _initial_rows(self) -> DataFrame:
         if self.origin:
@@ -172,18 +191,24 @@ class Table:
         facts: Facts,
         observed: Observation | None,
         partition_by: Sequence[str],
+        order: Sequence[str] = (),
     ) -> Version:
         taken = filter(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
         name = f"v{max((int(other[1:]) for other in taken), default=0) + 1:08d}"
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("n_rows"))
-        counted.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+        order = order or getattr(self.latest(), "order", ())
+        # Sorting reads its input twice, first to sample it, and would count each row twice.
+        with scratch_table(counted, "unsorted") if order else nullcontext(counted) as ready:
+            in_order = ready.orderBy(*order) if order else ready
+            in_order.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
         version = Version(
             name,
             parts={**earlier_parts, name: written.get["n_rows"]},
             key=list(self.key),
             facts={**(facts or {}), **(observed.get if observed else {})},
             schema=rows.schema.jsonValue(),
+            order=list(order),
         )
         commit_file = f"{self.path}/_commits/{name}.json"
         filesystem.write_text(self.spark, commit_file, json.dumps(asdict(version)))

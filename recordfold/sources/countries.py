@@ -1,148 +1,18 @@
-"""The country table: an input folder's own, or the built-in one for loads that have no folder."""
+"""The country table, which gives the names for the codes of participating organizations."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from recordfold.sources.tables import read_input
+from recordfold.sources.tables import empty_input, read_input
 
-# English names of the countries that take part in the programmes, by their two-letter code.
-COUNTRY_NAMES = {
-    "AE": "United Arab Emirates",
-    "AL": "Albania",
-    "AM": "Armenia",
-    "AO": "Angola",
-    "AR": "Argentina",
-    "AT": "Austria",
-    "AU": "Australia",
-    "BA": "Bosnia and Herzegovina",
-    "BD": "Bangladesh",
-    "BE": "Belgium",
-    "BF": "Burkina Faso",
-    "BG": "Bulgaria",
-    "BJ": "Benin",
-    "BR": "Brazil",
-    "BW": "Botswana",
-    "CA": "Canada",
-    "CD": "Democratic Republic of Congo",
-    "CF": "Central African Republic",
-    "CG": "Republic of Congo",
-    "CH": "Switzerland",
-    "CI": "Côte d'Ivoire",
-    "CL": "Chile",
-    "CM": "Cameroon",
-    "CN": "China",
-    "CO": "Colombia",
-    "CY": "Cyprus",
-    "CZ": "Czech Republic",
-    "DE": "Germany",
-    "DJ": "Djibouti",
-    "DK": "Denmark",
-    "DZ": "Algeria",
-    "EE": "Estonia",
-    "EG": "Egypt",
-    "ER": "Eritrea",
-    "ES": "Spain",
-    "ET": "Ethiopia",
-    "FI": "Finland",
-    "FO": "Faroe Islands",
-    "FR": "France",
-    "GA": "Gabon",
-    "GB": "United Kingdom",
-    "GE": "Georgia",
-    "GH": "Ghana",
-    "GM": "Gambia",
-    "GN": "Guinea",
-    "GQ": "Equatorial Guinea",
-    "GR": "Greece",
-    "GW": "Guinea-Bissau",
-    "HK": "Hong Kong",
-    "HR": "Croatia",
-    "HU": "Hungary",
-    "ID": "Indonesia",
-    "IE": "Ireland",
-    "IL": "Israel",
-    "IN": "India",
-    "IS": "Iceland",
-    "IT": "Italy",
-    "JO": "Jordan",
-    "JP": "Japan",
-    "KE": "Kenya",
-    "KM": "Comoros",
-    "KR": "South Korea",
-    "KW": "Kuwait",
-    "LB": "Lebanon",
-    "LI": "Liechtenstein",
-    "LK": "Sri Lanka",
-    "LR": "Liberia",
-    "LT": "Lithuania",
-    "LU": "Luxembourg",
-    "LV": "Latvia",
-    "LY": "Libya",
-    "MA": "Morocco",
-    "MD": "Moldova",
-    "ME": "Montenegro",
-    "MG": "Madagascar",
-    "MK": "North Macedonia",
-    "ML": "Mali",
-    "MM": "Myanmar",
-    "MR": "Mauritania",
-    "MT": "Malta",
-    "MU": "Mauritius",
-    "MW": "Malawi",
-    "MX": "Mexico",
-    "MY": "Malaysia",
-    "MZ": "Mozambique",
-    "NA": "Namibia",
-    "NE": "Niger",
-    "NG": "Nigeria",
-    "NL": "Netherlands",
-    "NO": "Norway",
-    "NP": "Nepal",
-    "NZ": "New Zealand",
-    "PE": "Peru",
-    "PH": "Philippines",
-    "PK": "Pakistan",
-    "PL": "Poland",
-    "PT": "Portugal",
-    "QA": "Qatar",
-    "RO": "Romania",
-    "RS": "Serbia",
-    "RU": "Russia",
-    "RW": "Rwanda",
-    "SA": "Saudi Arabia",
-    "SC": "Seychelles",
-    "SD": "Sudan",
-    "SE": "Sweden",
-    "SG": "Singapore",
-    "SI": "Slovenia",
-    "SK": "Slovakia",
-    "SL": "Sierra Leone",
-    "SN": "Senegal",
-    "SO": "Somalia",
-    "SS": "South Sudan",
-    "ST": "São Tomé and Príncipe",
-    "TD": "Chad",
-    "TG": "Togo",
-    "TH": "Thailand",
-    "TN": "Tunisia",
-    "TR": "Turkey",
-    "TW": "Taiwan",
-    "TZ": "Tanzania",
-    "UA": "Ukraine",
-    "UG": "Uganda",
-    "UK": "United Kingdom",
-    "US": "United States",
-    "VN": "Vietnam",
-    "XK": "Kosovo",
-    "ZA": "South Africa",
-    "ZM": "Zambia",
-    "ZW": "Zimbabwe",
-}
 
+def read_countries(spark: SparkSession, data_dir: str | None, path: str | None = None) -> DataFrame:
+    """The `code` and `country_name` of the table at `path`, or else of the input folder's own.
 
-def read_countries(spark: SparkSession, data_dir: str | None) -> DataFrame:
-    """The `code` and `country_name` of the folder's table; without a folder, the built-in names."""
-    if data_dir is not None:
+    The table is Parquet, or a `.csv` file with a header. With neither, codes stand for themselves.
+    """
+    if path is None and data_dir is None:
+        return empty_input(spark, "countries")
+    if path is None:
         return read_input(spark, data_dir, "countries")
-    columns = {"code": list(COUNTRY_NAMES), "country_name": list(COUNTRY_NAMES.values())}
-    return spark.createDataFrame(pa.table(columns))
+    rows = spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
+    return rows.select("code", "country_name").dropna()

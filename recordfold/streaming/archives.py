@@ -8,7 +8,7 @@ from recordfold.scratch import cached
 from recordfold.session import run_together
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources.archives import BAD_ARCHIVE, NOT_UTF8, OK, unpack
-from recordfold.streaming.microbatch import put_once, start, with_running_totals
+from recordfold.streaming.microbatch import put_once, replace_once, start, with_running_totals
 
 # The tables that the job keeps in its work folder; the first also names its quarantine.
 MEMBERS_TABLE = "members"
@@ -43,7 +43,7 @@ def start_archive_intake(
                 spark,
                 lambda: put_once(members, rows.where(outcome == OK).drop("outcome"), batch_id),
                 lambda: put_once(quarantine, damaged, batch_id),
-                lambda: put_once(totals, with_running_totals(totals, counts), batch_id),
+                lambda: replace_once(totals, with_running_totals(totals, counts), batch_id),
             )
 
     return start(unpack(archives), apply, workspace, interval)

@@ -14,13 +14,19 @@ from recordfold.functions.coerce import typed
 from recordfold.operators.completeness import percent
 from recordfold.operators.dedupe import keep_last
 from recordfold.operators.deliveries import OK, to_flat_rows, validate
-from recordfold.operators.joins import having_keys
+from recordfold.operators.joins import having_keys, lacking_keys
 from recordfold.plans.uploads import upsert_into
 from recordfold.scratch import scratch_table
 from recordfold.session import run_together
 from recordfold.sinks.table import Table
 from recordfold.sinks.workspace import Workspace
-from recordfold.streaming.microbatch import first_sightings, put_once, start, with_running_totals
+from recordfold.streaming.microbatch import (
+    first_sightings,
+    put_once,
+    replace_once,
+    start,
+    with_running_totals,
+)
 
 # The tables that these jobs keep in their work folder.
 DAILY_TABLE = "daily_completeness"
@@ -77,7 +83,13 @@ def start_feed_upsert(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Valid deliveries compete by id; a rejected one only with its own copies.
-        contenders = batch.withColumn("reject_no", F.when(~is_ok, F.col("delivery_no")))
+        contenders = batch.withColumns(
+            {
+                "reject_no": F.when(~is_ok, F.col("delivery_no")),
+                "body": F.when(~is_ok, F.col("body")),
+                "record": F.when(is_ok, F.col("record")),
+            }
+        )
         latest = keep_last(contenders, ["id", "reject_no"], _VERSION_ORDER)
         with scratch_table(to_flat_rows(latest, countries), "deliveries") as rows:
             rejected = rows.where(~is_ok).select(*feed.columns, "outcome")
@@ -96,6 +108,7 @@ def start_daily_completeness(
     """Keep counts of deliveries, valid ones and their key fields per programme and UTC day."""
     workspace = Workspace(feed.sparkSession, work_dir)
     daily = workspace.table(DAILY_TABLE, key=("programme", "published_day"))
+    seen = workspace.table("seen", key=("delivery_no",))
     is_ok = F.col("outcome") == OK
     flags = {
         "n_ok": is_ok,
@@ -110,13 +123,13 @@ def start_daily_completeness(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*daily.key).agg(
-            F.count("*").alias("n_deliveries"), *(F.count_if(name).alias(name) for name in flags)
-        )
+        measures = F.count("*").alias("n_deliveries"), *(F.count_if(n).alias(n) for n in flags)
         ok_pct = percent(F.col("n_ok"), F.col("n_deliveries"))
-        put_once(daily, with_running_totals(daily, counts).withColumn("ok_pct", ok_pct), batch_id)
+        with first_sightings(batch, batch_id, seen) as (new, _):
+            totals = with_running_totals(daily, new.groupBy(*daily.key).agg(*measures))
+            replace_once(daily, totals.withColumn("ok_pct", ok_pct), batch_id)
 
-    return start(first_sightings(deliveries, "delivery_no"), apply, workspace, interval)
+    return start(deliveries, apply, workspace, interval)
 
 
 def start_new_projects(
@@ -125,11 +138,12 @@ def start_new_projects(
     """Append each valid project whose id is not stored, once, with a delivery that brought it."""
     workspace = Workspace(feed.sparkSession, work_dir)
     new_projects = workspace.table(NEW_PROJECTS_TABLE)
+    seen = workspace.table("seen", key=("id",))
     valid = validate(feed).where(F.col("outcome") == OK).select("id", "delivery_no", "programme")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with scratch_table(batch, "sightings") as sighted:
-            known = having_keys(stored.select("id"), sighted.select("id"), sighted.count())
-            put_once(new_projects, sighted.join(known, "id", "left_anti"), batch_id)
+        with first_sightings(batch, batch_id, seen) as (sighted, n_sighted):
+            known = having_keys(stored.select("id"), sighted.select("id"), n_sighted)
+            put_once(new_projects, lacking_keys(sighted, known, n_sighted), batch_id)
 
-    return start(first_sightings(valid, "id"), apply, workspace, interval)
+    return start(valid, apply, workspace, interval)

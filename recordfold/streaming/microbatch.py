@@ -5,12 +5,15 @@ the batch that it came from, so a table takes every batch once. A job's saved pr
 tables therefore belong together, and live in the same work folder.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from recordfold.operators.joins import having_keys, lacking_keys
+from recordfold.scratch import scratch_space
 from recordfold.sinks.table import Table
 from recordfold.sinks.workspace import Workspace
 
@@ -35,16 +38,28 @@ def start(
     )
 
 
-def put_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Put the rows of a batch into the table, unless it has taken that batch already."""
+def _lacks_batch(table: Table, batch_id: int) -> bool:
     latest = table.latest()
-    if latest is None or latest.facts["batch_id"] < batch_id:
-        table.put(rows, {"batch_id": batch_id})
-    elif latest.facts["batch_id"] == batch_id:
-        # A stateful stream saves its state only when the batch is read.
-        rows.write.format("noop").mode("append").save()
-    else:
+    if latest and latest.facts["batch_id"] > batch_id:
         raise RuntimeError(f"{table.path} is ahead of the stream, whose saved progress is lost")
+    return latest is None or latest.facts["batch_id"] < batch_id
+
+
+def put_once(table: Table, rows: DataFrame, batch_id: int, n_rows: int | None = None) -> None:
+    """Put the rows of a batch into the table, unless it has taken that batch already.
+
+    For a table with a key the rows are counted first, unless `n_rows` bounds their number.
+    """
+    if _lacks_batch(table, batch_id):
+        if n_rows is None:
+            n_rows = rows.count() if table.key else 0
+        table.put(rows, n_rows, {"batch_id": batch_id})
+
+
+def replace_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Make the rows the whole of a small table, unless it has taken that batch already."""
+    if _lacks_batch(table, batch_id):
+        table.replace(rows, {"batch_id": batch_id})
 
 
 def with_running_totals(table: Table, increments: DataFrame) -> DataFrame:
@@ -56,19 +71,22 @@ def with_running_totals(table: Table, increments: DataFrame) -> DataFrame:
     return increments.union(earlier).groupBy(*table.key).agg(*totals)
 
 
-def first_sightings(stream: DataFrame, key: str) -> DataFrame:
-    """One row for each key, in the batch that first brings the key, however late that is.
+@contextmanager
+def first_sightings(
+    batch: DataFrame, batch_id: int, seen: Table
+) -> Iterator[tuple[DataFrame, int]]:
+    """One row for each key of `seen` that no earlier batch brought, and how many these are.
 
-    `dropDuplicates` would shuffle every copy of a key to one task. This is an aggregation, which
-    merges copies before the shuffle. It keeps the time of the key's first batch, and passes the
-    key on only while that is the current batch. Spark saves a batch's time with its progress,
-    so a repeated batch keeps it; the clock must only not be set back behind an earlier batch.
+    `seen` records each key with the id of its first batch once the block has succeeded. A batch
+    that is repeated ignores its own record, and so gets the same keys again. No clock is involved.
+    Copies within a batch are merged before the shuffle.
     """
-    others = stream.drop(key).columns
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(key)
-        .agg(F.min(F.struct("batch_time", *others)).alias("first"))
-        .where(F.col("first.batch_time") == F.current_timestamp())
-        .select(key, *(f"first.{name}" for name in others))
-    )
+    with scratch_space(seen.spark, "sightings") as scratch:
+        rows, n_rows = scratch.save(batch.dropDuplicates(list(seen.key)))
+        if seen.exists():
+            earlier = seen.read().where(F.col("batch_id") < batch_id).select(*seen.key)
+            repeats = having_keys(earlier, rows.select(*seen.key), n_rows)
+            rows, n_rows = scratch.save(lacking_keys(rows, repeats, n_rows))
+        yield rows, n_rows
+        keys = rows.select(*seen.key, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        put_once(seen, keys, batch_id, n_rows)

@@ -1,11 +1,14 @@
 """Organization lists that stay current, and in file order, as child rows stream in."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordfold.functions.lists import join_items
 from recordfold.operators.children import ORGANIZATIONS, PER_PROJECT, PROJECT_KEY, child_values
+from recordfold.operators.joins import having_keys
+from recordfold.scratch import scratch_space
+from recordfold.sinks.table import Table
 from recordfold.sinks.workspace import Workspace
 from recordfold.streaming.microbatch import put_once, start
 
@@ -13,29 +16,24 @@ from recordfold.streaming.microbatch import put_once, start
 LISTS_TABLE = "organization_lists"
 LISTS = ("org_names", "roles", "org_countries")
 
+_LIST_KEY = [*PROJECT_KEY, "slot"]
+_ENTRY_KEY = [*_LIST_KEY, "value"]
 
-def _fold(entries: DataFrame) -> DataFrame:
-    """One row per project from entries (slot, value, first `row_no`, `n_rows`) with repeats."""
-    distinct = entries.groupBy(*PROJECT_KEY, "slot", "value").agg(
-        F.min("row_no").alias("row_no"), F.sum("n_rows").alias("n_rows")
-    )
-    entry = F.struct("row_no", "slot", "value", "n_rows")
-    # Each child row has exactly one entry in each slot, so one slot's counts add up to the rows.
-    gathered = (
-        distinct.repartition(*PROJECT_KEY)
-        .groupBy(*reversed(PROJECT_KEY))
-        .agg(
-            F.sum(F.when(F.col("slot") == 0, F.col("n_rows"))).alias("n_rows"),
-            F.sort_array(F.collect_list(entry)).alias("entries"),
-        )
-    )
 
-    def listed(slot: int, name: str) -> Column:
-        items = F.filter("entries", lambda one: (one["slot"] == slot) & (one["value"] != ""))
-        return join_items(items["value"]).alias(name)
+def _moved_entries(entries: DataFrame, n_entries: int, state: Table) -> DataFrame:
+    """The entries whose value is new to its list, or now has an earlier row."""
+    known = having_keys(state.read(), entries.select(_ENTRY_KEY), n_entries)
+    compared = entries.join(known.withColumnRenamed("row_no", "known_row_no"), _ENTRY_KEY, "left")
+    return compared.where("known_row_no IS NULL OR row_no < known_row_no").drop("known_row_no")
 
-    lists = [listed(slot, name) for slot, name in enumerate(LISTS)]
-    return gathered.select(*PROJECT_KEY, *lists, "n_rows", "entries")
+
+def _as_lists(entries: DataFrame) -> DataFrame:
+    """One row per project and list, with the joined values in that list's column."""
+    values = F.sort_array(F.collect_list(F.struct("row_no", "value")))["value"]
+    text = join_items(F.array_distinct(values)).alias("text")
+    joined = entries.groupBy("id", "programme", "slot").agg(text)
+    own = (F.when(F.col("slot") == n, F.col("text")).alias(name) for n, name in enumerate(LISTS))
+    return joined.select(*PROJECT_KEY, *own)
 
 
 def start_organization_lists(
@@ -43,19 +41,39 @@ def start_organization_lists(
 ) -> StreamingQuery:
     """Keep each project's lists of names, roles and countries, and its row count, in a table.
 
-    Beside the lists, the column `entries` keeps each value's first row number, so a late row can
-    still move its value forward. A batch rewrites only the projects that it names.
+    The narrow table `entries` keeps the first row number of each listed value, so a late row can
+    still move its value forward. A batch builds only those lists anew in which a value has moved.
     """
-    workspace = Workspace(organizations.sparkSession, work_dir)
+    spark = organizations.sparkSession
+    workspace = Workspace(spark, work_dir)
     table = workspace.table(LISTS_TABLE, key=PROJECT_KEY)
+    state = workspace.table("entries", key=tuple(_ENTRY_KEY))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        entries = PER_PROJECT.to_entries(batch).withColumn("n_rows", F.lit(1))
+    def updated_projects(counts: DataFrame, n_counts: int, rebuilt: DataFrame) -> DataFrame:
+        parts = counts.unionByName(rebuilt, allowMissingColumns=True).withColumn("age", F.lit(0))
         if table.exists():
-            named = batch.select(*PROJECT_KEY).distinct()
-            earlier = table.read().join(named, list(PROJECT_KEY), "left_semi")
-            entries = entries.unionByName(earlier.select(*PROJECT_KEY, F.inline("entries")))
-        put_once(table, _fold(entries), batch_id)
+            earlier = having_keys(table.read(), counts.select(*PROJECT_KEY), n_counts)
+            parts = parts.unionByName(earlier.withColumn("age", F.lit(1)))
+        newest = {name: F.min_by(name, F.when(F.isnotnull(name), F.col("age"))) for name in LISTS}
+        lists = (F.coalesce(text, F.lit("")).alias(name) for name, text in newest.items())
+        return parts.groupBy(*PROJECT_KEY).agg(*lists, F.sum("n_rows").alias("n_rows"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        firsts = F.min("row_no").alias("row_no"), F.count("*").alias("n_rows")
+        entries = PER_PROJECT.to_entries(batch).groupBy(_ENTRY_KEY).agg(*firsts)
+        with scratch_space(spark, "organizations") as scratch:
+            found, n_found = scratch.save(entries)
+            listed = moved = found.where(F.col("value") != "").drop("n_rows")
+            n_moved = n_found
+            if state.exists():
+                moved, n_moved = scratch.save(_moved_entries(moved, n_found, state))
+                beside = having_keys(state.read(), moved.select(_LIST_KEY), n_moved)
+                listed = moved.unionByName(beside)
+            # Each child row has one entry in each slot, so one slot's counts add up to the rows.
+            counts = found.where(F.col("slot") == 0).select(*PROJECT_KEY, "n_rows")
+            # The state goes last: a batch that is repeated must find the same values moved.
+            put_once(table, updated_projects(counts, n_found, _as_lists(listed)), batch_id, n_found)
+            put_once(state, moved, batch_id, n_moved)
 
     values = child_values({ORGANIZATIONS.only(LISTS): organizations})
     return start(values, apply, workspace, interval)

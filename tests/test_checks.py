@@ -54,3 +54,15 @@ def test_schema_check_passes_once_no_expected_column_is_missing(spark, workspace
     assert read_summary(workspace.folder, "schema_verdict")["missing"] == ["coordinator_names"]
     target.replace(target.read().withColumn("Coordinator_Names", F.lit("")))
     assert checks.verify_schema(spark, target.path, workspace.folder).passed
+
+
+def test_the_quality_report_comes_with_sample_values(spark, workspace):
+    rows = [("3", "late", 3.0, None), ("1", " ", None, None), ("2", "F" * 60, 2.5, "")]
+    schema = "id string, frameworkprogramme string, ecmaxcontribution double, roles string"
+    checks.write_quality_report(spark.createDataFrame(rows, schema), workspace)
+    assert read_summary(workspace.folder, "quality_samples") == {
+        "frameworkprogramme": "F" * 50 + "...",
+        "ecmaxcontribution": "2.5",
+        "roles": None,
+        "topics_codes": None,
+    }

@@ -1,6 +1,7 @@
 """The command line reaches every job, and its exit status tells the outcome."""
 
 import json
+from datetime import date
 
 import pytest
 
@@ -8,6 +9,7 @@ from recordfold import cli
 from recordfold.sinks.table import read_table
 from recordfold.sources.tables import table_path
 from tests.support.odd_data import zipped
+from tests.support.tables import write_rows
 
 JOBS = [
     "load-csv --input {data} --work {work} --target {target} --start-from {stored}",
@@ -17,6 +19,7 @@ JOBS = [
     "verify-production --table {stored} --work {work}",
     "delete-matching --target {target} --start-from {stored} --work {work} --pattern GR-%",
     "delete-unlisted --input {data} --target {target} --start-from {stored} --work {work}",
+    "lay-out --target {target} --start-from {stored}",
     "migrate --target {target} --start-from {stored} --work {work}",
     "backfill-countries --input {data} --target {target} --start-from {stored}",
     "export-pages --table {stored} --output {out} --page-size 10",
@@ -68,9 +71,14 @@ def test_downloads_alone_are_enough_for_a_load(spark, run, tmp_path):
     project = {"id": 1, "title": "t", "organizations": members}
     (tmp_path / "out").mkdir()
     (tmp_path / "out" / "a.zip").write_bytes(zipped([("project.json", json.dumps(project))]))
-    assert run("load-json --zips lead={out} --work {work} --target {target}") == 0
+    (tmp_path / "out.csv").write_text("code,country_name\nDE,Germany\nNA,Namibia\n")
+    places = "--work {work} --target {target}"
+    assert run("load-json --zips lead={out} --countries {out}.csv " + places) == 0
     row = read_table(spark, str(tmp_path / "target")).first()
     assert (row.programmesource, row.org_country_names) == ("lead", "Germany | Namibia | EL")
+    run("load-sources --sources gone={out}/gone other={out} --skip-absent " + places)
+    row = read_table(spark, str(tmp_path / "target")).first()
+    assert (row.programmesource, row.org_country_names) == ("other", "DE | NA | EL")
     with pytest.raises(SystemExit, match="--input or --zips"):
         run("load-json --work {work} --target {target}")
 
@@ -85,3 +93,31 @@ def test_a_remote_upload_never_turns_into_a_dry_run_by_itself(run, monkeypatch):
     monkeypatch.delenv(cli.API_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match="dry-run"):
         run("upload-remote --staged {staged} --work {work}")
+
+
+def test_rows_are_searched_looked_up_paged_and_deleted(spark, run, tmp_path, capsys):
+    def printed(line, *columns):
+        assert run(line) == 0
+        rows = map(json.loads, capsys.readouterr().out.splitlines())
+        return sorted(tuple(row[name] for name in columns) for row in rows)
+
+    match = {"acronym": "A", "status": "S", "frameworkprogramme": "F", "programmesource": "P"}
+    match |= {"startdate": date(2020, 1, 1), "org_countries": "DE | NA", "roles": "partner"}
+    rows = [{"id": f"no {name}", **match, name: None} for name in match]
+    rows.append({"id": "match", **match})
+    table = write_rows(tmp_path / "table.parquet", "stored_projects", rows)
+
+    conditions = "--acronym A --status S --framework F --source P --first-start 2020-01-01"
+    search = f"search --table {table} {conditions} --country na FR --role Partner"
+    assert printed(search, "id") == [("match",)]
+    found = printed(f"look-up --table {table} --ids match other", "id", "acronym", "is_found")
+    assert found == [("match", "A", True), ("other", None, False)]
+    run(f"export-pages --table {table} --output {{out}} --page-size 6")
+    last_page = printed("fetch-page --export {out} --page 2", "id")
+    assert last_page == [("no startdate",), ("no status",)]
+
+    run(f"delete-ids --target {{target}} --start-from {table} --work {{work}} --ids match other")
+    run("search --table {target} --save {out}2")
+    assert {row.id for row in spark.read.parquet(f"{tmp_path}/out2").collect()} == {
+        f"no {name}" for name in match
+    }

@@ -1,5 +1,6 @@
 """JSON payloads, their batches, pages, and the upload to the remote service."""
 
+import hashlib
 import io
 import json
 import math
@@ -96,13 +97,28 @@ def test_pages_fetched_in_turn_give_the_whole_table(spark, odd_dir, tmp_path, mo
         assert_same_rows(page, expected)
 
 
-def test_dry_run_refuses_exactly_the_rows_with_nul(spark, data_dir):
+def test_the_manifest_covers_the_last_row_of_each_id(rows_from, data_dir):
     staged = sorted(read_rows(data_dir, "staged_projects"), key=itemgetter("row_no"))
-    last = {row["id"]: row for row in staged if row["id"] is not None}
-    with_nul = [i for i, row in last.items() if any("\0" in (row[c] or "") for c in TEXT_COLUMNS)]
-    receipts = loading.remote_store_upload(spark, data_dir).collect()
-    assert sum(receipt.n_rows for receipt in receipts) == len(last)
-    assert sorted(i for row in receipts for i in json.loads(row.failed_ids)) == sorted(with_nul)
+    last = {row["id"]: row["row_no"] for row in staged if row["id"] is not None}
+    ids = sorted(last, key=last.get)
+    batches = [ids[start : start + 50] for start in range(0, len(ids), 50)]
+    manifest = sorted(rows_from(loading.remote_store_upload), key=itemgetter("batch_no"))
+    assert [itemgetter("n_rows", "first_id", "last_id")(row) for row in manifest] == [
+        (len(batch), batch[0], batch[-1]) for batch in batches
+    ]
+
+
+def test_written_requests_are_those_that_an_upload_sends(spark, odd_dir, tmp_path, workspace):
+    def service(body):
+        (tmp_path / f"{hashlib.sha256(body).hexdigest()}.sent").write_bytes(body)
+        return Reply(201)
+
+    staged = table_path(odd_dir, "staged_projects")
+    exports.write_requests(spark, staged, workspace.folder)
+    assert not (tmp_path / "work" / "reports").exists()
+    exports.upload_remote(spark, staged, workspace.folder, service)
+    sent = {file.stem: file.read_bytes().decode() for file in tmp_path.glob("*.sent")}
+    assert dict(workspace.table("requests").read().select("sha256", "body").collect()) == sent
 
 
 @pytest.mark.parametrize(

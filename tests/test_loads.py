@@ -8,6 +8,7 @@ import pytest
 from recordfold.plans import loads
 from recordfold.queries import loading_sql
 from recordfold.sinks.table import project_table
+from recordfold.sources.countries import read_countries
 from recordfold.sources.folders import read_zip_folders
 from tests.support.model import LOAD_TIME
 from tests.support.odd_data import zipped
@@ -75,12 +76,12 @@ def test_legacy_load_lets_a_bad_row_fail_alone(spark, tmp_path, workspace, targe
 
 
 @pytest.mark.parametrize("load", [loads.load_json_archives, loads.load_csv_archives])
-def test_loading_again_gives_the_same_table_even_with_archives_dealt_out(
+def test_loading_again_gives_the_same_table_even_with_one_member_per_batch(
     spark, odd_dir, workspace, target, monkeypatch, load
 ):
     load(spark, odd_dir, workspace.folder, target, LOAD_TIME)
     once, skipped = rows_of(target.read()), skipped_members(workspace)
-    monkeypatch.setattr("recordfold.sources.archives.LARGE_ARCHIVE_BYTES", 1500)
+    monkeypatch.setattr("recordfold.sources.archives._BYTES_PER_BATCH", 0)
     again = load(spark, odd_dir, workspace.folder, target, LOAD_TIME)
     assert (again.n_inserted, skipped_members(workspace)) == (0, skipped)
     assert_same_rows(rows_of(target.read()), once)
@@ -118,9 +119,11 @@ def test_a_stopped_rerun_reuses_its_staged_rows(spark, odd_dir, workspace, targe
         patch.setattr(loads, "upsert_into", crash)
         loads.load_release(spark, odd_dir, workspace.folder, target, LOAD_TIME)
     staged = workspace.table("staged").latest()
+    assert loads.unfinished_load_time(spark, odd_dir, workspace.folder) == LOAD_TIME
 
     summary, _ = loads.load_release(spark, odd_dir, workspace.folder, target, LOAD_TIME)
     assert workspace.table("staged").latest() == staged
+    assert loads.unfinished_load_time(spark, odd_dir, workspace.folder) is None
     expected = run_sql(odd_dir, loading_sql.REPROCESS_AND_UPLOAD).to_pylist()
     assert_same_rows(rows_of(target.read()), expected)
     assert read_summary(workspace.folder, "quality_verdict")["passed"] == summary.quality_passed
@@ -141,3 +144,39 @@ def test_a_larger_trial_only_adds_rows(spark, odd_dir, workspace, target):
     assert more[:3] == few
     stamped = [row["id"] for row in rows_of(target.read()) if row["updated_at"] == LOAD_TIME]
     assert sorted(stamped) == sorted(more)
+
+
+def test_a_run_over_folders_reports_what_each_source_gave(spark, tmp_path, workspace, target):
+    def bundle(*ids):
+        records = [{"id": n, "title": "t"} for n in ids]
+        return zipped([("project.json", json.dumps(records))])
+
+    # The empty download and the error page are made up.
+    downloads = {
+        "lead": [bundle(-1, 2, 2, None), b""],
+        "bare": [],
+        "broken": [b"<html>", zipped([("topics.json", "[]")])],
+        "last": [bundle(-1, 3)],
+    }
+    for source, files in downloads.items():
+        (tmp_path / source).mkdir()
+        for number, content in enumerate(files):
+            (tmp_path / source / f"{number}.zip").write_bytes(content)
+    folders = {source: str(tmp_path / source) for source in ("gone", *downloads)}
+    settings = read_countries(spark, None), workspace.folder, target, LOAD_TIME
+    with pytest.raises(FileNotFoundError, match="gone"):
+        loads.load_source_folders(spark, folders, *settings)
+
+    only_absent = {"gone": folders["gone"]}
+    summary, sources = loads.load_source_folders(spark, only_absent, *settings, skip_absent=True)
+    assert not summary.passed and target.latest() is None and sources.count() == 1
+
+    _, sources = loads.load_source_folders(spark, folders, *settings, skip_absent=True)
+    assert sorted(sources.collect()) == [
+        ("bare", "no_data", 0, 0, 0, 0, 0),
+        ("broken", "no_data", 2, 1, 0, 0, 0),
+        ("gone", "absent", 0, 0, 0, 0, 0),
+        ("last", "processed", 1, 0, 2, 1, 0),
+        ("lead", "processed", 2, 1, 4, 1, 1),
+    ]
+    assert len(read_summary(workspace.folder, "quality_samples")) == 4

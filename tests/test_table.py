@@ -38,12 +38,12 @@ def test_data_without_its_commit_file_is_invisible(spark, table):
 
 def test_patches_override_by_key_until_they_outgrow_their_share(spark, table):
     expected, n_parts = dict.fromkeys(range(20), -1), []
-    table.put(labelled(spark, 0, 20, -1))
+    table.put(labelled(spark, 0, 20, -1), 20)
     for step in range(5):
-        n_parts.append(len(table.put(labelled(spark, 17 + step, 20 + step, step)).parts))
+        n_parts.append(len(table.put(labelled(spark, 17 + step, 20 + step, step), 3).parts))
         expected |= dict.fromkeys(range(17 + step, 20 + step), step)
         assert sorted(read_table(spark, table.path).collect()) == sorted(expected.items())
-    assert n_parts == [2, 3, 1, 2, 3]
+    assert n_parts == [2, 1, 2, 1, 2]
 
 
 def test_reading_a_patched_table_shuffles_only_the_patches(spark, table, configure):
@@ -61,7 +61,7 @@ def test_a_large_change_is_no_patch(spark, table):
 def test_a_table_without_key_appends(spark, tmp_path):
     log = Table(spark, str(tmp_path))
     for step in range(3):
-        log.put(labelled(spark, 0, 1, step))
+        log.put(labelled(spark, 0, 1, step), 1)
     assert sorted(log.read().collect()) == [(0, 0), (0, 1), (0, 2)]
 
 
@@ -76,7 +76,7 @@ def test_the_first_change_copies_the_origin_and_never_alters_it(spark, tmp_path)
     origin = tmp_path / "origin"
     labelled(spark, 0, 2, 0).write.parquet(str(origin))
     before = {path: path.read_bytes() for path in origin.iterdir()}
-    Table(spark, str(tmp_path / "copy"), ("id",), str(origin)).put(labelled(spark, 1, 3, 1))
+    Table(spark, str(tmp_path / "copy"), ("id",), str(origin)).put(labelled(spark, 1, 3, 1), 2)
     assert dict(read_table(spark, str(tmp_path / "copy")).collect()) == {0: 0, 1: 1, 2: 1}
     assert {path: path.read_bytes() for path in origin.iterdir()} == before
 
