@@ -97,7 +97,7 @@ def _places(page: Page, host: str) -> dict[Element, _Place]:
 
 
 def _outline(host: str, html: str | None) -> tuple[int, list[tuple]]:
-    """What a page adds to the tree. A node's features are its style, of no length, and its texts."""
+    """What a page adds to the tree. A node's features are its style, of length 0, and texts."""
     page = Page(html or "")
     places = _places(page, host)
     nodes, styles, texts = {}, defaultdict(set), defaultdict(dict)

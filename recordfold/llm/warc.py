@@ -160,7 +160,7 @@ def _spans(source: BinaryIO, skip: Callable, marker: bytes) -> Iterator[tuple]:
 
 
 def hash_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The SHA-256 of the stored bytes of each record of the `.warc` and `.warc.gz` files in a folder.
+    """The SHA-256 of the stored bytes of each record in a folder's `.warc` and `.warc.gz` files.
 
     A stretch that is no whole record gets a row too, which is not `is_readable`. So every byte of a
     file belongs to exactly one row, and damage never hides the records after it.

@@ -59,8 +59,8 @@ def model_scorer(texts, settings):
 
     def log_probability(text):
         row = tokens(text)
-        ends = range(2, len(row) + 1)
-        return sum(math.log10(probability(tuple(row[max(0, e - settings.order) : e]))) for e in ends)
+        ngrams = (row[max(0, end - settings.order) : end] for end in range(2, len(row) + 1))
+        return sum(math.log10(probability(tuple(ngram))) for ngram in ngrams)
 
     return log_probability
 
@@ -119,4 +119,5 @@ def test_the_query_holds_out_a_seventh_and_predicts_it(spark, sample_dir):
     assert sum(actual[n]["score"] - actual[n]["base_score"] for n in held_out) > 0
     for n, text in texts.items():
         assert actual[n].pop("score") < 0
-        assert actual[n] == pytest.approx({"doc_id": n, "held_out": n in held_out, **base_row(text)})
+        expected = {"doc_id": n, "held_out": n in held_out, **base_row(text)}
+        assert actual[n] == pytest.approx(expected)

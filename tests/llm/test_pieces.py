@@ -1,8 +1,8 @@
 """Ids equal those of the SentencePiece library, and decode to the text."""
 
 import os
-import struct
 from pathlib import Path
+from struct import pack
 
 import pyarrow as pa
 import pytest
@@ -23,7 +23,7 @@ def unigram_file(extra_type=1):
     """The protocol buffer of a unigram model without byte fallback."""
     entries = [("<unk>", 0, 2), *((*item, 1) for item in UNIGRAM.items()), ("c▁a", -5, extra_type)]
     pieces = (
-        b"\x0a%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
+        b"\x0a%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), pack("<f", score), kind)
         for text, score, kind in entries
     )
     return b"".join(b"\x0a%c%b" % (len(piece), piece) for piece in pieces)

@@ -38,7 +38,8 @@ def test_each_stage_drops_what_it_should_and_keeps_all_columns(spark, corpus_dir
         docs = spark.read.parquet(str(tmp_path / name))
         results.append(rows_of(docs))
 
-    selected, ruled, single, mixed, encoded = (Counter(r["doc_id"] for r in rows) for rows in results)
+    ids = (Counter(row["doc_id"] for row in rows) for rows in results)
+    selected, ruled, single, mixed, encoded = ids
     assert selected == Counter([*CLEAN, None, 2, *COPIES, *STUCK])
     assert ruled == Counter([*CLEAN, None, 2, *COPIES])
     assert single == Counter([*CLEAN, None])

@@ -41,7 +41,8 @@ def test_exactly_k_documents_are_drawn_in_proportion_to_their_weights(spark):
 
 def test_quality_is_told_on_labels_that_were_not_given(spark, large_dir):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
-    actual = by_id(select_like_labelled(docs, labels.where(F.col("doc_id") % 2 == 0), Settings(), 900))
+    given = labels.where(F.col("doc_id") % 2 == 0)
+    actual = by_id(select_like_labelled(docs, given, max_labels=900))
     unseen = [row for row in read_rows(large_dir, "labels") if row["doc_id"] % 2]
     kept = {
         quality: np.mean([actual[r["doc_id"]]["kept"] for r in unseen if r["quality"] == quality])

@@ -42,14 +42,14 @@ def templated(n, article):
     return (
         "<div class=x1><p>The site of all good things, since long ago</p></div>"
         f"<table><tr><td>{prose('left column', 90)}<td><h2>{article[0]}</h2><p>{article[1]}"
-        f"<p>{article[2]}</table><div class=y><p>{prose('small print', 60)}</p><h6>Day {n}</h6></div>"
+        f"<p>{article[2]}</table><div class=y><p>{prose('small print', 60)}</p><h6>Day {n}</div>"
     )
 
 
 def site():
     articles = [(prose(n, 5), prose(-n - 1, 40), "Thanks for reading.") for n in range(12)]
     pages = [("site", templated(n, parts), "\n".join(parts)) for n, parts in enumerate(articles)]
-    copied = [("copies", f"<h1>Same</h1><p>Story<div class=ad>{n}", "Same\nStory") for n in range(40)]
+    copied = [("echo", f"<h1>Same</h1><p>Story<div class=ad>{n}", "Same\nStory") for n in range(40)]
     return [*pages, *[pages[0]] * 30, *copied]
 
 
