@@ -26,6 +26,8 @@ ORDERS = (1, 2)
 N_SEGMENTS = 512
 # One labelled document in this many is held out of the target, to choose k on.
 HOLD_OUT_EVERY = 4
+# In that choice, losing a good document is as bad as keeping this many others.
+COST_OF_LOSS = 5
 
 
 @dataclass(frozen=True)
@@ -33,13 +35,15 @@ class Settings:
     """How documents are weighed.
 
     There are 2^`bucket_bits` buckets for words, and as many for pairs. Both models are smoothed
-    alike, by `pseudo_count` per bucket at the size of the target. A text of more than
-    `example_words` words weighs what its average stretch of that length does, so that all of it
-    counts but its length does not.
+    alike, by `pseudo_count` per bucket at the size of the target. Where they differ by less than
+    the factor `min_ratio` they are taken as equal, or the chance differences of ordinary words
+    would drown the few words that tell. A text of more than `example_words` words weighs what its
+    average stretch of that length does, so that all of it counts but its length does not.
     """
 
-    bucket_bits: int = 18
+    bucket_bits: int = 20
     pseudo_count: float = 5.0
+    min_ratio: float = 2.0
     example_words: int = 128
     seed: int = 0
 
@@ -93,6 +97,7 @@ def weigh(docs: DataFrame, target: DataFrame, settings: Settings = Settings()) -
     wanted, raw = count_features(target, n_buckets), count_features(docs, n_buckets)
     expected = raw * (wanted.sum(axis=1) / raw.sum(axis=1).clip(1))[:, None]
     log_ratios = np.log((wanted + settings.pseudo_count) / (expected + settings.pseudo_count))
+    log_ratios[np.abs(log_ratios) < np.log(settings.min_ratio)] = 0
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     def log_weights(texts: pa.Array) -> pa.Array:
@@ -119,11 +124,11 @@ def keep_top(weighed: DataFrame, k: int) -> DataFrame:
 
 
 def _calibrated_size(weighed: DataFrame, held_out: DataFrame) -> int:
-    """The k whose cut lies midway in the gap between draws that misjudges the fewest labels."""
+    """The k whose cut lies midway in that gap between labelled draws which costs the least."""
     rated = weighed.join(F.broadcast(held_out), "doc_id").select("draw", "is_good").dropna()
     rated = rated.distinct().toPandas().sort_values("draw")
     draws, is_good = rated["draw"].to_numpy(), rated["is_good"].to_numpy()
-    n_below = np.cumsum(np.append(0, np.where(is_good, 1, -1))).argmin()
+    n_below = np.cumsum(np.append(0, np.where(is_good, COST_OF_LOSS, -1))).argmin()
     cut = draws[n_below - 1 : n_below + 1].mean() if n_below else -np.inf
     return weighed.where(F.col("draw") > float(cut)).count()
 
@@ -133,18 +138,18 @@ def select_like_labelled(
 ) -> DataFrame:
     """Resample `docs` towards those that `labels` (doc_id, quality, toxic) calls good.
 
-    At most `max_labels` labels are used, drawn by a hash of the id. The target is the documents of
-    quality 1 that are not toxic, without a held-out part, on which k is chosen to tell quality 1
-    from 0 best. The result is that of `keep_top`, with one row per row of `docs`.
+    At most `max_labels` labels are used, drawn by a hash of the id. A good document has quality 1
+    and is not toxic. These are the target, but for a held-out part of the labels, on which k is
+    chosen. The result is that of `keep_top`, with one row per row of `docs`.
 
     Texts without words are never kept. Labels without id or quality are ignored; with no labels
     every other text is kept. An empty table gives an empty result.
     """
     labels = labels.select("doc_id", "quality", "toxic").dropna(subset=["doc_id", "quality"])
     sample = materialize(uniform_sample(labels, "doc_id", max_labels, labels.count()), "labels")
-    is_good = F.col("quality") == 1
+    is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
     is_held_out = F.pmod(F.hash("doc_id"), F.lit(HOLD_OUT_EVERY)) == 0
-    wanted = sample.where(is_good & ~is_held_out & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+    wanted = sample.where(is_good & ~is_held_out).select("doc_id")
     texts = docs.select("doc_id", "text")
     weighed = weigh(texts, texts.join(F.broadcast(wanted), "doc_id", "left_semi"), settings)
     held_out = sample.where(is_held_out).select("doc_id", is_good.alias("is_good"))

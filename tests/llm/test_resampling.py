@@ -19,7 +19,15 @@ def ngrams(text, n):
     return [tuple(row[at : at + n]) for at in range(len(row) - n + 1)]
 
 
-def test_weights_equal_the_ratio_of_counted_models(spark):
+def shares_kept(verdicts, labels):
+    """Of the good, the low-quality and the toxic documents."""
+    good = [row for row in labels if row["quality"] and not row["toxic"]]
+    kinds = good, [row for row in labels if not row["quality"]], [r for r in labels if r["toxic"]]
+    return [np.mean([verdicts[row["doc_id"]]["kept"] for row in kind]) for kind in kinds]
+
+
+@pytest.mark.parametrize("min_ratio", [1, 2])
+def test_weights_equal_the_ratio_of_counted_models(spark, min_ratio):
     target = [prose(n, 30, vocabulary=5) for n in range(20)]
     raw = [*(prose(n, 10 * n, vocabulary=9) for n in range(1, 20)), "w1", "other words"]
     expected = np.zeros(len(raw))
@@ -27,14 +35,18 @@ def test_weights_equal_the_ratio_of_counted_models(spark):
         wanted, found = (Counter(g for t in texts for g in ngrams(t, n)) for texts in (target, raw))
         share = wanted.total() / found.total()
         ratios = {g: math.log((wanted[g] + 5) / (count * share + 5)) for g, count in found.items()}
+        ratios = {g: ratio * (abs(ratio) >= math.log(min_ratio)) for g, ratio in ratios.items()}
         expected += [sum(map(ratios.get, ngrams(t, n))) / max(1, len(words(t)) / 128) for t in raw]
-    actual = by_id(weigh(documents(spark, raw), documents(spark, target)))
+    settings = Settings(min_ratio=min_ratio)
+    actual = by_id(weigh(documents(spark, raw), documents(spark, target), settings))
+    assert expected.min() < -1
     assert [actual[n]["log_weight"] for n in range(len(raw))] == pytest.approx(expected)
 
 
 def test_exactly_k_documents_are_drawn_in_proportion_to_their_weights(spark):
     raw, target = documents(spark, ["a", "b"] * 20_000), documents(spark, ["a", "a", "a", "b"] * 50)
-    drawn = keep_top(weigh(raw, target, Settings(pseudo_count=0.01)), 1000).where("kept").collect()
+    weighed = weigh(raw, target, Settings(pseudo_count=0.01, min_ratio=1))
+    drawn = keep_top(weighed, 1000).where("kept").collect()
     assert len(drawn) == 1000
     assert np.mean([row.doc_id % 2 == 0 for row in drawn]) == pytest.approx(0.75, abs=0.05)
 
@@ -44,11 +56,8 @@ def test_quality_is_told_on_labels_that_were_not_given(spark, large_dir):
     given = labels.where(F.col("doc_id") % 2 == 0)
     actual = by_id(select_like_labelled(docs, given, max_labels=900))
     unseen = [row for row in read_rows(large_dir, "labels") if row["doc_id"] % 2]
-    kept = {
-        quality: np.mean([actual[r["doc_id"]]["kept"] for r in unseen if r["quality"] == quality])
-        for quality in (0, 1)
-    }
-    assert kept[1] > 0.98 and kept[0] < 0.1
+    good, junk, toxic = shares_kept(actual, unseen)
+    assert good > 0.98 and junk < 0.1 and toxic < 0.7
 
 
 def test_without_usable_labels_every_text_with_words_is_kept(spark):
@@ -64,8 +73,8 @@ def test_without_usable_labels_every_text_with_words_is_kept(spark):
 def test_the_query_judges_every_document(spark, sample_dir):
     actual = by_id(queries.importance_sample(spark, sample_dir))
     assert actual.keys() == {row["doc_id"] for row in read_rows(sample_dir, "documents")}
-    good = [row["doc_id"] for row in read_rows(sample_dir, "labels") if row["quality"]]
-    assert np.mean([actual[n]["kept"] for n in good]) > 0.98
+    good, junk, _ = shares_kept(actual, read_rows(sample_dir, "labels"))
+    assert good > 0.98 and junk < 0.1
 
 
 def test_an_empty_table(spark):
