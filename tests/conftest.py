@@ -42,14 +42,35 @@ def spark(tmp_path_factory):
     return session
 
 
+def _given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"set TEST_DATA_DIR to the folder that holds {name}", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _given_tables("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def chosen(request):
+    """The values of a parameter in those tests of a module that this run has selected.
+
+    Jobs on tiny tables leave most cores idle, so a module may run all of its own side by side.
+    """
+
+    def values(module, name):
+        tests = [test for test in request.session.items if test.module.__name__ == module]
+        parameters = [test.callspec.params for test in tests if hasattr(test, "callspec")]
+        return list(dict.fromkeys(given[name] for given in parameters if name in given))
+
+    return values
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """Each query that SQL can state gives DuckDB's rows, columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from recordfold.queries import (
@@ -34,6 +36,12 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def computed_ahead(results, chosen):
+    with ThreadPoolExecutor(3) as pool:
+        pool.map(results, chosen(__name__, "query"))
+
+
 @pytest.mark.parametrize(("query", "statement"), CASES)
 def test_query_matches_its_sql(results, data_dir, query, statement):
     actual, expected = results(query)[data_dir].result(), run_sql(data_dir, statement)

@@ -1,7 +1,9 @@
 """The command line reaches every job, and its exit status tells the outcome."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -39,21 +41,37 @@ JOBS = [
 ]
 
 
-@pytest.fixture
-def run(spark, odd_dir, tmp_path):
+def run_in(spark, data_dir, folder, line):
     places = {
-        "data": odd_dir,
-        "stored": table_path(odd_dir, "stored_projects"),
-        "staged": table_path(odd_dir, "staged_projects"),
-        **{name: tmp_path / name for name in ("work", "target", "out")},
+        "data": data_dir,
+        "stored": table_path(data_dir, "stored_projects"),
+        "staged": table_path(data_dir, "staged_projects"),
+        **{name: folder / name for name in ("work", "target", "out")},
     }
-    return lambda line: cli.main([word.format(**places) for word in line.split()], spark)
+    return cli.main([word.format(**places) for word in line.split()], spark)
+
+
+@pytest.fixture
+def run(spark, odd_dir, tmp_path):
+    return partial(run_in, spark, odd_dir, tmp_path)
+
+
+@pytest.fixture(scope="module")
+def finished(spark, odd_dir, tmp_path_factory, chosen):
+    """The folder and the exit status of each job."""
+    folders = {line: tmp_path_factory.mktemp("job") for line in chosen(__name__, "line")}
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            line: (folder, pool.submit(run_in, spark, odd_dir, folder, line))
+            for line, folder in folders.items()
+        }
 
 
 @pytest.mark.parametrize("line", JOBS, ids=lambda line: line.split()[0])
-def test_job_succeeds_and_writes_something(run, tmp_path, line):
-    assert run(line) == 0
-    assert any(path.is_file() for path in tmp_path.rglob("*"))
+def test_job_succeeds_and_writes_something(finished, line):
+    folder, status = finished[line]
+    assert status.result() == 0
+    assert any(path.is_file() for path in folder.rglob("*"))
 
 
 def test_what_a_load_staged_can_be_uploaded_elsewhere(spark, run, tmp_path):
