@@ -3,8 +3,11 @@
 Every distinct vector resides in its nearest cell and visits the nearest few. Runs of cells form
 districts of some thousand residents, and a vector travels once to each district that it visits. A
 district with too many residents or visitors is cut into tiles, so no task holds a large group. A
-tile reports only how many links each vector has and one edge that ties it to its cluster: even a
-crowd of near copies yields rows in proportion to its size.
+tile reports only how many links each vector has and one edge that ties it to its cluster.
+
+A large crowd of near copies shows in the index's sample. All vectors within half the linking angle
+of its centre are linked with each other, by the triangle inequality, so they are counted instead of
+compared. They are still searched for links with all other vectors.
 """
 
 import math
@@ -14,14 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordfold.llm.classes import distinct_contents, relabel, with_class
 from recordfold.llm.multi_index import MultiIndex, unit
-from recordfold.llm.words import list_array
+from recordfold.llm.words import list_array, struct_array
 from recordfold.operators.components import connected_components
-from recordfold.operators.joins import lookup
+from recordfold.operators.joins import broadcast_if_small, lookup
 from recordfold.operators.sampling import uniform_sample
 from recordfold.scratch import ScratchSpace, materialize, scratch_space
 
@@ -30,8 +33,11 @@ CELLS_PER_DISTRICT = 64
 MIN_SAMPLE_PER_CODE = 16
 # A tile computes at most about this many cosines at a time.
 MAX_COSINES = 1 << 19
+# A crowd is recognised by having this many members among this many sampled vectors.
+MIN_CROWD, CROWD_SAMPLE = 4, 2048
 
 _DISTRICT = ["label", "length", "district"]
+_NO_CROWD = -1
 
 
 @dataclass(frozen=True)
@@ -54,8 +60,20 @@ def _units(lists: pa.ListArray, length: int) -> np.ndarray:
     return unit(lists.flatten().to_numpy().reshape(-1, length))
 
 
+def _crowd_centres(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The centres of the crowds in a sample, largest first."""
+    is_near, centres = sample @ sample.T >= min_cosine, []
+    is_free = np.ones(len(sample), bool)
+    for seed in np.argsort(-is_near.sum(axis=1), kind="stable"):
+        members = is_near[seed] & is_free
+        if members.sum() >= MIN_CROWD:
+            centres.append(sample[members].mean(axis=0))
+            is_free &= ~members
+    return unit(np.reshape(centres, (-1, sample.shape[1])))
+
+
 def _with_visits(contents: DataFrame, n_contents: int, settings: Settings) -> DataFrame:
-    """Add the `cells` to visit. To the index, vectors of an unusual length are cut or padded."""
+    """Add the `cells` to visit and the `crowd`. For the index, odd lengths are cut or padded."""
     lengths = contents.groupBy("length").count().orderBy(F.desc("count"), "length")
     length = lengths.first()["length"]
     padding = F.array_repeat(F.lit(0).cast("float"), length - F.col("length"))
@@ -68,47 +86,74 @@ def _with_visits(contents: DataFrame, n_contents: int, settings: Settings) -> Da
     points = _units(sample["vector"].combine_chunks(), length)
     index = MultiIndex.fit(points, n_codes, settings.min_cosine, settings.target_recall)
 
-    @F.arrow_udf("array<int>")
-    def visits(vectors: pa.Array) -> pa.Array:
-        cells = index.visits(_units(vectors, length))
-        return list_array(cells.ravel(), np.full(len(cells), index.n_visits))
+    # The cosine of half the linking angle, with a margin for rounding.
+    within = math.sqrt((1 + settings.min_cosine) / 2) + 1e-12
+    centres = _crowd_centres(points[:CROWD_SAMPLE], within)
+
+    @F.arrow_udf("cells array<int>, crowd long")
+    def locate(vectors: pa.Array) -> pa.Array:
+        units = _units(vectors, length)
+        cells = list_array(index.visits(units).ravel(), np.full(len(units), index.n_visits))
+        is_member = np.pad(units @ centres.T >= within, ((0, 0), (1, 0)))
+        return struct_array(cells=cells, crowd=is_member.argmax(axis=1) + _NO_CROWD)
 
-    return contents.select(
-        "node", "copies", "label", "length", "embedding", visits(fitted).alias("cells")
+    crowd = F.when(F.col("length") == length, F.col("place.crowd")).otherwise(_NO_CROWD)
+    return contents.withColumn("place", locate(fitted)).select(
+        "node", "copies", "label", "length", "embedding", "place.cells", crowd.alias("crowd")
     )
 
 
+def _wards(stays: DataFrame, settings: Settings) -> DataFrame:
+    """The tiles of each `ward`: a district's residents of one crowd, or those of none."""
+    counts = stays.groupBy(*_DISTRICT, F.col("crowd").alias("ward")).agg(
+        F.count_if("resides").alias("n_residents"), F.count_if(~F.col("resides")).alias("n_own")
+    )
+    spared = F.when(F.col("ward") != _NO_CROWD, F.col("n_own")).otherwise(0)
+    n_visitors = F.sum("n_own").over(Window.partitionBy(_DISTRICT)) - spared
+    return counts.select(
+        *_DISTRICT,
+        "ward",
+        F.ceil(F.col("n_residents") / settings.tile_residents).alias("n_rows"),
+        F.ceil(n_visitors / settings.tile_visitors).alias("n_columns"),
+    ).where("n_rows > 0 AND n_columns > 0")
+
+
 def _tiles(vectors: DataFrame, settings: Settings, scratch: ScratchSpace) -> DataFrame:
-    """Each vector as a resident and as a visitor, such that any two meet in exactly one tile."""
+    """Residents and visitors, such that any two meet in one tile unless they are of one crowd."""
 
     def district(cell: Column) -> Column:
         return F.floor(cell / CELLS_PER_DISTRICT)
 
+    def parts(count: str, is_dealt: Column) -> Column:
+        own, every = F.pmod(F.xxhash64("node"), count), F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(is_dealt, F.array(own)).otherwise(every))
+
     # The first stay is that of the resident.
     visited = F.array_distinct(F.transform("cells", district))
     stays = F.posexplode(F.array_prepend(visited, district(F.col("home"))))
     stays = vectors.withColumn("home", F.col("cells")[0]).select("*", stays.alias("n", "district"))
-    resides = F.col("n") == 0
-    crowded = stays.groupBy(_DISTRICT).agg(
-        F.ceil(F.count_if(resides) / settings.tile_residents).alias("n_rows"),
-        F.ceil(F.count_if(~resides) / settings.tile_visitors).alias("n_columns"),
-    )
-    crowded, n_crowded = scratch.save(crowded.where("n_rows > 1 OR n_columns > 1"))
-
-    def parts(count: str, is_dealt: Column) -> Column:
-        n = F.greatest(count, F.lit(1))
-        own = F.pmod(F.xxhash64("node"), n)
-        return F.explode(F.when(is_dealt, F.array(own)).otherwise(F.sequence(F.lit(0), n - 1)))
+    stays = stays.withColumn("resides", F.col("n") == 0)
 
+    resides, is_own = F.col("resides"), F.col("ward") == F.col("crowd")
     nearby = F.filter("cells", lambda cell: district(cell) == F.col("district"))
-    cells = F.when(resides, F.col("cells")).otherwise(nearby)
     return (
-        lookup(stays, crowded, _DISTRICT, n_crowded)
-        .withColumns({"resides": resides, "cells": cells})
+        stays.join(broadcast_if_small(*scratch.save(_wards(stays, settings))), _DISTRICT)
+        .where(F.when(resides, is_own).otherwise(~is_own | (F.col("ward") == _NO_CROWD)))
+        .withColumn("cells", F.when(resides, F.col("cells")).otherwise(nearby))
         .withColumn("row", parts("n_rows", resides))
         .withColumn("column", parts("n_columns", ~resides))
-        .drop("n", "n_rows", "n_columns")
+        .drop("n", "n_rows", "n_columns", "crowd")
+    )
+
+
+def _within_crowds(vectors: DataFrame) -> DataFrame:
+    """What a tile would report of the links between the members of each crowd and label."""
+    members = vectors.where(F.col("crowd") != _NO_CROWD)
+    crowds = members.groupBy("label", "crowd").agg(
+        F.sum("copies").alias("total"), F.min("node").alias("anchor")
     )
+    n_links = (F.col("total") - F.col("copies")).alias("n_links")
+    return lookup(members, crowds, ["label", "crowd"]).select("node", n_links, "anchor")
 
 
 def _links(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -156,9 +201,9 @@ def _search(
     if not n_contents:
         return contents.sparkSession.createDataFrame([], schema)
     vectors, _ = scratch.save(_with_visits(contents, n_contents, settings))
-    tiles = _tiles(vectors, settings, scratch).groupBy(*_DISTRICT, "row", "column")
+    tiles = _tiles(vectors, settings, scratch).groupBy(*_DISTRICT, "ward", "row", "column")
     found = tiles.applyInArrow(lambda tile: _summarise(tile, settings.min_cosine), schema)
-    return scratch.save(found)[0]
+    return scratch.save(found.union(_within_crowds(vectors)))[0]
 
 
 def near_duplicate_vectors(vectors: DataFrame, settings: Settings = Settings()) -> DataFrame:

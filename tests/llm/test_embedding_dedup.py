@@ -6,7 +6,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from recordfold.llm import queries
+from recordfold.llm import embedding_dedup, queries
 from recordfold.llm.embedding_dedup import Settings, near_duplicate_vectors
 from recordfold.llm.multi_index import MultiIndex, unit
 from recordfold.llm.tables import SCHEMAS
@@ -45,7 +45,9 @@ def test_cells_are_visited_in_the_order_of_their_distance():
     assert (np.stack(visited, axis=1) == expected).all()
 
 
-def test_a_crowd_cut_into_tiles_keeps_every_link_once(spark):
+@pytest.mark.parametrize("min_crowd", [4, 10_000], ids=["counted", "tiled"])
+def test_a_crowd_keeps_every_link_once(spark, monkeypatch, min_crowd):
+    monkeypatch.setattr(embedding_dedup, "MIN_CROWD", min_crowd)
     draw = np.random.default_rng(1)
     singles = unit(draw.normal(size=(900, 32)))
     crowd = at_cosine(singles[[0] * 400], 0.998, draw)
@@ -56,6 +58,25 @@ def test_a_crowd_cut_into_tiles_keeps_every_link_once(spark):
     assert by_id(found, "vec_id") == by_brute_force(vectors, labels)
 
 
+def test_a_crowd_is_compared_with_its_fringe_but_not_with_itself(spark, monkeypatch):
+    def holding_the_crowd_once(tile, min_cosine, links=embedding_dedup._links):
+        assert len(tile) <= 6010
+        return links(tile, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_links", holding_the_crowd_once)
+    draw = np.random.default_rng(3)
+    centre = unit(draw.normal(size=(1, 32)))
+    crowd = at_cosine(centre[[0] * 6000], 0.995, draw)
+    vectors = np.vstack([crowd, at_cosine(centre[[0] * 5], 0.935, draw)])
+    # So small a sample gives an index of one cell, which misses nothing.
+    settings = Settings(max_sample=20, tile_residents=10_000, tile_visitors=10_000)
+    found = near_duplicate_vectors(table(spark, vectors, np.zeros(6005, int)), settings)
+    units = unit(vectors.astype(np.float32))
+    with_fringe = units @ units[6000:].T >= 0.93
+    expected = [*(5999 + with_fringe[:6000].sum(axis=1)), *(with_fringe.sum(axis=0) - 1)]
+    assert [row.n_links for row in found.orderBy("vec_id").collect()] == expected
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     draw = np.random.default_rng(2)
     singles = unit(draw.normal(size=(4000, 64)))
