@@ -127,7 +127,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
 
 def _keyed(pages: DataFrame) -> DataFrame:
-    hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
+    html, host = F.make_valid_utf8("html"), host_of(F.make_valid_utf8("url"))
+    hosted = pages.select("page_id", "url", html.alias("html"), host.alias("host"))
     return hosted.withColumn("page_key", F.xxhash64("page_id", "host", "html"))
 
 

@@ -29,7 +29,9 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_drops_what_it_should_and_keeps_all_columns(spark, corpus_dir, tmp_path):
+def test_each_stage_drops_what_it_should_with_or_without_broadcasts(
+    spark, corpus_dir, tmp_path, monkeypatch, configure
+):
     docs = with_clashing_columns(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
     dtypes, results = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
@@ -47,6 +49,9 @@ def test_each_stage_drops_what_it_should_and_keeps_all_columns(spark, corpus_dir
     before, after = (sum(len(words(row["text"])) for row in rows) for rows in results[2:4])
     assert after == pytest.approx(before, abs=1)
     assert encoded == mixed and all(row["round_trip"] for row in results[-1])
+
+    monkeypatch.setattr("recordfold.operators.joins.MAX_BROADCAST_ROWS", -1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert Counter(row.doc_id for row in corpus_pipeline.run(spark, corpus_dir).collect()) == mixed
 
 

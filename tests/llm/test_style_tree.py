@@ -102,5 +102,11 @@ def test_the_query_returns_the_article_of_each_sample_page(spark, sample_dir):
         assert actual[page["page_id"]] == {**page, "text": text, "n_chars": len(text)}
 
 
+def test_bytes_that_are_no_utf8_are_replaced(spark):
+    # The damaged text is made up for the test.
+    page = spark.sql("SELECT 1 AS page_id, string(X'FF') AS url, string(X'61FF62') AS html")
+    assert main_text(page).select("text").first().text == "a\ufffdb"
+
+
 def test_an_empty_table(spark):
     assert main_text(table(spark, [])).count() == 0

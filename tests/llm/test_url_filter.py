@@ -39,7 +39,8 @@ def expected_row(url, blocked):
 
 
 @pytest.mark.parametrize("max_filter_bytes", [1 << 20, 1])
-def test_verdicts_equal_those_of_trying_every_rule(spark, max_filter_bytes):
+def test_verdicts_equal_those_of_trying_every_rule(spark, monkeypatch, max_filter_bytes):
+    monkeypatch.setattr("recordfold.llm.url_filter.MAX_BROADCAST_ROWS", max_filter_bytes)
     listed = [f"http://listed.org/{folder}/{n}" for folder in ("fr", "x") for n in range(300)]
     urls = [f"http://{host}{path}" for host, path in itertools.product(HOSTS.split(), PATHS)]
     urls += [*ODD_URLS, *listed, *(f"{url}0000" for url in listed)]
