@@ -9,6 +9,7 @@ from recordfold.llm import language_model, minhash, mixing, pieces
 from recordfold.llm.embedding_dedup import near_duplicate_vectors
 from recordfold.llm.host_rules import judge_by_host
 from recordfold.llm.resampling import select_like_labelled
+from recordfold.llm.session import with_small_batches
 from recordfold.llm.style_tree import main_text
 from recordfold.llm.tables import read_table
 
@@ -23,6 +24,7 @@ def piece_model(folder: str | None = None) -> pieces.PieceModel:
     return pieces.PieceModel.read(os.path.join(folder, PIECE_MODEL_FILE))
 
 
+@with_small_batches
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by a model of six in seven of them; the others are `held_out`."""
     docs = read_table(spark, data_dir, "documents")
@@ -31,12 +33,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+@with_small_batches
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, by four-word shingles at a similarity of 0.8."""
     docs = read_table(spark, data_dir, "documents")
     return minhash.near_duplicates(docs, minhash.Settings(shingle_words=4)).drop("text_hash")
 
 
+@with_small_batches
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and verdict, with its source as its host."""
     return judge_by_host(read_table(spark, data_dir, "documents")).drop("text_hash")
@@ -53,18 +57,21 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+@with_small_batches
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight, and whether a sample towards good text draws it."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return select_like_labelled(docs, labels).drop("text_hash")
 
 
+@with_small_batches
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
     texts = main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@with_small_batches
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of each document, and whether they decode to its text."""
     return pieces.encode(read_table(spark, data_dir, "documents"), piece_model())
