@@ -12,20 +12,23 @@ from recordfold.llm.host_rules import judge_by_host
 from recordfold.llm.minhash import near_duplicates
 from recordfold.llm.queries import SOURCE_WEIGHTS, piece_model
 from recordfold.llm.resampling import select_like_labelled
+from recordfold.llm.session import with_small_batches
 from recordfold.llm.tables import read_table
 from recordfold.llm.verdicts import kept_documents, kept_documents_once
 from recordfold.scratch import materialize
 
 
-def select_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+@with_small_batches
+def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a sample towards the labelled good ones draws.
 
     Null and empty texts go, repeated rows share their fate, and without labels all others stay.
     """
-    return kept_documents(docs, select_like_labelled(docs, read_table(spark, data_dir, "labels")))
+    return kept_documents(docs, select_like_labelled(docs, read_table(spark, sf_dir, "labels")))
 
 
-def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+@with_small_batches
+def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule, and all those of sources that mostly do.
 
     Null and empty texts go, repeated rows share their fate, and null is a source like any other.
@@ -33,7 +36,8 @@ def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return kept_documents(docs, judge_by_host(docs))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+@with_small_batches
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each class of texts whose five-word shingles are 0.8 similar or more.
 
     Of repeated rows one stays. Null and empty texts are like no other, and stay.
@@ -41,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept_documents_once(docs, near_duplicates(docs))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out each source, the null one too, until it has its share of the words.
 
     A document comes out once per epoch under its own id. Null and empty texts go.
@@ -49,7 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return mixing.mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
-def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+@with_small_batches
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row into its piece ids, and decode these as a check. A null text has no ids."""
     return pieces.encode(docs, piece_model())
 
@@ -63,9 +68,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`. An empty table gives an empty result."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name)
+        docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
