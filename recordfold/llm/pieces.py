@@ -8,10 +8,10 @@ own. The search allows only such neighbours, and so finds the model's own ids fo
 """
 
 import math
-import re
+import sys
 from array import array
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -28,9 +28,12 @@ from recordfold.llm.words import list_array, map_texts, struct_array
 # What the model writes for a space, and what an unknown piece is decoded as.
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
-# A task remembers the results for this many words, of up to this length, and as many piece pairs.
+# A task remembers the results for this many words, of up to this length, and for this many pairs.
 MAX_REMEMBERED = 1 << 18
 MAX_REMEMBERED_LENGTH = 64
+MAX_REMEMBERED_PAIRS = 1 << 20
+# Texts are cut into words as UTF-32, in which a code point takes as many bytes as an id does.
+_WIDE, _WIDTH = "utf-32-le", 4
 
 # Field numbers and values of the model file's protocol buffer.
 _PIECE, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
@@ -63,38 +66,53 @@ class Segmenter:
     """The search for the pieces of a word, given the id and the score of each piece."""
 
     def __init__(self, pieces: dict[str, tuple[int, float]], by_merges: bool):
-        self._pieces = pieces
-        self._by_merges = by_merges
-        self._stay_apart = lru_cache(MAX_REMEMBERED)(self._merge_keeps_apart)
+        self._ids = {piece: number for piece, (number, _) in pieces.items()}
+        self._scores = {piece: score for piece, (_, score) in pieces.items()}
+        self._n_pairs = 0
         self._automaton = ahocorasick.Automaton()
-        for piece, (_, score) in pieces.items():
-            self._automaton.add_word(piece, (piece, len(piece), score))
+        for piece, score in self._scores.items():
+            # Under BPE just one piece is allowed at each position, so all may score alike. Output
+            # links lead from long to short: a single character is reached only if it is that one.
+            step = 0.0 if by_merges else score
+            follows = {} if by_merges and len(piece) > 1 else None
+            self._automaton.add_word(piece, (piece, len(piece), step, follows))
         self._automaton.make_automaton()
 
-    def _merge_keeps_apart(self, left: str, right: str) -> bool:
-        """Whether merging their characters, best score first, ends in just these two pieces."""
-        parts = list(left + right)
-        while merges := [
-            (-self._pieces[a + b][1], n)
-            for n, (a, b) in enumerate(pairwise(parts))
-            if a + b in self._pieces
-        ]:
-            n = min(merges)[1]
-            parts[n : n + 2] = [parts[n] + parts[n + 1]]
-        return parts == ([left, right] if left else [right])
+    def _merged(self, text: str) -> list[str]:
+        """What is left of a text's characters after merging neighbours, best score first."""
+        parts, score_of, never = list(text), self._scores.get, -math.inf
+        scores = [score_of(a + b, never) for a, b in pairwise(parts)]
+        while scores and (best := max(scores)) > never:
+            at = scores.index(best)
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score_of(parts[at - 1] + parts[at], never)
+            if at < len(scores):
+                scores[at] = score_of(parts[at] + parts[at + 1], never)
+        return parts
+
+    def _may_follow(self, left: str, right: str, known: dict[str, bool]) -> bool:
+        stay_apart = self._merged(left + right) == ([left, right] if left else [right])
+        if self._n_pairs < MAX_REMEMBERED_PAIRS:
+            self._n_pairs += 1
+            known[left] = stay_apart
+        return stay_apart
 
     def ids(self, word: str) -> list[int]:
         """The best pieces of a word, each of whose characters is a piece."""
-        best, last = [0.0] + [-math.inf] * len(word), [""] * (len(word) + 1)
-        is_free, stay_apart = not self._by_merges, self._stay_apart
-        for end, (piece, length, score) in self._automaton.iter(word):
-            end += 1
+        # Both lists go by the position of a last character, and have the empty start at -1.
+        best, last = [-math.inf] * len(word) + [0.0], [""] * (len(word) + 1)
+        for end, (piece, length, score, follows) in self._automaton.iter(word):
             score += best[end - length]
-            if score > best[end] and (is_free or stay_apart(last[end - length], piece)):
-                best[end], last[end] = score, piece
-        found, end = [], len(word)
-        while end:
-            found.append(self._pieces[last[end]][0])
+            if score > best[end]:
+                left = last[end - length]
+                is_allowed = follows is None or follows.get(left)
+                if is_allowed or (is_allowed is None and self._may_follow(left, piece, follows)):
+                    best[end], last[end] = score, piece
+        found, end = [], len(word) - 1
+        while end >= 0:
+            found.append(self._ids[last[end]])
             end -= len(last[end])
         return found[::-1]
 
@@ -142,13 +160,17 @@ class PieceModel:
         return Segmenter(self._pieces, self._by_merges)
 
     @cached_property
-    def _word(self) -> re.Pattern:
-        """Matches the stretches that no piece reaches out of, and runs of unknown characters."""
-        alphabet = [piece for piece in self._pieces if len(piece) == 1 and piece != SPACE_MARK]
-        letters, space = re.escape("".join(alphabet)), SPACE_MARK
-        spans_words = any(space in piece.lstrip(space) for piece in self._pieces)
-        word = f"[{letters}{space}]+" if spans_words else f"{space}*+[{letters}]+|{space}+"
-        return re.compile(f"{word}|[^{letters}{space}]+")
+    def _neighbours(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each code point, 0 if unknown, and which two any piece has in a row."""
+        alphabet = [ord(piece) for piece in self._pieces if len(piece) == 1]
+        numbers = np.zeros(sys.maxunicode + 1, np.int32)
+        numbers[alphabet] = np.arange(1, len(alphabet) + 1)
+        pairs = {pair for piece in self._pieces for pair in pairwise(map(ord, piece))}
+        left, right = numbers[np.array(list(pairs), int).reshape(-1, 2)].T
+        adjoin = np.zeros((len(alphabet) + 1,) * 2, bool)
+        adjoin[left, right] = (left > 0) & (right > 0)
+        adjoin[0, 0] = True
+        return numbers, adjoin
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -161,7 +183,8 @@ class PieceModel:
             surfaces[number] = bytes([value])
         return pa.array(surfaces)
 
-    def _packed_ids(self, word: str) -> bytes:
+    def _packed_ids(self, wide: bytes) -> bytes:
+        word = wide.decode(_WIDE)
         if word[0] in self._pieces:
             ids = self._segmenter.ids(word)
         elif self._byte_ids:
@@ -170,19 +193,37 @@ class PieceModel:
             ids = [self._file.unk_id()]
         packed = array("i", ids).tobytes()
         if len(self._remembered) >= MAX_REMEMBERED:
-            self._remembered.clear()
+            # Frequent words came early, so the latest is the one to forget.
+            self._remembered.popitem()
         if len(word) <= MAX_REMEMBERED_LENGTH:
-            self._remembered[word] = packed
+            self._remembered[wide] = packed
         return packed
 
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        """Each normalised text, cut wherever no piece could reach across."""
+        normalised = [self._file.normalize(text) for text in texts.fill_null("").to_pylist()]
+        text_bounds = np.cumsum([0, *map(len, normalised)])
+        wide = "".join(normalised).encode(_WIDE)
+        numbers, adjoin = self._neighbours
+        letters = numbers[np.frombuffer(wide, np.uint32)]
+        is_bound = np.ones(len(letters) + 1, bool)
+        is_bound[1:-1] = ~adjoin[letters[:-1], letters[1:]]
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        buffers = [None, pa.py_buffer(bounds * _WIDTH), pa.py_buffer(wide)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        return list_array(words, np.diff(np.searchsorted(bounds, text_bounds)))
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for null."""
-        recall, packed = self._remembered.get, []
-        for text in texts.fill_null("").to_pylist():
-            words = self._word.findall(self._file.normalize(text))
-            packed.append(b"".join([recall(word) or self._packed_ids(word) for word in words]))
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array(ids, np.array([len(row) // ids.itemsize for row in packed]))
+        words, recall = self._words(texts), self._remembered.get
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array([recall(word) or self._packed_ids(word) for word in distinct], "binary")
+        per_word = pa.ListArray.from_arrays(words.offsets, packed.take(coded.indices))
+        per_text = pc.binary_join(per_word, b"")
+        ids = np.frombuffer(b"".join(per_text.to_pylist()), np.int32)
+        return list_array(ids, pc.binary_length(per_text).to_numpy() // _WIDTH)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids; '' for null."""
@@ -208,7 +249,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         ids = model.encode(texts)
         return struct_array(ids=ids, round_trip=pc.equal(model.decode(ids), texts.fill_null("")))
 
-    coded = map_texts(encode_and_check, F.col("text"), "ids array<int>, round_trip boolean")
+    text = F.make_valid_utf8("text")
+    coded = map_texts(encode_and_check, text, "ids array<int>, round_trip boolean")
     return docs.select("doc_id", coded.alias("coded")).select(
         "doc_id",
         "coded.ids",
