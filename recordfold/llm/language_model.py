@@ -33,7 +33,7 @@ TEXT_BYTES_PER_SHARD = 2 << 20
 # When probes travel, texts are scored in bundles of about this size.
 TEXT_BYTES_PER_BUNDLE = 8 << 20
 # A task adds up this many n-grams before it sends their counts on.
-NGRAMS_PER_FLUSH = 4_000_000
+NGRAMS_PER_FLUSH = 1_000_000
 
 _BOUNDARY = np.uint64(1)
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -199,7 +199,7 @@ def _probe(
     if len(word_keys):
         words = np.flatnonzero(_is_word(keys))
         places = np.searchsorted(word_keys, keys[words]).clip(max=len(word_keys) - 1)
-        exact[words] = word_counts.view(np.int64)[places] * (word_keys[places] == keys[words])
+        exact[words] = word_counts[places] * (word_keys[places] == keys[words])
     return levels, exact
 
 
@@ -232,8 +232,10 @@ def _score(texts: pa.Array, lookup: Lookup, settings: Settings, totals: Totals)
 def _score_by_broadcast(docs: DataFrame, model: Model) -> DataFrame:
     settings, totals = model.settings, model.totals
     fetch = partial(bloom.concatenate, model.shards, n_shards=model.n_shards)
+    word_counts = fetch("word_counts")[0].view(np.int64)
+    word_counts = word_counts.astype(np.min_scalar_type(word_counts.max(initial=0)))
     shared = docs.sparkSession.sparkContext.broadcast(
-        (fetch("blocks"), fetch("word_keys")[0], fetch("word_counts")[0])
+        (fetch("blocks"), fetch("word_keys")[0], word_counts)
     )
 
     def score_slice(texts: pa.Array) -> pa.Array:
@@ -245,12 +247,13 @@ def _score_by_broadcast(docs: DataFrame, model: Model) -> DataFrame:
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
     """The levels and exact counts of the keys that bundles ask of one shard, which may be empty."""
-    blocks, *words = (
+    blocks, word_keys, word_counts = (
         np.frombuffer(b"".join(shard[name].to_pylist()), np.uint8)
         for name in ("blocks", "word_keys", "word_counts")
     )
     known = bloom.BlockedBloom(blocks, np.array([0, len(blocks)]))
-    levels, exact = _probe(known, *words, _flat(questions["keys"]).view(np.uint64))
+    keys = _flat(questions["keys"]).view(np.uint64)
+    levels, exact = _probe(known, word_keys, word_counts.view(np.int64), keys)
     sizes = questions["keys"].combine_chunks().value_lengths().to_numpy()
     answers = {"levels": list_array(levels, sizes), "exact": list_array(exact, sizes)}
     return pa.table({"bundle": questions["bundle"], "shard": questions["shard"], **answers})
