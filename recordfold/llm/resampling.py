@@ -3,7 +3,11 @@
 Two bag-of-n-grams models are counted over hashed words and word pairs, one on target text and one
 on the whole raw corpus. A document's log weight is the log ratio of its probabilities under them.
 Adding Gumbel noise and keeping the k largest draws k documents without replacement, each in
-proportion to its weight.
+proportion to a power of its weight.
+
+A word counts in three forms. As written, it shows shouting and stray symbols. Bare of case and
+punctuation, it is the same wherever it stands in a sentence. By its stem, a rare word shares in
+what is known of its relatives. Pairs are those of the bare words.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +26,9 @@ from recordfold.operators.numbering import with_position
 from recordfold.operators.sampling import uniform_sample
 from recordfold.scratch import materialize
 
-ORDERS = (1, 2)
+# The kinds of feature: a form of the words, and how many words in a row.
+FEATURES = (("written", 1), ("bare", 1), ("stem", 1), ("bare", 2))
+STEM_LETTERS = 6
 # The counts of all tasks are added up in this many parts, so that no one task receives them all.
 N_SEGMENTS = 512
 # One labelled document in this many is held out of the target, to choose k on.
@@ -34,29 +41,42 @@ COST_OF_LOSS = 5
 class Settings:
     """How documents are weighed.
 
-    There are 2^`bucket_bits` buckets for words, and as many for pairs. Both models are smoothed
-    alike, by `pseudo_count` per bucket at the size of the target. Where they differ by less than
-    the factor `min_ratio` they are taken as equal, or the chance differences of ordinary words
-    would drown the few words that tell. A text of more than `example_words` words weighs what its
-    average stretch of that length does, so that all of it counts but its length does not.
+    There are 2^`bucket_bits` buckets for each kind of feature. Both models are smoothed alike, by
+    `pseudo_count` per bucket at the size of the target. Where they differ by less than the factor
+    `min_ratio` they are taken as equal, or the chance differences of ordinary words would drown
+    the few words that tell. A text of more than `example_words` words weighs what its average
+    stretch of that length does, so that all of it counts but its length does not.
+
+    Draws follow the weights to the power 1 / `temperature`. At 1 the sample imitates the target;
+    lower values leave less to luck, so that a few bad words are not outweighed by the noise.
     """
 
     bucket_bits: int = 20
-    pseudo_count: float = 5.0
-    min_ratio: float = 2.0
+    pseudo_count: float = 1.0
+    min_ratio: float = 4.0
     example_words: int = 128
+    temperature: float = 0.25
     seed: int = 0
 
 
-def _features(words: Words, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per order: the bucket of the n-gram at each word, and whether the text holds all of it."""
-    for n in ORDERS:
-        yield scale(words.ngrams(n), n_buckets), words.remaining() >= n
+def _word_forms(texts: pa.Array) -> dict[str, Words]:
+    def spell(written: pa.Array) -> tuple[pa.Array, ...]:
+        bare = pc.replace_substring_regex(pc.utf8_lower(written), r"[^\pL\pM\pN]+", "")
+        return written, bare, pc.utf8_slice_codeunits(bare, 0, STEM_LETTERS)
+
+    return dict(zip(("written", "bare", "stem"), Words.in_forms(texts, spell)))
+
+
+def _features(forms: dict[str, Words], n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per kind: the bucket of the n-gram at each word, and whether the text holds all of it."""
+    remaining = forms["written"].remaining()
+    for form, n in FEATURES:
+        yield scale(forms[form].ngrams(n), n_buckets), remaining >= n
 
 
 def count_features(texts: DataFrame, n_buckets: int) -> np.ndarray:
-    """How often each bucket of each order occurs in all of `text`: an array of fixed size."""
-    shape = len(ORDERS), n_buckets
+    """How often each bucket of each kind occurs in all of `text`: an array of fixed size."""
+    shape = len(FEATURES), n_buckets
 
     def as_segments(counts: np.ndarray) -> pa.RecordBatch:
         segments = counts.reshape(N_SEGMENTS, -1)
@@ -67,7 +87,7 @@ def count_features(texts: DataFrame, n_buckets: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)
         for part in (part for batch in batches for part in slices(batch["text"])):
-            for row, (buckets, is_whole) in zip(counts, _features(Words.of(part), n_buckets)):
+            for row, (buckets, is_whole) in zip(counts, _features(_word_forms(part), n_buckets)):
                 np.add.at(row, buckets[is_whole], 1)
         yield as_segments(counts)
 
@@ -82,16 +102,16 @@ def count_features(texts: DataFrame, n_buckets: int) -> np.ndarray:
         yield as_segments(add_up(batches))
 
     schema = "segment long, counts array<long>"
-    per_task = texts.select("text").mapInArrow(count, schema)
+    per_task = texts.select(F.make_valid_utf8("text").alias("text")).mapInArrow(count, schema)
     return add_up(per_task.repartition("segment").mapInArrow(merge, schema).toArrow().to_batches())
 
 
 def weigh(docs: DataFrame, target: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Per row of `docs` (doc_id, text): its `log_weight`, and that plus Gumbel noise as its `draw`.
+    """Per row of `docs` (doc_id, text): its `log_weight`, and with Gumbel noise its `draw`.
 
     `target` holds the `text` to resemble. Both values are null for a text without words. With an
     empty target every weight is 1. The noise is a hash of id and text, so reruns agree and
-    repeated rows draw alike.
+    repeated rows draw alike. Bytes that are no UTF-8 are read as U+FFFD.
     """
     n_buckets = 1 << settings.bucket_bits
     wanted, raw = count_features(target, n_buckets), count_features(docs, n_buckets)
@@ -101,17 +121,18 @@ def weigh(docs: DataFrame, target: DataFrame, settings: Settings = Settings()) -
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     def log_weights(texts: pa.Array) -> pa.Array:
-        words = Words.of(texts)
-        features = zip(shared.value, _features(words, n_buckets))
+        forms = _word_forms(texts)
+        words, features = forms["written"], zip(shared.value, _features(forms, n_buckets))
         totals = words.total(sum(ratios[at] * is_whole for ratios, (at, is_whole) in features))
         stretches = np.maximum(1, words.counts / settings.example_words)
         return pa.array(totals / stretches, mask=words.counts == 0)
 
-    log_weight = map_texts(log_weights, F.col("text"), "double").alias("log_weight")
+    log_weight = map_texts(log_weights, F.make_valid_utf8("text"), "double").alias("log_weight")
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "text_hash"), 12)
     gumbel = -F.log(-F.log((lot + 0.5) / 2**52))
     weighed = docs.select("doc_id", log_weight, text_hash())
-    return materialize(weighed.withColumn("draw", F.col("log_weight") + gumbel), "weights")
+    draw = F.col("log_weight") / settings.temperature + gumbel
+    return materialize(weighed.withColumn("draw", draw), "weights")
 
 
 def keep_top(weighed: DataFrame, k: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Words and word n-grams of many texts at once, as flat arrays inside a task."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,13 +55,20 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, lower: bool = False) -> "Words":
         """Split texts into words, with A to Z in lower case if asked. A null text has none."""
-        parts = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+        return cls.in_forms(pc.ascii_lower(texts) if lower else texts, lambda words: [words])[0]
+
+    @classmethod
+    def in_forms(
+        cls, texts: pa.Array, forms: Callable[[pa.Array], Iterable[pa.Array]]
+    ) -> list["Words"]:
+        """The words in each spelling that `forms` gives, which sees every distinct word once."""
+        parts = pc.ascii_split_whitespace(texts)
         coded = parts.flatten().dictionary_encode()
         codes = coded.indices.to_numpy()
         is_word = (pc.binary_length(coded.dictionary).to_numpy() > 0)[codes]
         owners = pc.list_parent_indices(parts).to_numpy()[is_word]
-        hashes = hash_strings(coded.dictionary)[codes[is_word]]
-        return cls(hashes, np.bincount(owners, minlength=len(texts)))
+        codes, counts = codes[is_word], np.bincount(owners, minlength=len(texts))
+        return [cls(hash_strings(form)[codes], counts) for form in forms(coded.dictionary)]
 
     def owners(self) -> np.ndarray:
         """For each word, the number of its text."""

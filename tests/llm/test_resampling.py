@@ -14,8 +14,12 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_
 from tests.support.tables import read_rows
 
 
-def ngrams(text, n):
-    row = words(text)
+def bare(word):
+    return "".join(filter(str.isalnum, word.lower()))
+
+
+def ngrams(text, form, n):
+    row = [form(word) for word in words(text)]
     return [tuple(row[at : at + n]) for at in range(len(row) - n + 1)]
 
 
@@ -30,25 +34,29 @@ def shares_kept(verdicts, labels):
 def test_weights_equal_the_ratio_of_counted_models(spark, min_ratio):
     target = [prose(n, 30, vocabulary=5) for n in range(20)]
     raw = [*(prose(n, 10 * n, vocabulary=9) for n in range(1, 20)), "w1", "other words"]
+    raw += ["W1, (w2) w3. --", "Überlange überlangsam ÜBERLANG!"] * 9
     expected = np.zeros(len(raw))
-    for n in (1, 2):
-        wanted, found = (Counter(g for t in texts for g in ngrams(t, n)) for texts in (target, raw))
+    for kind in (str, 1), (bare, 1), (lambda word: bare(word)[:6], 1), (bare, 2):
+        grams = {text: ngrams(text, *kind) for text in target + raw}
+        wanted, found = (Counter(g for t in texts for g in grams[t]) for texts in (target, raw))
         share = wanted.total() / found.total()
         ratios = {g: math.log((wanted[g] + 5) / (count * share + 5)) for g, count in found.items()}
         ratios = {g: ratio * (abs(ratio) >= math.log(min_ratio)) for g, ratio in ratios.items()}
-        expected += [sum(map(ratios.get, ngrams(t, n))) / max(1, len(words(t)) / 128) for t in raw]
-    settings = Settings(min_ratio=min_ratio)
+        expected += [sum(map(ratios.get, grams[t])) / max(1, len(words(t)) / 128) for t in raw]
+    settings = Settings(pseudo_count=5, min_ratio=min_ratio)
     actual = by_id(weigh(documents(spark, raw), documents(spark, target), settings))
     assert expected.min() < -1
     assert [actual[n]["log_weight"] for n in range(len(raw))] == pytest.approx(expected)
 
 
-def test_exactly_k_documents_are_drawn_in_proportion_to_their_weights(spark):
-    raw, target = documents(spark, ["a", "b"] * 20_000), documents(spark, ["a", "a", "a", "b"] * 50)
-    weighed = weigh(raw, target, Settings(pseudo_count=0.01, min_ratio=1))
+@pytest.mark.parametrize(("temperature", "share"), [(1, 0.75), (0.5, 0.9)])
+def test_exactly_k_documents_are_drawn_in_proportion_to_their_weights(spark, temperature, share):
+    # The two words differ only as written, so their weights are as 3 to 1.
+    raw, target = documents(spark, ["a", "A"] * 20_000), documents(spark, ["a", "a", "a", "A"] * 50)
+    weighed = weigh(raw, target, Settings(pseudo_count=0.01, min_ratio=1, temperature=temperature))
     drawn = keep_top(weighed, 1000).where("kept").collect()
     assert len(drawn) == 1000
-    assert np.mean([row.doc_id % 2 == 0 for row in drawn]) == pytest.approx(0.75, abs=0.05)
+    assert np.mean([row.doc_id % 2 == 0 for row in drawn]) == pytest.approx(share, abs=0.05)
 
 
 def test_quality_is_told_on_labels_that_were_not_given(spark, large_dir):
@@ -60,6 +68,21 @@ def test_quality_is_told_on_labels_that_were_not_given(spark, large_dir):
     assert good > 0.98 and junk < 0.1 and toxic < 0.7
 
 
+def test_a_bad_word_is_known_however_it_is_written(spark):
+    # "grumbl" is a made-up stem that the target never uses.
+    clean = [prose(n, vocabulary=50) for n in range(100)]
+    endings = ["grumble"] * 20 + ["Grumble!", "(GRUMBLE)", "grumbling", "unheard"]
+    raw = [f"{prose(-n, vocabulary=50)} {word}" for n, word in enumerate(endings)] + clean
+    actual = by_id(weigh(documents(spark, raw), documents(spark, clean)))
+    assert [actual[n]["log_weight"] < -2 for n in range(20, 24)] == [True, True, True, False]
+
+
+def test_bytes_that_are_no_utf8_are_weighed(spark):
+    # The broken text is made up for the test.
+    docs = spark.sql("SELECT 0L AS doc_id, CAST(X'61FF20C3' AS string) AS text")
+    assert weigh(docs, docs).first().log_weight == 0
+
+
 def test_without_usable_labels_every_text_with_words_is_kept(spark):
     docs = documents(spark, ODD_TEXTS)
     labels = spark.createDataFrame([(None, 1, 0), (3, None, None)], SCHEMAS["labels"])
