@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordfold.llm.warc import hash_records
@@ -72,31 +72,53 @@ def _status(copy: Column, readable: Column) -> Column:
     )
 
 
-def audit(forest: Forest) -> DataFrame:
-    """Where replicas differ: per file, offset and replica, the record's id, length and `status`.
-
-    - `missing`: no record starts there. The file is absent, empty or cut off, or bytes have moved.
-    - `unreadable`: the bytes there are no whole record, or fail their gzip checksum.
-    - `intact`: most of the readable copies are like this one, so the others can be mended from it.
-    - `conflicting`: the record can be read, but is outvoted or in a tie.
-
-    Replicas that agree, empty ones too, give no rows. Damage that all share is no difference; it
-    shows in the leaves as rows that are not `is_readable`.
-    """
-    is_absent = F.count("*") < len(forest.replicas)
-    differs = (is_absent | (F.min("digest") != F.max("digest"))).alias("differs")
+def _differing_leaves(forest: Forest) -> DataFrame:
+    """The leaves that not all replicas have, each with the number that do, `n_alike`."""
+    n_replicas = len(forest.replicas)
+    differs = (F.count("*") < n_replicas) | (F.min("digest") != F.max("digest"))
     *lower, nodes = forest.levels
     for level in reversed(lower):
-        branches = nodes.groupBy("file", F.col("offset").alias("parent")).agg(differs)
-        suspects = branches.where("differs").drop("differs")
+        branches = nodes.groupBy("file", F.col("offset").alias("parent"))
+        suspects = branches.agg(differs.alias("differs")).where("differs").drop("differs")
         nodes = having_keys(level, *materialize_counted(suspects, "merkle"))
+    n_alike = F.count("*").over(Window.partitionBy("file", "offset", "digest"))
+    return nodes.withColumn("n_alike", n_alike).where(F.col("n_alike") < n_replicas)
+
+
+def _with_moves(leaves: DataFrame, n_replicas: int) -> DataFrame:
+    """Add `has_moved`: whether all replicas have these bytes in the file, at whatever offset."""
+    turn = F.row_number().over(Window.partitionBy("file", "digest", "replica").orderBy("offset"))
+    n_holders = F.count("*").over(Window.partitionBy("file", "digest", "turn"))
+    return leaves.withColumn("turn", turn).withColumn("has_moved", n_holders == n_replicas)
+
 
+def _compare(leaves: DataFrame, replicas: tuple[str, ...]) -> DataFrame:
+    """What each replica has at each offset of these leaves."""
     copy = F.struct("replica", "digest", "length", "is_readable")
-    records = nodes.groupBy("file", "offset").agg(
-        differs, F.min("record_id").alias("record_id"), F.collect_list(copy).alias("copies")
+    records = leaves.groupBy("file", "offset").agg(
+        F.min("record_id").alias("record_id"), F.collect_list(copy).alias("copies")
     )
-    rows = records.where("differs").withColumn("replica", F.explode(F.lit(list(forest.replicas))))
+    rows = records.withColumn("replica", F.explode(F.lit(list(replicas))))
     own = F.get(F.filter("copies", lambda other: other["replica"] == F.col("replica")), 0)
     status = _status(own, F.filter("copies", lambda other: other["is_readable"]))
     length = own["length"].alias("length")
     return rows.select("file", "offset", "replica", "record_id", length, status.alias("status"))
+
+
+def audit(forest: Forest) -> DataFrame:
+    """Where replicas differ: per file, offset and replica, the record's id, length and `status`.
+
+    - `missing`: the replica lacks what another has there, as when its file is absent or cut off.
+    - `unreadable`: the bytes there are no whole record, or fail their gzip checksum.
+    - `intact`: most of the readable copies are like this one, so the others can be mended from it.
+    - `conflicting`: the record can be read, but is outvoted or in a tie.
+    - `moved`: all replicas have these very bytes, but no majority has them at this offset. Bytes
+      that were inserted or lost thus damage the record that they hit, and only move those after it.
+
+    Replicas that agree, empty ones too, give no rows. Damage that all share is no difference; it
+    shows in the leaves as rows that are not `is_readable`.
+    """
+    leaves = materialize(_with_moves(_differing_leaves(forest), len(forest.replicas)), "merkle")
+    damaged = _compare(leaves.where("NOT has_moved"), forest.replicas)
+    moved = leaves.where(F.col("has_moved") & (2 * F.col("n_alike") <= len(forest.replicas)))
+    return damaged.union(moved.withColumn("status", F.lit("moved")).select(damaged.columns))

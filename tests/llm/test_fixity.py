@@ -71,6 +71,27 @@ def test_wrong_bytes_and_a_lost_end_are_located(spark, archive, tmp_path):
     }
 
 
+def test_lost_bytes_damage_one_record_and_only_move_the_later_ones(spark, archive, tmp_path):
+    folder, index = archive
+    # The damage is made up for the test: three bytes are gone from the body of a record.
+    content = bytearray((folder / FILE).read_bytes())
+    del content[index[7].offset + 40 : index[7].offset + 43]
+    assert findings(spark, a=str(folder), b=replica(tmp_path / "b", content), c=str(folder)) == {
+        (index[7].offset, "a"): "intact",
+        (index[7].offset, "b"): "unreadable",
+        (index[7].offset, "c"): "intact",
+        **{(row.offset - 3, "b"): "moved" for row in index[8:]},
+    }
+
+
+def test_a_record_written_twice_is_no_move(spark, archive, tmp_path):
+    folder, index = archive
+    content = (folder / FILE).read_bytes()
+    mirror = replica(tmp_path / "mirror", content + content[: index[0].length])
+    expected = {(len(content), "a"): "missing", (len(content), "b"): "intact"}
+    assert findings(spark, a=str(folder), b=mirror) == expected
+
+
 def test_a_majority_exposes_silent_damage_in_plain_files(spark, archive, tmp_path):
     plain = gzip.decompress((archive[0] / FILE).read_bytes())
     # The damage is made up for the test, and leaves the frame of the record whole.
