@@ -8,6 +8,7 @@ own. The search allows only such neighbours, and so finds the model's own ids fo
 """
 
 import math
+import re
 import sys
 from array import array
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ MAX_REMEMBERED_PAIRS = 1 << 20
 _WIDE, _WIDTH = "utf-32-le", 4
 
 # Field numbers and values of the model file's protocol buffer.
-_PIECE, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
+_PIECE, _PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 1, 3, 4
 _TRAINER, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
 
 
@@ -118,14 +119,23 @@ class Segmenter:
 
 
 class PieceModel:
-    """A unigram or BPE model. It travels to tasks as the bytes of its file, and unfolds there."""
+    """A unigram or BPE model. It travels to tasks as the bytes of its file, and unfolds there.
+
+    The user-defined pieces of a BPE model, such as the marks of a chat format, are taken whole
+    wherever they stand, leftmost and longest first, and never merge with a neighbour.
+    """
 
     def __init__(self, content: bytes):
         fields = list(_fields(content))
         kind = dict(_fields(dict(fields).get(_TRAINER, b""))).get(_MODEL_TYPE, _UNIGRAM)
-        types = {dict(_fields(value)).get(_PIECE_TYPE) for n, value in fields if n == _PIECE}
-        if kind not in (_UNIGRAM, _BPE) or _USER_DEFINED in types:
-            raise ValueError("only unigram and BPE models without user-defined pieces are read")
+        entries = (dict(_fields(value)) for n, value in fields if n == _PIECE)
+        self._user_defined = {
+            entry[_PIECE_TEXT].decode()
+            for entry in entries
+            if entry.get(_PIECE_TYPE) == _USER_DEFINED
+        }
+        if kind != _BPE and (kind != _UNIGRAM or self._user_defined):
+            raise ValueError("a model must be BPE, or unigram without user-defined pieces")
         self._content, self._by_merges = content, kind == _BPE
         self._remembered: dict[str, bytes] = {}
 
@@ -172,6 +182,11 @@ class PieceModel:
         adjoin[0, 0] = True
         return numbers, adjoin
 
+    @cached_property
+    def _user_pattern(self) -> re.Pattern:
+        longest_first = sorted(self._user_defined, key=len, reverse=True)
+        return re.compile("|".join(map(re.escape, longest_first)))
+
     @cached_property
     def _surfaces(self) -> pa.Array:
         """The bytes that each id decodes to."""
@@ -185,7 +200,9 @@ class PieceModel:
 
     def _packed_ids(self, wide: bytes) -> bytes:
         word = wide.decode(_WIDE)
-        if word[0] in self._pieces:
+        if word in self._user_defined:
+            ids = [self._pieces[word][0]]
+        elif word[0] in self._pieces:
             ids = self._segmenter.ids(word)
         elif self._byte_ids:
             ids = [self._byte_ids[value] for value in word.encode()]
@@ -209,6 +226,12 @@ class PieceModel:
         is_bound = np.ones(len(letters) + 1, bool)
         is_bound[1:-1] = ~adjoin[letters[:-1], letters[1:]]
         is_bound[text_bounds] = True
+        if self._user_defined:
+            for text, at in zip(normalised, text_bounds):
+                for found in self._user_pattern.finditer(text):
+                    start, end = at + found.start(), at + found.end()
+                    is_bound[start:end] = False
+                    is_bound[start] = is_bound[end] = True
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds * _WIDTH), pa.py_buffer(wide)]
         words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

@@ -19,9 +19,8 @@ from tests.support.tables import plan_of, read_rows
 UNIGRAM = {"▁": -3, "a": -4.1, "b": -4.3, "c": -9.7, "ab": -2.9, "bc": -3.3, "▁a": -2.3, "abc": -9}
 
 
-def unigram_file(extra_type=1):
-    """The protocol buffer of a unigram model without byte fallback."""
-    entries = [("<unk>", 0, 2), *((*item, 1) for item in UNIGRAM.items()), ("c▁a", -5, extra_type)]
+def piece_fields(entries):
+    """The part of a model's protocol buffer that lists these texts, scores and types."""
     pieces = (
         b"\x0a%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), pack("<f", score), kind)
         for text, score, kind in entries
@@ -29,6 +28,12 @@ def unigram_file(extra_type=1):
     return b"".join(b"\x0a%c%b" % (len(piece), piece) for piece in pieces)
 
 
+def unigram_file(extra_type=1):
+    """The protocol buffer of a unigram model without byte fallback."""
+    ordinary = [(*item, 1) for item in UNIGRAM.items()]
+    return piece_fields([("<unk>", 0, 2), *ordinary, ("c▁a", -5, extra_type)])
+
+
 @pytest.fixture(scope="module")
 def bpe():
     content = (Path(os.environ["TOKENIZER_DIR"]) / queries.PIECE_MODEL_FILE).read_bytes()
@@ -57,7 +62,24 @@ def test_unigram_ids_equal_the_librarys(text):
     assert PieceModel(unigram_file()).encode(pa.array([text])).to_pylist() == [library.encode(text)]
 
 
-def test_a_model_with_user_defined_pieces_is_refused():
+@pytest.fixture(scope="module")
+def marked_bpe(bpe):
+    """The BPE model with made-up marks, which overlap each other and ordinary pieces."""
+    marks = ["<turn>", "<turn>>", "n><", "\n", "\n\n", "e▁t", "a.*"]
+    content = bpe[1].serialized_model_proto() + piece_fields((mark, 0, 4) for mark in marks)
+    return PieceModel(content), SentencePieceProcessor(model_proto=content)
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(["<turn>", "the", "a.*", *"<>n \n\ta"])).map("".join)))
+def test_user_defined_bpe_pieces_stay_whole_as_in_the_library(marked_bpe, texts):
+    model, library = marked_bpe
+    ids = model.encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == [library.encode(text) for text in texts]
+    assert model.decode(ids).to_pylist() == texts
+
+
+def test_a_unigram_model_with_user_defined_pieces_is_refused():
     with pytest.raises(ValueError, match="user-defined"):
         PieceModel(unigram_file(extra_type=4))
 
