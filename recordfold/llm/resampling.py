@@ -10,6 +10,7 @@ punctuation, it is the same wherever it stands in a sentence. By its stem, a rar
 what is known of its relatives. Pairs are those of the bare words.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from recordfold.llm.hashing import scale
 from recordfold.llm.verdicts import text_hash
-from recordfold.llm.words import Words, list_array, map_texts, slices
+from recordfold.llm.words import Words, map_texts, slices
 from recordfold.operators.numbering import with_position
 from recordfold.operators.sampling import uniform_sample
 from recordfold.scratch import materialize
@@ -61,7 +62,10 @@ class Settings:
 
 def _word_forms(texts: pa.Array) -> dict[str, Words]:
     def spell(written: pa.Array) -> tuple[pa.Array, ...]:
-        bare = pc.replace_substring_regex(pc.utf8_lower(written), r"[^\pL\pM\pN]+", "")
+        lower = pc.utf8_lower(written)
+        has_marks = pc.invert(pc.utf8_is_alnum(lower))
+        stripped = pc.replace_substring_regex(lower.filter(has_marks), r"[^\pL\pM\pN]+", "")
+        bare = pc.replace_with_mask(lower, has_marks, stripped)
         return written, bare, pc.utf8_slice_codeunits(bare, 0, STEM_LETTERS)
 
     return dict(zip(("written", "bare", "stem"), Words.in_forms(texts, spell)))
@@ -74,6 +78,16 @@ def _features(forms: dict[str, Words], n_buckets: int) -> Iterator[tuple[np.ndar
         yield scale(forms[form].ngrams(n), n_buckets), remaining >= n
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts for the shuffle. Most are small or zero, so they are narrowed and compressed."""
+    return zlib.compress(counts.astype(np.min_scalar_type(counts.max())), level=1)
+
+
+def _unpack(packed: bytes, n_counts: int) -> np.ndarray:
+    raw = zlib.decompress(packed)
+    return np.frombuffer(raw, f"u{len(raw) // n_counts}").astype(np.int64)
+
+
 def count_features(texts: DataFrame, n_buckets: int) -> np.ndarray:
     """How often each bucket of each kind occurs in all of `text`: an array of fixed size."""
     shape = len(FEATURES), n_buckets
@@ -81,8 +95,8 @@ def count_features(texts: DataFrame, n_buckets: int) -> np.ndarray:
     def as_segments(counts: np.ndarray) -> pa.RecordBatch:
         segments = counts.reshape(N_SEGMENTS, -1)
         used = np.flatnonzero(segments.any(axis=1))
-        lists = list_array(segments[used].ravel(), np.full(len(used), segments.shape[1]))
-        return pa.record_batch({"segment": used, "counts": lists})
+        packed = pa.array((_pack(segments[segment]) for segment in used), pa.binary())
+        return pa.record_batch({"segment": used, "counts": packed})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)
@@ -95,13 +109,13 @@ def count_features(texts: DataFrame, n_buckets: int) -> np.ndarray:
         segments = np.zeros(shape, np.int64).reshape(N_SEGMENTS, -1)
         for batch in batches:
             for segment, counts in zip(batch["segment"].to_pylist(), batch["counts"]):
-                segments[segment] += counts.values.to_numpy()
+                segments[segment] += _unpack(counts.as_py(), segments.shape[1])
         return segments.reshape(shape)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_segments(add_up(batches))
 
-    schema = "segment long, counts array<long>"
+    schema = "segment long, counts binary"
     per_task = texts.select(F.make_valid_utf8("text").alias("text")).mapInArrow(count, schema)
     return add_up(per_task.repartition("segment").mapInArrow(merge, schema).toArrow().to_batches())
 

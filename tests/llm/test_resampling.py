@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordfold.llm import queries
-from recordfold.llm.resampling import Settings, keep_top, select_like_labelled, weigh
+from recordfold.llm.resampling import (
+    Settings,
+    count_features,
+    keep_top,
+    select_like_labelled,
+    weigh,
+)
 from recordfold.llm.tables import SCHEMAS, read_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words
 from tests.support.tables import read_rows
@@ -30,6 +36,12 @@ def shares_kept(verdicts, labels):
     return [np.mean([verdicts[row["doc_id"]]["kept"] for row in kind]) for kind in kinds]
 
 
+def test_counts_of_every_width_arrive_whole(spark):
+    counts = count_features(documents(spark, ["a " * 70_000, "b " * 300, "c", "a"]), 1 << 16)
+    found = [sorted(row[row > 0]) for row in counts]
+    assert found == [*[[1, 300, 70_001]] * 3, [299, 69_999]]
+
+
 @pytest.mark.parametrize("min_ratio", [1, 2])
 def test_weights_equal_the_ratio_of_counted_models(spark, min_ratio):
     target = [prose(n, 30, vocabulary=5) for n in range(20)]
