@@ -8,6 +8,10 @@ from xxhash import xxh3_64_intdigest
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+SHORT_BYTES = 24
+# The masks that keep the lowest 0 to 8 bytes of a value.
+_LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A one-to-one map of unsigned 64-bit values that looks random, and differs for each seed."""
@@ -20,9 +24,24 @@ def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """The hash of each string's bytes. None may be null."""
-    raw = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, raw), np.uint64, len(raw))
+    """The hash of each string's bytes. None may be null.
+
+    Strings of up to SHORT_BYTES, as nearly all words are, are hashed together, eight bytes a step.
+    """
+    raw = strings.cast(pa.large_binary())
+    _, offsets, content = raw.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(raw) + 1, 8 * raw.offset)
+    padded = content[bounds[0] : bounds[-1]].to_pybytes() + bytes(SHORT_BYTES)
+    eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    starts, lengths = bounds[:-1] - bounds[0], np.diff(bounds)
+
+    hashes = scramble(lengths.astype(np.uint64))
+    for at in range(0, SHORT_BYTES, 8):
+        own = eight_from[starts + at] & _LOW_BYTES.take(lengths - at, mode="clip")
+        hashes = scramble(hashes ^ own)
+    long = np.flatnonzero(lengths > SHORT_BYTES)
+    hashes[long] = np.fromiter(map(xxh3_64_intdigest, raw.take(long).to_pylist()), np.uint64)
+    return hashes
 
 
 def scale(hashes: np.ndarray, size: np.ndarray | int) -> np.ndarray:

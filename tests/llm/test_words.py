@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from recordfold.llm import bloom
-from recordfold.llm.hashing import scramble
+from recordfold.llm.hashing import hash_strings, scale, scramble
 from recordfold.llm.words import SLICE_BYTES, Words, slices
 from tests.llm.support import words
 
@@ -24,6 +24,22 @@ def test_ngrams_have_equal_hashes_exactly_if_they_are_equal(texts, n, lower):
     assert len(set(zip(ngrams, hashes, strict=True))) == len(set(ngrams)) == len(set(hashes))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("a\x00é", max_size=40)))
+def test_a_strings_hash_depends_on_all_its_bytes_and_on_no_neighbour(strings):
+    strings += [f"{string}{end}" for string in strings for end in "\x00a"]
+    together = hash_strings(pa.array(["skipped", *strings, "skipped"])[1:-1]).tolist()
+    assert together == [hash_strings(pa.array([string]))[0] for string in strings]
+    assert len(set(together)) == len(set(strings))
+
+
+def test_similar_strings_are_spread_evenly():
+    hashes = hash_strings(pa.array([f"{'x' * (n % 30)}{n}" for n in range(256_000)]))
+    assert len(np.unique(hashes)) == len(hashes)
+    for buckets in scale(hashes, 256), hashes.astype(np.uint8):
+        assert np.abs(np.bincount(buckets) - 1000).max() < 150
+
+
 def test_slices_keep_every_text_whole_and_in_order():
     texts = ["a", None, "b" * 3 * SLICE_BYTES, "", *["c" * (SLICE_BYTES // 3)] * 7]
     parts = list(slices(pa.array(texts)))
