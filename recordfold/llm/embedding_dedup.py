@@ -8,6 +8,13 @@ tile reports only how many links each vector has and one edge that ties it to it
 A large crowd of near copies shows in the index's sample. All vectors within half the linking angle
 of its centre are linked with each other, by the triangle inequality, so they are counted instead of
 compared. They are still searched for links with all other vectors.
+
+A large group that is looser would spread over more cells than a search visits, so it gets a cell of
+its own, a hub. All vectors within the linking angle of its centre reside there, and all within
+twice that angle visit it. By the triangle inequality, every link of its residents is then found.
+
+Last, the vectors of each cluster are gathered in one cell and all compared with each other. So the
+links within a group are complete whatever its size and shape, and whether or not it was sampled.
 """
 
 import math
@@ -21,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordfold.llm.classes import distinct_contents, relabel, with_class
-from recordfold.llm.multi_index import MultiIndex, unit
+from recordfold.llm.multi_index import MultiIndex, linked_pairs, unit
 from recordfold.llm.words import list_array, struct_array
 from recordfold.operators.components import connected_components
 from recordfold.operators.joins import broadcast_if_small, lookup
@@ -38,6 +45,7 @@ MIN_CROWD, CROWD_SAMPLE = 4, 2048
 
 _DISTRICT = ["label", "length", "district"]
 _NO_CROWD = -1
+_SUMMARY = "node long, n_links long, anchor long"
 
 
 @dataclass(frozen=True)
@@ -45,8 +53,9 @@ class Settings:
     """Vectors are linked if their cosine is at least `min_cosine`.
 
     The search goes as far as it takes to find `target_recall` of the pairs that are just at that
-    cosine; closer pairs are found more often. The index is fitted on at most `max_sample` vectors,
-    and holds all. A tile has about `tile_residents` and `tile_visitors` at most.
+    cosine, and of the sample's own linked pairs outside hubs. The index is fitted on at most
+    `max_sample` vectors, and holds all. A tile has about `tile_residents` and `tile_visitors` at
+    most.
     """
 
     min_cosine: float = 0.93
@@ -72,6 +81,23 @@ def _crowd_centres(sample: np.ndarray, min_cosine: float) -> np.ndarray:
     return unit(np.reshape(centres, (-1, sample.shape[1])))
 
 
+def _first_within(cosines: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Per row of cosines with some centres, the first centre that is so near, if any."""
+    return np.pad(cosines >= min_cosine, ((0, 0), (1, 0))).argmax(axis=1) + _NO_CROWD
+
+
+def _cells(index: MultiIndex, units: np.ndarray, to_hubs: np.ndarray, cosine: float) -> pa.Array:
+    """Per vector, its own hub or else its nearest cells, and then the other hubs in its reach."""
+    # The cosine of twice the linking angle, with a margin for rounding.
+    reach = math.cos(min(2 * math.acos(cosine), math.pi)) - 1e-12
+    first_hub = math.ceil(len(index.codebooks[0]) ** 2 / CELLS_PER_DISTRICT) * CELLS_PER_DISTRICT
+    own, hubs = _first_within(to_hubs, cosine)[:, None], np.indices(to_hubs.shape)[1]
+    cells = np.hstack([index.visits(units), first_hub + own, first_hub + hubs], dtype=np.int32)
+    is_outside, is_near = own == _NO_CROWD, (to_hubs >= reach) & (hubs != own)
+    is_visited = np.hstack([is_outside.repeat(index.n_visits, axis=1), ~is_outside, is_near])
+    return list_array(cells[is_visited], is_visited.sum(axis=1))
+
+
 def _with_visits(contents: DataFrame, n_contents: int, settings: Settings) -> DataFrame:
     """Add the `cells` to visit and the `crowd`. For the index, odd lengths are cut or padded."""
     lengths = contents.groupBy("length").count().orderBy(F.desc("count"), "length")
@@ -79,7 +105,8 @@ def _with_visits(contents: DataFrame, n_contents: int, settings: Settings) -> Da
     padding = F.array_repeat(F.lit(0).cast("float"), length - F.col("length"))
     fitted = F.slice(F.concat("embedding", padding), 1, length)
 
-    lots = contents.select(F.col("fingerprint.low").alias("lot"), fitted.alias("vector"))
+    lot, kind = F.col("fingerprint.low"), F.xxhash64("label", "length")
+    lots = contents.select(lot.alias("lot"), kind.alias("kind"), "length", fitted.alias("vector"))
     sample = uniform_sample(lots, "lot", settings.max_sample, n_contents).toArrow().sort_by("lot")
     wanted = math.ceil(math.sqrt(n_contents / VECTORS_PER_CELL))
     n_codes = max(1, min(wanted, len(sample) // MIN_SAMPLE_PER_CODE))
@@ -89,16 +116,25 @@ def _with_visits(contents: DataFrame, n_contents: int, settings: Settings) -> Da
     # The cosine of half the linking angle, with a margin for rounding.
     within = math.sqrt((1 + settings.min_cosine) / 2) + 1e-12
     centres = _crowd_centres(points[:CROWD_SAMPLE], within)
+    hubs = _crowd_centres(points[:CROWD_SAMPLE], settings.min_cosine)
+
+    def to_hubs(units: np.ndarray, lengths: pa.Array) -> np.ndarray:
+        # Cutting changes angles, so vectors of odd lengths keep to the index.
+        return np.where(lengths.to_numpy()[:, None] == length, units @ hubs.T, -np.inf)
+
+    is_outside = (to_hubs(points, sample["length"]) < settings.min_cosine).all(axis=1)
+    kinds = sample["kind"].to_numpy()
+    pairs = linked_pairs(points[is_outside], kinds[is_outside], settings.min_cosine)
+    index = index.reaching(pairs, settings.target_recall)
 
     @F.arrow_udf("cells array<int>, crowd long")
-    def locate(vectors: pa.Array) -> pa.Array:
+    def locate(vectors: pa.Array, lengths: pa.Array) -> pa.Array:
         units = _units(vectors, length)
-        cells = list_array(index.visits(units).ravel(), np.full(len(units), index.n_visits))
-        is_member = np.pad(units @ centres.T >= within, ((0, 0), (1, 0)))
-        return struct_array(cells=cells, crowd=is_member.argmax(axis=1) + _NO_CROWD)
+        cells = _cells(index, units, to_hubs(units, lengths), settings.min_cosine)
+        return struct_array(cells=cells, crowd=_first_within(units @ centres.T, within))
 
     crowd = F.when(F.col("length") == length, F.col("place.crowd")).otherwise(_NO_CROWD)
-    return contents.withColumn("place", locate(fitted)).select(
+    return contents.withColumn("place", locate(fitted, "length")).select(
         "node", "copies", "label", "length", "embedding", "place.cells", crowd.alias("crowd")
     )
 
@@ -156,8 +192,11 @@ def _within_crowds(vectors: DataFrame) -> DataFrame:
     return lookup(members, crowds, ["label", "crowd"]).select("node", n_links, "anchor")
 
 
-def _links(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows of linked visitors and residents. Of two that visit each other, the lower counts."""
+def _links(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows of visitors, rows of residents, and a matrix of the links between them.
+
+    Of two that visit each other, the lower counts.
+    """
     nodes, homes, resides = (tile[name].to_numpy() for name in ("node", "home", "resides"))
     units = _units(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
     lists = tile["cells"].combine_chunks()
@@ -168,12 +207,16 @@ def _links(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.n
     for cell in np.intersect1d(homes[resides], cells):
         hosts, guests = np.flatnonzero(resides & (homes == cell)), rows[cells == cell]
         for run in np.array_split(guests, len(guests) * len(hosts) // MAX_COSINES + 1):
-            at_guest, at_host = np.nonzero(units[run] @ units[hosts].T >= min_cosine)
-            guest, host = run[at_guest], hosts[at_host]
-            back = host << 32 | homes[guest]
+            is_link = units[run] @ units[hosts].T >= min_cosine
+            has_link = is_link.any(axis=1)
+            if not has_link.any():
+                continue
+            linked = run[has_link]
+            origins, at_origin = np.unique(homes[linked], return_inverse=True)
+            back = hosts << 32 | origins[:, None]
             is_mutual = return_visits.take(return_visits.searchsorted(back), mode="clip") == back
-            counts = ~is_mutual | (nodes[guest] < nodes[host])
-            yield guest[counts], host[counts]
+            counts = ~is_mutual[at_origin] | (nodes[linked, None] < nodes[hosts])
+            yield linked, hosts, is_link[has_link] & counts
 
 
 def _summarise(tile: pa.Table, min_cosine: float) -> pa.Table:
@@ -181,12 +224,16 @@ def _summarise(tile: pa.Table, min_cosine: float) -> pa.Table:
     nodes, numbers = np.unique(tile["node"].to_numpy(), return_inverse=True)
     copies = tile["copies"].to_numpy()
     n_links, anchors = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for guests, hosts in _links(tile, min_cosine):
+    for guests, hosts, is_link in _links(tile, min_cosine):
         a, b = numbers[guests], numbers[hosts]
-        np.add.at(n_links, a, copies[hosts])
-        np.add.at(n_links, b, copies[guests])
-        while (anchors[a] != anchors[b]).any():
-            ends = anchors[a], anchors[b]
+        n_links[a] += np.einsum("gh,h->g", is_link, copies[hosts])
+        n_links[b] += np.einsum("gh,g->h", is_link, copies[guests])
+        while (is_open := is_link & (anchors[a, None] != anchors[b])).any():
+            # One link per vector at a time ties a dense group without listing all of its links.
+            at_a = np.append(np.arange(len(a)), is_open.argmax(axis=0))
+            at_b = np.append(is_open.argmax(axis=1), np.arange(len(b)))
+            chosen = is_open[at_a, at_b]
+            ends = anchors[a[at_a[chosen]]], anchors[b[at_b[chosen]]]
             np.minimum.at(anchors, np.maximum(*ends), np.minimum(*ends))
             while (anchors[anchors] != anchors).any():
                 anchors = anchors[anchors]
@@ -194,16 +241,26 @@ def _summarise(tile: pa.Table, min_cosine: float) -> pa.Table:
     return summary.filter(n_links > 0)
 
 
+def _compare(vectors: DataFrame, settings: Settings, scratch: ScratchSpace) -> DataFrame:
+    """The summaries of all links between the vectors and the residents of their `cells`."""
+    tiles = _tiles(vectors, settings, scratch).groupBy(*_DISTRICT, "ward", "row", "column")
+    found = tiles.applyInArrow(lambda tile: _summarise(tile, settings.min_cosine), _SUMMARY)
+    return scratch.save(found.union(_within_crowds(vectors)))[0]
+
+
 def _search(
     contents: DataFrame, n_contents: int, settings: Settings, scratch: ScratchSpace
 ) -> DataFrame:
-    schema = "node long, n_links long, anchor long"
     if not n_contents:
-        return contents.sparkSession.createDataFrame([], schema)
+        return contents.sparkSession.createDataFrame([], _SUMMARY)
     vectors, _ = scratch.save(_with_visits(contents, n_contents, settings))
-    tiles = _tiles(vectors, settings, scratch).groupBy(*_DISTRICT, "ward", "row", "column")
-    found = tiles.applyInArrow(lambda tile: _summarise(tile, settings.min_cosine), schema)
-    return scratch.save(found.union(_within_crowds(vectors)))[0]
+    clusters = connected_components(_compare(vectors, settings, scratch).select("node", "anchor"))
+
+    # Small clusters share cells, so that a tile holds many of them.
+    cell = F.pmod(F.xxhash64("cluster"), F.lit(math.ceil(n_contents / VECTORS_PER_CELL)))
+    linked = lookup(vectors, clusters, ["node"], n_contents).where(F.col("cluster").isNotNull())
+    gathered = linked.withColumn("cells", F.array(cell.cast("int"))).drop("cluster")
+    return _compare(gathered, settings, scratch)
 
 
 def near_duplicate_vectors(vectors: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -211,7 +268,8 @@ def near_duplicate_vectors(vectors: DataFrame, settings: Settings = Settings())
 
     Only vectors of one label and one length are compared, in double precision. `n_links` counts the
     other rows linked directly, `component_id` is the smallest id that links reach, and the row that
-    has it is kept.
+    has it is kept. Every link within a component is counted. Two components stay apart only if the
+    search misses all links between them; see `Settings`.
 
     A row is linked with nothing, and kept, if its label or vector is null, or if the vector is
     empty, zero, or holds a null or a value that is not finite. Equal vectors, repeated rows among

@@ -46,6 +46,22 @@ def _kmeans(points: np.ndarray, n_codes: int, draw: np.random.Generator) -> np.n
     return codebook
 
 
+def linked_pairs(sample: np.ndarray, kinds: np.ndarray, cosine: float) -> np.ndarray:
+    """By brute force, each vector paired with the next one of its kind at this cosine or more.
+
+    In a shuffled sample that is a random partner, and no group weighs by the square of its size.
+    """
+    pairs = [np.empty((0, 2, sample.shape[1]))]
+    for kind in np.unique(kinds):
+        points = sample[kinds == kind]
+        for run in _runs(np.arange(len(points)), len(points)):
+            later = points[run[0] :]
+            is_link = np.triu(points[run] @ later.T >= cosine, 1)
+            partners = later[is_link.argmax(axis=1)]
+            pairs.append(np.stack([points[run], partners], axis=1)[is_link.any(axis=1)])
+    return np.concatenate(pairs)
+
+
 @dataclass(frozen=True)
 class MultiIndex:
     """The two codebooks, and how many cells a search visits."""
@@ -68,8 +84,13 @@ class MultiIndex:
         headings = others + unit(draw.normal(size=starts.shape))
         sideways = unit(headings - starts * (headings * starts).sum(axis=1, keepdims=True))
         ends = cosine * starts + np.sqrt(1 - cosine**2) * sideways
-        trials = zip(_runs(starts, n_codes), _runs(ends, n_codes))
-        return replace(index, n_visits=max(index._visits_needed(*run, recall) for run in trials))
+        return index.reaching(np.stack([starts, ends], axis=1), recall)
+
+    def reaching(self, pairs: np.ndarray, recall: float) -> "MultiIndex":
+        """The index with a search that also goes far enough to find this share of these pairs."""
+        runs = [run for run in _runs(pairs, len(self.codebooks[0])) if len(run)]
+        needed = [self._visits_needed(run[:, 0], run[:, 1], recall) for run in runs]
+        return replace(self, n_visits=max([self.n_visits, *needed]))
 
     def _visits_needed(self, starts: np.ndarray, ends: np.ndarray, recall: float) -> int:
         start_cells, end_cells = next(self.traverse(starts)), next(self.traverse(ends))

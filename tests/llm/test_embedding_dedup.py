@@ -35,6 +35,17 @@ def at_cosine(units, cosine, draw):
     return cosine * units + math.sqrt(1 - cosine**2) * sideways
 
 
+def link_counts(vectors):
+    units = unit(vectors.astype(np.float32))
+    runs = np.array_split(units, 20)
+    return np.concatenate([(run @ units.T >= 0.93).sum(axis=1) - 1 for run in runs])
+
+
+def links_found(spark, vectors, settings=Settings()):
+    found = near_duplicate_vectors(table(spark, vectors, np.zeros(len(vectors), int)), settings)
+    return found.toArrow().sort_by("vec_id")["n_links"].to_numpy()
+
+
 def test_cells_are_visited_in_the_order_of_their_distance():
     draw = np.random.default_rng(0)
     first, second = draw.normal(size=(9, 4)), draw.normal(size=(9, 3))
@@ -77,6 +88,37 @@ def test_a_crowd_is_compared_with_its_fringe_but_not_with_itself(spark, monkeypa
     assert [row.n_links for row in found.orderBy("vec_id").collect()] == expected
 
 
+@pytest.mark.parametrize("pairwise", [0.95, 0.89], ids=["dense", "sparse"])
+def test_a_large_loose_group_keeps_every_link(spark, pairwise):
+    draw = np.random.default_rng(4)
+    singles = unit(draw.normal(size=(16_000, 64)))
+    group = at_cosine(singles[[0] * 8000], math.sqrt(pairwise), draw)
+    vectors = np.vstack([singles, group, at_cosine(group[:200], 0.9301, draw)])
+    np.testing.assert_array_equal(links_found(spark, vectors), link_counts(vectors))
+
+
+def test_groups_too_small_to_show_in_the_sample_keep_every_link(spark):
+    draw = np.random.default_rng(5)
+    centres = unit(draw.normal(size=(600, 64)))
+    vectors = at_cosine(centres.repeat(15, axis=0), math.sqrt(0.94), draw)
+    found = links_found(spark, vectors, Settings(max_sample=400))
+    np.testing.assert_array_equal(found, link_counts(vectors))
+
+
+def test_the_search_goes_as_far_as_the_pairs_in_the_data_need(spark):
+    # Partners differ only along the few axes that the cells divide, unlike random noise.
+    draw = np.random.default_rng(6)
+    wide, narrow = unit(draw.normal(size=(4000, 8))), unit(draw.normal(size=(4000, 120)))
+    wide = math.sqrt(0.4) * np.vstack([wide, at_cosine(wide, 0.83, draw)])
+    narrow = math.sqrt(0.6) * np.vstack([narrow, narrow])
+    vectors = np.hstack([wide[:, :4], narrow, wide[:, 4:]])
+    assert links_found(spark, vectors).sum() >= Settings.target_recall * link_counts(vectors).sum()
+
+
+def test_vectors_without_any_link(spark):
+    assert links_found(spark, np.eye(5)).tolist() == [0] * 5
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     draw = np.random.default_rng(2)
     singles = unit(draw.normal(size=(4000, 64)))
