@@ -17,7 +17,7 @@ SLICES_PER_TASK = 8
 MAX_SLICES = 200_000
 
 
-def _slice_of(rows: DataFrame, order: str) -> Column:
+def slice_of(rows: DataFrame, order: str) -> Column:
     """The number of the value range that a row falls in, with ranges cut at sampled values."""
     n_rows = rows.count()
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -60,7 +60,7 @@ def with_position(
     once; the other passes read only the `order` and `within` columns.
     """
     slices = [*within, "_slice"]
-    sliced = rows.withColumn("_slice", _slice_of(rows, order))
+    sliced = rows.withColumn("_slice", slice_of(rows, order))
     place = F.row_number().over(Window.partitionBy(slices).orderBy(order))
     sizes = sliced.groupBy(slices).count()
     placed = _with_offset(sliced.withColumn("_place", place), sizes, within)
