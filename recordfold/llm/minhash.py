@@ -6,11 +6,17 @@ instead of 2 * m * m * r. Two texts can meet in a table only through half keys t
 the others are dropped first, and most texts never form a table key at all.
 
 No bucket is expanded into pairs. Each text is verified, on the full shingle sets, against the most
-central text that it meets in any table. A bucket whose texts are then connected is settled. For the
-texts of the other buckets a prefix filter, which is exact, finds the links that are still missing.
+central text that it meets in any table. A bucket whose texts are then connected is settled.
+
+The texts of the other buckets are listed under their rarest shingles, so that any two that are
+linked share a list. In each round a few leaders of every list are verified against its texts of
+other clusters and leave it, clusters merge, and the lists that have become one cluster end. A group
+of near copies is thus connected by a number of comparisons in proportion to its size. Only near
+misses that neither link nor can be told apart by sizes and rare shingles all have to be compared.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,9 +30,18 @@ from recordfold.llm.hashing import scramble
 from recordfold.llm.verdicts import IDENTITY, join_named, text_hash
 from recordfold.llm.words import Words, list_array, map_texts, struct_array
 from recordfold.operators.components import connected_components
-from recordfold.operators.joins import broadcast_if_small, lookup
+from recordfold.operators.dedupe import keep_first
+from recordfold.operators.joins import broadcast_if_small, lacking_keys, lookup
+from recordfold.operators.rollup import MAX_PARTIAL_LIMIT
 from recordfold.scratch import ScratchSpace, materialize, scratch_space
 
+# A list has this many leaders in the first round, and this many times more in each further one.
+FIRST_LEADERS, LEADER_GROWTH = 2, 8
+
+_ENTRY = ("shingle", "node", "cluster", "size", "reach")
+_PAIR = ("a", "b", "cluster_a", "cluster_b")
+_FITS_LEADER = "size_a <= least(size, reach) AND size <= reach_a"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -143,34 +158,88 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Each text's rarest shingles, one of which any linked text of another cluster must hold.
 
     `reach` is the size of the largest set that can be linked if that shingle is the rarest that the
-    two share. Shingles that no other cluster holds come first in this order and need no row.
+    two share. Shingles that no other cluster holds come first in this order and need no row. The
+    others are the text's core: `core` is their digest and `n_core` their number.
     """
     size = F.size("shingles").cast("long").alias("size")
     shingles = sets.select("node", "cluster", size, F.explode("shingles").alias("shingle"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    shared = _across_clusters(shingles, "shingle")
-    ranked = shared.withColumn("rest", F.dense_rank().over(commonest_first).cast("long"))
+    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = _across_clusters(shingles, "shingle").withColumns(
+        {
+            "rest": F.row_number().over(commonest_first).cast("long"),
+            "core": F.bit_xor("shingle").over(whole),
+            "n_core": F.count("*").over(whole),
+        }
+    )
     reach = F.floor((100 + percent) * F.col("rest") / percent) - F.col("size")
     return ranked.where(100 * F.col("rest") >= percent * F.col("size")).select(
-        "shingle", "node", "cluster", "size", reach.alias("reach")
+        "shingle", "node", "cluster", "size", reach.alias("reach"), "core", "n_core"
     )
 
 
-def _possible_links(prefixes: DataFrame) -> DataFrame:
-    """The pairs from different clusters that sizes and prefixes cannot rule out.
+def _twins(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The texts `b` that their core alone links with the smallest text `a` of the same core.
 
-    A text `b` is first held against the bounds of each other cluster as a whole, and only then
-    against that cluster's texts `a` of at most its own size.
+    Any text of another cluster is at least as similar to `a` as to `b`, so `b` need not be listed.
     """
-    smaller = prefixes.where("reach >= size").toDF("shingle", "a", "cluster_a", "size_a", "reach_a")
-    larger = prefixes.toDF("shingle", "b", "cluster_b", "size_b", "reach_b")
-    bounds = smaller.groupBy("shingle", "cluster_a").agg(
-        F.min("size_a").alias("size_a"), F.max("reach_a").alias("reach_a")
+    texts = prefixes.select("node", "cluster", "size", "core", "n_core").distinct()
+    smallest = texts.groupBy("core").agg(F.min(F.struct("size", "node", "cluster")).alias("first"))
+    is_linked = (100 + percent) * F.col("n_core") >= percent * (F.col("size") + F.col("first.size"))
+    twins = lookup(texts, smallest, ["core"]).where(is_linked).where("node != first.node")
+    return twins.select("first.node", "node", "first.cluster", "cluster").toDF(*_PAIR)
+
+
+def _open_lists(listed: DataFrame) -> DataFrame:
+    """The entries of the lists with several clusters that some possible leader's bounds admit."""
+    can_lead = F.col("reach") >= F.col("size")
+    lists = listed.groupBy("shingle").agg(
+        (F.min("cluster") != F.max("cluster")).alias("is_mixed"),
+        F.min(F.when(can_lead, F.col("size"))).alias("size_a"),
+        F.max(F.when(can_lead, F.col("reach"))).alias("reach_a"),
     )
-    fits = "size_a <= least(size_b, reach_b) AND size_b <= reach_a"
-    hopeful = larger.join(bounds, "shingle").where("cluster_a != cluster_b").where(fits)
-    pairs = hopeful.drop("size_a", "reach_a").join(smaller, ["shingle", "cluster_a"]).where(fits)
-    return pairs.select("a", "b", "cluster_a", "cluster_b").distinct()
+    bounded = _matching(listed, lists.where("is_mixed AND size_a IS NOT NULL"), "shingle")
+    return bounded.where(_FITS_LEADER).select(*_ENTRY)
+
+
+def _choose_leaders(waiting: DataFrame, n_leaders: int) -> DataFrame:
+    """The smallest texts of each list, which meet all that they can be linked with as its leaders.
+
+    All lists break ties alike, so two texts that share several lists make one pair, not two.
+    """
+    able = waiting.where("reach >= size").withColumn("lot", F.xxhash64("node"))
+    return keep_first(able, ["shingle"], ["size", "lot"], n_leaders).drop("lot")
+
+
+def _led_pairs(waiting: DataFrame, leaders: DataFrame, n_leaders: int) -> DataFrame:
+    """Each leader `a` with the texts `b` of its lists that clusters and bounds don't rule out."""
+    leaders = leaders.toDF("shingle", "a", "cluster_a", "size_a", "reach_a")
+    met = waiting.repartition("node").join(broadcast_if_small(leaders, n_leaders), "shingle")
+    hopeful = met.where("cluster_a != cluster").where(_FITS_LEADER)
+    return hopeful.select("a", "node", "cluster_a", "cluster").distinct().toDF(*_PAIR)
+
+
+def _merge_in_rounds(
+    clusters: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int, scratch: ScratchSpace
+) -> DataFrame:
+    """The `clusters` (node, cluster) after all links between the listed texts have merged them."""
+    twins, n_twins = scratch.save(_twins(prefixes, percent))
+    listed = lacking_keys(prefixes, twins.select(F.col("b").alias("node")), n_twins)
+    pending, per_list = [twins] if n_twins else [], FIRST_LEADERS
+    while True:
+        waiting, n_waiting = scratch.save(_open_lists(listed))
+        if n_waiting:
+            leaders, n_leaders = scratch.save(_choose_leaders(waiting, per_list))
+            pending.append(_led_pairs(waiting, leaders, n_leaders))
+            listed = lacking_keys(waiting, leaders.select("shingle", "node"), n_leaders)
+        if pending:
+            links = _verified(reduce(DataFrame.union, pending), sets, percent)
+            merged = scratch.save(connected_components(links.select("cluster_a", "cluster_b")))
+            clusters, _ = scratch.save(relabel(clusters, "cluster", *merged))
+            listed = relabel(listed, "cluster", *merged)
+        if not n_waiting:
+            return clusters
+        pending, per_list = [], min(per_list * LEADER_GROWTH, MAX_PARTIAL_LIMIT)
 
 
 def _clusters(
@@ -192,29 +261,30 @@ def _clusters(
     unsettled = _across_clusters(_table_keys(met, "cluster"), "bucket").select("node", "cluster")
     open_sets = sets.join(broadcast_if_small(*scratch.save(unsettled.distinct())), "node")
     prefixes, _ = scratch.save(_prefixes(open_sets, percent))
-    links = _verified(_possible_links(prefixes), sets, percent).select("cluster_a", "cluster_b")
-    merged = relabel(met, "cluster", connected_components(links), n_met)
-    return merged.select("node", "cluster"), n_met
+    return _merge_in_rounds(met.select("node", "cluster"), prefixes, sets, percent, scratch), n_met
 
 
 def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Per row of `docs` (doc_id, text): `n_shingles`, `component_id`, `kept` and `text_hash`.
 
     Words are compared with A to Z in lower case. `component_id` is the smallest id that links
-    reach, and the row that has it is kept.
+    reach, and the text that has it is kept. If several have it, their hashes break the tie. A row
+    without id is kept only if no row of its class has one.
 
-    A text with fewer words than a shingle is one shingle. A null text or one without words has
-    none, is linked with nothing and is kept. A row without id is kept only if no row of its class
-    has one. Repeated rows give repeated results, and an empty table gives an empty result.
+    A text with fewer words than a shingle is one shingle, and a long one counts whole. A null text
+    or one without words has none, is linked with nothing and is kept. Repeated rows give repeated
+    results, other columns are ignored, and an empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
     with scratch_space(docs.sparkSession, "minhash") as scratch:
         signed, _ = scratch.save(_signed(docs, settings))
+        signed = signed.withColumn("rank", F.struct(F.isnull("doc_id").alias("no_id"), *IDENTITY))
         kept = F.first("halves").alias("halves"), F.min(F.struct(*IDENTITY)).alias("example")
-        contents = distinct_contents(signed.where("n_shingles > 0"), "doc_id", *kept)
+        contents = distinct_contents(signed.where("n_shingles > 0"), "rank", *kept)
         contents, n_contents = scratch.save(contents)
         clustered = relabel(contents, "node", *_clusters(docs, contents, settings, scratch))
         clustered = clustered.select("fingerprint", "cluster", "first_id")
-        result = with_class(signed, "doc_id", clustered, n_contents)
-        columns = "doc_id", "n_shingles", "component_id", "kept", "text_hash"
+        result = with_class(signed, "rank", clustered, n_contents)
+        first_id = F.col("component_id.doc_id").alias("component_id")
+        columns = "doc_id", "n_shingles", first_id, "kept", "text_hash"
         return materialize(result.select(*columns), "near-duplicates")

@@ -1,12 +1,13 @@
 """Classes of near duplicates equal those from comparing all pairs."""
 
 import itertools
+import random
 from collections import defaultdict
 
 import pyarrow as pa
 import pytest
 
-from recordfold.llm import queries
+from recordfold.llm import minhash, queries
 from recordfold.llm.minhash import Settings, half_keys, near_duplicates, shingle_sets
 from tests.llm.support import (
     ODD_TEXTS,
@@ -21,14 +22,14 @@ from tests.support.tables import assert_same_rows, read_rows, rows_of
 
 
 def by_brute_force(texts, n):
-    sets, holders = {}, defaultdict(list)
+    sets, holders, numbers = {}, defaultdict(set), defaultdict(itertools.count().__next__)
     for doc_id, text in texts.items():
         row = words(text, lower=True)
-        sets[doc_id] = {tuple(row[at : at + n]) for at in range(max(len(row) - n + 1, bool(row)))}
+        places = range(max(len(row) - n + 1, bool(row)))
+        sets[doc_id] = {numbers[tuple(row[at : at + n])] for at in places}
         for shingle in sets[doc_id]:
-            holders[shingle].append(doc_id)
-    groups = set(map(tuple, holders.values()))
-    pairs = {pair for group in groups for pair in itertools.combinations(group, 2)}
+            holders[shingle].add(doc_id)
+    pairs = ((a, b) for a in sets for b in set().union(*map(holders.get, sets[a])) if a < b)
     links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     return [
         {"doc_id": n, "n_shingles": len(sets[n]), "component_id": first, "kept": n == first}
@@ -58,6 +59,49 @@ def test_copies_chains_crowds_and_near_misses(spark):
     assert_same_rows(rows_of(found.drop("text_hash")), by_brute_force(dict(enumerate(texts)), 5))
 
 
+def variants(name, n_copies, n_words, n_edits):
+    """Copies of a text, which is left out itself, with some inner words replaced in each."""
+    draw = random.Random(n_copies)
+    for copy in range(n_copies):
+        changed = draw.sample(range(3, n_words - 3), n_edits)
+        yield " ".join(f"{name}{copy}e" if n in changed else f"{name}{n}" for n in range(n_words))
+
+
+@pytest.fixture
+def n_verified(spark, monkeypatch):
+    """Check the classes of some texts against brute force, and return the pairs verified."""
+    counts, verified = [], minhash._verified
+    monkeypatch.setattr(minhash, "_verified", lambda *a: counts.append(a[0].count()) or verified(*a))
+
+    def run(texts):
+        counts.clear()
+        found = near_duplicates(documents(spark, texts), Settings(shingle_words=4))
+        assert_same_rows(rows_of(found.drop("text_hash")), by_brute_force(dict(enumerate(texts)), 4))
+        return sum(counts)
+
+    return run
+
+
+def test_groups_without_their_original_cost_comparisons_in_proportion_to_their_size(n_verified):
+    def groups(size):
+        # The first are linked only where their edits lie close, and the second never are.
+        return [*variants("chained", size, 60, 1), *variants("apart", size, 34, 1)]
+
+    few, many = n_verified(groups(400)), n_verified(groups(800))
+    assert many < 2.2 * few and many < 4 * 1600
+
+
+def test_near_misses_that_take_several_rounds_lose_no_link(n_verified):
+    # No bound parts these, so at worst each pair is verified, and each text with its first leader.
+    assert n_verified([*variants("sparse", 120, 100, 2)]) <= 120 * 119 / 2 + 120
+
+
+def test_of_near_copies_with_one_id_or_none_a_single_one_is_kept(spark):
+    rows = [(n, edited(prose(str(n), 200), seed, 1)) for n in (7, None) for seed in range(3)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((row.doc_id for row in found.where("kept").collect()), key=str) == [7, None]
+
+
 def test_repeated_rows_and_rows_without_id(spark):
     text, other = prose(0, 200), prose(1)
     rows = [(None, text), (4, edited(text, 0, 1)), *[(2, edited(text, 1, 1))] * 2, (None, other)]
