@@ -20,6 +20,11 @@ TABLE_JOBS = {
     "resample": queries.importance_sample,
     "extract": queries.page_texts,
     "encode": queries.encoded_documents,
+    "align": queries.aligned_documents,
+    "rate-links": queries.token_alignment,
+    "find-runs": queries.repeating_passages,
+    "fingerprint": queries.document_fingerprints,
+    "fingerprint-sources": queries.source_fingerprints,
 }
 _RULE_SCHEMA = "host string, path string, verdict string"
 

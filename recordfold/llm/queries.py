@@ -5,23 +5,34 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordfold.llm import language_model, minhash, mixing, pieces
+from recordfold.llm import fingerprints, language_model, minhash, mixing, pieces, token_links
+from recordfold.llm.alignment import align
 from recordfold.llm.embedding_dedup import near_duplicate_vectors
 from recordfold.llm.host_rules import judge_by_host
+from recordfold.llm.periodic_runs import find_runs, strongest
 from recordfold.llm.resampling import select_like_labelled
 from recordfold.llm.session import with_small_batches
 from recordfold.llm.style_tree import main_text
 from recordfold.llm.tables import read_table
+from recordfold.llm.vocabularies import ByteLevelBpe, SentencePieces
 
 # The sources, in the order of their names, get these weights in turn.
 SOURCE_WEIGHTS = (1, 2, 3)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer's file in a folder, which defaults to the variable TOKENIZER_DIR."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not (folder and os.path.isfile(path := os.path.join(folder, name))):
+        raise FileNotFoundError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return path
 
 
 def piece_model(folder: str | None = None) -> pieces.PieceModel:
-    """The tokenizer of the corpus, from a folder that defaults to the variable TOKENIZER_DIR."""
-    folder = folder or os.environ["TOKENIZER_DIR"]
-    return pieces.PieceModel.read(os.path.join(folder, PIECE_MODEL_FILE))
+    """The tokenizer of the corpus."""
+    return pieces.PieceModel.read(tokenizer_file(PIECE_MODEL_FILE, folder))
 
 
 @with_small_batches
@@ -37,7 +48,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, by four-word shingles at a similarity of 0.8."""
     docs = read_table(spark, data_dir, "documents")
-    return minhash.near_duplicates(docs, minhash.Settings(shingle_words=4)).drop("text_hash")
+    classes = minhash.near_duplicates(docs, minhash.Settings(shingle_words=4)).drop("text_hash")
+    return classes.withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
 @with_small_batches
@@ -75,3 +87,55 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of each document, and whether they decode to its text."""
     return pieces.encode(read_table(spark, data_dir, "documents"), piece_model())
+
+
+@with_small_batches
+def aligned_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's byte-level tokens and pieces, with the groups that cover the same bytes."""
+    byte_level = ByteLevelBpe(tokenizer_file(BYTE_LEVEL_FILE, tokenizer_dir))
+    by_piece = SentencePieces(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
+    return align(read_table(spark, data_dir, "documents"), byte_level, by_piece)
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level tokens and pieces are linked, and how usual its links are."""
+    listed = token_links.list_links(aligned_documents(spark, data_dir, tokenizer_dir))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = token_links.rate_links(listed.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select(*rated.drop("groups_sha256").columns, "groups_sha256")
+
+
+@with_small_batches
+def repeating_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs in which each document repeats itself, and its text without the repeats."""
+    return find_runs(read_table(spark, data_dir, "documents"))
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs it has, its strongest, and digests of its runs and kept words."""
+    found = find_runs(docs).withColumn("best", strongest(F.col("runs")))
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run["length"], run.period)
+    )
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bottom-k sketch of each document, and its estimated number of distinct shingles."""
+    return fingerprints.fingerprint(read_table(spark, data_dir, "documents"))
+
+
+def source_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged sketch of each source, and its estimated number of distinct shingles."""
+    return fingerprints.fingerprint_groups(read_table(spark, data_dir, "documents"), "source")

@@ -18,12 +18,16 @@ WORD = f"[^{SPACE}]+"
 SLICE_BYTES = 1 << 20
 
 
+def slices_by(rows: pa.Array, sizes: np.ndarray, total: int) -> Iterator[pa.Array]:
+    """The rows in consecutive runs whose sizes add up to about `total`. No row is cut."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // total, prepend=-1))
+    for start, length in zip(starts, np.diff(starts, append=len(rows))):
+        yield rows.slice(start, length)
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in consecutive runs of about SLICE_BYTES. No text is cut."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
-    for start, length in zip(starts, np.diff(starts, append=len(texts))):
-        yield texts.slice(start, length)
+    return slices_by(texts, pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
 
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:
