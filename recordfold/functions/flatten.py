@@ -15,7 +15,7 @@ from recordfold.functions.json_values import (
     scalar_text,
 )
 from recordfold.functions.lists import join_items, tidy_items
-from recordfold.functions.records import EMBEDDED_LISTS
+from recordfold.schema import EMBEDDED_LISTS
 
 # The keys that can name an object in a list, in order of preference.
 NAMING_KEYS = ("name", "title", "label", "description", "value")

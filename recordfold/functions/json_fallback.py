@@ -1,18 +1,18 @@
 """A second reader for the rare JSON texts that Spark's own parser refuses or would round.
 
 That parser gives up on strings of over 20 million characters and on nesting of over 1,000 levels,
-and reads a number of over 38 digits as a double. Here such texts are parsed in Python tasks and
-handed back as variants, in the encoding that Parquet publishes, so that later steps see no
-difference. A number that no numeric type holds is kept as the bytes of its spelling: that reads as
-its digits, and is no string.
+and reads a number of over 38 digits as a double. Python takes such a text apart into plain columns,
+a list of nodes for each level of nesting, and Spark's own casts put these together again, so that
+later steps see no difference. A number that no numeric type holds is kept as the bytes of its
+spelling: that reads as its digits, and is no string.
 """
 
 import json
 import math
-import struct
 import sys
-from collections.abc import Callable, Iterator
-from itertools import accumulate
+from collections import deque
+from collections.abc import Callable
+from json.scanner import py_make_scanner
 from typing import Any
 
 import pyarrow as pa
@@ -20,117 +20,198 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+
+from recordfold.functions.expressions import using
+from recordfold.schema import EMBEDDED_LISTS
 
 # Tasks receive this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Spark walks a variant recursively, so one of any depth could overflow an executor's stack. Below
-# this depth, objects are opened beforehand as flattening would open them, and arrays become text.
-MAX_DEPTH = 400
+JSON_SPACE = " \t\n\r"
+# The deepest nesting that Spark's parser takes. Spark walks a variant recursively, so a far deeper
+# one would overflow an executor's stack.
+PARSER_DEPTH = 1000
 # Spark holds no larger variant. Each top-level value of a record is one.
 MAX_VALUE_BYTES = 128 << 20
-_PYTHON_DEPTH = 50_000
 
-# The first bytes of variant values. Containers use four bytes for each count, key and offset.
-_CONSTANTS = {None: b"\x00", True: b"\x04", False: b"\x08"}
-_DOUBLE, _DECIMAL, _BINARY, _STRING = b"\x1c", b"\x28", b"\x3c", b"\x40"
-_OBJECT, _ARRAY, _METADATA = b"\x7e", b"\x1f", b"\xc1"
 _DECIMAL_DIGITS = 38
+# A node is a scalar in one of three forms, or has the `places` of its parts in the level below.
+_LEVELS = """array<array<struct<
+    literal string, text string, digits binary, keys array<string>, places array<int>>>>"""
 
 
 def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+    raise json.JSONDecodeError("Expecting value", constant, 0)
+
+
+_HOOKS = {"parse_int": str.encode, "parse_float": str.encode, "parse_constant": _refuse}
+
+
+def parse_from(text: str, start: int) -> tuple[Any, int]:
+    """The JSON value that starts there, of any depth, and its end. Numbers stay bytes."""
+    decoder = json.JSONDecoder(**_HOOKS)
+    try:
+        return decoder.raw_decode(text, start)
+    except RecursionError:
+        # The slower scanner that is written in Python keeps its frames off the machine's stack.
+        decoder.scan_once, usual_limit = py_make_scanner(decoder), sys.getrecursionlimit()
+    sys.setrecursionlimit(2**31 - 1)
+    try:
+        return decoder.raw_decode(text, start)
+    finally:
+        sys.setrecursionlimit(usual_limit)
 
 
 def _parse(text: str) -> Any:
-    """The value of a JSON text, with each number as the bytes of its spelling."""
-    return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
+    text = text.strip(JSON_SPACE)
+    value, end = parse_from(text, 0)
+    if end < len(text):
+        raise json.JSONDecodeError("Extra data", text, end)
+    return value
 
 
 def to_text(value: Any) -> str:
     """A parsed value as JSON text again, with every digit and every level."""
-    if isinstance(value, dict):
-        return f"{{{','.join([f'{json.dumps(k)}:{to_text(v)}' for k, v in value.items()])}}}"
-    if isinstance(value, list):
-        return f"[{','.join([to_text(element) for element in value])}]"
-    return value.decode() if isinstance(value, bytes) else json.dumps(value)
-
-
-def _opened(record: dict) -> dict:
-    """The leaves of nested objects under their paths joined by '_'; the shallowest wins."""
-    leaves, pending = {}, [("", record)]
-    for prefix, members in pending:
-        for key, value in members.items():
+    written, pending = [], [value]
+    while pending:
+        match pending.pop():
+            case dict() as members:
+                parts = [part for key in members for part in (b",", key, b":", members[key])]
+                pending += reversed([b"{", *parts[1:], b"}"])
+            case list() as elements:
+                parts = [part for element in elements for part in (b",", element)]
+                pending += reversed([b"[", *parts[1:], b"]"])
+            case bytes() as spelling:
+                written.append(spelling.decode())
+            case scalar:
+                written.append(json.dumps(scalar))
+    return "".join(written)
+
+
+def _lift_deep_leaves(record: dict) -> None:
+    """Move the leaves below the parser's depth up to it, under their paths joined by '_'.
+
+    This takes the first steps of `flatten.flatten_record` by its rules, so the leaves stay the
+    same: embedded child collections are left out, and of colliding paths the shallowest wins.
+    """
+    fields, pending = set(), deque([(record, 0, "", {}, 0)])
+    while pending:
+        members, depth, prefix, holder, n_above = pending.popleft()
+        entries = sorted(members.items())
+        if depth == PARSER_DEPTH:
+            holder, n_above = members, len(prefix)
+            holder.clear()
+        for key, value in entries:
+            path = prefix + key
+            if key in EMBEDDED_LISTS and isinstance(value, dict | list):
+                continue
             if isinstance(value, dict):
-                pending.append((f"{prefix}{key}_", value))
-            else:
-                leaves.setdefault(prefix + key, value)
-    return leaves
-
-
-def _number(spelling: bytes) -> bytes:
-    whole, _, fraction = spelling.partition(b".")
-    digits = whole.lstrip(b"-") + fraction
-    if digits.isdigit() and len(digits) <= _DECIMAL_DIGITS:
-        unscaled = int(whole + fraction).to_bytes(16, "little", signed=True)
-        return _DECIMAL + bytes([len(fraction)]) + unscaled
-    if len(whole) <= _DECIMAL_DIGITS and math.isfinite(float(spelling)):
-        return _DOUBLE + struct.pack("<d", float(spelling))
-    return _BINARY + struct.pack("<I", len(spelling)) + spelling
-
-
-def _container(header: bytes, key_numbers: list[int], parts: list[bytes]) -> bytes:
-    numbers = [len(parts), *key_numbers, *accumulate(map(len, parts), initial=0)]
-    return b"".join([header, struct.pack(f"<{len(numbers)}I", *numbers), *parts])
-
-
-def _encode(value: Any, keys: dict[str, int], depth: int) -> bytes:
-    if isinstance(value, dict):
-        members = value if depth < MAX_DEPTH else _opened(value)
-        names = sorted(members, key=lambda name: name.encode("utf-16-be", "replace"))
-        numbers = [keys.setdefault(name, len(keys)) for name in names]
-        return _container(_OBJECT, numbers, [_encode(members[n], keys, depth + 1) for n in names])
-    if isinstance(value, list):
-        if depth <= MAX_DEPTH + 1:
-            return _container(_ARRAY, [], [_encode(item, keys, depth + 1) for item in value])
-        value = to_text(value)
-    if isinstance(value, str):
-        content = value.encode(errors="replace")
-        return _STRING + struct.pack("<I", len(content)) + content
-    return _number(value) if isinstance(value, bytes) else _CONSTANTS[value]
-
-
-def _variant(value: Any) -> dict[str, bytes]:
-    keys = {}
-    content = _encode(value, keys, 0)
-    metadata = _container(_METADATA, [], [key.encode(errors="replace") for key in keys])
-    if max(len(content), len(metadata)) > MAX_VALUE_BYTES:
-        raise ValueError("the value is too large for a variant")
-    return {"value": content, "metadata": metadata}
-
-
-def to_record(value: Any) -> list[tuple[bytes, dict[str, bytes]]] | None:
-    """A parsed object as the entries of a map of variants; None for any other value."""
+                pending.append((value, depth + 1, f"{path}_", holder, n_above))
+            elif path.lower() not in fields:
+                fields.add(path.lower())
+                holder[path[n_above:]] = value
+
+
+def _utf8_keys(members: dict) -> dict[bytes, Any]:
+    return {key.encode(errors="replace"): members[key] for key in sorted(members)}
+
+
+def _number_node(spelling: bytes) -> dict[str, Any]:
+    whole, _, fraction = spelling.lstrip(b"-").partition(b".")
+    if len(whole) > _DECIMAL_DIGITS or not math.isfinite(float(spelling)):
+        return {"digits": spelling}
+    return {"literal": spelling if len(fraction) <= _DECIMAL_DIGITS else f"{float(spelling):.17e}"}
+
+
+def _node(value: Any, below: list) -> dict[str, Any]:
+    """The node of a value. Its parts, if it has any, join the level below."""
+    match value:
+        case dict():
+            members = _utf8_keys(value)
+            return {"keys": list(members), **_node(list(members.values()), below)}
+        case list():
+            below += value
+            return {"places": range(len(below) - len(value), len(below))}
+        case str():
+            return {"text": value.encode(errors="replace")}
+        case bytes():
+            return _number_node(value)
+    return {"literal": json.dumps(value)}
+
+
+def _levels(value: Any) -> list[list[dict[str, Any]]]:
+    """The nodes of a value, level by level from the deepest up."""
+    levels, values = [], [value]
+    while values:
+        # What lies this deep is inside an element of a list, and is only ever shown as text.
+        if len(levels) > PARSER_DEPTH + 2:
+            values = [to_text(one) if isinstance(one, dict | list) else one for one in values]
+        below = []
+        levels.append([_node(one, below) for one in values])
+        values = below
+    if sum(len(node.get("text", "")) for level in levels for node in level) >= MAX_VALUE_BYTES:
+        raise ValueError("a valid JSON record has a value of over 128 MiB, which Spark cannot hold")
+    return levels[::-1]
+
+
+def to_record(value: Any) -> list[tuple[bytes, list]] | None:
+    """A parsed object in the form from which `read_with` makes a record; None for other values."""
     if not isinstance(value, dict):
         return None
-    return [(key.encode(errors="replace"), _variant(value[key])) for key in sorted(value)]
+    _lift_deep_leaves(value)
+    return [(key, _levels(member)) for key, member in _utf8_keys(value).items()]
+
+
+def _variant(levels: Column) -> Column:
+    def build_level(below: Column, nodes: Column) -> Column:
+        def build(node: Column) -> Column:
+            parts = F.transform(node["places"], lambda place: below[place])
+            return F.coalesce(
+                F.parse_json(node["literal"]),
+                node["text"].cast("variant"),
+                node["digits"].cast("variant"),
+                F.to_variant_object(F.map_from_arrays(node["keys"], parts)),
+                F.to_variant_object(parts),
+            )
+
+        return F.transform(nodes, build)
+
+    return F.aggregate(levels, F.lit(None).cast("array<variant>"), build_level)[0]
+
+
+def _assembled(plain: Column, data_type: DataType) -> Column:
+    """A value of that type, from one that has levels of nodes in place of each variant."""
+    match data_type:
+        case VariantType():
+            return _variant(plain)
+        case ArrayType(elementType=inner):
+            return F.transform(plain, lambda element: _assembled(element, inner))
+        case MapType(valueType=inner):
+            return F.transform_values(plain, lambda _, value: _assembled(value, inner))
+        case StructType(fields=fields):
+            parts = (_assembled(plain[one.name], one.dataType).alias(one.name) for one in fields)
+            return F.when(F.isnotnull(plain), F.struct(*parts))
+    return plain
 
 
 def read_with(convert: Callable[[Any], tuple], text: Column, result_type: DataType) -> Column:
-    """What `convert` makes of the value of a JSON text; null if the text is null or not valid."""
-    arrow_type = to_arrow_type(result_type)
-
-    def converted(texts: pa.Array) -> Iterator[tuple | None]:
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), _PYTHON_DEPTH))
-        for one in texts.to_pylist():
-            try:
-                yield None if one is None else convert(_parse(one))
-            except (ValueError, RecursionError):
-                yield None
-
-    @F.arrow_udf(result_type)
+    """What `convert` makes of the value of a JSON text; null if the text is null or not valid.
+
+    A valid text is never taken for an invalid one: a value too large for Spark stops the job.
+    """
+    plain_type = DataType.fromDDL(result_type.simpleString().replace("variant", _LEVELS))
+    arrow_type = to_arrow_type(plain_type)
+
+    def converted(one: str | None) -> tuple | None:
+        try:
+            return None if one is None else convert(_parse(one))
+        except json.JSONDecodeError:
+            return None
+
+    @F.arrow_udf(plain_type)
     def read_refused_json(texts: pa.Array) -> pa.Array:
-        return pa.array(converted(texts), arrow_type)
+        return pa.array(map(converted, texts.to_pylist()), arrow_type)
 
-    return read_refused_json(text)
+    plain = read_refused_json(F.try_validate_utf8(text))
+    return using(plain, lambda value: _assembled(value, result_type))

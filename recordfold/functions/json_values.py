@@ -17,8 +17,6 @@ RECORD = "map<string, variant>"
 
 # How false and the zeros read once they are cast to text.
 _ZERO_TEXTS = ("0", "0.0", "-0.0", "false")
-# What the text of a value that is no string can start with.
-_NON_STRING_STARTS = "-0123456789[{tf"
 # Finds every number that is too long for a decimal or too large for a double, and little else.
 _LONG_NUMBER = r"[:,\[]\s*+-?(?:[0-9]{39}|[0-9.]++[eE]\+?[0-9]{3})"
 
@@ -133,11 +131,11 @@ def given_text(value: Column) -> Column:
     return using(as_type(value, "string"), lambda text: F.when(is_given(value, text), text))
 
 
-def string_text(value: Column) -> Column:
-    """A string as text; null for any other value."""
+def filled_text(value: Column) -> Column:
+    """Like `given_text`, but null for [] and {} too."""
 
-    def if_string(text: Column) -> Column:
-        is_doubtful = F.lit(_NON_STRING_STARTS).contains(F.substring(text, 1, 1))
-        return F.when(~is_doubtful | is_string(value), text)
+    def if_filled(text: Column) -> Column:
+        is_doubtful = text.isin(*_ZERO_TEXTS, "[]", "{}")
+        return F.when((text != "") & (~is_doubtful | is_string(value)), text)
 
-    return using(as_type(value, "string"), if_string)
+    return using(as_type(value, "string"), if_filled)

@@ -7,9 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from recordfold.functions.expressions import constant, using
-from recordfold.functions.json_values import as_type, is_given, scalar_text, string_text
+from recordfold.functions.json_values import as_type, filled_text, is_given, scalar_text
 from recordfold.functions.lists import tidy_items
-from recordfold.schema import PROJECT_FIELDS
+from recordfold.schema import EMBEDDED_LISTS, PROJECT_FIELDS
 
 # Other names of project fields, in lower case and in order of preference.
 ALIASES = {
@@ -25,29 +25,6 @@ ALIASES = {
     "grantdoi": ("doi", "grant_doi"),
 }
 
-# The keys under which a record embeds child objects, the lists these give, and the keys of a
-# child object that feed each list.
-EMBEDDED_LISTS = {
-    "organizations": {
-        "org_names": ("name",),
-        "roles": ("role",),
-        "org_countries": ("country",),
-        "organization_urls": ("organizationURL",),
-        "contact_forms": ("contactForm",),
-        "cities": ("city",),
-    },
-    "topics": {
-        "topics_codes": ("code", "topic"),
-        "topics_desc": ("description", "title"),
-    },
-    "euroSciVoc": {
-        "euroscivoc_labels": ("label", "euroSciVocTitle"),
-        "euroscivoc_codes": ("code", "euroSciVocCode"),
-    },
-    "webLinks": {
-        "project_urls": ("url", "physUrl"),
-    },
-}
 # A link has one address, so its keys are alternatives; elsewhere every key adds its value.
 _ONE_VALUE_PER_CHILD = ("project_urls",)
 
@@ -113,7 +90,7 @@ def _child_objects(record: Column, key: str) -> Column:
 
 def _list_values(children: Column, column: str, keys: Sequence[str]) -> Column:
     def first_filled(one: Column) -> Column:
-        return F.coalesce(*(F.when(as_type(one[k], "string") != "", one[k]) for k in keys))
+        return F.coalesce(*(F.when(F.isnotnull(filled_text(one[k])), one[k]) for k in keys))
 
     if len(keys) == 1:
         return children[keys[0]]
@@ -130,8 +107,8 @@ def embedded_columns(keys: Sequence[str]) -> list[str]:
 def embedded_lists(record: Column, keys: Sequence[str]) -> Column:
     """An array with the tidy array of each of the `embedded_columns` of these keys.
 
-    Only strings are listed. A key's lists are null if it is absent or holds null, a scalar, []
-    or {}.
+    A child's null, '', false, 0, [] and {} count as absent; any other value is listed as text. A
+    key's lists are null if it is absent or holds null, a scalar, [] or {}.
     """
 
     def gather(children: Column) -> Column:
@@ -140,7 +117,7 @@ def embedded_lists(record: Column, keys: Sequence[str]) -> Column:
             for key in keys
             for column, child_keys in EMBEDDED_LISTS[key].items()
         ]
-        return F.transform(F.array(*values), lambda raw: tidy_items(F.transform(raw, string_text)))
+        return F.transform(F.array(*values), lambda raw: tidy_items(F.transform(raw, filled_text)))
 
     children = F.struct(*(_child_objects(record, key).alias(key) for key in keys))
     return F.when(F.isnotnull(record), using(children, gather))

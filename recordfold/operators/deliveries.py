@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 from recordfold.functions.coerce import typed
 from recordfold.functions.flatten import element_names, flatten_record, starts_with_object
 from recordfold.functions.lists import join_items
-from recordfold.functions.records import (
-    EMBEDDED_LISTS,
-    embedded_columns,
-    embedded_lists,
-    project_fields,
-)
+from recordfold.functions.records import embedded_columns, embedded_lists, project_fields
 from recordfold.functions.text import has_text
 from recordfold.operators.children import PROJECT_KEY, Child, finish_lists, roll_up_children
 from recordfold.operators.consolidate import as_flat_rows, with_ids
 from recordfold.operators.joins import fill_gaps
 from recordfold.operators.shape import has_content, with_elements
-from recordfold.schema import CONTENT_FIELDS, FLAT_COLUMNS, PROJECT_FIELDS
+from recordfold.schema import CONTENT_FIELDS, EMBEDDED_LISTS, FLAT_COLUMNS, PROJECT_FIELDS
 from recordfold.sources.feed import decode_bodies
 
 OK = "ok"

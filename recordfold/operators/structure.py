@@ -10,9 +10,11 @@ from recordfold.functions.flatten import flatten_record
 from recordfold.functions.json_values import json_size, json_type
 from recordfold.functions.text import preview
 from recordfold.operators.tally import tally_items
-from recordfold.scratch import materialize
+from recordfold.scratch import materialize, materialize_counted
 
 EXAMPLE_LENGTH = 50
+# Spark plans each column on the driver. More fields than this are data used as keys.
+MAX_WIDE_COLUMNS = 10_000
 
 
 def key_frequency(records: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -90,12 +92,13 @@ def _leaf_text(leaf: Column) -> Column:
     return F.coalesce(leaf["text_value"], leaf["number_text"])
 
 
-def widen(records: DataFrame) -> DataFrame:
+def widen(records: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
     """Replace `record` by one column per flattened field that occurs in any of the records.
 
     A field that only ever holds integers becomes bigint, one that only holds numbers double, and
     any other text. A field without a name, or named like a column that is there already, gets
-    `record_` before its name.
+    `record_` before its name. More than `max_columns` fields stop the job; `deliveries.leaves`
+    gives any number of them as rows.
     """
     carried = records.drop("record").columns
     flattened = materialize(
@@ -107,8 +110,11 @@ def widen(records: DataFrame) -> DataFrame:
         .when(F.bool_or(is_fraction), "double")
         .otherwise("bigint")
     )
-    leaves = flattened.select(F.inline("_leaves"))
-    types = dict(sorted(leaves.groupBy("field").agg(data_type).collect()))
+    fields = flattened.select(F.inline("_leaves")).groupBy("field").agg(data_type.alias("ddl"))
+    fields, n_fields = materialize_counted(fields, "fields")
+    if n_fields > max_columns:
+        raise ValueError(f"the records have {n_fields} fields, too many for {max_columns} columns")
+    types = dict(sorted(fields.collect()))
     reserved = {"", *(name.lower() for name in carried)}
 
     def column_name(field: str) -> str:

@@ -40,6 +40,30 @@ LIST_COLUMNS = (
     "project_urls",
 )
 
+# The keys under which a record embeds child objects, the lists these give, and the keys of a
+# child object that feed each list.
+EMBEDDED_LISTS = {
+    "organizations": {
+        "org_names": ("name",),
+        "roles": ("role",),
+        "org_countries": ("country",),
+        "organization_urls": ("organizationURL",),
+        "contact_forms": ("contactForm",),
+        "cities": ("city",),
+    },
+    "topics": {
+        "topics_codes": ("code", "topic"),
+        "topics_desc": ("description", "title"),
+    },
+    "euroSciVoc": {
+        "euroscivoc_labels": ("label", "euroSciVocTitle"),
+        "euroscivoc_codes": ("code", "euroSciVocCode"),
+    },
+    "webLinks": {
+        "project_urls": ("url", "physUrl"),
+    },
+}
+
 _TRAILING_COLUMNS = ("contentupdatedate", "rcn", "grantdoi", "programmesource")
 FLAT_COLUMNS = (
     *(field for field in PROJECT_FIELDS if field not in _TRAILING_COLUMNS),

@@ -1,6 +1,7 @@
 """Valid JSON is read exactly even where Spark's own parser refuses it or would round it."""
 
 import json
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from recordfold.operators.structure import key_types, widen
 from recordfold.queries import bundles, loading
 from recordfold.sources.feed import decode_bodies
 from recordfold.sources.tables import read_input
+from tests.support import model
 from tests.support.odd_data import zipped
 from tests.support.tables import assert_same_rows, rows_of, write_tables
 
@@ -89,14 +91,60 @@ def test_every_field_gets_a_column_of_its_type(spark, n_fields):
     assert_same_rows(rows_of(wide), [first | dict.fromkeys(rare), second | rare])
 
 
-def test_embedded_lists_hold_only_strings(spark):
+def test_too_many_fields_stop_the_job_before_any_is_collected(spark):
+    with pytest.raises(ValueError, match="3 fields, too many for 2 columns"):
+        widen(records_of(spark, '{"a": 1, "b": {"c": 1, "d": 2}}'), max_columns=2)
+
+
+def test_embedded_values_are_absent_if_empty_and_else_text(spark):
     record = {
         "organizations": [
             {"name": 0, "role": False, "city": {"x": 1}, "country": []},
-            {"name": "0", "role": "false", "city": "{x}", "country": 7.5},
+            {"name": "0", "role": "false", "city": "{}", "country": 7.5},
+            {"name": 12, "role": True, "city": {}, "country": 0.0},
+        ],
+        "webLinks": [
+            {"url": url, "physUrl": f"p{n}"} for n, url in enumerate([False, "", [], " ", 7])
         ],
-        "webLinks": [{"url": False, "physUrl": "hidden"}, {"url": "", "physUrl": "p"}],
     }
     lists = deliveries.with_embedded_lists(records_of(spark, json.dumps(record)), None)
     row = lists.select("org_names", "roles", "cities", "org_countries", "project_urls").first()
-    assert row == ("0", "false", "{x}", "", "p")
+    assert row == ("0 | 12", "false | true", '{"x":1} | {}', "7.5", "p0 | p1 | p2 | 7")
+
+
+def test_leaves_are_the_same_at_every_depth_whichever_parser_reads_them(spark):
+    def buried(value, depth):
+        return '{"a":' * depth + json.dumps(value) + "}" * depth
+
+    bottom = {
+        "topics": [{"topic": "left out"}],
+        "webLinks": "kept",
+        "X": {"y": "deeper", "organizations": {"name": "left out"}, "empty": {}},
+        "x_Y": "shallower",
+        "funders": [{"name": " a ", "ref": {"n": 1}}, {"label": "b"}],
+        "plain": [1, 0, "", "t"],
+        "none": [],
+        "flag": True,
+    }
+    depths, bodies, expected = [3, 450, 995, 998, 999, 1000, 1200], [], []
+    for depth, number in product(depths, [1, LONG_ID]):
+        # The second branch reaches the same fields by one level fewer.
+        first, second = buried(bottom, depth - 1), buried({"flag": 5}, depth - 2)
+        bodies.append(f'{{"n": {number}, "a": {first}, "a_a": {second}}}')
+        prefix = "_".join("a" * depth)
+        leaves = {f"{prefix}_{field}": leaf for field, leaf in model.leaves(bottom).items()}
+        leaves |= {"n": (None, float(number)), f"{prefix}_flag": (None, 5.0)}
+        expected += [(len(bodies) - 1, field, *leaf) for field, leaf in leaves.items()]
+    assert sorted(deliveries.leaves(records_of(spark, *bodies)).collect()) == sorted(expected)
+
+
+def test_validity_is_told_at_any_depth(spark):
+    deep = f'{{"a": {"[" * 100_000}{"]" * 100_000}}}'
+    rows = spark.createDataFrame([(0, deep), (1, deep[:-2])], "n int, body string")
+    assert dict(decode_bodies(rows).select("n", "is_json").collect()) == {0: True, 1: None}
+
+
+def test_a_value_that_spark_cannot_hold_stops_the_job_and_is_not_called_invalid(spark, monkeypatch):
+    monkeypatch.setattr(json_fallback, "MAX_VALUE_BYTES", 100)
+    with pytest.raises(Exception, match="valid JSON record has a value of over"):
+        records_of(spark, json.dumps({"id": LONG_ID, "title": "x" * 101})).collect()

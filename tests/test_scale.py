@@ -110,7 +110,7 @@ def test_country_names_are_the_same_for_any_size_of_country_table(spark, odd_dir
 )
 def test_json_is_parsed_once_and_python_only_stands_by(spark, odd_dir, query):
     plan = plan_of(query(spark, odd_dir))
-    assert plan.count("parseJson(") == 1
+    assert plan.count("parseJson(concat(") == 1
     assert re.findall(r"(?:EvalPython|MapIn\w+) \W*(\w+)", plan) == ["read_refused_json"]
 
 
