@@ -13,6 +13,7 @@ from recordfold.operators.shape import with_costly
 from recordfold.operators.tally import tally_items
 from recordfold.schema import FLAT_COLUMNS, LIST_COLUMNS, PROJECT_FIELDS
 from recordfold.sources import delimited
+from recordfold.sources.archives import Choice, unpack_records
 
 MAIN_FILE = "project.csv"
 CHILD_KEY = "projectID"
@@ -38,6 +39,11 @@ def split_members(files: DataFrame) -> DataFrame:
     return delimited.split_records(files.withColumn("file_text", text))
 
 
+def read_archives(archives: DataFrame) -> DataFrame:
+    """The split members of the delimited archives. Those that no load needs are not read."""
+    return unpack_records(archives, "csv", split_members, Choice(only=[MAIN_FILE, *CHILD_FILES]))
+
+
 def project_records(records: DataFrame) -> DataFrame:
     """The split records of project files that fit their header."""
     return delimited.kept_records(records).where(F.col("file_name") == MAIN_FILE)
@@ -92,7 +98,10 @@ def skipped_files(records: DataFrame) -> DataFrame:
         .when(F.isnull("record_no"), "empty")
         .when((name != MAIN_FILE) & ~delimited.has_column(CHILD_KEY), "no_key")
     )
-    return records.where("is_first").withColumn("outcome", outcome).where(F.isnotnull("outcome"))
+    pieces = records.where("is_first").drop("fields", "overlong")
+    first = F.min("record_no").alias("record_no")
+    files = pieces.groupBy(pieces.drop("record_no").columns).agg(first)
+    return files.withColumn("outcome", outcome).where(F.isnotnull("outcome"))
 
 
 def audit_reads(files: DataFrame) -> DataFrame:

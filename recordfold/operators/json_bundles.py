@@ -21,11 +21,12 @@ from recordfold.operators.rollup import Rollup
 from recordfold.operators.shape import with_typed_values
 from recordfold.schema import LIST_COLUMNS, PROJECT_FIELDS
 from recordfold.scratch import materialize
+from recordfold.sources.archives import EXCLUDED, Choice, unpack_records
 from recordfold.sources.json_files import count_records, explode_records, parse_files, read_records
+from recordfold.sources.pieces import records_before
 
 MAIN = "main"
 GENERIC = "generic"
-EXCLUDED = "excluded"
 USED = "used"
 
 MAIN_FILE = "project.json"
@@ -35,6 +36,7 @@ ROLES = {
     "policyPriorities.json": EXCLUDED,
     "webItem.json": EXCLUDED,
 }
+LOADED_MEMBERS = Choice(without=[name for name, role in ROLES.items() if role == EXCLUDED])
 CHILD_KEY = "projectID"
 # The leading programme first, then the order of download, of files and of records.
 BUNDLE_ORDER = ("priority", "bundle_no", "file_no", "record_no")
@@ -73,9 +75,18 @@ def parse_members(files: DataFrame, usual_keys_only: bool = False) -> DataFrame:
     return parse_files(wanted).withColumns({"n_records": count_records(), "has_key": has_key})
 
 
-def with_outcome(members: DataFrame) -> DataFrame:
-    """Add to parsed members their `outcome`: 'used', or the first reason why a load skips them."""
-    with_main = members.where(_plays(MAIN) & (F.col("n_records") > 0))
+def _whole_members(parsed: DataFrame) -> DataFrame:
+    """One row per member, also of those that were parsed in pieces."""
+    if "n_before" not in parsed.columns:
+        return parsed
+    totals = F.sum("n_records").alias("n_records"), F.bool_or("has_key").alias("has_key")
+    return parsed.groupBy(parsed.drop("n_before", "n_records", "has_key").columns).agg(*totals)
+
+
+def with_outcome(parsed: DataFrame) -> DataFrame:
+    """Each parsed member with its `outcome`: 'used', or the first reason why a load skips it."""
+    members = _whole_members(parsed)
+    with_main = parsed.where(_plays(MAIN) & (F.col("n_records") > 0))
     bundles = with_main.select("bundle_no", F.lit(True).alias("has_main")).distinct()
     outcome = (
         F.when(_plays(EXCLUDED), EXCLUDED)
@@ -113,6 +124,11 @@ def split_members(files: DataFrame) -> DataFrame:
     return explode_records(parse_members(files))
 
 
+def read_archives(archives: DataFrame) -> DataFrame:
+    """The split members of the JSON archives. Excluded members are listed, but not read."""
+    return unpack_records(archives, "json", split_members, LOADED_MEMBERS)
+
+
 def extract_records(elements: DataFrame, countries: DataFrame) -> DataFrame:
     """Everything a load needs of the split members, in plain columns, so it parses them once.
 
@@ -131,8 +147,9 @@ def extract_records(elements: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def extracted_members(extracted: DataFrame) -> DataFrame:
-    """One row per file behind the extracted records, as `with_outcome` takes them."""
-    first_rows = extracted.where(F.isnull("record_no") | (F.col("record_no") == 1))
+    """One row per file or piece behind the extracted records, as `with_outcome` takes them."""
+    is_first = F.col("record_no") == records_before(extracted) + 1
+    first_rows = extracted.where(F.isnull("record_no") | is_first)
     return first_rows.drop("record_no", "is_record", "child", *PROJECT_FIELDS, *LIST_COLUMNS)
 
 

@@ -9,7 +9,6 @@ from recordfold.operators.shape import conform
 from recordfold.schema import FLAT_COLUMNS
 from recordfold.scratch import materialize, scratch_space
 from recordfold.session import run_together
-from recordfold.sources.archives import unpack_records
 
 _COUNTS = {
     "n_main": "in_main",
@@ -47,12 +46,12 @@ def compare_loaders(archives: DataFrame, countries: DataFrame) -> DataFrame:
     with scratch_space(spark, "comparison") as scratch:
 
         def main_rows() -> DataFrame:
-            elements = unpack_records(archives, "json", json_bundles.split_members)
+            elements = json_bundles.read_archives(archives)
             records, _ = scratch.save(json_bundles.extract_records(elements, countries))
             return json_bundles.consolidate_bundles(records, countries)
 
         def legacy_rows() -> DataFrame:
-            records, _ = scratch.save(unpack_records(archives, "csv", csv_bundles.split_members))
+            records, _ = scratch.save(csv_bundles.read_archives(archives))
             return csv_bundles.consolidate_archives(records)
 
         return materialize(compare_columns(*run_together(spark, main_rows, legacy_rows)), "loaders")

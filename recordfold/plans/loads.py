@@ -28,7 +28,7 @@ from recordfold.session import run_together
 from recordfold.sinks.table import Facts, Table
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources import delimited
-from recordfold.sources.archives import BAD_ARCHIVE, describe_members, unpack_records
+from recordfold.sources.archives import BAD_ARCHIVE, describe_members
 from recordfold.sources.countries import read_countries
 from recordfold.sources.folders import read_zip_folders
 from recordfold.sources.tables import read_input, read_spread
@@ -97,8 +97,7 @@ def _upload(
 
 def _stage_json(archives: DataFrame, countries: DataFrame, workspace: Workspace) -> Staged:
     """Stage the archives' projects, quarantine what is skipped, and list all `members`."""
-    elements = unpack_records(archives, "json", json_bundles.split_members)
-    extracted = json_bundles.extract_records(elements, countries)
+    extracted = json_bundles.extract_records(json_bundles.read_archives(archives), countries)
 
     def stage(records: DataFrame) -> Staged:
         no_id = without_id(json_bundles.main_records(records))
@@ -223,7 +222,7 @@ def load_csv_archives(
     workspace = Workspace(spark, staging_dir)
     if archives is None:
         archives = read_spread(spark, data_dir, "archives")
-    split = unpack_records(archives, "csv", csv_bundles.split_members)
+    split = csv_bundles.read_archives(archives)
 
     def stage(records: DataFrame) -> Staged:
         no_id = without_id(csv_bundles.project_rows(records), clean_legacy_text)

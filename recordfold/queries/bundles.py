@@ -42,7 +42,8 @@ def member_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the main load would make of each JSON archive's members, without loading anything."""
-    files = unpack_as_files(read_spread(spark, data_dir, "archives"), "json")
+    archives = read_spread(spark, data_dir, "archives")
+    files = unpack_as_files(archives, "json", json_bundles.LOADED_MEMBERS)
     return describe_members(json_bundles.dispatch(files), "member_role", "n_records")
 
 

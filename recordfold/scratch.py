@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -29,54 +29,58 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return filesystem.unique_path(_shared_folder(spark), f"recordfold-{label}")
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, folder: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    rows.write.options(**options or {}).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write the rows once and read them back, for results that several steps consume.
 
     This cuts the lineage like a checkpoint, but each consumer reads only its own columns and
-    Spark knows the size of the result when it plans joins.
+    Spark knows the size of the result when it plans joins. `options` go to the Parquet writer.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+    spark = rows.sparkSession
+    return _write_and_read(spark, rows, new_folder(spark, label), options)
 
 
-def _write_and_count(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
+def _write_and_count(spark: SparkSession, rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
     written = Observation()
-    saved = _write_and_read(rows.observe(written, F.count("*").alias("n_rows")), folder)
+    saved = _write_and_read(spark, rows.observe(written, F.count("*").alias("n_rows")), folder)
     return saved, written.get["n_rows"]
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like `materialize`, and also return the number of rows, counted during the write."""
-    return _write_and_count(rows, new_folder(rows.sparkSession, label))
+    return _write_and_count(rows.sparkSession, rows, new_folder(rows.sparkSession, label))
 
 
 @dataclass(frozen=True)
 class ScratchSpace:
-    """A folder for the tables that a job needs only while it runs."""
+    """A folder for the tables that a job needs only while it runs, and the session to read them."""
 
+    spark: SparkSession
     folder: str
 
     def save(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Like `materialize_counted`, into this folder."""
-        return _write_and_count(rows, filesystem.unique_path(self.folder, "rows"))
+        return _write_and_count(self.spark, rows, filesystem.unique_path(self.folder, "rows"))
 
 
 @contextmanager
 def scratch_space(spark: SparkSession, label: str) -> Iterator[ScratchSpace]:
     """Make a folder inside the shared one for the length of a block, and then remove it."""
     with filesystem.temporary_folder(spark, _shared_folder(spark), f"recordfold-{label}") as folder:
-        yield ScratchSpace(folder)
+        yield ScratchSpace(spark, folder)
 
 
 @contextmanager
 def scratch_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `materialize`, for the length of a block. The folder made for it is then removed."""
     with scratch_space(rows.sparkSession, label) as scratch:
-        yield _write_and_read(rows, f"{scratch.folder}/rows")
+        yield _write_and_read(scratch.spark, rows, f"{scratch.folder}/rows")
 
 
 @contextmanager

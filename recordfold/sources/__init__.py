@@ -1 +1,8 @@
-"""Readers for input tables, zip archives, JSON files and delimited files."""
+"""Readers of input tables, folders, archives, and JSON and delimited files."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive this package's code with the job, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

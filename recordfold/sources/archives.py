@@ -1,44 +1,54 @@
-"""Unpacking of zip archives. Spark has no zip reader, so this step runs in Python tasks."""
+"""Unpacking of zip archives. Spark has no zip reader, so this step runs in Python tasks.
+
+An archive is a row with either its `zip_bytes` or the `path` of its file. One that lies in a row is
+unpacked by that row's task. Of a file only the central directory is read at first. Its entries are
+dealt out to tasks, each of which fetches just their ranges and streams them, so an archive and its
+members may be of any size. The tasks' findings are then joined: damage anywhere voids the archive.
+"""
 
 import io
 import lzma
 import struct
-import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from collections import deque
+from collections.abc import Callable, Collection, Iterator
+from functools import partial
+from typing import Any, BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-# Tasks receive this module's code with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from recordfold.operators.joins import lacking_keys
+from recordfold.scratch import materialize
+from recordfold.sources.pieces import SPLITTERS, last_drafts, read_pieces
+from recordfold.sources.tasks import chunks_of, deal_out, flat_map, open_file
 
 OK = "ok"
 NOT_UTF8 = "not_utf8"
+EXCLUDED = "excluded"
 BAD_ARCHIVE = "bad_archive"
 NO_DATA = "no_data"
 
 # The longest text that Spark can hold.
 MAX_MEMBER_BYTES = 2**31 - 64
+# Neighbouring entries stay together, and a task holds them at once, up to this many bytes unpacked.
+RUN_BYTES = 8 << 20
 
 _MEMBER_SCHEMA = pa.schema(
-    [
-        ("member_no", pa.int32()),
-        ("member_name", pa.string()),
-        ("n_bytes", pa.int64()),
-        ("member_text", pa.string()),
-        ("outcome", pa.string()),
-        ("is_first", pa.bool_()),
-    ]
+    {
+        "member_no": pa.int32(),
+        "member_name": pa.string(),
+        "n_bytes": pa.int64(),
+        "member_text": pa.string(),
+        "outcome": pa.string(),
+        "is_first": pa.bool_(),
+        "n_before": pa.int64(),
+        "draft": pa.int32(),
+    }
 )
-_BYTES_PER_BATCH = 16 << 20
-_BYTES_PER_READ = 1 << 20
+_RUN_SCHEMA = pa.schema({"run_start": pa.int32(), "run_stop": pa.int32(), "run_bytes": pa.int64()})
 
 # What reading a cut-off, garbled or encrypted archive can raise.
 _DAMAGE = (
@@ -54,111 +64,191 @@ _DAMAGE = (
 )
 
 
-class Member(NamedTuple):
-    """One data file of an archive, or the stand-in for an archive that gives none."""
+class _DamagedError(Exception):
+    """The archive is no complete, undamaged zip file."""
+
+
+class _Member(NamedTuple):
+    """A data file of an archive, a piece of one, or the stand-in for an archive that gives none."""
 
     member_no: int
     member_name: str | None
     n_bytes: int | None
     member_text: str | None
     outcome: str
+    is_first: bool = True
+    n_before: int = 0
+    draft: int = 0
+
+
+class Choice(NamedTuple):
+    """The members to read, by name. The others are checksummed and listed, but never decoded."""
+
+    only: Collection[str] | None = None
+    without: Collection[str] = ()
 
+    def takes(self, name: str) -> bool:
+        """Whether the member of that name is read."""
+        return name not in self.without and (self.only is None or name in self.only)
 
-def _decode(member_no: int, name: str, content: bytes) -> Member:
+
+def _open(source: BinaryIO) -> zipfile.ZipFile:
     try:
-        return Member(member_no, name, len(content), content.decode(), OK)
-    except UnicodeDecodeError:
-        return Member(member_no, name, len(content), None, NOT_UTF8)
+        return zipfile.ZipFile(source)
+    except _DAMAGE as damage:
+        raise _DamagedError from damage
 
 
-def _open_checked(zip_bytes: bytes | None) -> zipfile.ZipFile | None:
-    """The archive if all of its entries, read in small parts, have the right checksum."""
+def _entry_sizes(source: BinaryIO) -> list[int]:
+    """The unpacked sizes that the central directory states; none if it cannot be read."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(zip_bytes or b""))
-        for entry in archive.infolist():
-            with archive.open(entry) as content:
-                while content.read(_BYTES_PER_READ):
-                    pass
-    except _DAMAGE:
-        return None
-    return archive
-
-
-def read_members(zip_bytes: bytes | None, file_format: str) -> Iterator[Member]:
-    """The data members of one archive, unpacked one at a time."""
-    archive = _open_checked(zip_bytes)
-    entries = enumerate(archive.infolist() if archive else (), start=1)
-    wanted = [(n, entry) for n, entry in entries if entry.filename.endswith(f".{file_format}")]
-    if not wanted:
-        yield Member(0, None, None, None, NO_DATA if archive else BAD_ARCHIVE)
-    for member_no, entry in wanted:
-        if entry.file_size > MAX_MEMBER_BYTES:
-            raise ValueError(f"{entry.filename} exceeds 2 GiB; deliver it as several bundles")
-        yield _decode(member_no, entry.filename, archive.read(entry))
-
-
-def _to_batch(archives: pa.RecordBatch, owners: list[int], members: list[tuple]) -> pa.RecordBatch:
-    batch = archives.drop_columns("zip_bytes").take(owners)
-    for field, values in zip(_MEMBER_SCHEMA, zip(*members)):
-        batch = batch.append_column(field, pa.array(values, field.type))
-    return batch
-
-
-def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for archives in batches:
-        owners, members, n_bytes = [], [], 0
-        for row, file_format in enumerate(archives["file_format"].to_pylist()):
-            found = read_members(archives["zip_bytes"][row].as_py(), file_format)
-            for place, member in enumerate(found):
-                size = member.n_bytes or 0
-                if members and n_bytes + size > _BYTES_PER_BATCH:
-                    yield _to_batch(archives, owners, members)
-                    owners, members, n_bytes = [], [], 0
-                owners.append(row)
-                members.append((*member, place == 0))
-                n_bytes += size
-        if members:
-            yield _to_batch(archives, owners, members)
+        return [entry.file_size for entry in _open(source).infolist()]
+    except _DamagedError:
+        return []
+
+
+def _inflate(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
+    """The content of an entry. Its checksum is verified after the last chunk."""
+    try:
+        with archive.open(entry) as content:
+            yield from chunks_of(content)
+    except _DAMAGE as damage:
+        raise _DamagedError from damage
+
+
+class _Reader(NamedTuple):
+    choice: Choice
+    in_pieces: bool
+
+    def _member(
+        self, number: int, entry: zipfile.ZipInfo, chunks: Iterator[bytes], file_format: str
+    ) -> Iterator[_Member]:
+        named = number, entry.filename, entry.file_size
+        if not self.choice.takes(entry.filename):
+            yield _Member(*named, None, EXCLUDED)
+            return
+        split = SPLITTERS.get(file_format) if self.in_pieces else None
+        if split is None and entry.file_size > MAX_MEMBER_BYTES:
+            # Only reading it tells a member that is too large from a size that is garbled.
+            if sum(map(len, chunks)) != entry.file_size:
+                raise _DamagedError
+            raise ValueError(f"{entry.filename} exceeds the 2 GiB of one text; load or extract it")
+        for text, n_before, draft, is_utf8 in read_pieces(chunks, entry.file_size, split):
+            yield _Member(*named, text, OK if is_utf8 else NOT_UTF8, True, n_before, draft)
+
+    def _members(self, source: BinaryIO, file_format: str, run: slice) -> Iterator[_Member]:
+        """The data members among a run of entries. Damage ends them with its stand-in."""
+        try:
+            archive = _open(source)
+            entries = list(enumerate(archive.infolist(), start=1))
+            data = {n for n, entry in entries if entry.filename.endswith(f".{file_format}")}
+            first = min(data, default=None)
+            if not data and not run.start:
+                yield _Member(0, None, None, None, NO_DATA)
+            for number, entry in entries[run]:
+                chunks = _inflate(archive, entry)
+                if number in data:
+                    for member in self._member(number, entry, chunks, file_format):
+                        yield member._replace(is_first=number == first)
+                deque(chunks, 0)
+        except _DamagedError:
+            yield _Member(0, None, None, None, BAD_ARCHIVE)
+
+    def read_run(self, run: dict[str, Any]) -> Iterator[_Member]:
+        """What one task finds in its entries of a file."""
+        with open_file(run["path"]) as source:
+            entries = slice(run["run_start"], run["run_stop"])
+            yield from self._members(source, run["file_format"], entries)
+
+    def read_row(self, archive: dict[str, Any]) -> Iterator[_Member]:
+        """What counts of an archive in a row. One too large to hold unpacked is read twice."""
+        source = io.BytesIO(archive["zip_bytes"] or b"")
+        read = partial(self._members, source, archive["file_format"], slice(None))
+        trial, members = read(), read()
+        if sum(_entry_sizes(source)) <= RUN_BYTES:
+            trial = members = list(members)
+        drafts = {}
+        for member in trial:
+            if member.outcome == BAD_ARCHIVE:
+                return iter([member])
+            drafts[member.member_no] = member.draft
+        return (member for member in members if member.draft == drafts[member.member_no])
+
+
+def _runs(archive: dict[str, Any]) -> Iterator[tuple[int, int, int]]:
+    """A file's entries in runs for one task each. A file without any, or a damaged one, has one."""
+    with open_file(archive["path"]) as source:
+        sizes = _entry_sizes(source)
+    start = n_bytes = 0
+    for place, size in enumerate(sizes):
+        if place > start and n_bytes + size > RUN_BYTES:
+            yield start, place, n_bytes
+            start, n_bytes = place, 0
+        n_bytes += min(size, 1 << 60)
+    yield start, len(sizes), n_bytes
+
+
+def _unpack_files(archives: DataFrame, reader: _Reader) -> DataFrame:
+    runs = deal_out(materialize(flat_map(archives, _runs, _RUN_SCHEMA), "entries"), "run_bytes")
+    found = flat_map(runs, reader.read_run, _MEMBER_SCHEMA, ("path", *_RUN_SCHEMA.names))
+    members = last_drafts(found, ["archive_no", "member_no"])
+    damaged = members.where(F.col("outcome") == BAD_ARCHIVE)
+    if n_damaged := damaged.count():
+        sound = lacking_keys(members, damaged.select("archive_no"), n_damaged)
+        return damaged.distinct().unionByName(sound)
+    return members
+
+
+def _unpack(archives: DataFrame, reader: _Reader) -> DataFrame:
+    if "zip_bytes" not in archives.columns:
+        return _unpack_files(archives, reader)
+    return flat_map(archives, reader.read_row, _MEMBER_SCHEMA, ("zip_bytes",)).drop("draft")
 
 
 def unpack(archives: DataFrame) -> DataFrame:
-    """One row per member whose name ends in its archive's `file_format`.
+    """One row, with its whole text, per member whose name ends in its archive's `file_format`.
 
-    All columns but `zip_bytes` are carried along. `outcome` is 'ok' or 'not_utf8'. An archive
-    without such members gives one row with `member_no` 0 instead: 'bad_archive' if it is damaged
-    anywhere, else 'no_data'. `is_first` marks one row of each archive, for counting archives.
+    All columns but `zip_bytes` or `path` are carried along. `outcome` is 'ok' or 'not_utf8'. An
+    archive without such members gives one row with `member_no` 0 instead: 'bad_archive' if it is
+    damaged anywhere, else 'no_data'. `is_first` marks one row of each archive, for counting them.
     """
-    carried = archives.drop("zip_bytes").schema.fields
-    schema = StructType([*carried, *from_arrow_schema(_MEMBER_SCHEMA).fields])
-    return archives.mapInArrow(_unpack_batches, schema)
+    return _unpack(archives, _Reader(Choice(), in_pieces=False)).drop("n_before")
 
 
-def unpack_as_files(archives: DataFrame, file_format: str) -> DataFrame:
+def unpack_as_files(archives: DataFrame, file_format: str, choice: Choice = Choice()) -> DataFrame:
     """The members of the archives of one format, laid out like files delivered unpacked.
 
-    An archive is a bundle. Rows whose `unpacked` outcome isn't 'ok' have no text.
+    An archive is a bundle, and a large member comes as several pieces; see `pieces`. Rows whose
+    `unpacked` outcome isn't 'ok' have no text, as those that the `choice` has 'excluded'.
     """
-    return unpack(archives.where(F.col("file_format") == file_format)).select(
+    own = archives.where(F.col("file_format") == file_format)
+    return _unpack(own, _Reader(choice, in_pieces=True)).select(
         F.col("archive_no").alias("bundle_no"),
         F.col("member_no").alias("file_no"),
         "programme",
         "priority",
         F.col("member_name").alias("file_name"),
         F.col("member_text").alias("file_text"),
+        "n_before",
         F.col("outcome").alias("unpacked"),
     )
 
 
 def unpack_records(
-    archives: DataFrame, file_format: str, split: Callable[[DataFrame], DataFrame]
+    archives: DataFrame,
+    file_format: str,
+    split: Callable[[DataFrame], DataFrame],
+    choice: Choice = Choice(),
 ) -> DataFrame:
     """The records that `split` finds in the rows of `unpack_as_files`.
 
-    The archives are read once. The records are then dealt out evenly, so that one large archive
-    holds up its task only while it is unpacked and split.
+    Many tasks parse the pieces of a large member: they share those saved from a file as they read
+    them, and those from a row are dealt out.
     """
-    records = split(unpack_as_files(archives, file_format))
-    return records.repartition("bundle_no", "file_no", "record_no")
+    pieces = unpack_as_files(archives, file_format, choice)
+    if "zip_bytes" in archives.columns:
+        pieces = pieces.repartition("bundle_no", "file_no", "n_before", F.hash("file_text"))
+    return split(pieces)
 
 
 def describe_members(files: DataFrame, *details: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Records of semicolon-separated files, each read by its own header.
 
 The input has one row per file, with `file_name` and `file_text`; other columns are carried along.
+A large file may come as several rows instead; see `pieces`.
 
 Spark's CSV reader applies one header to all files of a scan, and cannot split a text held in a
 column into records that span lines. Here headers differ from file to file, so records and fields
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordfold.functions.expressions import as_columns, using
+from recordfold.sources.pieces import records_before
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^;\r\n]++|\r(?!\n))*+"
@@ -73,7 +75,7 @@ def split_records(files: DataFrame) -> DataFrame:
 
     A record with more fields than the header cannot be trusted: it has its text in `overlong`
     and no number or fields. The others are numbered from 1. A file without records keeps one
-    row, in which all three are null. `is_first` marks the first row of each file.
+    row, in which all three are null. `is_first` marks the first row of each file or piece.
     """
 
     def split(line: Column) -> Column:
@@ -91,16 +93,18 @@ def split_records(files: DataFrame) -> DataFrame:
 
     carried = [*files.drop("file_text").columns, "header"]
     records = using(F.transform(_data_lines(F.col("file_text")), split), overlong_last)
+    record_no = F.col("index") + 1 + records_before(files)
     return (
         with_header(files)
         .select(*carried, F.posexplode_outer(records).alias("index", "record"))
         .select(
             *carried,
-            F.when(F.isnull("record.text"), F.col("index") + 1).alias("record_no"),
+            F.when(F.isnull("record.text"), record_no).alias("record_no"),
             F.col("record.fields").alias("fields"),
             F.col("record.text").alias("overlong"),
             (F.coalesce("index", F.lit(0)) == 0).alias("is_first"),
         )
+        .drop("n_before")
     )
 
 

@@ -1,46 +1,79 @@
-"""Plain folders of downloads, read in the layout of the `archives` and `member_files` tables."""
+"""Plain folders of downloads, read in the layout of the `archives` and `member_files` tables.
 
-from collections.abc import Mapping, Sequence
+Tasks list the folders and read the files, so there may be any number of either, of any size.
+"""
+
+from collections.abc import Iterator, Mapping
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold import filesystem
-from recordfold.operators.joins import broadcast_if_small
+from recordfold.operators.joins import lookup
 from recordfold.operators.numbering import with_position
+from recordfold.scratch import materialize
+from recordfold.sources.pieces import SPLITTERS, last_drafts, read_pieces
 from recordfold.sources.tables import empty_input
+from recordfold.sources.tasks import chunks_of, deal_out, flat_map, locate, open_file
+
+# Listing a folder or opening a file takes a request to the storage. A task makes about this many.
+REQUESTS_PER_TASK = 1000
+
+_ENTRY_SCHEMA = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
+_PIECE_SCHEMA = pa.schema({"file_text": pa.string(), "n_before": pa.int64(), "draft": pa.int32()})
+
+
+def _entries(location: dict[str, Any]) -> Iterator[tuple[str, int | None, bool]]:
+    """What lies directly in a folder and isn't hidden, or else the one file that was named."""
+    system, path = locate(uri := location["path"])
+    if (named := system.get_file_info(path)).is_file:
+        yield uri, named.size, False
+        return
+    for entry in system.get_file_info(FileSelector(path)):
+        if not entry.base_name.startswith(("_", ".")):
+            yield f"{uri.rstrip('/')}/{entry.base_name}", entry.size, entry.type == FileType.Directory
+
+
+def _share_requests(locations: DataFrame, n_locations: int) -> DataFrame:
+    n_cores = locations.sparkSession.sparkContext.defaultParallelism
+    return locations.repartition(max(min(n_locations, n_cores), n_locations // REQUESTS_PER_TASK, 1))
 
 
-def _whole_files(
-    spark: SparkSession, folders: Mapping[str, str], endings: Sequence[str]
-) -> tuple[DataFrame, int]:
-    """The `path` and `content` of the files with these endings, and a bound on their number.
+def list_files(
+    spark: SparkSession, locations: Mapping[str, str], endings: tuple[str, ...]
+) -> DataFrame:
+    """The `path` and `n_bytes` of the files with these endings below each programme's folder.
 
-    Spark's reader passes over files of zero bytes, so these are added from a listing.
+    A location may also be a single file, of any name. `priority` is its place among the locations,
+    from 1. Empty files are listed too. All folders of one depth are listed side by side.
     """
-    reader = spark.read.format("binaryFile").options(
-        pathGlobFilter=f"*{{{','.join(endings)}}}", recursiveFileLookup=True
+    if absent := [path for path in locations.values() if not filesystem.exists(spark, path)]:
+        raise FileNotFoundError(f"there is nothing at {absent}")
+    roots = [filesystem.qualified(spark, path) for path in locations.values()]
+    ranks = pa.array(range(1, len(roots) + 1), pa.int32())
+    pending = spark.createDataFrame(
+        pa.table({"programme": list(locations), "priority": ranks, "path": roots})
     )
-    labelled, n_files = [], 0
-    for rank, (programme, folder) in enumerate(folders.items(), start=1):
-        files, empty = reader.load(folder).select("path", "content"), []
-        for path, size in filesystem.data_files(spark, folder):
-            n_files += 1
-            if size == 0 and path.endswith(tuple(endings)):
-                empty.append(path)
-        if empty:
-            rows = pa.table({"path": empty, "content": [b""] * len(empty)})
-            files = files.union(spark.createDataFrame(rows))
-        labelled.append(files.withColumns({"programme": F.lit(programme), "priority": F.lit(rank)}))
-    return reduce(DataFrame.union, labelled), n_files
-
-
-def _number_by(files: DataFrame, n_files: int, column: str, name: str) -> DataFrame:
-    """Number the values of a path column from the listing alone, without reading the files."""
-    numbers = with_position(files.select(column).distinct(), column, name=name)
-    return files.join(broadcast_if_small(numbers, n_files), column)
+    levels, n_pending = [], len(roots)
+    while n_pending:
+        found = flat_map(_share_requests(pending, n_pending), _entries, _ENTRY_SCHEMA, ("path",))
+        levels.append(materialize(found, "listing"))
+        pending = levels[-1].where("is_folder").select(pending.columns)
+        n_pending = pending.count()
+    is_wanted = F.col("path").isin(roots)
+    for ending in endings:
+        is_wanted |= F.col("path").endswith(ending)
+    return reduce(DataFrame.union, levels).where(~F.col("is_folder") & is_wanted).drop("is_folder")
+
+
+def _numbered(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Number the rows by a path, and those that two programmes share by priority."""
+    placed = rows.withColumn("place", F.concat_ws("\0", path, F.lpad("priority", 10, "0")))
+    return with_position(placed, "place", name=name).drop("place")
 
 
 def read_zip_folders(
@@ -48,31 +81,39 @@ def read_zip_folders(
 ) -> DataFrame:
     """The zip files in each programme's folder, numbered in the order of their paths.
 
-    `folders` maps programmes to folders, the leading programme first.
+    `folders` maps programmes to folders or single files, the leading programme first. A row has
+    the `path` of its archive in place of the bytes.
     """
     if not folders:
         return empty_input(spark, "archives")
-    return _number_by(*_whole_files(spark, folders, [".zip"]), "path", "archive_no").select(
-        "archive_no",
-        "programme",
-        "priority",
-        F.lit(file_format).alias("file_format"),
-        F.col("content").alias("zip_bytes"),
+    files = list_files(spark, folders, (".zip",))
+    archives = _numbered(files, "path", "archive_no").select(
+        "archive_no", "programme", "priority", F.lit(file_format).alias("file_format"), "path"
     )
+    return _share_requests(archives, files.count())
+
+
+def _pieces(file: dict[str, Any]) -> Iterator[tuple[str | None, int, int]]:
+    split = SPLITTERS.get(file["path"].rpartition(".")[2])
+    with open_file(file["path"]) as content:
+        for piece in read_pieces(chunks_of(content), file["n_bytes"], split):
+            yield piece.text, piece.n_before, piece.draft
 
 
 def read_file_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The JSON and delimited files in each programme's folder, numbered by their paths.
 
-    Files that lie side by side form a bundle. A file that isn't UTF-8 has a null text.
+    Files that lie side by side form a bundle. A large file comes as several rows; see `pieces`. A
+    file that isn't UTF-8, or a large JSON file that isn't valid, has one row with a null text.
     """
-    files, n_files = _whole_files(spark, folders, [".json", ".csv"])
+    if not folders:
+        return empty_input(spark, "member_files")
+    files = list_files(spark, folders, tuple(f".{ending}" for ending in SPLITTERS))
     files = files.withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
-    numbered = _number_by(files, n_files, "path", "file_no")
-    return _number_by(numbered, n_files, "folder", "bundle_no").select(
-        "file_no",
-        "bundle_no",
-        "programme",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
+    bundle = ["folder", "priority"]
+    bundles = _numbered(files.select(bundle).distinct(), "folder", "bundle_no")
+    numbered = materialize(lookup(_numbered(files, "path", "file_no"), bundles, bundle), "files")
+    pieces = flat_map(deal_out(numbered, "n_bytes"), _pieces, _PIECE_SCHEMA)
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    described = pieces.select("file_no", "bundle_no", "programme", name, *_PIECE_SCHEMA.names)
+    return last_drafts(described, ["file_no"])

@@ -1,6 +1,7 @@
 """Records of JSON files, whatever envelope they come in.
 
 The input has one row per file, with `file_name` and `file_text`; other columns are carried along.
+A large file may come as several rows instead; see `pieces`.
 """
 
 from typing import Any
@@ -11,9 +12,8 @@ from pyspark.sql import functions as F
 from recordfold.functions.expressions import using
 from recordfold.functions.json_fallback import to_record, to_text
 from recordfold.functions.json_values import RECORD, PathReader, as_type, read_document, with_parsed
+from recordfold.sources.pieces import ENVELOPE_KEYS, records_before
 
-# The keys under which an object may wrap the array of records, in order of preference.
-ENVELOPE_KEYS = ("projects", "project")
 # A variant holds at most 128 MiB. Files from this size on are parsed element by element instead.
 LARGE_FILE_BYTES = 16 << 20
 
@@ -109,7 +109,7 @@ def explode_records(parsed: DataFrame) -> DataFrame:
     """
     carried = parsed.drop("file_text", "elements").columns
     elements = parsed.select(*carried, F.posexplode_outer("elements").alias("record_no", "record"))
-    return elements.withColumn("record_no", F.col("record_no") + 1)
+    return elements.withColumn("record_no", F.col("record_no") + 1 + records_before(parsed))
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def read_record_texts(files: DataFrame) -> DataFrame:
     return elements.where(is_unreadable | F.isnotnull(record)).select(
         *files.columns,
         "envelope",
-        (F.col("pos") + 1).alias("record_no"),
+        (F.col("pos") + 1 + records_before(files)).alias("record_no"),
         F.size(record).alias("n_fields"),
         F.coalesce(exact_text, F.to_json(record)).alias("record_json"),
     )

@@ -172,7 +172,8 @@ def test_inventory_accounts_for_every_archive_and_member(rows_from, data_dir):
             expected.append({**place, **nothing, "outcome": outcome})
         for (number, name, _, text), file in zip(members or [], files):
             row = {**place, "member_no": number, "member_name": name, **dispatched(file, files)}
-            expected.append(row | {"outcome": "not_utf8"} if text is None else row)
+            is_undecodable = text is None and file["role"] != "excluded"
+            expected.append(row | {"outcome": "not_utf8"} if is_undecodable else row)
     assert_same_rows(rows_from(bundles.archive_inventory), expected)
 
 

@@ -81,7 +81,7 @@ def test_loading_again_gives_the_same_table_even_with_one_member_per_batch(
 ):
     load(spark, odd_dir, workspace.folder, target, LOAD_TIME)
     once, skipped = rows_of(target.read()), skipped_members(workspace)
-    monkeypatch.setattr("recordfold.sources.archives._BYTES_PER_BATCH", 0)
+    monkeypatch.setattr("recordfold.sources.tasks.CHARS_PER_BATCH", 0)
     again = load(spark, odd_dir, workspace.folder, target, LOAD_TIME)
     assert (again.n_inserted, skipped_members(workspace)) == (0, skipped)
     assert_same_rows(rows_of(target.read()), once)
