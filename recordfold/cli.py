@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from recordfold.operators import payloads
 from recordfold.operators.stored_lists import Search
-from recordfold.plans import checks, enrichment, exports, intake, loads, maintenance, uploads
+from recordfold.plans import (
+    checks,
+    enrichment,
+    exports,
+    extraction,
+    intake,
+    loads,
+    maintenance,
+    uploads,
+)
 from recordfold.queries import (
     bundles,
     cleaning,
@@ -82,7 +91,7 @@ _OPTIONS = {
     "--load-time": {"type": _instant, "help": "ISO time, UTC unless it says; default: now"},
     "--zips": {**_FOLDERS, "help": "folders of zip files to read, leading programme first"},
     "--files": {**_FOLDERS, "help": "folders of unpacked files to read"},
-    "--sources": {**_FOLDERS, "required": True, "help": "folders of zip files, leading one first"},
+    "--sources": {**_FOLDERS, "required": True, "help": "zip files or folders, leading one first"},
     "--skip-absent": {"action": "store_true", "help": "carry on if a source's folder is absent"},
     "--countries": {"help": "Parquet table or .csv file with the columns code and country_name"},
     "--format": {"choices": ("json", "csv"), "default": "json", "help": "format of --zips"},
@@ -206,6 +215,12 @@ def load_csv(spark: SparkSession, args: Namespace) -> bool:
     return loads.load_csv_archives(spark, args.input, *_upload(spark, args), archives=zips).passed
 
 
+@_command("--sources", "--output")
+def extract_release(spark: SparkSession, args: Namespace) -> bool:
+    """Extract large zip files of JSON members into the six raw tables of a release."""
+    return extraction.extract_release(spark, dict(args.sources), args.output) > 0
+
+
 @_command("--input", *_UPLOAD, "--test", "--test-rows")
 def load_release(spark: SparkSession, args: Namespace) -> bool:
     """Load the extracted raw tables and check quality. A run that stopped is resumed."""
