@@ -40,7 +40,8 @@ from recordfold.queries import (
 )
 from recordfold.session import build_session
 from recordfold.sinks import remote
-from recordfold.sinks.table import Table, project_table, read_table
+from recordfold.sinks.projects import ProjectTable, open_projects, project_table
+from recordfold.sinks.table import read_table
 from recordfold.sources.countries import read_countries
 from recordfold.sources.folders import read_file_folders, read_zip_folders
 from recordfold.sources.tables import read_input, read_spread, stream_input
@@ -142,11 +143,11 @@ def _command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _target(spark: SparkSession, args: Namespace) -> Table:
+def _target(spark: SparkSession, args: Namespace) -> ProjectTable:
     return project_table(spark, args.target, args.start_from)
 
 
-def _upload(spark: SparkSession, args: Namespace) -> tuple[str, Table, datetime]:
+def _upload(spark: SparkSession, args: Namespace) -> tuple[str, ProjectTable, datetime]:
     return args.work, _target(spark, args), args.load_time or datetime.now(timezone.utc)
 
 
@@ -294,13 +295,13 @@ def verify_schema(spark: SparkSession, args: Namespace) -> bool:
 def search(spark: SparkSession, args: Namespace) -> None:
     """Find the stored projects that meet all of the given conditions."""
     conditions = Search(**{field.name: getattr(args, field.name) for field in fields(Search)})
-    _hand_out(conditions.run(read_table(spark, args.table)), args)
+    _hand_out(open_projects(spark, args.table).find(conditions), args)
 
 
 @_command("--table", "--ids", "--ids-from", "--save")
 def look_up(spark: SparkSession, args: Namespace) -> None:
     """Fetch stored projects by id, and name the ids that are not found."""
-    _hand_out(maintenance.look_up_ids(read_table(spark, args.table), _ids(spark, args)), args)
+    _hand_out(maintenance.look_up_ids(open_projects(spark, args.table), _ids(spark, args)), args)
 
 
 @_command(*_TARGET, "--work", "--ids", "--ids-from")
@@ -323,10 +324,16 @@ def delete_unlisted(spark: SparkSession, args: Namespace) -> None:
 
 @_command(*_TARGET)
 def lay_out(spark: SparkSession, args: Namespace) -> None:
-    """Keep the stored table sorted, so that searches by source or start date read little of it."""
+    """Bucket and sort the stored table, so that look-ups and changes touch little of it."""
     maintenance.lay_out(_target(spark, args))
 
 
+@_command(*_TARGET)
+def index(spark: SparkSession, args: Namespace) -> None:
+    """Index the stored table by acronym, status, framework, country and role, from now on."""
+    _target(spark, args).update_index()
+
+
 @_command(*_TARGET, "--work")
 def migrate(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored table of the old layout to the current one."""

@@ -15,6 +15,10 @@ from recordfold.operators.countries import with_country_names
 from recordfold.operators.merge import stamp
 from recordfold.operators.shape import with_costly
 
+# The index has the values of these columns as they are, and the items of these lists in lower case.
+INDEXED_VALUES = ("acronym", "status", "frameworkprogramme")
+INDEXED_LISTS = ("org_countries", "roles")
+
 
 def _lists(stored: DataFrame, carried: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per row and `column_name`, with the list's `text`."""
@@ -81,9 +85,16 @@ def first_values(
     )
 
 
-def _has_item(column: str, wanted: Collection[str]) -> Column:
-    items = split_items(F.lower(column))
-    return F.arrays_overlap(items, F.lit([item.lower() for item in wanted]))
+def _lower_items(column: str) -> Column:
+    return F.array_distinct(split_items(F.lower(column)))
+
+
+def index_entries(stored: DataFrame) -> DataFrame:
+    """One row per `column_name`, `value` and `id` under which a project is to be found."""
+    values = [*map(F.array, INDEXED_VALUES), *map(_lower_items, INDEXED_LISTS)]
+    by_column = F.map_from_arrays(F.lit([*INDEXED_VALUES, *INDEXED_LISTS]), F.array(*values))
+    columns = stored.select("id", F.explode(by_column).alias("column_name", "values"))
+    return columns.select("column_name", F.explode("values").alias("value"), "id").dropna()
 
 
 @dataclass(frozen=True)
@@ -105,23 +116,30 @@ class Search:
     countries: Collection[str] = ()
     roles: Collection[str] = ()
 
+    def indexed_values(self) -> dict[str, list[Column]]:
+        """Per indexed column with a condition, the values of which a project needs any one."""
+        wanted = {name: getattr(self, name) for name in INDEXED_VALUES}
+        exact = {name: [F.lit(value)] for name, value in wanted.items() if value is not None}
+        lists = zip(INDEXED_LISTS, (self.countries, self.roles))
+        return exact | {name: [*map(F.lower, map(F.lit, items))] for name, items in lists if items}
+
     def run(self, stored: DataFrame) -> DataFrame:
         """The matching rows. All conditions but those on lists reach the Parquet scan."""
         if self.ids:
             stored = stored.where(F.col("id").isin(*self.ids))
         if self.id_like is not None:
             stored = stored.where(F.col("id").like(self.id_like))
-        for name in ("acronym", "status", "frameworkprogramme", "programmesource"):
-            if (wanted := getattr(self, name)) is not None:
-                stored = stored.where(F.col(name) == wanted)
+        for name, values in self.indexed_values().items():
+            if name in INDEXED_LISTS:
+                stored = stored.where(F.arrays_overlap(_lower_items(name), F.array(*values)))
+            else:
+                stored = stored.where(F.col(name).isin(values))
+        if self.programmesource is not None:
+            stored = stored.where(F.col("programmesource") == self.programmesource)
         if self.first_start is not None:
             stored = stored.where(F.col("startdate") >= self.first_start)
         if self.last_start is not None:
             stored = stored.where(F.col("startdate") <= self.last_start)
-        if self.countries:
-            stored = stored.where(_has_item("org_countries", self.countries))
-        if self.roles:
-            stored = stored.where(_has_item("roles", self.roles))
         return stored
 
 

@@ -25,7 +25,8 @@ from recordfold.plans.uploads import LoadSummary, conclude, upsert_into
 from recordfold.schema import FLAT_COLUMNS
 from recordfold.scratch import scratch_table
 from recordfold.session import run_together
-from recordfold.sinks.table import Facts, Table
+from recordfold.sinks.projects import ProjectTable
+from recordfold.sinks.table import Facts
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources import delimited
 from recordfold.sources.archives import BAD_ARCHIVE, describe_members
@@ -80,7 +81,7 @@ def _first_rows(staged: Staged, order: Sequence[str], limit: int) -> Staged:
 
 
 def _upload(
-    staged: Staged, workspace: Workspace, target: Table, load_time: datetime
+    staged: Staged, workspace: Workspace, target: ProjectTable, load_time: datetime
 ) -> LoadSummary:
     changed = {}
     if staged.n_rows:
@@ -117,7 +118,7 @@ def load_json_archives(
     spark: SparkSession,
     data_dir: str | None,
     staging_dir: str,
-    target: Table,
+    target: ProjectTable,
     load_time: datetime,
     *,
     archives: DataFrame | None = None,
@@ -174,7 +175,7 @@ def load_source_folders(
     folders: Mapping[str, str],
     countries: DataFrame,
     staging_dir: str,
-    target: Table,
+    target: ProjectTable,
     load_time: datetime,
     *,
     skip_absent: bool = False,
@@ -209,7 +210,7 @@ def load_csv_archives(
     spark: SparkSession,
     data_dir: str | None,
     staging_dir: str,
-    target: Table,
+    target: ProjectTable,
     load_time: datetime,
     *,
     archives: DataFrame | None = None,
@@ -286,7 +287,7 @@ def load_release(
     spark: SparkSession,
     data_dir: str,
     staging_dir: str,
-    target: Table,
+    target: ProjectTable,
     load_time: datetime,
     *,
     test_mode: bool = False,

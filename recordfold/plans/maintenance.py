@@ -6,76 +6,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.operators.consolidate import with_ids
-from recordfold.operators.joins import having_keys, lacking_keys
+from recordfold.operators.joins import lacking_keys
 from recordfold.operators.shape import evolve
 from recordfold.operators.stored_lists import fill_country_names
 from recordfold.schema import COLUMN_TYPES, STORED_COLUMNS
 from recordfold.scratch import materialize, materialize_counted
-from recordfold.sinks.table import Table
+from recordfold.sinks.projects import ProjectTable
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources.tables import read_input
 
 TRIAL_ID_PATTERN = "TEST%"
 # Columns that tables of the old layout lack.
 ADDED_COLUMNS = ("org_country_names",)
-# The columns that look-ups mostly go by, apart from the id.
-LOOKUP_ORDER = ("programmesource", "startdate")
 # The tables in which a deletion records what it did.
 DELETED_TABLE = "deleted"
 NOT_FOUND_TABLE = "not_found"
 
 
-def _delete(target: Table, work_dir: str, doomed: DataFrame) -> int:
+def _delete(target: ProjectTable, work_dir: str, doomed: DataFrame) -> int:
     """Record the doomed rows in the table `deleted`, then delete exactly the recorded ids."""
     workspace = Workspace(target.spark, work_dir)
     record = workspace.table(DELETED_TABLE)
     n_deleted = record.replace(doomed).n_rows
     if n_deleted:
-        target.replace(lacking_keys(target.read(), record.read().select("id"), n_deleted))
+        target.delete(record.read(), n_deleted)
     workspace.write_summary("deletion", {"table": target.path, "n_deleted": n_deleted})
     return n_deleted
 
 
-def delete_matching(target: Table, work_dir: str, id_pattern: str = TRIAL_ID_PATTERN) -> int:
+def delete_matching(target: ProjectTable, work_dir: str, id_pattern: str = TRIAL_ID_PATTERN) -> int:
     """List and then delete the rows whose id matches a case-sensitive SQL LIKE pattern."""
     return _delete(target, work_dir, target.read().where(F.col("id").like(id_pattern)))
 
 
-def look_up_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+def look_up_ids(stored: ProjectTable, ids: DataFrame) -> DataFrame:
     """One row per distinct non-null `id` of `ids`: the stored values, and whether it `is_found`."""
     listed, n_listed = materialize_counted(ids.select("id").dropna().distinct(), "ids")
-    found = having_keys(stored, listed, n_listed).withColumn("is_found", F.lit(True))
+    found = stored.look_up(listed, n_listed).withColumn("is_found", F.lit(True))
     return listed.join(found, "id", "left").fillna(False, ["is_found"])
 
 
-def delete_ids(target: Table, work_dir: str, ids: DataFrame) -> int:
+def delete_ids(target: ProjectTable, work_dir: str, ids: DataFrame) -> int:
     """List and then delete the rows whose id is in the column `id` of `ids`.
 
     The ids that are not stored stop nothing, and are listed in the table `not_found`.
     """
-    looked_up = materialize(look_up_ids(target.read(), ids), "look-up")
+    looked_up = materialize(look_up_ids(target, ids), "look-up")
     absent = looked_up.where(~F.col("is_found")).select("id")
     Workspace(target.spark, work_dir).table(NOT_FOUND_TABLE).replace(absent)
     return _delete(target, work_dir, looked_up.where("is_found").drop("is_found"))
 
 
-def delete_unlisted(spark: SparkSession, data_dir: str, work_dir: str, target: Table) -> int:
+def delete_unlisted(spark: SparkSession, data_dir: str, work_dir: str, target: ProjectTable) -> int:
     """Record the ids of, and then delete, the projects that the release no longer lists."""
     release = with_ids(read_input(spark, data_dir, "raw_projects"))
     listed = release.select(F.col("stored_id").alias("id")).distinct()
     return _delete(target, work_dir, target.read().select("id").join(listed, "id", "left_anti"))
 
 
-def lay_out(target: Table) -> None:
-    """Sort the table by source and start date, now and in all later writes.
+def lay_out(target: ProjectTable) -> None:
+    """Write the whole table in as many buckets as its size calls for, as all later writes keep it.
 
-    Each row group then covers a narrow range of both, and Parquet's statistics let a search by
-    either pass over the others. A source of any size is spread over as many files as it needs.
+    Each row group covers a narrow range of sources and start dates, so Parquet's statistics let a
+    search by either pass over the others. A source of any size is spread over all buckets.
     """
-    target.sort_by(*LOOKUP_ORDER)
+    rows = target.read()
+    target.lay_out(rows, rows.count())
 
 
-def migrate_layout(target: Table, work_dir: str) -> list[tuple[str, str]]:
+def migrate_layout(target: ProjectTable, work_dir: str) -> list[tuple[str, str]]:
     """Lower-case the table's known column names and add the newer columns as nulls.
 
     A table that needs neither is not written again. Returns the resulting names and types.
@@ -86,13 +85,13 @@ def migrate_layout(target: Table, work_dir: str) -> list[tuple[str, str]]:
     if migrated.columns != stored.columns:
         known = [name for name in STORED_COLUMNS if name in migrated.columns]
         migrated = migrated.select(*known, *migrated.drop(*known).columns)
-        target.replace(migrated)
+        target.lay_out(migrated, migrated.count())
     Workspace(target.spark, work_dir).write_summary("columns", dict(migrated.dtypes))
     return migrated.dtypes
 
 
 def backfill_country_names(
-    spark: SparkSession, data_dir: str, target: Table, load_time: datetime
+    spark: SparkSession, data_dir: str, target: ProjectTable, load_time: datetime
 ) -> DataFrame:
     """Derive blank `org_country_names` from the codes; return all rows with `was_filled`.
 

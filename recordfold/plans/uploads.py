@@ -1,7 +1,7 @@
 """Uploading staged rows into the stored table: upsert, partial upsert, insert-only, resumable.
 
 Staged rows have the flat columns, `row_no` for their order and `load_no` for the run that saved
-them. Each job takes the staged table's location, the target `Table`, a folder for its quarantine
+them. Each job takes the staged table's location, the target table, a folder for its quarantine
 and reports, and the load time that it stamps rows with.
 """
 
@@ -12,7 +12,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.operators import merge
@@ -20,7 +20,8 @@ from recordfold.operators.shape import conform, with_finite_amounts, with_lower_
 from recordfold.plans.checks import write_quality_report
 from recordfold.schema import FLAT_COLUMNS, STAMP_COLUMNS
 from recordfold.session import run_together
-from recordfold.sinks.table import Facts, Table, count_commits, read_table
+from recordfold.sinks.projects import ProjectTable
+from recordfold.sinks.table import Facts, count_commits, read_table
 from recordfold.sinks.workspace import Workspace
 
 _PROGRESS_COLUMNS = ("load_no", "n_rows", "n_rejected", "n_inserted", "n_updated", "n_stored")
@@ -73,7 +74,7 @@ def read_staged(spark: SparkSession, location: str) -> DataFrame:
 
 
 def upsert_into(
-    target: Table,
+    target: ProjectTable,
     incoming: DataFrame,
     n_rows: int,
     load_time: datetime,
@@ -83,22 +84,21 @@ def upsert_into(
 ) -> dict[str, int]:
     """Commit an upsert of at most `n_rows`, one per id; return `n_inserted` and `n_updated`.
 
-    If the rows are few next to the table, only they are written, as a patch. Else the other rows
-    are copied beside them, and are shuffled only if the ids are too many to broadcast.
+    Only the buckets that the ids fall in are written again, and their rows are not shuffled.
     """
-    merged = merge.upserted_rows(target.read(), incoming, n_rows, load_time, update_columns)
-    actions = Observation()
-    rows = merged.observe(
-        actions,
-        F.count_if(F.col("action") == merge.INSERT).alias("n_inserted"),
-        F.count_if(F.col("action") == merge.UPDATE).alias("n_updated"),
-    ).drop("action")
-    target.put(rows, n_rows, facts, actions, keys=incoming)
-    return actions.get
+
+    def upserted(stored: DataFrame) -> DataFrame:
+        rows = merge.upserted_rows(stored, incoming, n_rows, load_time, update_columns)
+        return rows.withColumnRenamed("action", "_action")
+
+    actions = {"n_inserted": merge.INSERT, "n_updated": merge.UPDATE}
+    counts = [F.count_if(F.col("_action") == actions[name]).alias(name) for name in actions]
+    version = target.change(incoming, n_rows, upserted, facts, counts)
+    return {name: version.facts[name] for name in actions}
 
 
 def conclude(
-    summary: LoadSummary, target: Table, workspace: Workspace, check_quality: bool = False
+    summary: LoadSummary, target: ProjectTable, workspace: Workspace, check_quality: bool = False
 ) -> LoadSummary:
     """Record the summary of a load, after checking the table if asked and anything was loaded."""
     if check_quality and summary.n_loaded:
@@ -116,7 +116,7 @@ def upsert_staged(
     spark: SparkSession,
     staged_location: str,
     work_dir: str,
-    target: Table,
+    target: ProjectTable,
     load_time: datetime,
     *,
     update_columns: Sequence[str] | None = None,
@@ -146,7 +146,7 @@ def upsert_staged(
 
 
 def insert_staged(
-    spark: SparkSession, staged_location: str, work_dir: str, target: Table, load_time: datetime
+    spark: SparkSession, staged_location: str, work_dir: str, target: ProjectTable, load_time: datetime
 ) -> tuple[LoadSummary, DataFrame]:
     """Insert the staged rows with new ids, change no stored row, and then check quality.
 
@@ -160,17 +160,17 @@ def insert_staged(
     if triaged.n_accepted:
         stamps = dict.fromkeys(STAMP_COLUMNS, merge.stamp(load_time))
         new_rows = with_finite_amounts(conform(triaged.accepted, FLAT_COLUMNS)).withColumns(stamps)
-        target.put(new_rows, triaged.n_accepted, keys=new_rows.limit(0))
+        target.put(new_rows, triaged.n_accepted)
     summary = LoadSummary(triaged.n_accepted, triaged.n_quarantined, n_inserted=triaged.n_accepted)
     return conclude(summary, target, workspace, check_quality=True), triaged.rows
 
 
-def _completed_loads(target: Table, staged_location: str) -> list[dict[str, Any]]:
+def _completed_loads(target: ProjectTable, staged_location: str) -> list[dict[str, Any]]:
     commits = (version.facts for version in target.history())
     return [facts for facts in commits if facts.get("staged_location") == staged_location]
 
 
-def upload_progress(target: Table, staged_location: str) -> DataFrame:
+def upload_progress(target: ProjectTable, staged_location: str) -> DataFrame:
     """The record of the loads that `upload_runs` has completed from this staged table."""
     loads = [
         {**facts, "n_stored": facts["n_stored_before"] + facts["n_inserted"]}
@@ -184,7 +184,7 @@ def upload_runs(
     spark: SparkSession,
     staged_location: str,
     work_dir: str,
-    target: Table,
+    target: ProjectTable,
     load_time: datetime,
     *,
     max_loads: int | None = None,

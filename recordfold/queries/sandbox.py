@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from recordfold.scratch import new_folder
-from recordfold.sinks.table import Table, project_table
+from recordfold.sinks.projects import ProjectTable, project_table
 from recordfold.sources.tables import table_path
 
 # A fixed load time makes results repeatable.
@@ -22,7 +22,7 @@ def staged_location(data_dir: str) -> str:
     return table_path(data_dir, "staged_projects")
 
 
-def sandbox(spark: SparkSession, data_dir: str, label: str) -> tuple[str, Table]:
+def sandbox(spark: SparkSession, data_dir: str, label: str) -> tuple[str, ProjectTable]:
     """A new work folder, and in it a target table that starts as a copy of the stored one."""
     work_dir = new_folder(spark, label)
     return work_dir, project_table(spark, f"{work_dir}/stored_projects", stored_location(data_dir))

@@ -43,13 +43,22 @@ def project_search(
 
 
 def stored_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue of the stored table after sorting it for look-ups and upserting into it."""
+    """The catalogue of the stored table after laying it out and upserting into it."""
     work_dir, target = sandbox(spark, data_dir, "layout")
     maintenance.lay_out(target)
     uploads.upsert_staged(spark, staged_location(data_dir), work_dir, target, LOAD_TIME)
     return stored_lists.catalogue(target.read())
 
 
+def stored_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the stored table's index after an upsert and a deletion of the trial rows."""
+    work_dir, target = sandbox(spark, data_dir, "index")
+    target.update_index()
+    uploads.upsert_staged(spark, staged_location(data_dir), work_dir, target, LOAD_TIME)
+    maintenance.delete_matching(target, work_dir)
+    return target.index.read()
+
+
 def lookup_and_delete_by_id(
     spark: SparkSession, data_dir: str, ids: DataFrame | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The exact results of `stored`, stated in DuckDB's SQL."""
 
 from recordfold.queries import sql_terms as sql
+from recordfold.queries.loading_sql import UPSERT_MERGE
 from recordfold.schema import LIST_COLUMNS
 
 
@@ -72,6 +73,16 @@ WHERE starts_with(id, 'TEST')
 DELETE_TEST_ROWS = "SELECT * FROM stored_projects WHERE NOT starts_with(id, 'TEST')"
 DELETE_ABSENT_PROJECTS = f"SELECT * FROM stored_projects SEMI JOIN {sql.KEYED_PROJECTS} USING (id)"
 
+STORED_VALUE_INDEX = f"""
+WITH final AS (SELECT * FROM ({UPSERT_MERGE}) WHERE NOT starts_with(id, 'TEST'))
+SELECT column_name, value, id
+FROM (UNPIVOT final ON acronym, status, frameworkprogramme INTO NAME column_name VALUE value)
+UNION
+SELECT 'org_countries', lower(unnest({sql.items("org_countries")})), id FROM final
+UNION
+SELECT 'roles', lower(unnest({sql.items("roles")})), id FROM final
+"""
+
 COUNTRY_NAMES_BACKFILL = f"""
 SELECT id, org_countries,
     CASE WHEN was_filled THEN derived ELSE org_country_names END AS org_country_names,

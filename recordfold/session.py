@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The state of a stream then lies on disk, and each batch saves only its changes to it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # An object may repeat a key. Without this, such a text has to be read again in Python.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM interprets longer methods instead of compiling them, and wide tables produce some.

@@ -1,23 +1,21 @@
 """Parquet tables whose changes become visible all at once or not at all.
 
-Spark's overwrite mode deletes a folder before it fills it again, so a failed write loses the
-table, and a job cannot rewrite the table it reads. Here every write goes to a new numbered
-folder, and counts only once its small commit file exists:
+Spark's overwrite modes delete files before the new ones are in place, so a job that stops at the
+wrong moment loses rows. Here every write goes to a new numbered folder, and counts only once a
+small marker names it:
 
-    projects/v00000001/               the whole table
-    projects/v00000002/               a patch: only the rows that changed
-    projects/v00000003/               a failed write, which readers ignore
-    projects/_commits/v00000001.json
-    projects/_commits/v00000002.json
+    members/v00000001/
+    members/v00000002/               a failed write, which readers ignore
+    members/_commits/v00000001.json
 
-Nothing is ever deleted. A table expects one writer at a time.
+The table is simply the Parquet files of the folders that the newest marker lists. Nothing is ever
+deleted. A table expects one writer at a time.
 """
 
 import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import nullcontext
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,53 +23,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordfold import filesystem
-from recordfold.operators.dedupe import keep_last
-from recordfold.operators.joins import lacking_keys
-from recordfold.schema import STORED_COLUMNS, typed_ddl
-from recordfold.scratch import scratch_table
-
-# Patches cost every reader a join. A keyed table is written whole again once they would exceed
-# this share of its rows, which keeps the rewriting in proportion to the changes, or this number.
-MAX_PATCHED_SHARE = 0.25
-MAX_PATCHES = 500
 
 _VERSION_NAME = re.compile(r"v[0-9]{8}")
 
 Facts = Mapping[str, Any] | None
 
 
-def _is_plain_data(names: Sequence[str]) -> bool:
-    """Whether a location's names include data that is neither hidden nor a version folder."""
+def holds_plain_data(spark: SparkSession, location: str) -> bool:
+    """Whether a location has data that is neither hidden nor in a version folder."""
+    names = filesystem.list_names(spark, location)
     return not all(name.startswith(("_", ".")) or _VERSION_NAME.fullmatch(name) for name in names)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One committed write.
+    """One committed write of `n_rows`, after which the table consists of these `folders`.
 
-    `parts` has the row count of each folder that makes up the table from then on, oldest first.
-    `facts` are what the writer recorded together with the data. `order` has the columns, if any,
-    by which the rows of each folder are sorted over its files.
+    `facts` are what the writer recorded together with the data. `n_buckets` is 0 unless the table
+    is bucketed.
     """
 
     name: str
-    parts: dict[str, int]
-    key: list[str]
+    n_rows: int
+    folders: list[str]
     facts: dict[str, Any]
     schema: dict[str, Any]
-    order: list[str] = field(default_factory=list)
-
-    @property
-    def n_rows(self) -> int:
-        """The number of rows in this write."""
-        return self.parts[self.name]
+    n_buckets: int = 0
 
 
 @dataclass(frozen=True)
 class Table:
     """The table at `path`.
 
-    A patch replaces the rows that have the same `key`; without a key it only adds rows.
     `origin` names plain Parquet data that the table starts from. The origin is only read: the
     first change writes the table's own copy of it, with that change applied. A table with an
     `initial_schema` and no origin starts empty; one with neither cannot be read until written.
@@ -79,12 +62,11 @@ class Table:
 
     spark: SparkSession
     path: str
-    key: tuple[str, ...] = ()
     origin: str | None = None
     initial_schema: str | None = None
 
     def __post_init__(self) -> None:
-        if _is_plain_data(filesystem.list_names(self.spark, self.path)):
+        if holds_plain_data(self.spark, self.path):
             raise ValueError(f"{self.path} holds plain files; make it the origin of a new table")
 
     def history(self) -> Iterator[Version]:
@@ -104,26 +86,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change what the DataFrame returns."""
-        version = self.latest()
-        if version is None:
-            return self._initial_rows()
-        oldest, *newer = version.parts
-        if not (newer and version.key):
-            return self._scan(version, [oldest, *newer])
-        whole, patches = self._scan(version, [oldest]), self._scan(version, newer)
-        # Version folders sort by age, and so do the paths of their files.
-        dated = patches.withColumn("_file", F.col("_metadata.file_path"))
-        newest = keep_last(dated, version.key, ["_file"]).drop("_file")
-        n_patched = sum(version.parts[name] for name in newer)
-        return newest.unionByName(lacking_keys(whole, patches.select(version.key), n_patched))
-
-    def takes_patch(self, n_rows: int) -> bool:
-        """Whether a change of so many rows may be a patch, or must write the table whole."""
-        version = self.latest()
-        if version is None or not self.key:
-            return version is not None
-        n_whole, *patched = version.parts.values()
-        return len(patched) < MAX_PATCHES and sum(patched) + n_rows <= MAX_PATCHED_SHARE * n_whole
+        if version := self.latest():
+            return self._scan(version, version.folders)
+        if self.origin:
+            return self.spark.read.parquet(self.origin)
+        if self.initial_schema:
+            return self.spark.createDataFrame([], self.initial_schema).limit(0)
+        raise FileNotFoundError(f"no table has been committed at {self.path}")
 
     def replace(
         self,
@@ -133,91 +102,42 @@ class Table:
         partition_by: Sequence[str] = (),
     ) -> Version:
         """Make `rows` the whole table. Metrics `observed` during the write join the facts."""
-        return self._commit(rows, {}, facts, observed, partition_by)
+        return self._write(rows, [], facts, observed, partition_by)
 
-    def patch(
-        self, rows: DataFrame, facts: Facts = None, observed: Observation | None = None
-    ) -> Version:
-        """Write only `rows`, at most one per key, on top of the table."""
+    def append(self, rows: DataFrame, facts: Facts = None) -> Version:
+        """Add `rows` to those that have been written."""
         version = self.latest()
-        if version is None:
-            raise ValueError(f"{self.path} must be written whole before it takes a patch")
-        return self._commit(rows, version.parts, facts, observed, ())
+        return self._write(rows, version.folders if version else [], facts, None, ())
 
-    def put(
-        self,
-        rows: DataFrame,
-        n_rows: int,
-        facts: Facts = None,
-        observed: Observation | None = None,
-        keys: DataFrame | None = None,
-    ) -> Version:
-        """Add at most `n_rows` rows, or replace those with their keys; as a patch where possible.
-
-        Else the other rows are copied, without a shuffle if the keys are few. `keys` may name the
-        keys to replace, where that is cheaper than computing `rows` for them.
-        """
-        if self.takes_patch(n_rows):
-            return self.patch(rows, facts, observed)
-        if self.exists():
-            kept = lacking_keys(self.read(), (keys or rows).select(*self.key), n_rows)
-            # An observation reports only to its own session, and a stream's batch has another
-            # than the table. So the write has to start from the observed rows.
-            both = rows.unionByName(kept, allowMissingColumns=True)
-            rows = both.select([f"`{c}`" for c in dict.fromkeys(kept.columns + both.columns)])
-        return self.replace(rows, facts, observed)
-
-    def sort_by(self, *columns: str) -> Version:
-        """Write the table again, sorted by these columns over its files. Later writes follow."""
-        return self._commit(self.read(), {}, None, None, (), [*columns, *self.key])
-
-    def _initial_rows(self) -> DataFrame:
-        if self.origin:
-            return self.spark.read.parquet(self.origin)
-        if self.initial_schema:
-            return self.spark.createDataFrame([], self.initial_schema).limit(0)
-        raise FileNotFoundError(f"no table has been committed at {self.path}")
-
-    def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in parts))
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
-    def _commit(
+    def _write(
         self,
         rows: DataFrame,
-        earlier_parts: Mapping[str, int],
+        kept_folders: Sequence[str],
         facts: Facts,
         observed: Observation | None,
         partition_by: Sequence[str],
-        order: Sequence[str] = (),
     ) -> Version:
-        taken = filter(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
-        name = f"v{max((int(other[1:]) for other in taken), default=0) + 1:08d}"
-        written = Observation()
+        name, written = self._next_name(), Observation()
         counted = rows.observe(written, F.count("*").alias("n_rows"))
-        order = order or getattr(self.latest(), "order", ())
-        # Sorting reads its input twice, first to sample it, and would count each row twice.
-        with scratch_table(counted, "unsorted") if order else nullcontext(counted) as ready:
-            in_order = ready.orderBy(*order) if order else ready
-            in_order.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
-        version = Version(
-            name,
-            parts={**earlier_parts, name: written.get["n_rows"]},
-            key=list(self.key),
-            facts={**(facts or {}), **(observed.get if observed else {})},
-            schema=rows.schema.jsonValue(),
-            order=list(order),
-        )
-        commit_file = f"{self.path}/_commits/{name}.json"
-        filesystem.write_text(self.spark, commit_file, json.dumps(asdict(version)))
-        return version
+        counted.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+        facts = {**(facts or {}), **(observed.get if observed else {})}
+        schema = rows.schema.jsonValue()
+        return self._commit(Version(name, written.get["n_rows"], [*kept_folders, name], facts, schema))
 
+    def _next_name(self) -> str:
+        taken = filter(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
+        return f"v{max((int(name[1:]) for name in taken), default=0) + 1:08d}"
 
-def project_table(spark: SparkSession, path: str, origin: str | None = None) -> Table:
-    """The table of stored projects at `path`, keyed by id. It starts from `origin`, or empty."""
-    return Table(spark, path, ("id",), origin, typed_ddl(STORED_COLUMNS))
+    def _commit(self, version: Version) -> Version:
+        marker = f"{self.path}/_commits/{version.name}.json"
+        filesystem.write_text(self.spark, marker, json.dumps(asdict(version)))
+        return version
 
 
 def count_commits(spark: SparkSession, location: str) -> int:
@@ -228,7 +148,7 @@ def count_commits(spark: SparkSession, location: str) -> int:
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """The rows at a location that holds either a `Table` or plain Parquet data."""
-    names = filesystem.list_names(spark, location)
-    if not names:
+    if not filesystem.list_names(spark, location):
         raise FileNotFoundError(f"there is no table at {location}")
-    return spark.read.parquet(location) if _is_plain_data(names) else Table(spark, location).read()
+    is_plain = holds_plain_data(spark, location)
+    return spark.read.parquet(location) if is_plain else Table(spark, location).read()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold import filesystem
+from recordfold.sinks.buckets import BucketedTable
 from recordfold.sinks.table import Facts, Table
 
 log = logging.getLogger(__name__)
@@ -47,13 +48,17 @@ class Workspace:
         """Where a streaming job saves how far it has come."""
         return f"{self.folder}/progress"
 
-    def table(self, name: str, key: tuple[str, ...] = ()) -> Table:
+    def table(self, name: str) -> Table:
         """The job's table of that name."""
-        return Table(self.spark, f"{self.folder}/{name}", key)
+        return Table(self.spark, f"{self.folder}/{name}")
 
-    def quarantine(self, name: str, key: tuple[str, ...] = ()) -> Table:
+    def keyed_table(self, name: str, key: tuple[str, ...]) -> BucketedTable:
+        """The job's table of that name, for changing its rows by key."""
+        return BucketedTable(self.spark, f"{self.folder}/{name}", key=key)
+
+    def quarantine(self, name: str) -> Table:
         """The table of what the job had to set aside under that name."""
-        return self.table(f"quarantine/{name}", key)
+        return self.table(f"quarantine/{name}")
 
     def set_aside(self, name: str, rows: DataFrame, facts: Facts = None) -> int:
         """Make `rows` the quarantine table of that name, and return how many they are."""

@@ -8,7 +8,7 @@ from recordfold.scratch import cached
 from recordfold.session import run_together
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources.archives import BAD_ARCHIVE, NOT_UTF8, OK, unpack
-from recordfold.streaming.microbatch import put_once, replace_once, start, with_running_totals
+from recordfold.streaming.microbatch import append_once, replace_once, start, with_running_totals
 
 # The tables that the job keeps in its work folder; the first also names its quarantine.
 MEMBERS_TABLE = "members"
@@ -25,11 +25,11 @@ def start_archive_intake(
     spark = archives.sparkSession
     workspace = Workspace(spark, work_dir)
     members, quarantine = workspace.table(MEMBERS_TABLE), workspace.quarantine(MEMBERS_TABLE)
-    totals = workspace.table(TOTALS_TABLE, key=("programme", "file_format"))
+    totals, key = workspace.table(TOTALS_TABLE), ("programme", "file_format")
     outcome = F.col("outcome")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*totals.key).agg(
+        counts = batch.groupBy(*key).agg(
             F.count_if("is_first").alias("n_archives"),
             F.count_if(outcome == BAD_ARCHIVE).alias("n_bad_archives"),
             F.count_if(outcome == OK).alias("n_members"),
@@ -41,9 +41,9 @@ def start_archive_intake(
         with cached(batch):
             run_together(
                 spark,
-                lambda: put_once(members, rows.where(outcome == OK).drop("outcome"), batch_id),
-                lambda: put_once(quarantine, damaged, batch_id),
-                lambda: replace_once(totals, with_running_totals(totals, counts), batch_id),
+                lambda: append_once(members, rows.where(outcome == OK).drop("outcome"), batch_id),
+                lambda: append_once(quarantine, damaged, batch_id),
+                lambda: replace_once(totals, with_running_totals(totals, counts, key), batch_id),
             )
 
     return start(unpack(archives), apply, workspace, interval)

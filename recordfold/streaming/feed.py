@@ -12,17 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordfold.functions.coerce import typed
 from recordfold.operators.completeness import percent
-from recordfold.operators.dedupe import keep_last
 from recordfold.operators.deliveries import OK, to_flat_rows, validate
 from recordfold.operators.joins import having_keys, lacking_keys
 from recordfold.plans.uploads import upsert_into
-from recordfold.scratch import scratch_table
+from recordfold.scratch import scratch_space
 from recordfold.session import run_together
-from recordfold.sinks.table import Table
+from recordfold.sinks.projects import ProjectTable
 from recordfold.sinks.workspace import Workspace
+from recordfold.sources.feed import decode_bodies
 from recordfold.streaming.microbatch import (
+    append_once,
     first_sightings,
-    put_once,
+    on_saved,
     replace_once,
     start,
     with_running_totals,
@@ -37,69 +38,64 @@ _WATCHED_FIELDS = ("startdate", "totalcost")
 _SECONDS_PER_DAY = 86_400
 
 
-def _not_outdated(deliveries: DataFrame, n_rows: int, versions: Table) -> DataFrame:
-    """The deliveries that are at least as new as the version last applied for their id.
+def _standings(feed: DataFrame) -> DataFrame:
+    """Per project of a batch, the delivery that leads so far; per rejected one, its `n_seen`.
 
-    An equal version counts, so a repeated batch upserts its rows again whichever of the two
-    tables it had committed before the stop.
+    Valid deliveries compete by id, a rejected one only with its own copies. No body is remembered.
     """
-    if not versions.exists():
-        return deliveries
-    applied = having_keys(versions.read(), deliveries.select("id"), n_rows).select(
-        "id", F.struct(*_VERSION_ORDER).alias("applied")
-    )
-    is_current = F.isnull("applied") | (F.struct(*_VERSION_ORDER) >= F.col("applied"))
-    return deliveries.join(applied, "id", "left").where(is_current).drop("applied")
+    is_ok = F.col("outcome") == OK
+    contests = validate(feed).groupBy("id", F.when(~is_ok, F.col("delivery_no")).alias("reject_no"))
+    leader = F.max(F.struct(*_VERSION_ORDER, "outcome")).alias("leader")
+    standings = contests.agg(leader, F.count("*").alias("n_seen"))
+    return standings.select("leader.delivery_no", "leader.outcome", "n_seen")
+
+
+def _due(batch: DataFrame) -> DataFrame:
+    """Of a batch's deliveries and standings: those that lead, and the rejects not seen before."""
+    values = (F.any_value(name, True).alias(name) for name in batch.drop("delivery_no").columns)
+    n_copies = F.count_if(F.isnull("outcome")).alias("n_copies")
+    merged = batch.groupBy("delivery_no").agg(*values, n_copies)
+    is_due = F.when(F.col("outcome") == OK, F.expr("n_copies > 0"))
+    return merged.where(is_due.otherwise(F.expr("n_copies = n_seen"))).drop("n_copies", "n_seen")
 
 
 def start_feed_upsert(
     feed: DataFrame,
     countries: DataFrame,
     work_dir: str,
-    target: Table,
+    target: ProjectTable,
     load_time: datetime | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the target at the latest published version of each project in the feed.
 
-    The narrow table `versions` remembers which version of each id has been applied, so a late or
-    repeated delivery never undoes a newer one. Rejected deliveries are quarantined, each once.
-    Rows are stamped with `load_time`, or else with the time of their batch.
+    The stream's state has the latest version of each id, so a late or repeated delivery never
+    undoes a newer one. Rejected deliveries are quarantined, each once. Rows are stamped with
+    `load_time`, or else with the time of their batch. A batch that is repeated upserts the same
+    rows again.
     """
     spark = feed.sparkSession
     workspace = Workspace(spark, work_dir)
-    versions = workspace.table("versions", key=("id",))
-    quarantine = workspace.quarantine("deliveries", key=("delivery_no",))
+    quarantine = workspace.quarantine("deliveries")
     is_ok = F.col("outcome") == OK
 
-    def upsert(valid: DataFrame, batch_id: int) -> None:
-        if n_rows := valid.count():
-            rows = _not_outdated(valid, n_rows, versions)
-            run_together(
-                spark,
-                lambda: upsert_into(target, rows, n_rows, load_time or datetime.now(timezone.utc)),
-                lambda: put_once(versions, rows.select("id", *_VERSION_ORDER), batch_id),
-            )
+    def upsert(rows: DataFrame) -> None:
+        if n_rows := rows.count():
+            upsert_into(target, rows, n_rows, load_time or datetime.now(timezone.utc))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Valid deliveries compete by id; a rejected one only with its own copies.
-        contenders = batch.withColumns(
-            {
-                "reject_no": F.when(~is_ok, F.col("delivery_no")),
-                "body": F.when(~is_ok, F.col("body")),
-                "record": F.when(is_ok, F.col("record")),
-            }
-        )
-        latest = keep_last(contenders, ["id", "reject_no"], _VERSION_ORDER)
-        with scratch_table(to_flat_rows(latest, countries), "deliveries") as rows:
+        records = decode_bodies(_due(batch)).withColumn("body", F.when(~is_ok, F.col("body")))
+        with scratch_space(spark, "deliveries") as scratch:
+            rows, _ = scratch.save(to_flat_rows(records, countries))
             rejected = rows.where(~is_ok).select(*feed.columns, "outcome")
             run_together(
                 spark,
-                lambda: upsert(rows.where(is_ok), batch_id),
-                lambda: put_once(quarantine, rejected, batch_id),
+                lambda: upsert(rows.where(is_ok)),
+                lambda: append_once(quarantine, rejected, batch_id),
             )
 
-    return start(validate(feed), apply, workspace, interval)
+    both = feed.unionByName(_standings(feed), allowMissingColumns=True)
+    return start(both, apply, workspace, interval)
 
 
 def start_daily_completeness(
@@ -107,8 +103,7 @@ def start_daily_completeness(
 ) -> StreamingQuery:
     """Keep counts of deliveries, valid ones and their key fields per programme and UTC day."""
     workspace = Workspace(feed.sparkSession, work_dir)
-    daily = workspace.table(DAILY_TABLE, key=("programme", "published_day"))
-    seen = workspace.table("seen", key=("delivery_no",))
+    daily, day = workspace.table(DAILY_TABLE), ("programme", "published_day")
     is_ok = F.col("outcome") == OK
     flags = {
         "n_ok": is_ok,
@@ -122,14 +117,14 @@ def start_daily_completeness(
         *(flag.alias(name) for name, flag in flags.items()),
     )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(new: DataFrame, _n_new: int, batch_id: int) -> None:
         measures = F.count("*").alias("n_deliveries"), *(F.count_if(n).alias(n) for n in flags)
+        totals = with_running_totals(daily, new.groupBy(*day).agg(*measures), day)
         ok_pct = percent(F.col("n_ok"), F.col("n_deliveries"))
-        with first_sightings(batch, batch_id, seen) as (new, _):
-            totals = with_running_totals(daily, new.groupBy(*daily.key).agg(*measures))
-            replace_once(daily, totals.withColumn("ok_pct", ok_pct), batch_id)
+        replace_once(daily, totals.withColumn("ok_pct", ok_pct), batch_id)
 
-    return start(deliveries, apply, workspace, interval)
+    handle = on_saved(workspace.spark, apply)
+    return start(first_sightings(deliveries, "delivery_no"), handle, workspace, interval)
 
 
 def start_new_projects(
@@ -138,12 +133,11 @@ def start_new_projects(
     """Append each valid project whose id is not stored, once, with a delivery that brought it."""
     workspace = Workspace(feed.sparkSession, work_dir)
     new_projects = workspace.table(NEW_PROJECTS_TABLE)
-    seen = workspace.table("seen", key=("id",))
     valid = validate(feed).where(F.col("outcome") == OK).select("id", "delivery_no", "programme")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with first_sightings(batch, batch_id, seen) as (sighted, n_sighted):
-            known = having_keys(stored.select("id"), sighted.select("id"), n_sighted)
-            put_once(new_projects, lacking_keys(sighted, known, n_sighted), batch_id)
+    def apply(sighted: DataFrame, n_sighted: int, batch_id: int) -> None:
+        known = having_keys(stored.select("id"), sighted.select("id"), n_sighted)
+        append_once(new_projects, lacking_keys(sighted, known, n_sighted), batch_id)
 
-    return start(valid, apply, workspace, interval)
+    handle = on_saved(workspace.spark, apply)
+    return start(first_sightings(valid, "id"), handle, workspace, interval)

@@ -1,22 +1,25 @@
 """Exactly-once building blocks for streams that write to a `Table`.
 
+What a stream has to remember lies in Spark's state store, so a batch touches only its own keys.
 After a stop, Spark hands the unfinished batch over again under the same id. Each commit records
 the batch that it came from, so a table takes every batch once. A job's saved progress and its
 tables therefore belong together, and live in the same work folder.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordfold.operators.joins import having_keys, lacking_keys
 from recordfold.scratch import scratch_space
 from recordfold.sinks.table import Table
 from recordfold.sinks.workspace import Workspace
 
+# A task merges this many of its rows at a time before they are shuffled to their state.
+ROWS_PER_MERGE = 200_000
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -38,55 +41,76 @@ def start(
     )
 
 
-def _lacks_batch(table: Table, batch_id: int) -> bool:
+def on_saved(spark: SparkSession, handle: Callable[[DataFrame, int, int], None]) -> BatchHandler:
+    """Have `handle` take each batch saved in the shared folder, with its size and then its id.
+
+    The state advances only if a batch is computed in full, even one that the tables have taken
+    before a stop. Read in the given session, the rows also get adaptive execution again.
+    """
+
+    def save_and_handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(spark, "batch") as scratch:
+            handle(*scratch.save(batch), batch_id)
+
+    return save_and_handle
+
+
+def lacks_batch(table: Table, batch_id: int) -> bool:
+    """Whether the table has yet to take that batch, whose id its commit must then record."""
     latest = table.latest()
     if latest and latest.facts["batch_id"] > batch_id:
         raise RuntimeError(f"{table.path} is ahead of the stream, whose saved progress is lost")
     return latest is None or latest.facts["batch_id"] < batch_id
 
 
-def put_once(table: Table, rows: DataFrame, batch_id: int, n_rows: int | None = None) -> None:
-    """Put the rows of a batch into the table, unless it has taken that batch already.
-
-    For a table with a key the rows are counted first, unless `n_rows` bounds their number.
-    """
-    if _lacks_batch(table, batch_id):
-        if n_rows is None:
-            n_rows = rows.count() if table.key else 0
-        table.put(rows, n_rows, {"batch_id": batch_id})
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Add the rows of a batch to the table, unless it has taken that batch already."""
+    if lacks_batch(table, batch_id):
+        table.append(rows, {"batch_id": batch_id})
 
 
 def replace_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Make the rows the whole of a small table, unless it has taken that batch already."""
-    if _lacks_batch(table, batch_id):
+    if lacks_batch(table, batch_id):
         table.replace(rows, {"batch_id": batch_id})
 
 
-def with_running_totals(table: Table, increments: DataFrame) -> DataFrame:
-    """The totals of a small table of counts, with those of a batch added by the table's key."""
+def with_running_totals(table: Table, increments: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The totals of a small table of counts, with those of a batch added by key."""
     if not table.exists():
         return increments
-    totals = [F.sum(name).alias(name) for name in increments.drop(*table.key).columns]
+    totals = [F.sum(name).alias(name) for name in increments.drop(*key).columns]
     earlier = table.read().select(increments.columns)
-    return increments.union(earlier).groupBy(*table.key).agg(*totals)
+    return increments.union(earlier).groupBy(*key).agg(*totals)
 
 
-@contextmanager
-def first_sightings(
-    batch: DataFrame, batch_id: int, seen: Table
-) -> Iterator[tuple[DataFrame, int]]:
-    """One row for each key of `seen` that no earlier batch brought, and how many these are.
+def merge_in_tasks(stream: DataFrame, merges: Mapping[str, str]) -> DataFrame:
+    """Merge the rows of a task that agree in all other columns, by 'first', 'min' or 'sum'.
 
-    `seen` records each key with the id of its first batch once the block has succeeded. A batch
-    that is repeated ignores its own record, and so gets the same keys again. No clock is involved.
-    Copies within a batch are merged before the shuffle.
+    Spark sends every row to the task that has the state of its key. After this step, a key that
+    holds a large share of the rows sends only a few from each task.
     """
-    with scratch_space(seen.spark, "sightings") as scratch:
-        rows, n_rows = scratch.save(batch.dropDuplicates(list(seen.key)))
-        if seen.exists():
-            earlier = seen.read().where(F.col("batch_id") < batch_id).select(*seen.key)
-            repeats = having_keys(earlier, rows.select(*seen.key), n_rows)
-            rows, n_rows = scratch.save(lacking_keys(rows, repeats, n_rows))
-        yield rows, n_rows
-        keys = rows.select(*seen.key, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        put_once(seen, keys, batch_id, n_rows)
+    names = stream.columns
+    keys = [name for name in names if name not in merges]
+
+    def merged(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(batches).group_by(keys, use_threads=False)
+        results = [f"{name}_{merges[name]}" if name in merges else name for name in names]
+        return groups.aggregate([*merges.items()]).select(results).rename_columns(names).to_batches()
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= ROWS_PER_MERGE:
+                yield from merged(held)
+                held = []
+        yield from merged(held) if held else ()
+
+    return stream.mapInArrow(merge, stream.schema.toNullable())
+
+
+def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each key, from the first batch that brings it. No clock is involved."""
+    others = dict.fromkeys(stream.drop(key).columns, "first")
+    return merge_in_tasks(stream, others).dropDuplicates([key])

@@ -1,39 +1,51 @@
 """Organization lists that stay current, and in file order, as child rows stream in."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from recordfold.functions.lists import join_items
+from recordfold.functions.lists import SEPARATOR
 from recordfold.operators.children import ORGANIZATIONS, PER_PROJECT, PROJECT_KEY, child_values
-from recordfold.operators.joins import having_keys
-from recordfold.scratch import scratch_space
-from recordfold.sinks.table import Table
+from recordfold.schema import text_ddl
 from recordfold.sinks.workspace import Workspace
-from recordfold.streaming.microbatch import put_once, start
+from recordfold.streaming.microbatch import lacks_batch, merge_in_tasks, on_saved, start
 
 # The table that the job keeps in its work folder, and its list columns.
 LISTS_TABLE = "organization_lists"
 LISTS = ("org_names", "roles", "org_countries")
 
-_LIST_KEY = [*PROJECT_KEY, "slot"]
-_ENTRY_KEY = [*_LIST_KEY, "value"]
+# Per list, its values and the first row of each.
+_STATE = "listed array<array<string>>, first_rows array<array<bigint>>, n_rows bigint"
+_TEXTS = (*PROJECT_KEY, *LISTS)
 
 
-def _moved_entries(entries: DataFrame, n_entries: int, state: Table) -> DataFrame:
-    """The entries whose value is new to its list, or now has an earlier row."""
-    known = having_keys(state.read(), entries.select(_ENTRY_KEY), n_entries)
-    compared = entries.join(known.withColumnRenamed("row_no", "known_row_no"), _ENTRY_KEY, "left")
-    return compared.where("known_row_no IS NULL OR row_no < known_row_no").drop("known_row_no")
+def _current_lists(organizations: DataFrame) -> DataFrame:
+    """The lists and the row count of each project that a batch has rows of."""
 
+    def update(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        listed, first_rows, n_rows = state.getOption or ([()] * len(LISTS), [()] * len(LISTS), 0)
+        lists = [dict(zip(*own)) for own in zip(listed, first_rows)]
+        for part in parts:
+            for *_, slot, value, row_no, n_entries in part.to_numpy().tolist():
+                if value:
+                    lists[slot][value] = min(row_no, lists[slot].get(value, row_no))
+                # Each child row has one entry in each slot, so one slot's entries count the rows.
+                n_rows += n_entries if slot == 0 else 0
+        state.update(([[*own] for own in lists], [[*own.values()] for own in lists], n_rows))
+        texts = (SEPARATOR.join(sorted(own, key=own.get)) for own in lists)
+        yield pd.DataFrame([(*key, *texts, n_rows)], columns=[*_TEXTS, "n_rows"])
 
-def _as_lists(entries: DataFrame) -> DataFrame:
-    """One row per project and list, with the joined values in that list's column."""
-    values = F.sort_array(F.collect_list(F.struct("row_no", "value")))["value"]
-    text = join_items(F.array_distinct(values)).alias("text")
-    joined = entries.groupBy("id", "programme", "slot").agg(text)
-    own = (F.when(F.col("slot") == n, F.col("text")).alias(name) for n, name in enumerate(LISTS))
-    return joined.select(*PROJECT_KEY, *own)
+    entries = PER_PROJECT.to_entries(child_values({ORGANIZATIONS.only(LISTS): organizations}))
+    entries = entries.selectExpr(*PROJECT_KEY, "slot", "value", "row_no", "1L AS n_entries")
+    projects = merge_in_tasks(entries, {"row_no": "min", "n_entries": "sum"}).groupBy(*PROJECT_KEY)
+    result = f"{text_ddl(_TEXTS)}, n_rows bigint"
+    return projects.applyInPandasWithState(
+        update, result, _STATE, "update", GroupStateTimeout.NoTimeout
+    )
 
 
 def start_organization_lists(
@@ -41,39 +53,15 @@ def start_organization_lists(
 ) -> StreamingQuery:
     """Keep each project's lists of names, roles and countries, and its row count, in a table.
 
-    The narrow table `entries` keeps the first row number of each listed value, so a late row can
-    still move its value forward. A batch builds only those lists anew in which a value has moved.
+    A project's state has the first row number of each listed value, so a late row can still move
+    its value forward. It grows with the lists, and not with the rows that repeat their values.
     """
-    spark = organizations.sparkSession
-    workspace = Workspace(spark, work_dir)
-    table = workspace.table(LISTS_TABLE, key=PROJECT_KEY)
-    state = workspace.table("entries", key=tuple(_ENTRY_KEY))
-
-    def updated_projects(counts: DataFrame, n_counts: int, rebuilt: DataFrame) -> DataFrame:
-        parts = counts.unionByName(rebuilt, allowMissingColumns=True).withColumn("age", F.lit(0))
-        if table.exists():
-            earlier = having_keys(table.read(), counts.select(*PROJECT_KEY), n_counts)
-            parts = parts.unionByName(earlier.withColumn("age", F.lit(1)))
-        newest = {name: F.min_by(name, F.when(F.isnotnull(name), F.col("age"))) for name in LISTS}
-        lists = (F.coalesce(text, F.lit("")).alias(name) for name, text in newest.items())
-        return parts.groupBy(*PROJECT_KEY).agg(*lists, F.sum("n_rows").alias("n_rows"))
+    workspace = Workspace(organizations.sparkSession, work_dir)
+    table = workspace.keyed_table(LISTS_TABLE, PROJECT_KEY)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        firsts = F.min("row_no").alias("row_no"), F.count("*").alias("n_rows")
-        entries = PER_PROJECT.to_entries(batch).groupBy(_ENTRY_KEY).agg(*firsts)
-        with scratch_space(spark, "organizations") as scratch:
-            found, n_found = scratch.save(entries)
-            listed = moved = found.where(F.col("value") != "").drop("n_rows")
-            n_moved = n_found
-            if state.exists():
-                moved, n_moved = scratch.save(_moved_entries(moved, n_found, state))
-                beside = having_keys(state.read(), moved.select(_LIST_KEY), n_moved)
-                listed = moved.unionByName(beside)
-            # Each child row has one entry in each slot, so one slot's counts add up to the rows.
-            counts = found.where(F.col("slot") == 0).select(*PROJECT_KEY, "n_rows")
-            # The state goes last: a batch that is repeated must find the same values moved.
-            put_once(table, updated_projects(counts, n_found, _as_lists(listed)), batch_id, n_found)
-            put_once(state, moved, batch_id, n_moved)
+    def apply(lists: DataFrame, n_projects: int, batch_id: int) -> None:
+        if lacks_batch(table, batch_id):
+            table.put(lists, n_projects, {"batch_id": batch_id})
 
-    values = child_values({ORGANIZATIONS.only(LISTS): organizations})
-    return start(values, apply, workspace, interval)
+    handle = on_saved(workspace.spark, apply)
+    return start(_current_lists(organizations), handle, workspace, interval)

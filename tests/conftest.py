@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from recordfold.sinks.table import project_table
+from recordfold.sinks.projects import project_table
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources.tables import table_path
 from tests.support import odd_data
@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # On tables this small, nearly all the time goes into planning, compiling and allocating.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")

@@ -83,3 +83,19 @@ def assert_same_rows(actual, expected):
         assert found.keys() == wanted.keys(), found.keys() ^ wanted.keys()
         differences = {c: (found[c], wanted[c]) for c in found if not _equal(found[c], wanted[c])}
         assert not differences, f"{list(found.items())[:2]}: {str(differences)[:1500]}"
+
+
+def rows_scanned(frame):
+    """Compute a DataFrame, and return how many rows its file scans could not pass over."""
+
+    def scanned(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return scanned(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return scanned(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(scanned(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return scanned(frame._jdf.queryExecution().executedPlan())

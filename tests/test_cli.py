@@ -22,6 +22,7 @@ JOBS = [
     "delete-matching --target {target} --start-from {stored} --work {work} --pattern GR-%",
     "delete-unlisted --input {data} --target {target} --start-from {stored} --work {work}",
     "lay-out --target {target} --start-from {stored}",
+    "index --target {target} --start-from {stored}",
     "migrate --target {target} --start-from {stored} --work {work}",
     "backfill-countries --input {data} --target {target} --start-from {stored}",
     "export-pages --table {stored} --output {out} --page-size 10",

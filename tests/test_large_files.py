@@ -12,7 +12,7 @@ from recordfold import cli, filesystem
 from recordfold.operators import json_bundles
 from recordfold.plans import extraction, intake, loads
 from recordfold.queries import bundles, consolidation
-from recordfold.sinks.table import project_table
+from recordfold.sinks.projects import project_table
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources import archives, pieces, tasks
 from recordfold.sources.folders import list_files, read_file_folders, read_zip_folders

@@ -7,7 +7,7 @@ import pytest
 
 from recordfold.plans import loads
 from recordfold.queries import loading_sql
-from recordfold.sinks.table import project_table
+from recordfold.sinks.projects import project_table
 from recordfold.sources.countries import read_countries
 from recordfold.sources.folders import read_zip_folders
 from tests.support.model import LOAD_TIME

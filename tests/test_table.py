@@ -1,18 +1,22 @@
-"""A table shows whole commits only, and patches read like a rewrite."""
+"""A table shows whole commits only, and a change by key writes only its own buckets."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from recordfold.schema import STORED_COLUMNS
-from recordfold.sinks.table import Table, project_table, read_table
+from recordfold.sinks import buckets
+from recordfold.sinks.buckets import BucketedTable
+from recordfold.sinks.projects import project_table
+from recordfold.sinks.table import Table, read_table
 from tests.support.tables import plan_of
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a table"), key=("id",))
+    return BucketedTable(spark, str(tmp_path / "a table's 100%"), key=("id",))
 
 
 def labelled(spark, start, end, label):
@@ -36,32 +40,54 @@ def test_data_without_its_commit_file_is_invisible(spark, table):
         read_table(spark, table.path)
 
 
-def test_patches_override_by_key_until_they_outgrow_their_share(spark, table):
-    expected, n_parts = dict.fromkeys(range(20), -1), []
-    table.put(labelled(spark, 0, 20, -1), 20)
-    for step in range(5):
-        n_parts.append(len(table.put(labelled(spark, 17 + step, 20 + step, step), 3).parts))
-        expected |= dict.fromkeys(range(17 + step, 20 + step), step)
+def test_a_failed_change_leaves_every_bucket_as_it_was(spark, table):
+    table.put(labelled(spark, 0, 100, 0), 100)
+    doomed = spark.range(100).selectExpr("id", "IF(id < 99, 1, raise_error('made-up')) AS label")
+    with pytest.raises(Exception, match="made-up"):
+        table.put(doomed, 100)
+    assert dict(table.read().collect()) == dict.fromkeys(range(100), 0)
+    assert not [one for one in spark.catalog.listTables() if one.name.startswith("recordfold")]
+
+
+def test_rows_override_by_key_and_the_buckets_double_as_the_table_grows(spark, table, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 10)
+    expected, n_buckets = {}, []
+    for step, (start, end) in enumerate([(0, 20), (17, 40), (39, 150), (5, 6)]):
+        n_buckets.append(table.put(labelled(spark, start, end, step), end - start).n_buckets)
+        expected |= dict.fromkeys(range(start, end), step)
         assert sorted(read_table(spark, table.path).collect()) == sorted(expected.items())
-    assert n_parts == [2, 1, 2, 1, 2]
+    assert n_buckets == [8, 8, 16, 16]
+    assert not re.search("Exchange|Join|Union", plan_of(table.read()))
+
 
+def test_a_delete_writes_one_bucket_and_an_emptied_bucket_ends(spark, table):
+    table.put(labelled(spark, 0, 100, 0), 100)
+    before = {path: path.read_bytes() for path in Path(table.path).rglob("*.parquet")}
+    read_before = set(table.read().inputFiles())
+    # The key has another type than the stored one, and so another hash.
+    version = table.delete(spark.sql("SELECT CAST(7 AS INT) AS id"), 1)
+    assert len(read_before - set(table.read().inputFiles())) == 1 and version.n_rows < 25
+    assert all(path.read_bytes() == content for path, content in before.items())
+    assert sorted(dict(table.read().collect())) == [n for n in range(100) if n != 7]
 
-def test_reading_a_patched_table_shuffles_only_the_patches(spark, table, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    table.replace(labelled(spark, 0, 20, 0))
-    table.patch(labelled(spark, 0, 2, 1))
-    assert plan_of(table.read()).count("Exchange hashpartitioning") == 1
+    neighbours = spark.read.parquet(f"{table.path}/{version.name}")
+    assert len(table.delete(neighbours, version.n_rows).folders) == 7
+    assert table.read().count() == 99 - version.n_rows
+    assert table.delete(spark.range(100), 100).folders == [] and table.read().collect() == []
+    table.put(labelled(spark, 7, 8, 1), 1)
+    assert table.read().collect() == [(7, 1)]
 
 
-def test_a_large_change_is_no_patch(spark, table):
-    table.replace(labelled(spark, 0, 20, 0))
-    assert table.takes_patch(5) and not table.takes_patch(6)
+def test_repeated_changes_leave_no_more_files_in_a_bucket(spark, table):
+    for step in range(4):
+        table.put(labelled(spark, 50 * step, 50 * step + 100, step), 100)
+    assert len(table.read().inputFiles()) <= 2 * buckets.MIN_BUCKETS
 
 
 def test_a_table_without_key_appends(spark, tmp_path):
     log = Table(spark, str(tmp_path))
     for step in range(3):
-        log.put(labelled(spark, 0, 1, step), 1)
+        log.append(labelled(spark, 0, 1, step))
     assert sorted(log.read().collect()) == [(0, 0), (0, 1), (0, 2)]
 
 
@@ -76,7 +102,8 @@ def test_the_first_change_copies_the_origin_and_never_alters_it(spark, tmp_path)
     origin = tmp_path / "origin"
     labelled(spark, 0, 2, 0).write.parquet(str(origin))
     before = {path: path.read_bytes() for path in origin.iterdir()}
-    Table(spark, str(tmp_path / "copy"), ("id",), str(origin)).put(labelled(spark, 1, 3, 1), 2)
+    copy = BucketedTable(spark, str(tmp_path / "copy"), str(origin), key=("id",))
+    copy.put(labelled(spark, 1, 3, 1), 2)
     assert dict(read_table(spark, str(tmp_path / "copy")).collect()) == {0: 0, 1: 1, 2: 1}
     assert {path: path.read_bytes() for path in origin.iterdir()} == before
 

@@ -1,20 +1,14 @@
-"""Uploads keep every supplied value, spare the stored table its shuffle and keep its layout."""
+"""Uploads keep every supplied value, whatever the case of its column's name."""
 
 import json
-from datetime import date
-from itertools import pairwise
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from recordfold.operators.stored_lists import Search
-from recordfold.plans import exports, maintenance, uploads
-from recordfold.sinks.table import Table, project_table
-from recordfold.sources.tables import table_path
+from recordfold.plans import exports, uploads
 from tests.support.model import LOAD_TIME
-from tests.support.tables import assert_same_rows, plan_of, read_rows, rows_of
+from tests.support.tables import rows_of
 
 MIXED_CASE = {"ID": "new", "frameworkProgramme": "F", "euroSciVoc_labels": "x", "totalCost": 2.5}
 LOWER_CASE = {name.lower(): value for name, value in MIXED_CASE.items()}
@@ -48,39 +42,3 @@ def test_names_that_differ_only_in_case_change_nothing(
     with pytest.raises(ValueError, match="differ only in case"):
         uploads.upsert_staged(spark, staged, workspace.folder, target, LOAD_TIME)
     assert target.latest() is None
-
-
-def test_a_small_first_upsert_moves_no_untouched_row(spark, target, configure, monkeypatch):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    written, replace = [], Table.replace
-    monkeypatch.setattr(Table, "replace", lambda *args: written.append(args[1]) or replace(*args))
-    incoming = spark.range(100).selectExpr("string(id) AS id", "'t' AS title")
-    uploads.upsert_into(target, incoming, 100, LOAD_TIME)
-    changed, untouched = plan_of(written[0]).split("LeftAnti, BuildRight")
-    assert "Exchange hashpartitioning" not in untouched
-    assert changed.rindex("Exchange hashpartitioning") < changed.index("LeftSemi, BuildRight")
-
-
-def test_a_laid_out_table_stays_sorted_over_its_files(spark, sample_dir, tmp_path, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-    stored, staged = (table_path(sample_dir, f"{name}_projects") for name in ("stored", "staged"))
-    plain, laid_out = (project_table(spark, str(tmp_path / name), stored) for name in "ab")
-    maintenance.lay_out(laid_out)
-    assert_same_rows(rows_of(laid_out.read()), read_rows(sample_dir, "stored_projects"))
-
-    reopened = project_table(spark, laid_out.path)
-    first, second = (
-        uploads.upsert_staged(spark, staged, str(tmp_path / "work"), table, LOAD_TIME)
-        for table in (plain, reopened)
-    )
-    assert first == second and plain.latest().n_rows == reopened.latest().n_rows
-    assert_same_rows(rows_of(reopened.read()), rows_of(plain.read()))
-
-    files = sorted(Path(reopened.path, reopened.latest().name).glob("*.parquet"))
-    places = pq.read_table(files, columns=["programmesource", "startdate"]).drop_null().to_pylist()
-    assert len(files) > 4 and all([*a.values()] <= [*b.values()] for a, b in pairwise(places))
-    search = Search(programmesource="p", first_start=date(2020, 1, 1), acronym="A")
-    pushed = plan_of(search.run(reopened.read())).partition("PushedFilters")[2]
-    for condition in ("EqualTo(programmesource,p)", "EqualTo(acronym,A)", "OrEqual(startdate"):
-        assert condition in pushed

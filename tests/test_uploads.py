@@ -70,15 +70,13 @@ def test_upsert_accounts_for_every_row_and_can_be_repeated(odd_dir, workspace, t
 
 
 @pytest.mark.parametrize("columns", [None, ["title"]], ids=["whole_rows", "one_column"])
-def test_a_patch_gives_the_same_table_as_a_rewrite(target, job, monkeypatch, columns):
+def test_a_change_of_buckets_gives_the_same_table_as_a_rewrite(target, job, columns):
     before = target.read()
     rewriting = uploads.upsert_staged(*job, update_columns=columns)
     rewritten = rows_of(target.read())
 
-    target.replace(before)
-    monkeypatch.setattr("recordfold.sinks.table.MAX_PATCHED_SHARE", 10)
+    target.lay_out(before, before.count())
     assert uploads.upsert_staged(*job, update_columns=columns) == rewriting
-    assert target.latest().n_rows == rewriting.n_inserted + rewriting.n_updated < len(rewritten)
     assert_same_rows(rows_of(target.read()), rewritten)
 
 
