@@ -7,6 +7,8 @@ the integers modulo a prime, so nothing is rounded.
 Arrays have one column per block, so that each step of the transform runs along whole rows.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 # Primes of 31 bits with a root of unity of order 2^26, each with a generator of its group.
@@ -15,65 +17,83 @@ MAX_LENGTH = 1 << 26
 
 
 def _reduce(values: np.ndarray, prime: int) -> np.ndarray:
-    """Reduce the values in place. NumPy divides by a constant much faster than it takes a rest."""
-    multiples = values // np.uint64(prime)
-    multiples *= np.uint64(prime)
-    values -= multiples
-    return values
+    """The rests, in 32 bits. NumPy divides by a constant much faster than it takes a rest."""
+    return values.astype(np.uint32) - (values // prime).astype(np.uint32) * np.uint32(prime)
 
 
-def _reduce_sums(values: np.ndarray, prime: int) -> None:
+def _reduce_sums(values: np.ndarray, prime: int) -> np.ndarray:
     """Reduce, in place, values under twice the prime. Those under the prime would wrap around."""
-    np.minimum(values, values - np.uint64(prime), out=values)
+    return np.minimum(values, values - np.uint32(prime), out=values)
+
+
+class _Factors(NamedTuple):
+    """Numbers to multiply rows by, with the scaled quotients that spare the division (Shoup)."""
+
+    values: np.ndarray
+    quotients: np.ndarray
+    prime: int
+
+    @classmethod
+    def of(cls, values: np.ndarray, prime: int) -> "_Factors":
+        column = values.astype(np.uint64)[:, None]
+        return cls(column.astype(np.uint32), (column << np.uint64(32)) // prime, prime)
 
+    def times(self, rows: np.ndarray) -> np.ndarray:
+        upper_halves = (rows * self.quotients).astype("<u8", copy=False).view("<u4")[..., 1::2]
+        products = rows * self.values
+        products -= upper_halves * np.uint32(self.prime)
+        return _reduce_sums(products, self.prime)
 
-def _powers(base: int, count: int, prime: int) -> np.ndarray:
-    powers = np.ones(1, np.uint64)
-    while len(powers) < count:
-        further = powers * np.uint64(pow(base, len(powers), prime))
-        powers = np.append(powers, _reduce(further, prime))
-    return powers[:, None]
 
+def _twiddles(length: int, prime: int) -> list[_Factors]:
+    """The powers of a root of unity that each stage needs, widest first. The last needs none."""
+    root, powers = pow(GENERATORS[prime], (prime - 1) // length, prime), np.ones(1, np.uint64)
+    while len(powers) < length // 2:
+        powers = np.append(powers, powers * pow(root, len(powers), prime) % prime)
+    return [_Factors.of(powers[:: 1 << level], prime) for level in range(length.bit_length() - 2)]
 
-def _stages(values: np.ndarray, root: int, prime: int) -> list[tuple[np.ndarray, ...]]:
-    """Per stage, widest first: views of the two sides of all butterflies, and their twiddles."""
-    twiddles, stages = _powers(root, len(values) // 2, prime), []
-    for level in range(len(values).bit_length() - 1):
-        sides = values.reshape(1 << level, 2, -1, values.shape[1])
-        stages.append((sides[:, 0], sides[:, 1], twiddles[:: 1 << level]))
-    return stages
 
+def _sides(values: np.ndarray, span: int) -> np.ndarray:
+    """Views of the two sides of all butterflies whose rows lie `span` apart."""
+    return values.reshape(-1, 2, span, values.shape[1]).swapaxes(0, 1)
 
-def _transform(values: np.ndarray, root: int, prime: int) -> np.ndarray:
-    """The spectrum of each column, in bit-reversed order (Gentleman and Sande)."""
-    values = _reduce(np.array(values, np.uint64, order="C"), prime)
-    for low, high, twiddles in _stages(values, root, prime):
-        turned = low + np.uint64(prime)
-        turned -= high
-        turned *= twiddles
-        low += high
-        _reduce_sums(low, prime)
-        high[:] = _reduce(turned, prime)
-    return values
 
+def _butterflies(values: np.ndarray, span: int, prime: int) -> None:
+    """Replace each such pair of rows by its sum and its difference."""
+    low, high = _sides(values, span)
+    negated = np.uint32(prime) - high
+    negated += low
+    low += high
+    high[:] = negated
+    _reduce_sums(values, prime)
 
-def _transform_back(spectrum: np.ndarray, root: int, prime: int) -> np.ndarray:
-    """Undo `_transform`, in place (Cooley and Tukey)."""
-    for low, high, twiddles in reversed(_stages(spectrum, pow(root, -1, prime), prime)):
-        turned = _reduce(high * twiddles, prime)
-        np.subtract(low + np.uint64(prime), turned, out=high)
-        low += turned
-        _reduce_sums(spectrum, prime)
-    return _reduce(spectrum * np.uint64(pow(len(spectrum), -1, prime)), prime)
+
+def _turn(values: np.ndarray, twiddles: _Factors) -> None:
+    _, high = _sides(values, len(twiddles.values))
+    high[:] = twiddles.times(high)
 
 
 def convolve(left: np.ndarray, right: np.ndarray, prime: int) -> np.ndarray:
-    """The cyclic convolution of each pair of columns, whose length is a power of two."""
-    if len(left) > MAX_LENGTH:
+    """The cyclic convolution of each pair of columns, whose length is a power of two.
+
+    The spectra stay in bit-reversed order, between Gentleman and Sande's stages and Cooley and
+    Tukey's. Transforming a second time gives the values back, scaled and in reverse.
+    """
+    if (length := len(left)) > MAX_LENGTH:
         raise ValueError(f"the primes allow transforms of at most {MAX_LENGTH} values")
-    root = pow(GENERATORS[prime], (prime - 1) // len(left), prime)
-    product = _transform(left, root, prime) * _transform(right, root, prime)
-    return _transform_back(_reduce(product, prime), root, prime)
+    stages = _twiddles(length, prime)
+    spectra = np.ascontiguousarray(_reduce(np.hstack([left, right]), prime))
+    for twiddles in stages:
+        _butterflies(spectra, len(twiddles.values), prime)
+        _turn(spectra, twiddles)
+    _butterflies(spectra, 1, prime)
+
+    product = _reduce(np.multiply(*np.hsplit(spectra, 2), dtype=np.uint64), prime)
+    _butterflies(product, 1, prime)
+    for twiddles in reversed(stages):
+        _turn(product, twiddles)
+        _butterflies(product, len(twiddles.values), prime)
+    return _Factors.of(np.array([pow(length, -1, prime)]), prime).times(product[-np.arange(length)])
 
 
 def squared_differences(blocks: np.ndarray, windows: np.ndarray, prime: int) -> np.ndarray:
@@ -81,11 +101,12 @@ def squared_differences(blocks: np.ndarray, windows: np.ndarray, prime: int) ->
     size = len(blocks)
     mirrored = np.concatenate([blocks[::-1], np.zeros_like(blocks)])
     products = convolve(mirrored, windows, prime)[size - 1 : -1]
-    squares = _reduce(windows * windows, prime)
+    squares = np.square(np.concatenate([blocks, windows[:-1]]), dtype=np.uint64)
+    if 3 * size * int(squares.max()) >= 2**63:
+        squares %= prime
     running = np.cumsum(squares, axis=0)
-    of_stretches = running[size - 1 : -1] - running[:size] + squares[:size]
-    of_blocks = _reduce(blocks * blocks, prime).sum(axis=0)
-    return _reduce(of_blocks + of_stretches + np.uint64(2 * prime) - products - products, prime)
+    of_blocks, of_stretches = running[size - 1], running[2 * size - 1 :] - running[size - 1 : -size]
+    return _reduce(of_blocks + of_stretches + 2 * (np.uint32(prime) - products), prime)
 
 
 def occurrences(blocks: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -95,7 +116,6 @@ def occurrences(blocks: np.ndarray, windows: np.ndarray) -> np.ndarray:
     as long. A sum is 0 if it is a multiple of primes whose product it cannot reach, so a further
     prime is asked only about the blocks that the earlier ones leave in doubt.
     """
-    blocks, windows = blocks.astype(np.uint64), windows.astype(np.uint64)
     largest_sum = len(blocks) * int(max(blocks.max(), windows.max())) ** 2
     modulus, *others = GENERATORS
     is_zero = squared_differences(blocks, windows, modulus) == 0
