@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordfold.llm import mixing, pieces
 from recordfold.llm.host_rules import judge_by_host
 from recordfold.llm.minhash import near_duplicates
-from recordfold.llm.queries import SOURCE_WEIGHTS, piece_model
+from recordfold.llm.queries import PIECE_MODEL_FILE, SOURCE_WEIGHTS, piece_model, tokenizer_file
 from recordfold.llm.resampling import select_like_labelled
 from recordfold.llm.session import with_small_batches
 from recordfold.llm.tables import read_table
@@ -23,6 +23,8 @@ def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep the documents that a sample towards the labelled good ones draws.
 
     Null and empty texts go, repeated rows share their fate, and without labels all others stay.
+    Long texts are weighed whole, and draws that tie at the cut stay. Extra columns pass through
+    whatever their names, and an empty table stays empty.
     """
     return kept_documents(docs, select_like_labelled(docs, read_table(spark, sf_dir, "labels")))
 
@@ -32,6 +34,8 @@ def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule, and all those of sources that mostly do.
 
     Null and empty texts go, repeated rows share their fate, and null is a source like any other.
+    Long texts are measured whole, and one just at a limit passes. Extra columns pass through
+    whatever their names, and an empty table stays empty.
     """
     return kept_documents(docs, judge_by_host(docs))
 
@@ -40,7 +44,9 @@ def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each class of texts whose five-word shingles are 0.8 similar or more.
 
-    Of repeated rows one stays. Null and empty texts are like no other, and stay.
+    Of repeated rows one stays. Null and empty texts are like no other, and stay. Long texts are
+    compared whole, and near copies that tie in id go by their hash. Extra columns pass through
+    whatever their names, and an empty table stays empty.
     """
     return kept_documents_once(docs, near_duplicates(docs))
 
@@ -48,14 +54,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out each source, the null one too, until it has its share of the words.
 
-    A document comes out once per epoch under its own id. Null and empty texts go.
+    A document comes out once per epoch under its own id. Null and empty texts go. A text, long
+    or short, is cut only where its source's budget ends; repeated rows tie there and share the cut.
+    Extra columns pass through whatever their names, and an empty table stays empty.
     """
     return mixing.mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 @with_small_batches
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into its piece ids, and decode these as a check. A null text has no ids."""
+    """Turn each row into its piece ids, and decode these as a check.
+
+    A null or empty text has no ids, and a long one is encoded whole. Repeated rows give repeated
+    results, extra columns are ignored, and an empty table gives an empty result.
+    """
     return pieces.encode(docs, piece_model())
 
 
@@ -70,6 +82,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`. An empty table gives an empty result."""
+    # Only the last stage needs the tokenizer, but its absence should show before the first.
+    tokenizer_file(PIECE_MODEL_FILE)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)

@@ -13,25 +13,27 @@ A large group that is looser would spread over more cells than a search visits,
 its own, a hub. All vectors within the linking angle of its centre reside there, and all within
 twice that angle visit it. By the triangle inequality, every link of its residents is then found.
 
-Last, the vectors of each cluster are gathered in one cell and all compared with each other. So the
-links within a group are complete whatever its size and shape, and whether or not it was sampled.
+Last, the vectors of each cluster that is small or densely linked are gathered in one cell and all
+compared with each other. So the links within such a group are complete, whether or not it was
+sampled, at a cost in proportion to their number. A long chain keeps the links that the index found.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from recordfold.llm.classes import distinct_contents, relabel, with_class
 from recordfold.llm.multi_index import MultiIndex, linked_pairs, unit
 from recordfold.llm.words import list_array, struct_array
 from recordfold.operators.components import connected_components
-from recordfold.operators.joins import broadcast_if_small, lookup
+from recordfold.operators.joins import broadcast_if_small, lacking_keys, lookup
 from recordfold.operators.sampling import uniform_sample
 from recordfold.scratch import ScratchSpace, materialize, scratch_space
 
@@ -42,8 +44,13 @@ MIN_SAMPLE_PER_CODE = 16
 MAX_COSINES = 1 << 19
 # A crowd is recognised by having this many members among this many sampled vectors.
 MIN_CROWD, CROWD_SAMPLE = 4, 2048
+# Each length has an index of its own, but a further one with fewer vectors is a single cell.
+MIN_INDEXED = 256
+# A cluster is dense if it has at most this many times as many vectors as a typical one has links.
+MAX_SPARSENESS = 1000
 
 _DISTRICT = ["label", "length", "district"]
+_CROWD = ["label", "length", "crowd"]
 _NO_CROWD = -1
 _SUMMARY = "node long, n_links long, anchor long"
 
@@ -98,45 +105,47 @@ def _cells(index: MultiIndex, units: np.ndarray, to_hubs: np.ndarray, cosine: fl
     return list_array(cells[is_visited], is_visited.sum(axis=1))
 
 
-def _with_visits(contents: DataFrame, n_contents: int, settings: Settings) -> DataFrame:
-    """Add the `cells` to visit and the `crowd`. For the index, odd lengths are cut or padded."""
-    lengths = contents.groupBy("length").count().orderBy(F.desc("count"), "length")
-    length = lengths.first()["length"]
-    padding = F.array_repeat(F.lit(0).cast("float"), length - F.col("length"))
-    fitted = F.slice(F.concat("embedding", padding), 1, length)
-
-    lot, kind = F.col("fingerprint.low"), F.xxhash64("label", "length")
-    lots = contents.select(lot.alias("lot"), kind.alias("kind"), "length", fitted.alias("vector"))
-    sample = uniform_sample(lots, "lot", settings.max_sample, n_contents).toArrow().sort_by("lot")
-    wanted = math.ceil(math.sqrt(n_contents / VECTORS_PER_CELL))
-    n_codes = max(1, min(wanted, len(sample) // MIN_SAMPLE_PER_CODE))
-    points = _units(sample["vector"].combine_chunks(), length)
+def _indexed(contents: DataFrame, size: Row, settings: Settings) -> DataFrame:
+    """Add the `cells` to visit and the `crowd` to all vectors of one length."""
+    length = size.length
+    lots = contents.select(F.col("fingerprint.low").alias("lot"), F.xxhash64("label"), "embedding")
+    sample = uniform_sample(lots, "lot", settings.max_sample, size.n_vectors)
+    _, kinds, embeddings = sample.toArrow().sort_by("lot").columns
+    # Labels share the codebooks but no cell's residents, so the largest label sets their size.
+    wanted = math.ceil(math.sqrt(size.n_of_largest_label / VECTORS_PER_CELL))
+    n_codes = max(1, min(wanted, len(kinds) // MIN_SAMPLE_PER_CODE))
+    points = _units(embeddings.combine_chunks(), length)
     index = MultiIndex.fit(points, n_codes, settings.min_cosine, settings.target_recall)
 
     # The cosine of half the linking angle, with a margin for rounding.
     within = math.sqrt((1 + settings.min_cosine) / 2) + 1e-12
     centres = _crowd_centres(points[:CROWD_SAMPLE], within)
     hubs = _crowd_centres(points[:CROWD_SAMPLE], settings.min_cosine)
-
-    def to_hubs(units: np.ndarray, lengths: pa.Array) -> np.ndarray:
-        # Cutting changes angles, so vectors of odd lengths keep to the index.
-        return np.where(lengths.to_numpy()[:, None] == length, units @ hubs.T, -np.inf)
-
-    is_outside = (to_hubs(points, sample["length"]) < settings.min_cosine).all(axis=1)
-    kinds = sample["kind"].to_numpy()
-    pairs = linked_pairs(points[is_outside], kinds[is_outside], settings.min_cosine)
+    is_outside = (points @ hubs.T < settings.min_cosine).all(axis=1)
+    pairs = linked_pairs(points[is_outside], kinds.to_numpy()[is_outside], settings.min_cosine)
     index = index.reaching(pairs, settings.target_recall)
 
     @F.arrow_udf("cells array<int>, crowd long")
-    def locate(vectors: pa.Array, lengths: pa.Array) -> pa.Array:
+    def locate(vectors: pa.Array) -> pa.Array:
         units = _units(vectors, length)
-        cells = _cells(index, units, to_hubs(units, lengths), settings.min_cosine)
+        cells = _cells(index, units, units @ hubs.T, settings.min_cosine)
         return struct_array(cells=cells, crowd=_first_within(units @ centres.T, within))
 
-    crowd = F.when(F.col("length") == length, F.col("place.crowd")).otherwise(_NO_CROWD)
-    return contents.withColumn("place", locate(fitted, "length")).select(
-        "node", "copies", "label", "length", "embedding", "place.cells", crowd.alias("crowd")
-    )
+    return contents.withColumn("place", locate("embedding")).select(*contents.columns, "place.*")
+
+
+def _with_visits(contents: DataFrame, settings: Settings) -> DataFrame:
+    """Add the `cells` to visit and the `crowd`, by the index of each vector's own length."""
+    sizes = contents.groupBy("length", "label").count().groupBy("length")
+    sizes = sizes.agg(F.sum("count").alias("n_vectors"), F.max("count").alias("n_of_largest_label"))
+    # So many vectors of each of n lengths hold n^2 values and more, so these rows are few.
+    common = sizes.where(F.col("n_vectors") >= MIN_INDEXED).collect()
+    common = common or sizes.orderBy(F.desc("n_vectors"), "length").take(1)
+    length = F.col("length")
+    parts = [_indexed(contents.where(length == size.length), size, settings) for size in common]
+    rare = contents.where(~length.isin([size.length for size in common]))
+    parts.append(rare.withColumns({"cells": F.array(F.lit(0)), "crowd": F.lit(_NO_CROWD)}))
+    return reduce(DataFrame.union, parts).drop("fingerprint", "first_id")
 
 
 def _wards(stays: DataFrame, settings: Settings) -> DataFrame:
@@ -185,11 +194,11 @@ def _tiles(vectors: DataFrame, settings: Settings, scratch: ScratchSpace) -> Dat
 def _within_crowds(vectors: DataFrame) -> DataFrame:
     """What a tile would report of the links between the members of each crowd and label."""
     members = vectors.where(F.col("crowd") != _NO_CROWD)
-    crowds = members.groupBy("label", "crowd").agg(
+    crowds = members.groupBy(_CROWD).agg(
         F.sum("copies").alias("total"), F.min("node").alias("anchor")
     )
     n_links = (F.col("total") - F.col("copies")).alias("n_links")
-    return lookup(members, crowds, ["label", "crowd"]).select("node", n_links, "anchor")
+    return lookup(members, crowds, _CROWD).select("node", n_links, "anchor")
 
 
 def _links(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
@@ -248,19 +257,32 @@ def _compare(vectors: DataFrame, settings: Settings, scratch: ScratchSpace) -> D
     return scratch.save(found.union(_within_crowds(vectors)))[0]
 
 
+def _in_dense_clusters(found: DataFrame, n_contents: int) -> DataFrame:
+    """The `node` and `cluster` of the linked vectors whose cluster is worth comparing in full."""
+    clusters = connected_components(found.select("node", "anchor"))
+    degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    # In a geometric mean, the few links to a vector with very many copies count for little.
+    typical = 2 ** F.avg(F.ceil(F.log2(F.col("n_links") + 1)))
+    is_dense = (F.count("*") <= MAX_SPARSENESS * typical).alias("is_dense")
+    kinds = lookup(clusters, degrees, ["node"], n_contents).groupBy("cluster").agg(is_dense)
+    return lookup(clusters, kinds, ["cluster"], n_contents).where("is_dense").drop("is_dense")
+
+
 def _search(
     contents: DataFrame, n_contents: int, settings: Settings, scratch: ScratchSpace
 ) -> DataFrame:
     if not n_contents:
         return contents.sparkSession.createDataFrame([], _SUMMARY)
-    vectors, _ = scratch.save(_with_visits(contents, n_contents, settings))
-    clusters = connected_components(_compare(vectors, settings, scratch).select("node", "anchor"))
+    vectors, _ = scratch.save(_with_visits(contents, settings))
+    found = _compare(vectors, settings, scratch)
+    dense, n_dense = scratch.save(_in_dense_clusters(found, n_contents))
 
     # Small clusters share cells, so that a tile holds many of them.
-    cell = F.pmod(F.xxhash64("cluster"), F.lit(math.ceil(n_contents / VECTORS_PER_CELL)))
-    linked = lookup(vectors, clusters, ["node"], n_contents).where(F.col("cluster").isNotNull())
-    gathered = linked.withColumn("cells", F.array(cell.cast("int"))).drop("cluster")
-    return _compare(gathered, settings, scratch)
+    cell = F.pmod(F.xxhash64("cluster"), F.lit(n_dense // VECTORS_PER_CELL + 1))
+    members = vectors.join(broadcast_if_small(dense, n_dense), "node")
+    gathered = members.withColumn("cells", F.array(cell.cast("int"))).drop("cluster")
+    sparse = lacking_keys(found, dense.select("node"), n_dense)
+    return sparse.unionByName(_compare(gathered, settings, scratch))
 
 
 def near_duplicate_vectors(vectors: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -268,13 +290,13 @@ def near_duplicate_vectors(vectors: DataFrame, settings: Settings = Settings())
 
     Only vectors of one label and one length are compared, in double precision. `n_links` counts the
     other rows linked directly, `component_id` is the smallest id that links reach, and the row that
-    has it is kept. Every link within a component is counted. Two components stay apart only if the
-    search misses all links between them; see `Settings`.
+    has it is kept, as are all rows that tie with that id. Every link within a small or dense
+    component is counted. Other links are found at the recall of the search; see `Settings`.
 
     A row is linked with nothing, and kept, if its label or vector is null, or if the vector is
     empty, zero, or holds a null or a value that is not finite. Equal vectors, repeated rows among
-    them, are always linked. A row without id is kept only if no row of its class has one. An empty
-    table gives an empty result.
+    them, are always linked. A row without id is kept only if no row of its class has one. Vectors of
+    any length count whole, other columns are ignored, and an empty table gives an empty result.
     """
     is_usable = (
         F.col("label").isNotNull()

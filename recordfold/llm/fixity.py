@@ -62,11 +62,14 @@ def build_forest(
     return Forest(tuple(replicas), (*levels, nodes))
 
 
-def _status(copy: Column, readable: Column) -> Column:
+def _status(copy: Column, copies: Column, n_replicas: int) -> Column:
+    readable = F.filter(copies, lambda other: other["is_readable"])
     n_alike = F.size(F.filter(readable, lambda other: other["digest"] == copy["digest"]))
+    most_have_none = 2 * F.size(copies) < n_replicas
     return (
-        F.when(copy.isNull(), "missing")
+        F.when(copy.isNull(), F.when(most_have_none, "intact").otherwise("missing"))
         .when(~copy["is_readable"], "unreadable")
+        .when(most_have_none, "surplus")
         .when(2 * n_alike > F.size(readable), "intact")
         .otherwise("conflicting")
     )
@@ -100,7 +103,7 @@ def _compare(leaves: DataFrame, replicas: tuple[str, ...]) -> DataFrame:
     )
     rows = records.withColumn("replica", F.explode(F.lit(list(replicas))))
     own = F.get(F.filter("copies", lambda other: other["replica"] == F.col("replica")), 0)
-    status = _status(own, F.filter("copies", lambda other: other["is_readable"]))
+    status = _status(own, F.col("copies"), len(replicas))
     length = own["length"].alias("length")
     return rows.select("file", "offset", "replica", "record_id", length, status.alias("status"))
 
@@ -108,7 +111,9 @@ def _compare(leaves: DataFrame, replicas: tuple[str, ...]) -> DataFrame:
 def audit(forest: Forest) -> DataFrame:
     """Where replicas differ: per file, offset and replica, the record's id, length and `status`.
 
-    - `missing`: the replica lacks what another has there, as when its file is absent or cut off.
+    - `missing`: the replica lacks what at least half have there, as when its file is cut off.
+    - `surplus`: most replicas have nothing there; these are `intact`. Either the record is a stray
+      one or it is the last copy, so it should be neither spread nor removed unseen.
     - `unreadable`: the bytes there are no whole record, or fail their gzip checksum.
     - `intact`: most of the readable copies are like this one, so the others can be mended from it.
     - `conflicting`: the record can be read, but is outvoted or in a tie.

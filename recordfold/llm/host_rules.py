@@ -106,7 +106,8 @@ def judge_by_host(
     - A document is `kept` if it has not `failed` any rule and its host is not blocked.
 
     A null or empty text has no words and fails. Null hosts count as one host. Repeated rows count
-    and come out as often as they occur. An empty table gives an empty result.
+    and come out as often as they occur. Long texts are measured whole, and one just at a limit
+    passes. Other columns are ignored, and an empty table gives an empty result.
     """
     fields = ", ".join(f"{name} long" for name in (*MEASURES, "n_lines"))
     measured = docs.select(

@@ -311,7 +311,8 @@ def score(
     yardstick `base_score`, the log10 probability under exact add-one counts of single tokens.
 
     A null or empty text is a lone end mark. Repeated rows get the same scores, and an empty table
-    gives an empty result. A model trained on nothing gives every text the probability 1.
+    gives an empty result. A model trained on nothing gives every text the probability 1. Long texts
+    are scored whole, and other columns are ignored.
     """
     way = _score_by_broadcast if model.n_bytes <= max_broadcast_bytes else _score_at_shards
     return way(docs, model).select("doc_id", "scores.*")

@@ -24,14 +24,28 @@ ENDS = {
 # Tags, and words in a class, id or role, by which authors mark what surrounds the main text.
 CHROME_TAGS = frozenset("aside button dialog footer form label menu nav search select".split())
 CHROME_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sharing sidebar social sponsor sponsored subscribe topbar widget""".split()
+    """alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies
+    copyright dialog footer masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup share sharing sidebar social subscribe topbar""".split()
+)
+# Words for what others add to a page. That differs from page to page as the main text does.
+FOREIGN_WORDS = frozenset(
+    """ad ads advert advertisement adverts comment comments promo related replies reply sponsor
+    sponsored""".split()
+)
+# Words that say no more than where or how something is shown, as in share-box.
+FRAME_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container content form inline
+    inner item items left link links list main page panel post posts reader right section signup
+    site slot stories text thread top unit user widget wrap wrapper""".split()
 )
 # Words that tell a header of the article from the header of the site.
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 
+# How strongly the markup suggests that an element is no main text: not at all, by a part of a name,
+# by its tag or a whole name, or by a whole name that says it comes from others.
+PLAIN, HINTED, DECLARED, FOREIGN = range(4)
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     r"([^<]+)"
@@ -54,18 +68,35 @@ class Element:
     tag: str
     words: frozenset[str]
     parent: "Element | None"
-    is_chrome: bool = False
+    suspicion: int = PLAIN
     tags: list[str] = field(default_factory=list)
     n_chars: int = 0
     n_link_chars: int = 0
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words that name an element, and whether it is hidden."""
+def _words(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _WORD.findall(name)))
+
+
+def _suspicion(name: str) -> int:
+    words = _words(name)
+    telling = words & (CHROME_WORDS | FOREIGN_WORDS)
+    if telling and words - telling <= FRAME_WORDS:
+        return DECLARED if telling <= CHROME_WORDS else FOREIGN
+    return HINTED if telling or "widget" in words else PLAIN
+
+
+def _describe(attributes: str, in_article: bool) -> tuple[frozenset[str], int, bool]:
+    """The words that name an element, how suspect they make it, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = frozenset(map(str.lower, _WORD.findall(_STATE.sub("", names))))
-    return words, "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    names = _STATE.sub("", " ".join(values.get(name, "") for name in ("class", "role", "itemprop")))
+    anchor = values.get("id", "")
+    by_id = _suspicion(anchor) if anchor else PLAIN
+    # Inside an article an id mostly spells a heading, which may be about cookies or navigation.
+    if in_article and by_id == DECLARED:
+        by_id = HINTED
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    return _words(f"{names} {anchor}"), max([by_id, *map(_suspicion, names.split())]), is_hidden
 
 
 class Page:
@@ -126,15 +157,20 @@ class Page:
         if tag in VOID or (tag not in BLOCKS and attributes.endswith("/")):
             return
 
-        words, is_hidden = _describe(attributes) if attributes else (frozenset(), False)
-        is_chrome = tag in CHROME_TAGS or not words.isdisjoint(CHROME_WORDS)
-        if tag == "header" or "header" in words:
-            in_article = self._n_open["article"] or self._n_open["main"] or words & ARTICLE_WORDS
-            is_chrome |= not in_article
+        in_article = bool(self._n_open["article"] or self._n_open["main"])
+        words, suspicion, is_hidden = frozenset(), PLAIN, False
+        if attributes:
+            words, suspicion, is_hidden = _describe(attributes, in_article)
+        # In a listing, names tell how to colour the code.
+        if self._n_open["pre"] or self._n_open["code"]:
+            suspicion = PLAIN
+        is_header = tag == "header" or "header" in words
+        if tag in CHROME_TAGS or (is_header and not (in_article or words & ARTICLE_WORDS)):
+            suspicion = max(suspicion, DECLARED)
         if tag in BLOCKS:
-            element = Element(tag, words, element, is_chrome)
+            element = Element(tag, words, element, suspicion)
             self.elements.append(element)
         else:
-            is_hidden |= is_chrome
+            is_hidden |= suspicion >= DECLARED
         self._open.append((tag, element, is_shown and not is_hidden))
         self._n_open[tag] += 1

@@ -132,7 +132,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     A null or empty text has size 0, and the null source is a source like any other. Rows that
     repeat an id lie at one place; if the cut falls there, each loses less than a word to rounding.
-    An empty table gives an empty plan.
+    Long texts count whole, other columns are ignored, and an empty table gives an empty plan.
     """
     taken = F.col("epochs") * F.col("size") + _part_of_remainder(F.col("size"))
     return _placed(docs, weights, recipe).select(

@@ -265,7 +265,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     character or lacks it, or where the text holds the model's own mark for a space.
 
     A null text is taken as empty and has no ids. Rows are independent: repeated ones give repeated
-    results, and an empty table gives an empty result. Nothing is shuffled.
+    results, other columns are ignored, and an empty table gives an empty result. Nothing is
+    shuffled.
     """
 
     def encode_and_check(texts: pa.Array) -> pa.Array:

@@ -8,6 +8,9 @@ proportion to a power of its weight.
 A word counts in three forms. As written, it shows shouting and stray symbols. Bare of case and
 punctuation, it is the same wherever it stands in a sentence. By its stem, a rare word shares in
 what is known of its relatives. Pairs are those of the bare words.
+
+A text that was copied a hundred times would make its own n-grams look typical of the raw corpus,
+and so untypical of the target. The selection therefore counts a text and its copies once.
 """
 
 import zlib
@@ -20,9 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordfold.llm import minhash
 from recordfold.llm.hashing import scale
-from recordfold.llm.verdicts import text_hash
-from recordfold.llm.words import Words, map_texts, slices
+from recordfold.llm.verdicts import IDENTITY, kept_documents_once, text_hash
+from recordfold.llm.words import Words, list_array, map_texts, slices
+from recordfold.operators.joins import lookup
 from recordfold.operators.numbering import with_position
 from recordfold.operators.sampling import uniform_sample
 from recordfold.scratch import materialize
@@ -36,6 +41,8 @@ N_SEGMENTS = 512
 HOLD_OUT_EVERY = 4
 # In that choice, losing a good document is as bad as keeping this many others.
 COST_OF_LOSS = 5
+# Copies share one of four MinHash keys: 99.5% of those 0.9 similar, and 10% of those 0.3 similar.
+COPY_KEYS = minhash.Settings(half_keys=2)
 
 
 @dataclass(frozen=True)
@@ -43,10 +50,10 @@ class Settings:
     """How documents are weighed.
 
     There are 2^`bucket_bits` buckets for each kind of feature. Both models are smoothed alike, by
-    `pseudo_count` per bucket at the size of the target. Where they differ by less than the factor
-    `min_ratio` they are taken as equal, or the chance differences of ordinary words would drown
-    the few words that tell. A text of more than `example_words` words weighs what its average
-    stretch of that length does, so that all of it counts but its length does not.
+    `pseudo_count` per bucket at the size of the target. Their log ratio is shrunk the more the
+    smaller it is, by half at the factor `min_ratio`, or the chance differences of ordinary words
+    would drown the few words that tell. A text of more than `example_words` words weighs what its
+    average stretch of that length does, so that all of it counts but its length does not.
 
     Draws follow the weights to the power 1 / `temperature`. At 1 the sample imitates the target;
     lower values leave less to luck, so that a few bad words are not outweighed by the noise.
@@ -120,18 +127,43 @@ def count_features(texts: DataFrame, n_buckets: int) -> np.ndarray:
     return add_up(per_task.repartition("segment").mapInArrow(merge, schema).toArrow().to_batches())
 
 
-def weigh(docs: DataFrame, target: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` (doc_id, text) that come first among all that share a key with them."""
+
+    def keys_of(texts: pa.Array) -> pa.Array:
+        keys = minhash.half_keys(minhash.shingle_sets(texts, COPY_KEYS.shingle_words), COPY_KEYS)
+        return list_array(keys.ravel(), np.full(len(keys), keys.shape[1]))
+
+    keys = map_texts(keys_of, F.col("text"), "array<long>").alias("keys")
+    keyed = materialize(docs.select("doc_id", text_hash(), keys), "copies")
+    named = keyed.withColumn("name", F.struct(*IDENTITY))
+    holders = named.select("name", F.explode("keys").alias("key"))
+    ends = F.min("name").alias("first"), F.max("name").alias("last")
+    shared = holders.groupBy("key").agg(*ends).where("first != last")
+    copies = lookup(holders, shared, ["key"]).where("name != first").select("name").distinct()
+    verdicts = lookup(named, copies.withColumn("kept", F.lit(False)), ["name"])
+    return kept_documents_once(docs, verdicts.fillna(True, ["kept"]))
+
+
+def weigh(
+    docs: DataFrame,
+    target: DataFrame,
+    settings: Settings = Settings(),
+    raw: DataFrame | None = None,
+) -> DataFrame:
     """Per row of `docs` (doc_id, text): its `log_weight`, and with Gumbel noise its `draw`.
 
-    `target` holds the `text` to resemble. Both values are null for a text without words. With an
-    empty target every weight is 1. The noise is a hash of id and text, so reruns agree and
-    repeated rows draw alike. Bytes that are no UTF-8 are read as U+FFFD.
+    `target` holds the `text` to resemble, and `raw` that of the raw model, by default `docs`. Both
+    values are null for a text without words. With an empty target every weight is 1. The noise is a
+    hash of id and text, so reruns agree and repeated rows draw alike. Bytes that are no UTF-8 are
+    read as U+FFFD.
     """
     n_buckets = 1 << settings.bucket_bits
-    wanted, raw = count_features(target, n_buckets), count_features(docs, n_buckets)
-    expected = raw * (wanted.sum(axis=1) / raw.sum(axis=1).clip(1))[:, None]
+    wanted, found = count_features(target, n_buckets), count_features(raw or docs, n_buckets)
+    expected = found * (wanted.sum(axis=1) / found.sum(axis=1).clip(1))[:, None]
     log_ratios = np.log((wanted + settings.pseudo_count) / (expected + settings.pseudo_count))
-    log_ratios[np.abs(log_ratios) < np.log(settings.min_ratio)] = 0
+    if doubt := np.log(settings.min_ratio) ** 2:
+        log_ratios *= 1 - doubt / (log_ratios**2 + doubt)
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     def log_weights(texts: pa.Array) -> pa.Array:
@@ -178,7 +210,8 @@ def select_like_labelled(
     chosen. The result is that of `keep_top`, with one row per row of `docs`.
 
     Texts without words are never kept. Labels without id or quality are ignored; with no labels
-    every other text is kept. An empty table gives an empty result.
+    every other text is kept. Long texts count whole, and draws that tie at the cut, as those of
+    repeated rows, are all kept. Other columns are ignored, and an empty table gives an empty result.
     """
     labels = labels.select("doc_id", "quality", "toxic").dropna(subset=["doc_id", "quality"])
     sample = materialize(uniform_sample(labels, "doc_id", max_labels, labels.count()), "labels")
@@ -186,6 +219,7 @@ def select_like_labelled(
     is_held_out = F.pmod(F.hash("doc_id"), F.lit(HOLD_OUT_EVERY)) == 0
     wanted = sample.where(is_good & ~is_held_out).select("doc_id")
     texts = docs.select("doc_id", "text")
-    weighed = weigh(texts, texts.join(F.broadcast(wanted), "doc_id", "left_semi"), settings)
+    target = texts.join(F.broadcast(wanted), "doc_id", "left_semi")
+    weighed = weigh(texts, without_copies(target), settings, without_copies(texts))
     held_out = sample.where(is_held_out).select("doc_id", is_good.alias("is_good"))
     return keep_top(weighed, _calibrated_size(weighed, held_out))

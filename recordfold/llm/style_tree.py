@@ -6,8 +6,9 @@ does not. So each node is rated by two entropies, that of its presentation and t
 and each page loses the branches that rate low.
 
 The tree is a table with a row per node, made by two aggregations. No host is ever gathered in one
-task. A host with one page, or with adverts that never repeat, gives entropy nothing to go on; so
-what the markup declares about an element is a factor in its importance too.
+task. A host with one page gives entropy nothing to go on, so what the markup says about a branch
+is believed at first. Entropy overturns it where it shows that branch to hold the page's own text.
+Only adverts and comments go by their markup alone, since they vary as much as any article.
 """
 
 import math
@@ -15,6 +16,7 @@ from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import groupby
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
-from recordfold.llm.markup import Element, Page
+from recordfold.llm.markup import DECLARED, HINTED, PLAIN, Element, Page
 from recordfold.llm.url_filter import host_of
+from recordfold.operators.dedupe import keep_first
 from recordfold.operators.joins import MAX_BROADCAST_ROWS, lookup
 from recordfold.scratch import materialize, materialize_counted
 
@@ -35,6 +38,7 @@ PRESENTATION_WEIGHT = 0.25
 MIN_ARTICLE_SHARE = 0.2
 # Siblings of these kinds lay a page out, so the first few and the last are nodes of their own.
 LAYOUT_TAGS, N_PLACES = frozenset(("div", "section", "table", "tr", "td", "ul")), 3
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 _UNDECLARED, _MAIN, _ARTICLE, _TITLED_ARTICLE = range(4)
 _FEATURE = pa.struct({"feature": pa.int64(), "n_chars": pa.int64()})
@@ -59,22 +63,27 @@ def _hash(text: str, within: int = 0) -> int:
 
 @dataclass(slots=True)
 class _Place:
-    """An element's node in the site's tree, and what the markup around it declares."""
+    """An element's node in the site's tree, and what the markup around it declares.
+
+    `suspect` is the element, at or above it, from which its `suspicion` comes.
+    """
 
     node: int
     label: str
-    is_chrome: bool = False
     declared: int = _UNDECLARED
+    suspicion: int = PLAIN
+    suspect: Element | None = None
 
 
 def _places(page: Page, host: str) -> dict[Element, _Place]:
     root, *others = page.elements
     n_chars = {element: element.n_chars for element in page.elements}
-    titled, last = set(), {}
+    headings = (element for element in others if element.tag in HEADINGS)
+    title, titled, last = min(headings, key=attrgetter("tag"), default=None), set(), {}
     for element in reversed(others):
         n_chars[element.parent] += n_chars[element]
         last.setdefault(element.parent, element)
-        if element in titled or element.tag in ("h1", "main"):
+        if element in titled or element is title or element.tag in ("h1", "main"):
             titled.update((element, element.parent))
 
     places, n_seen = {root: _Place(_hash(host), root.tag)}, Counter()
@@ -88,11 +97,14 @@ def _places(page: Page, host: str) -> dict[Element, _Place]:
         is_wrapper = element in titled and 2 * n_chars[element] > n_chars[root]
         declared = above.declared
         if element.tag == "article":
-            declared = max(declared, _TITLED_ARTICLE if element in titled else _ARTICLE)
+            has_title = element in titled and (title is None or title.tag == "h1")
+            declared = max(declared, _TITLED_ARTICLE if has_title else _ARTICLE)
         elif element.tag == "main":
             declared = max(declared, _MAIN)
-        is_chrome = above.is_chrome or (element.is_chrome and not is_wrapper)
-        places[element] = _Place(_hash(label, above.node), label, is_chrome, declared)
+        suspected = above.suspicion, above.suspect
+        if element.suspicion >= max(above.suspicion, HINTED) and not is_wrapper:
+            suspected = element.suspicion, element
+        places[element] = _Place(_hash(label, above.node), label, declared, *suspected)
     return places
 
 
@@ -108,7 +120,7 @@ def _outline(host: str, html: str | None) -> tuple[int, list[tuple]]:
     fingerprint = _hash(host)
     for element, text in page.blocks:
         texts[places[element].node][_hash(text)] = len(text)
-        if not places[element].is_chrome:
+        if places[element].suspicion < DECLARED:
             fingerprint = _hash(text, fingerprint)
     return fingerprint, [
         (node, *about, [(_hash(",".join(sorted(styles[node]))), 0), *texts[node].items()])
@@ -134,7 +146,7 @@ def _keyed(pages: DataFrame) -> DataFrame:
 
 def _merge(outlines: DataFrame) -> DataFrame:
     node = "host", "node", "parent", "label", "in_article"
-    distinct = outlines.dropDuplicates(["fingerprint"])
+    distinct = keep_first(outlines, ["fingerprint"], ["page_key"])
     hosts = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
     features = distinct.select("host", F.inline("nodes")).select(*node, F.inline("features"))
     spread = features.groupBy(*node, "feature", "n_chars").agg(F.count("*").alias("n"))
@@ -171,29 +183,58 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     return _merge(_outlines(_keyed(pages)))
 
 
-def _importance(places: dict[Element, _Place], ratings: Ratings) -> dict[Element, float]:
-    """The importance of the own text of each element, but for those declared to be no main text."""
-    texts = {e: place for e, place in places.items() if e.n_chars and not place.is_chrome}
+def _in_article(texts: dict[Element, _Place]) -> dict[Element, _Place]:
+    """The texts inside the declared article and its title, if that is credible; else all."""
     article = max((place.declared for place in texts.values()), default=_UNDECLARED)
     n_inside = sum(e.n_chars for e, place in texts.items() if place.declared == article)
     if article == _TITLED_ARTICLE or n_inside >= MIN_ARTICLE_SHARE * sum(e.n_chars for e in texts):
         title = "h1" if article < _TITLED_ARTICLE else None
-        texts = {e: at for e, at in texts.items() if at.declared == article or e.tag == title}
+        return {e: at for e, at in texts.items() if at.declared == article or e.tag == title}
+    return texts
+
+
+def _rate(element: Element, place: _Place, ratings: Ratings) -> float:
+    """The importance of an element's own text. Links lower it, unless they are part of prose."""
+    content, _ = ratings.get(place.node, (1, 0))
+    is_prose = (place.declared >= _ARTICLE or element.tag == "h1") and not place.suspicion
+    link_share = 0 if is_prose else min(1, element.n_link_chars / element.n_chars)
+    return content * math.sqrt(1 - link_share)
 
-    def rate(element: Element, place: _Place) -> float:
-        content, _ = ratings.get(place.node, (1, 0))
-        is_prose = place.declared >= _ARTICLE or element.tag == "h1"
-        link_share = 0 if is_prose else min(1, element.n_link_chars / element.n_chars)
-        return content * math.sqrt(1 - link_share)
 
-    return {element: rate(element, place) for element, place in texts.items()}
+def _importance(
+    places: dict[Element, _Place], ratings: Ratings, min_importance: float
+) -> dict[Element, float]:
+    """The importance of the own text of each element that can be main text.
+
+    A hint counts for nothing inside an article. Elsewhere a suspect branch is cleared if it has
+    nearly all the important text of the page: a declared one only if it has all of it, and if the
+    tree has seen it on other pages.
+    """
+    texts = {element: place for element, place in places.items() if element.n_chars}
+    rates = {element: _rate(element, place, ratings) for element, place in texts.items()}
+    trusted = _in_article(
+        {e: at for e, at in texts.items() if at.suspicion <= (HINTED if at.declared else PLAIN)}
+    )
+    body = [e for e in texts if rates[e] >= min_importance and e.tag not in HEADINGS]
+    n_trusted, branches = sum(e.n_chars for e in body if e in trusted), Counter()
+    is_open = not any(place.declared for place in places.values())
+    for element in body:
+        place = texts[element]
+        is_shown_to_vary = place.suspicion == DECLARED and place.node in ratings and not n_trusted
+        if (is_open or place.declared) and (place.suspicion == HINTED or is_shown_to_vary):
+            branches[places[place.suspect].node] += element.n_chars
+    for branch, n_chars in branches.most_common(1):
+        if n_trusted < MIN_ARTICLE_SHARE * (n_trusted + n_chars):
+            suspects = {e: place for e, place in texts.items() if place.suspect}
+            trusted |= {e: at for e, at in suspects.items() if places[at.suspect].node == branch}
+    return {element: rates[element] for element in trusted}
 
 
 def _prune(host: str, html: str | None, ratings: Ratings, min_importance: float) -> str:
     """The page's text without its unimportant branches, save those that lead to its best text."""
     page = Page(html or "")
     places = _places(page, host)
-    own = _importance(places, ratings)
+    own = _importance(places, ratings, min_importance)
     size = Counter({element: element.n_chars for element in own})
     worth = Counter({element: element.n_chars * own[element] for element in own})
     important = [element for element in own if own[element] >= min_importance]
@@ -225,8 +266,9 @@ def main_text(
     its own. The texts are the same either way.
 
     Null or empty HTML gives ''. Pages without a host count as one site. Copies of a page never make
-    its text look like template, and repeated rows give repeated results. An empty table gives an
-    empty result.
+    its text look like template, and repeated rows give repeated results. Pages of any length are
+    read whole, a branch just at `min_importance` stays, other columns are ignored, and an empty
+    table gives an empty result.
     """
     pages = _keyed(pages)
     outlines = _outlines(pages)

@@ -132,6 +132,7 @@ def judge_urls(
 
     A URL that is null or lacks `://` has an empty host and path and is allowed. List rows and rules
     that hold a null are ignored. Repeated pages give repeated rows, and empty lists block nothing.
+    URLs of any length count whole, other columns are ignored, and no pages give no rows.
     """
     entries, n_entries = materialize_counted(_entries(blocked, rules), "url-list")
     bits_per_key = min(bits_per_key, 8 * max_filter_bytes / max(1, n_entries))

@@ -1,23 +1,22 @@
 """Published tokenizers, each as the ids that it gives a text and the bytes of each id."""
 
 import json
-import os
 from collections.abc import Sequence
-from itertools import chain
+from contextlib import suppress
 from pathlib import Path
-from typing import Protocol
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from recordfold.llm.words import list_array
 
 SPACE_MARK = "▁"
-# A task remembers the ids of this many words, and then starts afresh.
-MAX_REMEMBERED = 200_000
+# The pattern by which byte-level vocabularies split a text before they merge its bytes.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Byte-level vocabularies write the printable bytes of Latin-1 as they are, the others from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -25,8 +24,6 @@ _UNPRINTABLE = sorted(set(range(0x100)) - set(_PRINTABLE))
 _BYTE_OF = {chr(byte): bytes([byte]) for byte in _PRINTABLE} | {
     chr(0x100 + place): bytes([byte]) for place, byte in enumerate(_UNPRINTABLE)
 }
-# Per code point, whether any version of Unicode calls it white space. None after U+3000 is.
-_IS_SPACE = np.array([chr(point).isspace() or point == 0x180E for point in range(0x3002)])
 
 
 class Vocabulary(Protocol):
@@ -39,79 +36,63 @@ class Vocabulary(Protocol):
 
 
 def _as_lists(rows: Sequence[Sequence[int]]) -> pa.ListArray:
-    sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-    return list_array(np.fromiter(chain.from_iterable(rows), np.int32, sizes.sum()), sizes)
-
-
-def _spaced_words(texts: Sequence[str]) -> pa.ListArray:
-    """The texts, cut before each space that follows something other than white space."""
-    joined = "".join(texts)
-    points, content = np.frombuffer(joined.encode("utf-32-le"), np.uint32), joined.encode()
-    text_bounds = np.cumsum([0, *map(len, texts)])
-    is_bound = np.zeros(len(points) + 1, bool)
-    is_bound[1:-1] = (points[1:] == ord(" ")) & ~_IS_SPACE.take(points[:-1], mode="clip")
-    is_bound[text_bounds] = True
-    bounds = np.flatnonzero(is_bound)
-    first_bytes = np.flatnonzero(np.frombuffer(content + b" ", np.uint8) & 0xC0 != 0x80)
-    buffers = [None, pa.py_buffer(first_bytes[bounds]), pa.py_buffer(content)]
-    words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
-    return list_array(words, np.diff(np.searchsorted(bounds, text_bounds)))
+    ids = np.concatenate([np.asarray(row, np.int32) for row in rows])
+    return list_array(ids, np.fromiter(map(len, rows), np.int64))
+
+
+def _ranked_entries(definition: dict[str, Any]) -> list[str]:
+    """All bytes and merged entries, if the split pattern and their ids are all there is to know."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"][entry] for entry in merged]
+    is_plain = (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and definition["normalizer"] is None
+        and all(token["special"] for token in definition["added_tokens"])
+        and _BYTE_OF.keys() <= model["vocab"].keys()
+        and ids == sorted(set(ids))
+    )
+    return [*_BYTE_OF, *merged] if is_plain else []
 
 
 class ByteLevelBpe:
     """A byte-level BPE vocabulary in a JSON file of the `tokenizers` library.
 
-    Its usual split pattern lets no token reach from a word into the space after it. Where the file
-    has that pattern and nothing else, each distinct word is therefore encoded only once.
+    Most such files number their entries in the order of the merges and use the usual split pattern.
+    These are encoded by `tiktoken`, which gives the same ids in a quarter of the time.
     """
 
     def __init__(self, path: str):
-        definition = Path(path).read_text(encoding="utf-8")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self.token_bytes = pa.array(
-            b"".join(_BYTE_OF.get(letter) or letter.encode() for letter in entry)
-            for entry in entries
-        )
-        parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
-        self._goes_by_word = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and parts["normalizer"] is None
-            and all(token["special"] for token in parts["added_tokens"])
-        )
-        self._remembered: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        # Spark runs a task per core already. Neither setting survives the way to a task.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer.encode_special_tokens = True
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [one.ids for one in encoded]
-
-    def _packed_ids(self, words: list[str]) -> pa.Array:
-        if len(self._remembered) > MAX_REMEMBERED:
-            self._remembered.clear()
-        new = [word for word in words if word not in self._remembered]
-        for word, ids in zip(new, self._ids(new)):
-            self._remembered[word] = np.array(ids, np.int32).tobytes()
-        return pa.array(list(map(self._remembered.get, words)), pa.binary())
+        self._definition = Path(path).read_text(encoding="utf-8")
+        self._tokenizer = self._by_rank = None
+        ids = Tokenizer.from_str(self._definition).get_vocab()
+        spelled = {
+            token_id: b"".join(_BYTE_OF.get(letter) or letter.encode() for letter in entry)
+            for entry, token_id in ids.items()
+        }
+        self.token_bytes = pa.array(map(spelled.get, range(max(spelled) + 1)))
+        if entries := _ranked_entries(json.loads(self._definition)):
+            ranks = {spelled[ids[entry]]: ids[entry] for entry in entries}
+            self._by_rank = tiktoken.Encoding(
+                path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
+
+    def _ids(self, text: str) -> Sequence[int]:
+        if self._by_rank:
+            # Its pattern matcher gives up on a run of a million like characters.
+            with suppress(ValueError):
+                return self._by_rank.encode_to_numpy(text)
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+            self._tokenizer.encode_special_tokens = True
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of a space and each text."""
-        spaced = [f" {text}" for text in texts.to_pylist()]
-        if not self._goes_by_word:
-            return _as_lists(self._ids(spaced))
-        words = _spaced_words(spaced)
-        coded = words.values.dictionary_encode()
-        per_word = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        in_order = pa.ListArray.from_arrays(words.offsets, per_word.take(coded.indices))
-        per_text = pc.binary_join(in_order, b"").to_pylist()
-        ids = np.frombuffer(b"".join(per_text), np.int32)
-        return list_array(ids, np.array([len(packed) // ids.itemsize for packed in per_text]))
+        return _as_lists([self._ids(f" {text}") for text in texts.to_pylist()])
 
 
 class SentencePieces:

@@ -71,7 +71,8 @@ def write_warc(pages: DataFrame, folder: str, captured: datetime, level: int = 3
 
     Each partition becomes a `.warc.gz` file with one gzip member of that `level` per page. A file
     appears whole or not at all, and a task that runs again writes the same bytes. Null HTML gives
-    an empty record, a null URL `about:blank`, and repeated rows a record each.
+    an empty record, a null URL `about:blank`, and repeated rows a record each. Long pages are
+    stored whole, other columns are ignored, and an empty table gives no file.
     """
     if filesystem.list_names(pages.sparkSession, folder):
         raise FileExistsError(f"{folder} is not empty")

@@ -157,6 +157,12 @@ def test_groups_and_overlaps_equal_those_of_the_byte_ranges(texts):
         }
 
 
+def test_a_run_of_over_a_million_spaces_is_aligned():
+    text = " " * 1_100_000 + "end"
+    (found,) = align_texts(pa.array([text]), *vocabularies()).to_pylist()
+    assert found["a_ids"] == libraries()[0].encode(f" {text}").ids
+
+
 def test_a_vocabulary_whose_tokens_span_words_is_given_whole_texts(tmp_path):
     definition = json.loads(Path(queries.tokenizer_file(queries.BYTE_LEVEL_FILE)).read_text())
     last = definition["added_tokens"][-1]

@@ -115,6 +115,34 @@ def test_the_search_goes_as_far_as_the_pairs_in_the_data_need(spark):
     assert links_found(spark, vectors).sum() >= Settings.target_recall * link_counts(vectors).sum()
 
 
+def test_each_length_has_its_own_recall(spark):
+    draw = np.random.default_rng(7)
+    kinds = [draw.normal(size=(8000, 32))]
+    for n_pairs, length in (500, 128), (40, 200):
+        # Partners agree only after the 32nd value.
+        tails = unit(draw.normal(size=(n_pairs, length - 32))).repeat(2, axis=0)
+        kinds.append(np.hstack([0.2 * unit(draw.normal(size=(2 * n_pairs, 32))), tails]))
+    vectors = [vector for kind in kinds for vector in kind.astype(np.float32).tolist()]
+    rows = spark.createDataFrame([(n, v, 0) for n, v in enumerate(vectors)], SCHEMAS["embeddings"])
+    found = near_duplicate_vectors(rows).toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    assert found[8000:9000].sum() >= 0.98 * link_counts(kinds[1]).sum() > 900
+    np.testing.assert_array_equal(found[9000:], link_counts(kinds[2]))
+
+
+def test_a_long_chain_keeps_the_links_of_the_index_and_is_not_compared_in_full(spark, monkeypatch):
+    draw, n_compared, compare = np.random.default_rng(8), [], embedding_dedup._compare
+    monkeypatch.setattr(
+        embedding_dedup, "_compare", lambda *args: n_compared.append(args[0].count()) or compare(*args)
+    )
+    chain = [unit(draw.normal(size=(1, 64)))]
+    for _ in range(11_999):
+        chain.append(at_cosine(chain[-1], 0.97, draw))
+    vectors = np.vstack(chain)
+    found, expected = links_found(spark, vectors), link_counts(vectors)
+    assert (found <= expected).all() and found.sum() >= Settings.target_recall * expected.sum()
+    assert n_compared == [12_000, 0]
+
+
 def test_vectors_without_any_link(spark):
     assert links_found(spark, np.eye(5)).tolist() == [0] * 5
 
@@ -149,9 +177,11 @@ def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
     vectors, labels = (np.array([row[name] for row in rows]) for name in ("embedding", "label"))
     expected = by_brute_force(vectors, labels)
     actual = by_id(queries.near_duplicate_embeddings(spark, sample_dir), "vec_id")
-    assert [actual[row["vec_id"]]["n_links"] for row in rows] == pytest.approx(
-        [expected[n]["n_links"] for n in range(len(rows))]
-    )
+    ids = [row["vec_id"] for row in rows]
+    assert actual == {
+        ids[n]: row | {"vec_id": ids[n], "component_id": ids[row["component_id"]]}
+        for n, row in expected.items()
+    }
 
 
 def test_an_empty_table(spark):

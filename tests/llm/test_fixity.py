@@ -1,6 +1,7 @@
 """Archives hold their pages, and the audit points at the very records that were damaged."""
 
 import gzip
+import random
 import re
 import shutil
 from datetime import UTC, datetime
@@ -92,6 +93,32 @@ def test_a_record_written_twice_is_no_move(spark, archive, tmp_path):
     assert findings(spark, a=str(folder), b=mirror) == expected
 
 
+def test_a_record_that_only_one_of_three_has_is_outvoted(spark, archive, tmp_path):
+    folder, index = archive
+    content = (folder / FILE).read_bytes()
+    stray = replica(tmp_path / "stray", content + content[: index[0].length])
+    statuses = {"a": "intact", "b": "surplus", "c": "intact"}
+    expected = {(len(content), name): status for name, status in statuses.items()}
+    assert findings(spark, a=str(folder), b=stray, c=str(folder)) == expected
+
+
+def test_the_descent_finds_what_comparing_all_leaves_does_and_ties_stay_open(
+    spark, archive, tmp_path
+):
+    plain = gzip.decompress((archive[0] / FILE).read_bytes())
+    # The damage is made up for the test: wrong bytes in bodies and in headers.
+    altered = bytearray(plain)
+    for at in random.Random(0).sample(range(40_000), 25):
+        altered[at] ^= 1
+    folders = {name: replica(tmp_path / name, c, "x.warc") for name, c in zip("ab", (plain, altered))}
+    a, b = ({row.offset: row for row in hash_records(spark, f).collect()} for f in folders.values())
+    differing = {offset for offset in a | b if a.get(offset) != b.get(offset)}
+    found = findings(spark, **folders)
+    assert found.keys() == {(offset, name) for offset in differing for name in "ab"}
+    tied = {at for at in differing & a.keys() & b.keys() if b[at].is_readable}
+    assert len(tied) > 10 and {found[at, name] for at in tied for name in "ab"} == {"conflicting"}
+
+
 def test_a_majority_exposes_silent_damage_in_plain_files(spark, archive, tmp_path):
     plain = gzip.decompress((archive[0] / FILE).read_bytes())
     # The damage is made up for the test, and leaves the frame of the record whole.

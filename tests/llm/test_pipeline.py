@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from recordfold.llm.tables import SCHEMAS
-from tests.llm.support import documents, edited, prose, with_clashing_columns, words
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words
 from tests.support.tables import rows_of
 
 CLEAN = {n: prose(n, 150, vocabulary=300) for n in range(200)}
@@ -58,3 +58,27 @@ def test_each_stage_drops_what_it_should_with_or_without_broadcasts(
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), corpus_dir).count() == 0
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_by_itself_takes_odd_and_repeated_rows(spark, corpus_dir, name, stage):
+    texts = [*ODD_TEXTS[:-1], prose("long", 50_000, vocabulary=300), CLEAN[0]]
+    rows = [(1000 + n, text, None, None, None) for n, text in enumerate(texts)]
+    rows += [rows[-1], rows[-1], (None, CLEAN[1], None, None, None)]
+    docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["documents"]))
+    everything = Counter(row[0] for row in rows)
+    with_words = Counter(row[0] for row in rows if words(row[1]))
+    expected = {
+        "quality_classifier": with_words,
+        "quality_rules": Counter(row[0] for row in rows[-5:]),
+        "near_dedup": Counter(set(everything)),
+        "mixing": with_words,
+        "sentencepiece": everything,
+    }
+    assert Counter(row.doc_id for row in stage(spark, docs, corpus_dir).collect()) == expected[name]
+
+
+def test_a_missing_tokenizer_stops_the_run_before_its_first_stage(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="set TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "no folder is read")

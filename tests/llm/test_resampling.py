@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from recordfold.llm import queries
 from recordfold.llm.resampling import (
+    COST_OF_LOSS,
+    HOLD_OUT_EVERY,
     Settings,
     count_features,
     keep_top,
@@ -16,7 +18,15 @@ from recordfold.llm.resampling import (
     weigh,
 )
 from recordfold.llm.tables import SCHEMAS, read_table
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+    words,
+)
 from tests.support.tables import read_rows
 
 
@@ -53,7 +63,7 @@ def test_weights_equal_the_ratio_of_counted_models(spark, min_ratio):
         wanted, found = (Counter(g for t in texts for g in grams[t]) for texts in (target, raw))
         share = wanted.total() / found.total()
         ratios = {g: math.log((wanted[g] + 5) / (count * share + 5)) for g, count in found.items()}
-        ratios = {g: ratio * (abs(ratio) >= math.log(min_ratio)) for g, ratio in ratios.items()}
+        ratios = {g: r and r**3 / (r**2 + math.log(min_ratio) ** 2) for g, r in ratios.items()}
         expected += [sum(map(ratios.get, grams[t])) / max(1, len(words(t)) / 128) for t in raw]
     settings = Settings(pseudo_count=5, min_ratio=min_ratio)
     actual = by_id(weigh(documents(spark, raw), documents(spark, target), settings))
@@ -80,6 +90,27 @@ def test_quality_is_told_on_labels_that_were_not_given(spark, large_dir):
     assert good > 0.98 and junk < 0.1 and toxic < 0.7
 
 
+def test_good_texts_stay_however_often_they_were_copied(spark, large_dir):
+    docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
+    texts = {row["doc_id"]: row["text"] for row in read_rows(large_dir, "documents")}
+    good = [row["doc_id"] for row in read_rows(large_dir, "labels") if row["quality"] > row["toxic"]]
+    chosen = [doc_id for doc_id in good if len(words(texts[doc_id])) > 150][:20]
+    copies = [
+        (-100 * place - n - 1, edited(texts[doc_id], n, 1) if place % 2 else texts[doc_id])
+        for place, doc_id in enumerate(chosen)
+        for n in range(100)
+    ]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(copies))
+    actual = by_id(select_like_labelled(docs, labels.where(~F.col("doc_id").isin(chosen))))
+    assert all(actual[doc_id]["kept"] for doc_id in chosen)
+
+
+def test_draws_that_tie_at_the_cut_are_all_kept(spark):
+    rows = [(n, 0.0, 0, draw) for n, draw in enumerate([3.0, 2.0, 2.0, 2.0, 1.0, None])]
+    weighed = spark.createDataFrame(rows, ["doc_id", "log_weight", "text_hash", "draw"])
+    assert [row.kept for row in keep_top(weighed, 2).collect()] == [True] * 4 + [False] * 2
+
+
 def test_a_bad_word_is_known_however_it_is_written(spark):
     # "grumbl" is a made-up stem that the target never uses.
     clean = [prose(n, vocabulary=50) for n in range(100)]
@@ -111,6 +142,18 @@ def test_the_query_judges_every_document(spark, sample_dir):
     good, junk, _ = shares_kept(actual, read_rows(sample_dir, "labels"))
     assert good > 0.98 and junk < 0.1
 
+    # The kept documents are the top of the draws, and no other cut costs less on the held-out labels.
+    def cost(k):
+        kept = {row["doc_id"] for row in ranked[:k]}
+        return sum(COST_OF_LOSS * (n not in kept) if is_good else n in kept for n, is_good in held_out)
+
+    labels = read_table(spark, sample_dir, "labels").where(F.hash("doc_id") % HOLD_OUT_EVERY == 0)
+    held_out = labels.selectExpr("doc_id", "quality > toxic").collect()
+    ranked = sorted((r for r in actual.values() if r["draw"] is not None), key=lambda r: -r["draw"])
+    k = sum(row["kept"] for row in actual.values())
+    assert all(row["kept"] for row in ranked[:k])
+    assert cost(k) == min(map(cost, range(len(ranked) + 1)))
+
 
 def test_an_empty_table(spark):
     labels = spark.createDataFrame([(1, 1, 0)], SCHEMAS["labels"])

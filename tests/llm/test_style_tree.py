@@ -1,14 +1,17 @@
 """Templates go by their entropy, declared surroundings by their markup, and articles stay whole."""
 
 import html
+import math
 import re
+from collections import Counter, defaultdict
+from itertools import chain
 
 import pytest
 
-from recordfold.llm import queries
+from recordfold.llm import queries, style_tree
 from recordfold.llm.markup import Page
 from recordfold.llm.style_tree import main_text, site_style_tree
-from recordfold.llm.tables import SCHEMAS
+from recordfold.llm.tables import SCHEMAS, read_table
 from tests.llm.support import by_id, prose, with_clashing_columns
 from tests.support.tables import read_rows
 
@@ -34,6 +37,16 @@ SINGLE_PAGES = [
         "<div><h1>Title</h1><p>The body of the page.</p></div><div class=sidebar>More</div></div>",
         "Title\nThe body of the page.",
     ),
+    (
+        "<article><h1>Title</h1><section id=related-work><h2 id=market-share>Shares</h2><p>Prose"
+        "</section><section id=cookies>Baking</section><div class=related-reading><a href=x>More</a>"
+        "</div><pre>x <span class='token comment'># note</span></pre></article>",
+        "Title\nShares\nProse\nBaking\nx # note",
+    ),
+    (
+        "<form><nav>Home</nav><h2>Title</h2><p>The whole page is a form.<button>Go</button></form>",
+        "Title\nThe whole page is a form.",
+    ),
 ]
 
 
@@ -84,6 +97,61 @@ def test_main_texts(spark, max_broadcast_nodes):
         assert row.text == cases[row.page_id][2]
 
 
+@pytest.mark.parametrize(
+    ("name", "is_kept"), [("text-widget", True), ("notice", True), ("comments", False)]
+)
+def test_entropy_clears_a_suspect_branch_that_holds_the_text_of_a_page(spark, name, is_kept):
+    def case(host, n, body, is_kept):
+        page = f"<h1>Title {n}</h1><div class={name}><p>{body}</div><div class=widget>{prose('fixed')}"
+        return host, page, f"Title {n}\n{body}" if is_kept else f"Title {n}"
+
+    cases = [case("varied", n, prose(n), is_kept) for n in range(50)]
+    cases += [case("fixed", n, prose(0), False) for n in range(50)]
+    found = main_text(table(spark, cases)).orderBy("page_id").collect()
+    assert [row.text for row in found] == [text for _, _, text in cases]
+
+
+def test_articles_are_found_with_all_tags_and_classes_renamed(spark):
+    def page(host, n):
+        parts = {
+            "nav": prose(f"{host} menu", 8),
+            "aside class=ad": prose(f"{host} advert {n % 2}", 60),
+            "article": f"<h1>{prose(n, 5)}</h1><p>{prose(f'{host}{n}')}</p>",
+            "footer": prose(f"{host} imprint", 90),
+        }
+        marked = "".join(f"<{tag}>{text}</{tag.split()[0]}>" for tag, text in parts.items())
+        opened = re.sub("<([^/][^>]*)>", lambda tag: f"<div class=x{tag[1][::-1][:3]}>", marked)
+        return re.sub("</[^>]*>", "</div>", opened)
+
+    cases = [(h, page(h, n), f"{prose(n, 5)}\n{prose(f'{h}{n}')}") for h in "ab" for n in range(20)]
+    found = main_text(table(spark, cases)).orderBy("page_id").collect()
+    assert [row.text for row in found] == [text for _, _, text in cases]
+
+
+def test_the_merged_tree_equals_one_built_host_by_host(spark, sample_dir):
+    def entropy(counts):
+        return -sum(n / counts.total() * math.log(n / counts.total()) for n in counts.values())
+
+    sites, expected = defaultdict(dict), {}
+    keyed = style_tree._keyed(read_table(spark, sample_dir, "pages"))
+    for page in keyed.orderBy("page_key").collect():
+        sites[page.host].setdefault(*style_tree._outline(page.host, page.html))
+    for pages in sites.values():
+        styles, texts = defaultdict(Counter), defaultdict(Counter)
+        for node, _, _, in_article, (style, *own) in chain(*pages.values()):
+            styles[node, in_article][style] += 1
+            texts[node].update(own)
+        for (node, in_article), seen in styles.items():
+            n_pages, n_chars = seen.total(), sum(size for _, size in texts[node])
+            spread = sum(size * math.log(n) for (_, size), n in texts[node].items()) / (n_chars or 1)
+            trust = (n_pages - 1) / (n_pages - 1 + (8 if in_article else 0.5))
+            content = 1 - trust * spread / (math.log(n_pages * len(pages)) / 2 or 1)
+            presentation = entropy(seen) / (math.log(n_pages) or 1)
+            expected[node] = pytest.approx((content, presentation), abs=1e-6)
+    tree = site_style_tree(read_table(spark, sample_dir, "pages")).collect()
+    assert {row.node: (row.content, row.presentation) for row in tree} == expected
+
+
 def test_the_tree_rates_presentation_and_content_by_entropy(spark):
     tags = ("p", "p", "h2", "ul")
     cases = [("a", f"<pre>same</pre><dl><{tag}>text {n}", "") for n, tag in enumerate(tags)]
