@@ -12,7 +12,8 @@ The texts of the other buckets are listed under their rarest shingles, so that a
 linked share a list. In each round a few leaders of every list are verified against its texts of
 other clusters and leave it, clusters merge, and the lists that have become one cluster end. A group
 of near copies is thus connected by a number of comparisons in proportion to its size. Only near
-misses that neither link nor can be told apart by sizes and rare shingles all have to be compared.
+misses that neither link nor can be told apart by sizes and rare shingles all have to be compared,
+each pair once.
 """
 
 from dataclasses import dataclass
@@ -212,11 +213,13 @@ def _choose_leaders(waiting: DataFrame, n_leaders: int) -> DataFrame:
 
 
 def _led_pairs(waiting: DataFrame, leaders: DataFrame, n_leaders: int) -> DataFrame:
-    """Each leader `a` with the texts `b` of its lists that clusters and bounds don't rule out."""
+    """Each leader with the texts of its lists that clusters and bounds allow, as `a` < `b`."""
     leaders = leaders.toDF("shingle", "a", "cluster_a", "size_a", "reach_a")
     met = waiting.repartition("node").join(broadcast_if_small(leaders, n_leaders), "shingle")
     hopeful = met.where("cluster_a != cluster").where(_FITS_LEADER)
-    return hopeful.select("a", "node", "cluster_a", "cluster").distinct().toDF(*_PAIR)
+    ends = F.array("a", "cluster_a"), F.array("node", "cluster")
+    low, high = F.least(*ends), F.greatest(*ends)
+    return hopeful.select(low[0], high[0], low[1], high[1]).toDF(*_PAIR).distinct()
 
 
 def _merge_in_rounds(
@@ -225,12 +228,15 @@ def _merge_in_rounds(
     """The `clusters` (node, cluster) after all links between the listed texts have merged them."""
     twins, n_twins = scratch.save(_twins(prefixes, percent))
     listed = lacking_keys(prefixes, twins.select(F.col("b").alias("node")), n_twins)
-    pending, per_list = [twins] if n_twins else [], FIRST_LEADERS
+    pending, tried, per_list = [twins] if n_twins else [], twins.limit(0), FIRST_LEADERS
     while True:
         waiting, n_waiting = scratch.save(_open_lists(listed))
         if n_waiting:
             leaders, n_leaders = scratch.save(_choose_leaders(waiting, per_list))
-            pending.append(_led_pairs(waiting, leaders, n_leaders))
+            led = _led_pairs(waiting, leaders, n_leaders)
+            pairs, n_pairs = scratch.save(led.join(tried, ["a", "b"], "left_anti"))
+            if n_pairs:
+                pending, tried = [*pending, pairs], tried.union(pairs)
             listed = lacking_keys(waiting, leaders.select("shingle", "node"), n_leaders)
         if pending:
             links = _verified(reduce(DataFrame.union, pending), sets, percent)

@@ -71,14 +71,19 @@ def variants(name, n_copies, n_words, n_edits):
 def n_verified(spark, monkeypatch):
     """Check the classes of some texts against brute force, and return the pairs verified."""
     counts, verified = [], minhash._verified
-    monkeypatch.setattr(minhash, "_verified", lambda *a: counts.append(a[0].count()) or verified(*a))
+
+    def counted(pairs, *rest):
+        counts.append(pairs.count())
+        return verified(pairs, *rest)
 
     def run(texts):
         counts.clear()
         found = near_duplicates(documents(spark, texts), Settings(shingle_words=4))
-        assert_same_rows(rows_of(found.drop("text_hash")), by_brute_force(dict(enumerate(texts)), 4))
+        expected = by_brute_force(dict(enumerate(texts)), 4)
+        assert_same_rows(rows_of(found.drop("text_hash")), expected)
         return sum(counts)
 
+    monkeypatch.setattr(minhash, "_verified", counted)
     return run
 
 
