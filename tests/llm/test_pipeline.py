@@ -60,18 +60,21 @@ def test_every_stage_takes_an_empty_table(spark, corpus_dir):
         assert stage(spark, documents(spark, []), corpus_dir).count() == 0
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
-def test_each_stage_by_itself_takes_odd_and_repeated_rows(spark, corpus_dir, name, stage):
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_by_itself_takes_odd_and_repeated_rows(spark, corpus_dir, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
     texts = [*ODD_TEXTS[:-1], prose("long", 50_000, vocabulary=300), CLEAN[0]]
     rows = [(1000 + n, text, None, None, None) for n, text in enumerate(texts)]
     rows += [rows[-1], rows[-1], (None, CLEAN[1], None, None, None)]
     docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["documents"]))
     everything = Counter(row[0] for row in rows)
     with_words = Counter(row[0] for row in rows if words(row[1]))
+    # This text differs from the one before it only in case and spacing.
+    respelled = 1000 + texts.index("one two three")
     expected = {
         "quality_classifier": with_words,
         "quality_rules": Counter(row[0] for row in rows[-5:]),
-        "near_dedup": Counter(set(everything)),
+        "near_dedup": Counter(set(everything) - {respelled}),
         "mixing": with_words,
         "sentencepiece": everything,
     }
