@@ -192,8 +192,8 @@ def keep_top(weighed: DataFrame, k: int) -> DataFrame:
 
 def _calibrated_size(weighed: DataFrame, held_out: DataFrame) -> int:
     """The k whose cut lies midway in that gap between labelled draws which costs the least."""
-    rated = weighed.join(F.broadcast(held_out), "doc_id").select("draw", "is_good").dropna()
-    rated = rated.distinct().toPandas().sort_values("draw")
+    labelled = weighed.join(F.broadcast(held_out), "doc_id").groupBy("doc_id", "is_good")
+    rated = labelled.agg(F.max("draw").alias("draw")).dropna().toPandas().sort_values("draw")
     draws, is_good = rated["draw"].to_numpy(), rated["is_good"].to_numpy()
     n_below = np.cumsum(np.append(0, np.where(is_good, COST_OF_LOSS, -1))).argmin()
     cut = draws[n_below - 1 : n_below + 1].mean() if n_below else -np.inf
@@ -211,7 +211,8 @@ def select_like_labelled(
 
     Texts without words are never kept. Labels without id or quality are ignored; with no labels
     every other text is kept. Long texts count whole, and draws that tie at the cut, as those of
-    repeated rows, are all kept. Other columns are ignored, and an empty table gives an empty result.
+    repeated rows, are all kept. Of texts that share a held-out id, the best draw counts for k.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     labels = labels.select("doc_id", "quality", "toxic").dropna(subset=["doc_id", "quality"])
     sample = materialize(uniform_sample(labels, "doc_id", max_labels, labels.count()), "labels")

@@ -93,7 +93,7 @@ def test_quality_is_told_on_labels_that_were_not_given(spark, large_dir):
 def test_good_texts_stay_however_often_they_were_copied(spark, large_dir):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
     texts = {row["doc_id"]: row["text"] for row in read_rows(large_dir, "documents")}
-    good = [row["doc_id"] for row in read_rows(large_dir, "labels") if row["quality"] > row["toxic"]]
+    good = [r["doc_id"] for r in read_rows(large_dir, "labels") if r["quality"] > r["toxic"]]
     chosen = [doc_id for doc_id in good if len(words(texts[doc_id])) > 150][:20]
     copies = [
         (-100 * place - n - 1, edited(texts[doc_id], n, 1) if place % 2 else texts[doc_id])
@@ -142,10 +142,10 @@ def test_the_query_judges_every_document(spark, sample_dir):
     good, junk, _ = shares_kept(actual, read_rows(sample_dir, "labels"))
     assert good > 0.98 and junk < 0.1
 
-    # The kept documents are the top of the draws, and no other cut costs less on the held-out labels.
+    # The top of the draws is kept, and no other cut costs less on the held-out labels.
     def cost(k):
         kept = {row["doc_id"] for row in ranked[:k]}
-        return sum(COST_OF_LOSS * (n not in kept) if is_good else n in kept for n, is_good in held_out)
+        return sum(COST_OF_LOSS * (n not in kept) if good else n in kept for n, good in held_out)
 
     labels = read_table(spark, sample_dir, "labels").where(F.hash("doc_id") % HOLD_OUT_EVERY == 0)
     held_out = labels.selectExpr("doc_id", "quality > toxic").collect()
