@@ -1,6 +1,7 @@
 """The operators on the whole corpus tables, as functions of a session and the tables' folder."""
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +9,20 @@ from pyspark.sql import functions as F
 from recordfold.llm import fingerprints, language_model, minhash, mixing, pieces, token_links
 from recordfold.llm.alignment import align
 from recordfold.llm.embedding_dedup import near_duplicate_vectors
+from recordfold.llm.fixity import audit, build_forest
 from recordfold.llm.host_rules import judge_by_host
 from recordfold.llm.periodic_runs import find_runs, strongest
 from recordfold.llm.resampling import select_like_labelled
 from recordfold.llm.session import with_small_batches
 from recordfold.llm.style_tree import main_text
 from recordfold.llm.tables import read_table
+from recordfold.llm.url_filter import judge_urls
 from recordfold.llm.vocabularies import ByteLevelBpe, SentencePieces
 
+URL_RULES = """
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow') AS rules (host, path, verdict)
+"""
 # The sources, in the order of their names, get these weights in turn.
 SOURCE_WEIGHTS = (1, 2, 3)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -35,6 +42,21 @@ def piece_model(folder: str | None = None) -> pieces.PieceModel:
     return pieces.PieceModel.read(tokenizer_file(PIECE_MODEL_FILE, folder))
 
 
+def page_verdicts(pages: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Each page's verdict by the URL rules of the corpus and by a list of blocked URLs."""
+    return judge_urls(pages, blocked, pages.sparkSession.sql(URL_RULES))
+
+
+def record_statuses(index: DataFrame, replicas: Mapping[str, str], name: str) -> DataFrame:
+    """The `index` of `warc.write_warc`, with each record's `status` in the replica of that name.
+
+    What the audit finds at other offsets of that replica gets a row too.
+    """
+    findings = audit(build_forest(index.sparkSession, replicas)).where(F.col("replica") == name)
+    placed = index.join(findings.select("file", "offset", "status"), ["file", "offset"], "full")
+    return placed.select(*index.columns, F.coalesce("status", F.lit("intact")).alias("status"))
+
+
 @with_small_batches
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by a model of six in seven of them; the others are `held_out`."""

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from recordfold.llm import queries
 from recordfold.llm.fixity import audit, build_forest
 from recordfold.llm.tables import SCHEMAS
 from recordfold.llm.warc import hash_records, write_warc
@@ -110,7 +111,8 @@ def test_the_descent_finds_what_comparing_all_leaves_does_and_ties_stay_open(
     altered = bytearray(plain)
     for at in random.Random(0).sample(range(40_000), 25):
         altered[at] ^= 1
-    folders = {name: replica(tmp_path / name, c, "x.warc") for name, c in zip("ab", (plain, altered))}
+    contents = {"a": plain, "b": altered}
+    folders = {name: replica(tmp_path / name, data, "x.warc") for name, data in contents.items()}
     a, b = ({row.offset: row for row in hash_records(spark, f).collect()} for f in folders.values())
     differing = {offset for offset in a | b if a.get(offset) != b.get(offset)}
     found = findings(spark, **folders)
@@ -119,6 +121,20 @@ def test_the_descent_finds_what_comparing_all_leaves_does_and_ties_stay_open(
     assert len(tied) > 10 and {found[at, name] for at in tied for name in "ab"} == {"conflicting"}
 
 
+def test_the_query_marks_the_records_whose_bytes_differ(spark, archive, tmp_path):
+    folder, index = archive
+    content = (folder / FILE).read_bytes()
+    # The damage is made up for the test.
+    altered = bytearray(content[:-300])
+    for at in random.Random(1).sample(range(20_000), 10):
+        altered[at] ^= 1
+    replicas = {"a": str(folder), "b": replica(tmp_path / "b", altered)}
+    found = queries.record_statuses(spark.createDataFrame(index), replicas, "b").collect()
+    spans = {row.offset: slice(row.offset, row.offset + row.length) for row in index}
+    expected = {offset: content[span] == altered[span] for offset, span in spans.items()}
+    assert {row.offset: row.status == "intact" for row in found} == expected
+
+
 def test_a_majority_exposes_silent_damage_in_plain_files(spark, archive, tmp_path):
     plain = gzip.decompress((archive[0] / FILE).read_bytes())
     # The damage is made up for the test, and leaves the frame of the record whole.

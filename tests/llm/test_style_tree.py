@@ -39,8 +39,8 @@ SINGLE_PAGES = [
     ),
     (
         "<article><h1>Title</h1><section id=related-work><h2 id=market-share>Shares</h2><p>Prose"
-        "</section><section id=cookies>Baking</section><div class=related-reading><a href=x>More</a>"
-        "</div><pre>x <span class='token comment'># note</span></pre></article>",
+        "</section><section id=cookies>Baking</section><div class=related-reading><a href=x>More"
+        "</a></div><pre>x <span class='token comment'># note</span></pre></article>",
         "Title\nShares\nProse\nBaking\nx # note",
     ),
     (
@@ -102,7 +102,8 @@ def test_main_texts(spark, max_broadcast_nodes):
 )
 def test_entropy_clears_a_suspect_branch_that_holds_the_text_of_a_page(spark, name, is_kept):
     def case(host, n, body, is_kept):
-        page = f"<h1>Title {n}</h1><div class={name}><p>{body}</div><div class=widget>{prose('fixed')}"
+        page = f"<h1>Title {n}</h1><div class={name}><p>{body}</div>"
+        page += f"<div class=widget>{prose('fixed')}"
         return host, page, f"Title {n}\n{body}" if is_kept else f"Title {n}"
 
     cases = [case("varied", n, prose(n), is_kept) for n in range(50)]
@@ -143,7 +144,7 @@ def test_the_merged_tree_equals_one_built_host_by_host(spark, sample_dir):
             texts[node].update(own)
         for (node, in_article), seen in styles.items():
             n_pages, n_chars = seen.total(), sum(size for _, size in texts[node])
-            spread = sum(size * math.log(n) for (_, size), n in texts[node].items()) / (n_chars or 1)
+            spread = sum(size / n_chars * math.log(n) for (_, size), n in texts[node].items())
             trust = (n_pages - 1) / (n_pages - 1 + (8 if in_article else 0.5))
             content = 1 - trust * spread / (math.log(n_pages * len(pages)) / 2 or 1)
             presentation = entropy(seen) / (math.log(n_pages) or 1)

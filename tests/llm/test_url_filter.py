@@ -6,17 +6,22 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from recordfold.llm import queries
+from recordfold.llm.tables import read_table
 from recordfold.llm.url_filter import canonical_url, judge_urls
 from tests.llm.support import with_clashing_columns
 
 RULE_SCHEMA = "host string, path string, verdict string"
-RULES = [
+CORPUS_RULES = [
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
     ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+RULES = [
+    *CORPUS_RULES,
     ("example.com", "/de/fr", "allow"),
     ("b.example.com", "", "block"),
-    ("org", "/fr/", "allow"),
     ("tie.org", "/", "allow"),
     ("tie.org", "/", "block"),
 ]
@@ -25,13 +30,13 @@ PATHS = ["", "/", "/en", "/en/", "/EN/x", "/de/fr?x=/", "/de/free/1#y", "/fr/1",
 ODD_URLS = [None, "", "example.net/en/", "://", "x?u=http://a.net/\n", "http://a.net" + "/a" * 9000]
 
 
-def expected_row(url, blocked):
+def expected_row(url, blocked, rules=RULES):
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = parts.groups() if parts else ("", "")
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
     fitting = [
         (len(domain + prefix), verdict, domain + prefix)
-        for domain, prefix, verdict in RULES
+        for domain, prefix, verdict in rules
         if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
     ]
     _, verdict, rule = max(fitting, default=(0, "block" if url in blocked else "allow", None))
@@ -56,6 +61,15 @@ def test_verdicts_equal_those_of_trying_every_rule(spark, monkeypatch, max_filte
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
 
+def test_the_query_equals_trying_every_rule_on_the_sample(spark, sample_dir):
+    pages = read_table(spark, sample_dir, "pages")
+    blocked = pages.where(F.col("url").rlike("(?i)/en/"))
+    urls, listed = pages.select("page_id", "url").collect(), {row.url for row in blocked.collect()}
+    expected = [(page_id, *expected_row(url, listed, CORPUS_RULES)) for page_id, url in urls]
+    judged = queries.page_verdicts(pages, blocked).collect()
+    assert listed and sorted(row[:5] for row in judged) == sorted(expected)
+
+
 def test_canonical_forms(spark):
     cases = {
         "HTTP://User@WWW.Example.org.:80//a//B/?z=1&utm_source=x&a=2&#f": "example.org/a/B?a=2&z=1",
