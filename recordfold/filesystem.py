@@ -7,8 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, name: str):
+    """A class of the JVM, found by one call and not by one for each part of its name."""
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,7 +34,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # The paths cross over from the JVM as one text, and not by several calls for each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(uri.rpartition("/")[2] for uri in joined.split("\0") if uri)
 
 
 def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
@@ -53,6 +61,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """The full URI of an existing path on the file system that holds it, past any mount table."""
+    system, location = _locate(spark, path)
+    return system.resolvePath(location).toString()
+
+
 def count_row_groups(spark: SparkSession, path: str) -> int:
     """The number of row groups of a Parquet file, which is how many tasks can share it."""
     system, location = _locate(spark, path)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from recordfold.operators.joins import lacking_keys
 from recordfold.scratch import materialize
 from recordfold.sources.pieces import SPLITTERS, last_drafts, read_pieces
+from recordfold.sources.tables import bytes_per_core
 from recordfold.sources.tasks import chunks_of, deal_out, flat_map, open_file
 
 OK = "ok"
@@ -35,6 +36,10 @@ NO_DATA = "no_data"
 MAX_MEMBER_BYTES = 2**31 - 64
 # Neighbouring entries stay together, and a task holds them at once, up to this many bytes unpacked.
 RUN_BYTES = 8 << 20
+# Every run reads the central directory, so the runs of a file grow by this much for each entry.
+RUN_BYTES_PER_ENTRY = 1 << 10
+# In a table with this many bytes of archives for every core, no single row can hold the job up.
+AMPLE_BYTES_PER_CORE = 256 << 20
 
 _MEMBER_SCHEMA = pa.schema(
     {
@@ -133,7 +138,7 @@ class _Reader(NamedTuple):
             if sum(map(len, chunks)) != entry.file_size:
                 raise _DamagedError
             raise ValueError(f"{entry.filename} exceeds the 2 GiB of one text; load or extract it")
-        for text, n_before, draft, is_utf8 in read_pieces(chunks, entry.file_size, split):
+        for text, n_before, draft, is_utf8, _ in read_pieces(chunks, entry.file_size, split):
             yield _Member(*named, text, OK if is_utf8 else NOT_UTF8, True, n_before, draft)
 
     def _members(self, source: BinaryIO, file_format: str, run: slice) -> Iterator[_Member]:
@@ -179,9 +184,9 @@ def _runs(archive: dict[str, Any]) -> Iterator[tuple[int, int, int]]:
     """A file's entries in runs for one task each. A file without any, or a damaged one, has one."""
     with open_file(archive["path"]) as source:
         sizes = _entry_sizes(source)
-    start = n_bytes = 0
+    start, n_bytes, most = 0, 0, max(RUN_BYTES, RUN_BYTES_PER_ENTRY * len(sizes))
     for place, size in enumerate(sizes):
-        if place > start and n_bytes + size > RUN_BYTES:
+        if place > start and n_bytes + size > most:
             yield start, place, n_bytes
             start, n_bytes = place, 0
         n_bytes += min(size, 1 << 60)
@@ -243,10 +248,10 @@ def unpack_records(
     """The records that `split` finds in the rows of `unpack_as_files`.
 
     Many tasks parse the pieces of a large member: they share those saved from a file as they read
-    them, and those from a row are dealt out.
+    them, and those from a row are dealt out unless the table keeps all cores busy as it lies.
     """
     pieces = unpack_as_files(archives, file_format, choice)
-    if "zip_bytes" in archives.columns:
+    if "zip_bytes" in archives.columns and bytes_per_core(archives) < AMPLE_BYTES_PER_CORE:
         pieces = pieces.repartition("bundle_no", "file_no", "n_before", F.hash("file_text"))
     return split(pieces)
 

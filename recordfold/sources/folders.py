@@ -16,15 +16,15 @@ from recordfold import filesystem
 from recordfold.operators.joins import lookup
 from recordfold.operators.numbering import with_position
 from recordfold.scratch import materialize
-from recordfold.sources.pieces import SPLITTERS, last_drafts, read_pieces
+from recordfold.sources.pieces import SPLITTERS
+from recordfold.sources.spans import read_in_pieces
 from recordfold.sources.tables import empty_input
-from recordfold.sources.tasks import chunks_of, deal_out, flat_map, locate, open_file
+from recordfold.sources.tasks import flat_map, locate
 
 # Listing a folder or opening a file takes a request to the storage. A task makes about this many.
 REQUESTS_PER_TASK = 1000
 
 _ENTRY_SCHEMA = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
-_PIECE_SCHEMA = pa.schema({"file_text": pa.string(), "n_before": pa.int64(), "draft": pa.int32()})
 
 
 def _entries(location: dict[str, Any]) -> Iterator[tuple[str, int | None, bool]]:
@@ -35,12 +35,14 @@ def _entries(location: dict[str, Any]) -> Iterator[tuple[str, int | None, bool]]
         return
     for entry in system.get_file_info(FileSelector(path)):
         if not entry.base_name.startswith(("_", ".")):
-            yield f"{uri.rstrip('/')}/{entry.base_name}", entry.size, entry.type == FileType.Directory
+            is_folder = entry.type == FileType.Directory
+            yield f"{uri.rstrip('/')}/{entry.base_name}", entry.size, is_folder
 
 
 def _share_requests(locations: DataFrame, n_locations: int) -> DataFrame:
     n_cores = locations.sparkSession.sparkContext.defaultParallelism
-    return locations.repartition(max(min(n_locations, n_cores), n_locations // REQUESTS_PER_TASK, 1))
+    n_tasks = max(min(n_locations, n_cores), n_locations // REQUESTS_PER_TASK, 1)
+    return locations.repartition(n_tasks)
 
 
 def list_files(
@@ -53,7 +55,7 @@ def list_files(
     """
     if absent := [path for path in locations.values() if not filesystem.exists(spark, path)]:
         raise FileNotFoundError(f"there is nothing at {absent}")
-    roots = [filesystem.qualified(spark, path) for path in locations.values()]
+    roots = [filesystem.resolved(spark, path) for path in locations.values()]
     ranks = pa.array(range(1, len(roots) + 1), pa.int32())
     pending = spark.createDataFrame(
         pa.table({"programme": list(locations), "priority": ranks, "path": roots})
@@ -93,18 +95,14 @@ def read_zip_folders(
     return _share_requests(archives, files.count())
 
 
-def _pieces(file: dict[str, Any]) -> Iterator[tuple[str | None, int, int]]:
-    split = SPLITTERS.get(file["path"].rpartition(".")[2])
-    with open_file(file["path"]) as content:
-        for piece in read_pieces(chunks_of(content), file["n_bytes"], split):
-            yield piece.text, piece.n_before, piece.draft
-
-
-def read_file_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+def read_file_folders(
+    spark: SparkSession, folders: Mapping[str, str], name_like: str = "%"
+) -> DataFrame:
     """The JSON and delimited files in each programme's folder, numbered by their paths.
 
-    Files that lie side by side form a bundle. A large file comes as several rows; see `pieces`. A
-    file that isn't UTF-8, or a large JSON file that isn't valid, has one row with a null text.
+    Files that lie side by side form a bundle. All are numbered, but only those whose name matches
+    the SQL pattern `name_like` are opened. A large file comes as several rows; see `spans`. A file
+    that isn't UTF-8, or a large JSON file that isn't valid, has one row with a null text.
     """
     if not folders:
         return empty_input(spark, "member_files")
@@ -112,8 +110,7 @@ def read_file_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFr
     files = files.withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
     bundle = ["folder", "priority"]
     bundles = _numbered(files.select(bundle).distinct(), "folder", "bundle_no")
-    numbered = materialize(lookup(_numbered(files, "path", "file_no"), bundles, bundle), "files")
-    pieces = flat_map(deal_out(numbered, "n_bytes"), _pieces, _PIECE_SCHEMA)
-    name = F.substring_index("path", "/", -1).alias("file_name")
-    described = pieces.select("file_no", "bundle_no", "programme", name, *_PIECE_SCHEMA.names)
-    return last_drafts(described, ["file_no"])
+    numbered = lookup(_numbered(files, "path", "file_no"), bundles, bundle)
+    named = numbered.withColumn("file_name", F.substring_index("path", "/", -1))
+    pieces = read_in_pieces(materialize(named.where(F.col("file_name").like(name_like)), "files"))
+    return pieces.select("file_no", "bundle_no", "programme", "file_name", "file_text", "n_before")

@@ -14,6 +14,7 @@ import json
 import re
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,10 +37,15 @@ _SPLITTABLE = {
 # A JSON literal, escape or exponent that is cut short seems to end fewer characters earlier.
 _LOOKAHEAD = 16
 _SPACES = re.compile(f"[{JSON_SPACE}]*")
+# What lies between two records of an array, and the first key of the second.
+_JOINT = re.compile("[^:]{0,32}")
+_QUOTED = r'"(?:[^"]++|"")*+"'
 # A field of a delimited record. One that opens a quote matches only once that is closed.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^;\n]*+'
+FIELD = rf'(?:{_QUOTED}|(?!"))[^;\n]*+'
+# At the end of the file, a quote that is still open turns out to be an ordinary character.
+_LAST_FIELD = rf"(?:{_QUOTED})?+[^;\n]*+"
 _EMPTY_LINES = r"(?:\r?\n)*+"
-_HEADER = re.compile(rf"\ufeff?+{_EMPTY_LINES}({_FIELD}(?:;{_FIELD})*+)\n")
+HEADER = re.compile(rf"\ufeff?+{_EMPTY_LINES}({FIELD}(?:;{FIELD})*+)\n")
 
 
 class Piece(NamedTuple):
@@ -49,6 +55,7 @@ class Piece(NamedTuple):
     n_before: int = 0
     draft: int = 0
     is_utf8: bool = True
+    n_records: int = 0
 
 
 Splitter = Callable[[Iterator[str]], Iterator[Piece]]
@@ -117,24 +124,43 @@ class _JsonWindow(_Window):
             yield self.take_value()
             mark = self.take(",", closing)
 
-
-def _in_lots(records: Iterable[tuple[str, bool]]) -> Iterator[tuple[list[str], int]]:
-    """The texts in lots of a piece's length, each with how many before it count; at least one."""
-    lot, n_chars, n_before, n_counted = [], 0, 0, 0
-    for text, counts in records:
+    def runs(self) -> Iterator[tuple[str, int]]:
+        """The elements of an array, several at a time, and how many each run has.
+
+        Records mostly begin alike, so a run is guessed to end where the joint after one of them
+        recurs, and one call of the parser proves it. If not, that stretch is taken one by one.
+        """
+        n_doubtful = 0
+        for element in self.items("[", "]"):
+            yield element, 1
+            if (n_doubtful := n_doubtful - len(element)) > 0:
+                continue
+            ahead = self.text[self.at : self.at + PIECE_CHARS // 4]
+            run, n_doubtful = ahead[: ahead.rfind(_JOINT.match(ahead)[0])], len(ahead)
+            with suppress(json.JSONDecodeError):
+                (_, *elements), end = parse_from(array := f"[{{}}{run}]", 0)
+                if elements and end == len(array):
+                    self.at, n_doubtful = self.at + len(run), 0
+                    yield run.partition(",")[2], len(elements)
+
+
+def _in_lots(records: Iterable[tuple[str, int]]) -> Iterator[tuple[list[str], int, int]]:
+    """The texts in one or more lots of a piece's length, with the records before and in each."""
+    lot, n_chars, n_before, n_records = [], 0, 0, 0
+    for text, n_held in records:
         if lot and n_chars + len(text) > PIECE_CHARS:
-            yield lot, n_before
-            lot, n_chars, n_before = [], 0, n_counted
+            yield lot, n_before, n_records
+            lot, n_chars, n_before, n_records = [], 0, n_before + n_records, 0
         lot.append(text)
         n_chars += len(text)
-        n_counted += counts
-    yield lot, n_before
+        n_records += n_held
+    yield lot, n_before, n_records
 
 
 def _array_pieces(window: _JsonWindow, key: str | None, draft: int) -> Iterator[Piece]:
     opening, closing = (f'{{"{key}":[', "]}") if key else ("[", "]")
-    for lot, n_before in _in_lots((element, True) for element in window.items("[", "]")):
-        yield Piece(f"{opening}{','.join(lot)}{closing}", n_before, draft)
+    for lot, n_before, n_records in _in_lots(window.runs()):
+        yield Piece(f"{opening}{','.join(lot)}{closing}", n_before, draft, n_records=n_records)
 
 
 def _object_pieces(window: _JsonWindow) -> Iterator[Piece]:
@@ -154,7 +180,7 @@ def _object_pieces(window: _JsonWindow) -> Iterator[Piece]:
         elif members is not None:
             members.append(f"{quoted}:{window.take_value()}")
         elif window.peek() == "[":
-            deque(window.items("[", "]"), 0)
+            deque(window.runs(), 0)
         else:
             window.take_value()
     if members is not None:
@@ -185,30 +211,34 @@ def split_json(parts: Iterator[str]) -> Iterator[Piece]:
 
 def _delimited_records(window: _Window, n_columns: int) -> Iterator[tuple[str, bool]]:
     """The text of each record and whether it fits the header; then whatever ends the file."""
-    fitting = rf"{_FIELD}(?:;{_FIELD}){{0,{n_columns - 1}}}+"
-    record = re.compile(rf"{_EMPTY_LINES}{fitting}((?:;{_FIELD})*+)\n")
-    while found := window.take_line(record):
-        yield found[0], not found[1]
+    for field in FIELD, _LAST_FIELD:
+        fitting = rf"{field}(?:;{field}){{0,{n_columns - 1}}}+"
+        record = re.compile(rf"{_EMPTY_LINES}{fitting}((?:;{field})*+)\n")
+        while found := window.take_line(record):
+            yield found[0], not found[1]
     if rest := window.text[window.at :]:
         yield rest, False
 
 
 def split_delimited(parts: Iterator[str]) -> Iterator[Piece]:
-    """The pieces of a semicolon-separated file. Records with too many fields are not counted."""
+    """The pieces of a semicolon-separated file. Records with too many fields are not counted.
+
+    What follows an opening quote is held until that is closed or the file ends.
+    """
     window = _Window(parts)
-    if not (header := window.take_line(_HEADER)):
+    if not (header := window.take_line(HEADER)):
         yield Piece(window.text)
         return
-    n_columns = len(re.findall(f"{_FIELD};", f"{header[1]};"))
-    for lot, n_before in _in_lots(_delimited_records(window, n_columns)):
-        yield Piece("".join([header[0], *lot]), n_before)
+    n_columns = len(re.findall(f"{FIELD};", f"{header[1]};"))
+    for lot, n_before, n_records in _in_lots(_delimited_records(window, n_columns)):
+        yield Piece("".join([header[0], *lot]), n_before, n_records=n_records)
 
 
 SPLITTERS: dict[str, Splitter] = {"json": split_json, "csv": split_delimited}
 
 
 def read_pieces(chunks: Iterator[bytes], n_bytes: int, split: Splitter | None) -> Iterator[Piece]:
-    """The pieces of a UTF-8 file of so many bytes. It stays whole if it is small or has no `split`."""
+    """The pieces of a UTF-8 file of so many bytes. If small or without `split`, it stays whole."""
     parts, next_draft = codecs.iterdecode(chunks, "utf-8"), 0
     try:
         for piece in split(parts) if split and n_bytes > PIECE_CHARS else [Piece("".join(parts))]:

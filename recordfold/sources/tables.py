@@ -71,6 +71,14 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(n_tasks)
 
 
+def bytes_per_core(rows: DataFrame) -> int:
+    """Each core's share of the files that the rows are read from; 0 if there are none."""
+    if not rows.inputFiles():
+        return 0
+    n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return n_bytes // rows.sparkSession.sparkContext.defaultParallelism
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, spread over the cores for costly work such as unzipping or parsing."""
     return spread(read_input(spark, data_dir, name), table_path(data_dir, name))

@@ -14,12 +14,12 @@ from recordfold.plans import extraction, intake, loads
 from recordfold.queries import bundles, consolidation
 from recordfold.sinks.projects import project_table
 from recordfold.sinks.workspace import Workspace
-from recordfold.sources import archives, pieces, tasks
+from recordfold.sources import archives, pieces, spans, tasks
 from recordfold.sources.folders import list_files, read_file_folders, read_zip_folders
 from recordfold.sources.tables import SCHEMAS, read_input
 from tests.support.model import LOAD_TIME
 from tests.support.odd_data import PROGRAMMES, zipped
-from tests.support.tables import assert_same_rows, read_rows, rows_of, write_rows
+from tests.support.tables import assert_same_rows, plan_of, read_rows, rows_of, write_rows
 
 
 @pytest.fixture
@@ -28,7 +28,9 @@ def in_small_parts(monkeypatch):
 
     def shrink():
         monkeypatch.setattr(archives, "RUN_BYTES", 1)
+        monkeypatch.setattr(archives, "RUN_BYTES_PER_ENTRY", 0)
         monkeypatch.setattr(pieces, "PIECE_CHARS", 150)
+        monkeypatch.setattr(spans, "RANGE_BYTES", 400)
 
     return shrink
 
@@ -88,7 +90,8 @@ def test_several_tasks_read_one_archive_and_any_of_them_can_void_it(
     assert "zip_bytes" not in downloads.columns
     files = archives.unpack_as_files(downloads, "json")
     others = files.where("bundle_no > 1").select("bundle_no", "file_no", "unpacked")
-    assert sorted(others.collect()) == [(2, 0, "bad_archive"), (3, 0, "bad_archive"), (4, 0, "no_data")]
+    expected = [(2, 0, "bad_archive"), (3, 0, "bad_archive"), (4, 0, "no_data")]
+    assert sorted(others.collect()) == expected
 
     # Each task saves its pieces in a file of its own.
     alone = archives.unpack_as_files(downloads.where("archive_no = 1"), "json")
@@ -96,6 +99,22 @@ def test_several_tasks_read_one_archive_and_any_of_them_can_void_it(
     assert len(written) == len({file for _, file in written}) == 4 and min(written.values()) > 5
 
 
+def test_the_directory_of_very_many_entries_is_read_by_few_tasks(tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "RUN_BYTES", 1)
+    content = zipped((f"{n}.json", " " * 4 * archives.RUN_BYTES_PER_ENTRY) for n in range(2000))
+    runs = archives._runs({"path": f"file:{saved(tmp_path / 'a.zip', content)}"})
+    assert [run[:2] for run in runs] == [(start, start + 500) for start in range(0, 2000, 500)]
+
+
+def test_archives_that_keep_all_cores_busy_are_parsed_where_they_lie(spark, odd_dir, monkeypatch):
+    downloads = read_input(spark, odd_dir, "archives")
+    dealt_out = json_bundles.read_archives(downloads).drop("record")
+    monkeypatch.setattr(archives, "AMPLE_BYTES_PER_CORE", 1)
+    in_place = json_bundles.read_archives(downloads).drop("record")
+    assert "Exchange" in plan_of(dealt_out) and "Exchange" not in plan_of(in_place)
+    assert_same_rows(rows_of(in_place), rows_of(dealt_out))
+
+
 def test_a_task_fetches_only_its_own_ranges_and_a_failing_storage_is_no_damage(
     tmp_path, monkeypatch
 ):
@@ -125,7 +144,8 @@ def test_a_task_fetches_only_its_own_ranges_and_a_failing_storage_is_no_damage(
 
 
 def test_excluded_members_are_checksummed_and_listed_but_not_decoded(spark):
-    bundle = zipped([("project.json", "[]"), ("webItem.json", b"\xff"), ("policyPriorities.json", "1")])
+    members = {"project.json": "[]", "webItem.json": b"\xff", "policyPriorities.json": "1"}
+    bundle = zipped(members.items())
     contents = [bundle, garbled(bundle, "webItem.json")]
     rows = [(n, "lead", 1, "json", content) for n, content in enumerate(contents)]
     downloads = spark.createDataFrame(rows, SCHEMAS["archives"])
@@ -150,7 +170,8 @@ def test_files_in_pieces_give_the_rows_of_whole_files(
 ):
     files = sorted(read_rows(odd_dir, "member_files"), key=lambda file: file["file_no"])
     for number, file in enumerate(files):
-        saved(tmp_path / "in" / f"{number:03}" / file["file_name"], (file["file_text"] or "").encode())
+        content = (file["file_text"] or "").encode()
+        saved(tmp_path / "in" / f"{number:03}" / file["file_name"], content)
     data = [file["file_no"] for file in files if file["file_name"].endswith((".json", ".csv"))]
     in_small_parts()
     cut = read_file_folders(spark, {"lead": str(tmp_path / "in")})
@@ -170,13 +191,26 @@ def test_tasks_list_nested_folders_with_their_empty_files(spark, tmp_path, monke
     locations = {"many": str(tmp_path / "a 100%"), "one": str(tmp_path / "single")}
     expected = [("many", 1, name) for name in wanted] + [("one", 2, "single")]
     assert sorted(list_files(spark, locations, (".zip",)).collect()) == sorted(
-        (programme, priority, f"file:{tmp_path}/{name}", 0) for programme, priority, name in expected
+        (*source, f"file:{tmp_path}/{name}", 0) for *source, name in expected
     )
     assert len(asked) <= 2 * len(locations)
     with pytest.raises(FileNotFoundError, match="gone"):
         list_files(spark, {"a": str(tmp_path / "gone")}, (".zip",))
 
 
+def test_only_wanted_files_are_opened_also_behind_a_mount_table(spark, tmp_path, monkeypatch):
+    def only_wanted(uri, open_file=spans.open_file):
+        assert uri.endswith("project.csv")
+        return open_file(uri)
+
+    monkeypatch.setattr(spans, "open_file", only_wanted)
+    for name in "a.json", "project.csv", "topics.csv":
+        saved(tmp_path / name, b"id\n1")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lab.link./in", tmp_path.as_uri())
+    files = read_file_folders(spark, {"lead": "viewfs://lab/in"}, "project.csv")
+    assert files.collect() == [(2, 1, "lead", "project.csv", "id\n1", 0)]
+
+
 def test_an_extracted_release_has_every_value_and_consolidates_like_the_original(
     spark, odd_dir, tmp_path, in_small_parts
 ):
@@ -216,9 +250,10 @@ def test_an_extraction_reports_damage_keeps_no_record_of_it_and_carries_on(
     spark, tmp_path, in_small_parts
 ):
     in_small_parts()
+    elements = '{"id": 7, "projectID": "é", "more": [1]}, 3, {"id": null}'
     # The cut-off members and the wrong checksum are made up.
     members = {
-        "project.json": '{"projects": [{"id": 7, "projectID": "é", "more": [1]}, 3, {"id": null}]}',
+        "project.json": f'{{"projects": [{elements}]}}',
         "topics.json": records(50, "projectID")[:-9],
         "webLink.json": "[{",
         "legalBasis.json": records(50, "projectID").encode() + b"\xff",
@@ -234,7 +269,7 @@ def test_an_extraction_reports_damage_keeps_no_record_of_it_and_carries_on(
         ("lead", "project.json", 3, None, 0, 0),
     ]
     skipped = Workspace(spark, out).quarantine("members").read()
-    assert {tuple(row) for row in skipped.select("programme", "member_name", "outcome").collect()} == {
+    assert set(skipped.select("programme", "member_name", "outcome").collect()) == {
         ("lead", "topics.json", "unreadable"),
         ("lead", "webLink.json", "unreadable"),
         ("lead", "legalBasis.json", "not_utf8"),

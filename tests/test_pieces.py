@@ -18,7 +18,7 @@ def last_draft(content, file_format, chunk_bytes):
     return [piece for piece in found if piece.draft == found[-1].draft]
 
 
-@pytest.fixture(params=[(1, 1), (7, 30), (4096, 1)], ids=str)
+@pytest.fixture(params=[(1, 1), (7, 30), (4096, 1), (4096, 120)], ids=str)
 def cut(request, monkeypatch):
     """The pieces of a text, for several sizes of the chunks that it comes in and of the pieces."""
     chunk_bytes, piece_chars = request.param
@@ -31,6 +31,7 @@ def test_json_pieces_have_the_records_and_numbers_of_the_file(cut):
     documents = [elements, {"n": [1], "projects": elements, "m": [2], "project": [{"z": 1}]}, 10]
     documents += [{"project": elements, "projects": value} for value in ([{"p": 1}], [], None)]
     originals = [json.dumps(one, indent=width) for one in documents for width in (None, 1)]
+    originals += ['[{"a":1},{"a":[{"a":2},{"a":3}]},{"a":"4"},{"a":5},{"a":6}]', "[1,1,1,11,1,1]"]
     originals += ['{"project": [{"a": 1}], "pro\\u006aect": [{"b": 2}]}', '{"a": 1, "b": {}} ', "{}"]
     for text in {*garbled(originals, "[]{}\",:\\'0e- \n\0N"), "", "[NaN]", "\ufeff[]", "{1: 2}"}:
         found = cut(text, "json")
@@ -42,6 +43,22 @@ def test_json_pieces_have_the_records_and_numbers_of_the_file(cut):
         assert (*{envelope for _, envelope, _ in parsed}, records) == model.json_records(text), text
 
 
+def test_records_that_begin_alike_take_one_call_of_the_parser_for_many(monkeypatch):
+    calls, parse = [], pieces.parse_from
+    monkeypatch.setattr(pieces, "parse_from", lambda *args: calls.append(1) or parse(*args))
+    records = [{"id": n, "parts": [{"name": "a"}, {"name": "b"}]} for n in range(50_000)]
+    found = last_draft(json.dumps(records).encode(), "json", 1 << 20)
+    assert [record for piece in found for record in json.loads(piece.text)] == records
+    assert len(calls) < len(records) / 100
+
+
+def test_the_records_after_a_quote_that_is_never_closed_are_cut_too(monkeypatch):
+    monkeypatch.setattr(pieces, "PIECE_CHARS", 1)
+    found = last_draft(b'a;b\n1;"open\n2;""\n3;4;5\n6', "csv", 3)
+    expected = [(0, '1;"open\n'), (1, '2;""\n'), (2, "3;4;5\n"), (2, "6")]
+    assert [(piece.n_before, piece.text.removeprefix("a;b\n")) for piece in found] == expected
+
+
 def test_delimited_pieces_have_the_records_and_numbers_of_the_file(cut):
     maker, values = Maker(0), sorted(random_texts('ab;;""\r\n\\ é', 4))
     for _ in range(1000):
