@@ -5,26 +5,29 @@ them. Each job takes the staged table's location, the target table, a folder for
 and reports, and the load time that it stamps rows with.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from itertools import islice
 from typing import Any
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold.operators import merge
 from recordfold.operators.shape import conform, with_finite_amounts, with_lower_case_names
 from recordfold.plans.checks import write_quality_report
 from recordfold.schema import FLAT_COLUMNS, STAMP_COLUMNS
+from recordfold.scratch import materialize
 from recordfold.session import run_together
 from recordfold.sinks.projects import ProjectTable
 from recordfold.sinks.table import Facts, count_commits, read_table
 from recordfold.sinks.workspace import Workspace
 
-_PROGRESS_COLUMNS = ("load_no", "n_rows", "n_rejected", "n_inserted", "n_updated", "n_stored")
+LOADS_PER_PAGE = 1000
+
+_LOAD_FIGURES = ("load_no", "n_rows", "n_rejected", "n_inserted", "n_updated")
 
 
 @dataclass(frozen=True)
@@ -87,8 +90,8 @@ def upsert_into(
     Only the buckets that the ids fall in are written again, and their rows are not shuffled.
     """
 
-    def upserted(stored: DataFrame) -> DataFrame:
-        rows = merge.upserted_rows(stored, incoming, n_rows, load_time, update_columns)
+    def upserted(stored: DataFrame, offered: DataFrame) -> DataFrame:
+        rows = merge.upserted_rows(stored, offered, n_rows, load_time, update_columns)
         return rows.withColumnRenamed("action", "_action")
 
     actions = {"n_inserted": merge.INSERT, "n_updated": merge.UPDATE}
@@ -146,7 +149,11 @@ def upsert_staged(
 
 
 def insert_staged(
-    spark: SparkSession, staged_location: str, work_dir: str, target: ProjectTable, load_time: datetime
+    spark: SparkSession,
+    staged_location: str,
+    work_dir: str,
+    target: ProjectTable,
+    load_time: datetime,
 ) -> tuple[LoadSummary, DataFrame]:
     """Insert the staged rows with new ids, change no stored row, and then check quality.
 
@@ -165,19 +172,20 @@ def insert_staged(
     return conclude(summary, target, workspace, check_quality=True), triaged.rows
 
 
-def _completed_loads(target: ProjectTable, staged_location: str) -> list[dict[str, Any]]:
-    commits = (version.facts for version in target.history())
-    return [facts for facts in commits if facts.get("staged_location") == staged_location]
-
-
 def upload_progress(target: ProjectTable, staged_location: str) -> DataFrame:
     """The record of the loads that `upload_runs` has completed from this staged table."""
-    loads = [
-        {**facts, "n_stored": facts["n_stored_before"] + facts["n_inserted"]}
-        for facts in reversed(_completed_loads(target, staged_location))
-    ]
-    schema = pa.schema([(name, pa.int64()) for name in _PROGRESS_COLUMNS])
-    return target.spark.createDataFrame(pa.Table.from_pylist(loads, schema))
+    counts = ", ".join(f"{name} bigint" for name in (*_LOAD_FIGURES, "n_stored_before"))
+    commits = target.recorded_facts(f"staged_location string, {counts}")
+    loads = commits.where(F.col("staged_location") == staged_location).orderBy("load_no")
+    return loads.selectExpr(*_LOAD_FIGURES, "n_stored_before + n_inserted AS n_stored")
+
+
+def _in_order(loads: DataFrame) -> Iterator[Row]:
+    """The rows by ascending `load_no`, fetched a page at a time."""
+    later = loads
+    while page := later.orderBy("load_no").take(LOADS_PER_PAGE):
+        yield from page
+        later = loads.where(F.col("load_no") > page[-1].load_no)
 
 
 def upload_runs(
@@ -196,22 +204,19 @@ def upload_runs(
     """
     workspace = Workspace(spark, work_dir)
     staged = read_staged(spark, staged_location)
-    done = [facts["load_no"] for facts in _completed_loads(target, staged_location)]
-    sizes = (
-        staged.where(~F.col("load_no").isin(done))
-        .groupBy("load_no")
-        .agg(F.count("*").alias("n_rows"), F.count_if(F.isnull("id")).alias("n_rejected"))
-    )
-    pending, n_stored = run_together(spark, sizes.collect, lambda: target.read().count())
+    figures = F.count("*").alias("n_rows"), F.count_if(F.isnull("id")).alias("n_rejected")
+    sizes = materialize(staged.groupBy("load_no").agg(*figures), "loads")
+    pending = sizes.join(upload_progress(target, staged_location), "load_no", "left_anti")
+    digest = sizes.agg(F.bit_xor(F.xxhash64("load_no")))
+    (all_loads,), n_stored = run_together(spark, digest.first, lambda: target.read().count())
 
     # The rejects of all loads are set aside at once; a restart finds them there already.
-    all_loads = sorted(done + [load.load_no for load in pending])
     covered = {"staged_location": staged_location, "loads": all_loads}
     earlier = workspace.quarantine("no_id").latest()
     if earlier is None or earlier.facts != covered:
         workspace.set_aside("no_id", _rows_without_id(staged), covered)
 
-    for load in sorted(pending)[:max_loads]:
+    for load in islice(_in_order(pending), max_loads):
         incoming = merge.last_versions(staged.where(F.col("load_no") == load.load_no))
         facts = {"staged_location": staged_location, "n_stored_before": n_stored, **load.asDict()}
         changed = upsert_into(target, incoming, load.n_rows, load_time, facts=facts)

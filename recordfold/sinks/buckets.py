@@ -6,7 +6,8 @@
 
 A change reads the buckets that its keys fall in, and writes them again as an anti join and a union.
 Spark knows how their files are bucketed, so only the change is shuffled, however large it is. The
-files of all other buckets stay as they are.
+files of all other buckets stay as they are. When the table outgrows its buckets their number
+doubles, and each task splits its own bucket, so even then no stored row is shuffled.
 """
 
 import uuid
@@ -25,6 +26,8 @@ from recordfold.sinks.table import Facts, Table, Version
 # A table has enough buckets for about so many rows in each. Their number doubles as it grows.
 ROWS_PER_BUCKET = 250_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 1 << 16
+# A task splits a bucket into at most this many. A larger change dwarfs the table, which joins it.
+MAX_SPLIT = 4
 # Statistics and Bloom filters let a reader pass over a row group at a time.
 ROWS_PER_ROW_GROUP = 10_000
 # A look-up of up to this many keys has them tested against those filters.
@@ -38,6 +41,10 @@ def bucket_number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _folders_of(version: Version, numbers: Collection[int] | None) -> list[str]:
+    return [one for one in version.folders if numbers is None or bucket_number(one) in numbers]
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -67,57 +74,64 @@ class BucketedTable(Table):
 
     def read_buckets(self, version: Version, numbers: Collection[int]) -> DataFrame:
         """The rows that a bucketed version has in these buckets."""
-        return self._scan(version, [one for one in version.folders if bucket_number(one) in numbers])
+        return self._scan(version, _folders_of(version, numbers))
 
     def look_up(self, keys: DataFrame, n_keys: int) -> DataFrame:
         """The rows that have one of at most `n_keys` keys. No other bucket is opened."""
         version = self.latest()
         if not (version and version.n_buckets):
             return having_keys(self.read(), keys.select(*self.key), n_keys)
-        keys = self._keys_like(keys, self._scan(version, []))
+        keys = self._keyed_like(keys.select(*self.key), self._scan(version, []))
         if n_keys > MAX_PUSHED_KEYS or len(self.key) > 1:
             rows = self.read_buckets(version, self._buckets_of(keys, version.n_buckets))
             return having_keys(rows, keys, n_keys)
         wanted = dict(keys.select("*", self._bucket(version.n_buckets)).collect())
-        return self.read_buckets(version, {*wanted.values()}).where(F.col(*self.key).isin([*wanted]))
+        rows = self.read_buckets(version, set(wanted.values()))
+        return rows.where(F.col(*self.key).isin(list(wanted)))
 
     def put(self, rows: DataFrame, n_rows: int, facts: Facts = None) -> Version:
         """Add at most `n_rows` rows, one per key, in place of any that have their keys."""
         if not self.exists():
             return self.lay_out(rows, n_rows, facts)
-        return self.change(rows, n_rows, lambda _: rows, facts)
+        return self.change(rows, n_rows, lambda _, incoming: incoming, facts)
 
     def delete(self, keys: DataFrame, n_keys: int) -> Version:
         """Remove the rows that have one of at most `n_keys` keys."""
-        return self.change(keys, n_keys, lambda stored: stored.limit(0))
+        return self.change(keys, n_keys, lambda stored, _: stored.limit(0), may_grow=False)
 
     def change(
         self,
-        keys: DataFrame,
-        n_keys: int,
-        new_rows: Callable[[DataFrame], DataFrame],
+        incoming: DataFrame,
+        n_rows: int,
+        new_rows: Callable[[DataFrame, DataFrame], DataFrame],
         facts: Facts = None,
         metrics: Sequence[Column] = (),
+        may_grow: bool = True,
     ) -> Version:
-        """Replace the rows that have one of at most `n_keys` keys by `new_rows` with such keys.
+        """Replace the rows that have the key of one of at most `n_rows` incoming ones.
 
-        `new_rows` is given the stored rows of the buckets concerned. The aggregates `metrics` of
-        the written rows join the facts; columns that start with '_' serve only them.
+        `new_rows` makes their successors of the stored rows of the buckets concerned and of the
+        incoming rows. The aggregates `metrics` of the written rows join the facts; columns that
+        start with '_' serve only them.
         """
         version = self.latest()
-        n_buckets = self._buckets_for(self._size(version) + n_keys, version)
-        if not version or version.n_buckets != n_buckets:
+        n_buckets = self._buckets_for(self._size(version) + may_grow * n_rows, version)
+        if not version or n_buckets > MAX_SPLIT * version.n_buckets:
             stored = self.read()
-            kept = lacking_keys(stored, self._keys_like(keys, stored), n_keys)
-            rows = kept.unionByName(new_rows(stored), allowMissingColumns=True)
+            incoming = self._keyed_like(incoming, stored)
+            kept = lacking_keys(stored, incoming.select(*self.key), n_rows)
+            rows = kept.unionByName(new_rows(stored, incoming), allowMissingColumns=True)
             return self.write_buckets(rows, n_buckets, None, facts, metrics)
 
-        keys = self._keys_like(keys, self._scan(version, []))
-        numbers = self._buckets_of(keys, n_buckets)
+        incoming = self._keyed_like(incoming, self._scan(version, []))
+        numbers = self._buckets_of(incoming, n_buckets) if n_buckets == version.n_buckets else None
+        # Left in more partitions of its own, the change would have the stored rows follow it.
+        incoming = incoming.repartition(version.n_buckets, *self.key)
         with self._bucketed(version, numbers) as stored:
             # A broadcast would spare the keys their shuffle, but then no task would have a bucket.
-            kept = stored.join(keys.hint("shuffle_hash"), list(self.key), "left_anti")
-            added = new_rows(stored).repartition(n_buckets, *self.key)
+            keys = incoming.select(*self.key).hint("shuffle_hash")
+            kept = stored.join(keys, list(self.key), "left_anti")
+            added = new_rows(stored, incoming).repartition(version.n_buckets, *self.key)
             rows = kept.select(stored["*"]).unionByName(added, allowMissingColumns=True)
             return self._write_placed(rows, n_buckets, numbers, facts, metrics)
 
@@ -141,16 +155,16 @@ class BucketedTable(Table):
         """The number that Spark's bucketing gives a row."""
         return F.pmod(F.hash(*self.key), F.lit(n_buckets))
 
-    def _keys_like(self, keys: DataFrame, stored: DataFrame) -> DataFrame:
-        """The keys in the stored types, as equal values of other types would hash differently."""
-        fields = stored.select(*self.key).schema
-        return keys.select([F.col(name).cast(f.dataType) for name, f in zip(self.key, fields)])
+    def _keyed_like(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Give the keys the stored types, as equal values of other types hash differently."""
+        types = (field.dataType for field in stored.select(*self.key).schema)
+        return rows.withColumns({name: F.col(name).cast(to) for name, to in zip(self.key, types)})
 
     def _buckets_of(self, keys: DataFrame, n_buckets: int) -> set[int]:
         return {number for (number,) in keys.select(self._bucket(n_buckets)).distinct().collect()}
 
     def _size(self, version: Version | None) -> int:
-        """About how many rows the table has. Buckets are alike, so the last written stand for all."""
+        """About how many rows the table has. The buckets last written stand for all."""
         if version is None:
             return self.read().count()
         n_written = sum(folder.startswith(version.name) for folder in version.folders)
@@ -163,14 +177,13 @@ class BucketedTable(Table):
         return n_buckets
 
     @contextmanager
-    def _bucketed(self, version: Version, numbers: Collection[int]) -> Iterator[DataFrame]:
+    def _bucketed(self, version: Version, numbers: Collection[int] | None) -> Iterator[DataFrame]:
         """Like `read_buckets`, through Spark's catalog, which is how it learns of the buckets."""
         columns = StructType.fromJson(version.schema).toNullable().toDDL()
         root = filesystem.qualified(self.spark, self.path)
         partitions = " ".join(
-            f"PARTITION ({_BUCKET} = {number}) LOCATION {_quoted(f'{root}/{folder}')}"
-            for folder in version.folders
-            if (number := bucket_number(folder)) in numbers
+            f"PARTITION ({_BUCKET} = {bucket_number(one)}) LOCATION {_quoted(f'{root}/{one}')}"
+            for one in _folders_of(version, numbers)
         )
         with _catalog_entry(self.spark) as name:
             self.spark.sql(

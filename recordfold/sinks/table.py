@@ -14,7 +14,7 @@ deleted. A table expects one writer at a time.
 
 import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -69,16 +69,18 @@ class Table:
         if holds_plain_data(self.spark, self.path):
             raise ValueError(f"{self.path} holds plain files; make it the origin of a new table")
 
-    def history(self) -> Iterator[Version]:
-        """The committed versions, newest first."""
+    def latest(self) -> Version | None:
+        """The newest committed version, if there is one."""
         commits = f"{self.path}/_commits"
         for name in reversed(filesystem.list_names(self.spark, commits)):
             if name.endswith(".json"):
-                yield Version(**json.loads(filesystem.read_text(self.spark, f"{commits}/{name}")))
+                return Version(**json.loads(filesystem.read_text(self.spark, f"{commits}/{name}")))
+        return None
 
-    def latest(self) -> Version | None:
-        """The newest committed version, if there is one."""
-        return next(self.history(), None)
+    def recorded_facts(self, columns: str) -> DataFrame:
+        """A row per commit so far, with those of its facts that the schema `columns` names."""
+        markers = [f"{self.path}/_commits/*.json"] if self.latest() else []
+        return self.spark.read.json(markers, f"facts struct<{columns}>").select("facts.*")
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
@@ -127,8 +129,8 @@ class Table:
         counted = rows.observe(written, F.count("*").alias("n_rows"))
         counted.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
         facts = {**(facts or {}), **(observed.get if observed else {})}
-        schema = rows.schema.jsonValue()
-        return self._commit(Version(name, written.get["n_rows"], [*kept_folders, name], facts, schema))
+        n_rows, schema = written.get["n_rows"], rows.schema.jsonValue()
+        return self._commit(Version(name, n_rows, [*kept_folders, name], facts, schema))
 
     def _next_name(self) -> str:
         taken = filter(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))

@@ -126,6 +126,7 @@ def test_a_crash_at_a_commit_loses_and_repeats_nothing(
     odd_dir, workspace, target, job, monkeypatch, is_committed
 ):
     write_text = filesystem.write_text
+    monkeypatch.setattr(uploads, "LOADS_PER_PAGE", 1)
 
     def crash_at_second_load(spark, path, text):
         is_doomed = path == f"{target.path}/_commits/v00000002.json"
