@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordfold.operators import payloads
+from recordfold.operators import csv_bundles, payloads
 from recordfold.operators.stored_lists import Search
 from recordfold.plans import (
     checks,
@@ -159,9 +159,9 @@ def _archives(spark: SparkSession, args: Namespace, file_format: str) -> DataFra
     return read_spread(spark, args.input, "archives")
 
 
-def _files(spark: SparkSession, args: Namespace) -> DataFrame:
+def _files(spark: SparkSession, args: Namespace, name_like: str) -> DataFrame:
     if args.files:
-        return read_file_folders(spark, dict(args.files))
+        return read_file_folders(spark, dict(args.files), name_like)
     if not args.input:
         raise SystemExit("give --input or --files")
     return read_spread(spark, args.input, "member_files")
@@ -374,13 +374,14 @@ def unpack(spark: SparkSession, args: Namespace) -> None:
 @_command("--input", "--work", "--output", "--files")
 def read_json(spark: SparkSession, args: Namespace) -> None:
     """Write the records of JSON files as a table."""
-    intake.read_json_records(_files(spark, args), args.work).write.parquet(args.output)
+    intake.read_json_records(_files(spark, args, "%.json"), args.work).write.parquet(args.output)
 
 
 @_command("--input", "--work", "--output", "--files")
 def read_csv(spark: SparkSession, args: Namespace) -> None:
     """Write the records of delimited project files as a table."""
-    intake.append_csv_projects(_files(spark, args), args.work).write.parquet(args.output)
+    files = _files(spark, args, csv_bundles.MAIN_FILE)
+    intake.append_csv_projects(files, args.work).write.parquet(args.output)
 
 
 @_command("--input", "--work")
@@ -428,7 +429,7 @@ def stream_completeness(spark: SparkSession, args: Namespace) -> None:
 def stream_new_projects(spark: SparkSession, args: Namespace) -> None:
     """Pass on, once, each project of the feed that the stored table lacks."""
     deliveries = stream_input(spark, args.input, "project_feed")
-    known = read_table(spark, args.table)
+    known = open_projects(spark, args.table)
     start_new_projects(deliveries, known, args.work, args.every).awaitTermination()
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordfold.queries.sandbox import LOAD_TIME, sandbox
+from recordfold.queries.sandbox import LOAD_TIME, sandbox, stored_location
 from recordfold.scratch import new_folder
+from recordfold.sinks.projects import open_projects
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources.tables import read_input, stream_input
 from recordfold.streaming import archives, feed, organizations
@@ -30,7 +31,7 @@ def stream_new_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed project that the stored table lacks, passed on exactly once."""
     work_dir = new_folder(spark, "new-projects")
     deliveries = stream_input(spark, data_dir, "project_feed")
-    stored = read_input(spark, data_dir, "stored_projects")
+    stored = open_projects(spark, stored_location(data_dir))
     feed.start_new_projects(deliveries, stored, work_dir).awaitTermination()
     return Workspace(spark, work_dir).table(feed.NEW_PROJECTS_TABLE).read()
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from recordfold.functions.coerce import typed
 from recordfold.operators.completeness import percent
 from recordfold.operators.deliveries import OK, to_flat_rows, validate
-from recordfold.operators.joins import having_keys, lacking_keys
+from recordfold.operators.joins import lacking_keys
 from recordfold.plans.uploads import upsert_into
 from recordfold.scratch import scratch_space
 from recordfold.session import run_together
@@ -128,15 +128,18 @@ def start_daily_completeness(
 
 
 def start_new_projects(
-    feed: DataFrame, stored: DataFrame, work_dir: str, interval: str | None = None
+    feed: DataFrame, stored: ProjectTable, work_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each valid project whose id is not stored, once, with a delivery that brought it."""
+    """Append each valid project whose id is not stored, once, with a delivery that brought it.
+
+    A batch looks up only the ids that it is the first to bring, in their buckets of the table.
+    """
     workspace = Workspace(feed.sparkSession, work_dir)
     new_projects = workspace.table(NEW_PROJECTS_TABLE)
     valid = validate(feed).where(F.col("outcome") == OK).select("id", "delivery_no", "programme")
 
     def apply(sighted: DataFrame, n_sighted: int, batch_id: int) -> None:
-        known = having_keys(stored.select("id"), sighted.select("id"), n_sighted)
+        known = stored.look_up(sighted, n_sighted).select("id")
         append_once(new_projects, lacking_keys(sighted, known, n_sighted), batch_id)
 
     handle = on_saved(workspace.spark, apply)

@@ -96,7 +96,8 @@ def merge_in_tasks(stream: DataFrame, merges: Mapping[str, str]) -> DataFrame:
     def merged(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         groups = pa.Table.from_batches(batches).group_by(keys, use_threads=False)
         results = [f"{name}_{merges[name]}" if name in merges else name for name in names]
-        return groups.aggregate([*merges.items()]).select(results).rename_columns(names).to_batches()
+        rows = groups.aggregate(list(merges.items())).select(results)
+        return rows.rename_columns(names).to_batches()
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
