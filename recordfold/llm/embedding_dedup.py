@@ -1,9 +1,12 @@
 """Near-duplicate vectors, found through an inverted multi-index and verified by their cosine.
 
 Every distinct vector resides in its nearest cell and visits the nearest few. Runs of cells form
-districts of some thousand residents, and a vector travels once to each district that it visits. A
-district with too many residents or visitors is cut into tiles, so no task holds a large group. A
-tile reports only how many links each vector has and one edge that ties it to its cluster.
+districts of some thousand residents, and a visitor travels once to each district that it visits. A
+district with too many residents or visitors is cut into tiles, so no task holds a large group.
+
+At first only compact codes travel. They tell in which cells a vector may have a link, and only
+there is it then compared in full. A tile reports how many links each vector has and one edge that
+ties it to its cluster, never the pairs.
 
 A large crowd of near copies shows in the index's sample. All vectors within half the linking angle
 of its centre are linked with each other, by the triangle inequality, so they are counted instead of
@@ -13,9 +16,9 @@ A large group that is looser would spread over more cells than a search visits,
 its own, a hub. All vectors within the linking angle of its centre reside there, and all within
 twice that angle visit it. By the triangle inequality, every link of its residents is then found.
 
-Last, the vectors of each cluster that is small or densely linked are gathered in one cell and all
-compared with each other. So the links within such a group are complete, whether or not it was
-sampled, at a cost in proportion to their number. A long chain keeps the links that the index found.
+Last, the vectors of each cluster that is small, or compact and densely linked, are gathered in one
+cell and all compared. So the links within such a group are complete, whether or not it was sampled,
+at a cost in proportion to their number. A long chain keeps the links that the index found.
 """
 
 import math
@@ -31,6 +34,7 @@ from pyspark.sql import functions as F
 
 from recordfold.llm.classes import distinct_contents, relabel, with_class
 from recordfold.llm.multi_index import MultiIndex, linked_pairs, unit
+from recordfold.llm.vector_codes import CODES_PER_VECTOR, Codes, encode
 from recordfold.llm.words import list_array, struct_array
 from recordfold.operators.components import connected_components
 from recordfold.operators.joins import broadcast_if_small, lacking_keys, lookup
@@ -38,7 +42,7 @@ from recordfold.operators.sampling import uniform_sample
 from recordfold.scratch import ScratchSpace, materialize, scratch_space
 
 VECTORS_PER_CELL = 32
-CELLS_PER_DISTRICT = 64
+CELLS_PER_DISTRICT = 48
 MIN_SAMPLE_PER_CODE = 16
 # A tile computes at most about this many cosines at a time.
 MAX_COSINES = 1 << 19
@@ -48,10 +52,14 @@ MIN_CROWD, CROWD_SAMPLE = 4, 2048
 MIN_INDEXED = 256
 # A cluster is dense if it has at most this many times as many vectors as a typical one has links.
 MAX_SPARSENESS = 1000
+# A cluster of up to this many vectors is compared in full whatever its shape.
+MAX_SMALL = 100
 
 _DISTRICT = ["label", "length", "district"]
+_TILE = [*_DISTRICT, "ward", "row", "column"]
 _CROWD = ["label", "length", "crowd"]
 _NO_CROWD = -1
+_VISIT = "node long, home int, crowd long, cell int"
 _SUMMARY = "node long, n_links long, anchor long"
 
 
@@ -93,11 +101,15 @@ def _first_within(cosines: np.ndarray, min_cosine: float) -> np.ndarray:
     return np.pad(cosines >= min_cosine, ((0, 0), (1, 0))).argmax(axis=1) + _NO_CROWD
 
 
+def _at_twice_the_angle(cosine: float) -> float:
+    return math.cos(min(2 * math.acos(cosine), math.pi))
+
+
 def _cells(index: MultiIndex, units: np.ndarray, to_hubs: np.ndarray, cosine: float) -> pa.Array:
     """Per vector, its own hub or else its nearest cells, and then the other hubs in its reach."""
-    # The cosine of twice the linking angle, with a margin for rounding.
-    reach = math.cos(min(2 * math.acos(cosine), math.pi)) - 1e-12
-    first_hub = math.ceil(len(index.codebooks[0]) ** 2 / CELLS_PER_DISTRICT) * CELLS_PER_DISTRICT
+    # The reach has a margin for rounding, and the hubs start a district of their own.
+    reach, n_cells = _at_twice_the_angle(cosine) - 1e-12, CELLS_PER_DISTRICT * CODES_PER_VECTOR
+    first_hub = math.ceil(len(index.codebooks[0]) ** 2 / n_cells) * n_cells
     own, hubs = _first_within(to_hubs, cosine)[:, None], np.indices(to_hubs.shape)[1]
     cells = np.hstack([index.visits(units), first_hub + own, first_hub + hubs], dtype=np.int32)
     is_outside, is_near = own == _NO_CROWD, (to_hubs >= reach) & (hubs != own)
@@ -106,7 +118,7 @@ def _cells(index: MultiIndex, units: np.ndarray, to_hubs: np.ndarray, cosine: fl
 
 
 def _indexed(contents: DataFrame, size: Row, settings: Settings) -> DataFrame:
-    """Add the `cells` to visit and the `crowd` to all vectors of one length."""
+    """The `code`, the `cells` to visit and the `crowd` of all vectors of one length."""
     length = size.length
     lots = contents.select(F.col("fingerprint.low").alias("lot"), F.xxhash64("label"), "embedding")
     sample = uniform_sample(lots, "lot", settings.max_sample, size.n_vectors)
@@ -125,30 +137,18 @@ def _indexed(contents: DataFrame, size: Row, settings: Settings) -> DataFrame:
     pairs = linked_pairs(points[is_outside], kinds.to_numpy()[is_outside], settings.min_cosine)
     index = index.reaching(pairs, settings.target_recall)
 
-    @F.arrow_udf("cells array<int>, crowd long")
+    @F.arrow_udf("code binary, cells array<int>, crowd long")
     def locate(vectors: pa.Array) -> pa.Array:
         units = _units(vectors, length)
         cells = _cells(index, units, units @ hubs.T, settings.min_cosine)
-        return struct_array(cells=cells, crowd=_first_within(units @ centres.T, within))
-
-    return contents.withColumn("place", locate("embedding")).select(*contents.columns, "place.*")
+        crowd = _first_within(units @ centres.T, within)
+        return struct_array(code=encode(units), cells=cells, crowd=crowd)
 
-
-def _with_visits(contents: DataFrame, settings: Settings) -> DataFrame:
-    """Add the `cells` to visit and the `crowd`, by the index of each vector's own length."""
-    sizes = contents.groupBy("length", "label").count().groupBy("length")
-    sizes = sizes.agg(F.sum("count").alias("n_vectors"), F.max("count").alias("n_of_largest_label"))
-    # So many vectors of each of n lengths hold n^2 values and more, so these rows are few.
-    common = sizes.where(F.col("n_vectors") >= MIN_INDEXED).collect()
-    common = common or sizes.orderBy(F.desc("n_vectors"), "length").take(1)
-    length = F.col("length")
-    parts = [_indexed(contents.where(length == size.length), size, settings) for size in common]
-    rare = contents.where(~length.isin([size.length for size in common]))
-    parts.append(rare.withColumns({"cells": F.array(F.lit(0)), "crowd": F.lit(_NO_CROWD)}))
-    return reduce(DataFrame.union, parts).drop("fingerprint", "first_id")
+    placed = contents.withColumn("place", locate("embedding"))
+    return placed.select("node", "label", "length", "place.*")
 
 
-def _wards(stays: DataFrame, settings: Settings) -> DataFrame:
+def _wards(stays: DataFrame, settings: Settings, scale: int) -> DataFrame:
     """The tiles of each `ward`: a district's residents of one crowd, or those of none."""
     counts = stays.groupBy(*_DISTRICT, F.col("crowd").alias("ward")).agg(
         F.count_if("resides").alias("n_residents"), F.count_if(~F.col("resides")).alias("n_own")
@@ -158,16 +158,19 @@ def _wards(stays: DataFrame, settings: Settings) -> DataFrame:
     return counts.select(
         *_DISTRICT,
         "ward",
-        F.ceil(F.col("n_residents") / settings.tile_residents).alias("n_rows"),
-        F.ceil(n_visitors / settings.tile_visitors).alias("n_columns"),
+        F.ceil(F.col("n_residents") / (scale * settings.tile_residents)).alias("n_rows"),
+        F.ceil(n_visitors / (scale * settings.tile_visitors)).alias("n_columns"),
     ).where("n_rows > 0 AND n_columns > 0")
 
 
-def _tiles(vectors: DataFrame, settings: Settings, scratch: ScratchSpace) -> DataFrame:
-    """Residents and visitors, such that any two meet in one tile unless they are of one crowd."""
+def _tiles(vectors: DataFrame, settings: Settings, scale: int, scratch: ScratchSpace) -> DataFrame:
+    """Residents and visitors, such that any two meet in one tile unless they are of one crowd.
+
+    Districts and tiles hold `scale` times as many as they would of whole vectors.
+    """
 
     def district(cell: Column) -> Column:
-        return F.floor(cell / CELLS_PER_DISTRICT)
+        return F.floor(cell / (scale * CELLS_PER_DISTRICT))
 
     def parts(count: str, is_dealt: Column) -> Column:
         own, every = F.pmod(F.xxhash64("node"), count), F.sequence(F.lit(0), F.col(count) - 1)
@@ -182,12 +185,12 @@ def _tiles(vectors: DataFrame, settings: Settings, scratch: ScratchSpace) -> Dat
     resides, is_own = F.col("resides"), F.col("ward") == F.col("crowd")
     nearby = F.filter("cells", lambda cell: district(cell) == F.col("district"))
     return (
-        stays.join(broadcast_if_small(*scratch.save(_wards(stays, settings))), _DISTRICT)
+        stays.join(broadcast_if_small(*scratch.save(_wards(stays, settings, scale))), _DISTRICT)
         .where(F.when(resides, is_own).otherwise(~is_own | (F.col("ward") == _NO_CROWD)))
         .withColumn("cells", F.when(resides, F.col("cells")).otherwise(nearby))
         .withColumn("row", parts("n_rows", resides))
         .withColumn("column", parts("n_columns", ~resides))
-        .drop("n", "n_rows", "n_columns", "crowd")
+        .drop("n", "n_rows", "n_columns")
     )
 
 
@@ -201,6 +204,67 @@ def _within_crowds(vectors: DataFrame) -> DataFrame:
     return lookup(members, crowds, _CROWD).select("node", n_links, "anchor")
 
 
+def _visits(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the cell of each entry in a tile's lists of `cells`."""
+    lists = tile["cells"].combine_chunks()
+    return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+
+
+def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cell by cell, the rows of its visitors in runs, each with the rows of all its residents."""
+    homes, resides = tile["home"].to_numpy(), tile["resides"].to_numpy()
+    rows, cells = _visits(tile)
+    cells = np.append(homes[resides], cells[~resides[rows]])
+    rows, order = np.append(np.flatnonzero(resides), rows[~resides[rows]]), np.argsort(cells)
+    for present in np.split(rows[order], np.flatnonzero(np.diff(cells[order])) + 1):
+        hosts, guests = present[resides[present]], present[~resides[present]]
+        if n_cosines := len(guests) * len(hosts):
+            for run in np.array_split(guests, n_cosines // MAX_COSINES + 1):
+                yield run, hosts
+
+
+def _screen(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """Each vector of a tile of codes with each `cell` in which it may have a link."""
+    nodes, homes = tile["node"].to_numpy(), tile["home"].to_numpy()
+    codes, found = Codes(tile["code"].combine_chunks()), [np.zeros(0, np.int64)]
+    for guests, hosts in _meetings(tile):
+        may_link = codes.may_link(guests, hosts, min_cosine) & (nodes[guests, None] != nodes[hosts])
+        rows = np.append(guests[may_link.any(axis=1)], hosts[may_link.any(axis=0)])
+        found.append(rows << 32 | homes[hosts[0]])
+    rows, cells = np.divmod(np.unique(np.concatenate(found)), 1 << 32)
+    hopeful = tile.select(["node", "home", "crowd"]).take(rows)
+    return hopeful.append_column("cell", pa.array(cells, pa.int32()))
+
+
+def _screened(coded: DataFrame, settings: Settings, scratch: ScratchSpace) -> DataFrame:
+    """The nodes that may have a link, with their `crowd`, their home and the `cells` where."""
+    tiles = _tiles(coded, settings, CODES_PER_VECTOR, scratch)
+    tiles = tiles.withColumn("cells", F.when(~F.col("resides"), F.col("cells"))).groupBy(_TILE)
+    visits = tiles.applyInArrow(lambda tile: _screen(tile, settings.min_cosine), _VISIT)
+    home = F.col("cells")[0]
+    in_crowds = coded.where(F.col("crowd") != _NO_CROWD).select("node", home, "crowd", home)
+    visits, n_visits = scratch.save(visits.union(in_crowds))
+    cells = F.array_union(F.array("home"), F.collect_set("cell")).alias("cells")
+    hopeful = visits.groupBy("node", "crowd", "home").agg(cells).drop("home")
+    return broadcast_if_small(hopeful, n_visits)
+
+
+def _candidates(contents: DataFrame, settings: Settings, scratch: ScratchSpace) -> DataFrame:
+    """The vectors to verify, with `cells` and `crowd` by the index of their own length."""
+    sizes = contents.groupBy("length", "label").count().groupBy("length")
+    sizes = sizes.agg(F.sum("count").alias("n_vectors"), F.max("count").alias("n_of_largest_label"))
+    # So many vectors of each of n lengths hold n^2 values and more, so these rows are few.
+    common = sizes.where(F.col("n_vectors") >= MIN_INDEXED).collect()
+    common = common or sizes.orderBy(F.desc("n_vectors"), "length").take(1)
+    length = F.col("length")
+    parts = [_indexed(contents.where(length == size.length), size, settings) for size in common]
+    coded, _ = scratch.save(reduce(DataFrame.union, parts))
+    indexed = contents.join(_screened(coded, settings, scratch), "node")
+    rare = contents.where(~length.isin([size.length for size in common]))
+    rare = rare.withColumns({"cells": F.array(F.lit(0)), "crowd": F.lit(_NO_CROWD)})
+    return indexed.unionByName(rare).drop("fingerprint", "first_id")
+
+
 def _links(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Rows of visitors, rows of residents, and a matrix of the links between them.
 
@@ -208,24 +272,17 @@ def _links(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]
     """
     nodes, homes, resides = (tile[name].to_numpy() for name in ("node", "home", "resides"))
     units = _units(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
-    lists = tile["cells"].combine_chunks()
-    cells, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    rows, cells = _visits(tile)
     return_visits = np.sort((rows << 32 | cells)[resides[rows]])
-    cells, rows = cells[~resides[rows]], rows[~resides[rows]]
-
-    for cell in np.intersect1d(homes[resides], cells):
-        hosts, guests = np.flatnonzero(resides & (homes == cell)), rows[cells == cell]
-        for run in np.array_split(guests, len(guests) * len(hosts) // MAX_COSINES + 1):
-            is_link = units[run] @ units[hosts].T >= min_cosine
-            has_link = is_link.any(axis=1)
-            if not has_link.any():
-                continue
-            linked = run[has_link]
-            origins, at_origin = np.unique(homes[linked], return_inverse=True)
-            back = hosts << 32 | origins[:, None]
-            is_mutual = return_visits.take(return_visits.searchsorted(back), mode="clip") == back
-            counts = ~is_mutual[at_origin] | (nodes[linked, None] < nodes[hosts])
-            yield linked, hosts, is_link[has_link] & counts
+    for guests, hosts in _meetings(tile):
+        is_link = units[guests] @ units[hosts].T >= min_cosine
+        has_link = is_link.any(axis=1)
+        linked = guests[has_link]
+        origins, at_origin = np.unique(homes[linked], return_inverse=True)
+        back = hosts << 32 | origins[:, None]
+        is_mutual = return_visits.take(return_visits.searchsorted(back), mode="clip") == back
+        counts = ~is_mutual[at_origin] | (nodes[linked, None] < nodes[hosts])
+        yield linked, hosts, is_link[has_link] & counts
 
 
 def _summarise(tile: pa.Table, min_cosine: float) -> pa.Table:
@@ -252,20 +309,37 @@ def _summarise(tile: pa.Table, min_cosine: float) -> pa.Table:
 
 def _compare(vectors: DataFrame, settings: Settings, scratch: ScratchSpace) -> DataFrame:
     """The summaries of all links between the vectors and the residents of their `cells`."""
-    tiles = _tiles(vectors, settings, scratch).groupBy(*_DISTRICT, "ward", "row", "column")
+    tiles = _tiles(vectors, settings, 1, scratch).groupBy(_TILE)
     found = tiles.applyInArrow(lambda tile: _summarise(tile, settings.min_cosine), _SUMMARY)
     return scratch.save(found.union(_within_crowds(vectors)))[0]
 
 
-def _in_dense_clusters(found: DataFrame, n_contents: int) -> DataFrame:
+def _mean_cosines(members: DataFrame) -> DataFrame:
+    """Per cluster, the mean `cosine` of its pairs: the squared length of its mean direction."""
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value**2)
+    scaled = members.withColumn("norm", F.sqrt(squares))
+    values = scaled.select("cluster", "norm", F.posexplode("embedding").alias("axis", "value"))
+    mean = F.avg(F.try_divide("value", "norm")).alias("mean")
+    means = values.groupBy("cluster", "axis").agg(mean)
+    return means.groupBy("cluster").agg(F.sum(F.col("mean") ** 2).alias("cosine"))
+
+
+def _in_dense_clusters(
+    vectors: DataFrame, found: DataFrame, n_contents: int, settings: Settings
+) -> DataFrame:
     """The `node` and `cluster` of the linked vectors whose cluster is worth comparing in full."""
     clusters = connected_components(found.select("node", "anchor"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     # In a geometric mean, the few links to a vector with very many copies count for little.
     typical = 2 ** F.avg(F.ceil(F.log2(F.col("n_links") + 1)))
-    is_dense = (F.count("*") <= MAX_SPARSENESS * typical).alias("is_dense")
-    kinds = lookup(clusters, degrees, ["node"], n_contents).groupBy("cluster").agg(is_dense)
-    return lookup(clusters, kinds, ["cluster"], n_contents).where("is_dense").drop("is_dense")
+    traits = F.count("*").alias("size"), (F.count("*") <= MAX_SPARSENESS * typical).alias("dense")
+    kinds = lookup(clusters, degrees, ["node"], n_contents).groupBy("cluster").agg(*traits)
+    dense = lookup(clusters, kinds, ["cluster"], n_contents).where("dense")
+
+    large = broadcast_if_small(dense.where(F.col("size") > MAX_SMALL), n_contents)
+    is_drawn_out = F.col("cosine") < _at_twice_the_angle(settings.min_cosine)
+    chains = _mean_cosines(vectors.join(large, "node")).where(is_drawn_out).select("cluster")
+    return lacking_keys(dense, chains, n_contents // MAX_SMALL).select("node", "cluster")
 
 
 def _search(
@@ -273,9 +347,9 @@ def _search(
 ) -> DataFrame:
     if not n_contents:
         return contents.sparkSession.createDataFrame([], _SUMMARY)
-    vectors, _ = scratch.save(_with_visits(contents, settings))
+    vectors, _ = scratch.save(_candidates(contents, settings, scratch))
     found = _compare(vectors, settings, scratch)
-    dense, n_dense = scratch.save(_in_dense_clusters(found, n_contents))
+    dense, n_dense = scratch.save(_in_dense_clusters(vectors, found, n_contents, settings))
 
     # Small clusters share cells, so that a tile holds many of them.
     cell = F.pmod(F.xxhash64("cluster"), F.lit(n_dense // VECTORS_PER_CELL + 1))
@@ -295,8 +369,8 @@ def near_duplicate_vectors(vectors: DataFrame, settings: Settings = Settings())
 
     A row is linked with nothing, and kept, if its label or vector is null, or if the vector is
     empty, zero, or holds a null or a value that is not finite. Equal vectors, repeated rows among
-    them, are always linked. A row without id is kept only if no row of its class has one. Vectors of
-    any length count whole, other columns are ignored, and an empty table gives an empty result.
+    them, are always linked. A row without id is kept only if no row of its class has one. Vectors
+    of any length count whole, other columns are ignored, and an empty table gives an empty result.
     """
     is_usable = (
         F.col("label").isNotNull()

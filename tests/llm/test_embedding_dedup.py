@@ -10,6 +10,7 @@ from recordfold.llm import embedding_dedup, queries
 from recordfold.llm.embedding_dedup import Settings, near_duplicate_vectors
 from recordfold.llm.multi_index import MultiIndex, unit
 from recordfold.llm.tables import SCHEMAS
+from recordfold.llm.vector_codes import Codes, encode
 from tests.llm.support import by_id, smallest_reachable, with_clashing_columns
 from tests.support.tables import read_rows
 
@@ -129,11 +130,40 @@ def test_each_length_has_its_own_recall(spark):
     np.testing.assert_array_equal(found[9000:], link_counts(kinds[2]))
 
 
-def test_a_long_chain_keeps_the_links_of_the_index_and_is_not_compared_in_full(spark, monkeypatch):
-    draw, n_compared, compare = np.random.default_rng(8), [], embedding_dedup._compare
-    monkeypatch.setattr(
-        embedding_dedup, "_compare", lambda *args: n_compared.append(args[0].count()) or compare(*args)
-    )
+@pytest.mark.parametrize("length", [2, 7, 64, 1001])
+def test_codes_admit_every_link_and_few_other_pairs(length):
+    draw = np.random.default_rng(length)
+    starts = unit(np.vstack([draw.normal(size=(300, length)), draw.standard_cauchy((300, length))]))
+    codes = Codes(encode(np.vstack([starts, at_cosine(starts, 0.93, draw)])))
+    rows = np.arange(len(starts))
+    admitted = codes.may_link(rows, rows + len(starts), 0.93)
+    assert admitted.diagonal().all() and (length < 64 or admitted.mean() < 0.02)
+    assert all(codes.may_link(row, row + len(starts), 0.93) for row in rows[:, None])
+
+
+@pytest.fixture
+def n_compared(monkeypatch):
+    """How many whole vectors each pass of a search has taken."""
+    counts, compare = [], embedding_dedup._compare
+
+    def counted(vectors, *rest):
+        counts.append(vectors.count())
+        return compare(vectors, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", counted)
+    return counts
+
+
+def test_only_vectors_that_may_have_a_link_travel_whole(spark, n_compared):
+    draw = np.random.default_rng(9)
+    singles = unit(draw.normal(size=(3000, 64)))
+    vectors = np.vstack([singles, at_cosine(singles[:50], 0.99, draw)])
+    np.testing.assert_array_equal(links_found(spark, vectors), link_counts(vectors))
+    assert n_compared == [100, 100]
+
+
+def test_a_long_chain_keeps_the_links_of_the_index_and_is_not_compared_in_full(spark, n_compared):
+    draw = np.random.default_rng(8)
     chain = [unit(draw.normal(size=(1, 64)))]
     for _ in range(11_999):
         chain.append(at_cosine(chain[-1], 0.97, draw))
