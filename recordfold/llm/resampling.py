@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordfold.llm import minhash
@@ -28,9 +28,9 @@ from recordfold.llm.hashing import scale
 from recordfold.llm.verdicts import IDENTITY, kept_documents_once, text_hash
 from recordfold.llm.words import Words, list_array, map_texts, slices
 from recordfold.operators.joins import lookup
-from recordfold.operators.numbering import with_position
+from recordfold.operators.numbering import slice_of
 from recordfold.operators.sampling import uniform_sample
-from recordfold.scratch import materialize
+from recordfold.scratch import materialize, scratch_table
 
 # The kinds of feature: a form of the words, and how many words in a row.
 FEATURES = (("written", 1), ("bare", 1), ("stem", 1), ("bare", 2))
@@ -181,11 +181,23 @@ def weigh(
     return materialize(weighed.withColumn("draw", draw), "weights")
 
 
+def _kth_largest(counted: DataFrame, k: int) -> float | None:
+    """Of draws with their `count`, the k-th largest or else the least. Only its slice is sorted."""
+    sliced = counted.withColumn("slice", slice_of(counted, "draw"))
+    last, n_wanted = None, 0
+    for number, size in sorted(sliced.groupBy("slice").sum("count").collect(), reverse=True):
+        if k > 0:
+            last, n_wanted, k = number, k, k - size
+    largest_first = Window.partitionBy("slice").orderBy(F.desc("draw"))
+    n_larger = F.sum("count").over(largest_first) - F.col("count")
+    ranked = sliced.where(F.col("slice") == last).withColumn("n_larger", n_larger)
+    return ranked.where(F.col("n_larger") < n_wanted).agg(F.min("draw")).first()[0]
+
+
 def keep_top(weighed: DataFrame, k: int) -> DataFrame:
     """Add `kept` to the result of `weigh`: true for the k largest draws and any that tie them."""
-    draws = weighed.select((-F.col("draw")).alias("negated")).dropna()
-    top = with_position(draws, "negated").where(F.col("position") <= k)
-    lowest = top.agg(-F.max("negated")).first()[0]
+    with scratch_table(weighed.groupBy("draw").count().dropna(), "draws") as counted:
+        lowest = _kth_largest(counted, k)
     kept = F.coalesce(F.col("draw") >= F.lit(lowest), F.lit(False))
     return weighed.select("doc_id", "log_weight", "draw", kept.alias("kept"), "text_hash")
 
