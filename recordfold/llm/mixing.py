@@ -86,23 +86,24 @@ def _with_budget(sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _with_prefix_sums(sized: DataFrame, n_docs: int, n_sources: int) -> DataFrame:
-    """Add the words of the source's lower keys, `words_before`, and those of the row's own key."""
+def _prefix_sums(sized: DataFrame, n_docs: int, n_sources: int) -> DataFrame:
+    """Per source and key: its words, `key_size`, and those of the lower keys, `words_before`."""
     bits = max(MIN_RANGE_BITS, (n_docs // DOCS_PER_RANGE).bit_length())
     ranged = sized.withColumn("range", F.shiftright("key", 64 - bits))
     totals = ranged.groupBy("group", "range").agg(F.sum("size").alias("size"))
     offset = F.sum("size").over(Window.partitionBy("group").orderBy("range")) - F.col("size")
     offsets = totals.select("group", "range", offset.alias("offset"))
 
-    up_to_key = Window.partitionBy("group", "range").orderBy("key")
-    at_key = F.sum("size").over(up_to_key.rangeBetween(Window.currentRow, Window.currentRow))
-    summed = ranged.withColumns({"key_size": at_key, "within": F.sum("size").over(up_to_key)})
+    keys = ranged.groupBy("group", "range", "key").agg(F.sum("size").alias("key_size"))
+    within = F.sum("key_size").over(Window.partitionBy("group", "range").orderBy("key"))
+    summed = keys.withColumn("within", within)
     placed = lookup(summed, offsets, ["group", "range"], min(n_docs, n_sources << bits))
-    return placed.withColumn("words_before", F.col("offset") + F.col("within") - F.col("key_size"))
+    words_before = F.col("offset") + F.col("within") - F.col("key_size")
+    return placed.select("group", "key", "key_size", words_before.alias("words_before"))
 
 
-def _placed(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per document, its size and place, with the budget of its source."""
+def _placed(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
+    """The size and key of each document; and each key's place, with the budget of its source."""
     key = recipe.key(F.col("doc_id"), F.col("text")).alias("key")
     size = word_count(F.col("text")).alias("size")
     sized = docs.select("doc_id", _group(F.col("source")), key, size)
@@ -114,7 +115,7 @@ def _placed(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     sources = sources.join(weights, "group", "left").fillna(0.0, ["weight"])
     sources, n_sources = materialize_counted(sources, "sources")
     budgets = _with_budget(sources, recipe)
-    return lookup(_with_prefix_sums(sized, n_docs, n_sources), budgets, ["group"], n_sources)
+    return sized, lookup(_prefix_sums(sized, n_docs, n_sources), budgets, ["group"], n_sources)
 
 
 def _part_of_remainder(size: Column) -> Column:
@@ -135,7 +136,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     Long texts count whole, other columns are ignored, and an empty table gives an empty plan.
     """
     taken = F.col("epochs") * F.col("size") + _part_of_remainder(F.col("size"))
-    return _placed(docs, weights, recipe).select(
+    return lookup(*_placed(docs, weights, recipe), ["group", "key"]).select(
         "doc_id",
         "size",
         "source_size",
@@ -154,8 +155,8 @@ def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataF
     comes down to one cut per source, so the texts stay where they are unless sources are very many.
     """
     left = F.col("remainder") - F.col("words_before")
-    cuts = _placed(docs, weights, recipe).where((left >= 0) & (left < F.col("key_size")))
-    cuts = cuts.select("group", "epochs", "remainder", "words_before", "key_size", "key").distinct()
+    _, places = _placed(docs, weights, recipe)
+    cuts = places.where((left >= 0) & (left < F.col("key_size")))
     cuts, n_cuts = materialize_counted(cuts, "cuts")
 
     row, text = F.col("row"), F.col("row.text")
