@@ -163,20 +163,24 @@ def compare_texts(
 def fingerprint_groups(docs: DataFrame, by: str, scheme: BottomK = BottomK()) -> DataFrame:
     """Per value of the column `by`: the `sketch`, `fingerprint` and `n_shingles` of all its texts.
 
-    Such a group may be a source, or a book that came as a row per chapter. Its hashes are spread
-    over all tasks, each of which hands on only its k smallest, so a group may be of any size.
+    Such a group may be a source, or a book that came as a row per chapter. Each task shuffles only
+    the k smallest hashes of its part of a group, so a group may be of any size.
 
     Null is a group like any other. A group without words has an empty sketch, repeated rows change
     nothing, other columns are ignored, and an empty table gives an empty result.
     """
     if scheme.k > MAX_PARTIAL_LIMIT:
         raise ValueError(f"tasks can merge sketches of at most {MAX_PARTIAL_LIMIT} hashes")
-    hashes = docs.select(
-        F.col(by).alias("group"), F.explode_outer(scheme.sketch(F.col("text"))).alias("hash")
-    )
-    rank = F.dense_rank().over(Window.partitionBy("group").orderBy(F.asc_nulls_last("hash")))
-    # Copies tie in rank and would all pass the limit, so they are merged before it.
-    smallest = hashes.distinct().withColumn("rank", rank).where(F.col("rank") <= scheme.k)
+
+    def smallest_per(hashes: DataFrame, *keys: str) -> DataFrame:
+        rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last("hash")))
+        return hashes.withColumn("rank", rank).where(F.col("rank") <= scheme.k)
+
+    own = F.explode_outer(scheme.sketch(F.col("text"))).alias("hash")
+    hashes = docs.select(F.col(by).alias("group"), own).withColumn("task", F.spark_partition_id())
+    # Copies tie in rank and all pass the limit, so they are merged before a group is gathered.
+    offered = smallest_per(hashes, "group", "task").select("group", "hash").distinct()
+    smallest = smallest_per(offered, "group")
     merged = smallest.groupBy("group").agg(F.sort_array(F.collect_list("hash")).alias("sketch"))
     return merged.select(
         F.col("group").alias(by),
