@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordfold import filesystem
-from recordfold.functions.expressions import constant
+from recordfold.functions.expressions import constant, using
 from recordfold.functions.json_values import as_type
 from recordfold.operators.children import CHILDREN
 from recordfold.operators.joins import lookup
 from recordfold.operators.json_bundles import CHILD_KEY, MAIN_FILE
 from recordfold.operators.numbering import with_position
-from recordfold.operators.shape import with_costly, with_elements
 from recordfold.schema import SOURCE_SPELLING
 from recordfold.scratch import materialize_counted
 from recordfold.session import run_together
@@ -82,22 +81,31 @@ def _member_ranks(members: DataFrame) -> tuple[DataFrame, int]:
     return materialize_counted(ranked, "members")
 
 
-def _rows(table: RawTable, pieces: DataFrame) -> DataFrame:
-    record = F.col("record")
+def _other_values(table: RawTable, record: Column) -> Column:
+    """The values of a record that fill no column, as text by key."""
 
     def first_present(keys: Column) -> Column:
         return F.get(F.filter(keys, lambda key: F.isnotnull(record[key])), 0)
 
-    records = read_records(pieces.where(F.col("file_name").isin(*table.member_names)))
-    taken = F.transform(constant(list(table.keys.values()), "array<array<string>>"), first_present)
-    texts = F.transform("taken", lambda key: as_type(record[key], "string"))
-    others = F.map_filter(record, lambda key, _: F.array_position("taken", key) == 0)
-    return with_elements(with_costly(records, "taken", taken), texts, list(table.keys)).select(
+    def not_under(taken: Column) -> Column:
+        others = F.map_filter(record, lambda key, _: F.array_position(taken, key) == 0)
+        return F.transform_values(others, lambda _, value: as_type(value, "string"))
+
+    keys = constant(list(table.keys.values()), "array<array<string>>")
+    return using(F.transform(keys, first_present), not_under)
+
+
+def _rows(table: RawTable, pieces: DataFrame) -> DataFrame:
+    record = F.col("record")
+    values = {name: F.coalesce(*(record[key] for key in keys)) for name, keys in table.keys.items()}
+    has_others = F.size(record) > sum(F.isnotnull(value).cast("int") for value in values.values())
+    others = F.when(has_others, _other_values(table, record)).otherwise(F.create_map())
+    return read_records(pieces.where(F.col("file_name").isin(*table.member_names))).select(
         (F.shiftleft("member_rank", _RECORD_BITS) + F.col("record_no")).alias("row_no"),
         "programme",
         "priority",
-        *table.keys,
-        F.transform_values(others, lambda _, value: as_type(value, "string")).alias("other_values"),
+        *(as_type(value, "string").alias(name) for name, value in values.items()),
+        others.alias("other_values"),
         F.col("file_name").alias("member_name"),
         "record_no",
     )
