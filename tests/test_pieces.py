@@ -32,7 +32,8 @@ def test_json_pieces_have_the_records_and_numbers_of_the_file(cut):
     documents += [{"project": elements, "projects": value} for value in ([{"p": 1}], [], None)]
     originals = [json.dumps(one, indent=width) for one in documents for width in (None, 1)]
     originals += ['[{"a":1},{"a":[{"a":2},{"a":3}]},{"a":"4"},{"a":5},{"a":6}]', "[1,1,1,11,1,1]"]
-    originals += ['{"project": [{"a": 1}], "pro\\u006aect": [{"b": 2}]}', '{"a": 1, "b": {}} ', "{}"]
+    originals += ['{"project": [{"a": 1}], "pro\\u006aect": [{"b": 2}]}', '{"a": 1, "b": {}} ']
+    originals.append("{}")
     for text in {*garbled(originals, "[]{}\",:\\'0e- \n\0N"), "", "[NaN]", "\ufeff[]", "{1: 2}"}:
         found = cut(text, "json")
         if model.parse(text) is model.INVALID:
@@ -62,7 +63,8 @@ def test_the_records_after_a_quote_that_is_never_closed_are_cut_too(monkeypatch)
 def test_delimited_pieces_have_the_records_and_numbers_of_the_file(cut):
     maker, values = Maker(0), sorted(random_texts('ab;;""\r\n\\ é', 4))
     for _ in range(1000):
-        rows = [["a", "b\n;", "c"], *maker.some(lambda: maker.some(lambda: maker.choice(values), 4), 6)]
+        body = maker.some(lambda: maker.some(lambda: maker.choice(values), 4), 6)
+        rows = [["a", "b\n;", "c"], *body]
         text = "".join(maker.csv_line(row) + maker.choice(["\n", "\r\n"]) for row in rows)
         text = maker.choice([text, f"\n{text}", text.removesuffix("\n").removesuffix("\r")])
         records, lines = [], []
