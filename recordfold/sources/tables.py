@@ -73,7 +73,8 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
 
 def bytes_per_core(rows: DataFrame) -> int:
     """Each core's share of the files that the rows are read from; 0 if there are none."""
-    if not rows.inputFiles():
+    # The names of the files, which may be millions, stay in the JVM.
+    if not len(rows._jdf.inputFiles()):
         return 0
     n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return n_bytes // rows.sparkSession.sparkContext.defaultParallelism
