@@ -1,6 +1,7 @@
 """Published tokenizers, each as the ids that it gives a text and the bytes of each id."""
 
 import json
+import re
 from collections.abc import Sequence
 from contextlib import suppress
 from pathlib import Path
@@ -18,6 +19,10 @@ SPACE_MARK = "▁"
 # The pattern by which byte-level vocabularies split a text before they merge its bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# A text is cut, at the next lone space between ASCII characters, after this many characters.
+SECTION_CHARS = 1000
+_WORD_GAP = re.compile("(?<=[!-~]) (?=[!-~])")
+
 # Byte-level vocabularies write the printable bytes of Latin-1 as they are, the others from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = sorted(set(range(0x100)) - set(_PRINTABLE))
@@ -96,11 +101,17 @@ class ByteLevelBpe:
 
 
 class SentencePieces:
-    """A SentencePiece model file. The model itself puts the space before a text."""
+    """A SentencePiece model file. The model itself puts the space before a text.
+
+    If no piece spans two words, a text is encoded in sections. That gives the same ids, and keeps
+    the model's queue of merges short.
+    """
 
     def __init__(self, path: str):
         self._model = SentencePieceProcessor(model_proto=Path(path).read_bytes())
-        self.token_bytes = pa.array(map(self._bytes_of, range(self._model.get_piece_size())))
+        spelled = [self._bytes_of(piece_id) for piece_id in range(self._model.get_piece_size())]
+        self.token_bytes = pa.array(spelled)
+        self._spans_words = any(b" " in piece.lstrip(b" ") for piece in spelled)
 
     def _bytes_of(self, piece_id: int) -> bytes:
         piece = self._model.id_to_piece(piece_id)
@@ -108,6 +119,13 @@ class SentencePieces:
             return bytes.fromhex(piece.removeprefix("<0x").removesuffix(">"))
         return piece.replace(SPACE_MARK, " ").encode()
 
+    def _ids(self, text: str) -> list[int]:
+        ids, start = [], 0
+        while not self._spans_words and (gap := _WORD_GAP.search(text, start + SECTION_CHARS)):
+            ids += self._model.encode(text[start : gap.start()])
+            start = gap.end()
+        return ids + self._model.encode(text[start:])
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        return _as_lists([self._model.encode(text) for text in texts.to_pylist()])
+        return _as_lists([self._ids(text) for text in texts.to_pylist()])

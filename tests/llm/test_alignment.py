@@ -157,6 +157,14 @@ def test_groups_and_overlaps_equal_those_of_the_byte_ranges(texts):
         }
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.text("  \n▁'stheé1.", max_size=60))
+def test_a_text_in_sections_gets_the_pieces_of_the_whole(text):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("recordfold.llm.vocabularies.SECTION_CHARS", 1)
+        assert vocabularies()[1].encode(pa.array([text]))[0].as_py() == libraries()[2].encode(text)
+
+
 def test_a_run_of_over_a_million_spaces_is_aligned():
     text = " " * 1_100_000 + "end"
     (found,) = align_texts(pa.array([text]), *vocabularies()).to_pylist()
