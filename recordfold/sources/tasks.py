@@ -6,10 +6,10 @@ Cloud Storage and Azure.
 
 import io
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import Any, BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -24,6 +24,10 @@ BYTES_PER_TASK = 32 << 20
 # A task hands its rows to Spark once they are so many, or their texts so long.
 ROWS_PER_BATCH, CHARS_PER_BATCH = 10_000, 8 << 20
 
+_ROOT_AND_REST = re.compile("([^:]+:(?://[^/]*)?)/?(.*)", re.DOTALL)
+# Connecting to a store takes requests of its own, so a task does it once and not for each file.
+_connections: dict[str, tuple[FileSystem, str]] = {}
+
 
 class StorageError(Exception):
     """The storage failed. That says nothing about the file, so the task has to run again."""
@@ -31,7 +35,11 @@ class StorageError(Exception):
 
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The file system of what Spark names by this full URI, and its path there."""
-    return FileSystem.from_uri(quote(uri, safe="/:@").replace("s3a://", "s3://", 1))
+    root, rest = _ROOT_AND_REST.match(uri).groups()
+    if root not in _connections:
+        _connections[root] = FileSystem.from_uri(root.replace("s3a:", "s3:", 1) + "/")
+    system, top = _connections[root]
+    return system, f"{top.rstrip('/')}/{rest}"
 
 
 class _RangedFile(io.RawIOBase):

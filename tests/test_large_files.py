@@ -4,6 +4,7 @@ import json
 import zipfile
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +144,16 @@ def test_a_task_fetches_only_its_own_ranges_and_a_failing_storage_is_no_damage(
         list(reader.read_run(run))
 
 
+def test_a_task_connects_to_a_store_once(monkeypatch):
+    # The store and its bucket are made up.
+    connect = Mock(return_value=("store", "bucket"))
+    monkeypatch.setattr(tasks, "FileSystem", Mock(from_uri=connect))
+    monkeypatch.setattr(tasks, "_connections", {})
+    for name in "a.zip", "100% #1/b?.zip":
+        assert tasks.locate(f"s3a://bucket/{name}") == ("store", f"bucket/{name}")
+    connect.assert_called_once_with("s3://bucket/")
+
+
 def test_excluded_members_are_checksummed_and_listed_but_not_decoded(spark):
     members = {"project.json": "[]", "webItem.json": b"\xff", "policyPriorities.json": "1"}
     bundle = zipped(members.items())
