@@ -244,6 +244,12 @@ def upsert(spark: SparkSession, args: Namespace) -> bool:
     ).passed
 
 
+@_command("--staged", "--table", "--save")
+def preview_upsert(spark: SparkSession, args: Namespace) -> None:
+    """Show what an upsert would do to each project, and how many values it would erase."""
+    _hand_out(uploads.preview_upsert(spark, args.staged, open_projects(spark, args.table)), args)
+
+
 @_command("--staged", *_UPLOAD)
 def insert(spark: SparkSession, args: Namespace) -> bool:
     """Insert the staged rows that have new ids, and check quality."""

@@ -11,9 +11,14 @@ from recordfold.functions.text import can_fill, fill_gap
 MAX_BROADCAST_ROWS = 500_000
 
 
+def is_small(n_rows: int) -> bool:
+    """Whether a narrow table of at most so many rows may be sent to every executor."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark a narrow table of known size for broadcast if it is small; else it is shuffled."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(n_rows) else rows
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recordfold.operators.dedupe import keep_last
 from recordfold.operators.joins import having_keys, lookup
 from recordfold.operators.shape import flat_columns_of, with_finite_amounts
-from recordfold.schema import FLAT_COLUMNS, STAMP_COLUMNS
+from recordfold.schema import STAMP_COLUMNS
 
 INSERT = "insert"
 UPDATE = "update"
@@ -108,11 +108,14 @@ def with_insert_outcome(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def preview_changes(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per staged id, what an upsert would do: its action, the columns changed, the values lost."""
+    """Per staged id, what an upsert would do: its action, the columns changed, the values lost.
+
+    Columns that the staged rows lack keep their stored values, and so never count as changed.
+    """
     new = with_finite_amounts(last_versions(staged)).alias("new")
     old = with_finite_amounts(stored).withColumn("is_stored", F.lit(True)).alias("old")
     changed, erased = [], []
-    for name in sorted(set(FLAT_COLUMNS) - {"id"}):
+    for name in sorted(flat_columns_of(staged.drop("id"))):
         before, after = F.col(f"old.{name}"), F.col(f"new.{name}")
         changed.append(F.when(~F.equal_null(before, after), name))
         erased.append(F.when(F.isnotnull(before) & F.isnull(after), 1))

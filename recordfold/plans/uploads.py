@@ -160,8 +160,8 @@ def insert_staged(
     Rejected rows are quarantined with their reason. Also returns every row with its `outcome`.
     """
     workspace = Workspace(spark, work_dir)
-    stored = target.read()
-    checked = merge.with_insert_outcome(read_staged(spark, staged_location), stored)
+    staged = read_staged(spark, staged_location)
+    checked = merge.with_insert_outcome(staged, target.look_up(staged, staged.count(), ["id"]))
     is_inserted = F.col("outcome") == merge.INSERTED
     triaged = workspace.triage("offered", checked, is_inserted)
     if triaged.n_accepted:
@@ -172,6 +172,15 @@ def insert_staged(
     return conclude(summary, target, workspace, check_quality=True), triaged.rows
 
 
+def preview_upsert(spark: SparkSession, staged_location: str, stored: ProjectTable) -> DataFrame:
+    """Per staged id, what `upsert_staged` would do; see `merge.preview_changes`.
+
+    Only the stored rows with those ids are fetched, and the table is not changed.
+    """
+    staged = read_staged(spark, staged_location)
+    return merge.preview_changes(staged, stored.look_up(staged, staged.count()))
+
+
 def upload_progress(target: ProjectTable, staged_location: str) -> DataFrame:
     """The record of the loads that `upload_runs` has completed from this staged table."""
     counts = ", ".join(f"{name} bigint" for name in (*_LOAD_FIGURES, "n_stored_before"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordfold.operators import merge, payloads
 from recordfold.plans import comparison, exports, loads, uploads
-from recordfold.queries.sandbox import LOAD_TIME, sandbox, staged_location
+from recordfold.queries.sandbox import LOAD_TIME, sandbox, staged_location, stored_location
 from recordfold.scratch import new_folder
+from recordfold.sinks.projects import open_projects
 from recordfold.sinks.remote import Sender
 from recordfold.sources.tables import read_input, read_spread
 
@@ -79,10 +80,8 @@ def resumable_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an upsert of the staged rows would do to each project, erased values included."""
-    return merge.preview_changes(
-        read_input(spark, data_dir, "staged_projects"),
-        read_input(spark, data_dir, "stored_projects"),
-    )
+    stored = open_projects(spark, stored_location(data_dir))
+    return uploads.preview_upsert(spark, staged_location(data_dir), stored)
 
 
 def upload_batch_accounting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordfold import filesystem
-from recordfold.operators.joins import having_keys, lacking_keys
+from recordfold.operators.joins import having_keys, is_small, lacking_keys
+from recordfold.scratch import materialize
 from recordfold.sinks.table import Facts, Table, Version
 
 # A table has enough buckets for about so many rows in each. Their number doubles as it grows.
@@ -76,18 +77,27 @@ class BucketedTable(Table):
         """The rows that a bucketed version has in these buckets."""
         return self._scan(version, _folders_of(version, numbers))
 
-    def look_up(self, keys: DataFrame, n_keys: int) -> DataFrame:
-        """The rows that have one of at most `n_keys` keys. No other bucket is opened."""
-        version = self.latest()
-        if not (version and version.n_buckets):
-            return having_keys(self.read(), keys.select(*self.key), n_keys)
-        keys = self._keyed_like(keys.select(*self.key), self._scan(version, []))
-        if n_keys > MAX_PUSHED_KEYS or len(self.key) > 1:
-            rows = self.read_buckets(version, self._buckets_of(keys, version.n_buckets))
-            return having_keys(rows, keys, n_keys)
-        wanted = dict(keys.select("*", self._bucket(version.n_buckets)).collect())
-        rows = self.read_buckets(version, set(wanted.values()))
-        return rows.where(F.col(*self.key).isin(list(wanted)))
+    def look_up(self, keys: DataFrame, n_keys: int, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """These columns of the rows that have one of at most `n_keys` keys, which may repeat.
+
+        No other bucket is opened. Keys too many to broadcast travel to their buckets, and what
+        they find is saved. Stored rows are shuffled only if the keys dwarf the table.
+        """
+        version, keys = self.latest(), keys.select(*self.key).dropna()
+        if not version or self._buckets_for(n_keys, version) > MAX_SPLIT * version.n_buckets:
+            return having_keys(self.read(), keys.distinct(), n_keys).select(*columns)
+        keys = self._keyed_like(keys, self._scan(version, []))
+        if n_keys <= MAX_PUSHED_KEYS and len(self.key) == 1:
+            wanted = dict(keys.select("*", self._bucket(version.n_buckets)).collect())
+            rows = self.read_buckets(version, set(wanted.values()))
+            return rows.where(F.col(*self.key).isin(list(wanted))).select(*columns)
+        numbers = self._buckets_of(keys, version.n_buckets)
+        if is_small(n_keys):
+            return having_keys(self.read_buckets(version, numbers), keys, n_keys).select(*columns)
+        placed = keys.distinct().repartition(version.n_buckets, *self.key).hint("shuffle_hash")
+        with self._bucketed(version, numbers) as stored:
+            found = stored.join(placed, list(self.key), "left_semi")
+            return materialize(found.select(*columns), "found")
 
     def put(self, rows: DataFrame, n_rows: int, facts: Facts = None) -> Version:
         """Add at most `n_rows` rows, one per key, in place of any that have their keys."""

@@ -8,20 +8,25 @@ The index records which folders of the table it was made from. If a job stops be
 writes, searches derive the entries of the buckets that differ, and the next change stores them.
 """
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordfold.operators.joins import having_keys, is_small
 from recordfold.operators.stored_lists import Search, index_entries
 from recordfold.schema import STORED_COLUMNS, typed_ddl
 from recordfold.scratch import materialize_counted, new_folder
-from recordfold.sinks.buckets import BucketedTable, bucket_number
+from recordfold.sinks.buckets import MAX_PUSHED_KEYS, BucketedTable, bucket_number
 from recordfold.sinks.table import Version, holds_plain_data
 
+# Per indexed column, the values of which a project needs any one.
+Conditions = Mapping[str, list[Column]]
+
 
 def _stale_buckets(table: Version, index: Version | None) -> set[int] | None:
     """The buckets that have changed since the index was written; None if it has to be made anew."""
@@ -60,21 +65,44 @@ class ProjectTable(BucketedTable):
         if search.ids:
             ids = self.spark.createDataFrame(pa.table({"id": list(search.ids)}))
             return search.run(self.look_up(ids, len(search.ids)))
-        wanted = search.indexed_values()
-        if not (wanted and (entries := self._current_entries())):
+        wanted, table, index = search.indexed_values(), self.latest(), self.index.latest()
+        if not wanted or _stale_buckets(table, index) is None:
             return search.run(self.read())
-        tests = ((F.col("column_name") == c) & F.col("value").isin(wanted[c]) for c in wanted)
-        hits = entries.where(reduce(or_, tests)).groupBy("id")
+        return search.run(self._candidates(wanted, table, index))
+
+    def _candidates(self, wanted: Conditions, table: Version, index: Version) -> DataFrame:
+        """Few rows, among which are all that have a wanted value in each of these columns.
+
+        The entries are first counted per bucket. The rarest condition then supplies the ids, so
+        those of a frequent value never move. If all are frequent, their buckets are just scanned.
+        """
+        meets = {name: F.col("column_name") == name for name in wanted}
+        hits = self._hits(wanted, table, index, range(table.n_buckets))
+        counts = (F.count_if(meets[name]).alias(name) for name in wanted)
+        buckets = hits.groupBy(self._bucket(table.n_buckets).alias("number")).agg(*counts).collect()
+        hopeful = {one.number: one for one in buckets if all(one[name] for name in wanted)}
+        n_ids, rarest = min((sum(one[name] for one in hopeful.values()), name) for name in wanted)
+        if not is_small(n_ids) or (len(wanted) == 1 and n_ids > MAX_PUSHED_KEYS):
+            return self.read_buckets(table, hopeful)
+
+        hits = self._hits(wanted, table, index, hopeful)
+        if len(wanted) == 1:
+            return self.look_up(hits, n_ids)
+        projects = having_keys(hits, hits.where(meets[rarest]).select("id"), n_ids).groupBy("id")
         meets_all = F.size(F.collect_set("column_name")) == len(wanted)
-        ids = hits.agg(meets_all.alias("meets_all")).where("meets_all")
-        return search.run(self.look_up(*materialize_counted(ids, "found")))
-
-    def _current_entries(self) -> DataFrame | None:
-        table, index = self.latest(), self.index.latest()
-        if (stale := _stale_buckets(table, index)) is None:
-            return None
-        fresh = self.index.read_buckets(index, set(range(index.n_buckets)) - stale)
-        return fresh.unionByName(index_entries(self.read_buckets(table, stale))) if stale else fresh
+        ids = projects.agg(meets_all.alias("meets_all")).where("meets_all")
+        return self.look_up(*materialize_counted(ids, "found"))
+
+    def _hits(
+        self, wanted: Conditions, table: Version, index: Version, numbers: Collection[int]
+    ) -> DataFrame:
+        """The current entries of these buckets that have a wanted value."""
+        stale = _stale_buckets(table, index) & set(numbers)
+        entries = self.index.read_buckets(index, set(numbers) - stale)
+        if stale:
+            entries = entries.unionByName(index_entries(self.read_buckets(table, stale)))
+        tests = ((F.col("column_name") == c) & F.col("value").isin(wanted[c]) for c in wanted)
+        return entries.where(reduce(or_, tests))
 
     def _commit(self, version: Version) -> Version:
         super()._commit(version)

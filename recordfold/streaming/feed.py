@@ -139,7 +139,7 @@ def start_new_projects(
     valid = validate(feed).where(F.col("outcome") == OK).select("id", "delivery_no", "programme")
 
     def apply(sighted: DataFrame, n_sighted: int, batch_id: int) -> None:
-        known = stored.look_up(sighted, n_sighted).select("id")
+        known = stored.look_up(sighted, n_sighted, ["id"])
         append_once(new_projects, lacking_keys(sighted, known, n_sighted), batch_id)
 
     handle = on_saved(workspace.spark, apply)
