@@ -3,6 +3,7 @@
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from recordfold import filesystem
 from recordfold.schema import FLAT_COLUMNS, PROJECT_FIELDS, STORED_COLUMNS, text_ddl, typed_ddl
@@ -37,6 +38,9 @@ SCHEMAS = {
 MIN_BYTES_PER_TASK = 256 << 10
 # A stream works through a backlog in batches of this many files, saving its progress after each.
 FILES_PER_BATCH = 1000
+# By default Spark passes over a file that is a week older than the newest it has seen, and a file
+# that is moved or restored into a folder keeps its date.
+MAX_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -85,12 +89,18 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_input(spark, data_dir, name), table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes each file once, however old it is, a bounded number at a time."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of the files that are in it or land in it later."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, SCHEMAS[name], files_per_batch)
     if not filesystem.is_file(spark, path):
         return reader.parquet(path)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
