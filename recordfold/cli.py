@@ -43,7 +43,7 @@ from recordfold.sinks import remote
 from recordfold.sinks.projects import ProjectTable, open_projects, project_table
 from recordfold.sinks.table import read_table
 from recordfold.sources.countries import read_countries
-from recordfold.sources.folders import read_file_folders, read_zip_folders
+from recordfold.sources.folders import read_file_folders, read_zip_folders, stream_zip_folders
 from recordfold.sources.tables import read_input, read_spread, stream_input
 from recordfold.streaming.archives import start_archive_intake
 from recordfold.streaming.feed import (
@@ -439,10 +439,15 @@ def stream_new_projects(spark: SparkSession, args: Namespace) -> None:
     start_new_projects(deliveries, known, args.work, args.every).awaitTermination()
 
 
-@_command("--input", "--work", "--every")
+@_command("--input", "--work", "--zips", "--format", "--every")
 def stream_archives(spark: SparkSession, args: Namespace) -> None:
-    """Unpack archives as they land."""
-    archives = stream_input(spark, args.input, "archives")
+    """Unpack archives as they land, in the input table or in folders of zip files."""
+    if args.zips:
+        archives = stream_zip_folders(spark, dict(args.zips), args.format)
+    elif args.input:
+        archives = stream_input(spark, args.input, "archives")
+    else:
+        raise SystemExit("give --input or --zips")
     start_archive_intake(archives, args.work, args.every).awaitTermination()
 
 

@@ -16,15 +16,24 @@ from recordfold.sinks.workspace import Triage, Workspace
 from recordfold.sources import archives as zips
 from recordfold.sources import delimited, json_files
 from recordfold.sources.feed import distinct_deliveries
+from recordfold.sources.pieces import SMALL_ROW_GROUPS
 
 
 def unpack_archives(archives: DataFrame, work_dir: str) -> Triage:
-    """Write the archives' data members to `members`; damaged ones go to its quarantined part."""
-    outcome = F.col("outcome")
-    members = zips.unpack(archives.drop("priority")).where(outcome != zips.NO_DATA)
+    """Write the archives' data members to `members`; damaged ones go to its quarantined part.
+
+    Archives in files may be of any size, so their members are written with a `part_no`; see
+    `archives.unpack_in_parts`.
+    """
+    spark, outcome = archives.sparkSession, F.col("outcome")
     columns = ["archive_no", "member_no", "programme", "member_name", "n_bytes", "member_text"]
-    workspace = Workspace(archives.sparkSession, work_dir)
-    return workspace.triage("members", members.select(*columns, outcome), outcome == zips.OK)
+    if zips.lie_in_files(archives):
+        workspace = Workspace(spark, work_dir, SMALL_ROW_GROUPS)
+        members = zips.unpack_in_parts(archives).select(*columns, outcome, "part_no")
+    else:
+        workspace = Workspace(spark, work_dir)
+        members = zips.unpack(archives.drop("priority")).select(*columns, outcome)
+    return workspace.triage("members", members.where(outcome != zips.NO_DATA), outcome == zips.OK)
 
 
 def read_json_records(files: DataFrame, work_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,6 +12,9 @@ from recordfold import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# `materialize`, or the method of that name of a `ScratchSpace`.
+Saver = Callable[..., DataFrame]
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -68,6 +71,13 @@ class ScratchSpace:
         """Like `materialize_counted`, into this folder."""
         return _write_and_count(self.spark, rows, filesystem.unique_path(self.folder, "rows"))
 
+    def materialize(
+        self, rows: DataFrame, label: str, options: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Like `materialize`, into this folder."""
+        folder = filesystem.unique_path(self.folder, label)
+        return _write_and_read(self.spark, rows, folder, options)
+
 
 @contextmanager
 def scratch_space(spark: SparkSession, label: str) -> Iterator[ScratchSpace]:

@@ -207,7 +207,7 @@ class BucketedTable(Table):
             yield self.spark.table(name).drop(_BUCKET)
 
     def _parquet_options(self) -> dict[str, str | int]:
-        options = {"parquet.block.row.count.limit": ROWS_PER_ROW_GROUP}
+        options = {"parquet.block.row.count.limit": ROWS_PER_ROW_GROUP, **(self.options or {})}
         for column in self.filtered:
             options[f"parquet.bloom.filter.enabled#{column}"] = "true"
             options[f"parquet.bloom.filter.expected.ndv#{column}"] = ROWS_PER_ROW_GROUP

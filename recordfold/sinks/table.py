@@ -58,12 +58,14 @@ class Table:
     `origin` names plain Parquet data that the table starts from. The origin is only read: the
     first change writes the table's own copy of it, with that change applied. A table with an
     `initial_schema` and no origin starts empty; one with neither cannot be read until written.
+    `options` go to the Parquet writer.
     """
 
     spark: SparkSession
     path: str
     origin: str | None = None
     initial_schema: str | None = None
+    options: Mapping[str, str] | None = None
 
     def __post_init__(self) -> None:
         if holds_plain_data(self.spark, self.path):
@@ -127,7 +129,8 @@ class Table:
     ) -> Version:
         name, written = self._next_name(), Observation()
         counted = rows.observe(written, F.count("*").alias("n_rows"))
-        counted.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+        writer = counted.write.options(**self.options or {}).partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/{name}")
         facts = {**(facts or {}), **(observed.get if observed else {})}
         n_rows, schema = written.get["n_rows"], rows.schema.jsonValue()
         return self._commit(Version(name, n_rows, [*kept_folders, name], facts, schema))

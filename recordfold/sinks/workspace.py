@@ -38,10 +38,14 @@ class Triage:
 
 @dataclass(frozen=True)
 class Workspace:
-    """A job's tables, `quarantine/` tables, time-stamped `reports/` and stream `progress/`."""
+    """A job's tables, `quarantine/` tables, time-stamped `reports/` and stream `progress/`.
+
+    `options` go to the Parquet writer of its tables.
+    """
 
     spark: SparkSession
     folder: str
+    options: Mapping[str, str] | None = None
 
     @property
     def progress_folder(self) -> str:
@@ -50,11 +54,11 @@ class Workspace:
 
     def table(self, name: str) -> Table:
         """The job's table of that name."""
-        return Table(self.spark, f"{self.folder}/{name}")
+        return Table(self.spark, f"{self.folder}/{name}", options=self.options)
 
     def keyed_table(self, name: str, key: tuple[str, ...]) -> BucketedTable:
         """The job's table of that name, for changing its rows by key."""
-        return BucketedTable(self.spark, f"{self.folder}/{name}", key=key)
+        return BucketedTable(self.spark, f"{self.folder}/{name}", options=self.options, key=key)
 
     def quarantine(self, name: str) -> Table:
         """The table of what the job had to set aside under that name."""

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordfold.operators.joins import lacking_keys
-from recordfold.scratch import materialize
-from recordfold.sources.pieces import SPLITTERS, last_drafts, read_pieces
+from recordfold.scratch import Saver, materialize
+from recordfold.sources.pieces import SPLITTERS, Splitter, last_drafts, read_pieces, split_text
 from recordfold.sources.tables import bytes_per_core
 from recordfold.sources.tasks import chunks_of, deal_out, flat_map, open_file
 
@@ -122,8 +122,11 @@ def _inflate(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes
 
 
 class _Reader(NamedTuple):
-    choice: Choice
-    in_pieces: bool
+    """Reads large members `in_pieces` of records, or as `split` cuts them, or else whole."""
+
+    choice: Choice = Choice()
+    in_pieces: bool = False
+    split: Splitter | None = None
 
     def _member(
         self, number: int, entry: zipfile.ZipInfo, chunks: Iterator[bytes], file_format: str
@@ -132,12 +135,12 @@ class _Reader(NamedTuple):
         if not self.choice.takes(entry.filename):
             yield _Member(*named, None, EXCLUDED)
             return
-        split = SPLITTERS.get(file_format) if self.in_pieces else None
+        split = SPLITTERS.get(file_format) if self.in_pieces else self.split
         if split is None and entry.file_size > MAX_MEMBER_BYTES:
             # Only reading it tells a member that is too large from a size that is garbled.
             if sum(map(len, chunks)) != entry.file_size:
                 raise _DamagedError
-            raise ValueError(f"{entry.filename} exceeds the 2 GiB of one text; load or extract it")
+            raise ValueError(f"{entry.filename} exceeds the 2 GiB of one text; read it in parts")
         for text, n_before, draft, is_utf8, _ in read_pieces(chunks, entry.file_size, split):
             yield _Member(*named, text, OK if is_utf8 else NOT_UTF8, True, n_before, draft)
 
@@ -193,10 +196,10 @@ def _runs(archive: dict[str, Any]) -> Iterator[tuple[int, int, int]]:
     yield start, len(sizes), n_bytes
 
 
-def _unpack_files(archives: DataFrame, reader: _Reader) -> DataFrame:
-    runs = deal_out(materialize(flat_map(archives, _runs, _RUN_SCHEMA), "entries"), "run_bytes")
+def _unpack_files(archives: DataFrame, reader: _Reader, save: Saver) -> DataFrame:
+    runs = deal_out(save(flat_map(archives, _runs, _RUN_SCHEMA), "entries"), "run_bytes")
     found = flat_map(runs, reader.read_run, _MEMBER_SCHEMA, ("path", *_RUN_SCHEMA.names))
-    members = last_drafts(found, ["archive_no", "member_no"])
+    members = last_drafts(found, ["archive_no", "member_no"], save)
     damaged = members.where(F.col("outcome") == BAD_ARCHIVE)
     if n_damaged := damaged.count():
         sound = lacking_keys(members, damaged.select("archive_no"), n_damaged)
@@ -204,9 +207,14 @@ def _unpack_files(archives: DataFrame, reader: _Reader) -> DataFrame:
     return members
 
 
-def _unpack(archives: DataFrame, reader: _Reader) -> DataFrame:
-    if "zip_bytes" not in archives.columns:
-        return _unpack_files(archives, reader)
+def lie_in_files(archives: DataFrame) -> bool:
+    """Whether the rows name the files of their archives, and do not hold their bytes."""
+    return "zip_bytes" not in archives.columns
+
+
+def _unpack(archives: DataFrame, reader: _Reader, save: Saver = materialize) -> DataFrame:
+    if lie_in_files(archives):
+        return _unpack_files(archives, reader, save)
     return flat_map(archives, reader.read_row, _MEMBER_SCHEMA, ("zip_bytes",)).drop("draft")
 
 
@@ -217,7 +225,18 @@ def unpack(archives: DataFrame) -> DataFrame:
     archive without such members gives one row with `member_no` 0 instead: 'bad_archive' if it is
     damaged anywhere, else 'no_data'. `is_first` marks one row of each archive, for counting them.
     """
-    return _unpack(archives, _Reader(Choice(), in_pieces=False)).drop("n_before")
+    return _unpack(archives, _Reader()).drop("n_before")
+
+
+def unpack_in_parts(archives: DataFrame, save: Saver = materialize) -> DataFrame:
+    """Like `unpack` for members of any size, with a row for each megabyte or so of a text.
+
+    Joined in the order of `part_no`, from 1, a member's parts are its text. Each has the `n_bytes`
+    of the whole. A member that cannot be read has one row, however far in its fault lies.
+    """
+    parts = _unpack(archives, _Reader(split=split_text), save)
+    places = {"is_first": F.expr("is_first AND n_before = 0"), "part_no": F.col("n_before") + 1}
+    return parts.withColumns(places).drop("n_before")
 
 
 def unpack_as_files(archives: DataFrame, file_format: str, choice: Choice = Choice()) -> DataFrame:
@@ -251,7 +270,7 @@ def unpack_records(
     them, and those from a row are dealt out unless the table keeps all cores busy as it lies.
     """
     pieces = unpack_as_files(archives, file_format, choice)
-    if "zip_bytes" in archives.columns and bytes_per_core(archives) < AMPLE_BYTES_PER_CORE:
+    if not lie_in_files(archives) and bytes_per_core(archives) < AMPLE_BYTES_PER_CORE:
         pieces = pieces.repartition("bundle_no", "file_no", "n_before", F.hash("file_text"))
     return split(pieces)
 

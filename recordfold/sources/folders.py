@@ -3,6 +3,7 @@
 Tasks list the folders and read the files, so there may be any number of either, of any size.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from functools import reduce
 from typing import Any
@@ -18,13 +19,17 @@ from recordfold.operators.numbering import with_position
 from recordfold.scratch import materialize
 from recordfold.sources.pieces import SPLITTERS
 from recordfold.sources.spans import read_in_pieces
-from recordfold.sources.tables import empty_input
+from recordfold.sources.tables import FILES_PER_BATCH, empty_input, file_stream
 from recordfold.sources.tasks import flat_map, locate
 
 # Listing a folder or opening a file takes a request to the storage. A task makes about this many.
 REQUESTS_PER_TASK = 1000
 
 _ENTRY_SCHEMA = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_WILDCARDS = re.compile(r"[\\*?\[\]{}]")
+# A streamed archive's number is that of its batch, followed by this many bits for its place there.
+_PLACE_BITS = 32
 
 
 def _entries(location: dict[str, Any]) -> Iterator[tuple[str, int | None, bool]]:
@@ -95,6 +100,39 @@ def read_zip_folders(
     return _share_requests(archives, files.count())
 
 
+def stream_zip_folders(
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    file_format: str,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Like `read_zip_folders`, as a stream of the files that are there or land later.
+
+    Only their paths are read. They get their `archive_no` batch by batch, from `number_batch`. A
+    download must get its name ending in '.zip' only once it is complete. Spark's file source
+    passes over files of no bytes, so unlike a load the stream does not report those.
+    """
+
+    def landing_in(priority: int, programme: str, folder: str) -> DataFrame:
+        if not filesystem.exists(spark, folder) or filesystem.is_file(spark, folder):
+            raise FileNotFoundError(f"there is no folder at {folder}")
+        reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch)
+        literal = _WILDCARDS.sub(r"\\\g<0>", filesystem.resolved(spark, folder))
+        files = reader.load(literal, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
+        labels = {"programme": programme, "priority": priority, "file_format": file_format}
+        return files.select(*(F.lit(value).alias(name) for name, value in labels.items()), "path")
+
+    sources = enumerate(folders.items(), start=1)
+    return reduce(DataFrame.union, (landing_in(place, *source) for place, source in sources))
+
+
+def number_batch(archives: DataFrame, n_archives: int, batch_id: int) -> DataFrame:
+    """Give a batch of `stream_zip_folders` its `archive_no`, the same each time that it comes."""
+    numbered = _numbered(archives, "path", "archive_no")
+    archive_no = F.col("archive_no") + (batch_id << _PLACE_BITS)
+    return _share_requests(numbered.withColumn("archive_no", archive_no), n_archives)
+
+
 def read_file_folders(
     spark: SparkSession, folders: Mapping[str, str], name_like: str = "%"
 ) -> DataFrame:

@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 
 from recordfold.functions.json_fallback import JSON_SPACE, parse_from
 from recordfold.operators.joins import lookup
-from recordfold.scratch import materialize
+from recordfold.scratch import Saver, materialize
 
 PIECE_CHARS = 256 << 10
 # The keys under which an object may wrap the array of records, in order of preference.
 ENVELOPE_KEYS = ("projects", "project")
 
 # Small row groups let many tasks share the pieces that one task has saved.
-_SPLITTABLE = {
+SMALL_ROW_GROUPS = {
     "parquet.block.size": str(4 << 20),
     "parquet.page.size.row.check.min": "4",
     "parquet.page.size.row.check.max": "16",
@@ -234,6 +234,13 @@ def split_delimited(parts: Iterator[str]) -> Iterator[Piece]:
         yield Piece("".join([header[0], *lot]), n_before, n_records=n_records)
 
 
+def split_text(parts: Iterator[str]) -> Iterator[Piece]:
+    """Any text in the parts in which it is read, one at least. `n_before` counts parts."""
+    yield Piece(next(parts, ""))
+    for n_before, part in enumerate(parts, start=1):
+        yield Piece(part, n_before)
+
+
 SPLITTERS: dict[str, Splitter] = {"json": split_json, "csv": split_delimited}
 
 
@@ -249,9 +256,9 @@ def read_pieces(chunks: Iterator[bytes], n_bytes: int, split: Splitter | None) -
         yield Piece(None, 0, next_draft, is_utf8=False)
 
 
-def last_drafts(pieces: DataFrame, file_key: Sequence[str]) -> DataFrame:
+def last_drafts(pieces: DataFrame, file_key: Sequence[str], save: Saver = materialize) -> DataFrame:
     """Save the pieces, and return those that count. Only files with void drafts cost a join."""
-    saved = materialize(pieces, "pieces", _SPLITTABLE)
+    saved = save(pieces, "pieces", SMALL_ROW_GROUPS)
     redone = saved.where("draft > 0").groupBy(*file_key).agg(F.max("draft").alias("last_draft"))
     if n_redone := redone.count():
         saved = lookup(saved, redone, file_key, n_redone).where("draft = zeroifnull(last_draft)")

@@ -4,15 +4,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordfold.scratch import cached
+from recordfold.scratch import cached, scratch_space
 from recordfold.session import run_together
 from recordfold.sinks.workspace import Workspace
-from recordfold.sources.archives import BAD_ARCHIVE, NOT_UTF8, OK, unpack
+from recordfold.sources import archives as zips
+from recordfold.sources.archives import BAD_ARCHIVE, NOT_UTF8, OK
+from recordfold.sources.folders import number_batch
+from recordfold.sources.pieces import SMALL_ROW_GROUPS
 from recordfold.streaming.microbatch import append_once, replace_once, start, with_running_totals
 
 # The tables that the job keeps in its work folder; the first also names its quarantine.
 MEMBERS_TABLE = "members"
 TOTALS_TABLE = "intake_totals"
+DOWNLOADS_TABLE = "downloads"
+
+
+def _take_in(workspace: Workspace, rows: DataFrame, heads: DataFrame, batch_id: int) -> None:
+    """Write a batch's unpacked `rows`, and count its `heads`, which are one for each member."""
+    members, quarantine = workspace.table(MEMBERS_TABLE), workspace.quarantine(MEMBERS_TABLE)
+    totals, key = workspace.table(TOTALS_TABLE), ("programme", "file_format")
+    outcome = F.col("outcome")
+    counts = heads.groupBy(*key).agg(
+        F.count_if("is_first").alias("n_archives"),
+        F.count_if(outcome == BAD_ARCHIVE).alias("n_bad_archives"),
+        F.count_if(outcome == OK).alias("n_members"),
+        F.sum(F.when(outcome == OK, F.col("n_bytes")).otherwise(0)).alias("n_bytes"),
+        F.count_if(outcome == NOT_UTF8).alias("n_bad_members"),
+    )
+    rows = rows.drop("is_first")
+    damaged = rows.where(outcome.isin(BAD_ARCHIVE, NOT_UTF8))
+    run_together(
+        workspace.spark,
+        lambda: append_once(members, rows.where(outcome == OK).drop("outcome"), batch_id),
+        lambda: append_once(quarantine, damaged, batch_id),
+        lambda: replace_once(totals, with_running_totals(totals, counts, key), batch_id),
+    )
+
+
+def _start_on_rows(archives: DataFrame, work_dir: str, interval: str | None) -> StreamingQuery:
+    workspace = Workspace(archives.sparkSession, work_dir)
+
+    def apply(members: DataFrame, batch_id: int) -> None:
+        with cached(members):
+            _take_in(workspace, members, members, batch_id)
+
+    return start(zips.unpack(archives), apply, workspace, interval)
+
+
+def _start_on_files(archives: DataFrame, work_dir: str, interval: str | None) -> StreamingQuery:
+    workspace = Workspace(archives.sparkSession, work_dir, SMALL_ROW_GROUPS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(workspace.spark, "intake") as scratch:
+            files = number_batch(*scratch.save(batch), batch_id)
+            parts = zips.unpack_in_parts(files, scratch.materialize)
+            append_once(workspace.table(DOWNLOADS_TABLE), files, batch_id)
+            _take_in(workspace, parts, parts.where("part_no = 1"), batch_id)
+
+    return start(archives, apply, workspace, interval)
 
 
 def start_archive_intake(
@@ -21,29 +70,10 @@ def start_archive_intake(
     """Add each archive's members to a table, once, and keep totals per programme and format.
 
     Damaged archives and members that aren't UTF-8 are quarantined, and the stream carries on.
-    """
-    spark = archives.sparkSession
-    workspace = Workspace(spark, work_dir)
-    members, quarantine = workspace.table(MEMBERS_TABLE), workspace.quarantine(MEMBERS_TABLE)
-    totals, key = workspace.table(TOTALS_TABLE), ("programme", "file_format")
-    outcome = F.col("outcome")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*key).agg(
-            F.count_if("is_first").alias("n_archives"),
-            F.count_if(outcome == BAD_ARCHIVE).alias("n_bad_archives"),
-            F.count_if(outcome == OK).alias("n_members"),
-            F.sum(F.when(outcome == OK, F.col("n_bytes")).otherwise(0)).alias("n_bytes"),
-            F.count_if(outcome == NOT_UTF8).alias("n_bad_members"),
-        )
-        rows = batch.drop("is_first")
-        damaged = rows.where(outcome.isin(BAD_ARCHIVE, NOT_UTF8))
-        with cached(batch):
-            run_together(
-                spark,
-                lambda: append_once(members, rows.where(outcome == OK).drop("outcome"), batch_id),
-                lambda: append_once(quarantine, damaged, batch_id),
-                lambda: replace_once(totals, with_running_totals(totals, counts, key), batch_id),
-            )
-
-    return start(unpack(archives), apply, workspace, interval)
+    The files of `folders.stream_zip_folders` may be of any size, and several tasks share each.
+    Their members are written with a `part_no`, as by `archives.unpack_in_parts`, and the table
+    `downloads` has the path of each `archive_no`.
+    """
+    way = _start_on_files if zips.lie_in_files(archives) else _start_on_rows
+    return way(archives, work_dir, interval)
