@@ -37,7 +37,13 @@ from recordfold.llm.multi_index import MultiIndex, linked_pairs, unit
 from recordfold.llm.vector_codes import CODES_PER_VECTOR, Codes, encode
 from recordfold.llm.words import list_array, struct_array
 from recordfold.operators.components import connected_components
-from recordfold.operators.joins import broadcast_if_small, lacking_keys, lookup
+from recordfold.operators.joins import (
+    broadcast_if_small,
+    having_keys,
+    is_small,
+    lacking_keys,
+    lookup,
+)
 from recordfold.operators.sampling import uniform_sample
 from recordfold.scratch import ScratchSpace, materialize, scratch_space
 
@@ -359,6 +365,34 @@ def _search(
     return sparse.unionByName(_compare(gathered, settings, scratch))
 
 
+def _has_direction(vector: Column) -> Column:
+    """True only if all values are finite and not all are 0. Unlike a lambda, this is compiled."""
+    # NaN is the largest value to Spark, and a search that fails past a null gives null.
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return (largest > 0) & (largest < math.inf) & ~F.array_contains(vector, math.inf)
+
+
+def _distinct_vectors(rows: DataFrame, named: DataFrame, scratch: ScratchSpace) -> DataFrame:
+    """What `distinct_contents` makes of the rows, with their `copies`, `label` and `embedding`.
+
+    `named` has just their fingerprints. While few of these repeat, only the vectors that have
+    copies are shuffled.
+    """
+    kept = F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("label", "embedding"))
+    lot = F.col("fingerprint.low").alias("lot")
+    repeated = named.groupBy(lot).count().where("lot IS NOT NULL AND count > 1")
+    repeated, n_repeated = scratch.save(repeated.select("lot"))
+    if not is_small(n_repeated):
+        return distinct_contents(rows, "vec_id", *kept)
+    rows = rows.select("*", lot)
+    merged = distinct_contents(having_keys(rows, repeated, n_repeated), "vec_id", *kept)
+    single = lacking_keys(rows, repeated, n_repeated).selectExpr(
+        "fingerprint", "vec_id AS first_id", "1L AS copies", "label", "embedding"
+    )
+    contents = merged.drop("node").unionByName(single)
+    return contents.withColumn("node", F.monotonically_increasing_id())
+
+
 def near_duplicate_vectors(vectors: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Per row of `vectors` (vec_id, embedding, label): `n_links`, `component_id` and `kept`.
 
@@ -372,19 +406,13 @@ def near_duplicate_vectors(vectors: DataFrame, settings: Settings = Settings())
     them, are always linked. A row without id is kept only if no row of its class has one. Vectors
     of any length count whole, other columns are ignored, and an empty table gives an empty result.
     """
-    is_usable = (
-        F.col("label").isNotNull()
-        & F.forall("embedding", lambda value: F.abs(value) < math.inf)
-        & F.exists("embedding", lambda value: value != 0)
-    )
+    is_usable = F.isnotnull("label") & _has_direction(F.col("embedding"))
     hashes = (F.xxhash64(F.lit(part), "label", "embedding").alias(part) for part in ("high", "low"))
-    rows = vectors.select(
-        "vec_id", "label", "embedding", F.when(is_usable, F.struct(*hashes)).alias("fingerprint")
-    )
+    rows = vectors.select("vec_id", "label", "embedding", F.struct(*hashes).alias("fingerprint"))
+    fingerprint = F.when(is_usable, F.col("fingerprint")).alias("fingerprint")
     with scratch_space(vectors.sparkSession, "embeddings") as scratch:
-        kept = [F.first(name).alias(name) for name in ("label", "embedding")]
-        usable = rows.where(F.col("fingerprint").isNotNull())
-        contents = distinct_contents(usable, "vec_id", F.count("*").alias("copies"), *kept)
+        named, _ = scratch.save(rows.select("vec_id", fingerprint))
+        contents = _distinct_vectors(rows.where(is_usable), named, scratch)
         contents, n_contents = scratch.save(contents.withColumn("length", F.size("embedding")))
 
         found = _search(contents, n_contents, settings, scratch)
@@ -393,6 +421,6 @@ def near_duplicate_vectors(vectors: DataFrame, settings: Settings = Settings())
         linked = lookup(relabel(contents, "node", labels, n_contents), totals, ["node"], n_contents)
         n_links = F.zeroifnull("n_links") + F.col("copies") - 1
         linked = linked.select("fingerprint", "cluster", "first_id", n_links.alias("n_links"))
-        result = with_class(rows.select("vec_id", "fingerprint"), "vec_id", linked, n_contents)
+        result = with_class(named, "vec_id", linked, n_contents)
         columns = "vec_id", F.zeroifnull("n_links").alias("n_links"), "component_id", "kept"
         return materialize(result.select(*columns), "near-duplicates")

@@ -5,12 +5,14 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recordfold.llm import embedding_dedup, queries
 from recordfold.llm.embedding_dedup import Settings, near_duplicate_vectors
 from recordfold.llm.multi_index import MultiIndex, unit
 from recordfold.llm.tables import SCHEMAS
 from recordfold.llm.vector_codes import Codes, encode
+from recordfold.operators import joins
 from tests.llm.support import by_id, smallest_reachable, with_clashing_columns
 from tests.support.tables import read_rows
 
@@ -216,3 +218,35 @@ def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
 
 def test_an_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMAS["embeddings"])).count() == 0
+
+
+@pytest.mark.parametrize(("max_broadcast", "n_shuffled"), [(100, 70), (5, 380)])
+def test_while_few_vectors_have_copies_only_those_are_shuffled(
+    spark, monkeypatch, max_broadcast, n_shuffled
+):
+    merged, merge = [], embedding_dedup.distinct_contents
+
+    def watched(rows, *rest):
+        merged.append(rows.count())
+        return merge(rows, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "distinct_contents", watched)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
+    draw = np.random.default_rng(9)
+    singles = unit(draw.normal(size=(300, 32)))
+    vectors = np.vstack([singles, singles[:10].repeat(6, axis=0), 2 * singles[5:25]])
+    labels = np.zeros(len(vectors), int)
+    found = near_duplicate_vectors(table(spark, vectors, labels))
+    assert by_id(found, "vec_id") == by_brute_force(vectors, labels)
+    assert merged == [n_shuffled]
+
+
+def test_only_finite_vectors_that_are_not_zero_have_a_direction(spark):
+    values = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1e-40, -2.0]
+    vectors = [None, [], *([a, b] for a in values for b in values)]
+    rows = spark.createDataFrame([(vector,) for vector in vectors], "vector array<float>")
+    found = rows.select(embedding_dedup._has_direction(F.col("vector"))).collect()
+    assert [bool(verdict) for (verdict,) in found] == [
+        any(vector or ()) and None not in vector and all(map(math.isfinite, vector))
+        for vector in vectors
+    ]
