@@ -73,13 +73,27 @@ def _labelled_folder(text: str) -> tuple[str, str]:
     return programme, folder
 
 
+class _FolderByProgramme(argparse.Action):
+    """Stores labelled folders as a mapping, in which a second folder would hide the first."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if len(folders := dict(values)) < len(values) or getattr(namespace, self.dest):
+            raise argparse.ArgumentError(self, "give it once, with one folder for each programme")
+        setattr(namespace, self.dest, folders)
+
+
 def _positive(text: str) -> int:
     if int(text) < 1:
         raise argparse.ArgumentTypeError("must be at least 1")
     return int(text)
 
 
-_FOLDERS = {"nargs": "+", "type": _labelled_folder, "metavar": "PROGRAMME=FOLDER"}
+_FOLDERS = {
+    "nargs": "+",
+    "type": _labelled_folder,
+    "action": _FolderByProgramme,
+    "metavar": "PROGRAMME=FOLDER",
+}
 _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of those below"},
     "--input": {"required": True, "help": "folder of the input tables"},
@@ -153,7 +167,7 @@ def _upload(spark: SparkSession, args: Namespace) -> tuple[str, ProjectTable, da
 
 def _archives(spark: SparkSession, args: Namespace, file_format: str) -> DataFrame:
     if args.zips:
-        return read_zip_folders(spark, dict(args.zips), file_format)
+        return read_zip_folders(spark, args.zips, file_format)
     if not args.input:
         raise SystemExit("give --input or --zips")
     return read_spread(spark, args.input, "archives")
@@ -161,7 +175,7 @@ def _archives(spark: SparkSession, args: Namespace, file_format: str) -> DataFra
 
 def _files(spark: SparkSession, args: Namespace, name_like: str) -> DataFrame:
     if args.files:
-        return read_file_folders(spark, dict(args.files), name_like)
+        return read_file_folders(spark, args.files, name_like)
     if not args.input:
         raise SystemExit("give --input or --files")
     return read_spread(spark, args.input, "member_files")
@@ -203,7 +217,7 @@ def load_sources(spark: SparkSession, args: Namespace) -> bool:
     """Load folders of zipped JSON bundles, check quality, and report what each source gave."""
     countries = read_countries(spark, None, args.countries)
     summary, report = loads.load_source_folders(
-        spark, dict(args.sources), countries, *_upload(spark, args), skip_absent=args.skip_absent
+        spark, args.sources, countries, *_upload(spark, args), skip_absent=args.skip_absent
     )
     report.show(len(args.sources), truncate=False)
     return summary.passed
@@ -219,7 +233,7 @@ def load_csv(spark: SparkSession, args: Namespace) -> bool:
 @_command("--sources", "--output")
 def extract_release(spark: SparkSession, args: Namespace) -> bool:
     """Extract large zip files of JSON members into the six raw tables of a release."""
-    return extraction.extract_release(spark, dict(args.sources), args.output) > 0
+    return extraction.extract_release(spark, args.sources, args.output) > 0
 
 
 @_command("--input", *_UPLOAD, "--test", "--test-rows")
@@ -443,7 +457,7 @@ def stream_new_projects(spark: SparkSession, args: Namespace) -> None:
 def stream_archives(spark: SparkSession, args: Namespace) -> None:
     """Unpack archives as they land, in the input table or in folders of zip files."""
     if args.zips:
-        archives = stream_zip_folders(spark, dict(args.zips), args.format)
+        archives = stream_zip_folders(spark, args.zips, args.format)
     elif args.input:
         archives = stream_input(spark, args.input, "archives")
     else:

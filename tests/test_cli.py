@@ -140,3 +140,10 @@ def test_rows_are_searched_looked_up_paged_and_deleted(spark, run, tmp_path, cap
     assert {row.id for row in spark.read.parquet(f"{tmp_path}/out2").collect()} == {
         f"no {name}" for name in match
     }
+
+
+@pytest.mark.parametrize("folders", [["a=one", "a=two"], ["a=one", "--zips", "b=two"]])
+def test_a_folder_that_would_hide_another_is_refused(folders, capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["unpack", "--work", "work", "--zips", *folders])
+    assert "one folder for each programme" in capsys.readouterr().err
