@@ -88,7 +88,9 @@ def _agreement(tape: _Tape, places: np.ndarray, periods: np.ndarray, way: np.nda
 def _runs_at_scale(tape: _Tape, size: int, settings: Settings) -> np.ndarray:
     """Rows of start on the tape, length and period, for the periods above `size` / 2 up to it."""
     shortest = size // 2 + 1
-    stride = settings.min_length(shortest) - shortest - size + 1
+    # A run of `min_words` leaves a block the less room, the longer its period is.
+    tightest = min(max(settings.min_words // settings.min_repeats, shortest), size)
+    stride = settings.min_length(tightest) - tightest - size + 1
     blocks = _block_starts(tape, stride, size + shortest, settings.min_length(shortest))
     lots = np.array_split(blocks, min(len(blocks), len(blocks) * size // WORDS_PER_LOT + 1))
     distances = np.concatenate([_distances(tape, lot, size) for lot in lots])
