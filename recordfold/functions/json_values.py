@@ -23,6 +23,11 @@ _LONG_NUMBER = r"[:,\[]\s*+-?(?:[0-9]{39}|[0-9.]++[eE]\+?[0-9]{3})"
 PathReader = Callable[[str, str], Column]
 
 
+def first_try(text: Column, parse: Callable[[Column], Column]) -> Column:
+    """What `parse` makes of a JSON text; null if it would round one of the numbers."""
+    return F.when(~text.rlike(_LONG_NUMBER), parse(text))
+
+
 def with_parsed(
     rows: DataFrame,
     text: Column,
@@ -34,8 +39,7 @@ def with_parsed(
     Only a text that `parse` gives null for, or whose numbers it would round, leaves the JVM. If the
     fallback can read it, `convert` makes the same struct of its value.
     """
-    first_try = F.when(~text.rlike(_LONG_NUMBER), parse(text))
-    tried = rows.select("*", as_columns(F.struct(first_try.alias("_parsed"))))
+    tried = rows.select("*", as_columns(F.struct(first_try(text, parse).alias("_parsed"))))
     refused = F.when(F.isnull("_parsed"), text)
     second_try = json_fallback.read_with(convert, refused, tried.schema["_parsed"].dataType)
     return tried.select("*", as_columns(F.coalesce("_parsed", second_try))).drop("_parsed")

@@ -25,7 +25,7 @@ from recordfold.session import run_together
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources.archives import Choice, describe_members, unpack_as_files
 from recordfold.sources.folders import read_zip_folders
-from recordfold.sources.json_files import parse_files, read_records
+from recordfold.sources.json_files import parse_files, write_records
 from recordfold.sources.tables import table_path
 
 EXTRACTED = "extracted"
@@ -95,12 +95,12 @@ def _other_values(table: RawTable, record: Column) -> Column:
     return using(F.transform(keys, first_present), not_under)
 
 
-def _rows(table: RawTable, pieces: DataFrame) -> DataFrame:
+def _rows(table: RawTable, records: DataFrame) -> DataFrame:
     record = F.col("record")
     values = {name: F.coalesce(*(record[key] for key in keys)) for name, keys in table.keys.items()}
     has_others = F.size(record) > sum(F.isnotnull(value).cast("int") for value in values.values())
     others = F.when(has_others, _other_values(table, record)).otherwise(F.create_map())
-    return read_records(pieces.where(F.col("file_name").isin(*table.member_names))).select(
+    return records.select(
         (F.shiftleft("member_rank", _RECORD_BITS) + F.col("record_no")).alias("row_no"),
         "programme",
         "priority",
@@ -130,7 +130,9 @@ def extract_release(spark: SparkSession, zip_files: Mapping[str, str], output_di
     ranked = lookup(pieces, ranks, ["bundle_no", "file_no"], n_members)
 
     def write(table: RawTable) -> None:
-        _rows(table, ranked).write.parquet(table_path(output_dir, table.name))
+        own = ranked.where(F.col("file_name").isin(*table.member_names))
+        path = table_path(output_dir, table.name)
+        write_records(own, lambda records: _rows(table, records).write.parquet(path, "append"))
 
     run_together(spark, *(partial(write, table) for table in RAW_TABLES))
     return n_members

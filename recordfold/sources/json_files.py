@@ -4,14 +4,22 @@ The input has one row per file, with `file_name` and `file_text`; other columns
 A large file may come as several rows instead; see `pieces`.
 """
 
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from recordfold.functions.expressions import using
+from recordfold.functions.expressions import as_columns, using
 from recordfold.functions.json_fallback import to_record, to_text
-from recordfold.functions.json_values import RECORD, PathReader, as_type, read_document, with_parsed
+from recordfold.functions.json_values import (
+    RECORD,
+    PathReader,
+    as_type,
+    first_try,
+    read_document,
+    with_parsed,
+)
 from recordfold.sources.pieces import ENVELOPE_KEYS, records_before
 
 # A variant holds at most 128 MiB. Files from this size on are parsed element by element instead.
@@ -117,6 +125,21 @@ def read_records(files: DataFrame) -> DataFrame:
     return explode_records(parse_files(files)).where(F.isnotnull("record"))
 
 
+def write_records(files: DataFrame, append: Callable[[DataFrame], None]) -> None:
+    """Have `append` write the rows of `read_records`, in one lot or two, as they are parsed.
+
+    Spark queues every row that passes a Python function, so a task of `read_records` holds all its
+    files, parsed. Here only those that Spark's parser refuses go that way, in a second pass.
+    """
+    opened = as_columns(first_try(F.col("file_text"), _open_file))
+    tried, is_refused = files.select("*", opened).drop("exact_texts"), F.isnull("envelope")
+    written = Observation()
+    counted = tried.observe(written, F.count_if(is_refused).alias("n_refused"))
+    append(explode_records(counted).where(F.isnotnull("record")))
+    if written.get["n_refused"]:
+        append(read_records(tried.where(is_refused).select(*files.columns)))
+
+
 def read_record_texts(files: DataFrame) -> DataFrame:
     """One row per record, with `n_fields` and `record_json`, and one per file that isn't valid.
 

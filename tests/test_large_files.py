@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from recordfold import cli, filesystem
@@ -17,7 +18,7 @@ from recordfold.sinks.projects import project_table
 from recordfold.sinks.workspace import Workspace
 from recordfold.sources import archives, pieces, spans, tasks
 from recordfold.sources.folders import list_files, read_file_folders, read_zip_folders
-from recordfold.sources.tables import SCHEMAS, read_input
+from recordfold.sources.tables import SCHEMAS, read_input, table_path
 from tests.support.model import LOAD_TIME
 from tests.support.odd_data import PROGRAMMES, zipped
 from tests.support.tables import assert_same_rows, plan_of, read_rows, rows_of, write_rows
@@ -289,6 +290,33 @@ def test_an_extraction_reports_damage_keeps_no_record_of_it_and_carries_on(
     }
 
 
+@pytest.mark.parametrize(
+    ("title", "n_refused"),
+    [("7", 0), (str(10**40 + 1), 1), ("[" * 1001 + "]" * 1001, 1)],
+    ids=["plain", "long_number", "deep_nesting"],
+)
+def test_an_extraction_queues_for_python_only_the_pieces_that_spark_refuses(
+    spark, tmp_path, monkeypatch, in_small_parts, title, n_refused
+):
+    in_small_parts()
+    # Each record is long enough to be a piece of its own.
+    titles = [title if n == 30 else str(n) for n in range(50)]
+    member = ",".join(f'{{"topic": "{"t" * 200}", "title": {one}}}' for one in titles)
+    files = {"lead": saved(tmp_path / "a.zip", zipped([("topics.json", f"[{member}]")]))}
+    out, write, n_queued = str(tmp_path / "out"), DataFrameWriter.parquet, []
+
+    def watched_write(writer, path, *options):
+        write(writer, path, *options)
+        if path == table_path(out, "raw_topics") and "EvalPython" in plan_of(writer._df):
+            n_queued.append(writer._df.count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    assert extraction.extract_release(spark, files, out) == 1
+    found = sorted((row["record_no"], row["title"]) for row in read_rows(out, "raw_topics"))
+    assert found == list(enumerate(titles, start=1))
+    assert sum(n_queued) == n_refused
+
+
 def test_an_empty_release_gives_empty_tables(spark, tmp_path):
     assert extraction.extract_release(spark, {}, str(tmp_path)) == 0
     assert read_input(spark, str(tmp_path), "raw_topics").isEmpty()
