stream_organization_rollup: halve the Python cost per project

Symptom: The stream used 6,854 CPU seconds per input GB, over nine tenths of them in Python.
Evidence: The state stage took 149 of 157 task seconds, only 6 of them JVM CPU; for each of 62,598 projects Spark converted six columns to pandas and joined them, and pandas inferred the types of the result.
Fix: Hand each entry to the state function as one text column and build the result row without inference; the state is unchanged, so it still grows only with the lists and saved progress resumes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2095 -> 976 s, shuffle 0.51 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 10258 -> 6589 s, shuffle 3.07 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 63 -> 45 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1684 -> 1130 s, shuffle 0.47 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -20,27 +22,45 @@ LISTS = ("org_names", "roles", "org_countries")
 # Per list, its values and the first row of each.
 _STATE = "listed array<array<string>>, first_rows array<array<bigint>>, n_rows bigint"
 _TEXTS = (*PROJECT_KEY, *LISTS)
+# The place of a row that has no number.
+_LAST_ROW = (1 << 63) - 1
+
+
+def _entries(organizations: DataFrame) -> DataFrame:
+    """What the rows add to each project, as texts `entry` of the form 'slot row_no count value'.
+
+    Spark converts each column to pandas anew for every project, numbers most slowly. That costs
+    far more than the rows of a usual project do, so the four fields share one column.
+    """
+    entries = PER_PROJECT.to_entries(child_values({ORGANIZATIONS.only(LISTS): organizations}))
+    entries = entries.selectExpr(*PROJECT_KEY, "slot", "value", "row_no", "1L AS n_entries")
+    merged = merge_in_tasks(entries, {"row_no": "min", "n_entries": "sum"})
+    entry = F.concat_ws(" ", "slot", F.coalesce("row_no", F.lit(_LAST_ROW)), "n_entries", "value")
+    return merged.select(*PROJECT_KEY, entry.alias("entry"))
 
 
 def _current_lists(organizations: DataFrame) -> DataFrame:
     """The lists and the row count of each project that a batch has rows of."""
+    columns = pd.Index([*_TEXTS, "n_rows"])
 
     def update(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
         listed, first_rows, n_rows = state.getOption or ([()] * len(LISTS), [()] * len(LISTS), 0)
         lists = [dict(zip(*own)) for own in zip(listed, first_rows)]
         for part in parts:
-            for *_, slot, value, row_no, n_entries in part.to_numpy().tolist():
+            for entry in part.to_numpy()[:, -1]:
+                slot, row_no, n_entries, value = entry.split(" ", 3)
                 if value:
-                    lists[slot][value] = min(row_no, lists[slot].get(value, row_no))
+                    own, first_row = lists[int(slot)], int(row_no)
+                    own[value] = min(first_row, own.get(value, first_row))
                 # Each child row has one entry in each slot, so one slot's entries count the rows.
-                n_rows += n_entries if slot == 0 else 0
+                n_rows += int(n_entries) if slot == "0" else 0
         state.update(([[*own] for own in lists], [[*own.values()] for own in lists], n_rows))
         texts = (SEPARATOR.join(sorted(own, key=own.get)) for own in lists)
-        yield pd.DataFrame([(*key, *texts, n_rows)], columns=[*_TEXTS, "n_rows"])
+        # Given an array, its type and ready labels, pandas has nothing to infer for each project.
+        row = np.array([(*key, *texts, n_rows)], dtype=object)
+        yield pd.DataFrame(row, columns=columns, dtype=object)
 
-    entries = PER_PROJECT.to_entries(child_values({ORGANIZATIONS.only(LISTS): organizations}))
-    entries = entries.selectExpr(*PROJECT_KEY, "slot", "value", "row_no", "1L AS n_entries")
-    projects = merge_in_tasks(entries, {"row_no": "min", "n_entries": "sum"}).groupBy(*PROJECT_KEY)
+    projects = _entries(organizations).groupBy(*PROJECT_KEY)
     result = f"{text_ddl(_TEXTS)}, n_rows bigint"
     return projects.applyInPandasWithState(
         update, result, _STATE, "update", GroupStateTimeout.NoTimeout
