@@ -52,6 +52,7 @@ def upserted_rows(
     n_rows: int,
     load_time: datetime,
     update_columns: Sequence[str] | None = None,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """The rows that an upsert of `incoming`, at most `n_rows` with one per non-null id, stores.
 
@@ -59,6 +60,9 @@ def upserted_rows(
     columns that `incoming` supplies. A new id gets all supplied columns. Both get the load time
     as `updated_at`, the new one also as `created_at`. The added column `action` says which of
     the two happened. Of the stored table, only the columns that survive are read.
+
+    Given the `n_buckets` of the table, whole rows are joined in a partition per bucket, from where
+    they can be written. A task then holds no more than the ids and stamps of its bucket for it.
     """
     supplied = flat_columns_of(incoming.drop("id"))
     if lacking := {*supplied, *STAMP_COLUMNS} - set(stored.columns):
@@ -68,6 +72,9 @@ def upserted_rows(
         raise ValueError(f"cannot update {sorted(unknown)}: the rows supply only {supplied}")
 
     old = having_keys(stored.drop(*updated, "updated_at"), incoming.select("id"), n_rows)
+    if n_buckets and set(old.columns) == {"id", "created_at"}:
+        incoming = incoming.repartition(n_buckets, "id")
+        old = old.repartition(n_buckets, "id").hint("shuffle_hash")
     new = with_finite_amounts(incoming).select("id", *supplied, stamp(load_time).alias("load_time"))
     joined = new.alias("new").join(old.withColumn("is_stored", F.lit(1)).alias("old"), "id", "left")
 

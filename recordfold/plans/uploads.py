@@ -90,8 +90,8 @@ def upsert_into(
     Only the buckets that the ids fall in are written again, and their rows are not shuffled.
     """
 
-    def upserted(stored: DataFrame, offered: DataFrame) -> DataFrame:
-        rows = merge.upserted_rows(stored, offered, n_rows, load_time, update_columns)
+    def upserted(stored: DataFrame, offered: DataFrame, n_buckets: int) -> DataFrame:
+        rows = merge.upserted_rows(stored, offered, n_rows, load_time, update_columns, n_buckets)
         return rows.withColumnRenamed("action", "_action")
 
     actions = {"n_inserted": merge.INSERT, "n_updated": merge.UPDATE}

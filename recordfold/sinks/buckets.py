@@ -103,17 +103,17 @@ class BucketedTable(Table):
         """Add at most `n_rows` rows, one per key, in place of any that have their keys."""
         if not self.exists():
             return self.lay_out(rows, n_rows, facts)
-        return self.change(rows, n_rows, lambda _, incoming: incoming, facts)
+        return self.change(rows, n_rows, lambda _stored, incoming, _: incoming, facts)
 
     def delete(self, keys: DataFrame, n_keys: int) -> Version:
         """Remove the rows that have one of at most `n_keys` keys."""
-        return self.change(keys, n_keys, lambda stored, _: stored.limit(0), may_grow=False)
+        return self.change(keys, n_keys, lambda stored, *_: stored.limit(0), may_grow=False)
 
     def change(
         self,
         incoming: DataFrame,
         n_rows: int,
-        new_rows: Callable[[DataFrame, DataFrame], DataFrame],
+        new_rows: Callable[[DataFrame, DataFrame, int], DataFrame],
         facts: Facts = None,
         metrics: Sequence[Column] = (),
         may_grow: bool = True,
@@ -121,8 +121,9 @@ class BucketedTable(Table):
         """Replace the rows that have the key of one of at most `n_rows` incoming ones.
 
         `new_rows` makes their successors of the stored rows of the buckets concerned and of the
-        incoming rows. The aggregates `metrics` of the written rows join the facts; columns that
-        start with '_' serve only them.
+        incoming rows. It is also given a number of partitions: rows that it leaves in so many, by
+        key, are written without another shuffle. The aggregates `metrics` of the written rows join
+        the facts; columns that start with '_' serve only them.
         """
         version = self.latest()
         n_buckets = self._buckets_for(self._size(version) + may_grow * n_rows, version)
@@ -130,8 +131,8 @@ class BucketedTable(Table):
             stored = self.read()
             incoming = self._keyed_like(incoming, stored)
             kept = lacking_keys(stored, incoming.select(*self.key), n_rows)
-            rows = kept.unionByName(new_rows(stored, incoming), allowMissingColumns=True)
-            return self.write_buckets(rows, n_buckets, None, facts, metrics)
+            added = new_rows(stored, incoming, n_buckets)
+            return self.write_buckets(kept, n_buckets, None, facts, metrics, added)
 
         incoming = self._keyed_like(incoming, self._scan(version, []))
         numbers = self._buckets_of(incoming, n_buckets) if n_buckets == version.n_buckets else None
@@ -141,7 +142,8 @@ class BucketedTable(Table):
             # A broadcast would spare the keys their shuffle, but then no task would have a bucket.
             keys = incoming.select(*self.key).hint("shuffle_hash")
             kept = stored.join(keys, list(self.key), "left_anti")
-            added = new_rows(stored, incoming).repartition(version.n_buckets, *self.key)
+            added = new_rows(stored, incoming, version.n_buckets)
+            added = added.repartition(version.n_buckets, *self.key)
             rows = kept.select(stored["*"]).unionByName(added, allowMissingColumns=True)
             return self._write_placed(rows, n_buckets, numbers, facts, metrics)
 
@@ -156,9 +158,17 @@ class BucketedTable(Table):
         numbers: Collection[int] | None,
         facts: Facts = None,
         metrics: Sequence[Column] = (),
+        added: DataFrame | None = None,
     ) -> Version:
-        """Make `rows` all that the buckets with these numbers hold, or with None the table."""
+        """Make `rows` all that the buckets with these numbers hold, or with None the table.
+
+        `added` rows go with them. They are placed on their own, which Spark skips if they lie in a
+        partition per bucket already.
+        """
         placed = rows.repartition(n_buckets, *self.key)
+        if added is not None:
+            added = added.repartition(n_buckets, *self.key)
+            placed = placed.unionByName(added, allowMissingColumns=True)
         return self._write_placed(placed, n_buckets, numbers, facts, metrics)
 
     def _bucket(self, n_buckets: int) -> Column:
