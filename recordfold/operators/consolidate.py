@@ -75,7 +75,8 @@ def consolidate(
     are joined and cleaned, and the join has one row per key on both sides.
     """
     chosen = with_all_columns(winners(with_ids(projects)), LIST_COLUMNS)
-    filled = fill_gaps(chosen, roll_up_children(children, countries, STORED_CUT), PROJECT_KEY)
+    lists = roll_up_children(children, countries, STORED_CUT)
+    filled = fill_gaps(chosen, lists, PROJECT_KEY, one_to_one=True)
     return as_flat_rows(filled, RELEASE_ORDER)
 
 

@@ -32,7 +32,12 @@ def lacking_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, values: DataFrame, keys: Sequence[str], n_values: int | None = None
+    rows: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    n_values: int | None = None,
+    *,
+    one_to_one: bool = False,
 ) -> DataFrame:
     """Left-join `values`, which has one row per key. Null keys match nothing.
 
@@ -42,7 +47,14 @@ def lookup(
     come straight from a shuffle. `values` is usually an aggregate that is partitioned by the keys
     already, which rules the split out. Joining on the keys packed into a struct gives it a
     shuffle of its own, at one row per key, and so lets Spark split the hot keys of `rows`.
+
+    `one_to_one` says that `rows` has one row per key too. No key is hot then, so an aggregate is
+    joined where it lies. The result is the same either way.
     """
+    if one_to_one:
+        added = [name for name in values.columns if name not in keys]
+        found = values if n_values is None else broadcast_if_small(values, n_values)
+        return rows.join(found, list(keys), "left").select(*rows.columns, *added)
     packed = values.dropna(subset=list(keys)).withColumn("_keys", F.struct(*keys)).drop(*keys)
     if n_values is not None:
         packed = broadcast_if_small(packed, n_values)
@@ -54,19 +66,26 @@ def offered(column: str) -> Column:
     return F.col(f"offered_{column}")
 
 
-def with_offers(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_offers(
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], *, one_to_one: bool = False
+) -> DataFrame:
     """Look `values` up, naming each of its columns `offered_<column>`."""
     names = {name: f"offered_{name}" for name in values.columns if name not in keys}
-    return lookup(rows, values.withColumnsRenamed(names), keys)
+    return lookup(rows, values.withColumnsRenamed(names), keys, one_to_one=one_to_one)
 
 
 def fill_gaps(
-    rows: DataFrame, values: DataFrame, keys: Sequence[str], count_as: str | None = None
+    rows: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    count_as: str | None = None,
+    *,
+    one_to_one: bool = False,
 ) -> DataFrame:
     """Fill the null and '' texts of `rows` from the same columns of `values`, one row per key.
 
     No row is lost or multiplied, and values are never merged. `count_as` names a column for the
-    number of gaps filled in each row.
+    number of gaps filled in each row. `one_to_one` is as in `lookup`.
     """
     shared = [name for name in values.columns if name in rows.columns and name not in keys]
     columns = [
@@ -76,4 +95,4 @@ def fill_gaps(
     if count_as:
         filled = (can_fill(F.col(name), offered(name)).cast("int") for name in shared)
         columns.append(sum(filled, F.lit(0)).alias(count_as))
-    return with_offers(rows, values, keys).select(columns)
+    return with_offers(rows, values, keys, one_to_one=one_to_one).select(columns)

@@ -48,6 +48,22 @@ def test_lookup_splits_a_hot_key_over_tasks(skewed, configure):
     assert dict(sizes.collect()) == {20_000: 20_000, 1: 30_000, None: 10_000}
 
 
+@pytest.mark.parametrize("n_values", [4, 0])
+def test_a_one_to_one_lookup_gives_the_same_rows_for_null_and_repeated_keys(spark, n_values):
+    keys = [("a", "1"), ("a", None), (None, "1"), ("", ""), ("a", "1"), ("b", "1")]
+    numbered = [(n, *key) for n, key in enumerate(keys)]
+    rows = spark.createDataFrame(numbered, "n int, programme string, id string")
+    values = spark.createDataFrame(numbered[:n_values], "found int, programme string, id string")
+    usual, direct = (
+        lookup(rows, values, ["programme", "id"], one_to_one=flag).orderBy("n")
+        for flag in (False, True)
+    )
+    assert direct.schema == usual.schema
+    assert direct.collect() == usual.collect()
+    expected = [0, None, None, 3, 0, None] if n_values else [None] * len(keys)
+    assert [row.found for row in direct.collect()] == expected
+
+
 def test_numbering_spreads_a_group_that_holds_most_rows(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(30_000).select(
