@@ -111,5 +111,7 @@ class Rollup:
         lot, n_parts = F.xxhash64("value"), math.ceil(2 * n_values / MAX_PARTIAL_LIMIT)
         # In the other lists each value is a part of its own, and so it stays.
         dealt = entries.withColumn("_part", F.when(is_cut, F.pmod(lot, n_parts)).otherwise(lot))
-        parts = [*reversed(self.keys), "slot", "_part"]
+        # Entries pass this shuffle and the next sorted by these columns. With the keys last, the
+        # values of one column travel together, and so compress better than those of one key.
+        parts = ["slot", "_part", *self.keys]
         return keep_first(dealt, parts, [self.order], MAX_PARTIAL_LIMIT).drop("_part")
